@@ -1,48 +1,15 @@
-"""Array expressions that stay fast on arrays with very many elements."""
+"""Help with Spark's higher-order functions."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLOCK = 128
-
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once and pass it to `body`.
+    """Evaluate a costly `value` once and pass it to `body`.
 
-    Spark would otherwise evaluate it anew for every element of an array function in `body`.
+    Spark would otherwise evaluate it anew in each branch of `body`, and for every element of an
+    array function there.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running_totals(numbers: Column) -> Column:
-    """The array whose element `i` is the sum of the first `i` of the non-empty `numbers`."""
-
-    def extend(totals: Column, number: Column) -> Column:
-        return F.concat(totals, F.array(F.element_at(totals, -1) + number))
-
-    # Extending an array copies it, so the totals are built in short blocks.
-    return bind(
-        numbers,
-        lambda values: F.aggregate(
-            F.sequence(F.lit(0), F.size(values) - 1, F.lit(_BLOCK)),
-            F.array(F.lit(0)),
-            lambda totals, start: F.concat(
-                F.slice(totals, 1, start),
-                F.aggregate(F.slice(values, start + 1, _BLOCK), F.array(totals[start]), extend),
-            ),
-        ),
-    )
-
-
-def counts_up_to(marks: Column, positions: Column) -> Column:
-    """For each of the ascending `positions`, how many `marks` are at or before it."""
-    merged = F.sort_array(
-        F.concat(
-            F.transform(marks, lambda mark: mark.cast("long") * 2),
-            F.transform(positions, lambda position: position.cast("long") * 2 + 1),
-        )
-    )
-    places = F.array_compact(F.transform(merged, lambda item, i: F.when(item % 2 == 1, i)))
-    return F.transform(places, lambda place, i: place - i)

@@ -2,16 +2,16 @@
 
 import hashlib
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from noteloom.functions.matrices import to_vectors, unit_rows
 from noteloom.functions.text import has_words
+from noteloom.functions.words import split_words
 from noteloom.schemas import DIMENSION
 
 
@@ -40,22 +40,6 @@ def embed(text: Column, embedder: Embedder) -> Column:
     return udf(F.when(has_words(text), text))
 
 
-class Words(NamedTuple):
-    """All words of a batch: text `rows[i]` has the word `distinct[ids[i]]`."""
-
-    rows: np.ndarray
-    ids: np.ndarray
-    distinct: pa.StringArray
-
-
-def split_words(texts: pa.StringArray) -> Words:
-    """Split at white space, so that work per word is done once for each distinct word."""
-    lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
-    encoded = lists.flatten().dictionary_encode()
-    rows = np.repeat(np.arange(len(texts)), np.asarray(lists.value_lengths()))
-    return Words(rows, np.asarray(encoded.indices), encoded.dictionary)
-
-
 @dataclass(frozen=True)
 class HashingEmbedder:
     """Counts a text's lower-cased words in buckets chosen by their MD5, scaled to length 1.
@@ -69,9 +53,9 @@ class HashingEmbedder:
 
     def embed(self, texts: pa.StringArray) -> np.ndarray:
         words = split_words(texts)
-        lowered = (word.lower().encode() for word in words.distinct.to_pylist())
-        digests = b"".join(hashlib.md5(word).digest()[:4] for word in lowered)
-        buckets = np.frombuffer(digests, dtype=">u4") % self.dimension
+        encoded = np.asarray(words.distinct.cast(pa.binary()))
+        digests = b"".join([hashlib.md5(word).digest() for word in encoded])
+        buckets = np.frombuffer(digests, dtype=">u4")[::4] % self.dimension
         slots = words.rows * self.dimension + buckets[words.ids]
         counts = np.bincount(slots, minlength=len(texts) * self.dimension)
         return unit_rows(counts.reshape(len(texts), self.dimension).astype(np.float64))

@@ -1,31 +1,41 @@
-"""Titles, headings, front matter and wiki links of a note, as built-in expressions.
+"""Titles, headings, front matter and wiki links of a note.
 
-Each note is handled within its own row, without a shuffle. No step searches the text again
-for each link, so index notes with many thousands of links stay cheap.
+Most of this is built-in expressions. But Spark has no function that tells where a pattern's
+matches are, so what needs offsets comes from a small Python helper that works on Arrow batches.
 """
 
+import re
+from bisect import bisect
+from collections.abc import Callable
+from itertools import accumulate, chain
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from noteloom.functions.arrays import bind, counts_up_to, running_totals
 from noteloom.functions.text import SPACE, trim
 
-# The Markdown syntax that is recognised. Under (?d) only LF ends a line.
+# The Markdown syntax that is recognised. Under Java's flag (?d) only LF ends a line.
 TITLE = rf"(?mdU)^#{SPACE}+(.+)$"
-HEADING = rf"(?mdU)^#{{1,6}}{SPACE}*(.+)$"
 FRONT_MATTER = rf"(?msdU)^---{SPACE}*\n(.*?)\n---"
-# This also consumes a link that is never closed, so that the text after it is scanned only once.
-LINK_OPENING = r"\[\[[^\]]+(?:\]\])?"
+HEADING = re.compile(r"(?m)^#{1,6}\s*(.+)$")
+# The groups are the title before any alias or anchor, and the closing brackets. A link that is
+# never closed matches too, so that the text after it is scanned only once.
+LINK = re.compile(r"\[\[(?!\])([^\]|#]*)[^\]]*(\]\])?")
 
 CONTEXT_WIDTH = 50
 NO_SECTION = "No Section"
 
-_SHORTEST_OPENING = 3
+_HEADING_FIELDS = pa.struct({"heading_start": pa.int32(), "heading": pa.string()})
+_LINK_FIELDS = pa.struct(
+    {"match_start": pa.int32(), **dict.fromkeys(["target", "context", "section"], pa.string())}
+)
 
 
 def _first_group(content: Column, pattern: str) -> Column:
     """The group of the first match; null if it is empty or nothing matches."""
-    return bind(F.regexp_extract(content, pattern, 1), lambda group: F.when(group != "", group))
+    return F.nullif(F.regexp_extract(content, pattern, 1), F.lit(""))
 
 
 def title(content: Column) -> Column:
@@ -38,59 +48,22 @@ def front_matter(content: Column) -> Column:
     return _first_group(content, FRONT_MATTER)
 
 
-def _cut(content: Column, pattern: str) -> Column:
-    """The content as an array of pieces, each a `gap` and the `match` after it at `start`.
-
-    The last piece has only a gap.
-    """
-
-    def with_offsets(pieces: Column) -> Column:
-        lengths = F.transform(pieces, lambda piece: F.length(piece.gap) + F.length(piece.match))
-        return bind(
-            running_totals(lengths),
-            lambda offsets: F.transform(
-                pieces, lambda piece, i: piece.withField("start", offsets[i] + F.length(piece.gap))
-            ),
-        )
-
-    text = F.coalesce(content, F.lit(""))
-    paired = F.zip_with(
-        F.split(text, pattern),
-        F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda gap, match: F.struct(gap.alias("gap"), F.coalesce(match, F.lit("")).alias("match")),
-    )
-    return bind(paired, with_offsets)
-
-
-def headings(content: Column) -> Column:
-    """An array of each `heading` with its `heading_start`. '#todo' counts as a heading."""
-    return F.transform(
-        F.filter(_cut(content, HEADING), lambda piece: piece.match != ""),
-        lambda piece: F.struct(
-            piece.start.alias("heading_start"),
-            trim(F.regexp_extract(piece.match, HEADING, 1)).alias("heading"),
-        ),
-    )
-
-
-def _target(opening: Column) -> Column:
-    """The title that a link names, without alias or anchor. Empty if the link isn't closed."""
-    inside = F.substring_index(F.substr(opening, F.lit(3)), "]", 1)
-    named = F.substring_index(F.substring_index(inside, "|", 1), "#", 1)
-    return F.when(opening.endswith("]]"), trim(named)).otherwise("")
+def _link_openings(content: Column) -> Column:
+    return F.regexp_extract_all(content, F.lit(LINK.pattern), 0)
 
 
 def link_targets(content: Column) -> Column:
     """The titles that the content links to, in order and with repeats."""
-    openings = F.regexp_extract_all(content, F.lit(LINK_OPENING), 0)
-    return F.array_remove(F.transform(openings, _target), "")
+    closed = F.filter(_link_openings(content), lambda opening: opening.endswith("]]"))
+    named = F.transform(closed, lambda link: trim(F.regexp_extract(link, LINK.pattern, 1)))
+    return F.array_remove(named, "")
 
 
 def replace_links(content: Column, replacement: str) -> Column:
     """The content with `replacement` in the place of each link."""
     pieces = F.zip_with(
-        F.split(content, LINK_OPENING),
-        F.regexp_extract_all(content, F.lit(LINK_OPENING), 0),
+        F.split(content, LINK.pattern),
+        _link_openings(content),
         lambda gap, opening: F.concat_ws(
             "", gap, F.when(opening.endswith("]]"), replacement).otherwise(opening)
         ),
@@ -98,56 +71,41 @@ def replace_links(content: Column, replacement: str) -> Column:
     return F.array_join(pieces, "")
 
 
-def _context(pieces: Column, i: Column, width: int) -> Column:
-    """The match of piece `i` with up to `width` code points on either side, on one line."""
-    reach = width // _SHORTEST_OPENING + 1
+def headings(content: Column) -> Column:
+    """An array of each `heading` with its `heading_start`. '#todo' counts as a heading."""
+    return _records(content, _outline, _HEADING_FIELDS)
 
-    def stretch(first: Column, last: Column) -> Column:
-        places = F.sequence(first, last)
-        nearby = F.transform(places, lambda place: F.get(pieces, place))
-        return F.array_join(F.transform(nearby, lambda p: F.concat(p.gap, p.match)), "")
 
-    piece, following = pieces[i], pieces[i + 1]
-    before = F.when(F.length(piece.gap) >= width, piece.gap).otherwise(
-        F.concat(stretch(F.greatest(i - reach, F.lit(-1)), i - 1), piece.gap)
-    )
-    after = F.when(F.length(following.gap) >= width, following.gap).otherwise(
-        stretch(i + 1, F.least(i + reach, F.size(pieces)))
-    )
-    around = F.concat(F.substring(before, -width, width), piece.match, F.substring(after, 1, width))
-    return trim(F.replace(around, F.lit("\n"), F.lit(" ")))
+def links(content: Column, width: int = CONTEXT_WIDTH) -> Column:
+    """An array of each link's `match_start`, `target`, `context` and `section`.
 
+    The context is the link with up to `width` code points on either side, on one line. The
+    section is the last heading that starts at or before it. Embeds, repeats and links in code or
+    front matter all count.
+    """
 
-def links(content: Column, context_width: int = CONTEXT_WIDTH) -> Column:
-    """An array of each link's `match_start`, `target` and `context`.
+    def locate(text: str) -> list[tuple]:
+        offsets, sections = zip((-1, NO_SECTION), *_outline(text))
+        # With the padding, a window starts at its link's own offset and needs no clamping.
+        line = " " * width + text.replace("\n", " ")
+        closed = ((*link.span(), link[1].strip()) for link in LINK.finditer(text) if link[2])
+        return [
+            (at, target, line[at : end + 2 * width].strip(), sections[bisect(offsets, at) - 1])
+            for at, end, target in closed
+            if target
+        ]
 
-    Embeds, repeats and links in code or front matter all count.
-    """
+    return _records(content, locate, _LINK_FIELDS)
+
+
+def _outline(text: str) -> list[tuple[int, str]]:
+    return [(heading.start(), heading[1].strip()) for heading in HEADING.finditer(text)]
+
+
+def _records(content: Column, find: Callable[[str], list[tuple]], fields: pa.StructType) -> Column:
+    def find_in_batch(texts: pa.Array) -> pa.Array:
+        found = [find(text or "") for text in texts.to_pylist()]
+        offsets = pa.array(accumulate(map(len, found), initial=0), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.array(chain.from_iterable(found), fields))
 
-    def describe(pieces: Column) -> Column:
-        return F.transform(
-            F.slice(pieces, 1, F.size(pieces) - 1),
-            lambda piece, i: F.struct(
-                piece.start.alias("match_start"),
-                _target(piece.match).alias("target"),
-                _context(pieces, i, context_width).alias("context"),
-            ),
-        )
-
-    return F.filter(bind(_cut(content, LINK_OPENING), describe), lambda link: link.target != "")
-
-
-def links_with_sections(content: Column) -> Column:
-    """As `links`, plus the `section`: the last heading that starts at or before the link."""
-
-    def place(note: Column) -> Column:
-        passed = counts_up_to(note.headings.heading_start, note.links.match_start)
-        return F.zip_with(
-            note.links,
-            passed,
-            lambda link, count: link.withField(
-                "section", F.coalesce(F.get(note.headings, count - 1).heading, F.lit(NO_SECTION))
-            ),
-        )
-
-    return bind(F.struct(links(content).alias("links"), headings(content).alias("headings")), place)
+    return F.arrow_udf(find_in_batch, from_arrow_type(pa.list_(fields)))(content)

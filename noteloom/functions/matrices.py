@@ -1,4 +1,4 @@
-"""Moves a task's batch of vectors between Arrow and NumPy, and scores one against another."""
+"""Moves a task's batch of vectors between Arrow and NumPy."""
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +8,8 @@ from noteloom.functions.vectors import SCORE_DECIMALS
 
 SCORE_STEP = 10.0**-SCORE_DECIMALS
 
+_SCORES_AT_A_TIME = 1_000_000
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of equal length and without nulls as the rows of a matrix of doubles."""
@@ -25,6 +27,12 @@ def to_vectors(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.Arra
     )
 
 
+def steps_for(lines: int, width: int) -> list[slice]:
+    """Slices of a matrix of scores that are small enough to be computed one at a time."""
+    step = max(1, _SCORES_AT_A_TIME // width)
+    return [slice(start, start + step) for start in range(0, lines, step)]
+
+
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 
@@ -35,24 +43,6 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(norms > 0, norms, 1)[:, None]
 
 
-def cosines(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return unit_rows(queries) @ unit_rows(rows).T
-
-
-def similarities(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """1 minus the Euclidean distance from each query to each row, by one matrix product."""
-    query_norms = squared_norms(queries)
-    squares = (-2 * queries) @ rows.T
-    squares += squared_norms(rows)
-    squares += query_norms[:, None]
-    # The product loses most digits for nearly equal vectors, so those are subtracted directly.
-    too_close = 1e-6 * query_norms
-    for query in np.flatnonzero(squares.min(axis=1) < too_close):
-        close = np.flatnonzero(squares[query] < too_close[query])
-        squares[query, close] = squared_norms(rows[close] - queries[query])
-    return np.subtract(1, np.sqrt(squares, out=squares), out=squares)
-
-
 def round_scores(scores: np.ndarray) -> np.ndarray:
     """Round as SQL does, with halves away from zero and no negative zero."""
     scale = 10.0**SCORE_DECIMALS

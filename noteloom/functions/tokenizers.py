@@ -115,13 +115,16 @@ class BytePairTokenizer:
             tokens = shared.value.encode_ordinary(one or "")
             full, tail = divmod(len(tokens), target)
             width = len(tokens) // full if full and tail < SHORT_TAIL_SHARE * target else target
+            if len(tokens) <= width:
+                return [(len(tokens), one)] if one else []
             windows = (tokens[start : start + width] for start in range(0, len(tokens), width))
             return [(len(window), shared.value.decode(window)) for window in windows]
 
         def cut_batch(texts: pa.Array) -> pa.Array:
             return pa.array([cut(one) for one in texts.to_pylist()], _WINDOWS)
 
-        return F.arrow_udf(cut_batch, from_arrow_type(_WINDOWS))(text)
+        # The flag keeps Spark from cutting each text again for a filter on the result.
+        return F.arrow_udf(cut_batch, from_arrow_type(_WINDOWS)).asNondeterministic()(text)
 
 
 def _vocabulary_file(vocabulary: str) -> Path:

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noteloom.operators.graph.model import Graph, both_directions, regroup
-from noteloom.scaling.scratch import Iteration
+from noteloom.scaling.scratch import Iteration, materialize
 from noteloom.scaling.skew import HotKeys, lookup
 
 _SWEEPS_PER_LEVEL = 4
 
 
-def communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
+def communities(graph: Graph, min_gain: float = 0.05) -> DataFrame:
     """Each `note_id` with the smallest id and the size of its community, ignoring direction.
 
     Merging ends with the first level that raises the modularity by less than `min_gain`.
@@ -30,9 +30,8 @@ def communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
     total = float(level_edges.measures["total"])
     strengths = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("strength"))
     # Node numbers can differ between runs, so the draws are made from the notes' ids.
-    nodes = strengths.join(graph.nodes, "node").select(
-        "node", "strength", F.xxhash64("note_id").alias("draw")
-    )
+    draws = graph.nodes.select("node", F.xxhash64("note_id").alias("draw"))
+    nodes = materialize(strengths.join(draws, "node"))
     merges, modularity = [], -1.0
     for level in count() if total else ():
         members = _move_nodes(nodes, edges, total, level)
@@ -58,29 +57,26 @@ def communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
 
 def _move_nodes(nodes: DataFrame, edges: DataFrame, total: float, level: int) -> DataFrame:
     """The nodes, each with the `group` it is in after the sweeps of one level."""
-    hot = HotKeys.find(edges, "dst")
-    between = edges.where(F.col("src") != F.col("dst"))
+    # Through a loop without weight, a node learns of its own group as it does of its neighbours'.
+    loops = nodes.selectExpr("node AS src", "node AS dst", "0L AS weight")
+    views = edges.where(F.col("src") != F.col("dst")).unionByName(loops)
+    views = materialize(lookup(views.withColumnRenamed("src", "node"), nodes, "node"))
+    hot = HotKeys.find(views, "dst")
+
+    own = F.col("own")
+    others = F.col("volume") - F.when(own, F.col("strength")).otherwise(0)
+    gain = F.col("weight") - F.col("strength") / total * others
     members, iteration = nodes.withColumn("group", F.col("node")), Iteration()
     for sweep in range(_SWEEPS_PER_LEVEL):
         volumes = members.groupBy("group").agg(F.sum("strength").alias("volume"))
-        placed = lookup(members, volumes, "group")
-        offers = hot.join(between, placed.selectExpr("node AS dst", "group AS option", "volume"))
-        staying = placed.selectExpr("node", "group AS option", "volume", "0L AS weight")
-        options = (
-            offers.selectExpr("src AS node", "option", "volume", "weight")
-            .unionByName(staying)
-            .groupBy("node", "option", "volume")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        own = F.col("option") == F.col("group")
-        others = F.col("volume") - F.when(own, F.col("strength")).otherwise(0)
-        gain = F.col("weight") - F.col("strength") / total * others
-        may_move = F.pmod(F.xxhash64("draw", F.lit(level), F.lit(sweep)), F.lit(4)) > 0
+        placed = lookup(members, volumes, "group").selectExpr("node AS dst", "group", "volume")
+        may_move = F.pmod(F.xxhash64("draw", F.lit(f"{level}/{sweep}")), F.lit(4)) > 0
         members = iteration.advance(
-            HotKeys("node", hot.values)
-            .join(options, members)
+            hot.join(views, placed)
+            .groupBy("node", "strength", "draw", "group", "volume")
+            .agg(F.sum("weight").alias("weight"), F.expr("bool_or(node = dst) AS own"))
             .where(own | may_move)
             .groupBy("node", "strength", "draw")
-            .agg(F.max_by("option", F.struct(gain, -F.col("option"))).alias("group"))
+            .agg(F.max_by("group", F.struct(gain, -F.col("group"))).alias("group"))
         )
     return members

@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Bögeholz et al., 2020).
 
-In each step every node merges into the neighbour that comes first in a fresh hash order, and the
-edges are rewritten between the merged nodes. The graph shrinks by a constant share each time, so
-even a very long chain takes a logarithmic number of steps.
+In each step every node joins the group of the node that comes first, in a fresh hash order, within
+a few links of it, and the edges are rewritten between the groups. The graph shrinks by a constant
+share each time, so even a very long chain takes a logarithmic number of steps.
 """
 
 from itertools import count
@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from noteloom.operators.graph.model import Graph, both_directions, regroup
 from noteloom.scaling.scratch import Iteration, materialize
-from noteloom.scaling.skew import lookup
+from noteloom.scaling.skew import HotKeys
+
+_RADIUS = 3
 
 
 def components(graph: Graph) -> DataFrame:
     """Each `note_id` with the smallest id and the size of its component, ignoring direction."""
     edges, remaining, merges = graph.edges, Iteration(), []
     for step in count():
-        merges.append(_merge(edges, step))
+        merges.append(materialize(_first_nearby(edges, step)))
         edges = remaining.advance(
             regroup(edges, merges[-1])
             .where(F.col("src") != F.col("dst"))
@@ -31,20 +33,17 @@ def components(graph: Graph) -> DataFrame:
             return graph.name_groups(merges)
 
 
-def _merge(edges: DataFrame, step: int) -> DataFrame:
-    """Map each node to the first of its neighbourhood, and on to the first of that node's."""
+def _first_nearby(edges: DataFrame, step: int) -> DataFrame:
+    """Each `node` that has an edge, with the first node within the radius as its `group`."""
+    neighbors = both_directions(edges)
+    hot = HotKeys.find(neighbors, "src")
 
-    def order(node: str):
-        return F.xxhash64(F.lit(step), node)
+    def keep_first(offers: DataFrame) -> DataFrame:
+        first = F.min_by("group", F.xxhash64(F.lit(step), "group")).alias("group")
+        to_both_ends = offers.select(F.explode(F.array("src", "dst")).alias("node"), "group")
+        return to_both_ends.groupBy("node").agg(first)
 
-    itself_first = order("src") < order("first")
-    firsts = materialize(
-        both_directions(edges)
-        .groupBy("src")
-        .agg(F.min_by("dst", order("dst")).alias("first"))
-        .select(
-            F.col("src").alias("node"),
-            F.when(itself_first, F.col("src")).otherwise(F.col("first")).alias("via"),
-        )
-    )
-    return lookup(firsts, firsts.toDF("via", "group"), "via").select("node", "group")
+    groups = keep_first(neighbors.withColumn("group", F.col("src")))
+    for _ in range(_RADIUS - 1):
+        groups = keep_first(hot.join(neighbors, groups.toDF("src", "group")))
+    return groups

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from noteloom.operators.graph.model import Graph
 from noteloom.scaling.scratch import Iteration, materialize
-from noteloom.scaling.skew import HotKeys, among, lookup, not_among
+from noteloom.scaling.skew import HotKeys, lookup, not_among
 
 # Most notes of a linked vault are this near to its hub. What is left then are mostly chains.
-_SINGLE_STEPS = 8
+_FIRST_STEPS = 8
+_LATER_STEPS = 3
+_DOUBLINGS_AT_A_TIME = 3
 _SHORTCUTS_PER_EDGE = 4
 _MIN_SHORTCUT_BUDGET = 2_000_000
 # Sketches of 2^11 registers have a standard error of 2.3%.
@@ -24,7 +26,7 @@ def hops_from_hub(graph: Graph) -> DataFrame:
     """
     ends = graph.edges.select(F.col("dst").alias("node")).union(graph.nodes.select("node"))
     hub = ends.groupBy("node").count().orderBy(F.desc("count"), "node").limit(1)
-    hops = shortest_paths(graph.edges, hub.select("node"))
+    hops = shortest_paths(graph, hub.select("node"))
     steps = graph.edges
     for end in ("src", "dst"):
         steps = HotKeys.find(graph.edges, end).join(steps, hops.toDF(end, f"{end}_hops"))
@@ -38,57 +40,72 @@ def hops_from_hub(graph: Graph) -> DataFrame:
     return reached.select("note_id", "hops", "previous_id")
 
 
-def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def shortest_paths(graph: Graph, sources: DataFrame) -> DataFrame:
     """Each `node` that can be reached from `sources`, with its `hops`, at any depth.
 
     This is a breadth-first search that drops the edges it has no more use for. A long chain would
-    cost one job per link, so after the first levels the remaining edges are extended by shortcuts
-    of up to twice, four times, ... their length, as far as a budget of rows allows. One step then
+    cost one join per link, so after the first levels the remaining edges are extended by shortcuts
+    of up to twice, four times, ... their length, as far as a budget of rows allows. One join then
     settles that many levels.
     """
-    frontier = materialize(sources.withColumn("hops", F.lit(0)))
-    settled, remaining = [frontier], Iteration()
-    paths = not_among(edges, "dst", frontier.select("node")).withColumn("length", F.lit(1))
-    budget = max(_MIN_SHORTCUT_BUDGET, _SHORTCUTS_PER_EDGE * edges.count())
-    depth, stride = 0, 1
+    paths = graph.edges.withColumn("length", F.lit(1)).union(_stays(graph.nodes))
+    frontier, settled, remaining = sources.withColumn("hops", F.lit(0)), [], Iteration()
+    depth, stride, steps, budget = 0, 1, _FIRST_STEPS, _MIN_SHORTCUT_BUDGET
     while True:
-        step = Iteration()
-        reached = step.advance(
-            among(paths, "src", frontier.select("node"))
+        wave = Iteration()
+        reached = wave.advance(_follow(paths, frontier, steps), farthest=F.max("hops"))
+        depth += steps * stride
+        if wave.measures["farthest"] != depth:
+            return reduce(lambda a, b: a.union(b), settled, reached)
+
+        settled.append(reached.where(F.col("hops") < depth))
+        frontier, steps = reached.where(F.col("hops") == depth), _LATER_STEPS
+        onward = not_among(paths, "dst", reached.select("node"))
+        onward = not_among(onward, "src", settled[-1].select("node"))
+        paths = remaining.advance(onward.union(_stays(frontier)), rows=F.count("*"))
+        if stride == 1:
+            budget = max(budget, _SHORTCUTS_PER_EDGE * remaining.measures["rows"])
+        for _ in range(_DOUBLINGS_AT_A_TIME):
+            if _doubled_size(paths, stride) > budget:
+                break
+            paths, stride = remaining.advance(_doubled(paths, stride)), 2 * stride
+
+
+def _stays(nodes: DataFrame) -> DataFrame:
+    """Paths of length 0, which carry a node that is reached already through the next join."""
+    return nodes.selectExpr("node AS src", "node AS dst", "0 AS length")
+
+
+def _follow(paths: DataFrame, reached: DataFrame, steps: int) -> DataFrame:
+    hot = HotKeys.find(paths, "src")
+    for _ in range(steps):
+        reached = (
+            hot.join(paths, reached.toDF("src", "hops"))
             .groupBy(F.col("dst").alias("node"))
-            .agg((depth + F.min("length")).alias("hops")),
-            farthest=F.max("hops"),
+            .agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
         )
-        settled.append(reached)
-        depth += stride
-        if step.measures["farthest"] != depth:
-            return materialize(reduce(lambda a, b: a.union(b), settled))
-        passed = frontier.union(reached.where(F.col("hops") < depth)).select("node")
-        frontier = reached.where(F.col("hops") == depth)
-        paths = not_among(not_among(paths, "dst", reached.select("node")), "src", passed)
-        paths = remaining.advance(paths)
-        if depth >= _SINGLE_STEPS and _doubled_size(paths, stride) <= budget:
-            paths, stride = remaining.advance(_doubled(paths, stride)), 2 * stride
+    return reached
+
+
+def _first_legs(paths: DataFrame, stride: int) -> DataFrame:
+    """Every path of up to two strides is one of these, followed by one of up to one stride."""
+    return paths.where(F.col("length").isin(0, stride)).toDF("src", "via", "first_length")
 
 
 def _doubled_size(paths: DataFrame, stride: int) -> float:
-    """How many rows `_doubled` would handle, from the degrees alone."""
-    arriving = paths.where(F.col("length") == stride).groupBy(F.col("dst").alias("src")).count()
-    leaving = paths.groupBy("src").agg(F.count("*").cast("double").alias("leaving"))
-    rows = F.sum(F.col("leaving") * (1 + F.zeroifnull("count")))
-    return leaving.join(arriving, "src", "left").agg(rows).first()[0] or 0
+    """How many rows the join in `_doubled` would give, from the degrees alone."""
+    arriving = _first_legs(paths, stride).selectExpr("via", "true AS arrives")
+    ends = arriving.union(paths.selectExpr("src", "false"))
+    pairs = F.count_if("arrives").cast("double") * F.count_if(~F.col("arrives"))
+    return ends.groupBy("via").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
 
 
 def _doubled(paths: DataFrame, stride: int) -> DataFrame:
     """From all shortest paths of up to `stride` links, those of up to twice as many."""
-    first_legs = paths.where(F.col("length") == stride).selectExpr("src", "dst AS via")
-    longer = lookup(first_legs, paths.withColumnRenamed("src", "via"), "via").select(
-        "src", "dst", (stride + F.col("length")).alias("length")
-    )
     return (
-        paths.unionByName(longer.where(F.col("src") != F.col("dst")))
+        lookup(_first_legs(paths, stride), paths.withColumnRenamed("src", "via"), "via")
         .groupBy("src", "dst")
-        .agg(F.min("length").alias("length"))
+        .agg(F.min(F.col("first_length") + F.col("length")).alias("length"))
     )
 
 

@@ -2,40 +2,86 @@
 
 A note without links spreads its score over all notes, just as the random jump does. So that mass
 can be left out during the iteration and restored by scaling at the end, and no step needs a global
-sum. The iteration is x = 1 + damping * received. It rises steadily, and once no x rises by more
-than the tolerance, none is short of its limit by more than that share.
+sum: a step is the join and aggregation `value = 1 + damping * received`. Between runs of steps,
+the last few values are extrapolated (Anderson, 1965), which about halves the number of steps.
 """
 
+import math
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noteloom.operators.graph.model import Graph
-from noteloom.scaling.scratch import Iteration, materialize
+from noteloom.scaling.scratch import Iteration
 from noteloom.scaling.skew import HotKeys
 
 _STEPS_PER_WRITE = 10
+_REMEMBERED_STEPS = 4
+_PAIRS = list(combinations_with_replacement(range(_REMEMBERED_STEPS), 2))
 
 
-def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
+def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each `note_id` with its `score`. The scores sum to 1."""
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
-    hot = HotKeys.find(graph.edges, "src")
+    if not (0 < damping < 1 and tolerance >= 1e-9):
+        raise ValueError("damping must lie between 0 and 1, and the tolerance be at least 1e-9")
+    hot, stored = HotKeys.find(graph.edges, "src"), Iteration()
     shares = graph.edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
-    # A loop without weight keeps each note in the table, and carries its previous value along.
+    # A loop without weight keeps each note in the table, and carries its earlier values along.
     loops = graph.nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
-    flows = materialize(hot.join(graph.edges, shares).unionByName(loops))
+    flows = stored.advance(hot.join(graph.edges, shares).unionByName(loops), rows=F.count("*"))
 
-    received = (1 + F.sum(F.col("share") * F.col("value"))).alias("value")
-    previous = F.max(F.when(F.col("src") == F.col("dst"), F.col("value"))).alias("previous")
-    values, iteration = graph.nodes.selectExpr("node AS src", "1D AS value"), Iteration()
+    # An error is passed on along paths, whose mean length is at most `horizon`. If no value
+    # changes by more than c * (1 + value / horizon), none is off by more than the share 2c, and
+    # no scaled score by more than 4c.
+    horizon = 1 + math.log((1 + stored.measures["rows"]) / (1 - damping) ** 2, 1 / damping)
+    changes = [
+        (F.col(f"value_{age}") - F.col(f"value_{age + 1}")) / (1 + F.abs("value_0") / horizon)
+        for age in range(_REMEMBERED_STEPS)
+    ]
+    products = F.array(*[F.sum(changes[i] * changes[j]) for i, j in _PAIRS])
+    start, iteration = graph.nodes.selectExpr("node AS src", "1D AS value_0"), Iteration()
+    least_change = math.inf
     while True:
-        for _ in range(_STEPS_PER_WRITE):
-            arrived = hot.join(flows, values.select("src", "value")).groupBy("dst")
-            values = arrived.agg(received, previous).withColumnRenamed("dst", "src")
-        rise = F.max(F.col("value") - F.col("previous"))
-        values = iteration.advance(values, rise=rise, total=F.sum("value"))
-        if (iteration.measures["rise"] or 0) <= tolerance:
+        values = iteration.advance(
+            _run_steps(flows, start, hot),
+            change=F.max(F.abs(changes[0])),
+            total=F.sum("value_0"),
+            products=products,
+        )
+        change = iteration.measures["change"] or 0
+        if change <= tolerance / 4:
             break
-    score = (F.col("value") / (iteration.measures["total"] or 1)).alias("score")
+        # Plain steps always converge, so they take over whenever extrapolating hasn't paid.
+        paid = change < least_change / 2
+        weights = _mixing_weights(iteration.measures["products"]) if paid else [1.0]
+        mixed = sum(weight * F.col(f"value_{age}") for age, weight in enumerate(weights))
+        start, least_change = values.select("src", mixed.alias("value_0")), min(change, least_change)
+    score = (F.col("value_0") / (iteration.measures["total"] or 1)).alias("score")
     return graph.nodes.join(values.withColumnRenamed("src", "node"), "node").select("note_id", score)
+
+
+def _run_steps(flows: DataFrame, values: DataFrame, hot: HotKeys) -> DataFrame:
+    """The values after a run of steps as `value_0`, and those `n` steps before as `value_<n>`."""
+    for steps_left in reversed(range(_STEPS_PER_WRITE)):
+        earlier = [
+            F.expr(f"max(if(src = dst, value_{age}, NULL)) AS value_{age + 1}")
+            for age in range(_REMEMBERED_STEPS - steps_left)
+        ]
+        values = (
+            hot.join(flows, values)
+            .groupBy("dst")
+            .agg(F.expr("1 + sum(share * value_0) AS value_0"), *earlier)
+            .withColumnRenamed("dst", "src")
+        )
+    return values
+
+
+def _mixing_weights(products: list[float]) -> list[float]:
+    """The weights, summing to 1, under which the latest changes cancel out best."""
+    gram = np.zeros((_REMEMBERED_STEPS, _REMEMBERED_STEPS))
+    for (i, j), product in zip(_PAIRS, products):
+        gram[i, j] = gram[j, i] = product
+    weights = np.linalg.solve(gram / gram.trace() + 1e-12 * np.eye(len(gram)), np.ones(len(gram)))
+    return (weights / weights.sum()).tolist()

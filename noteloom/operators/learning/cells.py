@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noteloom.functions.keys import in_sample
-from noteloom.functions.matrices import to_matrix, to_vectors, unit_rows
+from noteloom.functions.matrices import steps_for, to_matrix, to_vectors, unit_rows
 from noteloom.operators.vector_sums import collect_sums, partial_sums, sums_schema
 from noteloom.scaling.scratch import cached
 from noteloom.schemas import TableSpec
@@ -25,7 +25,8 @@ CENTRES = TableSpec(
 
 _TRAINING_VECTORS_PER_CELL = 64
 _MIN_TRAINING_VECTORS = 20_000
-_SCORES_AT_A_TIME = 2_000_000
+# The centres are sent to every task, which bounds their number.
+_MAX_CENTRE_BYTES = 64 << 20
 # Numbers on this grid add up without rounding, and so give the same sum in any order.
 _GRID = 2.0**-26
 
@@ -59,8 +60,7 @@ class Cells(NamedTuple):
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    step = max(1, _SCORES_AT_A_TIME // len(centres))
-    parts = [vectors[start : start + step] for start in range(0, len(vectors), step)]
+    parts = [vectors[step] for step in steps_for(len(vectors), len(centres))]
     return np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts]).astype(np.int32)
 
 
@@ -114,10 +114,12 @@ def _recentre(centres: np.ndarray, means: np.ndarray) -> np.ndarray:
     return np.where(means.any(axis=1, keepdims=True), unit_rows(means), centres)
 
 
-def train_centres(
-    vectors: DataFrame, cells: int, total: int, dimension: int, passes: int = 2
-) -> np.ndarray:
-    """Rough unit centres from a sample of about `total` non-zero vectors. There is at least one."""
+def train_centres(vectors: DataFrame, total: int, dimension: int, passes: int = 2) -> np.ndarray:
+    """Rough unit centres for searching about `total` non-zero vectors. There is at least one.
+
+    With as many cells as a cell has vectors, finding a cell costs as much as scanning it.
+    """
+    cells = max(1, min(round(total**0.5), _MAX_CENTRE_BYTES // (8 * dimension)))
     with cached(_sample(vectors, cells, total)) as sample:
         centres = _seeds(sample, cells, dimension)
         if not len(centres):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from noteloom.functions.keys import in_sample
 from noteloom.functions.paths import parent_folder
-from noteloom.operators.search.index import similar_notes
+from noteloom.operators.search.probing import similar_notes
 from noteloom.scaling.scratch import Iteration, materialize
 from noteloom.scaling.skew import lookup, top_ranked
 

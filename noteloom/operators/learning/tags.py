@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noteloom.operators.search.index import similar_notes
+from noteloom.operators.search.probing import similar_notes
 from noteloom.scaling.skew import lookup, top_ranked
 
 VOTERS = 10

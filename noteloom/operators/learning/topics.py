@@ -11,14 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noteloom.functions.embedders import split_words
 from noteloom.functions.matrices import to_matrix, to_vectors, unit_rows
-from noteloom.functions.text import has_words
+from noteloom.functions.words import split_terms
 from noteloom.operators.vector_sums import collect_sums, partial_sums, sums_schema
+from noteloom.operators.vocabulary import term_counts
 from noteloom.scaling.sizes import spread
 from noteloom.schemas import TableSpec
 
@@ -29,7 +28,6 @@ TOPIC_MODEL = TableSpec(
 # The model is sent to every task, which bounds its vocabulary.
 _MAX_MODEL_BYTES = 64 << 20
 _LONGEST_TERM = 64
-_OUTER_PUNCTUATION = r"^[^\pL\pM\pN]+|[^\pL\pM\pN]+$"
 
 
 class _Sparse(NamedTuple):
@@ -54,14 +52,6 @@ def note_text() -> Column:
     return F.concat_ws("\n", "title", "content")
 
 
-def _terms(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The words in lower case without punctuation around them: rows, term ids and the terms."""
-    words = split_words(texts)
-    bare = pc.replace_substring_regex(pc.utf8_lower(words.distinct), _OUTER_PUNCTUATION, "")
-    encoded = bare.dictionary_encode()
-    return words.rows, np.asarray(encoded.indices)[words.ids], encoded.dictionary
-
-
 @dataclass(frozen=True, eq=False)
 class TopicEmbedder:
     """Sums the vectors of a text's known terms, weighted by TF-IDF. Unknown text gives zeros."""
@@ -80,11 +70,7 @@ class TopicEmbedder:
 
     def weigh(self, texts: pa.StringArray) -> _Sparse:
         """The TF-IDF matrix of the texts, with rows of length 1."""
-        rows, ids, found = _terms(texts)
-        columns = np.asarray(pc.index_in(found, self.terms).fill_null(-1))[ids]
-        width = max(len(self.terms), 1)
-        entries, counts = np.unique((rows * width + columns)[columns >= 0], return_counts=True)
-        rows, columns = np.divmod(entries, width)
+        columns, rows, counts = split_terms(texts).count(self.terms)
         values = (1 + np.log(counts)) * self.rarities[columns]
         return _Sparse(rows, columns, values / np.sqrt(np.bincount(rows, values**2))[rows])
 
@@ -101,10 +87,10 @@ class TopicEmbedder:
 
 def train_topic_embedder(notes: DataFrame, dimension: int, passes: int = 2) -> TopicEmbedder:
     """Learn from the `title` and `content` of all notes."""
-    texts = spread(notes.select(note_text().alias("text"))).where(has_words(F.col("text")))
+    texts = spread(notes.select(note_text().alias("text")))
     vocabulary = _commonest_terms(texts, _MAX_MODEL_BYTES // (8 * dimension))
     terms = vocabulary["term"].combine_chunks()
-    rarities = np.log1p(notes.count() / vocabulary["notes"].to_numpy())
+    rarities = np.log1p(notes.count() / vocabulary["texts"].to_numpy())
     start = np.random.default_rng(0).standard_normal((len(terms), dimension))
     model = TopicEmbedder(terms, rarities, start)
     for _ in range(passes if len(terms) else 0):
@@ -115,21 +101,8 @@ def train_topic_embedder(notes: DataFrame, dimension: int, passes: int = 2) -> T
 
 
 def _commonest_terms(texts: DataFrame, most: int) -> pa.Table:
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, ids, found = _terms(batch["text"])
-            pairs = np.asarray(pc.unique(rows * len(found) + ids))
-            yield pa.record_batch({"term": found, "notes": np.bincount(pairs % len(found))})
-
-    return (
-        texts.mapInArrow(count_batches, "term string, notes long")
-        .where(F.length("term").between(1, _LONGEST_TERM))
-        .groupBy("term")
-        .agg(F.sum("notes").alias("notes"))
-        .orderBy(F.desc("notes"), "term")
-        .limit(most)
-        .toArrow()
-    )
+    counts = term_counts(texts).where(F.length("term").between(1, _LONGEST_TERM))
+    return counts.orderBy(F.desc("texts"), "term").limit(most).toArrow()
 
 
 def _there_and_back(texts: DataFrame, model: TopicEmbedder) -> np.ndarray:

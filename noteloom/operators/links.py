@@ -37,7 +37,7 @@ def find_targets(notes: DataFrame) -> DataFrame:
 
 def find_links(notes: DataFrame) -> DataFrame:
     """One row per link, with its note, `match_start`, `target`, `context` and `section`."""
-    links = F.inline(markdown.links_with_sections(F.col("content")))
+    links = F.inline(markdown.links(F.col("content")))
     return _linking_notes(notes).select("start_node_id", "start_node_title", links)
 
 

@@ -24,8 +24,8 @@ from noteloom.scaling.skew import lookup, top_ranked
 BY_SIMILARITY = Ranking()
 
 _Kernel = Callable[[pa.Table, pa.Table, Ranking], Iterator[Picks]]
-_QUERY_INPUTS = ("vector", "folder_path", "cells", "threshold")
-_ROW_INPUTS = ("embedding", "note_path", "cell")
+_QUERY_INPUTS = ("vector", "terms", "folder_path", "cells", "threshold")
+_ROW_INPUTS = ("embedding", "text", "note_path", "cell")
 _BYTES_BESIDE_VECTOR = 128
 _BYTES_PER_HIT = 128
 

@@ -1,26 +1,18 @@
-"""A stored index for approximate cosine search: an inverted file (Jégou et al., 2011).
-
-Vectors are clustered into cells and stored sorted by cell. A search reads only the cells nearest
-to its queries and scores their vectors exactly, so every cosine it returns is true.
-"""
+"""A stored index for approximate cosine search, which can be kept current without a rebuild."""
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noteloom.functions.keys import in_sample
-from noteloom.functions.matrices import cosines, to_matrix, to_vectors
+from noteloom.functions.matrices import to_matrix, to_vectors
 from noteloom.functions.vectors import has_direction
 from noteloom.operators.learning.cells import assign_cell, train_centres
-from noteloom.operators.search.batch import QueryBatch
-from noteloom.operators.search.kernels import Ranking
+from noteloom.operators.search.probing import Layout, count_cells
 from noteloom.operators.selection import in_folders
-from noteloom.scaling.scratch import materialize, scratch_path
-from noteloom.scaling.skew import lookup, top_ranked
+from noteloom.scaling.skew import lookup
 from noteloom.schemas import TableSpec
 from noteloom.sources.tables import Table
 
@@ -39,52 +31,8 @@ CELLS = TableSpec(
     "index_cells", {"cell": "int", "centre": "array<double>", "size": "bigint", "probes": "int"}
 )
 
-_BY_COSINE = Ranking(metric=cosines, ties=("item_id",))
-# The centres are sent to every task, which bounds their number.
-_MAX_CENTRE_BYTES = 64 << 20
-_TRIAL_QUERIES = 100
-_TRIAL_NEIGHBORS = 10
-_SCORES_AT_A_TIME = 2_000_000
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """The cells' centres and sizes, and how many of them a search probes by default."""
 
-    centres: np.ndarray
-    sizes: np.ndarray
-    probes: int
-
-    def cells_to_probe(self, vector: Column, eligible: Column, probes: int, count: int) -> Column:
-        """The nearest cells that hold as many eligible vectors as `probes` average cells do.
-
-        `eligible` maps cells to their vectors inside the query's folder; null means all. A query
-        for a small folder thus probes further, up to all of the folder.
-        """
-        centres, sizes = self.centres, self.sizes
-        enough = max(count, probes * sizes.mean())
-
-        def choose(vectors: pa.Array, maps: pa.Array) -> pa.Array:
-            held = np.tile(sizes, (len(vectors), 1))
-            for row in np.flatnonzero(np.asarray(maps.is_valid())):
-                cells, counts = maps[row].values.flatten()
-                held[row] = np.bincount(cells, counts, len(sizes))
-            nearest = np.argsort(-to_matrix(vectors) @ centres.T, axis=1)
-            held = np.take_along_axis(held, nearest, axis=1)
-            filled = held > 0
-            short = (np.cumsum(held, axis=1) - held < enough) | (np.cumsum(filled, axis=1) <= probes)
-            offsets = np.concatenate([[0], np.cumsum((filled & short).sum(axis=1))])
-            return pa.ListArray.from_arrays(offsets, nearest[filled & short].astype(np.int32))
-
-        def choose_in_steps(vectors: pa.Array, maps: pa.Array) -> pa.Array:
-            step = max(1, _SCORES_AT_A_TIME // len(sizes))
-            starts = range(0, len(vectors), step)
-            return pa.concat_arrays([choose(vectors[i : i + step], maps[i : i + step]) for i in starts])
-
-        return F.arrow_udf(choose_in_steps, "array<int>")(vector, eligible)
-
-
-class VectorIndex:
+class SectionIndex:
     """An index in the folder `root`. An entry without a cell is known, but is never found."""
 
     def __init__(self, spark: SparkSession, root: str, dimension: int) -> None:
@@ -93,27 +41,27 @@ class VectorIndex:
         self.cells = Table(spark, root, CELLS)
 
     def exists(self) -> bool:
-        return self.cells.exists()
+        return self.cells.exists() and not self.cells.read().isEmpty()
 
-    def build(self, items: DataFrame, recall: float = 0.98) -> None:
-        """Index `items`, which have `item_id`, `note_id`, `note_path` and `embedding`.
-
-        Some of the vectors are then searched for exactly, to learn how many probes find the share
-        `recall` of their true neighbours. That becomes the default for searches.
-        """
+    def build(self, sections: DataFrame, notes: DataFrame) -> None:
+        """Index all sections, with the paths of their notes, so one index serves every folder."""
+        if self.cells.exists():
+            # A rebuild that stops midway must not leave new entries with the old centres.
+            self.cells.clear(confirm=True)
         vector = F.col("embedding")
         indexable = has_direction(vector, self.dimension)
-        total = items.count()
-        wanted = min(round(math.sqrt(total)), _MAX_CENTRE_BYTES // (8 * self.dimension))
-        centres = train_centres(items.where(indexable), max(wanted, 1), total, self.dimension)
-        placed = items.withColumn("cell", assign_cell(F.when(indexable, vector), centres))
+        centres = train_centres(sections.where(indexable), sections.count(), self.dimension)
+        items = sections.selectExpr("id AS item_id", "note_id", "embedding")
+        paths = notes.selectExpr("id AS note_id", "file_path AS note_path")
+        placed = lookup(items, paths, "note_id", "left").withColumn(
+            "cell", assign_cell(F.when(indexable, vector), centres)
+        )
         # Sorted files let Parquet skip the cells that a search doesn't probe.
         self.entries.replace(placed.hint("rebalance", "cell").sortWithinPartitions("cell"))
-        sizes = self._count_cells(len(centres))
-        self._store(_Layout(centres, sizes, self._calibrate(centres, sizes.sum(), recall)))
+        self._store(Layout.measure(self._searchable(), centres))
 
     def update(self, vectors: DataFrame, removed_note_ids: DataFrame) -> None:
-        """Give items new `vectors` (`item_id`, `embedding`) and drop the items of some notes.
+        """Give sections new `vectors` (`id`, `embedding`) and drop the sections of some notes.
 
         Only the changed entries are written. The centres stay as they are.
         """
@@ -124,7 +72,7 @@ class VectorIndex:
         stays = F.col("removed").isNull() & F.col("note_id").isNotNull()
         changed = (
             lookup(known, removed, "note_id", "left")
-            .join(vectors, "item_id", "left")
+            .join(vectors.withColumnRenamed("id", "item_id"), "item_id", "left")
             .where(F.col("removed") | (stays & vector.isNotNull()))
             # A dropped entry forgets its note, so that no later edit can bring it back.
             .select(
@@ -135,64 +83,31 @@ class VectorIndex:
         )
         placed = changed.withColumn("cell", assign_cell(vector, layout.centres))
         self.entries.upsert(placed.sortWithinPartitions("cell"))
-        self._store(_Layout(layout.centres, self._count_cells(len(layout.sizes)), layout.probes))
+        self._store(layout._replace(sizes=count_cells(self._searchable(), len(layout.sizes))))
 
-    def search(
-        self, queries: DataFrame, count: int, probes: int | None = None, broadcast: bool = True
-    ) -> DataFrame:
-        """`count` near items for each `query_id` and `vector`, with `rank` and `cosine`.
+    def search(self, queries: DataFrame, count: int, probes: int | None = None) -> DataFrame:
+        """`count` near sections for each `query_id` and `vector`, inside any `folder_path`.
 
-        Queries may have a `folder_path`. More `probes` cost more and miss less, and with as many
-        as there are cells the result is exact.
+        More `probes` cost more and miss less; with as many as there are cells the result is exact.
         """
-        if probes is not None and probes < 1:
-            raise ValueError(f"a search must probe at least one cell, not {probes}")
         layout, entries = self._load(), self._searchable()
+        if probes is None:
+            # Questions lie further from the stored vectors than these do from one another.
+            probes = max(layout.probes, math.ceil(math.sqrt(len(layout.sizes))))
+        elif probes < 1:
+            raise ValueError(f"a search must probe at least one cell, not {probes}")
         queries = queries.where(has_direction(F.col("vector"), self.dimension))
         if "folder_path" in queries.columns:
             entries = entries.where(F.col("note_path").isNotNull())
             queries = queries.fillna({"folder_path": ""})
             queries = lookup(queries, _folder_sizes(entries, queries), "folder_path")
-        else:
-            queries = queries.withColumn("eligible", F.lit(None).cast("map<int,bigint>"))
-        cells = layout.cells_to_probe(
-            F.col("vector"), F.col("eligible"), probes or layout.probes, count
-        )
-        probing = queries.withColumns({"cells": cells, "limit": F.lit(count)}).drop("eligible")
-        found = QueryBatch(probing, self.dimension, broadcast).nearest(entries, count, _BY_COSINE)
-        return found.select("query_id", "rank", "item_id", F.col("score").alias("cosine"))
+        found = layout.search(entries, queries, count, probes)
+        return found.withColumnRenamed("item_id", "section_id")
 
     def _searchable(self) -> DataFrame:
         return self.entries.read().where(F.col("cell").isNotNull()).drop("note_id")
 
-    def _count_cells(self, cells: int) -> np.ndarray:
-        counted = self._searchable().groupBy("cell").count().toArrow()
-        sizes = np.zeros(cells, dtype=np.int64)
-        sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        return sizes
-
-    def _calibrate(self, centres: np.ndarray, total: int, recall: float) -> int:
-        # Questions lie further from the stored vectors than these do from one another, so there
-        # is a floor whatever the trial shows.
-        floor = math.ceil(math.sqrt(len(centres)))
-        entries = self._searchable().select("item_id", "embedding", F.col("cell").alias("home"))
-        trials = (
-            entries.where(in_sample("item_id", 2 * _TRIAL_QUERIES / max(total, 1)))
-            .orderBy(F.xxhash64("item_id"))
-            .limit(_TRIAL_QUERIES)
-            .selectExpr("item_id AS query_id", "embedding AS vector", "embedding AS asked")
-            .withColumn("limit", F.lit(_TRIAL_NEIGHBORS + 1))
-        )
-        found = QueryBatch(trials, self.dimension).nearest(entries, _TRIAL_NEIGHBORS + 1, _BY_COSINE)
-        neighbors = found.where(F.col("score") < 1).select("asked", "home").toArrow()
-        if not len(neighbors):
-            return floor
-        closeness = to_matrix(neighbors["asked"]) @ centres.T
-        at_home = np.take_along_axis(closeness, neighbors["home"].to_numpy()[:, None], axis=1)
-        needed = (closeness >= at_home).sum(axis=1)
-        return max(floor, math.ceil(np.quantile(needed, recall)))
-
-    def _store(self, layout: _Layout) -> None:
+    def _store(self, layout: Layout) -> None:
         rows = {
             "cell": np.arange(len(layout.sizes)),
             "centre": to_vectors(layout.centres),
@@ -201,11 +116,11 @@ class VectorIndex:
         }
         self.cells.replace(self.cells.spark.createDataFrame(pa.table(rows)).coalesce(1))
 
-    def _load(self) -> _Layout:
-        if not self.exists():
-            raise FileNotFoundError(f"no index has been built at {self.cells.path}")
+    def _load(self) -> Layout:
         rows = self.cells.read().toArrow().sort_by("cell")
-        return _Layout(to_matrix(rows["centre"]), rows["size"].to_numpy(), rows["probes"][0].as_py())
+        if not len(rows):
+            raise FileNotFoundError(f"no index has been built at {self.cells.path}")
+        return Layout(to_matrix(rows["centre"]), rows["size"].to_numpy(), rows["probes"][0].as_py())
 
 
 def _folder_sizes(entries: DataFrame, queries: DataFrame) -> DataFrame:
@@ -218,36 +133,3 @@ def _folder_sizes(entries: DataFrame, queries: DataFrame) -> DataFrame:
         .groupBy("folder_path")
         .agg(F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("eligible"))
     )
-
-
-def section_items(sections: DataFrame, notes: DataFrame | None = None) -> DataFrame:
-    """Sections as items to index. With `notes` they get their paths, for searches in folders."""
-    items = sections.select(F.col("id").alias("item_id"), "note_id", "embedding")
-    if notes is None:
-        return items.withColumn("note_path", F.lit(None).cast("string"))
-    paths = notes.selectExpr("id AS note_id", "file_path AS note_path")
-    return lookup(items, paths, "note_id", "left")
-
-
-def similar_notes(asking: DataFrame, among: DataFrame, count: int, dimension: int) -> DataFrame:
-    """For each note vector of `asking`, about the `count` nearest other notes in `among`.
-
-    Gives `note_id`, `rank`, `related_id` and `cosine`. Ties go to the smaller id, so of many notes
-    with the very same vector only the first few can be anyone's neighbour, and only those are
-    indexed.
-    """
-    distinct_enough = top_ranked(
-        among.select("note_id", F.col("embedding").cast("array<float>")),
-        ["embedding"],
-        ["note_id"],
-        count + 1,
-    )
-    index = VectorIndex(among.sparkSession, scratch_path(among.sparkSession, "index"), dimension)
-    index.build(section_items(materialize(distinct_enough.withColumn("id", F.col("note_id")))))
-    queries = asking.selectExpr("note_id AS query_id", "CAST(embedding AS array<float>) AS vector")
-    others = (
-        index.search(queries, count + 1, broadcast=False)
-        .where(F.col("query_id") != F.col("item_id"))
-        .selectExpr("query_id AS note_id", "item_id AS related_id", "cosine")
-    )
-    return top_ranked(others, ["note_id"], [F.desc("cosine"), "related_id"], count)

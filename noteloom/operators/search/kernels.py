@@ -1,7 +1,8 @@
-"""What one task does in a vector search: score its block of rows against a block of queries.
+"""What one task does in a search: score its block of rows against a block of queries.
 
-Queries have a `vector` and rows an `embedding`. Two optional pairs of columns restrict which
-rows a query sees: `folder_path` with `note_path`, and `cells` with `cell`.
+Unless a ranking has its own scorer, queries have a `vector` and rows an `embedding`. Two optional
+pairs of columns restrict which rows a query sees: `folder_path` with `note_path`, and `cells`
+with `cell`.
 """
 
 import re
@@ -19,21 +20,52 @@ from noteloom.functions.matrices import (
     SCORE_STEP,
     round_scores,
     run_starts,
-    similarities,
+    squared_norms,
+    steps_for,
     to_matrix,
+    unit_rows,
 )
 
-_SCORES_AT_A_TIME = 2_000_000
 _LOWEST_SCORE = np.finfo(np.float64).min
 _LIKE_PART = re.compile(r"\\?.", re.DOTALL)
 _WILDCARDS = {"%": ".*", "_": "."}
 
 
+Scorer = Callable[[np.ndarray], np.ndarray]
+"""Gives the queries at some positions a line of scores each, one for every row of a block."""
+
+
+def by_similarity(queries: pa.Table, rows: pa.Table) -> Scorer:
+    """1 minus the Euclidean distance, by one matrix product."""
+    stored = to_matrix(rows["embedding"])
+    stored_norms = squared_norms(stored)
+
+    def score(askers: np.ndarray) -> np.ndarray:
+        asked = to_matrix(queries["vector"].take(askers))
+        asked_norms = squared_norms(asked)
+        squares = (-2 * asked) @ stored.T
+        squares += stored_norms
+        squares += asked_norms[:, None]
+        # The product loses most digits for nearly equal vectors, so those are subtracted directly.
+        too_close = 1e-6 * asked_norms
+        for query in np.flatnonzero(squares.min(axis=1) < too_close):
+            close = np.flatnonzero(squares[query] < too_close[query])
+            squares[query, close] = squared_norms(stored[close] - asked[query])
+        return np.subtract(1, np.sqrt(squares, out=squares), out=squares)
+
+    return score
+
+
+def by_cosine(queries: pa.Table, rows: pa.Table) -> Scorer:
+    stored = unit_rows(to_matrix(rows["embedding"]))
+    return lambda askers: unit_rows(to_matrix(queries["vector"].take(askers))) @ stored.T
+
+
 @dataclass(frozen=True)
 class Ranking:
     """How rows are scored and ordered for a query."""
 
-    metric: Callable[[np.ndarray, np.ndarray], np.ndarray] = similarities
+    scorer: Callable[[pa.Table, pa.Table], Scorer] = by_similarity
     ties: tuple[str, ...] = ("section_id",)
     """The columns that order rows of equal rounded score."""
     distinct: bool = False
@@ -78,15 +110,13 @@ def _score(
 
     A row outside a query's folder scores minus infinity.
     """
-    asked, stored = to_matrix(queries["vector"]), to_matrix(rows["embedding"])
     folders = queries["folder_path"].to_pylist() if "folder_path" in queries.schema.names else None
     outside = lru_cache(256)(lambda folder: ~_in_folder(rows["note_path"], folder))
     for group_askers, members in _groups(queries, rows, ranking):
-        vectors = stored[members]
-        step = max(1, _SCORES_AT_A_TIME // len(members))
-        for start in range(0, len(group_askers), step):
-            askers = group_askers[start : start + step]
-            scores = ranking.metric(asked[askers], vectors)
+        score = ranking.scorer(queries, rows.take(members))
+        for step in steps_for(len(group_askers), len(members)):
+            askers = group_askers[step]
+            scores = score(askers)
             for line, asker in zip(scores, askers if folders else ()):
                 if folders[asker]:
                     line[outside(folders[asker])[members]] = -np.inf

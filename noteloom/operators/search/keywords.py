@@ -1,69 +1,79 @@
-"""Keyword search by BM25 (Robertson and Zaragoza, 2009), with each section as one document."""
+"""Keyword search by BM25 (Robertson and Zaragoza, 2009), with each section as one document.
 
+A first pass counts the terms, and a join weighs each question's terms by their rarity. A second
+pass scores the sections where they lie, like a vector search. Joining questions to sections on
+their terms instead would shuffle a row for nearly every pair, since common words join them all.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noteloom.functions.text import terms
-from noteloom.functions.vectors import SCORE_DECIMALS
-from noteloom.scaling.scratch import Iteration, materialize
+from noteloom.functions.words import split_terms
+from noteloom.operators.search.batch import QueryBatch
+from noteloom.operators.search.kernels import Ranking, Scorer
+from noteloom.operators.vocabulary import WHOLE_CORPUS, term_counts
+from noteloom.scaling.scratch import Iteration
 from noteloom.scaling.sizes import spread
-from noteloom.scaling.skew import HotKeys, lookup, top_ranked
+from noteloom.scaling.skew import lookup
 
 # How soon repeats of a term stop counting, and how much a long section is held against it.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
-# Every section gets a posting for this non-term, which counts the sections and their lengths.
-_EVERY_SECTION = ""
+# Blocks of texts are sized like those of vectors of this length.
+_TEXT_DIMENSION = 256
 
 
 def keyword_search(sections: DataFrame, requests: DataFrame, count: int) -> DataFrame:
     """For each `query_text`, the `count` best sections that share a term, by `score`."""
-    asked = requests.select(
-        "query_id", F.explode(F.array_distinct(terms(F.col("query_text")))).alias("term")
+    documents = spread(sections.selectExpr("id AS section_id", "raw_content AS text"))
+    step, whole = Iteration(), F.col("term") == WHOLE_CORPUS
+    counts = step.advance(
+        term_counts(documents.select("text")),
+        total=F.max("texts"),
+        mean_length=F.max(F.when(whole, F.col("occurrences") / F.col("texts"))),
     )
-    step, is_section = Iteration(), F.col("term") == _EVERY_SECTION
-    postings = step.advance(
-        _postings(sections, asked),
-        sections=F.count_if(is_section),
-        terms=F.sum(F.when(is_section, F.col("length"))),
+    having = F.col("texts")
+    rarity = F.log(1 + (F.lit(step.measures["total"]) - having + 0.5) / (having + 0.5))
+    asked = F.explode(F.array_distinct(terms(F.col("query_text")))).alias("term")
+    queries = (
+        lookup(requests.select("query_id", asked), counts, "term")
+        .groupBy("query_id")
+        .agg(F.sort_array(F.collect_list(F.struct("term", rarity))).alias("terms"))
+        .withColumn("limit", F.lit(count))
     )
-    total = step.measures["sections"]
-    mean_length = step.measures["terms"] / total if step.measures["terms"] else 1.0
+    by_bm25 = Ranking(scorer=partial(_bm25, mean_length=step.measures["mean_length"]))
+    return QueryBatch(queries, _TEXT_DIMENSION).nearest(documents, count, by_bm25)
 
-    having = F.count("*")
-    rarity = F.log(1 + (total - having + 0.5) / (having + 0.5))
-    rarities = postings.groupBy("term").agg(rarity.alias("rarity"))
-    weighted = materialize(lookup(asked, rarities, "term"))
 
-    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / mean_length)
-    strength = (SATURATION + 1) * F.col("count") / (F.col("count") + damping)
-    scale = 10.0**SCORE_DECIMALS
-    score = F.floor(F.sum(F.col("rarity") * F.col("strength")) * scale + 0.5) / scale
-    scores = (
-        lookup(postings.select("section_id", "term", strength.alias("strength")), weighted, "term")
-        .groupBy("query_id", "section_id")
-        .agg(score.alias("score"))
-    )
-    return top_ranked(scores, ["query_id"], [F.desc("score"), "section_id"], count)
+def _bm25(queries: pa.Table, rows: pa.Table, mean_length: float) -> Scorer:
+    """Index the block's texts by the terms that are asked for, and add up along those lists."""
+    asked = queries["terms"].combine_chunks()
+    asked_terms, rarities = asked.flatten().flatten()
+    wanted = asked_terms.dictionary_encode()
+    found = split_terms(rows["text"].combine_chunks())
+    places, holders, repeats = found.count(wanted.dictionary)
 
+    lengths = np.bincount(found.rows)[holders]
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / mean_length)
+    strengths = (SATURATION + 1) * repeats / (repeats + damping)
+    bounds = np.searchsorted(places, np.arange(len(wanted.dictionary) + 1))
+    postings = [slice(bounds[place], bounds[place + 1]) for place in wanted.indices.to_pylist()]
+    weighted = list(zip(postings, rarities.to_pylist()))
+    starts = np.concatenate([[0], np.cumsum(pc.list_value_length(asked))])
 
-def _postings(sections: DataFrame, asked: DataFrame) -> DataFrame:
-    """How often each section has each term that some request asks for."""
+    def score(askers: np.ndarray) -> np.ndarray:
+        scores = np.zeros((len(askers), len(rows)))
+        for line, asker in zip(scores, askers):
+            for posting, rarity in weighted[starts[asker] : starts[asker + 1]]:
+                line[holders[posting]] += rarity * strengths[posting]
+        scores[scores == 0] = -np.inf
+        return scores
 
-    def occurrences(texts: DataFrame) -> DataFrame:
-        return texts.withColumn("terms", terms(F.col("raw_content"))).select(
-            "section_id",
-            F.size("terms").alias("length"),
-            F.explode(F.concat("terms", F.array(F.lit(_EVERY_SECTION)))).alias("term"),
-        )
-
-    marker = asked.sparkSession.range(1).select(F.lit(_EVERY_SECTION))
-    wanted = asked.select("term").union(marker).distinct()
-    texts = spread(sections.select(F.col("id").alias("section_id"), "raw_content"))
-    return (
-        HotKeys.find(texts, "term", occurrences)
-        .join(occurrences(texts), wanted, "left_semi")
-        .groupBy("section_id", "length", "term")
-        .count()
-    )
+    return score

@@ -1,0 +1,132 @@
+"""Approximate cosine search through cells: an inverted file (Jégou et al., 2011).
+
+Vectors are clustered into cells. A query is scored only against the cells nearest to it, but
+exactly, so every cosine that is returned is true.
+"""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from noteloom.functions.keys import in_sample
+from noteloom.functions.matrices import steps_for, to_matrix
+from noteloom.operators.learning.cells import assign_cell, train_centres
+from noteloom.operators.search.batch import QueryBatch
+from noteloom.operators.search.kernels import Ranking, by_cosine
+from noteloom.scaling.scratch import materialize
+from noteloom.scaling.skew import top_ranked
+
+_BY_COSINE = Ranking(scorer=by_cosine, ties=("item_id",))
+_TRIAL_QUERIES = 200
+_TRIAL_NEIGHBORS = 10
+
+
+class Layout(NamedTuple):
+    """The cells' unit `centres`, their `sizes`, and the `probes` that the stored vectors need."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    probes: int
+
+    @classmethod
+    def measure(cls, entries: DataFrame, centres: np.ndarray, recall: float = 0.98) -> "Layout":
+        """Count the cells of `entries`, which have `item_id`, `embedding` and `cell`.
+
+        Some of the vectors are also searched for exactly, to learn how many probes find the share
+        `recall` of their true neighbours. Vectors that hardly cluster thus get many.
+        """
+        sizes = count_cells(entries, len(centres))
+        vectors = entries.selectExpr("item_id", "embedding", "cell AS home")
+        trials = (
+            vectors.where(in_sample("item_id", 2 * _TRIAL_QUERIES / max(sizes.sum(), 1)))
+            .orderBy(F.xxhash64("item_id"))
+            .limit(_TRIAL_QUERIES)
+            .selectExpr("item_id AS query_id", "embedding AS vector", "embedding AS asked")
+            .withColumn("limit", F.lit(_TRIAL_NEIGHBORS + 1))
+        )
+        batch = QueryBatch(trials, centres.shape[1])
+        found = batch.nearest(vectors, _TRIAL_NEIGHBORS + 1, _BY_COSINE)
+        others = found.where(F.col("score") < 1).select("asked", "home").toArrow()
+        if not len(others):
+            return cls(centres, sizes, 1)
+        closeness = to_matrix(others["asked"]) @ centres.T
+        at_home = np.take_along_axis(closeness, others["home"].to_numpy()[:, None], axis=1)
+        needed = (closeness >= at_home).sum(axis=1)
+        return cls(centres, sizes, math.ceil(np.quantile(needed, recall)))
+
+    def search(
+        self, entries: DataFrame, queries: DataFrame, count: int, probes: int, broadcast: bool = True
+    ) -> DataFrame:
+        """`count` near entries for each `query_id` and non-zero `vector`, with `rank` and `cosine`.
+
+        A query with a `folder_path` also needs `eligible`, a map from cells to the number of their
+        entries inside that folder.
+        """
+        whole_cells = F.lit(None).cast("map<int,bigint>")
+        eligible = F.col("eligible") if "folder_path" in queries.columns else whole_cells
+        cells = self._cells_to_probe(F.col("vector"), eligible, probes, count)
+        probing = queries.withColumns({"cells": cells, "limit": F.lit(count)}).drop("eligible")
+        batch = QueryBatch(probing, self.centres.shape[1], broadcast)
+        found = batch.nearest(entries, count, _BY_COSINE)
+        return found.select("query_id", "rank", "item_id", F.col("score").alias("cosine"))
+
+    def _cells_to_probe(self, vector: Column, eligible: Column, probes: int, count: int) -> Column:
+        """The nearest `probes` cells, and more until they hold as much as average ones would.
+
+        A query for a small folder thus probes further, up to all of the folder.
+        """
+        centres, sizes = self.centres, self.sizes
+        enough = max(count, probes * sizes.mean())
+
+        def choose(vectors: pa.Array, maps: pa.Array) -> pa.Array:
+            held = np.tile(sizes, (len(vectors), 1))
+            for row in np.flatnonzero(np.asarray(maps.is_valid())):
+                cells, counts = maps[row].values.flatten()
+                held[row] = np.bincount(cells, counts, len(sizes))
+            nearest = np.argsort(-to_matrix(vectors) @ centres.T, axis=1)
+            held = np.take_along_axis(held, nearest, axis=1)
+            too_few_cells = np.cumsum(held > 0, axis=1) <= probes
+            too_few_rows = np.cumsum(held, axis=1) - held < enough
+            probed = (held > 0) & (too_few_cells | too_few_rows)
+            offsets = np.concatenate([[0], np.cumsum(probed.sum(axis=1))])
+            return pa.ListArray.from_arrays(offsets, nearest[probed].astype(np.int32))
+
+        def choose_in_steps(vectors: pa.Array, maps: pa.Array) -> pa.Array:
+            steps = steps_for(len(vectors), len(sizes))
+            return pa.concat_arrays([choose(vectors[step], maps[step]) for step in steps])
+
+        return F.arrow_udf(choose_in_steps, "array<int>")(vector, eligible)
+
+
+def count_cells(entries: DataFrame, cells: int) -> np.ndarray:
+    counted = entries.groupBy("cell").count().toArrow()
+    sizes = np.zeros(cells, dtype=np.int64)
+    sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    return sizes
+
+
+def similar_notes(asking: DataFrame, among: DataFrame, count: int, dimension: int) -> DataFrame:
+    """For each note vector of `asking`, about the `count` nearest other notes in `among`.
+
+    Gives `note_id`, `related_id`, `cosine` and `rank`. Ties go to the smaller id, so of many notes
+    with the very same vector only the first few can be anyone's neighbour, and only those are
+    searched.
+    """
+    vector = F.col("embedding").cast("array<float>")
+    items = among.select(F.col("note_id").alias("item_id"), vector.alias("embedding"))
+    centres = train_centres(items, items.count(), dimension)
+    first_copies = top_ranked(items, ["embedding"], ["item_id"], count + 1).drop("rank")
+    entries = materialize(first_copies.withColumn("cell", assign_cell(vector, centres)))
+    layout = Layout.measure(entries, centres)
+
+    queries = asking.select(F.col("note_id").alias("query_id"), vector.alias("vector"))
+    others = (
+        layout.search(entries, queries, count + 1, layout.probes, broadcast=False)
+        .where(F.col("query_id") != F.col("item_id"))
+        .selectExpr("query_id AS note_id", "item_id AS related_id", "cosine")
+    )
+    return top_ranked(others, ["note_id"], [F.desc("cosine"), "related_id"], count)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from noteloom.functions.vectors import is_usable
 from noteloom.operators.graph.summaries import mark_linked
 from noteloom.operators.maintenance import net_updates
-from noteloom.operators.search.index import VectorIndex, section_items, similar_notes
+from noteloom.operators.search.index import SectionIndex
+from noteloom.operators.search.probing import similar_notes
 from noteloom.operators.selection import requested_note_ids
 from noteloom.operators.vector_sums import note_vectors
 from noteloom.scaling.scratch import materialize
@@ -26,10 +27,10 @@ from noteloom.schemas import (
 from noteloom.sources.workspace import Workspace, read_tables
 
 
-def _stored_index(workspace: Workspace, dimension: int, rebuild: bool = False) -> VectorIndex:
-    index = VectorIndex(workspace.spark, workspace.store_dir, dimension)
+def _stored_index(workspace: Workspace, dimension: int, rebuild: bool = False) -> SectionIndex:
+    index = SectionIndex(workspace.spark, workspace.store_dir, dimension)
     if rebuild or not index.exists():
-        index.build(section_items(workspace.read(SECTIONS), workspace.read(NOTES, missing_ok=True)))
+        index.build(workspace.read(SECTIONS), workspace.read(NOTES, missing_ok=True))
     return index
 
 
@@ -50,8 +51,7 @@ def ann_search(
 ) -> DataFrame:
     """Find each request's nearest sections by cosine, reading only a part of the index."""
     workspace = Workspace(spark, data_dir, store_dir)
-    found = _stored_index(workspace, dimension, rebuild).search(_queries(workspace), count, probes)
-    return found.withColumnRenamed("item_id", "section_id")
+    return _stored_index(workspace, dimension, rebuild).search(_queries(workspace), count, probes)
 
 
 def ann_folder_search(
@@ -67,8 +67,7 @@ def ann_folder_search(
     """Search the index inside each request's folder, with full results even for a small folder."""
     workspace = Workspace(spark, data_dir, store_dir)
     queries = _queries(workspace, "folder_path").where(F.col("folder_path").isNotNull())
-    found = _stored_index(workspace, dimension, rebuild).search(queries, count, probes)
-    return found.withColumnRenamed("item_id", "section_id")
+    return _stored_index(workspace, dimension, rebuild).search(queries, count, probes)
 
 
 def ann_index_update(
@@ -86,11 +85,10 @@ def ann_index_update(
     edits = workspace.read(SECTION_UPDATES).where(is_usable(F.col("embedding"), dimension))
     vectors = net_updates(edits, "section_id", ["embedding"])
     index.update(
-        vectors.selectExpr("id AS item_id", "new_embedding AS embedding"),
+        vectors.selectExpr("id", "new_embedding AS embedding"),
         requested_note_ids(workspace.read(NOTE_REQUESTS), "delete"),
     )
-    found = index.search(_queries(workspace), count, probes)
-    return found.withColumnRenamed("item_id", "section_id")
+    return index.search(_queries(workspace), count, probes)
 
 
 def related_notes_approx(

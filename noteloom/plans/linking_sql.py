@@ -121,18 +121,21 @@ UNLINKED_MENTIONS = f"""
     WITH phrases AS (
         SELECT {terms("title")} AS phrase, arg_min(id, file_path) AS mentioned_id
         FROM notes WHERE len(phrase) > 1 GROUP BY ALL),
+    phrase_terms AS (
+        SELECT *, unnest(phrase) AS term, generate_subscripts(phrase, 1) AS i FROM phrases),
     pieces AS (
-        SELECT id, {terms("piece")} AS words
-        FROM (SELECT id, unnest(regexp_split_to_array(content, '{_LINK}')) AS piece FROM notes)),
-    runs AS (
-        SELECT id, unnest(list_transform(range(len(words) - n + 1), lambda i: words[i + 1:i + n]))
-            AS phrase
-        FROM pieces, (SELECT DISTINCT len(phrase) AS n FROM phrases)),
+        SELECT id, {terms("unnest(parts)")} AS words, generate_subscripts(parts, 1) AS piece
+        FROM (SELECT id, regexp_split_to_array(content, '{_LINK}') AS parts FROM notes)),
+    complete AS (
+        SELECT id, phrase, mentioned_id
+        FROM (SELECT id, piece, unnest(words) AS term, generate_subscripts(words, 1) AS j FROM pieces)
+        JOIN phrase_terms USING (term)
+        GROUP BY id, piece, j - i, phrase, mentioned_id HAVING count(*) = len(phrase)),
     ignored AS (
         SELECT id, {terms("title")} AS phrase FROM notes
         UNION
         SELECT id, {terms(_TARGET)}
         FROM (SELECT id, unnest({matches("content", _LINK)}) AS found FROM notes))
     SELECT id AS note_id, mentioned_id, count(*) AS mentions
-    FROM runs JOIN phrases USING (phrase) ANTI JOIN ignored USING (id, phrase)
+    FROM complete ANTI JOIN ignored USING (id, phrase)
     GROUP BY ALL"""

@@ -35,7 +35,7 @@ def parse(file: dict) -> dict:
     try:
         properties = _properties(content)
     except (AttributeError, ValueError):
-        return {**file, "reason": "bad_properties"}
+        return {**file, "content": content, "reason": "bad_properties"}
     *directories, name = file["file_path"].split("/")
     filename = name.removesuffix(".md") or name
     titles = [found.strip() for found in re.findall(r"(?m)^#\s+(.+)$", content)]

@@ -80,7 +80,7 @@ def test_front_matter_that_json_cannot_hold(spark):
 
 def test_links(spark):
     def brief(content):
-        found = markdown.links_with_sections(content)
+        found = markdown.links(content)
         return F.transform(found, lambda k: F.concat_ws("~", k.match_start, k.target, k.section))
 
     cases = {
@@ -99,12 +99,12 @@ def test_links(spark):
 @given(notes=BATCHES)
 def test_links_of_any_text(spark, notes):
     expected = [list(by_hand.links(note)) for note in notes]
-    assert evaluate(spark, markdown.links_with_sections, notes) == expected
+    assert evaluate(spark, markdown.links, notes) == expected
 
 
 def test_a_note_with_very_many_links(spark):
     note = "".join(f"## Part {i}\n🧭 [[Note {i}]]\n" for i in range(20_000)) + "[[" * 100_000
-    (found,) = evaluate(spark, markdown.links_with_sections, [note])
+    (found,) = evaluate(spark, markdown.links, [note])
     assert [link["match_start"] for link in found] == [m.start() for m in re.finditer(r"\[\[N", note)]
     assert [link["section"] for link in found] == [f"Part {i}" for i in range(20_000)]
 
