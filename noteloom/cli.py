@@ -1,4 +1,4 @@
-"""The command line: `noteloom JOB DATA_DIR [options]` runs any job, and `noteloom ask` searches."""
+"""The command line: `noteloom JOB DATA_DIR [options]` runs a job, a question or SQL."""
 
 import argparse
 import inspect
@@ -15,13 +15,13 @@ from noteloom.functions.tokenizers import CHUNK_TOKENS, BytePairTokenizer, WordT
 from noteloom.operators.learning.topics import TOPIC_MODEL, TopicEmbedder
 from noteloom.operators.search import adaptive
 from noteloom.operators.search.adaptive import DEFAULT_LADDER, Ladder
-from noteloom.operators.search.exact import Corpus
+from noteloom.operators.search.exact import Corpus, register_match_function
 from noteloom.operators.search.requests import MAX_RESULTS, MIN_RESULTS, embed_questions
 from noteloom.operators.sections import DEFAULT_RECIPE, Recipe
 from noteloom.plans.catalog import all_jobs
 from noteloom.schemas import DIMENSION, NOTES, SEARCH_REQUESTS, SECTIONS
 from noteloom.session import build_session
-from noteloom.sources.workspace import read_table, read_tables
+from noteloom.sources.workspace import Workspace, read_table, read_tables
 
 
 def ask(
@@ -51,10 +51,17 @@ def ask(
     return hits.drop("query_id").orderBy("rank")
 
 
+def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run Spark SQL over notes, relationships, note_embeddings and the function match_notes."""
+    Workspace(spark, data_dir).register_views()
+    register_match_function(spark)
+    return spark.sql(statement)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="noteloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {"ask": ask, **all_jobs()}.items():
+    for name, job in {"ask": ask, "sql": sql, **all_jobs()}.items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
@@ -92,12 +99,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument("--vocabulary", help="cut by these subword tokens, not by words")
             command.add_argument("--chunk-tokens", type=int, default=CHUNK_TOKENS)
     else:
-        command.add_argument(flag, type=kind, default=default, help=default and f"default: {default}")
+        usual = None if default is None else f"default: {default}"
+        command.add_argument(flag, type=kind, default=default, help=usual)
 
 
 def _embedder(spark: SparkSession, options: argparse.Namespace) -> Embedder | None:
     if options.model_dir:
-        return TopicEmbedder.from_frame(read_table(spark, options.model_dir, TOPIC_MODEL), DIMENSION)
+        stored = read_table(spark, options.model_dir, TOPIC_MODEL)
+        return TopicEmbedder.from_frame(stored, DIMENSION)
     return HostedEmbedder.from_settings(spark)
 
 
@@ -107,7 +116,8 @@ def _argument(spark: SparkSession, options: argparse.Namespace, parameter: inspe
     if parameter.name == "recipe":
         vocabulary = options.vocabulary
         tokenizer = BytePairTokenizer(spark, vocabulary) if vocabulary else WordTokenizer()
-        return Recipe(tokenizer, options.chunk_tokens, _embedder(spark, options) or HashingEmbedder())
+        embedder = _embedder(spark, options) or HashingEmbedder()
+        return Recipe(tokenizer, options.chunk_tokens, embedder)
     if parameter.name == "ladder":
         return Ladder(*options.ladder or ())
     return getattr(options, parameter.name)

@@ -17,7 +17,7 @@ _RESULT = pa.struct([("properties", pa.string()), ("unstorable", pa.bool_())])
 # The C loader is several times faster. It is more lenient about the constructs below, and very
 # deep nesting would overflow its stack, so such blocks go to the Python loader.
 _FAST_LOADER = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
-_NEEDS_STRICT_LOADER = re.compile(r"[\t﻿?!%\\]|:[\[\]{},]|[|>][-+\d]*#")
+_NEEDS_STRICT_LOADER = re.compile(r"[\t\ufeff?!%\\]|:[\[\]{},]|[|>][-+\d]*#")
 _LONGEST_FAST_BLOCK = 4096
 
 # Aliases can make a few lines stand for endless data.

@@ -1,4 +1,4 @@
-"""Splits a task's batch of texts with Arrow, so that Python handles each distinct word only once."""
+"""Splits a task's batch of texts with Arrow, so Python sees each distinct word only once."""
 
 from typing import NamedTuple
 
@@ -20,7 +20,8 @@ class Occurrences(NamedTuple):
         """Each place in `vocabulary`, a text that has that string and how often, sorted so."""
         places = self.ids.astype(np.int64)
         if vocabulary is not None:
-            places = np.asarray(pc.index_in(self.distinct, vocabulary).fill_null(-1), np.int64)[places]
+            known = pc.index_in(self.distinct, vocabulary).fill_null(-1)
+            places = np.asarray(known, np.int64)[places]
         height = self.rows.max(initial=0) + 1
         pairs, counts = np.unique((places * height + self.rows)[places >= 0], return_counts=True)
         return *np.divmod(pairs, height), counts

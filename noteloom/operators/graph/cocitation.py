@@ -13,34 +13,31 @@ from pyspark.sql import functions as F
 
 from noteloom.operators.graph.model import Graph
 from noteloom.scaling.scratch import materialize
-from noteloom.scaling.skew import HotKeys, lookup
+from noteloom.scaling.sizes import spread
+from noteloom.scaling.skew import lookup
 
 _WIDE_RATIO = 16
 
 
 def co_cited(graph: Graph) -> DataFrame:
     """`note_a`, the greater `note_b`, their `common_citers` and the `jaccard` of their citers."""
-    hot_citers, hot_targets = HotKeys.find(graph.edges, "src"), HotKeys.find(graph.edges, "dst")
     targets = graph.edges.groupBy("src").agg(F.count("*").alias("targets"))
     citers = graph.edges.groupBy("dst").agg(F.count("*").alias("citers"))
-    edges = materialize(
-        hot_targets.join(hot_citers.join(graph.edges, targets), citers).select(
-            "src", "dst", "citers", (F.col("targets") > _WIDE_RATIO * F.col("citers")).alias("wide")
-        )
-    )
-    pairs = materialize(
-        _pairs_through_citers(edges, hot_citers)
+    counted = lookup(lookup(graph.edges, targets, "src"), citers, "dst", like=graph.edges)
+    wide = (F.col("targets") > _WIDE_RATIO * F.col("citers")).alias("wide")
+    edges = materialize(counted.select("src", "dst", "citers", wide))
+    named = pairs = materialize(
+        _pairs_through_citers(edges)
         .union(_pairs_of_wide_edges(edges))
         .groupBy("a", "b")
         .agg(F.count("*").alias("common_citers"))
         .where(F.col("common_citers") >= 2)
     )
     cited = graph.nodes.join(citers.withColumnRenamed("dst", "node"), "node")
-    hot_sides = [HotKeys.find(pairs, side) for side in "ab"]
-    for hot in hot_sides:
-        pairs = hot.join(pairs, cited.toDF(hot.key, f"note_{hot.key}", f"citers_{hot.key}"))
+    for side in "ab":
+        named = lookup(named, cited.toDF(side, f"note_{side}", f"citers_{side}"), side, like=pairs)
     either = F.col("citers_a") + F.col("citers_b") - F.col("common_citers")
-    return pairs.select(
+    return named.select(
         "note_a", "note_b", "common_citers", (F.col("common_citers") / either).alias("jaccard")
     )
 
@@ -49,13 +46,13 @@ def _ordered_pair() -> list[Column]:
     return [F.least("dst", "other").alias("a"), F.greatest("dst", "other").alias("b")]
 
 
-def _pairs_through_citers(edges: DataFrame, hot_citers: HotKeys) -> DataFrame:
+def _pairs_through_citers(edges: DataFrame) -> DataFrame:
     """One row per citer and pair whose more cited note isn't reached by a wide edge."""
     leading = edges.where(~F.col("wide")).selectExpr("src", "dst AS other", "citers AS most")
     less_cited = (F.col("citers") < F.col("most")) | (
         (F.col("citers") == F.col("most")) & (F.col("dst") < F.col("other"))
     )
-    return hot_citers.join(edges, leading).where(less_cited).select(*_ordered_pair())
+    return lookup(spread(edges), leading, "src").where(less_cited).select(*_ordered_pair())
 
 
 def _pairs_of_wide_edges(edges: DataFrame) -> DataFrame:

@@ -46,10 +46,11 @@ def communities(graph: Graph, min_gain: float = 0.05) -> DataFrame:
             ),
             by_chance=F.sum(F.pow(F.col("strength") / total, 2)),
         )
-        gain = level_edges.measures["inside"] / total - level_nodes.measures["by_chance"] - modularity
+        reached = level_edges.measures["inside"] / total - level_nodes.measures["by_chance"]
+        gain = reached - modularity
         if gain > 0:
             merges.append(members)
-            modularity += gain
+            modularity = reached
         if gain < min_gain:
             break
     return graph.name_groups(merges)

@@ -1,4 +1,4 @@
-"""How far links lead: shortest paths from the main hub, and the size of each note's surroundings."""
+"""How far links lead: shortest paths from the main hub, and the notes near each note."""
 
 from functools import reduce
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noteloom.operators.graph.model import Graph
-from noteloom.scaling.scratch import Iteration, materialize
+from noteloom.scaling.scratch import Iteration
 from noteloom.scaling.skew import HotKeys, lookup, not_among
 
 # Most notes of a linked vault are this near to its hub. What is left then are mostly chains.
@@ -29,13 +29,13 @@ def hops_from_hub(graph: Graph) -> DataFrame:
     hops = shortest_paths(graph, hub.select("node"))
     steps = graph.edges
     for end in ("src", "dst"):
-        steps = HotKeys.find(graph.edges, end).join(steps, hops.toDF(end, f"{end}_hops"))
+        steps = lookup(steps, hops.toDF(end, f"{end}_hops"), end, like=graph.edges)
     previous = (
         steps.where(F.col("src_hops") + 1 == F.col("dst_hops"))
         .groupBy(F.col("dst").alias("node"))
         .agg(F.min("src").alias("src"))
     )
-    named = HotKeys.find(graph.edges, "src").join(previous, graph.nodes.toDF("previous_id", "src"))
+    named = lookup(previous, graph.nodes.toDF("previous_id", "src"), "src", like=graph.edges)
     reached = graph.nodes.join(hops, "node", "left").join(named, "node", "left")
     return reached.select("note_id", "hops", "previous_id")
 
@@ -61,7 +61,7 @@ def shortest_paths(graph: Graph, sources: DataFrame) -> DataFrame:
         settled.append(reached.where(F.col("hops") < depth))
         frontier, steps = reached.where(F.col("hops") == depth), _LATER_STEPS
         onward = not_among(paths, "dst", reached.select("node"))
-        onward = not_among(onward, "src", settled[-1].select("node"))
+        onward = not_among(onward, "src", settled[-1].select("node"), like=paths)
         paths = remaining.advance(onward.union(_stays(frontier)), rows=F.count("*"))
         if stride == 1:
             budget = max(budget, _SHORTCUTS_PER_EDGE * remaining.measures["rows"])
@@ -126,7 +126,8 @@ def estimate_reach(graph: Graph, links: int) -> DataFrame:
         .agg(F.hll_sketch_agg("note_id", _SKETCH_BITS))
     )
     for _ in range(links - 1):
-        passed_on = hot.join(edges, sketches.toDF("dst", "sketch").hint("shuffle_hash"))
+        # Spark would underestimate the sketches, and might broadcast far too many.
+        passed_on = hot.join(edges, sketches.toDF("dst", "sketch").hint("merge"))
         sketches = passed_on.groupBy("src").agg(F.hll_union_agg("sketch"))
     return graph.nodes.join(sketches.toDF("node", "sketch"), "node").select(
         "note_id", F.hll_sketch_estimate("sketch").alias("reach")

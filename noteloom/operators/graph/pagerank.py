@@ -57,9 +57,10 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
         paid = change < least_change / 2
         weights = _mixing_weights(iteration.measures["products"]) if paid else [1.0]
         mixed = sum(weight * F.col(f"value_{age}") for age, weight in enumerate(weights))
-        start, least_change = values.select("src", mixed.alias("value_0")), min(change, least_change)
+        start = values.select("src", mixed.alias("value_0"))
+        least_change = min(change, least_change)
     score = (F.col("value_0") / (iteration.measures["total"] or 1)).alias("score")
-    return graph.nodes.join(values.withColumnRenamed("src", "node"), "node").select("note_id", score)
+    return graph.nodes.join(values, F.col("node") == F.col("src")).select("note_id", score)
 
 
 def _run_steps(flows: DataFrame, values: DataFrame, hot: HotKeys) -> DataFrame:

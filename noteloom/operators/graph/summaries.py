@@ -13,7 +13,7 @@ def degrees(notes: DataFrame, relationships: DataFrame) -> DataFrame:
     pairs = relationships.groupBy(
         F.col("start_node_id").alias("src"), F.col("end_node_id").alias("dst")
     ).count()
-    flagged = with_ends(pairs, relationships, notes.select("id", F.lit(True).alias("known")), "left")
+    flagged = with_ends(pairs, relationships, notes.selectExpr("id", "true AS known"), "left")
 
     def seen_from(end: str) -> Column:
         return F.struct(F.col(end).alias("note_id"), F.lit(end == "src").alias("outgoing"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from noteloom.functions.keys import in_sample
 from noteloom.functions.matrices import steps_for, to_matrix, to_vectors, unit_rows
 from noteloom.operators.vector_sums import collect_sums, partial_sums, sums_schema
-from noteloom.scaling.scratch import cached
+from noteloom.scaling.scratch import materialize
 from noteloom.schemas import TableSpec
 
 CENTRES = TableSpec(
@@ -81,7 +81,7 @@ def _sample(vectors: DataFrame, cells: int, total: int) -> DataFrame:
     """Enough different vectors to place `cells` centres. Copies count once."""
     wanted = max(_MIN_TRAINING_VECTORS, _TRAINING_VECTORS_PER_CELL * cells)
     drawn = vectors.select("embedding").where(in_sample("embedding", wanted / max(total, 1)))
-    return drawn.distinct()
+    return materialize(drawn.distinct())
 
 
 def _seeds(sample: DataFrame, count: int, dimension: int) -> np.ndarray:
@@ -120,12 +120,12 @@ def train_centres(vectors: DataFrame, total: int, dimension: int, passes: int =
     With as many cells as a cell has vectors, finding a cell costs as much as scanning it.
     """
     cells = max(1, min(round(total**0.5), _MAX_CENTRE_BYTES // (8 * dimension)))
-    with cached(_sample(vectors, cells, total)) as sample:
-        centres = _seeds(sample, cells, dimension)
-        if not len(centres):
-            return np.eye(1, dimension)
-        for _ in range(passes):
-            centres = _recentre(centres, _pass(sample, centres)[1])
+    sample = _sample(vectors, cells, total)
+    centres = _seeds(sample, cells, dimension)
+    if not len(centres):
+        return np.eye(1, dimension)
+    for _ in range(passes):
+        centres = _recentre(centres, _pass(sample, centres)[1])
     return centres
 
 
@@ -137,13 +137,13 @@ def fit_cells(
     A large table is first fitted on a sample, so that few passes over all of it are needed.
     """
     total = vectors.count()
-    with cached(_sample(vectors, cells, total)) as sample:
-        seeds = _seeds(sample, 4 * cells, dimension)
-        centres, spares = seeds[:cells], list(seeds[cells:])
-        if not len(centres):
-            return Cells(centres, centres)
-        if total > 2 * _MIN_TRAINING_VECTORS:
-            centres = _converge(sample, centres, spares, tolerance / 2, max_passes).anchors
+    sample = _sample(vectors, cells, total)
+    seeds = _seeds(sample, 4 * cells, dimension)
+    centres, spares = seeds[:cells], list(seeds[cells:])
+    if not len(centres):
+        return Cells(centres, centres)
+    if total > 2 * _MIN_TRAINING_VECTORS:
+        centres = _converge(sample, centres, spares, tolerance / 2, max_passes).anchors
     return _converge(vectors, centres, spares, tolerance, max_passes)
 
 

@@ -1,15 +1,15 @@
 """Suggests links that a note probably lacks.
 
 Four sources nominate notes: those with a similar vector, those that link to the note, the most
-linked notes of its folder, and the most linked of all. A logistic regression learns from the
+linked notes of its folder, and the most linked of all. A one-pass regression learns from the
 nominees that are already linked how much each sign counts, and ranks the others.
 """
 
 from functools import reduce
 from operator import add
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,5 +103,5 @@ def _learn(sample: DataFrame) -> list[float]:
     if sample.select("linked").distinct().count() < 2:
         return [1.0] * len(_FEATURES)
     examples = sample.select(array_to_vector(F.array(*_FEATURES)).alias("features"), "linked")
-    model = LogisticRegression(labelCol="linked", regParam=1e-4, maxIter=12).fit(examples)
+    model = LinearRegression(labelCol="linked", regParam=1e-4, solver="normal").fit(examples)
     return [round(float(weight), _WEIGHT_DECIMALS) for weight in model.coefficients.toArray()]

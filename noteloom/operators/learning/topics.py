@@ -112,7 +112,8 @@ def _there_and_back(texts: DataFrame, model: TopicEmbedder) -> np.ndarray:
         total = np.zeros_like(model.vectors)
         for batch in batches:
             weights = model.weigh(batch["text"])
-            total += weights.transposed().times(weights.times(model.vectors, len(batch)), len(total))
+            there = weights.times(model.vectors, len(batch))
+            total += weights.transposed().times(there, len(total))
         if len(used := np.flatnonzero(total.any(axis=1))):
             yield partial_sums(pa.array(used), total[used])
 

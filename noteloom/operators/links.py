@@ -9,7 +9,7 @@ from noteloom.functions import markdown
 from noteloom.functions.keys import derived_id
 from noteloom.operators.rejects import REASON
 from noteloom.scaling.sizes import spread
-from noteloom.scaling.skew import HotKeys, among, lookup, not_among
+from noteloom.scaling.skew import HotKeys, lookup, not_among
 
 LINK_TYPE = "default"
 
@@ -20,13 +20,11 @@ def outline(notes: DataFrame) -> DataFrame:
     return texts.select("note_id", F.inline(markdown.headings(F.col("content"))))
 
 
-def _linking_notes(notes: DataFrame) -> DataFrame:
+def _linking_notes(notes: DataFrame, *carried: str) -> DataFrame:
     """An edge must name the note it starts at, so notes without a title have none."""
-    return spread(
-        notes.where(F.col("title").isNotNull() & F.col("content").contains("[[")).select(
-            F.col("id").alias("start_node_id"), F.col("title").alias("start_node_title"), "content"
-        )
-    )
+    linking = notes.where(F.col("title").isNotNull() & F.col("content").contains("[["))
+    start = ["id AS start_node_id", "title AS start_node_title"]
+    return spread(linking.selectExpr(*start, "content", *carried))
 
 
 def find_targets(notes: DataFrame) -> DataFrame:
@@ -35,10 +33,10 @@ def find_targets(notes: DataFrame) -> DataFrame:
     return _linking_notes(notes).select("start_node_id", targets.alias("target"))
 
 
-def find_links(notes: DataFrame) -> DataFrame:
+def find_links(notes: DataFrame, *carried: str) -> DataFrame:
     """One row per link, with its note, `match_start`, `target`, `context` and `section`."""
     links = F.inline(markdown.links(F.col("content")))
-    return _linking_notes(notes).select("start_node_id", "start_node_title", links)
+    return _linking_notes(notes, *carried).select("*", links).drop("content")
 
 
 def check_linking(notes: DataFrame) -> DataFrame:
@@ -101,7 +99,8 @@ def rebuild_edges(
 ) -> DataFrame:
     """Replace all edges that start at the given notes. Other rows repeat their id as `kept_id`."""
     kept = not_among(relationships, "start_node_id", note_ids).withColumn("kept_id", F.col("id"))
-    fresh = build_edges(among(notes, "id", note_ids), notes, run_time).drop("match_start")
+    chosen = notes.join(note_ids.toDF("id"), "id", "left_semi")
+    fresh = build_edges(chosen, notes, run_time).drop("match_start")
     return kept.unionByName(fresh, allowMissingColumns=True)
 
 
@@ -139,16 +138,17 @@ def drift(notes: DataFrame, relationships: DataFrame) -> DataFrame:
             F.lit(current).alias("current"),
         )
 
+    stored = side(relationships, "end_node_title", False)
     one_sided = (
         side(find_targets(notes), "target", True)
-        .unionByName(side(relationships, "end_node_title", False))
+        .unionByName(stored)
         .groupBy("note_id", "target")
         .agg(F.count_if("current").alias("in_text"), F.count("*").alias("occurrences"))
         .where((F.col("in_text") == 0) | (F.col("in_text") == F.col("occurrences")))
     )
     # Links in a text are bounded by the text, so only the stored side can have a hot note.
-    hot = HotKeys.find(side(relationships, "end_node_title", False), "note_id")
-    return hot.join(one_sided, notes.select(F.col("id").alias("note_id")), "left_semi").select(
+    note_ids = notes.select(F.col("id").alias("note_id"))
+    return lookup(one_sided, note_ids, "note_id", "left_semi", like=stored).select(
         "note_id",
         "target",
         F.when(F.col("in_text") > 0, "added").otherwise("removed").alias("change_kind"),

@@ -13,30 +13,32 @@ from noteloom.operators.rejects import REASON
 from noteloom.scaling.skew import among, lookup, not_among
 
 
-def _flag_known(updates: DataFrame, key: str, table: DataFrame, flag: str) -> DataFrame:
-    ids = table.select(F.col("id").alias(key), F.lit(True).alias(flag))
-    return lookup(updates, ids, key, "left")
+def _flag_known(updates: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Add `known_<column>` for each given column: true if it is an id in its table, else null."""
+    flagged = updates
+    for column, table in tables.items():
+        ids = table.select("id", F.lit(True)).toDF(column, f"known_{column}")
+        flagged = lookup(flagged, ids, column, "left", like=updates)
+    return flagged
 
 
 def check_section_updates(updates: DataFrame, sections: DataFrame, dimension: int) -> DataFrame:
     """Each update once, marked if its section is unknown or its vector is unusable."""
     vector = F.col("embedding")
-    reason = F.when(F.col("known").isNull(), "unknown_section").when(
+    reason = F.when(F.col("known_section_id").isNull(), "unknown_section").when(
         vector.isNotNull() & ~is_usable(vector, dimension), "bad_vector"
     )
-    flagged = _flag_known(updates, "section_id", sections, "known")
-    return flagged.withColumn(REASON, reason).drop("known").dropDuplicates(["update_id"])
+    flagged = _flag_known(updates, section_id=sections)
+    return flagged.select(*updates.columns, reason.alias(REASON)).dropDuplicates(["update_id"])
 
 
 def check_link_updates(updates: DataFrame, relationships: DataFrame, notes: DataFrame) -> DataFrame:
     """Each update once, marked if its edge is unknown or its new end is no note."""
-    reason = F.when(F.col("known").isNull(), "unknown_relationship").when(
-        F.col("end_node_id").isNotNull() & F.col("known_end").isNull(), "unknown_end_note"
+    reason = F.when(F.col("known_relationship_id").isNull(), "unknown_relationship").when(
+        F.col("end_node_id").isNotNull() & F.col("known_end_node_id").isNull(), "unknown_end_note"
     )
-    flagged = _flag_known(updates, "end_node_id", notes, "known_end")
-    flagged = _flag_known(flagged, "relationship_id", relationships, "known")
-    checked = flagged.withColumn(REASON, reason).drop("known", "known_end")
-    return checked.dropDuplicates(["update_id"])
+    flagged = _flag_known(updates, end_node_id=notes, relationship_id=relationships)
+    return flagged.select(*updates.columns, reason.alias(REASON)).dropDuplicates(["update_id"])
 
 
 def net_updates(updates: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -72,7 +74,8 @@ def apply_updates(
 
 def edges_without(relationships: DataFrame, note_ids: DataFrame) -> DataFrame:
     """The edges that neither start nor end at one of the notes."""
-    return not_among(not_among(relationships, "end_node_id", note_ids), "start_node_id", note_ids)
+    not_arriving = not_among(relationships, "end_node_id", note_ids)
+    return not_among(not_arriving, "start_node_id", note_ids, like=relationships)
 
 
 def removal_counts(removed: DataFrame, sections: DataFrame, relationships: DataFrame) -> DataFrame:

@@ -77,8 +77,8 @@ def _phrases_at_places() -> Column:
     def read(note: Column) -> Column:
         def phrase_at(place: Column) -> Column:
             span = F.sequence(place.start, place.start + place.length - 1)
-            words = F.transform(span, lambda i: note.words[i])
-            return F.when(place.start + place.length <= F.size(note.words), F.array_join(words, " "))
+            phrase = F.array_join(F.transform(span, lambda i: note.words[i]), " ")
+            return F.when(place.start + place.length <= F.size(note.words), phrase)
 
         found = F.transform("places", phrase_at)
         return F.filter(found, lambda phrase: ~F.array_contains(note.ignored, phrase))

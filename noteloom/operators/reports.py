@@ -164,8 +164,8 @@ def metrics(rows: DataFrame, stage: str, **conditions: Column) -> DataFrame:
 
 
 def sync_metrics(synced: DataFrame) -> DataFrame:
-    statuses = {f"notes_{name}": F.col("status") == name for name in ("inserted", "updated", "kept")}
-    return metrics(synced, "sync", **statuses)
+    statuses = ("inserted", "updated", "kept")
+    return metrics(synced, "sync", **{f"notes_{one}": F.col("status") == one for one in statuses})
 
 
 def link_metrics(notes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -100,13 +100,14 @@ def judged_pool(
 def search(corpus: Corpus, requests: DataFrame, ladder: Ladder = DEFAULT_LADDER) -> DataFrame:
     """The results of each request within its `folder_path`, described."""
     batch = adaptive_batch(requests, corpus.dimension, "folder_path")
-    return corpus.describe(batch, judged_pool(batch, corpus.vectors, ladder).where("is_result"))
+    judged = judged_pool(batch, corpus.filed_vectors, ladder)
+    return corpus.describe(batch, judged.where("is_result"))
 
 
 def pool(corpus: Corpus, requests: DataFrame, ladder: Ladder = DEFAULT_LADDER) -> DataFrame:
     """The `judged_pool` of each request within its `folder_path`, without texts."""
     batch = adaptive_batch(requests, corpus.dimension, "folder_path")
-    return judged_pool(batch, corpus.vectors, ladder)
+    return judged_pool(batch, corpus.filed_vectors, ladder)
 
 
 def described_pool(

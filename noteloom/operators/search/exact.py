@@ -17,7 +17,9 @@ from noteloom.operators.rejects import accepted
 from noteloom.operators.search.batch import BY_SIMILARITY, QueryBatch
 from noteloom.operators.search.kernels import Ranking
 from noteloom.operators.search.requests import check_vectors
-from noteloom.scaling.skew import lookup
+from noteloom.scaling.scratch import materialize
+from noteloom.scaling.sizes import fits_broadcast
+from noteloom.scaling.skew import lookup, not_among
 from noteloom.schemas import DIMENSION
 
 MAX_MATCHES = 200
@@ -63,16 +65,33 @@ class Corpus:
     carried: tuple[str, ...] = ()
     """Small columns of the sections that go through scoring along with the vectors."""
 
+    @property
+    def all_vectors(self) -> DataFrame:
+        """Only what scoring needs. Texts are fetched afterwards, for the hits alone."""
+        usable = self.sections.where(is_usable(F.col("embedding"), self.dimension))
+        return usable.selectExpr("id AS section_id", "note_id", "embedding", *self.carried)
+
     @cached_property
     def vectors(self) -> DataFrame:
-        """Only what scoring needs. Texts are fetched afterwards, for the hits alone."""
-        usable = self.sections.where(is_usable(F.col("embedding"), self.dimension)).select(
-            F.col("id").alias("section_id"), "note_id", "embedding", *self.carried
-        )
+        """Those of existing notes.
+
+        The notes may be too many to broadcast, but lost ones are few. They are found from the ids
+        alone, so that the vectors need not be shuffled.
+        """
         if self.notes is None:
-            return usable
+            return self.all_vectors
+        existing = self.notes.selectExpr("id AS note_id")
+        if fits_broadcast(existing):
+            return self.all_vectors.join(existing, "note_id", "left_semi")
+        owners = self.sections.select("note_id").distinct()
+        lost = owners.join(existing, "note_id", "left_anti")
+        return not_among(self.all_vectors, "note_id", materialize(lost), like=self.sections)
+
+    @cached_property
+    def filed_vectors(self) -> DataFrame:
+        """Those of existing notes with their `note_path`, for searches inside folders."""
         paths = self.notes.selectExpr("id AS note_id", "file_path AS note_path")
-        return lookup(usable, paths, "note_id")
+        return lookup(self.all_vectors, paths, "note_id", like=self.sections)
 
     def describe(self, batch: QueryBatch, hits: DataFrame) -> DataFrame:
         """Add the stored columns of each hit's section and note."""
@@ -104,7 +123,7 @@ def match(corpus: Corpus, requests: DataFrame) -> DataFrame:
     A request gets at most `match_count` and at most 200, which is also what a null count means.
     """
     batch = matching_batch(requests, corpus.dimension)
-    return corpus.describe(batch, best_above_threshold(batch, corpus.vectors))
+    return corpus.describe(batch, best_above_threshold(batch, corpus.filed_vectors))
 
 
 def candidates(
@@ -120,10 +139,10 @@ def all_above(
     corpus: Corpus, requests: DataFrame, threshold: Column, in_folder: bool = False
 ) -> DataFrame:
     """Every section strictly above each request's `threshold`, unranked and without a cap."""
-    folder = ["folder_path"] if in_folder else []
+    folder, rows = (["folder_path"], corpus.filed_vectors) if in_folder else ([], corpus.vectors)
     wanting = requests.withColumn("threshold", threshold.cast("double")).dropna(subset="threshold")
     batch = batch_of(wanting, corpus.dimension, "threshold", *folder)
-    return batch.above(corpus.vectors).withColumnRenamed("score", "similarity")
+    return batch.above(rows).withColumnRenamed("score", "similarity")
 
 
 _MATCH_FUNCTION = f"""

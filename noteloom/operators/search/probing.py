@@ -59,7 +59,12 @@ class Layout(NamedTuple):
         return cls(centres, sizes, math.ceil(np.quantile(needed, recall)))
 
     def search(
-        self, entries: DataFrame, queries: DataFrame, count: int, probes: int, broadcast: bool = True
+        self,
+        entries: DataFrame,
+        queries: DataFrame,
+        count: int,
+        probes: int,
+        broadcast: bool = True,
     ) -> DataFrame:
         """`count` near entries for each `query_id` and non-zero `vector`, with `rank` and `cosine`.
 

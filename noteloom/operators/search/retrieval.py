@@ -13,7 +13,7 @@ from noteloom.operators.search.exact import Corpus
 from noteloom.operators.search.kernels import Ranking
 from noteloom.operators.sections import Recipe, cut_sections
 from noteloom.scaling.scratch import materialize
-from noteloom.scaling.skew import HotKeys, lookup, top_ranked
+from noteloom.scaling.skew import lookup, top_ranked
 
 # The constant of reciprocal rank fusion (Cormack et al., 2009).
 FUSION_OFFSET = 60
@@ -49,7 +49,7 @@ def best_notes(corpus: Corpus, requests: DataFrame, count: int) -> DataFrame:
     """The `count` best notes for each request, each represented by its best section."""
     batch = exact.batch_of(requests, corpus.dimension, "folder_path", F.lit(count).alias("limit"))
     one_per_note = Ranking(ties=("note_id", "section_id"), distinct=True)
-    hits = exact.most_similar(batch, corpus.vectors, count, one_per_note)
+    hits = exact.most_similar(batch, corpus.filed_vectors, count, one_per_note)
     titles = corpus.notes.selectExpr("id AS note_id", "title AS note_title")
     return batch.attach(hits, titles, "note_id")
 
@@ -59,7 +59,7 @@ def best_per_filter(
 ) -> DataFrame:
     """For each request and property filter, the best sections of the notes that it selects."""
     members = materialize(selection.by_property(corpus.notes, filters).drop("file_path"))
-    rows = lookup(Corpus(corpus.sections, None, corpus.dimension).vectors, members, "note_id")
+    rows = lookup(corpus.all_vectors, members, "note_id", like=corpus.sections)
     batch = exact.batch_of(requests, corpus.dimension, F.lit(count).alias("limit"))
     return exact.most_similar(batch, rows, count, Ranking(per=("filter_id",)))
 
@@ -80,14 +80,10 @@ def with_linked_notes(
         .distinct()
         .join(seeds, ["query_id", "note_id"], "left_anti")
     )
-    # A request whose seed is a hub has very many neighbours.
-    pairs = HotKeys.find(corpus.sections, "note_id").join(corpus.vectors, around)
-    queries = exact.usable_queries(requests, corpus.dimension)
-    scored = (
-        HotKeys.find(around, "query_id")
-        .join(pairs, queries)
-        .withColumn("similarity", similarity(F.col("embedding"), F.col("vector")))
-    )
+    pairs = lookup(corpus.vectors, around, "note_id", like=corpus.sections)
+    # A request whose seed is a hub has very many neighbours, which makes it a hot key.
+    pairs = lookup(pairs, exact.usable_queries(requests, corpus.dimension), "query_id", like=around)
+    scored = pairs.withColumn("similarity", similarity(F.col("embedding"), F.col("vector")))
     order = [F.desc("similarity"), "note_id"]
     best = top_ranked(_best_section(scored), ["query_id"], order, linked).drop("rank")
     return seeds.withColumn("origin", F.lit("hit")).unionByName(

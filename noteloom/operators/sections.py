@@ -129,15 +129,15 @@ def token_totals(notes: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def subword_windows(notes: DataFrame, tokenizer: BytePairTokenizer, target: int) -> DataFrame:
     """Each chunk with the size of its window, and its `token_count` when it is encoded alone."""
-    cut = _texts(notes, "content").withColumn("windows", tokenizer.windows(F.col("content"), target))
+    cut = tokenizer.windows(F.col("content"), target)
     # A text that stayed whole has been counted already.
     whole = F.col("whole")
     anew = tokenizer.count(F.when(~whole, F.col("window.raw_content")))
-    return cut.select(
-        "note_id", (F.size("windows") == 1).alias("whole"), F.posexplode("windows").alias("i", "window")
-    ).select(
-        "note_id",
-        (F.col("i") + 1).alias("section_order"),
-        "window.*",
-        F.when(whole, F.col("window.window_tokens")).otherwise(anew).alias("token_count"),
+    tokens = F.when(whole, F.col("window.window_tokens")).otherwise(anew).alias("token_count")
+    return (
+        _texts(notes, "content")
+        .withColumn("windows", cut)
+        .withColumn("whole", F.size("windows") == 1)
+        .select("note_id", whole, F.posexplode("windows").alias("index", "window"))
+        .select("note_id", (F.col("index") + 1).alias("section_order"), "window.*", tokens)
     )

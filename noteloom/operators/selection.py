@@ -50,9 +50,8 @@ def in_folders(rows: DataFrame, folders: DataFrame, path: str = "file_path") ->
     )
     prefixes = F.transform(_prefix_lengths_within(path), lambda length: F.left(path, length))
     # A pattern is compiled anew for each row, so plain prefixes are spared that.
-    matches = F.when(
-        path.startswith(F.col("literal")), F.col("pattern").isNull() | F.like(path, F.col("pattern"))
-    )
+    fits_pattern = F.col("pattern").isNull() | F.like(path, F.col("pattern"))
+    matches = F.when(path.startswith(F.col("literal")), fits_pattern)
     return (
         lookup(rows.withColumn("anchor", F.explode(prefixes)), anchored, "anchor")
         .where(matches)
@@ -180,5 +179,6 @@ def neighbors(relationships: DataFrame, note_ids: DataFrame) -> DataFrame:
 def draw_sample(notes: DataFrame, size: int, seed: int) -> DataFrame:
     """A uniform sample without replacement, numbered by `draw`. It depends only on ids and seed."""
     order = [F.md5(F.concat(F.lit(str(seed)), "id")), F.col("id")]
-    drawn = notes.orderBy(*order).limit(size)
-    return drawn.withColumn("draw", F.row_number().over(Window.orderBy(*order)))
+    # Only ids compete, so the texts of the losers are never shuffled.
+    drawn = notes.select("id").orderBy(*order).limit(size)
+    return notes.join(drawn.withColumn("draw", F.row_number().over(Window.orderBy(*order))), "id")

@@ -16,7 +16,7 @@ from noteloom.operators.sections import DEFAULT_RECIPE, Recipe
 from noteloom.operators.vector_cache import VectorCache
 from noteloom.plans.common import RUN_TIME, good_rows, report
 from noteloom.scaling.scratch import materialize
-from noteloom.scaling.skew import among, not_among
+from noteloom.scaling.skew import not_among
 from noteloom.schemas import (
     DIMENSION,
     NOTES,
@@ -63,7 +63,7 @@ def embeddings_refresh(
     notes, stored = workspace.read(NOTES), workspace.read(SECTIONS, missing_ok=True)
     due = materialize(sections.due_note_ids(notes, stored))
     kept = not_among(stored, "note_id", due).withColumn("kept_id", F.col("id"))
-    built = sections.build_sections(among(notes, "id", due), run_time, recipe)
+    built = sections.build_sections(notes.join(due, "id", "left_semi"), run_time, recipe)
     with good_rows(workspace, built, "embed", sections.section_key()) as fresh:
         merged = workspace.write(SECTIONS, kept.unionByName(fresh, allowMissingColumns=True))
     return merged.select(
@@ -119,7 +119,8 @@ def reembed_sections(
 ) -> DataFrame:
     """Move the stored sections to another model, without cutting the notes again."""
     workspace = Workspace(spark, data_dir, store_dir)
-    moved = workspace.write(SECTIONS, sections.reembed(workspace.read(SECTIONS), embedder, run_time))
+    embedded = sections.reembed(workspace.read(SECTIONS), embedder, run_time)
+    moved = workspace.write(SECTIONS, embedded)
     return moved.selectExpr("id AS section_id", "note_id", "embedding", "created_at", "updated_at")
 
 

@@ -29,7 +29,8 @@ LINK_SIMILARITY = f"""
     SELECT start_node_id, end_node_id, link_count,
         round(list_dot_product(a.embedding, b.embedding), 6) AS cosine
     FROM ({GRAPH_EDGES})
-    LEFT JOIN vectors a ON a.note_id = start_node_id LEFT JOIN vectors b ON b.note_id = end_node_id"""
+    LEFT JOIN vectors a ON a.note_id = start_node_id
+    LEFT JOIN vectors b ON b.note_id = end_node_id"""
 
 CO_CITED_NOTES = f"""
     WITH edges AS (

@@ -10,7 +10,7 @@ from noteloom.operators.notes import decode_files, note_files
 from noteloom.operators.rejects import REASON
 from noteloom.plans.common import RUN_TIME, report
 from noteloom.scaling.scratch import materialize
-from noteloom.schemas import NOTE_REQUESTS, NOTES, RELATIONSHIPS, RUN_METRICS, VAULT_FILES
+from noteloom.schemas import NOTE_REQUESTS, NOTES, RELATIONSHIPS, RUN_METRICS
 from noteloom.sources.workspace import Workspace, read_table, read_tables
 
 LINK_METRICS = RUN_METRICS._replace(name="link_metrics")

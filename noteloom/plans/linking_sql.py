@@ -128,7 +128,8 @@ UNLINKED_MENTIONS = f"""
         FROM (SELECT id, regexp_split_to_array(content, '{_LINK}') AS parts FROM notes)),
     complete AS (
         SELECT id, phrase, mentioned_id
-        FROM (SELECT id, piece, unnest(words) AS term, generate_subscripts(words, 1) AS j FROM pieces)
+        FROM (
+            SELECT id, piece, unnest(words) AS term, generate_subscripts(words, 1) AS j FROM pieces)
         JOIN phrase_terms USING (term)
         GROUP BY id, piece, j - i, phrase, mentioned_id HAVING count(*) = len(phrase)),
     ignored AS (

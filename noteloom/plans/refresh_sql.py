@@ -1,4 +1,4 @@
-"""What the jobs in `refresh` return, as SQL. Those that depend on reading YAML have no statement."""
+"""What the jobs in `refresh` return, as SQL. Those that read YAML have no statement."""
 
 from noteloom.plans.embedding_sql import NOTE_SECTIONS
 from noteloom.plans.linking_sql import RELATIONSHIPS_BUILD

@@ -32,7 +32,11 @@ def _inputs(workspace: Workspace, dimension: int) -> tuple[Corpus, DataFrame]:
 def match_notes(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, dimension: int = DIMENSION
 ) -> DataFrame:
-    """Find each request's best sections above its threshold, optionally inside a folder."""
+    """Find each request's best sections above its threshold, optionally inside a folder.
+
+    For one request at a time, the same search is the SQL function `match_notes`, which
+    `exact.register_match_function` defines and `noteloom sql` offers.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     corpus, requests = _inputs(workspace, dimension)
     report(workspace, check_matching(requests, dimension), "search", "query_id")
@@ -79,7 +83,7 @@ def adaptive_search_sections(
     ladder: Ladder = DEFAULT_LADDER,
     dimension: int = DIMENSION,
 ) -> DataFrame:
-    """Search a bare section table, or the `scratch` one, and return each whole pool with distances."""
+    """Search a bare section table, or the `scratch` one, and return whole pools with distances."""
     workspace = Workspace(spark, data_dir, store_dir)
     corpus = Corpus(workspace.read(SCRATCH_SECTIONS if scratch else SECTIONS), None, dimension)
     requests = workspace.read(SEARCH_REQUESTS)

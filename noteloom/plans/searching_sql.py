@@ -89,7 +89,8 @@ TEXT_SEARCH = f"""
 
 SEARCH_TRACE = f"""
     SELECT r.query_id, attempt, threshold, count(*) FILTER (similarity >= threshold)::INT AS hits,
-        count(similarity)::INT AS pool_size, coalesce(max(p.final_threshold), 0.2) AS final_threshold
+        count(similarity)::INT AS pool_size,
+        coalesce(max(p.final_threshold), 0.2) AS final_threshold
     FROM search_requests r LEFT JOIN ({_POOLS}) p USING (query_id), ({_THRESHOLDS})
     WHERE {usable("query_embedding")}
         AND coalesce(r.min_results, 1) >= 1 AND coalesce(r.max_results, 5) >= 1

@@ -62,9 +62,9 @@ def stream_embeddings(
     """Keep the sections and vectors of each edited note current as its saves arrive."""
     workspace = Workspace(spark, data_dir, store_dir)
     feed, table = open_feed(workspace, FILE_VERSIONS, batches), workspace.table(saves.LIVE_SECTIONS)
-    catch_up(saves.sync_sections(feed, table, workspace.rejects("stream_embed"), RUN_TIME, recipe))
-    section = ["type", "raw_content", "token_count", "embedding"]
-    return saves.current_sections(table).select("file_path", "section_order", "version_id", *section)
+    catch_up(saves.sync_sections(feed, table, workspace.rejects("stream_embed"), recipe))
+    section = ["version_id", "type", "raw_content", "token_count", "embedding"]
+    return saves.current_sections(table).select("file_path", "section_order", *section)
 
 
 def stream_edit_activity(

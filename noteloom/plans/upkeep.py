@@ -9,7 +9,7 @@ from noteloom.operators import maintenance, selection
 from noteloom.operators.rejects import accepted
 from noteloom.plans.common import RUN_TIME, report
 from noteloom.scaling.scratch import materialize
-from noteloom.scaling.skew import among, not_among
+from noteloom.scaling.skew import not_among
 from noteloom.schemas import (
     DIMENSION,
     LINK_UPDATES,
@@ -18,7 +18,9 @@ from noteloom.schemas import (
     RELATIONSHIPS,
     SECTION_UPDATES,
     SECTIONS,
+    VAULT_FILES,
 )
+from noteloom.sources.vault import list_vault
 from noteloom.sources.workspace import Workspace, read_tables
 
 _UPDATE_RECORD = ("updates_applied", "created_at", "updated_at")
@@ -32,7 +34,7 @@ def apply_section_updates(
     run_time: datetime = RUN_TIME,
     dimension: int = DIMENSION,
 ) -> DataFrame:
-    """Apply a batch of edits to the stored sections' texts and vectors, stamping each edited row."""
+    """Apply a batch of edits to the stored sections' texts and vectors, stamping edited rows."""
     workspace = Workspace(spark, data_dir, store_dir)
     sections, updates = workspace.read(SECTIONS), workspace.read(SECTION_UPDATES)
     checked = materialize(maintenance.check_section_updates(updates, sections, dimension))
@@ -58,7 +60,9 @@ def apply_link_updates(
     checked = materialize(maintenance.check_link_updates(updates, edges, workspace.read(NOTES)))
     report(workspace, checked, "link_update", "update_id")
     edited = ["relationship_type", "end_node_id"]
-    updated = maintenance.apply_updates(edges, accepted(checked), "relationship_id", edited, run_time)
+    updated = maintenance.apply_updates(
+        edges, accepted(checked), "relationship_id", edited, run_time
+    )
     written = workspace.write(RELATIONSHIPS, updated.select(*edges.columns, "updates_applied"))
     return written.select(F.col("id").alias("relationship_id"), *edited, *_UPDATE_RECORD)
 
@@ -69,16 +73,17 @@ def _delete_notes(workspace: Workspace, note_ids: DataFrame) -> None:
     workspace.write(RELATIONSHIPS, edges)
     sections = workspace.read(SECTIONS, missing_ok=True)
     workspace.write(SECTIONS, not_among(sections, "note_id", note_ids))
-    workspace.write(NOTES, not_among(workspace.read(NOTES), "id", note_ids))
+    workspace.write(NOTES, workspace.read(NOTES).join(note_ids, "id", "left_anti"))
 
 
 def cascade_delete(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Delete the requested notes with their sections and all edges at them, and list what is left."""
+    """Delete the requested notes with their sections and edges, and list the rows left."""
     workspace = Workspace(spark, data_dir, store_dir)
     requested = selection.requested_note_ids(workspace.read(NOTE_REQUESTS), "delete")
-    _delete_notes(workspace, materialize(among(workspace.read(NOTES).select("id"), "id", requested)))
+    existing = workspace.read(NOTES).join(requested.toDF("id"), "id", "left_semi")
+    _delete_notes(workspace, materialize(existing.select("id")))
     notes, sections, edges = (
         workspace.read(spec).select(F.lit(spec.name), "id").toDF("table_name", "row_id")
         for spec in (NOTES, SECTIONS, RELATIONSHIPS)
@@ -95,7 +100,8 @@ def prune_missing_notes(
 ) -> DataFrame:
     """Delete the notes whose files have left the vault, with their sections and edges."""
     workspace = Workspace(spark, data_dir, store_dir)
-    paths = workspace.read_vault(vault_dir).select("file_path")
+    files = list_vault(spark, vault_dir) if vault_dir else workspace.read(VAULT_FILES)
+    paths = files.select("file_path")
     if vault_dir and (unlisted := paths.where(F.col("file_path").endswith("/")).first()):
         raise OSError(f"cannot list {unlisted['file_path']}, so its notes would seem to be gone")
     notes = workspace.read(NOTES).select("id", "file_path")
@@ -116,8 +122,8 @@ def relationships_compact(
 ) -> DataFrame:
     """Drop the edges that repeated link runs piled up, keeping each note's latest run."""
     workspace = Workspace(spark, data_dir, store_dir)
-    kept = workspace.write(RELATIONSHIPS, maintenance.latest_run_edges(workspace.read(RELATIONSHIPS)))
-    return kept.selectExpr(
+    kept = maintenance.latest_run_edges(workspace.read(RELATIONSHIPS))
+    return workspace.write(RELATIONSHIPS, kept).selectExpr(
         "id AS relationship_id", "start_node_id", "end_node_id", "end_node_title", "created_at"
     )
 

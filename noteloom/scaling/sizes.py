@@ -15,7 +15,7 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-SMALL_INPUT_BYTES = Limit("spark.noteloom.smallInputBytes", 16 << 20)
+SMALL_INPUT_BYTES = Limit("spark.noteloom.smallInputBytes", 8 << 20)
 """Below this input size one task could take every row, so no key counts as hot."""
 
 HOT_KEY_ROWS = Limit("spark.noteloom.hotKeyRows", 100_000)
@@ -37,6 +37,10 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def is_small(df: DataFrame) -> bool:
+    return input_bytes(df) < SMALL_INPUT_BYTES.get(df.sparkSession)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's estimate of `df` is within the session's broadcast threshold."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -29,10 +29,9 @@ class HotKeys:
         derive: Callable[[DataFrame], DataFrame] = lambda sample: sample,
     ) -> "HotKeys":
         """Estimate the hot values of `key` in `derive(source)` from a sample of `source`."""
-        spark = source.sparkSession
-        if sizes.input_bytes(source) < sizes.SMALL_INPUT_BYTES.get(spark):
+        if sizes.is_small(source):
             return cls(key)
-        hot_rows = sizes.HOT_KEY_ROWS.get(spark)
+        hot_rows = sizes.HOT_KEY_ROWS.get(source.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
         commonest = (
             derive(source.sample(fraction, seed=0))
@@ -64,15 +63,22 @@ class HotKeys:
         )
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
     """Join `facts`, whose `key` may be skewed, to a `dimension` with few rows per key.
 
-    Spark broadcasts a dimension that is small enough. Beyond that size, hot keys are salted.
+    Spark broadcasts a dimension that is small enough. Beyond that size, hot keys are salted. If
+    `facts` are costly to compute, `like` is a cheaper table in which the same keys are hot.
     """
-    small = sizes.input_bytes(facts) < sizes.SMALL_INPUT_BYTES.get(facts.sparkSession)
-    if small or sizes.fits_broadcast(dimension):
+    source = facts if like is None else like
+    if sizes.is_small(source) or sizes.fits_broadcast(dimension):
         return facts.join(dimension, key, how)
-    return HotKeys.find(facts, key).join(facts, dimension, how)
+    return HotKeys.find(source, key).join(facts, dimension, how)
 
 
 def among(facts: DataFrame, key: str, values: DataFrame) -> DataFrame:
@@ -80,9 +86,11 @@ def among(facts: DataFrame, key: str, values: DataFrame) -> DataFrame:
     return lookup(facts, values.toDF(key), key, "left_semi").select(*facts.columns)
 
 
-def not_among(facts: DataFrame, key: str, values: DataFrame) -> DataFrame:
+def not_among(
+    facts: DataFrame, key: str, values: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """The rows of `facts` whose `key` is null or not in `values`."""
-    return lookup(facts, values.toDF(key), key, "left_anti").select(*facts.columns)
+    return lookup(facts, values.toDF(key), key, "left_anti", like).select(*facts.columns)
 
 
 def top_ranked(

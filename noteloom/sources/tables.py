@@ -47,6 +47,10 @@ class Table:
             changes = changes.join(latest, [*key, "_write"], "left_semi").drop("_write")
         return unchanged.unionByName(changes).select(*self.spec.columns)
 
+    def read_unmerged(self) -> DataFrame:
+        """The rows of `read` and some that upserts have displaced. This needs no join."""
+        return self._scan(self._current_writes())
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written.
 

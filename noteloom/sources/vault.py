@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from noteloom.scaling.scratch import Iteration
 from noteloom.schemas import VAULT_FILES
 
-_FILES_PER_TASK = 20_000
+_NAMES_PER_TASK = 20_000
 _BYTES_PER_TASK = 128 << 20
-_ROWS_PER_BATCH = 1000
+_BYTES_PER_BATCH = 16 << 20
+_ROWS_PER_BATCH = 10_000
 
 
 class _Entry(NamedTuple):
@@ -98,21 +100,22 @@ _Tree = _MountedTree | _RemoteTree
 
 
 def scan_vault(
-    spark: SparkSession, root: str, suffix: str = ".md", names_per_task: int = 20_000
+    spark: SparkSession, root: str, suffix: str = ".md", names_per_task: int = _NAMES_PER_TASK
 ) -> DataFrame:
     """One row per file under `root` whose name ends in `suffix`, as in `vault_files`.
 
     `root` is a path that all executors share, or a URI such as `s3://bucket/notes`. A file or
-    folder that can't be read has null content. Links to folders aren't followed.
+    folder that can't be read has null content, and the folder's path ends in '/'. Links to folders
+    aren't followed.
     """
-    tree = _RemoteTree(root) if "://" in root else _MountedTree(root.removeprefix("file:"))
-    if not tree.exists():
-        raise FileNotFoundError(f"the vault folder {root} does not exist")
+    tree = _open_tree(root)
     files, tasks = _list_files(spark, tree, suffix, names_per_task)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pa.Table.from_batches([batch]).to_batches(_ROWS_PER_BATCH):
+            portions = np.cumsum(batch["size"]) // _BYTES_PER_BATCH
+            for portion in np.unique(portions):
+                part = batch.filter(portions == portion)
                 wanted = zip(part["file_path"].to_pylist(), part["readable"].to_pylist())
                 content = [_try_read(tree, path) if readable else None for path, readable in wanted]
                 yield part.append_column("content", pa.array(content, pa.binary()))
@@ -126,6 +129,18 @@ def scan_vault(
     )
 
 
+def list_vault(spark: SparkSession, root: str) -> DataFrame:
+    """The `file_path` of every file under `root`, and of each folder that can't be listed."""
+    return _list_files(spark, _open_tree(root), "", _NAMES_PER_TASK)[0].select("file_path")
+
+
+def _open_tree(root: str) -> _Tree:
+    tree = _RemoteTree(root) if "://" in root else _MountedTree(root.removeprefix("file:"))
+    if not tree.exists():
+        raise FileNotFoundError(f"the vault folder {root} does not exist")
+    return tree
+
+
 def _try_read(tree: _Tree, file_path: str) -> bytes | None:
     try:
         return tree.read(file_path)
@@ -156,7 +171,7 @@ def _list_files(
         listed = step.advance(
             folders.mapInArrow(list_folders, _ENTRY_DDL),
             folders=F.count_if("is_folder"),
-            work=F.sum(F.col("size") / _BYTES_PER_TASK + 1 / _FILES_PER_TASK),
+            work=F.sum(F.col("size") / _BYTES_PER_TASK + 1 / _NAMES_PER_TASK),
         )
         files = listed if files is None else files.unionByName(listed)
         work += step.measures["work"] or 0

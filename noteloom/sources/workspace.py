@@ -54,7 +54,7 @@ class Workspace:
         return read_table(self.spark, self.data_dir, spec, missing_ok)
 
     def read_vault(self, vault_dir: str | None, suffix: str = ".md") -> DataFrame:
-        """The files under `vault_dir`, else the table `vault_files`. A missing vault is an error."""
+        """The files under `vault_dir`, else the table `vault_files`. It must exist."""
         return scan_vault(self.spark, vault_dir, suffix) if vault_dir else self.read(VAULT_FILES)
 
     def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:

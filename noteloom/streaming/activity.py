@@ -57,11 +57,11 @@ def count_activity(
     """
     delay = F.unix_micros("received_at") - F.unix_micros("file_modified_at")
     dated = _saves(feed).withColumn("edit_date", utc_clock(F.col("file_modified_at")).cast("date"))
-    first_deliveries = dated.dropDuplicates(["version_id"]).withColumn("is_save", F.lit(True))
-    first_edits = dated.dropDuplicates(["edit_date", "file_path"]).withColumn("is_save", F.lit(False))
+    saves = dated.dropDuplicates(["version_id"]).withColumn("is_save", F.lit(True))
+    edited = dated.dropDuplicates(["edit_date", "file_path"]).withColumn("is_save", F.lit(False))
     is_save = F.col("is_save")
     counts = (
-        first_deliveries.unionByName(first_edits)
+        saves.unionByName(edited)
         .groupBy("edit_date", top_folder(F.col("file_path")).alias("top_folder"))
         .agg(
             F.count_if(is_save).alias("saves"),

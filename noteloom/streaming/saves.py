@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from noteloom.functions.embedders import embed
 from noteloom.operators import links
 from noteloom.operators.history import SAVE_ORDER
 from noteloom.operators.notes import as_notes, parse_files
 from noteloom.operators.rejects import REASON, accepted, rejected
-from noteloom.operators.sections import DEFAULT_RECIPE, Recipe, build_sections
+from noteloom.operators.sections import DEFAULT_RECIPE, Recipe, cut_sections
 from noteloom.scaling.scratch import Iteration
 from noteloom.schemas import NOTES, TableSpec
 from noteloom.sources.tables import Table
@@ -66,55 +67,55 @@ def sync_notes(
     """
 
     def write(winners: DataFrame) -> None:
-        stored = notes.read()
-        known = stored.select(
-            "file_path",
-            F.struct("id", "file_created_at", "from_feed").alias("stored"),
-            F.when(F.col("version_id").isNotNull(), F.struct(*SAVE_ORDER)).alias("applied"),
-        )
-        from_feed = F.col("stored").isNull() | F.col("stored.from_feed").eqNullSafe(True)
-        created, stored_created = F.col("file_created_at"), F.col("stored.file_created_at")
-        compared = as_notes(winners, run_time).join(known, "file_path", "left")
-        overwritten = compared.where(_is_later()).withColumns(
+        created, stored_created = F.col("file_created_at"), F.col("stored_created_at")
+        from_feed = F.col("stored_id").isNull() | F.col("from_feed").eqNullSafe(True)
+        overwritten = as_notes(winners.where("is_later"), run_time).withColumns(
             {
-                "id": F.coalesce("stored.id", "id"),
+                "id": F.coalesce("stored_id", "id"),
                 "from_feed": from_feed,
                 "file_created_at": F.least(F.when(from_feed, created), stored_created),
             }
         )
-        earlier = compared.where(~_is_later() & (created < stored_created))
+        earlier = winners.where(~F.col("is_later") & from_feed & (created < stored_created))
         backdated = (
-            stored.where("from_feed")
+            notes.read_unmerged()
+            .where("from_feed")
             .drop("file_created_at")
-            .join(earlier.select("file_path", "file_created_at"), "file_path")
+            .join(earlier.select("file_path", "applied.*", "file_created_at"), list(_SAVE))
+            .dropDuplicates(["file_path"])
         )
         notes.upsert(overwritten.select(*SYNCED_NOTES.columns).unionByName(backdated))
 
-    return _follow_winners(feed, notes, rejects, write)
+    remembered = [
+        F.max("id").alias("stored_id"),
+        F.min("file_created_at").alias("stored_created_at"),
+        F.bool_or("from_feed").alias("from_feed"),
+    ]
+    return _follow_winners(feed, notes, rejects, write, *remembered)
 
 
 def sync_links(feed: DataFrame, table: Table, rejects: Table, notes: DataFrame) -> DataStreamWriter:
-    """Keep `table`, of `LIVE_LINKS`, at the links of the winning saves, resolved against `notes`."""
+    """Keep `table`, of `LIVE_LINKS`, at the winning saves' links, resolved against `notes`."""
 
     def derive(saves: DataFrame) -> DataFrame:
-        edges = links.resolve(links.find_links(saves), notes, saves)
-        return edges.withColumnRenamed("start_node_id", "file_path")
+        return links.resolve(links.find_links(saves, *_SAVE), notes, saves)
 
     return _follow_winners(feed, table, rejects, lambda won: _replace_rows(table, won, derive))
 
 
 def sync_sections(
-    feed: DataFrame,
-    table: Table,
-    rejects: Table,
-    run_time: datetime,
-    recipe: Recipe = DEFAULT_RECIPE,
+    feed: DataFrame, table: Table, rejects: Table, recipe: Recipe = DEFAULT_RECIPE
 ) -> DataStreamWriter:
-    """Keep `table`, of `LIVE_SECTIONS`, at the sections of the winning saves."""
+    """Keep `table`, of `LIVE_SECTIONS`, at the sections of the winning saves.
+
+    A section on which the model fails stays in the table with a null vector, since its save will
+    not be delivered again.
+    """
 
     def derive(saves: DataFrame) -> DataFrame:
-        sections = accepted(build_sections(saves, run_time, recipe))
-        return sections.withColumnRenamed("note_id", "file_path")
+        cut = accepted(cut_sections(saves, recipe, *_SAVE))
+        embedded = cut.withColumn("embedding", embed(F.col("raw_content"), recipe.embedder))
+        return embedded.withColumn("token_count", recipe.tokenizer.count(F.col("raw_content")))
 
     return _follow_winners(feed, table, rejects, lambda won: _replace_rows(table, won, derive))
 
@@ -127,17 +128,24 @@ def current_sections(table: Table) -> DataFrame:
     return table.read().where(F.col("section_order").isNotNull())
 
 
-def _is_later() -> Column:
-    return F.col("applied").isNull() | (F.struct(*SAVE_ORDER) > F.col("applied"))
-
-
 def _follow_winners(
-    feed: DataFrame, table: Table, rejects: Table, write: Callable[[DataFrame], None]
+    feed: DataFrame,
+    table: Table,
+    rejects: Table,
+    write: Callable[[DataFrame], None],
+    *remembered: Column,
 ) -> DataStreamWriter:
-    """Pass each batch's latest accepted save per path to `write`, and set rejected saves aside."""
+    """Pass each batch's latest accepted save per path to `write`, and set rejected saves aside.
+
+    Each comes with the save that is `applied` in the table, whether it `is_later` than that, and
+    the `remembered` aggregates of the path's stored rows.
+    """
     batches = Iteration()
 
     def write_batch(batch: DataFrame, _: int) -> None:
+        order, applied = F.struct(*SAVE_ORDER), F.col("applied")
+        latest = F.max(F.when(F.col("version_id").isNotNull(), order)).alias("applied")
+        stored = table.read_unmerged().groupBy("file_path").agg(latest, *remembered)
         # Accepted saves are reduced per path before the shuffle; each rejected one stays apart.
         apart = F.when(F.col(REASON).isNotNull(), F.col("version_id"))
         save = F.struct(*SAVE_ORDER, "title", "content", "properties")
@@ -145,7 +153,9 @@ def _follow_winners(
             parse_files(batch)
             .groupBy("file_path", REASON, apart)
             .agg(F.max(save).alias("save"), F.min("file_created_at").alias("file_created_at"))
-            .select("file_path", REASON, "save.*", "file_created_at"),
+            .select("file_path", REASON, "save.*", "file_created_at")
+            .join(stored, "file_path", "left")
+            .withColumn("is_later", applied.isNull() | (order > applied)),
             rejects=F.count(REASON),
         )
         if batches.measures["rejects"]:
@@ -163,9 +173,6 @@ def _replace_rows(
     Beside its derived rows, each path gets one row with nothing but the save. That row displaces
     the old ones and remembers the save even if nothing is derived from it.
     """
-    applied = table.read().groupBy("file_path").agg(F.max(F.struct(*SAVE_ORDER)).alias("applied"))
-    later = winners.join(applied, "file_path", "left").where(_is_later())
-    saves = later.select(*_SAVE)
-    derived = derive(later.selectExpr("file_path AS id", "title", "content"))
-    rows = derived.join(saves, "file_path").select(*table.spec.columns)
-    table.upsert(rows.unionByName(saves, allowMissingColumns=True))
+    later = winners.where("is_later")
+    derived = derive(later.withColumn("id", F.col("file_path"))).select(*table.spec.columns)
+    table.upsert(derived.unionByName(later.select(*_SAVE), allowMissingColumns=True))

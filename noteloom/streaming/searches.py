@@ -8,6 +8,8 @@ from noteloom.operators.rejects import rejected
 from noteloom.operators.search import adaptive, exact
 from noteloom.operators.search.exact import MAX_MATCHES, Corpus
 from noteloom.operators.search.requests import check_adaptive
+from noteloom.scaling.scratch import materialize
+from noteloom.scaling.sizes import is_small
 from noteloom.scaling.skew import top_ranked
 from noteloom.schemas import DIMENSION, TableSpec
 from noteloom.sources.tables import Table
@@ -35,13 +37,16 @@ def answer_requests(
     ladder: adaptive.Ladder = adaptive.DEFAULT_LADDER,
 ) -> DataStreamWriter:
     """Append the results of an adaptive search for each request. One scan serves a whole batch."""
+    # Unless it is trivial, the join of sections and notes is done once rather than per batch.
+    rows = corpus.filed_vectors
+    rows = rows if is_small(rows) else materialize(rows)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if answers.has_batch(batch_id):
             return
         rejects.upsert(rejected(check_adaptive(batch, corpus.dimension), "search", "query_id"))
         queries = adaptive.adaptive_batch(batch, corpus.dimension, "folder_path", "asked_at")
-        results = adaptive.judged_pool(queries, corpus.vectors, ladder).where("is_result")
+        results = adaptive.judged_pool(queries, rows, ladder).where("is_result")
         answers.upsert(results.select(*ANSWERS.columns), batch_id)
 
     return maintain(answers, requests, write_batch)
@@ -64,11 +69,12 @@ def keep_matches(
     columns = [column for column in STANDING_MATCHES.columns if column != "rank"]
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        arrivals = Corpus(batch, notes, dimension, carried=("created_at",)).vectors
+        arrivals = Corpus(batch, notes, dimension, carried=("created_at",)).filed_vectors
         fresh = exact.best_above_threshold(queries, arrivals).select(columns)
         contenders = fresh.union(matches.read().select(columns)).repartition("query_id")
         once_each = contenders.dropDuplicates(["query_id", "section_id"])
-        ranked = top_ranked(once_each, ["query_id"], [F.desc("similarity"), "section_id"], MAX_MATCHES)
+        order = [F.desc("similarity"), "section_id"]
+        ranked = top_ranked(once_each, ["query_id"], order, MAX_MATCHES)
         kept = ranked.join(limits, "query_id").where(F.col("rank") <= F.col("limit"))
         matches.replace(kept.drop("limit"))
 

@@ -10,9 +10,11 @@ import random
 from noteloom import schemas
 from tests.support import Tables, minute, vector
 
-TITLES = ["Home", "home", "Daily log", "daily  LOG!", "Daily log two", "Ünï 🧭", "a a", "", " ", None]
+TITLES = ["Home", "home", "Daily log", "daily  LOG!", "Daily log two", "Ünï 🧭", "a a"]
+TITLES += ["", " ", None]
 FOLDERS = ["", "Work/", "Work/Work/", "Workshop/", "a_b/", "a-b/", "100%/", ".x/_y/", "É/a\\b/"]
-FOLDER_FILTERS = [None, "", "Work", "Work/", "work", "a_b", "a\\_b", "%/_y", "100\\", "_/a\\\\", "\\W"]
+FOLDER_FILTERS = [None, "", "Work", "Work/", "work"]
+FOLDER_FILTERS += ["a_b", "a\\_b", "%/_y", "100\\", "_/a\\\\", "\\W"]
 FRAGMENTS = [
     *["[[Home]]", "[[ HOME |x]]", "![[daily log#top]]", "[[Ünï 🧭]]", "[[#a]]", "[[Nowhere]]"],
     *["[[", "]]", "]", "[", "|", "#", "\n# ", "\n#", "\n####### ", "\n", "\n\n", "\n---\n"],

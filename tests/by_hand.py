@@ -59,7 +59,8 @@ def _properties(content: str) -> str | None:
         return None
     if not (mapping and isinstance(mapping, dict)):
         return None
-    return compact(json.loads(json.dumps(mapping, allow_nan=False, default=lambda d: d.isoformat())))
+    text = json.dumps(mapping, allow_nan=False, default=lambda date: date.isoformat())
+    return compact(json.loads(text))
 
 
 def parsed_files(data_dir: str, spec=VAULT_FILES) -> list[dict]:

@@ -5,29 +5,24 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from noteloom.scaling import sizes
 from noteloom.session import build_session
 from tests.awkward import write_awkward_tables
-from tests.support import Tables, settings
-
-# Limits so low that small tables take the plans meant for huge ones.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": 64,
-    "spark.sql.session.timeZone": "Pacific/Auckland",
-    sizes.SMALL_INPUT_BYTES.name: 0,
-    sizes.HOT_KEY_ROWS.name: 5,
-    sizes.WIDE_INPUT_BYTES.name: 0,
-    sizes.QUERY_BATCH_BYTES.name: 30_000,
+from tests.support import AS_IF_HUGE, Tables, settings
+
+# The tests are thousands of tiny Spark jobs, many of them alike.
+SHORT_JOBS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "6g",
 }
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"}
-    )
+    session = build_session("local[*]", SHORT_JOBS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

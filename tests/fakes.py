@@ -25,4 +25,5 @@ def hosted_model(
         data = [{"index": i, "embedding": [len(text)] * dimension} for i, text in enumerate(texts)]
         return json.dumps({"data": data[::-1]}).encode()
 
-    return HostedEmbedder("https://example.invalid", "fake", dimension, first_pause_seconds=0, send=send)
+    url = "https://example.invalid"
+    return HostedEmbedder(url, "fake", dimension, first_pause_seconds=0, send=send)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noteloom import schemas
+from noteloom.scaling import sizes
 from noteloom.schemas import DIMENSION, TableSpec
 from noteloom.sources.tables import Table
 
@@ -31,6 +33,18 @@ INPUTS = (
     schemas.LINK_UPDATES,
 )
 
+# Limits so low that small tables take the plans meant for huge ones.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 64,
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+    sizes.SMALL_INPUT_BYTES.name: 0,
+    sizes.HOT_KEY_ROWS.name: 5,
+    sizes.WIDE_INPUT_BYTES.name: 0,
+    sizes.QUERY_BATCH_BYTES.name: 30_000,
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -102,6 +116,17 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def run_selected(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """Call `run` for the `name` of each selected test of the module, several at a time.
+
+    Jobs on small tables mostly wait, so this is much faster than one after the other.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -19,19 +19,23 @@ def test_property_filters(spark, data_dir):
 
 
 def test_previews(spark, sample_dir):
+    def label(time) -> str:
+        return f"{time:%Y-%m-%d %H:%M:%S} UTC" if time else "N/A"
+
     def card(note: dict) -> dict:
         metadata, content = by_hand.json_object(note["path_metadata"]), note["content"]
         lines = [
             f"- {key}: {value if isinstance(value, str) else by_hand.compact(value)}"
             for key, value in sorted((json.loads(note["properties"] or "{}") or {}).items())
         ]
-        times = {name: note[f"file_{name}_at"] for name in ("created", "modified")}
+        mark = "...\n[Content truncated]" if len(content or "") > 500 else ""
         return {
             "note_id": note["id"],
             "title": note["title"],
             "folder": metadata and ("/".join(metadata["directories"]) or "(root)"),
-            **{name: f"{time:%Y-%m-%d %H:%M:%S} UTC" if time else "N/A" for name, time in times.items()},
-            "preview": content and content[:500] + "...\n[Content truncated]" * (len(content) > 500),
+            "created": label(note["file_created_at"]),
+            "modified": label(note["file_modified_at"]),
+            "preview": content and content[:500] + mark,
             "property_lines": "\n".join(lines) or None,
         }
 
@@ -58,7 +62,8 @@ def test_previews_of_odd_notes(spark, tables, as_if_huge):
 
 
 def test_sample_size_and_seed_are_arguments(spark, sample_dir):
-    ids = sorted((note["id"] for note in load(sample_dir, NOTES)), key=lambda i: by_hand.md5(f"7{i}"))
+    ids = [note["id"] for note in load(sample_dir, NOTES)]
+    ids.sort(key=lambda note_id: by_hand.md5(f"7{note_id}"))
     drawn = browsing.random_notes(spark, sample_dir, size=3, seed=7)
     assert tuples_of(drawn, "draw", "note_id") == list(enumerate(ids[:3], 1))
 

@@ -7,7 +7,6 @@ import pytest
 from tokenizers import Tokenizer
 
 from noteloom.functions.embedders import HashingEmbedder
-from noteloom.functions.hosted_embedder import HostedEmbedder
 from noteloom.functions.tokenizers import BytePairTokenizer
 from noteloom.operators.sections import Recipe
 from noteloom.plans import embedding
@@ -107,8 +106,8 @@ def test_clearing_a_store_needs_confirmation(spark, tables):
     with pytest.raises(PermissionError):
         embedding.embeddings_clear(spark, tables.dir, store_dir=tables.store)
     for deleted in (2, 0):
-        cleared = embedding.embeddings_clear(spark, tables.dir, store_dir=tables.store, confirm=True)
-        assert tuples_of(cleared) == [(deleted, 0)]
+        told = embedding.embeddings_clear(spark, tables.dir, store_dir=tables.store, confirm=True)
+        assert tuples_of(told) == [(deleted, 0)]
     assert embedding.embeddings_refresh(spark, tables.dir, store_dir=tables.store).count() == 2
 
 

@@ -46,9 +46,9 @@ def test_title_is_the_first_level_one_heading(spark):
         "": None,
         "#\n\nBody": "Body",
         "---\n# comment\na: 1\n---\n# Real": "comment",
-        "﻿# One": None,
+        "\ufeff# One": None,
         "#  ": "",
-        "#\xa0A B\x1f": "A B",
+        "#\xa0A\u2028B\x1f": "A\u2028B",
     }
     check(spark, markdown.title, cases)
 
@@ -105,7 +105,8 @@ def test_links_of_any_text(spark, notes):
 def test_a_note_with_very_many_links(spark):
     note = "".join(f"## Part {i}\n🧭 [[Note {i}]]\n" for i in range(20_000)) + "[[" * 100_000
     (found,) = evaluate(spark, markdown.links, [note])
-    assert [link["match_start"] for link in found] == [m.start() for m in re.finditer(r"\[\[N", note)]
+    offsets = [match.start() for match in re.finditer(r"\[\[Note", note)]
+    assert [link["match_start"] for link in found] == offsets
     assert [link["section"] for link in found] == [f"Part {i}" for i in range(20_000)]
 
 

@@ -59,7 +59,8 @@ def test_pagerank_is_within_a_thousandth(spark, data_dir):
     graph = by_hand.link_graph(data_dir)
     notes, size = sorted(graph), len(graph)
     spread = np.array([[not graph[a] or b in graph[a] for a in notes] for b in notes], dtype=float)
-    exact = np.linalg.solve(np.eye(size) - 0.85 * spread / spread.sum(0), np.full(size, 0.15 / size))
+    spread /= spread.sum(axis=0)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * spread, np.full(size, 0.15 / size))
     scores = dict(tuples_of(jobs.note_pagerank(spark, data_dir)))
     assert scores == pytest.approx(dict(zip(notes, exact)), rel=1e-3)
 

@@ -27,7 +27,7 @@ def sections_of(data_dir: str) -> dict:
 
 
 def recall(found: list[tuple], queries: dict, items: dict, count: int, allowed=None) -> float:
-    """Check that results are full, ranked and truly scored; give the share that are true neighbours."""
+    """Check that results are full, ranked and truly scored; give the share that are right."""
     answers, right = defaultdict(list), []
     for query, rank, item, cosine in found:
         answers[query].append((rank, -cosine, item))
@@ -74,7 +74,8 @@ def test_search_in_folders(spark, data_dir):
     eligible = run_sql(
         data_dir,
         f"""SELECT query_id, s.id FROM search_requests, note_embeddings s JOIN notes n
-        ON n.id = note_id WHERE folder_path IS NOT NULL AND {in_folder("file_path", "folder_path")}""",
+        ON n.id = note_id WHERE folder_path IS NOT NULL
+        AND {in_folder("file_path", "folder_path")}""",
     )
     pairs = {tuple(row.values()) for row in eligible.to_pylist()}
     found = tuples_of(indexing.ann_folder_search(spark, data_dir))
@@ -91,10 +92,10 @@ def test_updates_and_deletions_can_be_applied_twice(spark, data_dir, tables):
         for section in load(data_dir, SECTIONS)
         if section["note_id"] not in deleted
     ]
-    states = []
+    sections, states = directions(remaining, "id", "embedding"), []
     for _ in range(2):
         found = tuples_of(indexing.ann_index_update(spark, data_dir, store_dir=tables.store))
-        assert recall(found, queries_of(data_dir), directions(remaining, "id", "embedding"), 10) >= 0.9
+        assert recall(found, queries_of(data_dir), sections, 10) >= 0.9
         states.append(rows_of(Table(spark, tables.store, ENTRIES).read()))
     assert_same_rows(*states)
 

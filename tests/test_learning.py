@@ -24,7 +24,7 @@ def held_out(note_id: str) -> bool:
 
 
 def ranked_lists(rows: list[tuple]) -> dict[str, list]:
-    """Group sorted rows of note, rank and suggestion, checking that no rank or suggestion repeats."""
+    """Group sorted rows of note, rank and suggestion, checking that nothing repeats."""
     lists = defaultdict(list)
     for note, rank, suggestion, *_ in rows:
         assert rank == len(lists[note]) + 1 and suggestion not in lists[note]
@@ -48,7 +48,8 @@ def test_cells(spark, data_dir, tables):
 
 def test_reduction_keeps_the_most_variance(spark, data_dir, tables):
     vectors = usable_vectors(data_dir)
-    ids, reduced = zip(*tuples_of(learning.vector_reduction(spark, data_dir, store_dir=tables.store)))
+    result = learning.vector_reduction(spark, data_dir, store_dir=tables.store)
+    ids, reduced = zip(*tuples_of(result))
     matrix = np.array(list(vectors.values()))
     stored = Projection.from_frame(read_table(spark, tables.store, PROJECTION))
 

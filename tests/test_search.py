@@ -109,7 +109,8 @@ def test_search_within_property_filters(spark, data_dir):
         rivals = [section for section in sections if section["note_id"] in selected]
         stored = np.array([section["embedding"] for section in rivals]).reshape(-1, 64)
         for request in requests:
-            scores = map(by_hand.rounded, 1 - np.linalg.norm(stored - request["query_embedding"], axis=1))
+            distances = np.linalg.norm(stored - request["query_embedding"], axis=1)
+            scores = map(by_hand.rounded, 1 - distances)
             best = sorted((-score, s["id"], s["note_id"]) for score, s in zip(scores, rivals))[:5]
             expected += [
                 (request["query_id"], saved["filter_id"], rank, section_id, note_id, -loss)

@@ -46,7 +46,7 @@ def test_scan_misses_no_note_and_reports_bad_files(spark, vault, tables):
         ".trash/a.md": "hidden",
         "_templates/deep/er/b.md": "one\ntwo\nthree",
         "empty.md": "",
-        "My Dir/é 100%.md": "﻿marked",
+        "My Dir/é 100%.md": "\ufeffmarked",
         "folder.md/inner.md": "inside",
     }
     (empty,) = rows_of(scanned.where("file_path = 'empty.md'"))

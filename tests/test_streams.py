@@ -38,7 +38,8 @@ def test_links_follow_the_latest_saves(spark, data_dir):
     for save in winners(data_dir):
         for link in by_hand.links(save["content"]):
             end = owners.get(link["target"].lower(), {"id": None, "title": link["target"]})
-            expected.append({**save, **link, "end_node_id": end["id"], "end_node_title": end["title"]})
+            link.update(end_node_id=end["id"], end_node_title=end["title"])
+            expected.append({**save, **link})
     assert_same_rows(streams.stream_relationships(spark, data_dir), expected)
 
 

@@ -6,7 +6,14 @@ import pytest
 
 from noteloom.plans import refresh, sync
 from noteloom.plans.upkeep import constraint_violations
-from noteloom.schemas import NOTES, RELATIONSHIPS, RUN_METRICS, SEARCH_REQUESTS, SECTIONS, VAULT_FILES
+from noteloom.schemas import (
+    NOTES,
+    RELATIONSHIPS,
+    RUN_METRICS,
+    SEARCH_REQUESTS,
+    SECTIONS,
+    VAULT_FILES,
+)
 from noteloom.sources.workspace import Workspace
 from tests import by_hand
 from tests.support import assert_same_rows, load, minute, rows_of, stop_before_write, tuples_of
@@ -63,7 +70,8 @@ def test_renamed_notes(spark, data_dir):
     expected = []
     for path in notes.keys() - {f["file_path"] for f in load(data_dir, VAULT_FILES)}:
         text = notes[path]["content"]
-        if same := [p for p, f in files.items() if text and p not in notes and f["content"] == text]:
+        same = [new for new in files.keys() - notes.keys() if files[new]["content"] == text]
+        if text and same:
             move = {"old_path": path, "new_path": min(same), "candidates": len(same)}
             expected.append({"note_id": notes[path]["id"], **move})
     assert expected

@@ -3,7 +3,15 @@ import pytest
 from noteloom.plans import linking, upkeep
 from noteloom.schemas import LINK_UPDATES, NOTES, RELATIONSHIPS, SECTION_UPDATES, SECTIONS
 from noteloom.sources.workspace import Workspace
-from tests.support import assert_same_rows, load, minute, rows_of, stop_before_write, tuples_of, vector
+from tests.support import (
+    assert_same_rows,
+    load,
+    minute,
+    rows_of,
+    stop_before_write,
+    tuples_of,
+    vector,
+)
 
 
 @pytest.mark.parametrize(
