@@ -20,19 +20,6 @@ def has_direction(vector: Column, dimension: int) -> Column:
     return is_usable(vector, dimension) & ((F.array_max(vector) > 0) | (F.array_min(vector) < 0))
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
-
-
 def dot(a: Column, b: Column) -> Column:
-    return _total(F.zip_with(a, b, lambda x, y: x.cast("double") * y))
-
-
-def distance(a: Column, b: Column) -> Column:
-    """The Euclidean distance."""
-    return F.sqrt(_total(F.zip_with(a, b, lambda x, y: F.pow(x.cast("double") - y, 2))))
-
-
-def similarity(a: Column, b: Column) -> Column:
-    """The search score: 1 minus the Euclidean distance, rounded. It can be negative."""
-    return F.round(1 - distance(a, b), SCORE_DECIMALS)
+    products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

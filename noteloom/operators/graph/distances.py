@@ -123,7 +123,7 @@ def estimate_reach(graph: Graph, links: int) -> DataFrame:
     sketches = (
         hot.join(edges, graph.nodes.toDF("note_id", "dst"))
         .groupBy("src")
-        .agg(F.hll_sketch_agg("note_id", _SKETCH_BITS))
+        .agg(F.hll_sketch_agg(F.xxhash64("note_id"), _SKETCH_BITS))
     )
     for _ in range(links - 1):
         # Spark would underestimate the sketches, and might broadcast far too many.

@@ -136,7 +136,7 @@ def fit_cells(
 
     A large table is first fitted on a sample, so that few passes over all of it are needed.
     """
-    total = vectors.count()
+    total = vectors.agg(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
     sample = _sample(vectors, cells, total)
     seeds = _seeds(sample, 4 * cells, dimension)
     centres, spares = seeds[:cells], list(seeds[cells:])

@@ -6,14 +6,12 @@ nominees that are already linked how much each sign counts, and ranks the others
 """
 
 from functools import reduce
-from operator import add
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noteloom.functions.keys import in_sample
 from noteloom.functions.paths import parent_folder
 from noteloom.operators.search.probing import similar_notes
 from noteloom.scaling.scratch import Iteration, materialize
@@ -21,7 +19,7 @@ from noteloom.scaling.skew import lookup, top_ranked
 
 _SIGNS = ("cosine", "nearness", "links_back", "leads_folder", "leads_vault")
 _FEATURES = (*_SIGNS, "same_folder", "popularity")
-_TRAINING_ROWS = 1_000_000
+_NOMINEE_RECALL = 0.85
 # Rounding the learned weights hides the order in which Spark summed the gradients.
 _WEIGHT_DECIMALS = 3
 
@@ -40,12 +38,14 @@ def suggest_links(
         edges.select("src").distinct(), "src", "left_semi"
     )
     step = Iteration()
-    nominees = step.advance(
-        _describe(_nominate(linking, facts, edges, vectors, count, dimension), linking, facts),
-        rows=F.count("*"),
+    pairs = step.advance(
+        _nominate(linking, facts, edges, vectors, count, dimension),
+        mixed=F.min("linked") < F.max("linked"),
     )
-    sample = nominees.where(in_sample("src", _TRAINING_ROWS / max(step.measures["rows"], 1)))
-    score = reduce(add, [F.col(name) * weight for name, weight in zip(_FEATURES, _learn(sample))])
+    nominees = _describe(pairs, facts)
+    # With nothing to tell apart, all features count the same.
+    weights = _learn(nominees) if step.measures["mixed"] else [1.0] * len(_FEATURES)
+    score = sum(F.col(name) * weight for name, weight in zip(_FEATURES, weights))
     unlinked = nominees.where(F.col("linked") == 0).withColumn("score", score)
     return top_ranked(
         unlinked, ["src"], [F.desc("score"), F.desc("popularity"), "dst"], count
@@ -64,7 +64,7 @@ def _nominate(
     lead = 1 / F.col("rank")
     popular = [F.desc("backlinks"), "dst"]
     asking = vectors.join(linking.selectExpr("src AS note_id"), "note_id", "left_semi")
-    similar = similar_notes(asking, vectors, 2 * count, dimension)
+    similar = similar_notes(asking, vectors, 2 * count, dimension, _NOMINEE_RECALL)
     folder_leaders = top_ranked(facts, ["folder"], popular, count)
     vault_leaders = [row["dst"] for row in facts.orderBy(*popular).limit(count).collect()]
     leaders = F.posexplode(F.lit(vault_leaders).cast("array<string>")).alias("index", "dst")
@@ -85,10 +85,10 @@ def _nominate(
     )
 
 
-def _describe(pairs: DataFrame, linking: DataFrame, facts: DataFrame) -> DataFrame:
-    pairs = lookup(materialize(pairs), linking.withColumnRenamed("folder", "own_folder"), "src")
+def _describe(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    placed = lookup(pairs, facts.selectExpr("dst AS src", "folder AS own_folder"), "src")
     # The link that is to be predicted must not count towards its own target's popularity.
-    return lookup(pairs, facts, "dst").select(
+    return lookup(placed, facts, "dst", like=pairs).select(
         "src",
         "dst",
         "linked",
@@ -98,10 +98,7 @@ def _describe(pairs: DataFrame, linking: DataFrame, facts: DataFrame) -> DataFra
     )
 
 
-def _learn(sample: DataFrame) -> list[float]:
-    """A weight for each feature. With nothing to tell apart, all count the same."""
-    if sample.select("linked").distinct().count() < 2:
-        return [1.0] * len(_FEATURES)
-    examples = sample.select(array_to_vector(F.array(*_FEATURES)).alias("features"), "linked")
+def _learn(nominees: DataFrame) -> list[float]:
+    examples = nominees.select(array_to_vector(F.array(*_FEATURES)).alias("features"), "linked")
     model = LinearRegression(labelCol="linked", regParam=1e-4, solver="normal").fit(examples)
     return [round(float(weight), _WEIGHT_DECIMALS) for weight in model.coefficients.toArray()]

@@ -85,7 +85,7 @@ class TopicEmbedder:
         return cls(rows["term"].combine_chunks(), rows["rarity"].to_numpy(), vectors)
 
 
-def train_topic_embedder(notes: DataFrame, dimension: int, passes: int = 2) -> TopicEmbedder:
+def train_topic_embedder(notes: DataFrame, dimension: int, passes: int = 1) -> TopicEmbedder:
     """Learn from the `title` and `content` of all notes."""
     texts = spread(notes.select(note_text().alias("text")))
     vocabulary = _commonest_terms(texts, _MAX_MODEL_BYTES // (8 * dimension))
@@ -96,7 +96,7 @@ def train_topic_embedder(notes: DataFrame, dimension: int, passes: int = 2) -> T
     for _ in range(passes if len(terms) else 0):
         basis = np.linalg.qr(_there_and_back(texts, model)).Q
         padded = np.pad(basis, [(0, 0), (0, dimension - basis.shape[1])])
-        model = TopicEmbedder(terms, rarities, padded)
+        model = TopicEmbedder(terms, rarities, padded.astype(np.float32))
     return model
 
 

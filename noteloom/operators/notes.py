@@ -38,7 +38,8 @@ def parse_files(files: DataFrame, strict: bool = False) -> DataFrame:
     unquoted date in the front matter rejects the file instead of becoming text.
     """
     path = F.col("file_path")
-    decoded = decode_files(files.where(paths.is_note(path) | path.endswith("/")))
+    unlisted_folder = path.endswith("/") & F.col("content").isNull()
+    decoded = decode_files(files.where(paths.is_note(path) | unlisted_folder))
     bad_properties = F.when(F.col("front_matter.unstorable"), "bad_properties")
     return (
         with_titles(decoded)

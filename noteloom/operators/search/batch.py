@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -63,6 +63,13 @@ class QueryBatch:
         """All rows whose `score` exceeds the query's column `threshold`, without any cap."""
         return self._pick(rows, kernels.rows_above, ranking)
 
+    def in_probed_cells(self, rows: DataFrame) -> DataFrame:
+        """Filter `rows` by their numbered `cell`, so that a scan can skip what no query probes."""
+        if self._local is None:
+            return rows
+        probed = pc.unique(pc.list_flatten(self._local["cells"])).to_pylist()
+        return rows.where(f"cell IN ({', '.join(f'{cell:d}' for cell in probed) or 'NULL'})")
+
     def attach(self, hits: DataFrame, table: DataFrame, key: str) -> DataFrame:
         """Join results of `nearest` to the large table they came from, for its other columns.
 
@@ -99,9 +106,6 @@ class QueryBatch:
         return materialize(self._tiles(rows).applyInArrow(pick_tile, schema))
 
     def _scan(self, rows: DataFrame, pick: Callable, schema: StructType) -> DataFrame:
-        if "cells" in self.queries.columns:
-            probed = pc.unique(pc.list_flatten(self._local["cells"])).to_pylist()
-            rows = rows.where(f"cell IN ({', '.join(map(str, probed)) or 'NULL'})")
         shared = rows.sparkSession.sparkContext.broadcast(self._local)
         block_rows = self._block_rows
 
@@ -112,7 +116,7 @@ class QueryBatch:
 
         return rows.mapInArrow(scan, schema)
 
-    def _tiles(self, rows: DataFrame):
+    def _tiles(self, rows: DataFrame) -> PandasCogroupedOps:
         """Group both sides by tile. Each cell is cut by its own size, so hot cells are split."""
         if "cells" in self.queries.columns:
             queries = materialize(self.queries).withColumn("cell", F.explode("cells")).drop("cells")
@@ -128,15 +132,14 @@ class QueryBatch:
         def each_of(count: str) -> Column:
             return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-        # An index has a bounded number of cells, and the grid has one row for each.
-        grid = F.broadcast(materialize(cuts(queries, "blocks").join(cuts(rows, "shards"), "cell")))
+        grid = materialize(cuts(queries, "blocks").join(cuts(rows, "shards"), "cell"))
         row_keys = [column for column in rows.columns if column not in _ROW_INPUTS]
-        left = queries.join(grid, "cell").select(
+        left = lookup(queries, grid, "cell").select(
             *queries.columns,
             one_of("blocks", "query_id").alias("block"),
             each_of("shards").alias("shard"),
         )
-        right = rows.join(grid, "cell").select(
+        right = lookup(rows, grid, "cell").select(
             *rows.columns,
             each_of("blocks").alias("block"),
             one_of("shards", *row_keys).alias("shard"),

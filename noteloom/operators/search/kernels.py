@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -131,15 +131,19 @@ def _groups(
     grouping = ("cell",) if by_cell else ranking.per
     sort_keys = [(column, "ascending") for column in grouping + ranking.ties]
     order = np.asarray(pc.sort_indices(rows, sort_keys))
-    starts = run_starts(rows[grouping[0]].take(order)) if grouping else [0]
+    starts = run_starts(rows[grouping[0]].take(order)) if grouping else np.array([0])
+    askers = repeat(np.arange(len(queries)))
     if by_cell:
-        probed = np.asarray(pc.list_flatten(queries["cells"]))
-        probers = np.asarray(pc.list_parent_indices(queries["cells"].combine_chunks()))
-    for start, end in pairwise([*starts, len(rows)]):
-        if by_cell:
-            yield probers[probed == rows["cell"][order[start]].as_py()], order[start:end]
-        else:
-            yield np.arange(len(queries)), order[start:end]
+        askers = _probers(queries["cells"].combine_chunks(), rows["cell"].take(order[starts]))
+    return zip(askers, np.split(order, starts[1:]))
+
+
+def _probers(probes: pa.ListArray, cells: pa.ChunkedArray) -> list[np.ndarray]:
+    """For each of the distinct `cells`, the positions of the lists in `probes` that name it."""
+    places = np.asarray(pc.index_in(probes.flatten(), cells).fill_null(-1))
+    order = np.argsort(places, kind="stable")
+    starts = np.searchsorted(places[order], np.arange(len(cells)))
+    return np.split(np.asarray(probes.value_parent_indices())[order], starts)[1:]
 
 
 def _best(scores: np.ndarray, limits: np.ndarray, owners: np.ndarray | None) -> Picks:

@@ -20,6 +20,9 @@ from noteloom.operators.search.kernels import Ranking, by_cosine
 from noteloom.scaling.scratch import materialize
 from noteloom.scaling.skew import top_ranked
 
+RECALL = 0.98
+"""The share of true neighbours that the default number of probes aims for."""
+
 _BY_COSINE = Ranking(scorer=by_cosine, ties=("item_id",))
 _TRIAL_QUERIES = 200
 _TRIAL_NEIGHBORS = 10
@@ -33,7 +36,7 @@ class Layout(NamedTuple):
     probes: int
 
     @classmethod
-    def measure(cls, entries: DataFrame, centres: np.ndarray, recall: float = 0.98) -> "Layout":
+    def measure(cls, entries: DataFrame, centres: np.ndarray, recall: float = RECALL) -> "Layout":
         """Count the cells of `entries`, which have `item_id`, `embedding` and `cell`.
 
         Some of the vectors are also searched for exactly, to learn how many probes find the share
@@ -76,7 +79,7 @@ class Layout(NamedTuple):
         cells = self._cells_to_probe(F.col("vector"), eligible, probes, count)
         probing = queries.withColumns({"cells": cells, "limit": F.lit(count)}).drop("eligible")
         batch = QueryBatch(probing, self.centres.shape[1], broadcast)
-        found = batch.nearest(entries, count, _BY_COSINE)
+        found = batch.nearest(batch.in_probed_cells(entries), count, _BY_COSINE)
         return found.select("query_id", "rank", "item_id", F.col("score").alias("cosine"))
 
     def _cells_to_probe(self, vector: Column, eligible: Column, probes: int, count: int) -> Column:
@@ -114,7 +117,9 @@ def count_cells(entries: DataFrame, cells: int) -> np.ndarray:
     return sizes
 
 
-def similar_notes(asking: DataFrame, among: DataFrame, count: int, dimension: int) -> DataFrame:
+def similar_notes(
+    asking: DataFrame, among: DataFrame, count: int, dimension: int, recall: float = RECALL
+) -> DataFrame:
     """For each note vector of `asking`, about the `count` nearest other notes in `among`.
 
     Gives `note_id`, `related_id`, `cosine` and `rank`. Ties go to the smaller id, so of many notes
@@ -126,7 +131,7 @@ def similar_notes(asking: DataFrame, among: DataFrame, count: int, dimension: in
     centres = train_centres(items, items.count(), dimension)
     first_copies = top_ranked(items, ["embedding"], ["item_id"], count + 1).drop("rank")
     entries = materialize(first_copies.withColumn("cell", assign_cell(vector, centres)))
-    layout = Layout.measure(entries, centres)
+    layout = Layout.measure(entries, centres, recall)
 
     queries = asking.select(F.col("note_id").alias("query_id"), vector.alias("vector"))
     others = (

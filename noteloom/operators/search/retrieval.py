@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noteloom.functions.embedders import embed
-from noteloom.functions.vectors import similarity
 from noteloom.operators import selection
 from noteloom.operators.search import adaptive, exact
+from noteloom.operators.search.batch import QueryBatch
 from noteloom.operators.search.exact import Corpus
 from noteloom.operators.search.kernels import Ranking
 from noteloom.operators.sections import Recipe, cut_sections
@@ -18,6 +18,8 @@ from noteloom.scaling.skew import lookup, top_ranked
 # The constant of reciprocal rank fusion (Cormack et al., 2009).
 FUSION_OFFSET = 60
 
+_ONE_PER_NOTE = Ranking(ties=("note_id", "section_id"), distinct=True)
+
 
 def answer_from_notes(
     notes: DataFrame, questions: DataFrame, recipe: Recipe, ladder: adaptive.Ladder
@@ -48,8 +50,7 @@ def answer_from_notes(
 def best_notes(corpus: Corpus, requests: DataFrame, count: int) -> DataFrame:
     """The `count` best notes for each request, each represented by its best section."""
     batch = exact.batch_of(requests, corpus.dimension, "folder_path", F.lit(count).alias("limit"))
-    one_per_note = Ranking(ties=("note_id", "section_id"), distinct=True)
-    hits = exact.most_similar(batch, corpus.filed_vectors, count, one_per_note)
+    hits = exact.most_similar(batch, corpus.filed_vectors, count, _ONE_PER_NOTE)
     titles = corpus.notes.selectExpr("id AS note_id", "title AS note_title")
     return batch.attach(hits, titles, "note_id")
 
@@ -67,37 +68,39 @@ def best_per_filter(
 def with_linked_notes(
     corpus: Corpus, requests: DataFrame, relationships: DataFrame, hits: int, linked: int
 ) -> DataFrame:
-    """The notes of each request's best sections ('hit'), and the best next to them ('linked')."""
-    seeds = materialize(_best_section(exact.candidates(corpus, requests, hits, described=False)))
-    adjacent = (
+    """The notes of each request's best sections ('hit'), and the best next to them ('linked').
+
+    The sections around each seed note form one cell, which all requests with that seed search. So
+    a hub that many requests hit is expanded once, not once for each of them.
+    """
+    seeds = materialize(
+        exact.candidates(corpus, requests, hits, described=False)
+        .groupBy("query_id", "note_id")
+        .agg(F.min_by("section_id", "rank"), F.max("similarity"))
+        .toDF("query_id", "note_id", "section_id", "similarity")
+    )
+    adjacent = materialize(
         selection.neighbors(relationships, seeds.select("note_id").distinct())
-        .select("note_id", "neighbor_id")
+        .selectExpr("note_id AS cell", "neighbor_id AS note_id")
         .distinct()
     )
-    around = materialize(
-        lookup(adjacent, seeds.select("query_id", "note_id"), "note_id")
-        .select("query_id", F.col("neighbor_id").alias("note_id"))
-        .distinct()
-        .join(seeds, ["query_id", "note_id"], "left_anti")
+    # Seeds can be each other's neighbours, so there must be room for all of them as well.
+    enough = hits + linked
+    queries = (
+        seeds.groupBy("query_id")
+        .agg(F.collect_list("note_id").alias("seeds"))
+        .withColumns({"cells": F.col("seeds"), "limit": F.lit(enough)})
+        .join(exact.usable_queries(requests, corpus.dimension), "query_id")
     )
-    pairs = lookup(corpus.vectors, around, "note_id", like=corpus.sections)
-    # A request whose seed is a hub has very many neighbours, which makes it a hot key.
-    pairs = lookup(pairs, exact.usable_queries(requests, corpus.dimension), "query_id", like=around)
-    scored = pairs.withColumn("similarity", similarity(F.col("embedding"), F.col("vector")))
-    order = [F.desc("similarity"), "note_id"]
-    best = top_ranked(_best_section(scored), ["query_id"], order, linked).drop("rank")
+    rows = lookup(corpus.vectors, adjacent, "note_id", like=corpus.sections)
+    around = exact.most_similar(QueryBatch(queries, corpus.dimension), rows, enough, _ONE_PER_NOTE)
+    others = around.where(~F.array_contains("seeds", F.col("note_id"))).select(*seeds.columns)
+    best = top_ranked(others, ["query_id"], [F.desc("similarity"), "note_id"], linked).drop("rank")
     return seeds.withColumn("origin", F.lit("hit")).unionByName(
         best.withColumn("origin", F.lit("linked"))
     )
 
 
-def _best_section(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("query_id", "note_id").agg(
-        F.min_by("section_id", F.struct(-F.col("similarity"), "section_id")).alias("section_id"),
-        F.max("similarity").alias("similarity"),
-    )
-
-
 def pack_context(hits: DataFrame, token_budget: int) -> DataFrame:
     """One text per request from its described hits: the best different chunks that fit in turn."""
     copies = Window.partitionBy("query_id", "raw_content").orderBy("rank")

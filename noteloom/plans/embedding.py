@@ -146,7 +146,7 @@ def hosted_model_embeddings(
     recipe = Recipe(BytePairTokenizer(spark, vocabulary), embedder=embedder)
     cut = sections.cut_sections(workspace.read(NOTES), recipe)
     cut = materialize(sections.measure_sections(cut, recipe.tokenizer, run_time))
-    asked = workspace.read(SEARCH_REQUESTS, missing_ok=True).drop("query_embedding")
+    asked = read_table(spark, data_dir, SEARCH_REQUESTS, missing_ok=True).drop("query_embedding")
 
     cache = VectorCache(spark, workspace.store_dir, embedder)
     cache.fill(cut.select("raw_content").union(asked.select("query_text")), texts_per_commit)

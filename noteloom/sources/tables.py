@@ -5,11 +5,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noteloom.scaling.sizes import input_bytes
 from noteloom.schemas import TableSpec
 from noteloom.sources.folders import Folder
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_WRITE_NAME = re.compile(rf"(\d{{10}})-({_SNAPSHOT}|{_CHANGES})(?:-\d+)?")
+_SNAPSHOT, _CHANGES, _ALL_CHANGES = "snapshot", "changes", "folded"
+_WRITE_NAME = re.compile(rf"\d{{10}}-({_SNAPSHOT}|{_CHANGES}|{_ALL_CHANGES})(-\d+)?")
+# A snapshot is rewritten only once the changes since have reached this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 class Table:
@@ -34,18 +37,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned DataFrame."""
-        writes = self._current_writes()
-        if len(writes) < 2 or not self.spec.key:
-            return self._scan(writes)
-        key = list(self.spec.key)
-        write_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-        changes = self._scan(writes[1:])
-        unchanged = self._scan(writes[:1]).join(changes.select(key).distinct(), key, "left_anti")
-        if len(writes) > 2:
-            changes = changes.withColumn("_write", write_name)
-            latest = changes.groupBy(key).agg(F.max("_write").alias("_write"))
-            changes = changes.join(latest, [*key, "_write"], "left_semi").drop("_write")
-        return unchanged.unionByName(changes).select(*self.spec.columns)
+        return self._merge(self._current_writes())
 
     def read_unmerged(self) -> DataFrame:
         """The rows of `read` and some that upserts have displaced. This needs no join."""
@@ -62,12 +54,11 @@ class Table:
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Let `rows` replace all rows with the same key, and return them as written.
 
-        A table without a key only grows. The cost is that of the changes, until enough of them
-        have piled up to be folded into a new snapshot.
+        A table without a key only grows. The cost is that of the changes, not that of the table.
         """
         written = self._write(rows, _CHANGES if batch_id is None else f"{_CHANGES}-{batch_id}")
         if self.spec.key and len(self._current_writes()) > self._compact_after:
-            self.replace(self.read())
+            self._compact()
         return written
 
     def clear(self, *, confirm: bool = False) -> int:
@@ -94,12 +85,35 @@ class Table:
         return self._folder.exists(f"{name}/_SUCCESS")
 
     def _current_writes(self) -> list[str]:
-        current = []
-        for name in filter(self._complete, reversed(self._all_writes())):
-            current.append(name)
-            if name.endswith(_SNAPSHOT):
-                break
-        return current[::-1]
+        current, folded = [], False
+        for name in reversed(self._all_writes()):
+            if (name.endswith(_SNAPSHOT) or not folded) and self._complete(name):
+                current.insert(0, name)
+                folded = name.endswith(_ALL_CHANGES)
+                if name.endswith(_SNAPSHOT):
+                    break
+        return current
+
+    def _merge(self, writes: list[str]) -> DataFrame:
+        """Each key's rows from the last of `writes` that has any."""
+        if len(writes) < 2 or not self.spec.key:
+            return self._scan(writes)
+        key, changes = list(self.spec.key), self._scan(writes[1:])
+        unchanged = self._scan(writes[:1]).join(changes.select(key).distinct(), key, "left_anti")
+        if len(writes) > 2:
+            write_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+            changes = changes.withColumn("_write", write_name)
+            latest = changes.groupBy(key).agg(F.max("_write").alias("_write"))
+            changes = changes.join(latest, [*key, "_write"], "left_semi").drop("_write")
+        return unchanged.unionByName(changes).select(*self.spec.columns)
+
+    def _compact(self) -> None:
+        base, *changes = self._current_writes()
+        few = input_bytes(self._scan(changes)) < _REWRITE_SHARE * input_bytes(self._scan([base]))
+        if few and base.endswith(_SNAPSHOT):
+            self._write(self._merge(changes), _ALL_CHANGES)
+        else:
+            self.replace(self.read())
 
     def _scan(self, writes: list[str]) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in writes]

@@ -5,12 +5,11 @@ don't report the change time. A vault has such files, so the tree is walked here
 """
 
 import os
+import stat
 from collections import deque
 from collections.abc import Iterator
 from itertools import islice
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
@@ -20,28 +19,13 @@ from noteloom.scaling.scratch import Iteration
 from noteloom.schemas import VAULT_FILES
 
 _NAMES_PER_TASK = 20_000
-_BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
-_ROWS_PER_BATCH = 10_000
+# Spark can't hold a value of 2 GB, so such a file is reported like an unreadable one.
+_LARGEST_FILE_BYTES = (2 << 30) - 2 * _BYTES_PER_BATCH
 
-
-class _Entry(NamedTuple):
-    """A name in a folder. Times are microseconds since the epoch."""
-
-    file_path: str
-    is_folder: bool = False
-    readable: bool = False
-    size: int = 0
-    changed: int | None = None
-    modified: int | None = None
-
-
-_ENTRY_DDL = (
-    "file_path string, is_folder boolean, readable boolean, size long, changed long, modified long"
-)
-_ENTRY_SCHEMA = pa.schema(
-    zip(_Entry._fields, [pa.string(), pa.bool_(), pa.bool_(), pa.int64(), pa.int64(), pa.int64()])
-)
+_INSTANT = pa.timestamp("us", "UTC")
+_FILE = pa.struct(zip(VAULT_FILES.columns, [pa.string(), pa.binary(), _INSTANT, _INSTANT]))
+_NAME = pa.struct({"file_path": pa.string(), "is_folder": pa.bool_()})
 
 
 class _MountedTree:
@@ -53,23 +37,20 @@ class _MountedTree:
     def exists(self) -> bool:
         return os.path.isdir(self.root)
 
-    def entries(self, folder: str) -> Iterator[_Entry]:
-        with os.scandir(os.path.join(self.root, folder)) as found:
-            for item in found:
-                name = os.fsencode(item.name).decode(errors="backslashreplace")
-                try:
-                    if not item.is_dir():
-                        stat = item.stat()
-                        times = stat.st_ctime_ns // 1000, stat.st_mtime_ns // 1000
-                        yield _Entry(folder + name, False, item.is_file(), stat.st_size, *times)
-                    elif not item.is_symlink():
-                        yield _Entry(f"{folder}{name}/", is_folder=True)
-                except OSError:
-                    yield _Entry(folder + name)
-
-    def read(self, file_path: str) -> bytes:
-        with open(os.path.join(self.root, file_path), "rb") as file:
-            return file.read()
+    def names(self, folder: str) -> Iterator[tuple[str, bool]]:
+        """Each name in a folder, and whether it is a folder itself."""
+        with os.scandir(os.path.join(self.root, folder)) as entries:
+            for entry in entries:
+                if not (entry.is_symlink() and os.path.isdir(entry)):
+                    name = os.fsencode(entry.name).decode(errors="backslashreplace")
+                    yield name, entry.is_dir(follow_symlinks=False)
+
+    def read(self, file_path: str) -> tuple[bytes, int, int]:
+        """A file's bytes, and its change and modification times in microseconds."""
+        status = os.stat(f"{self.root}/{file_path}")
+        _check_readable(stat.S_ISREG(status.st_mode), status.st_size)
+        with open(f"{self.root}/{file_path}", "rb") as file:
+            return file.read(), status.st_ctime_ns // 1000, status.st_mtime_ns // 1000
 
 
 class _RemoteTree:
@@ -82,18 +63,16 @@ class _RemoteTree:
     def exists(self) -> bool:
         return self.file_system.get_file_info(self.root).type == pyarrow.fs.FileType.Directory
 
-    def entries(self, folder: str) -> Iterator[_Entry]:
+    def names(self, folder: str) -> Iterator[tuple[str, bool]]:
         selector = pyarrow.fs.FileSelector(f"{self.root}/{folder}")
-        for item in self.file_system.get_file_info(selector):
-            if item.type == pyarrow.fs.FileType.Directory:
-                yield _Entry(f"{folder}{item.base_name}/", is_folder=True)
-            else:
-                time = item.mtime_ns // 1000
-                yield _Entry(folder + item.base_name, False, item.is_file, item.size, time, time)
+        for entry in self.file_system.get_file_info(selector):
+            yield entry.base_name, entry.type == pyarrow.fs.FileType.Directory
 
-    def read(self, file_path: str) -> bytes:
-        with self.file_system.open_input_file(f"{self.root}/{file_path}") as file:
-            return file.read()
+    def read(self, file_path: str) -> tuple[bytes, int, int]:
+        status = self.file_system.get_file_info(f"{self.root}/{file_path}")
+        _check_readable(status.is_file, status.size)
+        with self.file_system.open_input_file(status.path) as file:
+            return file.read(), status.mtime_ns // 1000, status.mtime_ns // 1000
 
 
 _Tree = _MountedTree | _RemoteTree
@@ -109,29 +88,26 @@ def scan_vault(
     aren't followed.
     """
     tree = _open_tree(root)
-    files, tasks = _list_files(spark, tree, suffix, names_per_task)
+    paths, count = _list_files(spark, tree, suffix, names_per_task)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            portions = np.cumsum(batch["size"]) // _BYTES_PER_BATCH
-            for portion in np.unique(portions):
-                part = batch.filter(portions == portion)
-                wanted = zip(part["file_path"].to_pylist(), part["readable"].to_pylist())
-                content = [_try_read(tree, path) if readable else None for path, readable in wanted]
-                yield part.append_column("content", pa.array(content, pa.binary()))
-
-    return (
-        files.repartition(tasks, "file_path")
-        .mapInArrow(read_files, f"{_ENTRY_DDL}, content binary")
-        .withColumn("file_created_at", F.timestamp_micros("changed"))
-        .withColumn("file_modified_at", F.timestamp_micros("modified"))
-        .select(*VAULT_FILES.columns)
-    )
+            files, held = [], 0
+            for path in batch["file_path"].to_pylist():
+                files.append(_try_read(tree, path))
+                held += len(files[-1][1] or b"")
+                if held >= _BYTES_PER_BATCH:
+                    yield _as_batch(files, _FILE)
+                    files, held = [], 0
+            yield _as_batch(files, _FILE)
+
+    tasks = max(spark.sparkContext.defaultParallelism, count // _NAMES_PER_TASK)
+    return paths.repartition(tasks, "file_path").mapInArrow(read_files, VAULT_FILES.ddl)
 
 
 def list_vault(spark: SparkSession, root: str) -> DataFrame:
     """The `file_path` of every file under `root`, and of each folder that can't be listed."""
-    return _list_files(spark, _open_tree(root), "", _NAMES_PER_TASK)[0].select("file_path")
+    return _list_files(spark, _open_tree(root), "", _NAMES_PER_TASK)[0]
 
 
 def _open_tree(root: str) -> _Tree:
@@ -141,17 +117,26 @@ def _open_tree(root: str) -> _Tree:
     return tree
 
 
-def _try_read(tree: _Tree, file_path: str) -> bytes | None:
+def _check_readable(is_plain_file: bool, size: int | None) -> None:
+    if not is_plain_file or size > _LARGEST_FILE_BYTES:
+        raise OSError("not a plain file of a size that a row can hold")
+
+
+def _try_read(tree: _Tree, file_path: str) -> tuple:
     try:
-        return tree.read(file_path)
+        return file_path, *tree.read(file_path)
     except OSError:
-        return None
+        return file_path, None, None, None
+
+
+def _as_batch(rows: list[tuple], fields: pa.StructType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, fields))
 
 
 def _list_files(
     spark: SparkSession, tree: _Tree, suffix: str, names_per_task: int
 ) -> tuple[DataFrame, int]:
-    """List the tree, and tell how many tasks should read it.
+    """The paths of the wanted files, and their number.
 
     A task stops descending once it has seen `names_per_task` names. The folders it leaves are
     shared out again, so one large subtree never stays with one task.
@@ -160,28 +145,28 @@ def _list_files(
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _walk(tree, batch["file_path"].to_pylist(), suffix, names_per_task)
-            while entries := [entry._asdict() for entry in islice(found, _ROWS_PER_BATCH)]:
-                yield pa.RecordBatch.from_pylist(entries, _ENTRY_SCHEMA)
+            while names := list(islice(found, _NAMES_PER_TASK)):
+                yield _as_batch(names, _NAME)
 
-    cores = spark.sparkContext.defaultParallelism
+    is_folder = F.col("is_folder")
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
-    files, work = None, 0.0
+    names, count = None, 0
     while True:
         step = Iteration()
         listed = step.advance(
-            folders.mapInArrow(list_folders, _ENTRY_DDL),
-            folders=F.count_if("is_folder"),
-            work=F.sum(F.col("size") / _BYTES_PER_TASK + 1 / _NAMES_PER_TASK),
+            folders.mapInArrow(list_folders, "file_path string, is_folder boolean"),
+            folders=F.count_if(is_folder),
+            files=F.count_if(~is_folder),
         )
-        files = listed if files is None else files.unionByName(listed)
-        work += step.measures["work"] or 0
+        names = listed if names is None else names.union(listed)
+        count += step.measures["files"]
         if not step.measures["folders"]:
-            return files.where(~F.col("is_folder")), max(cores, round(work))
-        tasks = min(step.measures["folders"], 4 * cores)
-        folders = listed.where("is_folder").select("file_path").repartition(tasks)
+            return names.where(~is_folder).select("file_path"), count
+        tasks = min(step.measures["folders"], 4 * spark.sparkContext.defaultParallelism)
+        folders = listed.where(is_folder).select("file_path").repartition(tasks)
 
 
-def _walk(tree: _Tree, folders: list[str], suffix: str, budget: int) -> Iterator[_Entry]:
+def _walk(tree: _Tree, folders: list[str], suffix: str, budget: int) -> Iterator[tuple[str, bool]]:
     """The wanted files in and below `folders`, and the subfolders beyond the budget of names."""
     pending = deque(folders)
     assigned = len(folders)
@@ -189,12 +174,14 @@ def _walk(tree: _Tree, folders: list[str], suffix: str, budget: int) -> Iterator
         folder = pending.popleft()
         assigned -= 1
         try:
-            for entry in tree.entries(folder):
+            for name, is_folder in tree.names(folder):
                 budget -= 1
-                if entry.is_folder and budget > 0:
-                    pending.append(entry.file_path)
-                elif entry.is_folder or entry.file_path.endswith(suffix):
-                    yield entry
+                if is_folder and budget > 0:
+                    pending.append(f"{folder}{name}/")
+                elif is_folder:
+                    yield f"{folder}{name}/", True
+                elif name.endswith(suffix):
+                    yield folder + name, False
         except OSError:
-            yield _Entry(folder or "/")
-    yield from (_Entry(folder, is_folder=True) for folder in pending)
+            yield folder or "/", False
+    yield from ((folder, True) for folder in pending)

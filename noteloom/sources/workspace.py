@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from noteloom.scaling.scratch import scratch_path
+from noteloom.scaling.scratch import materialize, scratch_path
 from noteloom.schemas import NOTES, REJECTS, RELATIONSHIPS, SECTIONS, VAULT_FILES, TableSpec
 from noteloom.sources.folders import Folder
 from noteloom.sources.tables import Table
@@ -54,8 +54,14 @@ class Workspace:
         return read_table(self.spark, self.data_dir, spec, missing_ok)
 
     def read_vault(self, vault_dir: str | None, suffix: str = ".md") -> DataFrame:
-        """The files under `vault_dir`, else the table `vault_files`. It must exist."""
-        return scan_vault(self.spark, vault_dir, suffix) if vault_dir else self.read(VAULT_FILES)
+        """The files under `vault_dir`, else the table `vault_files`. It must exist.
+
+        A folder is read once into a table. Files can change while a job runs, and a retried task
+        must see the same ones; Spark also needs their true size to plan joins.
+        """
+        if vault_dir:
+            return materialize(scan_vault(self.spark, vault_dir, suffix))
+        return self.read(VAULT_FILES)
 
     def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table of the store, and return the rows as written."""

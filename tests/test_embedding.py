@@ -1,4 +1,7 @@
+import json
 import os
+from dataclasses import replace
+from unittest.mock import Mock
 from urllib.error import HTTPError
 
 import numpy as np
@@ -7,13 +10,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from noteloom.functions.embedders import HashingEmbedder
+from noteloom.functions.hosted_embedder import HostedEmbedder
 from noteloom.functions.tokenizers import BytePairTokenizer
 from noteloom.operators.sections import Recipe
 from noteloom.plans import embedding
 from noteloom.schemas import NOTES, SCRATCH_SECTIONS, SEARCH_REQUESTS, SECTIONS, VAULT_FILES
 from noteloom.sources.workspace import Workspace
 from tests import by_hand, fakes
-from tests.support import assert_same_rows, load, minute, rows_of, tuples_of
+from tests.support import assert_same_rows, load, minute, rows_of, settings, tuples_of
 
 
 @pytest.fixture(scope="module")
@@ -143,6 +147,22 @@ def test_busy_endpoint_is_retried_and_then_skipped():
     assert np.isnan(fakes.hosted_model(1, errors=[500] * 6).embed(texts)).all()
 
 
+def test_endpoint_comes_from_settings_and_the_key_from_the_environment(spark, monkeypatch):
+    assert HostedEmbedder.from_settings(spark) is None
+    named = {"url": "https://example.invalid/embeddings", "model": "small"}
+    with settings(spark, {f"spark.noteloom.embedding.{key}": named[key] for key in named}):
+        model = HostedEmbedder.from_settings(spark)
+    # The key is made up for the test.
+    monkeypatch.setenv("EMBEDDING_API_KEY", "made-up")
+    send = Mock(return_value=b'{"data": []}')
+    replace(model, send=send).embed(pa.array(["text"]))
+
+    (request,) = send.call_args.args
+    assert (request.full_url, model.dimension) == (named["url"], 1536)
+    assert request.get_header("Authorization") == "Bearer made-up"
+    assert json.loads(request.data) == {"model": "small", "input": ["text"]}
+
+
 def test_wrong_key_stops_the_job():
     with pytest.raises(HTTPError):
         fakes.hosted_model(errors=[401]).embed(pa.array(["text"]))

@@ -3,14 +3,16 @@
 import math
 import re
 
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from noteloom.functions import front_matter, markdown, text, vectors
 from noteloom.functions.embedders import HashingEmbedder, embed
 from noteloom.functions.tokenizers import BytePairTokenizer, WordTokenizer
+from noteloom.functions.words import split_terms
 from tests import by_hand
 from tests.awkward import FRAGMENTS
 from tests.support import evaluate, vector
@@ -129,6 +131,17 @@ def test_white_space_is_the_same_in_spark_and_in_the_embedder(spark):
     assert embedded == [by_hand.hashed_vector(one) for one in texts]
 
 
+@FEW_BATCHES
+@given(notes=BATCHES)
+@example(notes=["", " "])
+@example(notes=["?!", "ΟΔΟΣ. İs x²"])
+def test_terms_are_the_same_in_spark_and_in_arrow(spark, notes):
+    found, lists = split_terms(pa.array(notes)), [[] for _ in notes]
+    for row, term in zip(found.rows, found.distinct.take(found.ids).to_pylist()):
+        lists[row].append(term)
+    assert lists == evaluate(spark, text.terms, notes)
+
+
 def test_wordless_text_has_no_vector(spark):
     check(spark, lambda one: embed(one, HashingEmbedder(8)), {None: None, "": None, "\xa0\n": None})
 

@@ -1,4 +1,5 @@
 import os
+from itertools import chain
 from pathlib import Path
 
 import pytest
@@ -38,6 +39,7 @@ def vault(tmp_path: Path) -> Path:
 
 def test_scan_misses_no_note_and_reports_bad_files(spark, vault, tables):
     (vault / "broken.md").symlink_to(vault / "nothing")
+    os.mkfifo(vault / "pipe.md")
     (vault / "loop").symlink_to(vault)
     os.utime(vault / "empty.md", (0, minute(5).timestamp()))
     scanned = vault_scan(spark, str(vault), store_dir=tables.store)
@@ -56,6 +58,7 @@ def test_scan_misses_no_note_and_reports_bad_files(spark, vault, tables):
         ("broken.md", "unreadable"),
         ("latin.md", "bad_utf8"),
         ("nul.md", "nul"),
+        ("pipe.md", "unreadable"),
     ]
 
 
@@ -71,16 +74,20 @@ def test_an_empty_vault_has_no_files_and_a_missing_one_is_an_error(spark, tmp_pa
         scan_vault(spark, str(tmp_path / "gone"))
 
 
-def test_upserts_replace_all_rows_of_a_key_through_compaction(spark, tables):
+@pytest.mark.parametrize("first_rows, rewritten", [(0, True), (20_000, False)])
+def test_upserts_replace_all_rows_of_a_key_through_compaction(spark, tables, first_rows, rewritten):
     table = Table(spark, tables.store, PAIRS, compact_after=3)
     assert not table.exists() and table.read().isEmpty()
-    expected = {}
+    first = [("a", -1), *((str(number), number) for number in range(first_rows))]
+    table.replace(spark.createDataFrame(first, PAIRS.ddl))
+    snapshot, expected = table.snapshot_path(), {row[0]: [row] for row in first}
     for step, keys in enumerate(["aab", "bc", "cc", "a", "d"]):
         rows = [(key, step) for key in keys]
         table.upsert(spark.createDataFrame(rows, PAIRS.ddl), batch_id=step)
         expected.update({key: [row for row in rows if row[0] == key] for key in keys})
-        assert tuples_of(table.read()) == sorted(sum(expected.values(), []))
+        assert tuples_of(table.read()) == sorted(chain.from_iterable(expected.values()))
     assert table.has_batch(0) and not table.has_batch(5)
+    assert (table.snapshot_path() != snapshot) == rewritten
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tables):
