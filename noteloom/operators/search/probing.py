@@ -126,8 +126,8 @@ def similar_notes(
     with the very same vector only the first few can be anyone's neighbour, and only those are
     searched.
     """
-    vector = F.col("embedding").cast("array<float>")
-    items = among.select(F.col("note_id").alias("item_id"), vector.alias("embedding"))
+    vector = F.col("embedding")
+    items = among.select(F.col("note_id").alias("item_id"), vector)
     centres = train_centres(items, items.count(), dimension)
     first_copies = top_ranked(items, ["embedding"], ["item_id"], count + 1).drop("rank")
     entries = materialize(first_copies.withColumn("cell", assign_cell(vector, centres)))

@@ -1,5 +1,7 @@
 """Jobs that select, show and summarise the stored notes."""
 
+import random
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +64,10 @@ def note_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_notes(
-    spark: SparkSession, data_dir: str, *, size: int = 25, seed: int = 42
+    spark: SparkSession, data_dir: str, *, size: int = 25, seed: int | None = 42
 ) -> DataFrame:
-    """Draw a uniform sample of notes, which is the same for the same seed."""
+    """Draw a uniform sample of notes, which is the same for the same seed and new for None."""
+    seed = random.getrandbits(63) if seed is None else seed
     drawn = selection.draw_sample(read_table(spark, data_dir, NOTES), size, seed)
     return drawn.select("draw", F.col("id").alias("note_id"), "file_path", "title", "content")
 

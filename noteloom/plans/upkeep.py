@@ -42,9 +42,9 @@ def apply_section_updates(
     updated = maintenance.apply_updates(
         sections, accepted(checked), "section_id", ["raw_content", "embedding"], run_time
     )
-    return workspace.write(SECTIONS, updated.drop("new_raw_content")).select(
-        F.col("id").alias("section_id"), "raw_content", "new_embedding", *_UPDATE_RECORD
-    )
+    rows = updated.drop("new_raw_content")
+    written = workspace.write_edits(SECTIONS, rows, F.col("updates_applied") > 0, checked)
+    return written.selectExpr("id AS section_id", "raw_content", "new_embedding", *_UPDATE_RECORD)
 
 
 def apply_link_updates(
@@ -63,7 +63,8 @@ def apply_link_updates(
     updated = maintenance.apply_updates(
         edges, accepted(checked), "relationship_id", edited, run_time
     )
-    written = workspace.write(RELATIONSHIPS, updated.select(*edges.columns, "updates_applied"))
+    rows = updated.select(*edges.columns, "updates_applied")
+    written = workspace.write_edits(RELATIONSHIPS, rows, F.col("updates_applied") > 0, checked)
     return written.select(F.col("id").alias("relationship_id"), *edited, *_UPDATE_RECORD)
 
 

@@ -1,8 +1,9 @@
 """Where a job finds its tables and where it puts what it writes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from noteloom.scaling.scratch import materialize, scratch_path
+from noteloom.scaling.sizes import fits_broadcast
 from noteloom.schemas import NOTES, REJECTS, RELATIONSHIPS, SECTIONS, VAULT_FILES, TableSpec
 from noteloom.sources.folders import Folder
 from noteloom.sources.tables import Table
@@ -67,6 +68,19 @@ class Workspace:
         """Replace a table of the store, and return the rows as written."""
         return self.table(spec).replace(rows)
 
+    def write_edits(
+        self, spec: TableSpec, rows: DataFrame, edited: Column, edits: DataFrame
+    ) -> DataFrame:
+        """As `write`, for rows that differ from the table only where `edits` have `edited` them.
+
+        If the edits are few and the table is in the store, only the edited rows are written.
+        """
+        table = self.table(spec)
+        if not (table.exists() and fits_broadcast(edits)):
+            return table.replace(rows)
+        table.upsert(rows.where(edited))
+        return rows
+
     def rejects(self, stage: str) -> Table:
         """The items that the latest run of a stage skipped, with the reasons."""
         return self.table(REJECTS._replace(name=f"{stage}_rejects"))

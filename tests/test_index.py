@@ -100,6 +100,7 @@ def test_updates_and_deletions_can_be_applied_twice(spark, data_dir, tables):
     assert_same_rows(*states)
 
 
+@pytest.mark.parametrize("data_dir", ["large", "awkward"], indirect=True)
 def test_related_notes(spark, data_dir):
     vectors, graph = by_hand.note_vectors(data_dir), by_hand.link_graph(data_dir)
     rows = tuples_of(indexing.related_notes_approx(spark, data_dir))
