@@ -8,6 +8,8 @@ from noteloom.functions.arrays import bind
 NOTE_SUFFIX = ".md"
 ROOT_LABEL = "(root)"
 
+# The start of a folder filter, up to its first wildcard or backslash.
+FOLDER_LITERAL = r"^[^%_\\]*"
 # In a folder filter a backslash may precede any character. Spark's LIKE allows it only before
 # a wildcard or another backslash, so it is dropped elsewhere.
 NEEDLESS_ESCAPE = r"(?s)(\\[\\%_])|\\(.)"

@@ -18,7 +18,9 @@ def trim(text: Column) -> Column:
 
 def has_words(text: Column) -> Column:
     """False for text that is null, empty or all white space."""
-    return F.coalesce(text.rlike(f"(?U){NON_SPACE}"), F.lit(False))
+    # A pattern would copy the whole text first, which a visible first character makes needless.
+    starts_visibly = F.ascii(text).between(ord("!"), ord("~"))
+    return F.coalesce(starts_visibly | text.rlike(f"(?U){NON_SPACE}"), F.lit(False))
 
 
 def ends_in_space(text: Column) -> Column:

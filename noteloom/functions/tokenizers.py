@@ -56,17 +56,18 @@ class WordTokenizer:
     def chunks(self, text: Column, target: int) -> Column:
         _check_target(target)
 
-        def width(total: Column) -> Column:
-            widened = F.floor(total / F.greatest(F.floor(total / target), F.lit(1)))
-            return F.when(total % target < SHORT_TAIL_SHARE * target, widened).otherwise(target)
+        def cut(total: Column) -> Column:
+            widened = F.floor(total / F.floor(total / target))
+            width = F.when(total % target < SHORT_TAIL_SHARE * target, widened).otherwise(target)
+            window = F.format_string(f"(?U)(?:{self._TOKEN}){{1,%d}}+", width)
+            windows = F.regexp_extract_all(text, window, 0)
+            return F.when(total > target, windows).otherwise(F.array(text))
 
-        repeats = bind(self.count(text), width).cast("string")
-        window = F.concat(F.lit(f"(?U)(?:{self._TOKEN}){{1,"), repeats, F.lit("}+"))
         return (
             F.when(text.isNull() | (text == ""), F.array().cast("array<string>"))
             # Too short to have more tokens than the target, so there is no need to count them.
             .when(F.octet_length(text) < 2 * target, F.array(text))
-            .otherwise(F.regexp_extract_all(text, window, 0))
+            .otherwise(bind(self.count(text), cut))
         )
 
 

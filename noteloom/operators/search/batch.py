@@ -5,16 +5,20 @@ queries that is checked to be small is broadcast, and the rows are scanned where
 larger batch is cut into blocks and the rows into shards, and each tile of the two is one group.
 """
 
+import re
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from noteloom.functions.matrices import round_scores
+from noteloom.functions.paths import FOLDER_LITERAL
 from noteloom.operators.search import kernels
 from noteloom.operators.search.kernels import Picks, Ranking
 from noteloom.scaling import sizes
@@ -24,10 +28,12 @@ from noteloom.scaling.skew import lookup, top_ranked
 BY_SIMILARITY = Ranking()
 
 _Kernel = Callable[[pa.Table, pa.Table, Ranking], Iterator[Picks]]
+# The columns that scoring consumes. All others are passed on with the picks.
 _QUERY_INPUTS = ("vector", "terms", "folder_path", "cells", "threshold")
 _ROW_INPUTS = ("embedding", "text", "note_path", "cell")
 _BYTES_BESIDE_VECTOR = 128
 _BYTES_PER_HIT = 128
+_MAX_FOLDER_FILTERS = 32
 
 
 class QueryBatch:
@@ -96,6 +102,8 @@ class QueryBatch:
 
         if "folder_path" not in self.queries.columns:
             rows = rows.drop("note_path")
+        elif self._local is not None:
+            rows = self._in_asked_folders(rows)
         if self._local is not None:
             return self._scan(rows, pick, schema)
 
@@ -116,36 +124,44 @@ class QueryBatch:
 
         return rows.mapInArrow(scan, schema)
 
+    def _in_asked_folders(self, rows: DataFrame) -> DataFrame:
+        """If all queries stay within a few folders, filter by those, which reaches the scan."""
+        folders = pc.unique(self._local["folder_path"]).to_pylist()
+        heads = {re.match(FOLDER_LITERAL, folder or "")[0] for folder in folders}
+        if "" in heads or len(heads) > _MAX_FOLDER_FILTERS:
+            return rows
+        starts = [F.col("note_path").startswith(head) for head in sorted(heads)]
+        return rows.where(reduce(or_, starts, F.lit(False)))
+
     def _tiles(self, rows: DataFrame) -> PandasCogroupedOps:
-        """Group both sides by tile. Each cell is cut by its own size, so hot cells are split."""
-        if "cells" in self.queries.columns:
-            queries = materialize(self.queries).withColumn("cell", F.explode("cells")).drop("cells")
-        else:
-            queries, rows = (side.withColumn("cell", F.lit(0)) for side in (self.queries, rows))
+        """Group both sides by tile, so that each query meets each row of its cells once."""
 
-        def cuts(side: DataFrame, name: str) -> DataFrame:
-            return side.groupBy("cell").agg(F.ceil(F.count("*") / self._block_rows).alias(name))
+        def grouped(side: DataFrame, keys: list[str], hashed: str, repeated: str) -> GroupedData:
+            one = F.pmod(F.xxhash64(*keys), F.col(f"{hashed}s"))
+            each = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{repeated}s") - 1))
+            placed = side.withColumn(hashed, one).withColumn(repeated, each)
+            return placed.drop("blocks", "shards").groupBy("cell", "block", "shard")
 
-        def one_of(count: str, *keys: str) -> Column:
-            return F.pmod(F.xxhash64(*keys), F.col(count))
+        row_keys = [column for column in rows.columns if column not in _ROW_INPUTS]
+        queries, rows = self._with_grid(rows)
+        blocks = grouped(queries, ["query_id"], hashed="block", repeated="shard")
+        return blocks.cogroup(grouped(rows, row_keys, hashed="shard", repeated="block"))
 
-        def each_of(count: str) -> Column:
-            return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    def _with_grid(self, rows: DataFrame) -> list[DataFrame]:
+        """Queries and rows with their `cell` and its numbers of `blocks` and `shards`.
 
-        grid = materialize(cuts(queries, "blocks").join(cuts(rows, "shards"), "cell"))
-        row_keys = [column for column in rows.columns if column not in _ROW_INPUTS]
-        left = lookup(queries, grid, "cell").select(
-            *queries.columns,
-            one_of("blocks", "query_id").alias("block"),
-            each_of("shards").alias("shard"),
-        )
-        right = lookup(rows, grid, "cell").select(
-            *rows.columns,
-            each_of("blocks").alias("block"),
-            one_of("shards", *row_keys).alias("shard"),
-        )
-        tile = ("cell", "block", "shard")
-        return left.groupBy(*tile).cogroup(right.groupBy(*tile))
+        Each cell is cut by its own size, so hot cells are split. An exact search has one cell.
+        """
+        if "cells" not in self.queries.columns:
+            sides = [self.queries, rows]
+            blocks, shards = (F.lit(1 + side.count() // self._block_rows) for side in sides)
+            one_cell = {"cell": F.lit(0), "blocks": blocks, "shards": shards}
+            return [side.withColumns(one_cell) for side in sides]
+        probes = materialize(self.queries).withColumn("cell", F.explode("cells")).drop("cells")
+        cuts = F.ceil(F.count("*") / self._block_rows)
+        blocks = probes.groupBy("cell").agg(cuts.alias("blocks"))
+        grid = materialize(blocks.join(rows.groupBy("cell").agg(cuts.alias("shards")), "cell"))
+        return [lookup(side, grid, "cell") for side in (probes, rows)]
 
 
 def _regroup(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

@@ -65,11 +65,11 @@ class Corpus:
     carried: tuple[str, ...] = ()
     """Small columns of the sections that go through scoring along with the vectors."""
 
-    @property
-    def all_vectors(self) -> DataFrame:
+    def all_vectors(self, *columns: str) -> DataFrame:
         """Only what scoring needs. Texts are fetched afterwards, for the hits alone."""
         usable = self.sections.where(is_usable(F.col("embedding"), self.dimension))
-        return usable.selectExpr("id AS section_id", "note_id", "embedding", *self.carried)
+        named = usable.withColumnRenamed("id", "section_id")
+        return named.select("section_id", "note_id", "embedding", *self.carried, *columns)
 
     @cached_property
     def vectors(self) -> DataFrame:
@@ -79,19 +79,40 @@ class Corpus:
         alone, so that the vectors need not be shuffled.
         """
         if self.notes is None:
-            return self.all_vectors
+            return self.all_vectors()
         existing = self.notes.selectExpr("id AS note_id")
         if fits_broadcast(existing):
-            return self.all_vectors.join(existing, "note_id", "left_semi")
+            return self.all_vectors().join(existing, "note_id", "left_semi")
         owners = self.sections.select("note_id").distinct()
         lost = owners.join(existing, "note_id", "left_anti")
-        return not_among(self.all_vectors, "note_id", materialize(lost), like=self.sections)
+        return not_among(self.all_vectors(), "note_id", materialize(lost), like=self.sections)
 
     @cached_property
     def filed_vectors(self) -> DataFrame:
-        """Those of existing notes with their `note_path`, for searches inside folders."""
+        """Those of existing notes with their `note_path`, for searches inside folders.
+
+        Sections that were stored with their paths need no shuffle either: the few paths that are
+        no longer right are found without the vectors. Other sections are joined to the notes.
+        """
         paths = self.notes.selectExpr("id AS note_id", "file_path AS note_path")
-        return lookup(self.all_vectors, paths, "note_id", like=self.sections)
+        if fits_broadcast(paths) or not self._stores_paths():
+            return lookup(self.all_vectors(), paths, "note_id", like=self.sections)
+        corrections = materialize(
+            self.sections.selectExpr("note_id", "note_path AS stored")
+            .distinct()
+            .join(paths, "note_id", "left")
+            .where(F.col("note_path").isNull() | ~F.col("note_path").eqNullSafe(F.col("stored")))
+            .select("note_id", F.struct("note_path").alias("now"))
+            .distinct()
+        )
+        path = F.when(F.col("now").isNull(), F.col("note_path")).otherwise(F.col("now.note_path"))
+        rows = lookup(self.all_vectors("note_path"), corrections, "note_id", "left", self.sections)
+        return rows.withColumn("note_path", path).drop("now").dropna(subset="note_path")
+
+    def _stores_paths(self) -> bool:
+        """A guess from one row, which only chooses the plan."""
+        first = self.sections.limit(1)
+        return "note_path" in first.columns and not first.dropna(subset="note_path").isEmpty()
 
     def describe(self, batch: QueryBatch, hits: DataFrame) -> DataFrame:
         """Add the stored columns of each hit's section and note."""
@@ -100,7 +121,7 @@ class Corpus:
                 "id AS note_id", "title AS note_title", "file_path AS note_path"
             )
             hits = batch.attach(hits, notes, "note_id")
-        sections = self.sections.drop("note_id", "embedding").withColumnsRenamed(
+        sections = self.sections.drop("note_id", "note_path", "embedding").withColumnsRenamed(
             {"id": "section_id", "type": "section_type"}
         )
         return batch.attach(hits, sections, "section_id")

@@ -25,6 +25,7 @@ from noteloom.functions.matrices import (
     to_matrix,
     unit_rows,
 )
+from noteloom.functions.paths import FOLDER_LITERAL
 
 _LOWEST_SCORE = np.finfo(np.float64).min
 _LIKE_PART = re.compile(r"\\?.", re.DOTALL)
@@ -173,7 +174,7 @@ def _codes(values: pa.ChunkedArray) -> np.ndarray:
 
 def _in_folder(paths: pa.ChunkedArray, folder: str) -> np.ndarray:
     """Which paths match the LIKE pattern of `folder` and a trailing '%'."""
-    if not set(folder) & set("%_\\"):
+    if re.fullmatch(FOLDER_LITERAL, folder):
         return np.asarray(pc.starts_with(paths, folder))
     parts = _LIKE_PART.findall(folder + "%")
     pattern = "".join(_WILDCARDS.get(part) or f"\\x{{{ord(part[-1]):x}}}" for part in parts)

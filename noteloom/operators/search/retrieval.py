@@ -60,7 +60,7 @@ def best_per_filter(
 ) -> DataFrame:
     """For each request and property filter, the best sections of the notes that it selects."""
     members = materialize(selection.by_property(corpus.notes, filters).drop("file_path"))
-    rows = lookup(corpus.all_vectors, members, "note_id", like=corpus.sections)
+    rows = lookup(corpus.all_vectors(), members, "note_id", like=corpus.sections)
     batch = exact.batch_of(requests, corpus.dimension, F.lit(count).alias("limit"))
     return exact.most_similar(batch, rows, count, Ranking(per=("filter_id",)))
 

@@ -69,11 +69,15 @@ def mark_missing_vectors(sections: DataFrame) -> DataFrame:
     return sections.withColumn(REASON, F.coalesce(REASON, no_vector))
 
 
+def with_note_path(notes: DataFrame) -> DataFrame:
+    return notes.withColumn("note_path", F.col("file_path"))
+
+
 def build_sections(
-    notes: DataFrame, run_time: datetime, recipe: Recipe = DEFAULT_RECIPE, *carried: str
+    notes: DataFrame, run_time: datetime, recipe: Recipe = DEFAULT_RECIPE
 ) -> DataFrame:
     """The rows of the section table for `notes`. Sections that get no vector are marked."""
-    cut = cut_sections(notes, recipe, *carried)
+    cut = cut_sections(with_note_path(notes), recipe, "note_path")
     embedded = cut.withColumn("embedding", embed(F.col("raw_content"), recipe.embedder))
     return mark_missing_vectors(measure_sections(embedded, recipe.tokenizer, run_time))
 

@@ -40,7 +40,7 @@ def in_folders(rows: DataFrame, folders: DataFrame, path: str = "file_path") ->
     character literal, no separator is added, and a null folder matches every path.
     """
     folder, path = F.coalesce("folder_path", F.lit("")), F.col(path)
-    literal = F.regexp_extract(folder, r"^[^%_\\]*", 0)
+    literal = F.regexp_extract(folder, paths.FOLDER_LITERAL, 0)
     anchored = folders.withColumns(
         {
             "anchor": F.left(literal, F.array_max(_prefix_lengths_within(literal))),

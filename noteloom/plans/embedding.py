@@ -85,10 +85,10 @@ def scratch_embeddings(
     notes = workspace.read(NOTES, missing_ok=True)
     files = sections.loose_files(workspace.read_vault(vault_dir, suffix=""), notes)
     report(workspace, files, "scratch_read", "file_path")
-    built = sections.build_sections(accepted(files), run_time, recipe, "file_path")
+    built = sections.build_sections(accepted(files), run_time, recipe)
     with good_rows(workspace, built, "scratch_embed", sections.section_key()) as rows:
         written = workspace.write(SCRATCH_SECTIONS, rows)
-    return written.select("file_path", *_TEXT, *_SIZES, "embedding")
+    return written.select(F.col("note_path").alias("file_path"), *_TEXT, *_SIZES, "embedding")
 
 
 def embeddings_clear(
@@ -144,7 +144,7 @@ def hosted_model_embeddings(
     embedder = embedder or HostedEmbedder.from_settings(spark) or _offline_model()
     workspace = Workspace(spark, data_dir, store_dir)
     recipe = Recipe(BytePairTokenizer(spark, vocabulary), embedder=embedder)
-    cut = sections.cut_sections(workspace.read(NOTES), recipe)
+    cut = sections.cut_sections(sections.with_note_path(workspace.read(NOTES)), recipe, "note_path")
     cut = materialize(sections.measure_sections(cut, recipe.tokenizer, run_time))
     asked = read_table(spark, data_dir, SEARCH_REQUESTS, missing_ok=True).drop("query_embedding")
 

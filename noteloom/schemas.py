@@ -79,6 +79,8 @@ SECTIONS = TableSpec(
         "token_count": "int",
         "created_at": "timestamp",
         "updated_at": "timestamp",
+        # Where the note lay when it was embedded. It is optional, and spares searches a shuffle.
+        "note_path": "string",
     },
     key=("id",),
 )

@@ -90,7 +90,7 @@ def write_awkward_tables(tables: Tables, seed: int = 7) -> str:
     tables.put(schemas.VAULT_FILES, files)
     tables.put(schemas.NOTES, notes)
     tables.put(schemas.RELATIONSHIPS, [_edge(dice, i, any_ids) for i in range(400)])
-    tables.put(schemas.SECTIONS, [_section(dice, i, any_ids) for i in range(400)])
+    tables.put(schemas.SECTIONS, [_section(dice, i, any_ids, paths) for i in range(400)])
     tables.put(schemas.SEARCH_REQUESTS, [_search(dice, i) for i in range(150)])
     tables.put(schemas.SAVED_FILTERS, [_filter(dice, i, paths) for i in range(120)])
     texts = [dice.file() for _ in range(12)]
@@ -135,10 +135,13 @@ def _edge(dice: _Dice, number: int, note_ids: list) -> dict:
     }
 
 
-def _section(dice: _Dice, number: int, note_ids: list) -> dict:
+def _section(dice: _Dice, number: int, note_ids: list, paths: list) -> dict:
+    note_id = dice.skewed(note_ids[5:])
+    right_path = paths[note_ids.index(note_id)]
     return {
         "id": f"row-{number}",
-        "note_id": dice.skewed(note_ids[5:]),
+        "note_id": note_id,
+        "note_path": {7: None, 8: "Work/outdated.md"}.get(number % 20, right_path),
         "type": dice.choice(["content", "content", "title", "TITLE", "key points", ""]),
         "raw_content": dice.text()[: dice.choice([5, 300, 301, 2000])],
         "embedding": dice.vector(),

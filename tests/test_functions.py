@@ -5,7 +5,7 @@ import re
 
 import pyarrow as pa
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -33,7 +33,9 @@ WINDOW_SIZES = {
 NOTES = st.lists(st.sampled_from(FRAGMENTS), min_size=5, max_size=40).map("".join)
 BATCHES = st.lists(NOTES, min_size=40, max_size=60)
 TELLING_BYTES = st.sampled_from(list(b"a\r\n\x80\x9f\xa0\xbf\xc0\xc3\xe0\xed\xf0\xf4"))
-FEW_BATCHES = settings(max_examples=8, deadline=None, derandomize=True, database=None)
+FEW_BATCHES = settings(
+    max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
 
 
 def check(spark, expression, cases: dict) -> None:
