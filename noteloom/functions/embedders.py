@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from noteloom.functions.matrices import to_vectors, unit_rows
 from noteloom.functions.text import has_words
-from noteloom.functions.words import split_words
+from noteloom.functions.words import portions, split_words
 from noteloom.schemas import DIMENSION
 
 
@@ -32,7 +32,7 @@ def embed(text: Column, embedder: Embedder) -> Column:
         vectors = np.full((len(texts), embedder.dimension), np.nan, dtype=np.float32)
         present = np.asarray(texts.is_valid())
         if present.any():
-            vectors[present] = embedder.embed(texts.drop_null())
+            vectors[present] = np.concatenate([*map(embedder.embed, portions(texts.drop_null()))])
         return to_vectors(vectors, missing=~np.isfinite(vectors).all(axis=1))
 
     # The flag keeps Spark from calling the model again for a filter on the result.

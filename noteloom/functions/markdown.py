@@ -18,8 +18,9 @@ from noteloom.functions.text import SPACE, trim
 
 # The Markdown syntax that is recognised. Under Java's flag (?d) only LF ends a line.
 TITLE = rf"(?mdU)^#{SPACE}+(.+)$"
-FRONT_MATTER = rf"(?msdU)^---{SPACE}*\n(.*?)\n---"
 HEADING = re.compile(r"(?m)^#{1,6}\s*(.+)$")
+# The lookahead only makes a block that is never closed fail at once, however many lines are blank.
+FRONT_MATTER = rf"(?msdU)^---(?=.*?\n---){SPACE}*\n(.*?)\n---"
 # The groups are the title before any alias or anchor, and the closing brackets. A link that is
 # never closed matches too, so that the text after it is scanned only once.
 LINK = re.compile(r"\[\[(?!\])([^\]|#]*)[^\]]*(\]\])?")

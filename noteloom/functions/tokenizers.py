@@ -7,10 +7,12 @@ the target; what doesn't divide evenly still makes a tiny last window.
 
 import base64
 import os
+from itertools import batched
 from pathlib import Path
 from typing import Protocol
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ DEFAULT_SPLIT_PATTERN = (
 )
 
 _MAX_VOCABULARY_BYTES = 64 << 20
+# tiktoken's own splitter crashes on a run of a million spaces, so longer texts are split here.
+_LONGEST_SAFE_TEXT = 500_000
 _WINDOWS = pa.list_(pa.struct([("window_tokens", pa.int32()), ("raw_content", pa.string())]))
 
 
@@ -87,17 +91,12 @@ class BytePairTokenizer:
         file = _vocabulary_file(vocabulary)
         fields = file.read_bytes().split()
         ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        encoding = tiktoken.Encoding(
-            file.name, pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={}
-        )
-        self._encoding = spark.sparkContext.broadcast(encoding)
+        self._split_pattern = split_pattern
+        self._shared = spark.sparkContext.broadcast((_encoding(ranks, split_pattern), ranks))
 
     def count(self, text: Column) -> Column:
-        shared = self._encoding
-
         def count_batch(texts: pa.Array) -> pa.Array:
-            encode = shared.value.encode_ordinary
-            return pa.array([len(encode(one or "")) for one in texts.to_pylist()], pa.int32())
+            return pa.array([len(self._encode(one or "")) for one in texts.to_pylist()], pa.int32())
 
         return F.arrow_udf(count_batch, "int")(text)
 
@@ -110,23 +109,34 @@ class BytePairTokenizer:
         A cut inside a character leaves U+FFFD on both sides.
         """
         _check_target(target)
-        shared = self._encoding
-
-        def cut(one: str | None) -> list[tuple[int, str]]:
-            tokens = shared.value.encode_ordinary(one or "")
-            full, tail = divmod(len(tokens), target)
-            width = len(tokens) // full if full and tail < SHORT_TAIL_SHARE * target else target
-            if len(tokens) <= width:
-                return [(len(tokens), one)] if one else []
-            windows = (tokens[start : start + width] for start in range(0, len(tokens), width))
-            return [(len(window), shared.value.decode(window)) for window in windows]
 
         def cut_batch(texts: pa.Array) -> pa.Array:
-            return pa.array([cut(one) for one in texts.to_pylist()], _WINDOWS)
+            return pa.array([self._cut(one or "", target) for one in texts.to_pylist()], _WINDOWS)
 
         # The flag keeps Spark from cutting each text again for a filter on the result.
         return F.arrow_udf(cut_batch, from_arrow_type(_WINDOWS)).asNondeterministic()(text)
 
+    def _cut(self, text: str, target: int) -> list[tuple[int, str]]:
+        tokens = self._encode(text)
+        if len(tokens) <= target:
+            return [(len(tokens), text)] if text else []
+        full, tail = divmod(len(tokens), target)
+        width = len(tokens) // full if tail < SHORT_TAIL_SHARE * target else target
+        encoding, _ = self._shared.value
+        return [(len(window), encoding.decode(window)) for window in batched(tokens, width)]
+
+    def _encode(self, text: str) -> list[int]:
+        encoding, ranks = self._shared.value
+        if len(text) < _LONGEST_SAFE_TEXT:
+            return encoding.encode_ordinary(text)
+        merge = _encoding(ranks, "(?s).+").encode_ordinary
+        pieces = regex.finditer(self._split_pattern, text)
+        return [token for piece in pieces for token in merge(piece[0])]
+
+
+def _encoding(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
 
 def _vocabulary_file(vocabulary: str) -> Path:
     file = Path(vocabulary)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _BETWEEN_TERMS = r"[^\pL\pM\pN]+"
+_BYTES_AT_A_TIME = 16 << 20
 
 
 class Occurrences(NamedTuple):
@@ -27,6 +28,12 @@ class Occurrences(NamedTuple):
         return *np.divmod(pairs, height), counts
 
 
+def portions(texts: pa.StringArray) -> list[pa.StringArray]:
+    """Cut a batch of long texts into a few, since splitting takes several times their size."""
+    step = max(1, len(texts) * _BYTES_AT_A_TIME // max(texts.nbytes, 1))
+    return [texts[start : start + step] for start in range(0, len(texts), step)]
+
+
 def _pieces(lists: pa.ListArray) -> Occurrences:
     pieces = lists.flatten()
     filled = pc.not_equal(pieces, "")

@@ -178,7 +178,13 @@ def neighbors(relationships: DataFrame, note_ids: DataFrame) -> DataFrame:
 
 def draw_sample(notes: DataFrame, size: int, seed: int) -> DataFrame:
     """A uniform sample without replacement, numbered by `draw`. It depends only on ids and seed."""
-    order = [F.md5(F.concat(F.lit(str(seed)), "id")), F.col("id")]
+    lot = F.md5(F.concat(F.lit(str(seed)), "id")).alias("lot")
     # Only ids compete, so the texts of the losers are never shuffled.
-    drawn = notes.select("id").orderBy(*order).limit(size)
-    return notes.join(drawn.withColumn("draw", F.row_number().over(Window.orderBy(*order))), "id")
+    drawn = (
+        notes.select(lot, "id")
+        .orderBy("lot", "id")
+        .limit(size)
+        .agg(F.sort_array(F.collect_list(F.struct("lot", "id"))).alias("lots"))
+        .select(F.posexplode("lots.id").alias("index", "id"))
+    )
+    return notes.join(drawn, "id").withColumn("draw", F.col("index") + 1).drop("index")

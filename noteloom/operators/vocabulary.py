@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noteloom.functions.words import split_terms
+from noteloom.functions.words import portions, split_terms
 
 WHOLE_CORPUS = ""
 """The row with this non-term counts all texts and all occurrences."""
@@ -17,12 +17,12 @@ def term_counts(texts: DataFrame) -> DataFrame:
     """Per `term` in the one non-null column of `texts`, its `texts` and `occurrences`."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms = split_terms(batch[0])
+        for portion in (portion for batch in batches for portion in portions(batch[0])):
+            terms = split_terms(portion)
             yield pa.record_batch(
                 {
                     "term": pa.concat_arrays([terms.distinct, pa.array([WHOLE_CORPUS])]),
-                    "texts": np.append(np.bincount(terms.count()[0]), len(batch)),
+                    "texts": np.append(np.bincount(terms.count()[0]), len(portion)),
                     "occurrences": np.append(np.bincount(terms.ids), len(terms.ids)),
                 }
             )

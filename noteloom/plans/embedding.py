@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noteloom.functions.embedders import Embedder, HashingEmbedder
+from noteloom.functions.embedders import Embedder, HashingEmbedder, embed
 from noteloom.functions.hosted_embedder import HOSTED_DIMENSION, HostedEmbedder
 from noteloom.functions.tokenizers import CHUNK_TOKENS, DEFAULT_VOCABULARY, BytePairTokenizer
 from noteloom.operators import sections, vector_sums
@@ -16,6 +16,7 @@ from noteloom.operators.sections import DEFAULT_RECIPE, Recipe
 from noteloom.operators.vector_cache import VectorCache
 from noteloom.plans.common import RUN_TIME, good_rows, report
 from noteloom.scaling.scratch import materialize
+from noteloom.scaling.sizes import spread
 from noteloom.scaling.skew import not_among
 from noteloom.schemas import (
     DIMENSION,
@@ -25,7 +26,7 @@ from noteloom.schemas import (
     SECTIONS,
     TableSpec,
 )
-from noteloom.sources.workspace import Workspace, read_table
+from noteloom.sources.workspace import Workspace, read_table, read_tables
 
 NOTE_VECTORS = TableSpec(
     "note_vectors", {"note_id": "string", "sections": "bigint", "embedding": "array<double>"}
@@ -173,9 +174,14 @@ def _offline_model() -> Embedder:
 def embed_texts(
     spark: SparkSession, data_dir: str, *, embedder: Embedder = DEFAULT_RECIPE.embedder
 ) -> DataFrame:
-    """Give the text of each search request its vector; null if it has no words."""
-    embedded = requests.embed_questions(read_table(spark, data_dir, SEARCH_REQUESTS), embedder)
-    return embedded.selectExpr("query_id", "query_text", "query_embedding AS embedding")
+    """Embed the stored sections' texts and all questions alike, to try a model without storing.
+
+    A text without words has a null vector.
+    """
+    stored, asked = read_tables(spark, data_dir, SECTIONS, SEARCH_REQUESTS)
+    texts = spread(stored.selectExpr("'section' AS item_kind", "id AS item_key", "raw_content"))
+    texts = texts.union(asked.selectExpr("'question'", "string(query_id)", "query_text"))
+    return texts.withColumn("embedding", embed(F.col("raw_content"), embedder)).drop("raw_content")
 
 
 def note_sections(

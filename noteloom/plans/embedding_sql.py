@@ -80,11 +80,16 @@ REEMBED_SECTIONS = f"""
     FROM note_embeddings
     LEFT JOIN ({hashed_vectors("SELECT raw_content FROM note_embeddings")}) ON text = raw_content"""
 
-EMBED_TEXTS = f"""
-    SELECT query_id, query_text, vector AS embedding
+QUESTION_VECTORS = f"""
+    SELECT query_id, vector AS embedding
     FROM search_requests
     LEFT JOIN ({hashed_vectors("SELECT query_text FROM search_requests")}) ON text = query_text"""
 
+EMBED_TEXTS = f"""
+    SELECT 'section' AS item_kind, section_id AS item_key, embedding FROM ({REEMBED_SECTIONS})
+    UNION ALL
+    SELECT 'question', query_id::VARCHAR, embedding FROM ({QUESTION_VECTORS})"""
+
 NOTE_VECTORS = f"""
     WITH means AS (
         SELECT note_id, i, count(*) AS sections, avg(x::DOUBLE) AS x

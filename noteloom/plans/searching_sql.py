@@ -1,7 +1,7 @@
 """What the jobs in `searching` return, as SQL."""
 
 from noteloom.plans.common_sql import in_folder, terms, usable
-from noteloom.plans.embedding_sql import EMBED_TEXTS, EMBEDDINGS_BUILD
+from noteloom.plans.embedding_sql import EMBEDDINGS_BUILD, QUESTION_VECTORS
 
 _IN_FOLDER = in_folder("note_path", "folder_path")
 _SECTION = "query_id, rank, section_id, note_id, raw_content, section_type, section_order"
@@ -82,7 +82,7 @@ TEXT_SEARCH = f"""
     WITH passages AS MATERIALIZED (SELECT *, NULL AS id FROM ({EMBEDDINGS_BUILD})),
     questions AS MATERIALIZED (
         SELECT r.* REPLACE (e.embedding AS query_embedding)
-        FROM search_requests r JOIN ({EMBED_TEXTS}) e USING (query_id))
+        FROM search_requests r JOIN ({QUESTION_VECTORS}) e USING (query_id))
     SELECT query_id, rank, note_id, section_order, note_title, note_path, similarity,
         final_threshold, {_SNIPPET}
     FROM ({_judged(_TEXT_POOLS)}) WHERE is_result"""

@@ -7,8 +7,8 @@ don't report the change time. A vault has such files, so the tree is walked here
 import os
 import stat
 from collections import deque
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.fs
@@ -129,7 +129,7 @@ def _try_read(tree: _Tree, file_path: str) -> tuple:
         return file_path, None, None, None
 
 
-def _as_batch(rows: list[tuple], fields: pa.StructType) -> pa.RecordBatch:
+def _as_batch(rows: Sequence[tuple], fields: pa.StructType) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, fields))
 
 
@@ -145,7 +145,7 @@ def _list_files(
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _walk(tree, batch["file_path"].to_pylist(), suffix, names_per_task)
-            while names := list(islice(found, _NAMES_PER_TASK)):
+            for names in batched(found, _NAMES_PER_TASK):
                 yield _as_batch(names, _NAME)
 
     is_folder = F.col("is_folder")

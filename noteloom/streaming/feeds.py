@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Callable
+from contextlib import suppress
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from noteloom.scaling.sizes import input_bytes
+from noteloom.scaling.sizes import input_bytes, shuffle_partitions
 from noteloom.schemas import TableSpec
 from noteloom.sources.folders import Folder
 from noteloom.sources.tables import Table
@@ -14,6 +16,28 @@ from noteloom.sources.workspace import Workspace, input_path
 
 _REPLAY_FILE_BYTES = 2 << 20
 _MAX_FILES_PER_CORE = 8
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stateful_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A copy of the session for a stream that keeps state, so that the original stays as it is.
+
+    The state lives in RocksDB, since it grows with the feed. Every partition of it costs a commit
+    per batch, so there is one per core unless told otherwise. A checkpoint fixes that number.
+    """
+    session = spark.newSession()
+    for setting, value in {**_STATE_ON_DISK, **spark.conf.getAll}.items():
+        # Settings that are fixed for the application are shared already, and can't be set.
+        with suppress(AnalysisException):
+            session.conf.set(setting, value)
+    one_per_core = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions or one_per_core)
+    return session
 
 
 def open_feed(workspace: Workspace, spec: TableSpec, batches: int) -> DataFrame:

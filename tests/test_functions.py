@@ -71,6 +71,7 @@ def test_front_matter_becomes_json(spark):
         "---\nday: 2024-13-45\n---": None,
         "---\nk: !!python/object/apply:os.getcwd []\n---": None,
         "---\nk: " + "[" * 5000 + "\n---": None,
+        "---" + "\n" * 300_000 + "k: 1": None,
     }
     check(spark, lambda content: front_matter.properties(content).properties, cases)
 
@@ -163,6 +164,13 @@ def test_word_chunks_of_any_text(spark, notes, target):
     assert evaluate(spark, lambda one: WordTokenizer().chunks(one, target), notes) == expected
 
 
+def test_subword_tokens_of_huge_texts(spark):
+    sentence = "It's naïve, isn't it?\n\n  Yes 🧭."
+    texts = [sentence, sentence * 20_000, " " * 1_200_000]
+    once, repeated, spaces = evaluate(spark, BytePairTokenizer(spark).count, texts)
+    assert (repeated, spaces) == (20_000 * once, 1_200_000)
+
+
 def test_usable_vectors(spark):
     good = [vector(), vector(1.0, -3e38)]
     bad = [None, [], [1.0], vector(1.0) + [0.0], [None] * 64]

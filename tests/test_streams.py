@@ -61,6 +61,14 @@ def test_a_late_older_save_does_not_bring_links_back(spark, tables):
         assert links.count() == (delivery["version_id"] == 1)
 
 
+def test_state_settings_stay_out_of_the_given_session(spark, as_if_huge):
+    before = spark.conf.getAll
+    copy = feeds.stateful_session(spark, state_partitions=2)
+    assert copy.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert copy.conf.get("spark.sql.session.timeZone") == before["spark.sql.session.timeZone"]
+    assert spark.conf.getAll == before
+
+
 def test_a_late_save_joins_two_sessions(spark, tables):
     tables.deliver(FILE_VERSIONS, [save(1, 0), save(2, 60)])
     assert streams.stream_edit_sessions(spark, tables.dir, store_dir=tables.store).count() == 2
