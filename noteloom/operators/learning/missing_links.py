@@ -20,7 +20,7 @@ from noteloom.scaling.skew import lookup, top_ranked
 _SIGNS = ("cosine", "nearness", "links_back", "leads_folder", "leads_vault")
 _FEATURES = (*_SIGNS, "same_folder", "popularity")
 _NOMINEE_RECALL = 0.85
-# Rounding the learned weights hides the order in which Spark summed the gradients.
+# Rounding the learned weights hides the order in which Spark summed the rows.
 _WEIGHT_DECIMALS = 3
 
 

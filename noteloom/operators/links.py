@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from noteloom.functions import markdown
 from noteloom.functions.keys import derived_id
 from noteloom.operators.rejects import REASON
-from noteloom.scaling.sizes import spread
-from noteloom.scaling.skew import HotKeys, lookup, not_among
+from noteloom.scaling.sizes import is_small, spread
+from noteloom.scaling.skew import HotKeys, among, lookup, not_among
 
 LINK_TYPE = "default"
 
@@ -76,6 +76,10 @@ def resolve(links: DataFrame, notes: DataFrame, sources: DataFrame | None = None
 
     sources = notes if sources is None else sources
     hot = HotKeys.find(sources, "title_key", lambda sample: keyed(find_targets(sample)))
+    if is_small(sources) and not is_small(notes):
+        # For a few links, only the titles they name are shuffled rather than those of all notes.
+        wanted = keyed(find_targets(sources)).select("title_key").distinct()
+        notes = among(notes.withColumn("title_key", F.lower("title")), "title_key", wanted)
     return hot.join(keyed(links), _ends(notes), "left").select(
         *links.columns,
         F.col("found_id").alias("end_node_id"),

@@ -19,6 +19,7 @@ from noteloom.operators.notes import as_notes, parse_files
 from noteloom.operators.rejects import REASON, accepted, rejected
 from noteloom.operators.sections import DEFAULT_RECIPE, Recipe, cut_sections
 from noteloom.scaling.scratch import Iteration
+from noteloom.scaling.sizes import fits_broadcast, is_small
 from noteloom.schemas import NOTES, TableSpec
 from noteloom.sources.tables import Table
 from noteloom.streaming.feeds import maintain
@@ -76,6 +77,7 @@ def sync_notes(
                 "file_created_at": F.least(F.when(from_feed, created), stored_created),
             }
         )
+        # A save that loses can still move the creation time back; the stored text then stays.
         earlier = winners.where(~F.col("is_later") & from_feed & (created < stored_created))
         backdated = (
             notes.read_unmerged()
@@ -145,7 +147,8 @@ def _follow_winners(
     def write_batch(batch: DataFrame, _: int) -> None:
         order, applied = F.struct(*SAVE_ORDER), F.col("applied")
         latest = F.max(F.when(F.col("version_id").isNotNull(), order)).alias("applied")
-        stored = table.read_unmerged().groupBy("file_path").agg(latest, *remembered)
+        stored = _of_paths(table.read_unmerged(), batch)
+        stored = stored.groupBy("file_path").agg(latest, *remembered)
         # Accepted saves are reduced per path before the shuffle; each rejected one stays apart.
         apart = F.when(F.col(REASON).isNotNull(), F.col("version_id"))
         save = F.struct(*SAVE_ORDER, "title", "content", "properties")
@@ -165,6 +168,14 @@ def _follow_winners(
     return maintain(table, feed, write_batch)
 
 
+def _of_paths(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Narrow a large table to a small batch's paths, so that it is only scanned, not shuffled."""
+    paths = batch.select("file_path").distinct()
+    if is_small(stored) or not fits_broadcast(paths):
+        return stored
+    return stored.join(paths, "file_path", "left_semi")
+
+
 def _replace_rows(
     table: Table, winners: DataFrame, derive: Callable[[DataFrame], DataFrame]
 ) -> None:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from noteloom.plans import streams
+from noteloom.scaling import sizes
 from noteloom.schemas import FILE_VERSIONS, NOTES
 from noteloom.sources.workspace import Workspace
 from noteloom.streaming import activity, feeds, saves, searches
@@ -43,6 +44,14 @@ def test_links_follow_the_latest_saves(spark, data_dir):
     assert_same_rows(streams.stream_relationships(spark, data_dir), expected)
 
 
+def test_small_batches_against_large_tables(spark, sample_dir):
+    between = {sizes.SMALL_INPUT_BYTES.name: 200_000}
+    for job in (streams.stream_note_sync, streams.stream_relationships):
+        with settings(spark, between):
+            narrowed = rows_of(job(spark, sample_dir, batches=2))
+        assert_same_rows(job(spark, sample_dir, batches=1), narrowed)
+
+
 def test_sections_follow_the_latest_saves(spark, data_dir):
     expected = [{**save, **part} for save in winners(data_dir) for part in by_hand.sections(save)]
     assert_same_rows(streams.stream_embeddings(spark, data_dir), expected)
