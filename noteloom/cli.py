@@ -60,6 +60,8 @@ def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="noteloom", description=__doc__)
+    parser.add_argument("--master", help="such as local[8]; by default, spark-submit decides")
+    parser.add_argument("--conf", action="append", default=[], metavar="SETTING=VALUE")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in {"ask": ask, "sql": sql, **all_jobs()}.items():
         text = inspect.getdoc(job)
@@ -126,7 +128,7 @@ def _argument(spark: SparkSession, options: argparse.Namespace, parameter: inspe
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
-    spark = build_session()
+    spark = build_session(options.master, dict(pair.partition("=")[::2] for pair in options.conf))
     try:
         given = {p.name: _argument(spark, options, p) for p in _parameters(options.job)}
         result = options.job(spark, **given)

@@ -9,20 +9,11 @@ from noteloom.session import build_session
 from tests.awkward import write_awkward_tables
 from tests.support import AS_IF_HUGE, Tables, settings
 
-# The tests are thousands of tiny Spark jobs, many of them alike.
-SHORT_JOBS = {
-    "spark.sql.shuffle.partitions": "4",
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.ui.retainedExecutions": "10",
-    "spark.buffer.pageSize": "2m",
-    "spark.driver.memory": "6g",
-}
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", SHORT_JOBS)
+    small = {"spark.sql.shuffle.partitions": "4", "spark.sql.ui.retainedExecutions": "10"}
+    session = build_session("local[*]", {**small, "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
