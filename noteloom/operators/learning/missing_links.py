@@ -42,7 +42,7 @@ def suggest_links(
         _nominate(linking, facts, edges, vectors, count, dimension),
         mixed=F.min("linked") < F.max("linked"),
     )
-    nominees = _describe(pairs, facts)
+    nominees = _describe(pairs, linking, facts)
     # With nothing to tell apart, all features count the same.
     weights = _learn(nominees) if step.measures["mixed"] else [1.0] * len(_FEATURES)
     score = sum(F.col(name) * weight for name, weight in zip(_FEATURES, weights))
@@ -85,8 +85,9 @@ def _nominate(
     )
 
 
-def _describe(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-    placed = lookup(pairs, facts.selectExpr("dst AS src", "folder AS own_folder"), "src")
+def _describe(pairs: DataFrame, linking: DataFrame, facts: DataFrame) -> DataFrame:
+    """The pairs that start at a `linking` note, with all their features."""
+    placed = lookup(pairs, linking.withColumnRenamed("folder", "own_folder"), "src")
     # The link that is to be predicted must not count towards its own target's popularity.
     return lookup(placed, facts, "dst", like=pairs).select(
         "src",
