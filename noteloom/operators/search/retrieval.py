@@ -19,6 +19,8 @@ from noteloom.scaling.skew import lookup, top_ranked
 FUSION_OFFSET = 60
 
 _ONE_PER_NOTE = Ranking(ties=("note_id", "section_id"), distinct=True)
+_LONG_NOTE_SECTIONS = 32
+_MAX_OWN_CELLS = 1000
 
 
 def answer_from_notes(
@@ -79,20 +81,18 @@ def with_linked_notes(
         .agg(F.min_by("section_id", "rank"), F.max("similarity"))
         .toDF("query_id", "note_id", "section_id", "similarity")
     )
-    adjacent = materialize(
-        selection.neighbors(relationships, seeds.select("note_id").distinct())
-        .selectExpr("note_id AS cell", "neighbor_id AS note_id")
-        .distinct()
-    )
+    adjacent = materialize(_cells_around(seeds, relationships, corpus.sections))
     # Seeds can be each other's neighbours, so there must be room for all of them as well.
     enough = hits + linked
     queries = (
-        seeds.groupBy("query_id")
-        .agg(F.collect_list("note_id").alias("seeds"))
-        .withColumns({"cells": F.col("seeds"), "limit": F.lit(enough)})
+        lookup(seeds, adjacent.selectExpr("seed AS note_id", "cell").distinct(), "note_id", "left")
+        .groupBy("query_id")
+        .agg(F.collect_set("note_id").alias("seeds"), F.collect_set("cell").alias("cells"))
+        .withColumn("limit", F.lit(enough))
         .join(exact.usable_queries(requests, corpus.dimension), "query_id")
     )
-    rows = lookup(corpus.vectors, adjacent, "note_id", like=corpus.sections)
+    members = adjacent.select("note_id", "cell").distinct()
+    rows = lookup(corpus.vectors, members, "note_id", like=corpus.sections)
     around = exact.most_similar(QueryBatch(queries, corpus.dimension), rows, enough, _ONE_PER_NOTE)
     others = around.where(~F.array_contains("seeds", F.col("note_id"))).select(*seeds.columns)
     best = top_ranked(others, ["query_id"], [F.desc("similarity"), "note_id"], linked).drop("rank")
@@ -101,6 +101,29 @@ def with_linked_notes(
     )
 
 
+def _cells_around(seeds: DataFrame, relationships: DataFrame, sections: DataFrame) -> DataFrame:
+    """Each `seed` with each `note_id` next to it, and the `cell` in which that note is searched.
+
+    The longest notes get cells of their own, or their sections would be copied for every seed.
+    """
+    longest = (
+        sections.groupBy("note_id")
+        .count()
+        .where(F.col("count") > _LONG_NOTE_SECTIONS)
+        .orderBy(F.desc("count"), "note_id")
+        .limit(_MAX_OWN_CELLS)
+    )
+    own, shared = F.concat(F.lit("in "), "note_id"), F.concat(F.lit("around "), "seed")
+    return (
+        selection.neighbors(relationships, seeds.select("note_id").distinct())
+        .selectExpr("note_id AS seed", "neighbor_id AS note_id")
+        .distinct()
+        .join(F.broadcast(longest), "note_id", "left")
+        .withColumn("cell", F.when(F.col("count").isNull(), shared).otherwise(own))
+        .drop("count")
+    )
+
+
 def pack_context(hits: DataFrame, token_budget: int) -> DataFrame:
     """One text per request from its described hits: the best different chunks that fit in turn."""
     copies = Window.partitionBy("query_id", "raw_content").orderBy("rank")
