@@ -55,10 +55,21 @@ _PATTERNS = (
     ("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"),
     ("phone", r"\+(?:\d{1,3}[ .-]|\d)", r"(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,11}"),
 )
+_ANY_PATTERN = "|".join(f"(?:{cue})(?:{value})" for _, cue, value in _PATTERNS)
+# Each pattern above needs one of these, which are much quicker to look for.
+_NEEDED_SIGN, _NEEDED_WORD = r"[0-:@=_-]", "AKIA"
+
 DIGIT_KINDS = ("card", "ssn", "phone")
 CASELESS_KINDS = ("email", "ipv6", "given_name", "surname")
 
 
+def has_mention(text: Column) -> Column:
+    """Whether `mention_pattern` finds anything; false for null."""
+    possible = text.rlike(_NEEDED_SIGN) | text.contains(_NEEDED_WORD)
+    found = (possible & text.rlike(f"{_START}(?:{_ANY_PATTERN}){_END}")) | text.rlike(_PERSON)
+    return F.coalesce(found, F.lit(False))
+
+
 def mention_pattern(text: Column) -> Column:
     """The pattern of all mentions in this text.
 
@@ -68,8 +79,7 @@ def mention_pattern(text: Column) -> Column:
     people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
     parts = F.array_remove(F.array_distinct(F.split(people, "[ -]")), "")
     names = F.transform(parts, lambda part: F.concat(F.lit("|"), part, F.lit("|"), F.upper(part)))
-    fixed = "|".join(f"(?:{cue})(?:{value})" for _, cue, value in _PATTERNS)
-    return F.concat(F.lit(f"{_START}(?:{fixed}"), F.array_join(names, ""), F.lit(f"){_END}"))
+    return F.concat(F.lit(f"{_START}(?:{_ANY_PATTERN}"), F.array_join(names, ""), F.lit(f"){_END}"))
 
 
 def parse_mention(mention: Column) -> Column:

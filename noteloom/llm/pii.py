@@ -7,7 +7,7 @@ value that detection has missed doesn't stand out among them. Only built-in func
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noteloom.llm.entities import identity, mention_pattern, parse_mention
+from noteloom.llm.entities import has_mention, identity, mention_pattern, parse_mention
 from noteloom.llm.groups import attach
 from noteloom.llm.rows import document_key, pack, unpack
 from noteloom.llm.surrogates import assign_surrogates, interleave, written_like
@@ -23,7 +23,8 @@ def find_mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = F.col(text_col).cast("string")
     found = F.regexp_extract_all(text, mention_pattern(text), 0)
     return (
-        docs.select(document_key(id_col, text_col), F.posexplode(found).alias("place", "mention"))
+        docs.where(has_mention(text))
+        .select(document_key(id_col, text_col), F.posexplode(found).alias("place", "mention"))
         .distinct()
         .select("*", F.inline(F.array(parse_mention(F.col("mention")))))
         .withColumn("identity", identity(F.col("kind"), F.col("value")))
@@ -64,8 +65,11 @@ def replace_personal_data(
     )
     text = F.col("row")[text_col].cast("string")
     rewritten = interleave(F.split(text, mention_pattern(text)), F.col("pieces"))
+    # Most documents are clean, and pass by the join without being shuffled.
+    affected = has_mention(F.col(text_col).cast("string"))
+    edited = pack(docs.where(affected), document_key(id_col, text_col)).join(edits, "doc", "left")
     return unpack(
-        pack(docs, document_key(id_col, text_col)).join(edits, "doc", "left"),
+        edited.unionByName(pack(docs.where(~affected)), allowMissingColumns=True),
         **{text_col: F.when(F.col("count") > 0, rewritten).otherwise(text)},
         n_replaced=F.coalesce("count", F.lit(0)),
         kinds=F.coalesce("kinds", F.array()),
