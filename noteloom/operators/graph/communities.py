@@ -1,10 +1,11 @@
 """Communities by greedy gains in modularity (Blondel et al., 2008), with all nodes moving at once.
 
 In a sweep, nodes move to the neighbouring community that gains the most. A hashed quarter of them
-sits each sweep out, which keeps neighbours from swapping places forever. After a few sweeps each
-community becomes one node, and the same is done to the smaller graph.
+sits each sweep out, which keeps neighbours from swapping places forever. Once the moves have
+died out, each community becomes one node, and the same is done to the smaller graph.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,13 @@ from noteloom.operators.graph.model import Graph, both_directions, regroup
 from noteloom.scaling.scratch import Iteration, materialize
 from noteloom.scaling.skew import HotKeys, lookup
 
-_SWEEPS_PER_LEVEL = 4
 
-
-def communities(graph: Graph, min_gain: float = 0.05) -> DataFrame:
+def communities(graph: Graph, min_gain: float, settled_share: float) -> DataFrame:
     """Each `note_id` with the smallest id and the size of its community, ignoring direction.
 
-    Merging ends with the first level that raises the modularity by less than `min_gain`.
+    Merging ends with the first level that raises the modularity by less than `min_gain`. A
+    level ends when a sweep moves at most `settled_share` of its nodes, or no fewer than each of
+    the two before it, which means that the rest only swap places.
     """
     level_edges = Iteration()
     edges = level_edges.advance(
@@ -34,7 +35,7 @@ def communities(graph: Graph, min_gain: float = 0.05) -> DataFrame:
     nodes = materialize(strengths.join(draws, "node"))
     merges, modularity = [], -1.0
     for level in count() if total else ():
-        members = _move_nodes(nodes, edges, total, level)
+        members = _move_nodes(nodes, edges, total, level, settled_share)
         edges = level_edges.advance(
             regroup(edges, members).groupBy("src", "dst").agg(F.sum("weight").alias("weight")),
             inside=F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)),
@@ -56,7 +57,9 @@ def communities(graph: Graph, min_gain: float = 0.05) -> DataFrame:
     return graph.name_groups(merges)
 
 
-def _move_nodes(nodes: DataFrame, edges: DataFrame, total: float, level: int) -> DataFrame:
+def _move_nodes(
+    nodes: DataFrame, edges: DataFrame, total: float, level: int, settled_share: float
+) -> DataFrame:
     """The nodes, each with the `group` it is in after the sweeps of one level."""
     # Through a loop without weight, a node learns of its own group as it does of its neighbours'.
     loops = nodes.selectExpr("node AS src", "node AS dst", "0L AS weight")
@@ -68,7 +71,8 @@ def _move_nodes(nodes: DataFrame, edges: DataFrame, total: float, level: int) ->
     others = F.col("volume") - F.when(own, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") / total * others
     members, iteration = nodes.withColumn("group", F.col("node")), Iteration()
-    for sweep in range(_SWEEPS_PER_LEVEL):
+    moved = [math.inf, math.inf]
+    for sweep in count():
         volumes = members.groupBy("group").agg(F.sum("strength").alias("volume"))
         placed = lookup(members, volumes, "group").selectExpr("node AS dst", "group", "volume")
         may_move = F.pmod(F.xxhash64("draw", F.lit(f"{level}/{sweep}")), F.lit(4)) > 0
@@ -78,6 +82,10 @@ def _move_nodes(nodes: DataFrame, edges: DataFrame, total: float, level: int) ->
             .agg(F.sum("weight").alias("weight"), F.expr("bool_or(node = dst) AS own"))
             .where(own | may_move)
             .groupBy("node", "strength", "draw")
-            .agg(F.max_by("group", F.struct(gain, -F.col("group"))).alias("group"))
+            .agg(F.max_by(F.struct("group", own), F.struct(gain, -F.col("group"))).alias("best"))
+            .select("node", "strength", "draw", "best.*"),
+            moved=F.avg((~own).cast("int")),
         )
-    return members
+        moved.append(iteration.measures["moved"])
+        if moved[-1] <= settled_share or moved[-1] >= max(moved[-3:-1]):
+            return members.drop("own")

@@ -1,7 +1,7 @@
 """Clusters vectors by cosine into cells: spherical k-means (Dhillon and Modha, 2001).
 
 Each pass is one Spark job in which tasks assign their vectors by a matrix product and send only
-per-cell sums. Seeds and samples are chosen by hash and the sums are exact, so the cells don't
+per-cell sums. Seeds are chosen by hash and the sums are exact, so the cells don't
 depend on how the rows are partitioned.
 """
 
@@ -13,18 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noteloom.functions.keys import in_sample
 from noteloom.functions.matrices import steps_for, to_matrix, to_vectors, unit_rows
 from noteloom.operators.vector_sums import collect_sums, partial_sums, sums_schema
-from noteloom.scaling.scratch import materialize
 from noteloom.schemas import TableSpec
 
 CENTRES = TableSpec(
     "cell_centres", {"cell": "int", "anchor": "array<double>", "centre": "array<double>"}
 )
 
-_TRAINING_VECTORS_PER_CELL = 64
-_MIN_TRAINING_VECTORS = 20_000
 # The centres are sent to every task, which bounds their number.
 _MAX_CENTRE_BYTES = 64 << 20
 # Numbers on this grid add up without rounding, and so give the same sum in any order.
@@ -77,16 +73,16 @@ def assign_cell(vector: Column, centres: np.ndarray) -> Column:
     return F.arrow_udf(assign_batch, "int")(vector)
 
 
-def _sample(vectors: DataFrame, cells: int, total: int) -> DataFrame:
-    """Enough different vectors to place `cells` centres. Copies count once."""
-    wanted = max(_MIN_TRAINING_VECTORS, _TRAINING_VECTORS_PER_CELL * cells)
-    drawn = vectors.select("embedding").where(in_sample("embedding", wanted / max(total, 1)))
-    return materialize(drawn.distinct())
+def _seeds(vectors: DataFrame, count: int, dimension: int) -> np.ndarray:
+    """Up to `count` different directions: those of the vectors with the smallest hashes."""
 
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["draw"], return_index=True)[1][:count])
 
-def _seeds(sample: DataFrame, count: int, dimension: int) -> np.ndarray:
-    """Up to `count` different directions of the sample."""
-    first = sample.orderBy(F.xxhash64(F.lit("seed"), "embedding")).limit(count).toArrow()
+    drawn = vectors.select(F.xxhash64(F.lit("seed"), "embedding").alias("draw"), "embedding")
+    shortlist = drawn.mapInArrow(first_of_each, drawn.schema).distinct()
+    first = shortlist.orderBy("draw").limit(count).toArrow()
     units = unit_rows(to_matrix(first["embedding"]).reshape(len(first), dimension))
     return units[np.sort(np.unique(units.round(9), axis=0, return_index=True)[1])]
 
@@ -114,19 +110,25 @@ def _recentre(centres: np.ndarray, means: np.ndarray) -> np.ndarray:
     return np.where(means.any(axis=1, keepdims=True), unit_rows(means), centres)
 
 
-def train_centres(vectors: DataFrame, total: int, dimension: int, passes: int = 2) -> np.ndarray:
-    """Rough unit centres for searching about `total` non-zero vectors. There is at least one.
+def train_centres(
+    vectors: DataFrame, total: int, dimension: int, min_gain: float = 0.02
+) -> np.ndarray:
+    """Unit centres for searching about `total` non-zero vectors. There is at least one.
 
-    With as many cells as a cell has vectors, finding a cell costs as much as scanning it.
+    Every pass covers all vectors, until one raises their mean cosine to their centre by less than
+    `min_gain`. With as many cells as a cell has vectors, finding a cell costs as much as scanning
+    it. Beyond the number of centres that a task can hold, the cells grow instead.
     """
     cells = max(1, min(round(total**0.5), _MAX_CENTRE_BYTES // (8 * dimension)))
-    sample = _sample(vectors, cells, total)
-    centres = _seeds(sample, cells, dimension)
+    centres, fit = _seeds(vectors, cells, dimension), 0.0
     if not len(centres):
         return np.eye(1, dimension)
-    for _ in range(passes):
-        centres = _recentre(centres, _pass(sample, centres)[1])
-    return centres
+    while True:
+        sizes, means, _ = _pass(vectors, centres)
+        centres, before = _recentre(centres, means), fit
+        fit = np.average(np.linalg.norm(means, axis=1), weights=sizes)
+        if fit - before < min_gain:
+            return centres
 
 
 def fit_cells(
@@ -134,29 +136,18 @@ def fit_cells(
 ) -> Cells:
     """Cells in which at most the share `tolerance` of all vectors is nearer to another centre.
 
-    A large table is first fitted on a sample, so that few passes over all of it are needed.
+    It is an error if `max_passes` over the vectors don't get there.
     """
-    total = vectors.agg(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
-    sample = _sample(vectors, cells, total)
-    seeds = _seeds(sample, 4 * cells, dimension)
-    centres, spares = seeds[:cells], list(seeds[cells:])
+    seeds = _seeds(vectors, 4 * cells, dimension)
+    centres, spares, candidate = seeds[:cells], list(seeds[cells:]), None
     if not len(centres):
         return Cells(centres, centres)
-    if total > 2 * _MIN_TRAINING_VECTORS:
-        centres = _converge(sample, centres, spares, tolerance / 2, max_passes).anchors
-    return _converge(vectors, centres, spares, tolerance, max_passes)
-
-
-def _converge(
-    vectors: DataFrame, centres: np.ndarray, spares: list, tolerance: float, max_passes: int
-) -> Cells:
-    candidate = None
     for _ in range(max_passes):
         sizes, means, moved = _pass(vectors, centres, candidate and candidate.anchors)
         if candidate and moved <= tolerance * sizes.sum():
             return candidate
-        latest = candidate = Cells(centres, means)
+        candidate = Cells(centres, means)
         centres = _recentre(centres, means)
         for empty in np.flatnonzero(sizes == 0)[: len(spares)]:
             centres[empty], candidate = spares.pop(), None
-    return latest
+    raise RuntimeError(f"the cells have not settled after {max_passes} passes")

@@ -6,6 +6,7 @@ nominees that are already linked how much each sign counts, and ranks the others
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -19,13 +20,25 @@ from noteloom.scaling.skew import lookup, top_ranked
 
 _SIGNS = ("cosine", "nearness", "links_back", "leads_folder", "leads_vault")
 _FEATURES = (*_SIGNS, "same_folder", "popularity")
-_NOMINEE_RECALL = 0.85
 # Rounding the learned weights hides the order in which Spark summed the rows.
 _WEIGHT_DECIMALS = 3
 
 
+class Nominations(NamedTuple):
+    """How many `similar` notes are nominated, at what `recall`, and how many of the most linked."""
+
+    similar: int
+    recall: float
+    leaders: int
+
+
 def suggest_links(
-    notes: DataFrame, edges: DataFrame, vectors: DataFrame, count: int, dimension: int
+    notes: DataFrame,
+    edges: DataFrame,
+    vectors: DataFrame,
+    count: int,
+    nominations: Nominations,
+    dimension: int,
 ) -> DataFrame:
     """Up to `count` new links for each note that has an edge: `note_id`, `rank`, `suggested_id`."""
     backlinks = edges.groupBy("dst").agg(F.count("*").alias("backlinks"))
@@ -39,7 +52,7 @@ def suggest_links(
     )
     step = Iteration()
     pairs = step.advance(
-        _nominate(linking, facts, edges, vectors, count, dimension),
+        _nominate(linking, facts, edges, vectors, nominations, dimension),
         mixed=F.min("linked") < F.max("linked"),
     )
     nominees = _describe(pairs, linking, facts)
@@ -57,14 +70,15 @@ def _nominate(
     facts: DataFrame,
     edges: DataFrame,
     vectors: DataFrame,
-    count: int,
+    nominations: Nominations,
     dimension: int,
 ) -> DataFrame:
     """Pairs of `src` and `dst` with the signs that speak for them, and whether they are linked."""
     lead = 1 / F.col("rank")
     popular = [F.desc("backlinks"), "dst"]
     asking = vectors.join(linking.selectExpr("src AS note_id"), "note_id", "left_semi")
-    similar = similar_notes(asking, vectors, 2 * count, dimension, _NOMINEE_RECALL)
+    similar = similar_notes(asking, vectors, nominations.similar, dimension, nominations.recall)
+    count = nominations.leaders
     folder_leaders = top_ranked(facts, ["folder"], popular, count)
     vault_leaders = [row["dst"] for row in facts.orderBy(*popular).limit(count).collect()]
     leaders = F.posexplode(F.lit(vault_leaders).cast("array<string>")).alias("index", "dst")

@@ -5,6 +5,7 @@ The leading directions of the notes' TF-IDF matrix are found by subspace iterati
 directions and back, and only the per-term sums are shuffled.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,19 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noteloom.functions.matrices import to_matrix, to_vectors, unit_rows
-from noteloom.functions.words import split_terms
+from noteloom.functions.words import portions, split_terms
 from noteloom.operators.vector_sums import collect_sums, partial_sums, sums_schema
-from noteloom.operators.vocabulary import term_counts
 from noteloom.scaling.sizes import spread
 from noteloom.schemas import TableSpec
 
 TOPIC_MODEL = TableSpec(
-    "topic_model", {"term": "string", "rarity": "double", "vector": "array<float>"}
+    "topic_model", {"slot": "bigint", "rarity": "double", "vector": "array<float>"}
 )
 
-# The model is sent to every task, which bounds its vocabulary.
-_MAX_MODEL_BYTES = 64 << 20
-_LONGEST_TERM = 64
+# Terms are hashed into as many slots as fit this size, so no vocabulary is too large.
+_MODEL_BYTES = 64 << 20
 
 
 class _Sparse(NamedTuple):
@@ -52,11 +51,21 @@ def note_text() -> Column:
     return F.concat_ws("\n", "title", "content")
 
 
+def _slot_counts(texts: pa.StringArray, dimension: int) -> tuple[np.ndarray, ...]:
+    """Each slot that terms hash to, a text that has such terms, and how many, sorted so."""
+    terms = split_terms(texts)
+    hashes = np.fromiter(map(zlib.crc32, np.asarray(terms.distinct.cast(pa.binary()))), np.int64)
+    return terms._replace(ids=hashes[terms.ids] % (_MODEL_BYTES // (8 * dimension))).count()
+
+
 @dataclass(frozen=True, eq=False)
 class TopicEmbedder:
-    """Sums the vectors of a text's known terms, weighted by TF-IDF. Unknown text gives zeros."""
+    """Sums the vectors of a text's terms, weighted by TF-IDF.
 
-    terms: pa.Array
+    Terms are hashed, and `slots` lists in order those that training saw. Others add nothing.
+    """
+
+    slots: np.ndarray
     rarities: np.ndarray
     vectors: np.ndarray
     name: str = "vault-topics"
@@ -70,39 +79,46 @@ class TopicEmbedder:
 
     def weigh(self, texts: pa.StringArray) -> _Sparse:
         """The TF-IDF matrix of the texts, with rows of length 1."""
-        columns, rows, counts = split_terms(texts).count(self.terms)
+        counted = _slot_counts(texts, self.dimension)
+        seen = np.isin(counted[0], self.slots)
+        slots, rows, counts = (part[seen] for part in counted)
+        columns = np.searchsorted(self.slots, slots)
         values = (1 + np.log(counts)) * self.rarities[columns]
         return _Sparse(rows, columns, values / np.sqrt(np.bincount(rows, values**2))[rows])
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        columns = [self.terms, self.rarities, to_vectors(self.vectors.astype(np.float32))]
+        columns = [self.slots, self.rarities, to_vectors(self.vectors.astype(np.float32))]
         return spark.createDataFrame(pa.table(columns, list(TOPIC_MODEL.columns)))
 
     @classmethod
     def from_frame(cls, stored: DataFrame, dimension: int) -> "TopicEmbedder":
-        rows = stored.toArrow().sort_by("term")
+        rows = stored.toArrow().sort_by("slot")
         vectors = to_matrix(rows["vector"]).reshape(len(rows), dimension)
-        return cls(rows["term"].combine_chunks(), rows["rarity"].to_numpy(), vectors)
+        return cls(rows["slot"].to_numpy(), rows["rarity"].to_numpy(), vectors)
 
 
 def train_topic_embedder(notes: DataFrame, dimension: int, passes: int = 1) -> TopicEmbedder:
-    """Learn from the `title` and `content` of all notes."""
+    """Learn from every term in the `title` and `content` of all notes."""
     texts = spread(notes.select(note_text().alias("text")))
-    vocabulary = _commonest_terms(texts, _MAX_MODEL_BYTES // (8 * dimension))
-    terms = vocabulary["term"].combine_chunks()
-    rarities = np.log1p(notes.count() / vocabulary["texts"].to_numpy())
-    start = np.random.default_rng(0).standard_normal((len(terms), dimension))
-    model = TopicEmbedder(terms, rarities, start)
-    for _ in range(passes if len(terms) else 0):
+    used = _texts_per_slot(texts, dimension)
+    slots, rarities = used["slot"].to_numpy(), np.log1p(notes.count() / used["texts"].to_numpy())
+    start = np.random.default_rng(0).standard_normal((len(slots), dimension))
+    model = TopicEmbedder(slots, rarities, start)
+    for _ in range(passes if len(slots) else 0):
         basis = np.linalg.qr(_there_and_back(texts, model)).Q
         padded = np.pad(basis, [(0, 0), (0, dimension - basis.shape[1])])
-        model = TopicEmbedder(terms, rarities, padded.astype(np.float32))
+        model = TopicEmbedder(slots, rarities, padded.astype(np.float32))
     return model
 
 
-def _commonest_terms(texts: DataFrame, most: int) -> pa.Table:
-    counts = term_counts(texts).where(F.length("term").between(1, _LONGEST_TERM))
-    return counts.orderBy(F.desc("texts"), "term").limit(most).toArrow()
+def _texts_per_slot(texts: DataFrame, dimension: int) -> pa.Table:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in (portion for batch in batches for portion in portions(batch["text"])):
+            slots, counts = np.unique(_slot_counts(portion, dimension)[0], return_counts=True)
+            yield pa.record_batch({"slot": slots, "texts": counts})
+
+    partials = texts.mapInArrow(count_batches, "slot long, texts long")
+    return partials.groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow()
 
 
 def _there_and_back(texts: DataFrame, model: TopicEmbedder) -> np.ndarray:

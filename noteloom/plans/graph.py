@@ -51,9 +51,15 @@ def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components(_graph(spark, data_dir)).toDF("note_id", "component_id", "component_size")
 
 
-def link_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the notes into densely linked communities, as candidates for folders."""
-    return communities(_graph(spark, data_dir)).toDF("note_id", "community_id", "community_size")
+def link_communities(
+    spark: SparkSession, data_dir: str, *, min_gain: float = 0.02, settled_share: float = 0.05
+) -> DataFrame:
+    """Group the notes into densely linked communities, as candidates for folders.
+
+    Lower values of `min_gain` and `settled_share` buy better communities with more passes.
+    """
+    found = communities(_graph(spark, data_dir), min_gain, settled_share)
+    return found.toDF("note_id", "community_id", "community_size")
 
 
 def link_hops(spark: SparkSession, data_dir: str) -> DataFrame:
