@@ -17,6 +17,7 @@ from noteloom.scaling.sizes import spread
 from noteloom.scaling.skew import lookup
 
 _WIDE_RATIO = 16
+_ROWS_PER_LANE = 256
 
 
 def co_cited(graph: Graph) -> DataFrame:
@@ -24,8 +25,7 @@ def co_cited(graph: Graph) -> DataFrame:
     targets = graph.edges.groupBy("src").agg(F.count("*").alias("targets"))
     citers = graph.edges.groupBy("dst").agg(F.count("*").alias("citers"))
     counted = lookup(lookup(graph.edges, targets, "src"), citers, "dst", like=graph.edges)
-    wide = (F.col("targets") > _WIDE_RATIO * F.col("citers")).alias("wide")
-    edges = materialize(counted.select("src", "dst", "citers", wide))
+    edges = _with_routes(counted)
     named = pairs = materialize(
         _pairs_through_citers(edges)
         .union(_pairs_of_wide_edges(edges))
@@ -46,24 +46,53 @@ def _ordered_pair() -> list[Column]:
     return [F.least("dst", "other").alias("a"), F.greatest("dst", "other").alias("b")]
 
 
+def _join_in_lanes(left: DataFrame, right: DataFrame, key: list[str], size: str) -> DataFrame:
+    """Join on `key`, cutting each key's pairs into lanes by its number of rows, `size`."""
+    lanes = F.ceil(F.col(size) / _ROWS_PER_LANE)
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    placed = left.withColumn("lane", F.pmod(F.xxhash64("dst"), lanes))
+    return placed.join(right.withColumn("lane", every_lane).drop(size), [*key, "lane"])
+
+
+def _witnessed(edges: DataFrame) -> DataFrame:
+    """Each wide edge once for every other citer of its target, the `witness`."""
+    others = lookup(edges.selectExpr("src AS witness", "dst"), edges.where("wide"), "dst")
+    return others.where(F.col("witness") != F.col("src")).select("src", "witness", "dst", "targets")
+
+
+def _with_routes(counted: DataFrame) -> DataFrame:
+    """Mark the `wide` edges, except of citers whose witnesses would make more pairs than they."""
+    wide = F.col("targets") > _WIDE_RATIO * F.col("citers")
+    edges = materialize(counted.withColumn("wide", wide))
+    direct = (
+        _witnessed(edges)
+        .groupBy("src", "targets", "witness")
+        .count()
+        .groupBy("src", "targets")
+        .agg((F.sum(F.pow("count", 2)) >= F.pow("targets", 2)).alias("direct"))
+        .where("direct")
+        .drop("targets")
+    )
+    routed = lookup(edges, direct, "src", "left")
+    return materialize(routed.withColumn("wide", F.col("wide") & F.isnull("direct")))
+
+
 def _pairs_through_citers(edges: DataFrame) -> DataFrame:
     """One row per citer and pair whose more cited note isn't reached by a wide edge."""
-    leading = edges.where(~F.col("wide")).selectExpr("src", "dst AS other", "citers AS most")
+    leading = edges.where("NOT wide").selectExpr("src", "targets", "dst AS other", "citers AS most")
     less_cited = (F.col("citers") < F.col("most")) | (
         (F.col("citers") == F.col("most")) & (F.col("dst") < F.col("other"))
     )
-    return lookup(spread(edges), leading, "src").where(less_cited).select(*_ordered_pair())
+    pairs = _join_in_lanes(spread(edges), leading, ["src"], "targets")
+    return pairs.where(less_cited).select(*_ordered_pair())
 
 
 def _pairs_of_wide_edges(edges: DataFrame) -> DataFrame:
     """One row per citer and pair of its wide edges whose notes have a second common citer."""
-    shared = (
-        lookup(edges.selectExpr("src AS witness", "dst"), edges.where("wide"), "dst")
-        .where(F.col("witness") != F.col("src"))
-        .select(F.concat_ws("/", "src", "witness").alias("both"), "src", "dst")
-    )
+    both, shared = ["src", "witness"], _witnessed(edges)
+    shared = shared.join(shared.groupBy(both).count().where("count > 1"), both)
     return (
-        lookup(shared, shared.selectExpr("both", "dst AS other"), "both")
+        _join_in_lanes(shared, shared.selectExpr(*both, "count", "dst AS other"), both, "count")
         .where(F.col("dst") < F.col("other"))
         .select("src", *_ordered_pair())
         .distinct()

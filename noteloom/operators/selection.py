@@ -1,9 +1,15 @@
 """Selects notes, sections and links for whole tables of filters or requests.
 
 No filter is tried against every note. Each is given an anchor, a fact that any matching note
-must have. Notes are joined to the filters by their facts, and only those pairs are checked.
+must have. Notes are joined to the filters by their facts, and only those pairs are checked. The
+exception is a filter that names no fact, such as a folder that starts with a wildcard: any note may
+match it. Those are joined apart, so that the facts of a few others can still narrow the scan.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +20,7 @@ from noteloom.scaling.sizes import spread
 from noteloom.scaling.skew import HotKeys, among, lookup
 
 _PREFIX_LENGTHS = (0, 1, 2, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128)
+_MAX_SCAN_FILTERS = 64
 
 
 def filters_of_kind(saved_filters: DataFrame, kind: str) -> DataFrame:
@@ -33,6 +40,22 @@ def _prefix_lengths_within(text: Column) -> Column:
     return F.filter(F.lit(list(_PREFIX_LENGTHS)), lambda length: length <= F.length(text))
 
 
+def _meet_anchors(
+    rows: DataFrame, facts: Column, filters: DataFrame, implied: Callable[[str], Column]
+) -> DataFrame:
+    """Join `rows` to the `filters` whose `anchor` is one of their `facts`, or is empty.
+
+    `implied` gives a plain condition that all rows with a fact meet, for the scan to apply.
+    """
+    anchors = [row[0] for row in filters.select("anchor").distinct().take(_MAX_SCAN_FILTERS + 1)]
+    few = len(anchors) <= _MAX_SCAN_FILTERS
+    possible = reduce(or_, map(implied, filter(None, sorted(anchors))), F.lit(not few))
+    offered = rows.where(possible).withColumn("anchor", F.explode(F.array_remove(facts, "")))
+    if "" in anchors or not few:
+        offered = offered.union(rows.withColumn("anchor", F.lit("")))
+    return lookup(offered, filters, "anchor")
+
+
 def in_folders(rows: DataFrame, folders: DataFrame, path: str = "file_path") -> DataFrame:
     """Join each row to the `folders` whose `folder_path` its path starts with.
 
@@ -53,7 +76,7 @@ def in_folders(rows: DataFrame, folders: DataFrame, path: str = "file_path") ->
     fits_pattern = F.col("pattern").isNull() | F.like(path, F.col("pattern"))
     matches = F.when(path.startswith(F.col("literal")), fits_pattern)
     return (
-        lookup(rows.withColumn("anchor", F.explode(prefixes)), anchored, "anchor")
+        _meet_anchors(rows, prefixes, anchored, path.startswith)
         .where(matches)
         .drop("anchor", "literal", "pattern")
     )
@@ -75,14 +98,17 @@ def by_path(notes: DataFrame, filters: DataFrame) -> DataFrame:
         F.lit(""),
     )
     facts = F.array_union(
-        F.array(fact("path", "file_path"), fact("depth", F.col("depth").cast("string")), F.lit("")),
+        F.array(fact("path", "file_path"), fact("depth", F.col("depth").cast("string"))),
         F.transform("directories", lambda name: fact("directory", name)),
     )
-    described = (
-        notes.withColumn("directories", paths.directories(F.col("file_path")))
-        .withColumn("depth", F.size("directories"))
-        .withColumn("anchor", F.explode(facts))
-    )
+    path = F.col("file_path")
+    described = notes.withColumn("directories", paths.directories(path))
+    described = described.withColumn("depth", F.size("directories"))
+
+    def implied(anchor: str) -> Column:
+        kind, _, value = anchor.partition(":")
+        return {"path": path == value, "directory": path.contains(value)}.get(kind, F.lit(True))
+
     name, level = F.col("dir_name"), F.col("dir_level")
     has_directory = (
         F.when(name.isNull(), True)
@@ -91,7 +117,7 @@ def by_path(notes: DataFrame, filters: DataFrame) -> DataFrame:
     )
     has_depth = F.col("path_depth").isNull() | (F.col("path_depth") == F.col("depth"))
     return (
-        lookup(described, filters.withColumn("anchor", anchor), "anchor")
+        _meet_anchors(described, facts, filters.withColumn("anchor", anchor), implied)
         .where(has_directory & has_depth)
         .drop("anchor", "directories")
     )
