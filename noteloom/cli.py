@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noteloom.functions.embedders import Embedder, HashingEmbedder
 from noteloom.functions.hosted_embedder import HostedEmbedder
-from noteloom.functions.tokenizers import CHUNK_TOKENS, BytePairTokenizer, WordTokenizer
+from noteloom.functions.tokenizers import (
+    CHUNK_TOKENS,
+    DEFAULT_SPLIT_PATTERN,
+    BytePairTokenizer,
+    WordTokenizer,
+)
 from noteloom.operators.learning.topics import TOPIC_MODEL, TopicEmbedder
 from noteloom.operators.search import adaptive
 from noteloom.operators.search.adaptive import DEFAULT_LADDER, Ladder
@@ -99,6 +104,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--model-dir", help="embed with the model that vault_embedder stored")
         if kind is Recipe:
             command.add_argument("--vocabulary", help="cut by these subword tokens, not by words")
+            command.add_argument("--split-pattern", default=DEFAULT_SPLIT_PATTERN)
             command.add_argument("--chunk-tokens", type=int, default=CHUNK_TOKENS)
     else:
         usual = None if default is None else f"default: {default}"
@@ -116,8 +122,9 @@ def _argument(spark: SparkSession, options: argparse.Namespace, parameter: inspe
     if parameter.name == "embedder":
         return _embedder(spark, options) or parameter.default
     if parameter.name == "recipe":
-        vocabulary = options.vocabulary
-        tokenizer = BytePairTokenizer(spark, vocabulary) if vocabulary else WordTokenizer()
+        tokenizer = WordTokenizer()
+        if options.vocabulary:
+            tokenizer = BytePairTokenizer(spark, options.vocabulary, options.split_pattern)
         embedder = _embedder(spark, options) or HashingEmbedder()
         return Recipe(tokenizer, options.chunk_tokens, embedder)
     if parameter.name == "ladder":

@@ -25,15 +25,19 @@ class Embedder(Protocol):
         """One row per text, of NaN if the text failed. Every text has at least one word."""
 
 
-def embed(text: Column, embedder: Embedder) -> Column:
-    """The text's vector of floats; null if it has no words or the model failed on it."""
+def embed(text: Column, embedder: Embedder, known_only: bool = False) -> Column:
+    """The text's vector of floats; null if it has no words or the model failed on it.
+
+    A model gives zeros for a text of which it knows nothing. With `known_only` that is null too.
+    """
 
     def embed_batch(texts: pa.Array) -> pa.Array:
         vectors = np.full((len(texts), embedder.dimension), np.nan, dtype=np.float32)
         present = np.asarray(texts.is_valid())
         if present.any():
             vectors[present] = np.concatenate([*map(embedder.embed, portions(texts.drop_null()))])
-        return to_vectors(vectors, missing=~np.isfinite(vectors).all(axis=1))
+        unknown = known_only & ~vectors.any(axis=1)
+        return to_vectors(vectors, missing=unknown | ~np.isfinite(vectors).all(axis=1))
 
     # The flag keeps Spark from calling the model again for a filter on the result.
     udf = F.arrow_udf(embed_batch, "array<float>").asNondeterministic()

@@ -9,10 +9,12 @@ import pyarrow as pa
 import yaml
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from noteloom.functions import markdown
+from noteloom.functions.json_values import compact_json
 
-_RESULT = pa.struct([("properties", pa.string()), ("unstorable", pa.bool_())])
+_RESULT = pa.struct({"properties": pa.string(), "unstorable": pa.bool_(), "excessive": pa.bool_()})
 
 # The C loader is several times faster. It is more lenient about the constructs below, and very
 # deep nesting would overflow its stack, so such blocks go to the Python loader.
@@ -22,6 +24,8 @@ _LONGEST_FAST_BLOCK = 4096
 
 # Aliases can make a few lines stand for endless data.
 _MAX_ALIASED_VALUES = 1_000_000
+# Both loaders manage this depth, so the choice between them never shows in a result.
+_MAX_DEPTH = 200
 
 
 def properties(content: Column, strict: bool = False) -> Column:
@@ -29,7 +33,8 @@ def properties(content: Column, strict: bool = False) -> Column:
 
     The JSON is compact, with sorted keys and ISO dates. It is null if the front matter is absent,
     invalid, empty or no mapping. NaN, infinity, sets and binary values are unstorable, and with
-    `strict` so are unquoted dates.
+    `strict` so are unquoted dates. So is an `excessive` block: one nested over 200 deep, or whose
+    aliases expand to over a million values.
     """
 
     def convert(blocks: pa.Array) -> pa.Array:
@@ -38,23 +43,26 @@ def properties(content: Column, strict: bool = False) -> Column:
         return pa.array(distinct, _RESULT).take(encoded.indices)
 
     # The flag keeps Spark from parsing each block again for a filter on the result.
-    udf = F.arrow_udf(convert, "properties string, unstorable boolean").asNondeterministic()
+    udf = F.arrow_udf(convert, from_arrow_type(_RESULT)).asNondeterministic()
     return udf(markdown.front_matter(content))
 
 
-def _convert(block: str, strict: bool) -> tuple[str | None, bool]:
-    mapping = _load(block)
-    if not mapping or not isinstance(mapping, dict):
-        return None, False
+class _Excessive(Exception):
+    """Front matter that is nested too deeply, or whose aliases expand to too much."""
+
+
+def _convert(block: str, strict: bool) -> tuple[str | None, bool, bool]:
     try:
-        plain = _plain(mapping, strict, iter(range(len(block) + _MAX_ALIASED_VALUES)))
-        text = json.dumps(
-            plain, ensure_ascii=False, allow_nan=False, sort_keys=True, separators=(",", ":")
-        )
+        mapping = _load(block)
+        if not mapping or not isinstance(mapping, dict):
+            return None, False, False
+        text = compact_json(_plain(mapping, strict, iter(range(len(block) + _MAX_ALIASED_VALUES))))
         # Escapes can spell surrogates: pairs are joined here, and a lone one is an error.
-        return text.encode("utf-16", "surrogatepass").decode("utf-16"), False
-    except (TypeError, ValueError, RecursionError):
-        return None, True
+        return text.encode("utf-16", "surrogatepass").decode("utf-16"), False, False
+    except (_Excessive, RecursionError):
+        return None, True, True
+    except (TypeError, ValueError):
+        return None, True, False
 
 
 def _load(block: str) -> object:
@@ -64,21 +72,19 @@ def _load(block: str) -> object:
     except (yaml.YAMLError, ValueError, LookupError, AttributeError, TypeError, ArithmeticError):
         # Besides syntax errors, values such as the date 2024-13-45 fail in their constructors.
         return None
-    except RecursionError:
-        return None
 
 
-def _plain(value: object, strict: bool, budget: Iterator[int]) -> object:
+def _plain(value: object, strict: bool, budget: Iterator[int], depth: int = 0) -> object:
     """`value` with text for its keys and dates."""
-    if next(budget, None) is None:
-        raise ValueError("aliases expand to too many values")
+    if next(budget, None) is None or depth > _MAX_DEPTH:
+        raise _Excessive
     if isinstance(value, dict):
         return {
-            _key_text(_plain(key, strict, budget)): _plain(item, strict, budget)
+            _key_text(_plain(key, strict, budget)): _plain(item, strict, budget, depth + 1)
             for key, item in value.items()
         }
     if isinstance(value, (list, tuple)):
-        return [_plain(item, strict, budget) for item in value]
+        return [_plain(item, strict, budget, depth + 1) for item in value]
     if isinstance(value, datetime.date) and not strict:
         return value.isoformat()
     return value

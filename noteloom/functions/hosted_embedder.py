@@ -94,10 +94,15 @@ class HostedEmbedder:
 
     def _read_answer(self, answer: bytes, count: int) -> np.ndarray:
         vectors = self._failed(count)
-        for item in json.loads(answer)["data"]:
-            if len(item["embedding"]) != self.dimension:
+        try:
+            items = json.loads(answer)["data"]
+            given = {range(count)[item["index"]]: list(item["embedding"]) for item in items}
+        except (ValueError, LookupError, TypeError) as error:
+            raise HTTPException(f"{self.name} sent something other than vectors") from error
+        for index, vector in given.items():
+            if len(vector) != self.dimension:
                 raise ValueError(f"{self.name} does not give vectors of {self.dimension} numbers")
-            vectors[item["index"]] = item["embedding"]
+            vectors[index] = vector
         return vectors
 
     def _failed(self, count: int) -> np.ndarray:

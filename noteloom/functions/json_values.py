@@ -60,7 +60,7 @@ def entries(text: Column) -> Column:
     def describe(document: dict) -> list[tuple]:
         described = []
         for key, value in sorted(document.items()):
-            kind, written = _TYPE_NAMES[type(value)], _write(value)
+            kind, written = _TYPE_NAMES[type(value)], compact_json(value)
             fields = key, kind, written, value if kind == "string" else written
             described.append(tuple(field.encode(errors="replace") for field in fields))
         return described
@@ -165,25 +165,30 @@ def _map_objects(text: Column, convert: Callable[[dict], object], result: pa.Dat
     return F.arrow_udf(convert_batch, from_arrow_type(result)).asNondeterministic()(text)
 
 
-def _write(value: object) -> str:
+def compact_json(value: object) -> str:
+    """JSON without spaces, with sorted keys, and with a decimal point in every float."""
     if isinstance(value, dict):
-        return "{" + ",".join(f"{_write(key)}:{_write(value[key])}" for key in sorted(value)) + "}"
+        entries = (f"{compact_json(key)}:{compact_json(value[key])}" for key in sorted(value))
+        return "{" + ",".join(entries) + "}"
+    if isinstance(value, float):
+        text = json.dumps(value, allow_nan=False)
+        return text if "." in text else text.replace("e", ".0e")
     if isinstance(value, list):
-        return "[" + ",".join(map(_write, value)) + "]"
+        return "[" + ",".join(map(compact_json, value)) + "]"
     if isinstance(value, _Number):
         return str(value)
     return json.encoder.encode_basestring(value) if isinstance(value, str) else json.dumps(value)
 
 
 def _scalar(value: object) -> str:
-    return value.canonical() if isinstance(value, _Number) else _write(value)
+    return value.canonical() if isinstance(value, _Number) else compact_json(value)
 
 
 def _value_facts(value: object, path: str) -> Iterator[str]:
     if isinstance(value, dict):
         yield path + "{"
         for key, item in value.items():
-            yield from _value_facts(item, path + _write(key))
+            yield from _value_facts(item, path + compact_json(key))
     elif isinstance(value, list):
         yield path + "["
         for item in value:

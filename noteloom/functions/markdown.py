@@ -72,6 +72,29 @@ def replace_links(content: Column, replacement: str) -> Column:
     return F.array_join(pieces, "")
 
 
+def retarget_links(content: Column, edits: Column) -> Column:
+    """The content with a new `title` as the target of the link at each sorted `match_start`.
+
+    White space around the target, its anchor and its alias stay.
+    """
+
+    def rewrite(text: str, changes: list[dict]) -> str:
+        pieces, done = [], 0
+        for change in changes:
+            link = LINK.match(text, change["match_start"])
+            start = link.end(1) - len(link[1].lstrip())
+            pieces += text[done:start], change["title"]
+            done = start + len(link[1].strip())
+        return "".join([*pieces, text[done:]])
+
+    def rewrite_batch(texts: pa.Array, changes: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), changes.to_pylist())
+        return pa.array([text and rewrite(text, own) for text, own in rows], pa.string())
+
+    edited = F.when(F.size(edits) > 0, content)
+    return F.coalesce(F.arrow_udf(rewrite_batch, "string")(edited, edits), content)
+
+
 def headings(content: Column) -> Column:
     """An array of each `heading` with its `heading_start`. '#todo' counts as a heading."""
     return _records(content, _outline, _HEADING_FIELDS)

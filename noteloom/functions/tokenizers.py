@@ -7,6 +7,8 @@ the target; what doesn't divide evenly still makes a tiny last window.
 
 import base64
 import os
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from itertools import batched
 from pathlib import Path
 from typing import Protocol
@@ -75,24 +77,14 @@ class WordTokenizer:
         )
 
 
-class BytePairTokenizer:
-    """Subword tokens from a tiktoken rank file. Text that looks like a special token is ordinary.
+class SubwordTokenizer(ABC):
+    """Counts and cuts by a vocabulary that is applied inside the tasks."""
 
-    `vocabulary` is the path of the file, or its name in the folder that the environment variable
-    TOKENIZER_DIR names. The file is read once and broadcast; executors don't need it.
-    """
+    @abstractmethod
+    def _encode(self, text: str) -> Sequence: ...
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        vocabulary: str = DEFAULT_VOCABULARY,
-        split_pattern: str = DEFAULT_SPLIT_PATTERN,
-    ) -> None:
-        file = _vocabulary_file(vocabulary)
-        fields = file.read_bytes().split()
-        ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        self._split_pattern = split_pattern
-        self._shared = spark.sparkContext.broadcast((_encoding(ranks, split_pattern), ranks))
+    @abstractmethod
+    def _decode(self, tokens: Sequence) -> str: ...
 
     def count(self, text: Column) -> Column:
         def count_batch(texts: pa.Array) -> pa.Array:
@@ -122,8 +114,31 @@ class BytePairTokenizer:
             return [(len(tokens), text)] if text else []
         full, tail = divmod(len(tokens), target)
         width = len(tokens) // full if tail < SHORT_TAIL_SHARE * target else target
+        return [(len(window), self._decode(window)) for window in batched(tokens, width)]
+
+
+class BytePairTokenizer(SubwordTokenizer):
+    """Subword tokens from a tiktoken rank file. Text that looks like a special token is ordinary.
+
+    `vocabulary` is the path of the file, or its name in the folder that the environment variable
+    TOKENIZER_DIR names. The file is read once and broadcast; executors don't need it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        vocabulary: str = DEFAULT_VOCABULARY,
+        split_pattern: str = DEFAULT_SPLIT_PATTERN,
+    ) -> None:
+        file = _vocabulary_file(vocabulary)
+        fields = file.read_bytes().split()
+        ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
+        self._split_pattern = split_pattern
+        self._shared = spark.sparkContext.broadcast((_encoding(ranks, split_pattern), ranks))
+
+    def _decode(self, tokens: Sequence[int]) -> str:
         encoding, _ = self._shared.value
-        return [(len(window), encoding.decode(window)) for window in batched(tokens, width)]
+        return encoding.decode(tokens)
 
     def _encode(self, text: str) -> list[int]:
         encoding, ranks = self._shared.value

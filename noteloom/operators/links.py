@@ -9,7 +9,7 @@ from noteloom.functions import markdown
 from noteloom.functions.keys import derived_id
 from noteloom.operators.rejects import REASON
 from noteloom.scaling.sizes import is_small, spread
-from noteloom.scaling.skew import HotKeys, among, lookup, not_among
+from noteloom.scaling.skew import HotKeys, among, lookup
 
 LINK_TYPE = "default"
 
@@ -20,9 +20,13 @@ def outline(notes: DataFrame) -> DataFrame:
     return texts.select("note_id", F.inline(markdown.headings(F.col("content"))))
 
 
+def titled(notes: DataFrame) -> DataFrame:
+    """The notes that can have edges: an edge must name the note it starts at."""
+    return notes.where(F.col("title").isNotNull())
+
+
 def _linking_notes(notes: DataFrame, *carried: str) -> DataFrame:
-    """An edge must name the note it starts at, so notes without a title have none."""
-    linking = notes.where(F.col("title").isNotNull() & F.col("content").contains("[["))
+    linking = notes.where(F.col("content").contains("[["))
     start = ["id AS start_node_id", "title AS start_node_title"]
     return spread(linking.selectExpr(*start, "content", *carried))
 
@@ -95,17 +99,22 @@ def build_edges(sources: DataFrame, notes: DataFrame, run_time: datetime) -> Dat
         "created_at": F.lit(run_time),
         "updated_at": F.lit(run_time),
     }
+    sources = titled(sources)
     return resolve(find_links(sources), notes, sources).withColumns(stamps).drop("target")
 
 
-def rebuild_edges(
-    relationships: DataFrame, notes: DataFrame, note_ids: DataFrame, run_time: datetime
-) -> DataFrame:
-    """Replace all edges that start at the given notes. Other rows repeat their id as `kept_id`."""
-    kept = not_among(relationships, "start_node_id", note_ids).withColumn("kept_id", F.col("id"))
-    chosen = notes.join(note_ids.toDF("id"), "id", "left_semi")
-    fresh = build_edges(chosen, notes, run_time).drop("match_start")
-    return kept.unionByName(fresh, allowMissingColumns=True)
+def moved_edges(edges: DataFrame, notes: DataFrame, titles: DataFrame) -> DataFrame:
+    """The `edges` that name one of `titles` and now lead elsewhere, with their new ends."""
+    keys = titles.select(F.lower("title")).dropna().distinct()
+    naming = among(edges.withColumn("title_key", F.lower("end_node_title")), "title_key", keys)
+    claiming = among(notes.withColumn("title_key", F.lower("title")), "title_key", keys)
+    return (
+        lookup(naming, _ends(claiming), "title_key", "left")
+        .where(~F.col("found_id").eqNullSafe(F.col("end_node_id")))
+        .withColumn("end_node_id", F.col("found_id"))
+        .withColumn("end_node_title", F.coalesce("found_title", "end_node_title"))
+        .select(*edges.columns)
+    )
 
 
 def attach_dangling(relationships: DataFrame, notes: DataFrame, run_time: datetime) -> DataFrame:
@@ -144,7 +153,7 @@ def drift(notes: DataFrame, relationships: DataFrame) -> DataFrame:
 
     stored = side(relationships, "end_node_title", False)
     one_sided = (
-        side(find_targets(notes), "target", True)
+        side(find_targets(titled(notes)), "target", True)
         .unionByName(stored)
         .groupBy("note_id", "target")
         .agg(F.count_if("current").alias("in_text"), F.count("*").alias("occurrences"))

@@ -40,7 +40,9 @@ def parse_files(files: DataFrame, strict: bool = False) -> DataFrame:
     path = F.col("file_path")
     unlisted_folder = path.endswith("/") & F.col("content").isNull()
     decoded = decode_files(files.where(paths.is_note(path) | unlisted_folder))
-    bad_properties = F.when(F.col("front_matter.unstorable"), "bad_properties")
+    bad_properties = F.when(F.col("front_matter.excessive"), "excessive_properties").when(
+        F.col("front_matter.unstorable"), "bad_properties"
+    )
     return (
         with_titles(decoded)
         .withColumn("front_matter", front_matter.properties(F.col("content"), strict))
@@ -84,6 +86,12 @@ def upsert_notes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def changed_note_ids(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The notes that are new or have another title or content. Only fingerprints are shuffled."""
+    state = F.struct("id", "title", fingerprint(F.col("content")).alias("content")).alias("state")
+    return after.select(state).join(before.select(state), "state", "left_anti").select("state.id")
+
+
 def change_report(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """What a sync would find at each path. Only fingerprints of the texts are shuffled."""
     files = parsed.select(

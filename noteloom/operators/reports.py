@@ -11,7 +11,7 @@ from noteloom.functions.text import shorten
 from noteloom.functions.times import utc_label
 from noteloom.functions.vectors import is_usable
 from noteloom.scaling.scratch import Iteration
-from noteloom.scaling.sizes import spread
+from noteloom.scaling.sizes import shuffle_partitions, spread
 from noteloom.scaling.skew import lookup
 
 # How a note is shown on its card.
@@ -100,7 +100,9 @@ def tag_cooccurrence(notes: DataFrame) -> DataFrame:
     uses = tag_sets.select(F.posexplode("tags").alias("index", "tag_a"), "tags", "notes")
     own = uses.groupBy("tag_a").agg(F.sum("notes").cast("double"))
     pairs = (
-        uses.withColumn("tag_b", F.explode(F.slice("tags", F.col("index") + 1, F.size("tags"))))
+        # This shares out the pairs of a note with very many tags.
+        uses.repartition(shuffle_partitions(notes.sparkSession), "tag_a", F.xxhash64("tags"))
+        .withColumn("tag_b", F.explode(F.slice("tags", F.col("index") + 1, F.size("tags"))))
         .groupBy("tag_a", "tag_b")
         .agg(F.sum("notes").alias("note_count"))
     )
@@ -181,7 +183,9 @@ def embed_metrics(sections: DataFrame) -> DataFrame:
     return metrics(sections, "embed", title_sections=title, content_chunks=~title)
 
 
-def note_summary(notes: DataFrame, edges: DataFrame, sections: DataFrame) -> DataFrame:
+def note_summary(
+    notes: DataFrame, edges: DataFrame, sections: DataFrame, *carried: str
+) -> DataFrame:
     """Each note's path and title with the number of its edges, sections and tokens."""
     outgoing = edges.groupBy(F.col("start_node_id").alias("id")).agg(
         F.count("*").alias("links_out"),
@@ -191,7 +195,8 @@ def note_summary(notes: DataFrame, edges: DataFrame, sections: DataFrame) -> Dat
     embedded = sections.groupBy(F.col("note_id").alias("id")).agg(
         F.count("*").alias("sections"), F.sum("token_count").alias("tokens")
     )
-    summary = notes.select("id", "file_path", "title")
+    summary = notes.select("id", "file_path", *carried, "title")
     for counts in (outgoing, incoming, embedded):
         summary = summary.join(counts, "id", "left")
-    return summary.drop("id").fillna(0)
+    counted = ["links_out", "links_dangling", "links_in", "sections", "tokens"]
+    return summary.drop("id").fillna(0, counted)

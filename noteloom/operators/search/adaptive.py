@@ -50,7 +50,7 @@ class Ladder:
     @property
     def exhausted(self) -> float:
         """The untried step below the last, which is reported when no threshold succeeds."""
-        return round(float(self.initial - self.step * len(self.thresholds)), 12)
+        return self.thresholds[-1] - self.step if self.thresholds else float(self.initial)
 
     def as_array(self) -> Column:
         return F.lit(self.thresholds).cast("array<double>")

@@ -9,6 +9,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,10 +33,16 @@ _Kernel = Callable[[pa.Table, pa.Table, Ranking], Iterator[Picks]]
 _QUERY_INPUTS = ("vector", "terms", "folder_path", "cells", "threshold")
 _ROW_INPUTS = ("embedding", "text", "note_path", "cell")
 _BYTES_BESIDE_VECTOR = 128
-_BYTES_PER_HIT = 128
 _MAX_FOLDER_FILTERS = 32
 
 
+class Summary(NamedTuple):
+    """Reduces a block of scored pairs inside the task, to rows with the columns of `ddl`."""
+
+    reduce: Callable[[pa.Table], pa.Table]
+    ddl: str
+
+
 class QueryBatch:
     """Queries with a unique `query_id` and a usable `vector`. Other columns reach the results.
 
@@ -65,9 +72,14 @@ class QueryBatch:
         ranked = top_ranked(picked, ["query_id", *ranking.per], order, most)
         return ranked.where(F.col("rank") <= F.col("limit")).drop("limit")
 
-    def above(self, rows: DataFrame, ranking: Ranking = BY_SIMILARITY) -> DataFrame:
-        """All rows whose `score` exceeds the query's column `threshold`, without any cap."""
-        return self._pick(rows, kernels.rows_above, ranking)
+    @property
+    def is_tiled(self) -> bool:
+        """Whether the batch is too large to broadcast. It then reads the rows twice."""
+        return self._local is None
+
+    def above(self, rows: DataFrame, summary: Summary) -> DataFrame:
+        """The `summary` of all pairs whose `score` exceeds the query's column `threshold`."""
+        return self._pick(rows, kernels.rows_above, BY_SIMILARITY, summary)
 
     def in_probed_cells(self, rows: DataFrame) -> DataFrame:
         """Filter `rows` by their numbered `cell`, so that a scan can skip what no query probes."""
@@ -79,26 +91,33 @@ class QueryBatch:
     def attach(self, hits: DataFrame, table: DataFrame, key: str) -> DataFrame:
         """Join results of `nearest` to the large table they came from, for its other columns.
 
-        The table isn't shuffled if the limits prove that the hits are few.
+        The table isn't shuffled if the hits, once measured, are small. Otherwise hubs are salted.
         """
-        if self._local is None or sizes.fits_broadcast(table):
-            return lookup(hits, table, key)
-        most_hits = pc.sum(self._local["limit"], min_count=0).as_py()
-        few = most_hits * _BYTES_PER_HIT <= self._max_bytes
-        return table.join(F.broadcast(hits) if few else hits, key)
-
-    def _pick(self, rows: DataFrame, kernel: _Kernel, ranking: Ranking) -> DataFrame:
+        if sizes.fits_broadcast(table):
+            return hits.join(table, key)
+        step = Iteration()
+        hits = step.advance(hits, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+        if (step.measures["size"] or 0) <= self._max_bytes:
+            return table.join(F.broadcast(hits), key)
+        return lookup(hits, table, key)
+
+    def _pick(
+        self, rows: DataFrame, kernel: _Kernel, ranking: Ranking, summary: Summary | None = None
+    ) -> DataFrame:
         from_query = [field for field in self.queries.schema if field.name not in _QUERY_INPUTS]
         from_row = [field for field in rows.schema if field.name not in _ROW_INPUTS]
         scores = [StructField(name, DoubleType()) for name in ("score", "exact_score")]
         schema = StructType([*from_query, *from_row, *scores]).toNullable()
+        pair_schema = to_arrow_schema(schema)
+        schema = StructType.fromDDL(summary.ddl) if summary else schema
         arrow_schema = to_arrow_schema(schema)
 
         def pick(queries: pa.Table, block: pa.Table) -> Iterator[pa.Table]:
             for picks in kernel(queries, block, ranking) if len(queries) and len(block) else ():
                 columns = [queries[field.name].take(picks.queries) for field in from_query]
                 columns += [block[field.name].take(picks.rows) for field in from_row]
-                yield pa.table([*columns, round_scores(picks.scores), picks.scores], arrow_schema)
+                pairs = pa.table([*columns, round_scores(picks.scores), picks.scores], pair_schema)
+                yield summary.reduce(pairs).select(arrow_schema.names) if summary else pairs
 
         if "folder_path" not in self.queries.columns:
             rows = rows.drop("note_path")

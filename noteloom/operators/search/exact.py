@@ -8,13 +8,14 @@ the smaller section id, and unusable vectors take no part on either side.
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noteloom.functions.paths import NEEDLESS_ESCAPE
 from noteloom.functions.vectors import SCORE_DECIMALS, is_usable
 from noteloom.operators.rejects import accepted
-from noteloom.operators.search.batch import BY_SIMILARITY, QueryBatch
+from noteloom.operators.search.batch import BY_SIMILARITY, QueryBatch, Summary
 from noteloom.operators.search.kernels import Ranking
 from noteloom.operators.search.requests import check_vectors
 from noteloom.scaling.scratch import materialize
@@ -156,14 +157,41 @@ def candidates(
     return corpus.describe(batch, best) if described else best
 
 
-def all_above(
-    corpus: Corpus, requests: DataFrame, threshold: Column, in_folder: bool = False
+def summarize_above(
+    corpus: Corpus,
+    requests: DataFrame,
+    threshold: Column,
+    summary: Summary,
+    in_folder: bool = False,
 ) -> DataFrame:
-    """Every section strictly above each request's `threshold`, unranked and without a cap."""
+    """The tasks' summaries of every section strictly above each request's `threshold`."""
     folder, rows = (["folder_path"], corpus.filed_vectors) if in_folder else ([], corpus.vectors)
     wanting = requests.withColumn("threshold", threshold.cast("double")).dropna(subset="threshold")
-    batch = batch_of(wanting, corpus.dimension, "threshold", *folder)
-    return batch.above(rows).withColumnRenamed("score", "similarity")
+    return batch_of(wanting, corpus.dimension, "threshold", *folder).above(rows, summary)
+
+
+def best_requests(corpus: Corpus, requests: DataFrame) -> DataFrame:
+    """Each section that passes a request's folder and threshold, with its best such request.
+
+    Ties go to the smaller `query_id`. `requests` counts all that the section passes.
+    """
+
+    def best_of_block(pairs: pa.Table) -> pa.Table:
+        ranked = pairs.sort_by([("score", "descending"), ("query_id", "ascending")])
+        sections = ranked.group_by(["section_id", "note_id"], use_threads=False)
+        return sections.aggregate([("query_id", "first"), ("score", "max"), ([], "count_all")])
+
+    ddl = "section_id string, note_id string, query_id_first long, score_max double, count_all long"
+    summary, query_id = Summary(best_of_block, ddl), F.col("query_id_first")
+    return (
+        summarize_above(corpus, requests, F.col("match_threshold"), summary, in_folder=True)
+        .groupBy("section_id", "note_id")
+        .agg(
+            F.min_by(query_id, F.struct(-F.col("score_max"), query_id)).alias("query_id"),
+            F.max("score_max").alias("similarity"),
+            F.sum("count_all").alias("requests"),
+        )
+    )
 
 
 _MATCH_FUNCTION = f"""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from noteloom.functions.matrices import to_matrix, to_vectors
 from noteloom.functions.vectors import has_direction
 from noteloom.operators.learning.cells import assign_cell, train_centres
-from noteloom.operators.search.probing import Layout, count_cells
+from noteloom.operators.search.probing import Layout
 from noteloom.operators.selection import in_folders
+from noteloom.scaling.scratch import materialize
 from noteloom.scaling.skew import lookup
 from noteloom.schemas import TableSpec
 from noteloom.sources.tables import Table
@@ -24,11 +25,19 @@ ENTRIES = TableSpec(
         "note_path": "string",
         "embedding": "array<float>",
         "cell": "int",
+        "origin": "bigint",
     },
     key=("item_id",),
 )
 CELLS = TableSpec(
-    "index_cells", {"cell": "int", "centre": "array<double>", "size": "bigint", "probes": "int"}
+    "index_cells",
+    {
+        "cell": "int",
+        "centre": "array<double>",
+        "size": "bigint",
+        "probes": "int",
+        "version": "string",
+    },
 )
 
 
@@ -43,29 +52,49 @@ class SectionIndex:
     def exists(self) -> bool:
         return self.cells.exists() and not self.cells.read().isEmpty()
 
-    def build(self, sections: DataFrame, notes: DataFrame) -> None:
+    def reflects(self, version: str) -> bool:
+        """Whether the index was last built from, or has followed, that version of the tables."""
+        return self._load()[1] == version
+
+    def build(self, sections: DataFrame, notes: DataFrame, version: str = "") -> None:
         """Index all sections, with the paths of their notes, so one index serves every folder."""
         if self.cells.exists():
             # A rebuild that stops midway must not leave new entries with the old centres.
             self.cells.clear(confirm=True)
-        vector = F.col("embedding")
-        indexable = has_direction(vector, self.dimension)
-        centres = train_centres(sections.where(indexable), sections.count(), self.dimension)
-        items = sections.selectExpr("id AS item_id", "note_id", "embedding")
-        paths = notes.selectExpr("id AS note_id", "file_path AS note_path")
-        placed = lookup(items, paths, "note_id", "left").withColumn(
-            "cell", assign_cell(F.when(indexable, vector), centres)
-        )
+        indexable = sections.where(has_direction(F.col("embedding"), self.dimension))
+        centres = train_centres(indexable, sections.count(), self.dimension)
+        placed = self._placed(_items(sections, notes), centres)
         # Sorted files let Parquet skip the cells that a search doesn't probe.
         self.entries.replace(placed.hint("rebalance", "cell").sortWithinPartitions("cell"))
-        self._store(Layout.measure(self._searchable(), centres))
+        self._store(Layout.measure(self._searchable(), centres), version)
+
+    def follow(self, sections: DataFrame, notes: DataFrame, version: str = "") -> None:
+        """Add, replace and remove entries so that they match the tables as they are now.
+
+        Entries remember a hash of the row they were made from, so only hashes are compared and
+        only differences are written. The centres stay; the probes needed are measured again.
+        """
+        centres, key = self._load()[0].centres, ["item_id", "origin"]
+        differing = materialize(
+            _items(sections, notes)
+            .select(key)
+            .union(self.entries.read().select(key))
+            .groupBy("item_id")
+            .agg(F.expr("count(*) = 2 AND min(origin) = max(origin) AS same"))
+            .where("NOT same")
+            .select("item_id")
+        )
+        changed = sections.join(differing.toDF("id"), "id", "left_semi")
+        placed = self._placed(_items(changed, notes), centres)
+        self.entries.exchange(differing, placed.sortWithinPartitions("cell"))
+        self._store(Layout.measure(self._searchable(), centres), version)
 
     def update(self, vectors: DataFrame, removed_note_ids: DataFrame) -> None:
         """Give sections new `vectors` (`id`, `embedding`) and drop the sections of some notes.
 
         Only the changed entries are written. The centres stay as they are.
         """
-        layout = self._load()
+        layout, version = self._load()
         removed = removed_note_ids.toDF("note_id").withColumn("removed", F.lit(True))
         known = self.entries.read().drop("embedding", "cell")
         vector = F.col("embedding")
@@ -77,20 +106,21 @@ class SectionIndex:
             # A dropped entry forgets its note, so that no later edit can bring it back.
             .select(
                 "item_id",
+                "origin",
                 *[F.when(stays, F.col(name)).alias(name) for name in ("note_id", "note_path")],
                 F.when(stays & has_direction(vector, self.dimension), vector).alias("embedding"),
             )
         )
         placed = changed.withColumn("cell", assign_cell(vector, layout.centres))
         self.entries.upsert(placed.sortWithinPartitions("cell"))
-        self._store(layout._replace(sizes=count_cells(self._searchable(), len(layout.sizes))))
+        self._store(Layout.measure(self._searchable(), layout.centres), version)
 
     def search(self, queries: DataFrame, count: int, probes: int | None = None) -> DataFrame:
         """`count` near sections for each `query_id` and `vector`, inside any `folder_path`.
 
         More `probes` cost more and miss less; with as many as there are cells the result is exact.
         """
-        layout, entries = self._load(), self._searchable()
+        layout, entries = self._load()[0], self._searchable()
         if probes is None:
             # Questions lie further from the stored vectors than these do from one another.
             probes = max(layout.probes, math.ceil(math.sqrt(len(layout.sizes))))
@@ -107,20 +137,36 @@ class SectionIndex:
     def _searchable(self) -> DataFrame:
         return self.entries.read().where(F.col("cell").isNotNull()).drop("note_id")
 
-    def _store(self, layout: Layout) -> None:
+    def _placed(self, items: DataFrame, centres: np.ndarray) -> DataFrame:
+        vector = F.when(has_direction(F.col("embedding"), self.dimension), F.col("embedding"))
+        return items.withColumn("cell", assign_cell(vector, centres))
+
+    def _store(self, layout: Layout, version: str) -> None:
         rows = {
             "cell": np.arange(len(layout.sizes)),
             "centre": to_vectors(layout.centres),
             "size": layout.sizes,
             "probes": np.full(len(layout.sizes), layout.probes),
+            "version": pa.repeat(version, len(layout.sizes)),
         }
         self.cells.replace(self.cells.spark.createDataFrame(pa.table(rows)).coalesce(1))
 
-    def _load(self) -> Layout:
+    def _load(self) -> tuple[Layout, str]:
         rows = self.cells.read().toArrow().sort_by("cell")
         if not len(rows):
             raise FileNotFoundError(f"no index has been built at {self.cells.path}")
-        return Layout(to_matrix(rows["centre"]), rows["size"].to_numpy(), rows["probes"][0].as_py())
+        probes, version = rows["probes"][0].as_py(), rows["version"][0].as_py()
+        return Layout(to_matrix(rows["centre"]), rows["size"].to_numpy(), probes), version
+
+
+def _items(sections: DataFrame, notes: DataFrame) -> DataFrame:
+    """Each section with its note's path, and a hash of all that as its `origin`."""
+    items = sections.selectExpr(
+        "id AS item_id", "note_id", "embedding", "xxhash64(embedding) AS origin"
+    )
+    paths = notes.selectExpr("id AS note_id", "file_path AS note_path")
+    origin = F.xxhash64("origin", "note_id", "note_path")
+    return lookup(items, paths, "note_id", "left").withColumn("origin", origin)
 
 
 def _folder_sizes(entries: DataFrame, queries: DataFrame) -> DataFrame:

@@ -24,8 +24,9 @@ def check_texts(requests: DataFrame) -> DataFrame:
 
 
 def embed_questions(requests: DataFrame, embedder: Embedder) -> DataFrame:
-    """Set `query_embedding` from `query_text`."""
-    return check_texts(requests).withColumn("query_embedding", embed(F.col("query_text"), embedder))
+    """Set `query_embedding` from `query_text`. A text unknown to the model gets none."""
+    vector = embed(F.col("query_text"), embedder, known_only=True)
+    return check_texts(requests).withColumn("query_embedding", vector)
 
 
 def check_vectors(requests: DataFrame, dimension: int) -> DataFrame:

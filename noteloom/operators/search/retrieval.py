@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noteloom.functions.embedders import embed
 from noteloom.operators import selection
 from noteloom.operators.search import adaptive, exact
-from noteloom.operators.search.batch import QueryBatch
+from noteloom.operators.search.batch import QueryBatch, Summary
 from noteloom.operators.search.exact import Corpus
 from noteloom.operators.search.kernels import Ranking
 from noteloom.operators.sections import Recipe, cut_sections
@@ -19,6 +21,7 @@ from noteloom.scaling.skew import lookup, top_ranked
 FUSION_OFFSET = 60
 
 _ONE_PER_NOTE = Ranking(ties=("note_id", "section_id"), distinct=True)
+_BY_PLACE = Ranking(ties=("note_id", "section_order"))
 _LONG_NOTE_SECTIONS = 32
 _MAX_OWN_CELLS = 1000
 
@@ -38,14 +41,11 @@ def answer_from_notes(
         "note_path",
         "file_path",
         adaptive.snippet(F.col("raw_content")).alias("snippet"),
-        embed(F.col("raw_content"), recipe.embedder).alias("embedding"),
-    )
-    judged = adaptive.judged_pool(
-        adaptive.adaptive_batch(questions, recipe.embedder.dimension, "folder_path"),
-        passages.where(F.col("embedding").isNotNull()),
-        ladder,
-        Ranking(ties=("note_id", "section_order")),
+        embed(F.col("raw_content"), recipe.embedder, known_only=True).alias("embedding"),
     )
+    batch = adaptive.adaptive_batch(questions, recipe.embedder.dimension, "folder_path")
+    passages = (materialize(passages) if batch.is_tiled else passages).dropna(subset="embedding")
+    judged = adaptive.judged_pool(batch, passages, ladder, _BY_PLACE)
     return judged.where("is_result").withColumnRenamed("file_path", "note_path")
 
 
@@ -166,8 +166,16 @@ def fuse_rankings(by_vector: DataFrame, by_keyword: DataFrame, count: int) -> Da
 
 def threshold_counts(corpus: Corpus, requests: DataFrame, tenths: Sequence[int]) -> DataFrame:
     """For each request and threshold, how many sections and notes score strictly above it."""
-    scores = exact.all_above(corpus, requests, F.lit(min(tenths) / 10))
-    passed = [F.count_if(F.col("similarity") > level / 10) for level in tenths]
+    tenths = sorted(tenths)
+
+    def count_block(pairs: pa.Table) -> pa.Table:
+        levels = np.searchsorted(np.divide(tenths, 10), pairs["score"])
+        graded = pairs.append_column("levels", pa.array(levels))
+        return graded.group_by(["query_id", "note_id", "levels"]).aggregate([([], "count_all")])
+
+    summary = Summary(count_block, "query_id long, note_id string, levels long, count_all long")
+    scores = exact.summarize_above(corpus, requests, F.lit(tenths[0] / 10), summary)
+    passed = [F.sum(F.when(F.col("levels") > i, F.col("count_all"))) for i in range(len(tenths))]
     per_note = scores.groupBy("query_id", "note_id").agg(F.array(*passed).alias("passed"))
     # A row of nulls for every request keeps those that no section passes.
     silent = exact.usable_queries(requests, corpus.dimension).select("query_id")

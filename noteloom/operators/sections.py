@@ -11,8 +11,13 @@ from noteloom.functions.embedders import Embedder, HashingEmbedder, embed
 from noteloom.functions.keys import derived_id
 from noteloom.functions.tokenizers import CHUNK_TOKENS, BytePairTokenizer, Tokenizer, WordTokenizer
 from noteloom.operators.notes import decode_files
-from noteloom.operators.rejects import REASON
+from noteloom.operators.rejects import REASON, accepted
+from noteloom.scaling.scratch import materialize
 from noteloom.scaling.sizes import spread
+from noteloom.scaling.skew import among, not_among
+
+NO_VECTOR = "no_vector"
+"""The reason for a section with words on which the model failed."""
 
 
 @dataclass(frozen=True)
@@ -65,10 +70,22 @@ def measure_sections(sections: DataFrame, tokenizer: Tokenizer, run_time: dateti
 
 
 def mark_missing_vectors(sections: DataFrame) -> DataFrame:
-    no_vector = F.when(F.col("embedding").isNull(), "no_vector")
+    no_vector = F.when(F.col("embedding").isNull(), NO_VECTOR)
     return sections.withColumn(REASON, F.coalesce(REASON, no_vector))
 
 
+def without_failed_notes(built: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids of failed notes that have `stored` rows to keep, and the sections of all others.
+
+    The sections of a failed note without stored rows have no `created_at`, which leaves it due.
+    """
+    failed = built.where(F.col(REASON) == NO_VECTOR).select("note_id").distinct()
+    spared = materialize(failed.join(stored.select("note_id").distinct(), "note_id"))
+    partial = among(accepted(built), "note_id", failed.join(spared, "note_id", "left_anti"))
+    undated = partial.withColumn("created_at", F.lit(None).cast("timestamp"))
+    return spared, not_among(accepted(built), "note_id", failed).unionByName(undated)
+
+
 def with_note_path(notes: DataFrame) -> DataFrame:
     return notes.withColumn("note_path", F.col("file_path"))
 
@@ -100,10 +117,19 @@ def due_note_ids(notes: DataFrame, sections: DataFrame) -> DataFrame:
 
 
 def reembed(sections: DataFrame, embedder: Embedder, run_time: datetime) -> DataFrame:
-    """The same sections with vectors from another model; null where there are no words."""
-    return spread(sections.drop("embedding")).withColumns(
-        {"embedding": embed(F.col("raw_content"), embedder), "updated_at": F.lit(run_time)}
-    )
+    """The same sections with vectors from another model; null where there are no words.
+
+    A section on which the model fails is marked, and stays as it was.
+    """
+    raw_content = F.col("raw_content")
+    failed = F.isnull("new") & text.has_words(raw_content)
+    moved = {
+        "embedding": F.when(failed, F.col("embedding")).otherwise(F.col("new")),
+        "updated_at": F.when(failed, F.col("updated_at")).otherwise(F.lit(run_time)),
+        REASON: F.when(failed, NO_VECTOR),
+    }
+    embedded = spread(sections).withColumn("new", embed(raw_content, embedder))
+    return embedded.withColumns(moved).drop("new")
 
 
 def _texts(notes: DataFrame, *columns: str) -> DataFrame:

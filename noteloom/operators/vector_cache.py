@@ -14,8 +14,6 @@ from noteloom.scaling.skew import lookup
 from noteloom.schemas import TableSpec
 from noteloom.sources.tables import Table
 
-_MAX_COMMITS = 256
-
 
 class VectorCache:
     """A stored table of one model's vectors, by the fingerprint of their text."""
@@ -34,7 +32,7 @@ class VectorCache:
         """
         spark = texts.sparkSession
         texts = texts.toDF("text")
-        commits = min(_MAX_COMMITS, math.ceil(texts.count() / texts_per_commit))
+        commits = math.ceil(texts.count() / texts_per_commit)
         pending = (
             texts.where(has_words(F.col("text")))
             .withColumn("text_key", fingerprint(F.col("text")))

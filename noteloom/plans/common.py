@@ -1,13 +1,16 @@
 """What all jobs that write have in common."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
-
-from noteloom.operators.rejects import accepted, rejected
-from noteloom.scaling.scratch import cached
+from pyspark.sql import functions as F
+
+from noteloom.operators import sections
+from noteloom.operators.rejects import REASON, accepted, rejected
+from noteloom.operators.sections import Recipe
+from noteloom.scaling.scratch import Iteration, materialize
+from noteloom.scaling.skew import among
+from noteloom.schemas import SECTIONS
 from noteloom.sources.workspace import Workspace
 
 RUN_TIME = datetime(2025, 1, 1, tzinfo=UTC)
@@ -20,11 +23,39 @@ def report(workspace: Workspace, checked: DataFrame, stage: str, key: Column | s
     workspace.rejects(stage).replace(rejected(checked, stage, key))
 
 
-@contextmanager
-def good_rows(
-    workspace: Workspace, checked: DataFrame, stage: str, key: Column | str
-) -> Iterator[DataFrame]:
-    """Report the marked rows and yield the others. The costly check is computed once for both."""
-    with cached(checked):
-        report(workspace, checked, stage, key)
-        yield accepted(checked)
+def good_rows(workspace: Workspace, checked: DataFrame, stage: str, key: Column | str) -> DataFrame:
+    """Report the marked rows and return the others. The costly check is run once for both."""
+    checked = materialize(checked)
+    report(workspace, checked, stage, key)
+    return accepted(checked)
+
+
+def store_sections(
+    workspace: Workspace, built: DataFrame, note_ids: DataFrame | None = None
+) -> DataFrame:
+    """Store `built` in place of the sections of `note_ids`, or of all, and return the table.
+
+    A note on which the model failed is reported and keeps its earlier rows. If it has none, it gets
+    the sections that succeeded, but undated, so that the next refresh tries it again.
+    """
+    step = Iteration()
+    built = step.advance(built, failures=F.count_if(F.col(REASON) == sections.NO_VECTOR))
+    report(workspace, built, "embed", sections.section_key())
+    stored, fresh = workspace.read(SECTIONS, missing_ok=True), accepted(built)
+    if step.measures["failures"]:
+        spared, fresh = sections.without_failed_notes(built, stored)
+        if note_ids is None:
+            fresh = fresh.unionByName(among(stored, "note_id", spared))
+        else:
+            note_ids = note_ids.toDF("note_id").join(spared, "note_id", "left_anti")
+    if note_ids is None:
+        return workspace.write(SECTIONS, fresh)
+    return workspace.write_owned(SECTIONS, "note_id", note_ids, fresh)
+
+
+def embed_notes(
+    workspace: Workspace, notes: DataFrame, note_ids: DataFrame, run_time: datetime, recipe: Recipe
+) -> DataFrame:
+    """Make the sections of some `notes` anew, and return the whole section table."""
+    chosen = notes.join(note_ids.toDF("id"), "id", "left_semi")
+    return store_sections(workspace, sections.build_sections(chosen, run_time, recipe), note_ids)

@@ -1,25 +1,32 @@
 """Jobs that cut notes into sections, measure and embed them, and keep the section table."""
 
-import warnings
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noteloom.functions.embedders import Embedder, HashingEmbedder, embed
+from noteloom.functions.embedders import Embedder, embed
 from noteloom.functions.hosted_embedder import HOSTED_DIMENSION, HostedEmbedder
-from noteloom.functions.tokenizers import CHUNK_TOKENS, DEFAULT_VOCABULARY, BytePairTokenizer
+from noteloom.functions.token_model import TokenTableModel
+from noteloom.functions.tokenizers import (
+    CHUNK_TOKENS,
+    DEFAULT_SPLIT_PATTERN,
+    DEFAULT_VOCABULARY,
+    BytePairTokenizer,
+)
 from noteloom.operators import sections, vector_sums
-from noteloom.operators.rejects import accepted
+from noteloom.operators.rejects import REASON, accepted
 from noteloom.operators.search import requests
 from noteloom.operators.sections import DEFAULT_RECIPE, Recipe
+from noteloom.operators.selection import requested_note_ids
 from noteloom.operators.vector_cache import VectorCache
-from noteloom.plans.common import RUN_TIME, good_rows, report
+from noteloom.plans.common import RUN_TIME, embed_notes, good_rows, report, store_sections
 from noteloom.scaling.scratch import materialize
 from noteloom.scaling.sizes import spread
-from noteloom.scaling.skew import not_among
 from noteloom.schemas import (
     DIMENSION,
+    MODEL_TOKENS,
+    NOTE_REQUESTS,
     NOTES,
     SCRATCH_SECTIONS,
     SEARCH_REQUESTS,
@@ -44,11 +51,13 @@ def embeddings_build(
     run_time: datetime = RUN_TIME,
     recipe: Recipe = DEFAULT_RECIPE,
 ) -> DataFrame:
-    """Store the embedded title and chunks of every note, in place of all earlier sections."""
+    """Store the embedded title and chunks of every note, in place of all earlier sections.
+
+    A note on which the model fails keeps its earlier rows, and is reported.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     built = sections.build_sections(workspace.read(NOTES), run_time, recipe)
-    with good_rows(workspace, built, "embed", sections.section_key()) as rows:
-        return workspace.write(SECTIONS, rows).select("note_id", *_TEXT, *_SIZES, "embedding")
+    return store_sections(workspace, built).select("note_id", *_TEXT, *_SIZES, "embedding")
 
 
 def embeddings_refresh(
@@ -63,15 +72,37 @@ def embeddings_refresh(
     workspace = Workspace(spark, data_dir, store_dir)
     notes, stored = workspace.read(NOTES), workspace.read(SECTIONS, missing_ok=True)
     due = materialize(sections.due_note_ids(notes, stored))
-    kept = not_among(stored, "note_id", due).withColumn("kept_id", F.col("id"))
-    built = sections.build_sections(notes.join(due, "id", "left_semi"), run_time, recipe)
-    with good_rows(workspace, built, "embed", sections.section_key()) as fresh:
-        merged = workspace.write(SECTIONS, kept.unionByName(fresh, allowMissingColumns=True))
+    merged = embed_notes(workspace, notes, due, run_time, recipe)
     return merged.select(
         "kept_id", "note_id", "type", "section_order", "raw_content", "token_count", "created_at"
     )
 
 
+def embeddings_for_notes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    recipe: Recipe = DEFAULT_RECIPE,
+) -> DataFrame:
+    """Embed anew the notes that 'inspect' requests name, and keep all other sections.
+
+    Returns the whole table. Kept rows have their id as `kept_id`, new ones a `new_embedding`. Ids
+    that name no note are reported, and so is a note whose earlier rows stay as the model failed.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    notes = workspace.read(NOTES)
+    asked = requested_note_ids(workspace.read(NOTE_REQUESTS), "inspect").toDF("id")
+    picked = materialize(asked.join(notes, "id", "left_semi"))
+    unknown = asked.join(picked, "id", "left_anti").withColumn(REASON, F.lit("unknown_note"))
+    report(workspace, unknown, "embed_request", "id")
+    vector = F.when(F.isnull("kept_id"), F.col("embedding")).alias("new_embedding")
+    return embed_notes(workspace, notes, picked, run_time, recipe).select(
+        "kept_id", "note_id", "type", "section_order", "raw_content", *_SIZES, vector, "created_at"
+    )
+
+
 def scratch_embeddings(
     spark: SparkSession,
     data_dir: str,
@@ -87,8 +118,8 @@ def scratch_embeddings(
     files = sections.loose_files(workspace.read_vault(vault_dir, suffix=""), notes)
     report(workspace, files, "scratch_read", "file_path")
     built = sections.build_sections(accepted(files), run_time, recipe)
-    with good_rows(workspace, built, "scratch_embed", sections.section_key()) as rows:
-        written = workspace.write(SCRATCH_SECTIONS, rows)
+    rows = good_rows(workspace, built, "scratch_embed", sections.section_key())
+    written = workspace.write(SCRATCH_SECTIONS, rows)
     return written.select(F.col("note_path").alias("file_path"), *_TEXT, *_SIZES, "embedding")
 
 
@@ -102,9 +133,10 @@ def embeddings_clear(
     """
     workspace = Workspace(spark, data_dir, store_dir)
     table = workspace.table(SECTIONS)
-    if store_dir is None:
-        table.replace(workspace.read(SECTIONS))
-    deleted = table.clear(confirm=confirm or store_dir is None)
+    allowed = confirm or store_dir is None
+    if allowed and not table.exists():
+        table.replace(workspace.read(SECTIONS, missing_ok=True))
+    deleted = table.clear(confirm=allowed)
     return table.read().agg(
         F.lit(deleted).cast("long").alias("rows_deleted"), F.count("*").alias("rows_left")
     )
@@ -118,10 +150,14 @@ def reembed_sections(
     run_time: datetime = RUN_TIME,
     embedder: Embedder = DEFAULT_RECIPE.embedder,
 ) -> DataFrame:
-    """Move the stored sections to another model, without cutting the notes again."""
+    """Move the stored sections to another model, without cutting the notes again.
+
+    A section on which the model fails keeps its old vector, and is reported.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
     embedded = sections.reembed(workspace.read(SECTIONS), embedder, run_time)
     moved = workspace.write(SECTIONS, embedded)
+    report(workspace, moved, "reembed", "id")
     return moved.selectExpr("id AS section_id", "note_id", "embedding", "created_at", "updated_at")
 
 
@@ -133,18 +169,22 @@ def hosted_model_embeddings(
     run_time: datetime = RUN_TIME,
     embedder: Embedder | None = None,
     vocabulary: str = DEFAULT_VOCABULARY,
+    split_pattern: str = DEFAULT_SPLIT_PATTERN,
     texts_per_commit: int = 1_000_000,
 ) -> DataFrame:
     """Embed all sections and questions with a costly model, skipping failures and resuming.
 
-    Sections are cut by the subword `vocabulary`. Equal texts are embedded once, and a rerun on the
-    same store asks only for the vectors that are still missing. The model is `embedder`, else the
-    endpoint that the session's settings name. With neither, word hashing at the same width stands
-    in, and the `model` column says so.
+    Equal texts are embedded once, and a rerun on the same store asks only for the vectors that are
+    still missing. The model is `embedder`, else the endpoint that the session's settings name, and
+    sections are cut by the subword `vocabulary`. With neither, the table `model_tokens` is both
+    model and tokenizer. Without that too, the job fails before it writes anything.
     """
-    embedder = embedder or HostedEmbedder.from_settings(spark) or _offline_model()
     workspace = Workspace(spark, data_dir, store_dir)
-    recipe = Recipe(BytePairTokenizer(spark, vocabulary), embedder=embedder)
+    if embedder := embedder or HostedEmbedder.from_settings(spark):
+        tokenizer = BytePairTokenizer(spark, vocabulary, split_pattern)
+    else:
+        embedder = tokenizer = TokenTableModel(workspace.read(MODEL_TOKENS), HOSTED_DIMENSION)
+    recipe = Recipe(tokenizer, embedder=embedder)
     cut = sections.cut_sections(sections.with_note_path(workspace.read(NOTES)), recipe, "note_path")
     cut = materialize(sections.measure_sections(cut, recipe.tokenizer, run_time))
     asked = read_table(spark, data_dir, SEARCH_REQUESTS, missing_ok=True).drop("query_embedding")
@@ -153,8 +193,7 @@ def hosted_model_embeddings(
     cache.fill(cut.select("raw_content").union(asked.select("query_text")), texts_per_commit)
 
     built = sections.mark_missing_vectors(cache.attach(cut, "raw_content", "embedding"))
-    report(workspace, built, "embed", sections.section_key())
-    stored = workspace.write(SECTIONS, accepted(built))
+    stored = store_sections(workspace, built).where(F.col("updated_at") == run_time)
     asked = workspace.write(SEARCH_REQUESTS, cache.attach(asked, "query_text", "query_embedding"))
     asked = requests.check_vectors(requests.check_texts(asked), embedder.dimension)
     report(workspace, asked, "search", "query_id")
@@ -166,11 +205,6 @@ def hosted_model_embeddings(
     )
 
 
-def _offline_model() -> Embedder:
-    warnings.warn("no embedding endpoint is set, so word hashing stands in", stacklevel=3)
-    return HashingEmbedder(HOSTED_DIMENSION)
-
-
 def embed_texts(
     spark: SparkSession, data_dir: str, *, embedder: Embedder = DEFAULT_RECIPE.embedder
 ) -> DataFrame:
@@ -207,10 +241,11 @@ def subword_chunks(
     data_dir: str,
     *,
     vocabulary: str = DEFAULT_VOCABULARY,
+    split_pattern: str = DEFAULT_SPLIT_PATTERN,
     chunk_tokens: int = CHUNK_TOKENS,
 ) -> DataFrame:
     """Cut each note's content into windows of subword tokens, as a neural model needs them."""
-    tokenizer = BytePairTokenizer(spark, vocabulary)
+    tokenizer = BytePairTokenizer(spark, vocabulary, split_pattern)
     return sections.subword_windows(read_table(spark, data_dir, NOTES), tokenizer, chunk_tokens)
 
 
@@ -220,10 +255,14 @@ def text_stats(spark: SparkSession, data_dir: str, *, recipe: Recipe = DEFAULT_R
 
 
 def note_token_summary(
-    spark: SparkSession, data_dir: str, *, vocabulary: str = DEFAULT_VOCABULARY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    vocabulary: str = DEFAULT_VOCABULARY,
+    split_pattern: str = DEFAULT_SPLIT_PATTERN,
 ) -> DataFrame:
     """Count the subword tokens of every note's title and content, to size embedding work."""
-    tokenizer = BytePairTokenizer(spark, vocabulary)
+    tokenizer = BytePairTokenizer(spark, vocabulary, split_pattern)
     return sections.token_totals(read_table(spark, data_dir, NOTES), tokenizer)
 
 

@@ -1,20 +1,29 @@
 """Jobs that search a stored cosine index approximately.
 
-The index is built on first use and kept in the store. Pass `rebuild` once the sections have been
-built anew. `probes` trades work for recall; see `noteloom.operators.search.index`.
+The index is built on first use and kept in the store. Before each search it follows whatever other
+jobs have written to the sections and notes since. Pass `rebuild` to fit its cells anew, as after a
+change of model. `probes` trades work for recall; see `noteloom.operators.search.index`.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noteloom.functions.vectors import is_usable
 from noteloom.operators.graph.summaries import mark_linked
 from noteloom.operators.maintenance import net_updates
+from noteloom.operators.notes import as_notes, changed_note_ids, parse_files, upsert_notes
 from noteloom.operators.search.index import SectionIndex
 from noteloom.operators.search.probing import similar_notes
+from noteloom.operators.search.requests import embed_questions
+from noteloom.operators.sections import DEFAULT_RECIPE, Recipe, build_sections
 from noteloom.operators.selection import requested_note_ids
 from noteloom.operators.vector_sums import note_vectors
+from noteloom.plans import upkeep
+from noteloom.plans.common import RUN_TIME, embed_notes, good_rows, store_sections
 from noteloom.scaling.scratch import materialize
+from noteloom.scaling.skew import lookup, top_ranked
 from noteloom.schemas import (
     DIMENSION,
     NOTE_REQUESTS,
@@ -29,8 +38,12 @@ from noteloom.sources.workspace import Workspace, read_tables
 
 def _stored_index(workspace: Workspace, dimension: int, rebuild: bool = False) -> SectionIndex:
     index = SectionIndex(workspace.spark, workspace.store_dir, dimension)
+    version = f"{workspace.version(SECTIONS)} {workspace.version(NOTES)}"
+    tables = workspace.read(SECTIONS), workspace.read(NOTES, missing_ok=True)
     if rebuild or not index.exists():
-        index.build(workspace.read(SECTIONS), workspace.read(NOTES, missing_ok=True))
+        index.build(*tables, version)
+    elif not index.reflects(version):
+        index.follow(*tables, version)
     return index
 
 
@@ -91,6 +104,50 @@ def ann_index_update(
     return index.search(_queries(workspace), count, probes)
 
 
+def ann_index_follow(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    vault_dir: str | None = None,
+    count: int = 10,
+    probes: int | None = None,
+    run_time: datetime = RUN_TIME,
+    recipe: Recipe = DEFAULT_RECIPE,
+) -> DataFrame:
+    """Keep one index in step through a sync and the requested deletions, and search at each stage.
+
+    The stages are 'built', 'synced' and 'deleted'. Only new and changed notes are embedded again,
+    and the index is never rebuilt. The hits show what each change does to the typed questions.
+    """
+    workspace, dimension = Workspace(spark, data_dir, store_dir), recipe.embedder.dimension
+    asked = embed_questions(workspace.read(SEARCH_REQUESTS), recipe.embedder)
+    questions = good_rows(workspace, asked, "search", "query_id")
+    questions = questions.selectExpr("query_id", "query_embedding AS vector")
+
+    def search(stage: str) -> DataFrame:
+        hits = materialize(_stored_index(workspace, dimension).search(questions, count, probes))
+        where = ["file_path", "section_order"]
+        places = workspace.read(SECTIONS).select("id", "note_path", "section_order")
+        placed = lookup(hits, places.toDF("section_id", *where), "section_id")
+        ranked = top_ranked(placed, ["query_id"], [F.desc("cosine"), *where], count)
+        return ranked.select(F.lit(stage).alias("stage"), "query_id", "rank", *where, "cosine")
+
+    stored = workspace.write(NOTES, workspace.read(NOTES))
+    store_sections(workspace, build_sections(stored, run_time, recipe))
+    built = search("built")
+
+    files = good_rows(workspace, parse_files(workspace.read_vault(vault_dir)), "sync", "file_path")
+    merged = materialize(upsert_notes(stored, as_notes(files, run_time)))
+    # The notes go last, so that a run that stops in between finds the same ones changed.
+    embed_notes(workspace, merged, materialize(changed_note_ids(stored, merged)), run_time, recipe)
+    workspace.write(NOTES, merged)
+    synced = search("synced")
+
+    upkeep.cascade_delete(spark, data_dir, store_dir=workspace.store_dir)
+    return built.union(synced).union(search("deleted"))
+
+
 def related_notes_approx(
     spark: SparkSession, data_dir: str, *, count: int = 5, dimension: int = DIMENSION
 ) -> DataFrame:

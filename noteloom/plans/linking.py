@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noteloom.operators import links, mentions, reports, selection
-from noteloom.operators.notes import decode_files, note_files
+from noteloom.operators.link_repair import repair_links
+from noteloom.operators.notes import as_notes, decode_files, note_files, parse_files, upsert_notes
 from noteloom.operators.rejects import REASON
-from noteloom.plans.common import RUN_TIME, report
+from noteloom.plans.common import RUN_TIME, good_rows, report
 from noteloom.scaling.scratch import materialize
-from noteloom.schemas import NOTE_REQUESTS, NOTES, RELATIONSHIPS, RUN_METRICS
+from noteloom.schemas import NOTE_REQUESTS, NOTES, RELATIONSHIPS, RUN_METRICS, TableSpec
 from noteloom.sources.workspace import Workspace, read_table, read_tables
 
 LINK_METRICS = RUN_METRICS._replace(name="link_metrics")
+REPAIRED_NOTES = TableSpec(
+    "repaired_notes",
+    {
+        "file_path": "string",
+        "content": "string",
+        "links_repaired": "bigint",
+        "links_left": "bigint",
+    },
+)
 
 _PLACE = ("start_node_id", "match_start")
 _END = ("end_node_id", "end_node_title")
@@ -51,8 +61,8 @@ def relationships_for_titles(
     unmatched = F.when(F.col("note_id").isNull(), "unknown_title")
     report(workspace, matched.withColumn(REASON, unmatched), "relink", "title")
     picked = matched.select("note_id").distinct()
-    rebuilt = links.rebuild_edges(workspace.read(RELATIONSHIPS), notes, picked, run_time)
-    return workspace.write(RELATIONSHIPS, rebuilt).select(
+    rebuilt = links.build_edges(notes.join(picked.toDF("id"), "id", "left_semi"), notes, run_time)
+    return workspace.write_owned(RELATIONSHIPS, "start_node_id", picked, rebuilt).select(
         "kept_id", "start_node_id", "start_node_title", *_END, *_DETAILS, "created_at", "updated_at"
     )
 
@@ -67,12 +77,32 @@ def relink_dangling(
     """Attach stored dangling edges to the notes that have their title by now, and list them."""
     workspace = Workspace(spark, data_dir, store_dir)
     edges = links.attach_dangling(workspace.read(RELATIONSHIPS), workspace.read(NOTES), run_time)
-    repaired = workspace.write(RELATIONSHIPS, edges).where("repaired")
-    return repaired.select(
+    table = workspace.table(RELATIONSHIPS)
+    written = table.upsert(edges.where("repaired")) if table.exists() else table.replace(edges)
+    return written.where("repaired").select(
         F.col("id").alias("relationship_id"), "start_node_id", *_END, "created_at", "updated_at"
     )
 
 
+def retitled_link_repair(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    vault_dir: str | None = None,
+) -> DataFrame:
+    """Mend the links that the next sync would break by changing titles, so backlinks survive.
+
+    Stores the text of every note as it would be after the sync and the repairs, with the numbers
+    of links repaired and left broken. The vault and the stored notes stay as they are.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    stored = workspace.read(NOTES)
+    files = good_rows(workspace, parse_files(workspace.read_vault(vault_dir)), "sync", "file_path")
+    merged = materialize(upsert_notes(stored, as_notes(files, RUN_TIME)))
+    return workspace.write(REPAIRED_NOTES, repair_links(stored, merged))
+
+
 def note_headings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the outline of every note: each heading with its offset."""
     return links.outline(read_table(spark, data_dir, NOTES))

@@ -44,7 +44,7 @@ _LINKS = f"""
         SELECT id AS start_node_id, title AS start_node_title, start AS match_start,
             {_TARGET} AS target, {trimmed(_AROUND)} AS context
         FROM ({_located(_LINK)}) JOIN notes USING (id)
-        WHERE title IS NOT NULL AND target <> '') l
+        WHERE target <> '') l
     ASOF LEFT JOIN ({NOTE_HEADINGS}) h
         ON h.note_id = l.start_node_id AND h.heading_start <= l.match_start
     LEFT JOIN ({TITLE_OWNERS}) o ON o.title_key = lower(l.target)"""
@@ -61,7 +61,7 @@ RESOLVE_LINKS = f"""
 RELATIONSHIPS_BUILD = f"""
     SELECT start_node_id, match_start, start_node_title, end_node_id, end_node_title,
         'default' AS relationship_type, context, section
-    FROM ({_LINKS})"""
+    FROM ({_LINKS}) WHERE start_node_title IS NOT NULL"""
 
 RELATIONSHIPS_FOR_TITLES = f"""
     WITH picked AS (

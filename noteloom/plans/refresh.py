@@ -58,7 +58,7 @@ def run_counts(
     """Store how many notes, edges and sections a link run and an embedding run come to."""
     workspace = Workspace(spark, data_dir, store_dir)
     notes = workspace.read(NOTES)
-    edges = links.resolve(links.find_targets(notes), notes)
+    edges = links.resolve(links.find_targets(links.titled(notes)), notes)
     cut = accepted(sections.cut_sections(notes, recipe))
     counts = reports.link_metrics(notes, edges).union(reports.embed_metrics(cut))
     return workspace.write(RUN_METRICS, counts).select("metric", "total")

@@ -1,15 +1,16 @@
 """Jobs that answer the table of search requests exactly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noteloom.operators.search import adaptive, exact, keywords, retrieval
+from noteloom.operators.search import adaptive, evaluation, exact, keywords, retrieval
 from noteloom.operators.search.adaptive import DEFAULT_LADDER, Ladder
 from noteloom.operators.search.exact import HIT_COLUMNS, POOL_SIZE, Corpus
 from noteloom.operators.search.requests import check_adaptive, check_matching, embed_questions
 from noteloom.operators.sections import DEFAULT_RECIPE, Recipe
 from noteloom.operators.selection import filters_of_kind
 from noteloom.plans.common import good_rows, report
+from noteloom.scaling.scratch import materialize
 from noteloom.schemas import (
     DIMENSION,
     NOTES,
@@ -29,6 +30,13 @@ def _inputs(workspace: Workspace, dimension: int) -> tuple[Corpus, DataFrame]:
     return corpus, workspace.read(SEARCH_REQUESTS)
 
 
+def _shown_threshold(ladder: Ladder) -> Column:
+    """Reports show the untried last step without the error of the repeated subtraction."""
+    final = F.col("final_threshold")
+    shown = F.when(final == ladder.exhausted, round(ladder.exhausted, 12)).otherwise(final)
+    return shown.alias("final_threshold")
+
+
 def match_notes(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, dimension: int = DIMENSION
 ) -> DataFrame:
@@ -52,10 +60,12 @@ def search_candidates(
 
 
 def score_sections(spark: SparkSession, data_dir: str, *, dimension: int = DIMENSION) -> DataFrame:
-    """Score all sections in each request's folder, and list every one above its threshold."""
-    corpus, requests = _inputs(Workspace(spark, data_dir), dimension)
-    scored = exact.all_above(corpus, requests, F.col("match_threshold"), in_folder=True)
-    return scored.select("query_id", "section_id", "note_id", "similarity")
+    """Score every section against the requests for its folder, to see which sections are in demand.
+
+    A section above any request's threshold gets one row: its best request, and how many it passes.
+    """
+    scored = exact.best_requests(*_inputs(Workspace(spark, data_dir), dimension))
+    return scored.select("query_id", "section_id", "note_id", "similarity", "requests")
 
 
 def adaptive_search(
@@ -93,7 +103,7 @@ def adaptive_search_sections(
         "distance",
         "similarity",
         "is_result",
-        "final_threshold",
+        _shown_threshold(ladder),
     )
 
 
@@ -109,8 +119,8 @@ def text_search(
     workspace = Workspace(spark, data_dir, store_dir)
     embedded = embed_questions(workspace.read(SEARCH_REQUESTS), recipe.embedder)
     checked = check_adaptive(embedded, recipe.embedder.dimension)
-    with good_rows(workspace, checked, "search", "query_id") as questions:
-        hits = retrieval.answer_from_notes(workspace.read(NOTES), questions, recipe, ladder)
+    questions = good_rows(workspace, checked, "search", "query_id")
+    hits = retrieval.answer_from_notes(workspace.read(NOTES), questions, recipe, ladder)
     passage = ["note_id", "section_order", "note_title", "note_path"]
     return hits.select("query_id", "rank", *passage, "similarity", "final_threshold", "snippet")
 
@@ -123,7 +133,8 @@ def search_trace(
     dimension: int = DIMENSION,
 ) -> DataFrame:
     """Explain each adaptive search: the thresholds tried, the hits at each and the pool's size."""
-    return adaptive.trace(*_inputs(Workspace(spark, data_dir), dimension), ladder)
+    trace = adaptive.trace(*_inputs(Workspace(spark, data_dir), dimension), ladder)
+    return trace.withColumn("final_threshold", _shown_threshold(ladder))
 
 
 def similarity_histogram(
@@ -211,6 +222,27 @@ def hybrid_search(
     return fused.select("query_id", "rank", "section_id", "vector_rank", "keyword_rank", "score")
 
 
+def search_evaluation(
+    spark: SparkSession, data_dir: str, *, depth: int = 10, dimension: int = DIMENSION
+) -> DataFrame:
+    """Measure how well vector, keyword and hybrid search find the notes that each question quotes.
+
+    A question that some note quotes gets a row per method, with the relevant notes among its first
+    `depth` hits, the reciprocal rank of the first, and the normalised discounted cumulative gain.
+    """
+    corpus, requests = _inputs(Workspace(spark, data_dir), dimension)
+    pool = max(POOL_SIZE, depth)
+    by_vector = materialize(exact.candidates(corpus, requests, pool, described=False))
+    by_keyword = materialize(keywords.keyword_search(corpus.sections, requests, pool))
+    rankings = {
+        "vector": by_vector.where(F.col("rank") <= depth),
+        "keyword": by_keyword.where(F.col("rank") <= depth),
+        "hybrid": retrieval.fuse_rankings(by_vector, by_keyword, depth),
+    }
+    relevant = evaluation.quoted_notes(requests, corpus.sections, corpus.notes)
+    return evaluation.ranking_quality(relevant, rankings, corpus.sections, depth)
+
+
 def threshold_calibration(
     spark: SparkSession, data_dir: str, *, dimension: int = DIMENSION
 ) -> DataFrame:

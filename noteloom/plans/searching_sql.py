@@ -42,7 +42,8 @@ def _judged(pool: str) -> str:
         passed AS (
             SELECT query_id, threshold FROM pool JOIN ({_THRESHOLDS}) ON similarity >= threshold
             GROUP BY query_id, threshold, min_results HAVING count(*) >= coalesce(min_results, 1))
-        SELECT pool.*, coalesce(reached, 0.2) AS final_threshold, reached IS NULL AS fallback,
+        SELECT pool.*, coalesce(reached, 0.20000000000000015e0) AS final_threshold,
+            reached IS NULL AS fallback,
             rank <= coalesce(max_results, 5) AND coalesce(similarity >= reached, true) AS is_result
         FROM pool
         LEFT JOIN (SELECT query_id, max(threshold) AS reached FROM passed GROUP BY ALL)
@@ -60,7 +61,11 @@ _WITHIN_FOLDER = f"FROM ({_scored()}) WHERE {_IN_FOLDER}"
 _POOLS = _judged(_best(_WITHIN_FOLDER, 50))
 _PASSING = f"FROM ({_WITHIN_FOLDER}) WHERE similarity > match_threshold"
 
-SCORE_SECTIONS = f"SELECT query_id, section_id, note_id, similarity FROM ({_PASSING})"
+SCORE_SECTIONS = f"""
+    SELECT query_id, section_id, note_id, similarity,
+        count(*) OVER (PARTITION BY section_id) AS requests
+    FROM ({_PASSING})
+    QUALIFY row_number() OVER (PARTITION BY section_id ORDER BY similarity DESC, query_id) = 1"""
 
 MATCH_NOTES = f"SELECT {_HIT} FROM ({_best(_PASSING, 'least(match_count, 200)')})"
 
@@ -69,7 +74,8 @@ SEARCH_CANDIDATES = f"SELECT {_HIT} FROM ({_best(_ANYWHERE, 50)})"
 ADAPTIVE_SEARCH = f"SELECT {_HIT}, final_threshold, fallback FROM ({_POOLS}) WHERE is_result"
 
 ADAPTIVE_SEARCH_SECTIONS = f"""
-    SELECT {_SECTION}, round(distance, 6) AS distance, similarity, is_result, final_threshold
+    SELECT {_SECTION}, round(distance, 6) AS distance, similarity, is_result,
+        if(fallback, 0.2, final_threshold) AS final_threshold
     FROM ({_judged(_best(_scored(), 50))})"""
 
 _TEXT_POOLS = _best(
@@ -90,7 +96,7 @@ TEXT_SEARCH = f"""
 SEARCH_TRACE = f"""
     SELECT r.query_id, attempt, threshold, count(*) FILTER (similarity >= threshold)::INT AS hits,
         count(similarity)::INT AS pool_size,
-        coalesce(max(p.final_threshold), 0.2) AS final_threshold
+        coalesce(max(p.final_threshold) FILTER (NOT p.fallback), 0.2) AS final_threshold
     FROM search_requests r LEFT JOIN ({_POOLS}) p USING (query_id), ({_THRESHOLDS})
     WHERE {usable("query_embedding")}
         AND coalesce(r.min_results, 1) >= 1 AND coalesce(r.max_results, 5) >= 1

@@ -7,13 +7,20 @@ the writers of `noteloom.streaming` with a trigger of your own.
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from noteloom.operators.reports import note_summary
 from noteloom.operators.search.adaptive import DEFAULT_LADDER, Ladder
 from noteloom.operators.search.exact import Corpus
 from noteloom.operators.sections import DEFAULT_RECIPE, Recipe
 from noteloom.plans.common import RUN_TIME
-from noteloom.schemas import DIMENSION, FILE_VERSIONS, NOTES, SEARCH_REQUESTS, SECTIONS
+from noteloom.schemas import (
+    DIMENSION,
+    FILE_VERSIONS,
+    NOTES,
+    RELATIONSHIPS,
+    SEARCH_REQUESTS,
+    SECTIONS,
+)
 from noteloom.sources.tables import Table
 from noteloom.sources.workspace import Workspace
 from noteloom.streaming import activity, saves, searches
@@ -32,13 +39,38 @@ def stream_note_sync(
 ) -> DataFrame:
     """Keep the stored notes in sync with the feed of saved files."""
     workspace = Workspace(spark, data_dir, store_dir)
-    feed, table = open_feed(workspace, FILE_VERSIONS, batches), workspace.table(saves.SYNCED_NOTES)
+    feed, table = open_feed(workspace, FILE_VERSIONS, batches), workspace.table(NOTES)
     if not table.exists():
         workspace.write(NOTES, workspace.read(NOTES, missing_ok=True))
     catch_up(saves.sync_notes(feed, table, workspace.rejects("stream_sync"), run_time))
-    kept_id = F.when(~F.col("from_feed").eqNullSafe(True), F.col("id")).alias("kept_id")
+    notes = saves.with_origins(table.read(), saves.winners_of(table))
     values = ["title", "content", "properties", "file_created_at", "file_modified_at"]
-    return table.read().select("file_path", kept_id, "version_id", *values)
+    return notes.select("file_path", "kept_id", "version_id", *values)
+
+
+def stream_vault_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    batches: int = BATCHES,
+    run_time: datetime = RUN_TIME,
+    recipe: Recipe = DEFAULT_RECIPE,
+) -> DataFrame:
+    """Keep the notes, edges and sections that searches and graph jobs read current from the feed.
+
+    Returns each note with its winning save and the numbers of its links, sections and tokens.
+    """
+    workspace = Workspace(spark, data_dir, store_dir)
+    specs = NOTES, RELATIONSHIPS, SECTIONS
+    for spec in specs:
+        if not workspace.table(spec).exists():
+            workspace.write(spec, workspace.read(spec, missing_ok=True))
+    feed = open_feed(workspace, FILE_VERSIONS, batches)
+    catch_up(saves.sync_vault(feed, workspace, run_time, recipe))
+    notes, edges, sections = map(workspace.read, specs)
+    notes = saves.with_origins(notes, saves.vault_winners(workspace))
+    return note_summary(notes, edges, sections, "kept_id", "version_id")
 
 
 def stream_relationships(
@@ -49,7 +81,7 @@ def stream_relationships(
     feed, table = open_feed(workspace, FILE_VERSIONS, batches), workspace.table(saves.LIVE_LINKS)
     catch_up(saves.sync_links(feed, table, workspace.rejects("stream_link"), workspace.read(NOTES)))
     link = ["end_node_id", "end_node_title", "context", "section"]
-    return saves.current_links(table).select("file_path", "match_start", "version_id", *link)
+    return table.read().select("file_path", "match_start", "version_id", *link)
 
 
 def stream_embeddings(
@@ -65,7 +97,7 @@ def stream_embeddings(
     feed, table = open_feed(workspace, FILE_VERSIONS, batches), workspace.table(saves.LIVE_SECTIONS)
     catch_up(saves.sync_sections(feed, table, workspace.rejects("stream_embed"), recipe))
     section = ["version_id", "type", "raw_content", "token_count", "embedding"]
-    return saves.current_sections(table).select("file_path", "section_order", *section)
+    return table.read().select("file_path", "section_order", *section)
 
 
 def stream_edit_activity(

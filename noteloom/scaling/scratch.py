@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -32,7 +30,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 class Iteration:
-    """The table that a loop carries from step to step. Only the latest one is kept."""
+    """The table that a loop carries from step to step. Only the latest one is kept.
+
+    That one is removed when the application ends.
+    """
 
     def __init__(self) -> None:
         self._path: str | None = None
@@ -49,17 +50,9 @@ class Iteration:
             self.measures = observation.get
         else:
             df.write.parquet(self._path)
+        new = Folder(spark, self._path)
+        new.file_system.deleteOnExit(new.location)
         if previous:
             made_here = Folder(spark, previous)
             made_here.file_system.delete(made_here.location, True)
         return spark.read.schema(df.schema).parquet(self._path)
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Compute `df` once for several actions. Lost blocks are recomputed from the lineage."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()

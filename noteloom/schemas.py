@@ -87,6 +87,10 @@ SECTIONS = TableSpec(
 
 SCRATCH_SECTIONS = SECTIONS._replace(name="scratch_embeddings")
 
+MODEL_TOKENS = TableSpec(
+    "model_tokens", {"token_id": "bigint", "piece": "string", "embedding": "array<float>"}
+)
+
 SEARCH_REQUESTS = TableSpec(
     "search_requests",
     {

@@ -15,6 +15,9 @@ class Folder:
     def is_file(self) -> bool:
         return self.file_system.isFile(self.location)
 
+    def modified_at(self) -> int:
+        return self.file_system.getFileStatus(self.location).getModificationTime()
+
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted. A missing folder has none."""
         if not self.exists():

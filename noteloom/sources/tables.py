@@ -11,6 +11,7 @@ from noteloom.sources.folders import Folder
 
 _SNAPSHOT, _CHANGES, _ALL_CHANGES = "snapshot", "changes", "folded"
 _WRITE_NAME = re.compile(rf"\d{{10}}-({_SNAPSHOT}|{_CHANGES}|{_ALL_CHANGES})(-\d+)?")
+_REMOVED = "_removed"
 # A snapshot is rewritten only once the changes since have reached this share of its size.
 _REWRITE_SHARE = 0.25
 
@@ -37,11 +38,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned DataFrame."""
-        return self._merge(self._current_writes())
+        return self._merge(self._current_writes()).where(F.isnull(_REMOVED)).drop(_REMOVED)
 
-    def read_unmerged(self) -> DataFrame:
-        """The rows of `read` and some that upserts have displaced. This needs no join."""
-        return self._scan(self._current_writes())
+    def version(self) -> str | None:
+        """The name of the latest complete write."""
+        return next(reversed(self._current_writes()), None)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written.
@@ -61,6 +62,12 @@ class Table:
             self._compact()
         return written
 
+    def exchange(self, old: DataFrame, rows: DataFrame) -> DataFrame:
+        """Remove the keys of `old` and upsert `rows` in one write, and return those as written."""
+        gone = old.select(*self.spec.key).withColumn(_REMOVED, F.lit(True))
+        written = self.upsert(rows.unionByName(gone, allowMissingColumns=True))
+        return written.where(F.isnull(_REMOVED)).drop(_REMOVED)
+
     def clear(self, *, confirm: bool = False) -> int:
         """Empty the table, which keeps its columns, and return how many rows it held."""
         if not confirm:
@@ -105,7 +112,7 @@ class Table:
             changes = changes.withColumn("_write", write_name)
             latest = changes.groupBy(key).agg(F.max("_write").alias("_write"))
             changes = changes.join(latest, [*key, "_write"], "left_semi").drop("_write")
-        return unchanged.unionByName(changes).select(*self.spec.columns)
+        return unchanged.unionByName(changes).select(*self.spec.columns, _REMOVED)
 
     def _compact(self) -> None:
         base, *changes = self._current_writes()
@@ -117,7 +124,7 @@ class Table:
 
     def _scan(self, writes: list[str]) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in writes]
-        return self.spark.read.schema(self.spec.ddl).parquet(*paths)
+        return self.spark.read.schema(f"{self.spec.ddl}, {_REMOVED} boolean").parquet(*paths)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         typed = [f"CAST(`{name}` AS {to}) AS `{name}`" for name, to in self.spec.columns.items()]

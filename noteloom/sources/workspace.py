@@ -1,9 +1,11 @@
 """Where a job finds its tables and where it puts what it writes."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from noteloom.scaling.scratch import materialize, scratch_path
-from noteloom.scaling.sizes import fits_broadcast
+from noteloom.scaling.sizes import fits_broadcast, input_bytes
+from noteloom.scaling.skew import among, not_among
 from noteloom.schemas import NOTES, REJECTS, RELATIONSHIPS, SECTIONS, VAULT_FILES, TableSpec
 from noteloom.sources.folders import Folder
 from noteloom.sources.tables import Table
@@ -17,13 +19,13 @@ def input_path(data_dir: str, spec: TableSpec) -> str:
 def read_table(
     spark: SparkSession, data_dir: str, spec: TableSpec, missing_ok: bool = False
 ) -> DataFrame:
-    """Read `NAME.parquet` in `data_dir`, or the table there if `data_dir` is a store.
+    """Read the table that jobs have stored in `data_dir`, or else `NAME.parquet` there.
 
     With `missing_ok`, an absent table reads as empty.
     """
-    if Folder(spark, input_path(data_dir, spec)).exists():
-        return spark.read.schema(spec.ddl).parquet(input_path(data_dir, spec))
     stored = Table(spark, data_dir, spec)
+    if not stored.exists() and Folder(spark, input_path(data_dir, spec)).exists():
+        return spark.read.schema(spec.ddl).parquet(input_path(data_dir, spec))
     if missing_ok or stored.exists():
         return stored.read()
     raise FileNotFoundError(f"there is no table {spec.name} in {data_dir}")
@@ -54,6 +56,14 @@ class Workspace:
             return stored.read()
         return read_table(self.spark, self.data_dir, spec, missing_ok)
 
+    def version(self, spec: TableSpec) -> str:
+        """A text that changes whenever what `read` gives may have changed."""
+        for root in (self.store_dir, self.data_dir):
+            if written := Table(self.spark, root, spec).version():
+                return f"{root}/{written}"
+        given = Folder(self.spark, input_path(self.data_dir, spec))
+        return f"{given.modified_at()}/{input_bytes(self.read(spec))}" if given.exists() else ""
+
     def read_vault(self, vault_dir: str | None, suffix: str = ".md") -> DataFrame:
         """The files under `vault_dir`, else the table `vault_files`. It must exist.
 
@@ -81,6 +91,21 @@ class Workspace:
         table.upsert(rows.where(edited))
         return rows
 
+    def write_owned(
+        self, spec: TableSpec, owner: str, owners: DataFrame, fresh: DataFrame
+    ) -> DataFrame:
+        """Let `fresh` replace all rows whose column `owner` is among the distinct `owners`.
+
+        Returns the whole table, in which the other rows repeat their id as `kept_id`. If the owners
+        are few and the table is in the store, only their rows are written.
+        """
+        stored, table = self.read(spec, missing_ok=True), self.table(spec)
+        kept = not_among(stored, owner, owners).withColumn("kept_id", F.col("id"))
+        if not (table.exists() and fits_broadcast(owners)):
+            return table.replace(kept.unionByName(fresh, allowMissingColumns=True))
+        fresh = table.exchange(among(stored, owner, owners), fresh)
+        return kept.unionByName(fresh, allowMissingColumns=True)
+
     def rejects(self, stage: str) -> Table:
         """The items that the latest run of a stage skipped, with the reasons."""
         return self.table(REJECTS._replace(name=f"{stage}_rejects"))

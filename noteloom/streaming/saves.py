@@ -1,35 +1,41 @@
 """Keeps notes, links and sections current from a feed of saved files.
 
 Of a path's accepted saves, the latest by modification time and version wins, however late or
-often it arrives. The stored rows carry the save they came from, so the table itself tells whether
-a new save is later, and no text is held in the stream's state.
+often it arrives. Each stream records its winners in a narrow table of its own, which no batch job
+rewrites. So no text is held in the stream's state, or read to tell whether a save is later.
 """
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from noteloom.functions.embedders import embed
-from noteloom.operators import links
+from noteloom.operators import links, sections
 from noteloom.operators.history import SAVE_ORDER
 from noteloom.operators.notes import as_notes, parse_files
 from noteloom.operators.rejects import REASON, accepted, rejected
 from noteloom.operators.sections import DEFAULT_RECIPE, Recipe, cut_sections
 from noteloom.scaling.scratch import Iteration
 from noteloom.scaling.sizes import fits_broadcast, is_small
-from noteloom.schemas import NOTES, TableSpec
+from noteloom.scaling.skew import among
+from noteloom.schemas import NOTES, RELATIONSHIPS, SECTIONS, TableSpec
 from noteloom.sources.tables import Table
+from noteloom.sources.workspace import Workspace
 from noteloom.streaming.feeds import maintain
 
 _SAVE = {"file_path": "string", "file_modified_at": "timestamp", "version_id": "bigint"}
 
-SYNCED_NOTES = NOTES._replace(
-    columns={**NOTES.columns, "version_id": "bigint", "from_feed": "boolean"}
+WINNERS = TableSpec(
+    "winners",
+    {**_SAVE, "batch_id": "bigint", "file_created_at": "timestamp", "from_feed": "boolean"},
+    key=("file_path",),
 )
-"""The notes table with the stream's own columns, which are null in rows it hasn't written."""
+"""Each path's winning save and the batch that brought it, the earliest creation time of all its
+saves, and whether it was the feed that made the note."""
 
 LIVE_LINKS = TableSpec(
     "live_links",
@@ -58,42 +64,81 @@ LIVE_SECTIONS = TableSpec(
 )
 
 
+def winners_of(table: Table) -> Table:
+    """The winning saves of the stream that keeps `table`. They lie beside its checkpoint."""
+    return Table(table.spark, table.path, WINNERS)
+
+
+def vault_winners(workspace: Workspace) -> Table:
+    """The winning saves of `sync_vault`."""
+    return workspace.table(WINNERS._replace(name="vault_winners"))
+
+
 def sync_notes(
     feed: DataFrame, notes: Table, rejects: Table, run_time: datetime
 ) -> DataStreamWriter:
-    """Upsert the winning saves into `notes`, a table of `SYNCED_NOTES`.
+    """Upsert the winning saves into `notes`.
 
     A note from before the stream keeps its id and creation time. A new one was created at the
     earliest time that any of its saves gives, so a late save can still move that back.
     """
 
-    def write(winners: DataFrame) -> None:
-        created, stored_created = F.col("file_created_at"), F.col("stored_created_at")
-        from_feed = F.col("stored_id").isNull() | F.col("from_feed").eqNullSafe(True)
-        overwritten = as_notes(winners.where("is_later"), run_time).withColumns(
-            {
-                "id": F.coalesce("stored_id", "id"),
-                "from_feed": from_feed,
-                "file_created_at": F.least(F.when(from_feed, created), stored_created),
-            }
-        )
-        # A save that loses can still move the creation time back; the stored text then stays.
-        earlier = winners.where(~F.col("is_later") & from_feed & (created < stored_created))
-        backdated = (
-            notes.read_unmerged()
-            .where("from_feed")
-            .drop("file_created_at")
-            .join(earlier.select("file_path", "applied.*", "file_created_at"), list(_SAVE))
-            .dropDuplicates(["file_path"])
-        )
-        notes.upsert(overwritten.select(*SYNCED_NOTES.columns).unionByName(backdated))
+    def write(saves: DataFrame) -> None:
+        notes.upsert(_with_backdated(_overwritten(saves, run_time), saves, notes))
+
+    return _follow_winners(feed, winners_of(notes), rejects, write, notes)
+
+
+def sync_vault(
+    feed: DataFrame, workspace: Workspace, run_time: datetime, recipe: Recipe = DEFAULT_RECIPE
+) -> DataStreamWriter:
+    """As `sync_notes`, and replace each saved note's rows in the stored edges and sections.
 
-    remembered = [
-        F.max("id").alias("stored_id"),
-        F.min("file_created_at").alias("stored_created_at"),
-        F.bool_or("from_feed").alias("from_feed"),
-    ]
-    return _follow_winners(feed, notes, rejects, write, *remembered)
+    Links from the feed follow their title to a note that gets or loses it later. A note on which
+    the model fails keeps its earlier sections, and is reported.
+    """
+    notes, edges, passages = map(workspace.table, (NOTES, RELATIONSHIPS, SECTIONS))
+    winners, rejects = vault_winners(workspace), workspace.rejects("stream_refresh")
+    embedded, linked = Iteration(), Iteration()
+
+    def write_sections(saved: DataFrame) -> None:
+        built = embedded.advance(
+            sections.build_sections(saved, run_time, recipe),
+            failures=F.count_if(F.col(REASON) == sections.NO_VECTOR),
+        )
+        stored, fresh, owners = passages.read(), accepted(built), saved.select("id")
+        if embedded.measures["failures"]:
+            rejects.upsert(rejected(built, "embed", sections.section_key()))
+            spared, fresh = sections.without_failed_notes(built, stored)
+            owners = owners.join(spared.toDF("id"), "id", "left_anti")
+        passages.exchange(among(stored, "note_id", owners), fresh)
+
+    def write_edges(saved: DataFrame, former_titles: DataFrame) -> None:
+        before, stored = notes.read().select("id", "file_path", "title"), edges.read()
+        others = before.join(saved, "file_path", "left_anti")
+        after = others.unionByName(saved.select(before.columns))
+        streamed = others.join(winners.read(), "file_path", "left_semi").select("id")
+        titles = saved.select("title").union(former_titles)
+        moved = links.moved_edges(among(stored, "start_node_id", streamed), after, titles)
+        fresh = links.build_edges(saved, after, run_time).select(stored.columns)
+        changes = linked.advance(fresh.unionByName(moved.withColumn("updated_at", F.lit(run_time))))
+        edges.exchange(among(stored, "start_node_id", saved.select("id")), changes)
+
+    def write(saves: DataFrame) -> None:
+        saved = _overwritten(saves, run_time)
+        write_sections(saved)
+        write_edges(saved, saves.where("is_later").select("note.title"))
+        # The notes go last, so that a batch that is run again still sees the former titles.
+        notes.upsert(_with_backdated(saved, saves, notes))
+
+    return _follow_winners(feed, winners, rejects, write, notes)
+
+
+def with_origins(notes: DataFrame, winners: Table) -> DataFrame:
+    """Add each note's winning `version_id`, and its id as `kept_id` if it predates the feed."""
+    won = winners.read().select("file_path", "version_id", "from_feed")
+    kept_id = F.when(~F.col("from_feed").eqNullSafe(True), F.col("id"))
+    return notes.join(won, "file_path", "left").withColumn("kept_id", kept_id)
 
 
 def sync_links(feed: DataFrame, table: Table, rejects: Table, notes: DataFrame) -> DataStreamWriter:
@@ -102,7 +147,8 @@ def sync_links(feed: DataFrame, table: Table, rejects: Table, notes: DataFrame)
     def derive(saves: DataFrame) -> DataFrame:
         return links.resolve(links.find_links(saves, *_SAVE), notes, saves)
 
-    return _follow_winners(feed, table, rejects, lambda won: _replace_rows(table, won, derive))
+    write = partial(_replace_rows, table, derive=derive)
+    return _follow_winners(feed, winners_of(table), rejects, write)
 
 
 def sync_sections(
@@ -119,53 +165,83 @@ def sync_sections(
         embedded = cut.withColumn("embedding", embed(F.col("raw_content"), recipe.embedder))
         return embedded.withColumn("token_count", recipe.tokenizer.count(F.col("raw_content")))
 
-    return _follow_winners(feed, table, rejects, lambda won: _replace_rows(table, won, derive))
-
-
-def current_links(table: Table) -> DataFrame:
-    return table.read().where(F.col("match_start").isNotNull())
-
-
-def current_sections(table: Table) -> DataFrame:
-    return table.read().where(F.col("section_order").isNotNull())
+    write = partial(_replace_rows, table, derive=derive)
+    return _follow_winners(feed, winners_of(table), rejects, write)
 
 
 def _follow_winners(
     feed: DataFrame,
-    table: Table,
+    winners: Table,
     rejects: Table,
     write: Callable[[DataFrame], None],
-    *remembered: Column,
+    notes: Table | None = None,
 ) -> DataStreamWriter:
     """Pass each batch's latest accepted save per path to `write`, and set rejected saves aside.
 
-    Each comes with the save that is `applied` in the table, whether it `is_later` than that, and
-    the `remembered` aggregates of the path's stored rows.
+    Each comes with whether it `is_later` than all before, and with its stored `note`, if `notes`
+    are given. The winners are recorded first; a batch that is run again recognises its own.
     """
     batches = Iteration()
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        order, applied = F.struct(*SAVE_ORDER), F.col("applied")
-        latest = F.max(F.when(F.col("version_id").isNotNull(), order)).alias("applied")
-        stored = _of_paths(table.read_unmerged(), batch)
-        stored = stored.groupBy("file_path").agg(latest, *remembered)
-        # Accepted saves are reduced per path before the shuffle; each rejected one stays apart.
-        apart = F.when(F.col(REASON).isNotNull(), F.col("version_id"))
-        save = F.struct(*SAVE_ORDER, "title", "content", "properties")
-        reduced = batches.advance(
-            parse_files(batch)
-            .groupBy("file_path", REASON, apart)
-            .agg(F.max(save).alias("save"), F.min("file_created_at").alias("file_created_at"))
-            .select("file_path", REASON, "save.*", "file_created_at")
-            .join(stored, "file_path", "left")
-            .withColumn("is_later", applied.isNull() | (order > applied)),
-            rejects=F.count(REASON),
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        known = _of_paths(winners.read(), batch).select("file_path", F.struct("*").alias("known"))
+        saves = _latest_saves(batch).join(known, "file_path", "left")
+        from_feed = F.lit(True)
+        if notes is not None:
+            note = F.struct("id", "title", "file_created_at").alias("note")
+            stored = _of_paths(notes.read(), batch).select("file_path", note)
+            saves = saves.join(stored, "file_path", "left")
+            from_feed = F.isnull("note") | F.col("known.from_feed").eqNullSafe(True)
+        offer = F.struct(*SAVE_ORDER, F.lit(-batch_id).cast("long").alias("age"))
+        held = F.struct(*[f"known.{name}" for name in SAVE_ORDER], F.expr("-known.batch_id AS age"))
+        saves = saves.withColumns(
+            {
+                "is_later": F.isnull("known") | (offer >= held),
+                "winner": F.greatest(offer, held),
+                "from_feed": from_feed,
+                "file_created_at": F.least("file_created_at", "known.file_created_at"),
+            }
         )
+        saves = batches.advance(saves.drop("known"), rejects=F.count(REASON))
         if batches.measures["rejects"]:
-            rejects.upsert(rejected(reduced, "sync", "version_id"))
-        write(accepted(reduced))
-
-    return maintain(table, feed, write_batch)
+            rejects.upsert(rejected(saves, "sync", "version_id"))
+        saves, won = accepted(saves), [f"winner.{name}" for name in SAVE_ORDER]
+        facts = ["file_created_at", "from_feed"]
+        winners.upsert(saves.selectExpr("file_path", *won, "-winner.age AS batch_id", *facts))
+        write(saves)
+
+    return maintain(winners, feed, write_batch)
+
+
+def _latest_saves(batch: DataFrame) -> DataFrame:
+    """Accepted saves are reduced per path before the shuffle; each rejected one stays apart."""
+    apart = F.when(F.col(REASON).isNotNull(), F.col("version_id"))
+    save = F.struct(*SAVE_ORDER, "title", "content", "properties")
+    return (
+        parse_files(batch)
+        .groupBy("file_path", REASON, apart)
+        .agg(F.max(save).alias("save"), F.min("file_created_at").alias("file_created_at"))
+        .select("file_path", REASON, "save.*", "file_created_at")
+    )
+
+
+def _overwritten(saves: DataFrame, run_time: datetime) -> DataFrame:
+    """The rows of the notes table for the saves that won."""
+    created = F.when(F.col("from_feed"), F.col("file_created_at"))
+    kept = {
+        "id": F.coalesce("note.id", "id"),
+        "file_created_at": created.otherwise(F.col("note.file_created_at")),
+    }
+    return as_notes(saves.where("is_later"), run_time).withColumns(kept).select(*NOTES.columns)
+
+
+def _with_backdated(rows: DataFrame, saves: DataFrame, notes: Table) -> DataFrame:
+    """Add the stored notes whose creation time a losing save moves back. Their text stays."""
+    earlier = saves.where("from_feed AND NOT is_later AND file_created_at < note.file_created_at")
+    if earlier.isEmpty():
+        return rows
+    times = earlier.select("file_path", "file_created_at")
+    return rows.unionByName(notes.read().drop("file_created_at").join(times, "file_path"))
 
 
 def _of_paths(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -177,13 +253,9 @@ def _of_paths(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _replace_rows(
-    table: Table, winners: DataFrame, derive: Callable[[DataFrame], DataFrame]
+    table: Table, saves: DataFrame, derive: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Replace the rows of each path whose winner is later than the stored save.
-
-    Beside its derived rows, each path gets one row with nothing but the save. That row displaces
-    the old ones and remembers the save even if nothing is derived from it.
-    """
-    later = winners.where("is_later")
+    """Replace the rows of each path that has a new winner, also if nothing is derived from it."""
+    later = saves.where("is_later")
     derived = derive(later.withColumn("id", F.col("file_path"))).select(*table.spec.columns)
-    table.upsert(derived.unionByName(later.select(*_SAVE), allowMissingColumns=True))
+    table.exchange(later, derived)

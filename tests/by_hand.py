@@ -19,7 +19,9 @@ RUN_TIME = datetime.datetime(2025, 1, 1, tzinfo=datetime.UTC)
 
 
 def compact(value: object) -> str:
-    return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    text = json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    string_or_pointless_float = r'"(?:[^"\\]|\\.)*"|(?<![\d.])(\d)(?=e[+-])'
+    return re.sub(string_or_pointless_float, lambda m: f"{m[1]}.0" if m[1] else m[0], text)
 
 
 def parse(file: dict) -> dict:

@@ -31,6 +31,7 @@ INPUTS = (
     schemas.NOTE_REQUESTS,
     schemas.SECTION_UPDATES,
     schemas.LINK_UPDATES,
+    schemas.MODEL_TOKENS,
 )
 
 # Limits so low that small tables take the plans meant for huge ones.

@@ -14,7 +14,14 @@ from noteloom.functions.hosted_embedder import HostedEmbedder
 from noteloom.functions.tokenizers import BytePairTokenizer
 from noteloom.operators.sections import Recipe
 from noteloom.plans import embedding
-from noteloom.schemas import NOTES, SCRATCH_SECTIONS, SEARCH_REQUESTS, SECTIONS, VAULT_FILES
+from noteloom.schemas import (
+    MODEL_TOKENS,
+    NOTES,
+    SCRATCH_SECTIONS,
+    SEARCH_REQUESTS,
+    SECTIONS,
+    VAULT_FILES,
+)
 from noteloom.sources.workspace import Workspace
 from tests import by_hand, fakes
 from tests.support import assert_same_rows, load, minute, rows_of, settings, tuples_of
@@ -133,12 +140,33 @@ def test_costly_model_sees_each_text_once_and_resumes(spark, tables, tmp_path):
     assert sorted((tmp_path / "calls").read_text().split()) == ["body", "later", "shared"]
 
 
-def test_without_an_endpoint_the_stand_in_is_named(spark, tables):
+def test_without_any_model_nothing_is_written(spark, tables):
     tables.put(NOTES, [note("a", "A b", None)])
-    with pytest.warns(UserWarning, match="stands in"):
-        result = embedding.hosted_model_embeddings(spark, tables.dir)
-    vector = by_hand.hashed_vector("A b", 1536)
-    assert tuples_of(result) == [("section", "a/0", vector, "word-hashing")]
+    with pytest.raises(FileNotFoundError, match="model_tokens"):
+        embedding.hosted_model_embeddings(spark, tables.dir, store_dir=tables.store)
+    assert not os.path.exists(tables.store)
+
+
+def test_a_token_table_embeds_by_its_longest_pieces(spark, tables):
+    axes = np.eye(4, 1536).tolist()
+    pieces = [("a", axes[0]), ("abc", axes[1]), ("abc", axes[2]), (".", [1.0]), (None, axes[3])]
+    rows = [{"token_id": i, "piece": piece, "embedding": v} for i, (piece, v) in enumerate(pieces)]
+    tables.put(MODEL_TOKENS, rows)
+    tables.put(NOTES, [note("a", "ab.a🦦a" + "abc" * 4, None)])
+    ((vector,),) = tuples_of(embedding.hosted_model_embeddings(spark, tables.dir), "embedding")
+    assert vector == pytest.approx([0.6, 0.8] + [0] * 1534)
+
+
+def test_a_vocabulary_can_bring_its_own_splitting_rule(spark, tables):
+    tables.put(NOTES, [note("a", "hello", None)])
+    counted = embedding.note_token_summary(spark, tables.dir, split_pattern=".")
+    assert tuples_of(counted, "title_tokens") == [(5,)]
+
+
+def test_an_answer_that_is_no_json_is_retried():
+    answers = [b"<html>", b'{"error": 1}', b'{"data": [{"index": 0, "embedding": [3]}]}']
+    model = replace(fakes.hosted_model(1), send=Mock(side_effect=answers))
+    assert model.embed(pa.array(["text"])).tolist() == [[3]]
 
 
 def test_busy_endpoint_is_retried_and_then_skipped():

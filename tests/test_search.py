@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+import regex
 
 from noteloom.operators.search.adaptive import Ladder
 from noteloom.operators.search.exact import register_match_function
@@ -41,7 +42,7 @@ def test_threshold_falls_until_enough_pass(spark, tables):
     assert tuples_of(hits.groupBy("query_id", "final_threshold", "fallback").count()) == [
         (0, 0.8, False, 1),
         (1, 0.40000000000000013, False, 3),
-        (2, 0.2, True, 4),
+        (2, 0.20000000000000015, True, 4),
     ]
     own = searching.search_trace(spark, tables.dir, ladder=Ladder(1, 0.5, 0.25))
     assert tuples_of(own.where("query_id = 2"), "threshold", "hits", "final_threshold") == [
@@ -117,3 +118,28 @@ def test_search_within_property_filters(spark, data_dir):
                 for rank, (loss, section_id, note_id) in enumerate(best, 1)
             ]
     assert tuples_of(searching.property_filtered_search(spark, data_dir)) == sorted(expected)
+
+
+def test_evaluation_scores_each_method_by_the_notes_that_a_question_quotes(spark, sample_dir):
+    def spaced(text: str | None) -> str:
+        return " {} ".format(" ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())))
+
+    sections = load(sample_dir, SECTIONS)
+    owners = {section["id"]: section["note_id"] for section in sections}
+    notes = {note["id"] for note in load(sample_dir, NOTES)}
+    texts = [(s["note_id"], spaced(s["raw_content"])) for s in sections if s["note_id"] in notes]
+    jobs = searching.search_candidates, searching.keyword_search, searching.hybrid_search
+    expected = []
+    for method, job in zip(("vector", "keyword", "hybrid"), jobs):
+        best = job(spark, sample_dir).where("rank <= 10")
+        hits = tuples_of(best, "query_id", "rank", "section_id")[::-1]
+        for request in load(sample_dir, SEARCH_REQUESTS):
+            query, phrase = request["query_id"], spaced(request["query_text"])
+            if relevant := {note for note, text in texts if phrase.strip() and phrase in text}:
+                first = {owners[section]: rank for asked, rank, section in hits if asked == query}
+                ranks = [first[note] for note in relevant & first.keys()]
+                ideal = sum(1 / math.log2(rank + 2) for rank in range(min(10, len(relevant))))
+                row = {"query_id": query, "method": method, "relevant_notes": len(relevant)}
+                row.update(found_notes=len(ranks), reciprocal_rank=1 / min(ranks, default=math.inf))
+                expected.append({**row, "ndcg": sum(1 / math.log2(r + 1) for r in ranks) / ideal})
+    assert_same_rows(searching.search_evaluation(spark, sample_dir), expected)
