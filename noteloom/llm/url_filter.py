@@ -8,7 +8,7 @@ only the rules that have a chance, never all of them.
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noteloom.llm.groups import attach
@@ -117,11 +117,15 @@ def mine_rules(
         rows=F.count("*"),
     )
     least = max(1, min_count, math.ceil(min_support * step.measures["rows"]))
+    examples = materialize(_frequent_tokens(examples, least))
     candidates = materialize(_frequent_sets(examples, least, basket_tokens))
+    # URLs that differ only in rare tokens match the same rules, and are counted together.
+    shapes = examples.groupBy(F.col("items.token").alias("tokens")).agg(*_label_counts())
+    support = F.sum("support")
     confident = materialize(
-        _matches(examples, candidates)
+        _matches(materialize(shapes), candidates)
         .groupBy("rule.key", "rule.tokens")
-        .agg(*_support_and_confidence())
+        .agg(support.alias("support"), (support / F.sum("urls")).alias("confidence"))
         .where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
     )
     implied = _matches(confident.select("tokens"), confident).where("tokens != rule.tokens")
@@ -132,36 +136,36 @@ def _part(url: Column, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, number), F.lit(""))
 
 
-def _support_and_confidence() -> list[Column]:
-    support = F.count_if("blocked")
-    return [support.alias("support"), (support / F.count("*")).alias("confidence")]
+def _frequent_tokens(examples: DataFrame, least: int) -> DataFrame:
+    """Each example's label, and as `items` its tokens with that support, most telling first."""
+    occurrences = examples.select("example", "blocked", F.explode("tokens").alias("token"))
+    frequent = materialize(
+        occurrences.groupBy("token").agg(*_label_counts()).where(F.col("support") >= least)
+    )
+    item = F.struct((1 - F.col("support") / F.col("urls")).alias("doubt"), "urls", "token")
+    return (
+        lookup(occurrences, frequent, "token")
+        .groupBy("example", "blocked")
+        .agg(F.sort_array(F.collect_list(item)).alias("items"))
+    )
+
+
+def _label_counts() -> list[Column]:
+    return [F.count_if("blocked").alias("support"), F.count("*").alias("urls")]
 
 
 def _frequent_sets(examples: DataFrame, least: int, basket_tokens: int) -> DataFrame:
     """The sets of `tokens` in at least `least` blocked URLs, with the rarest of each as `key`."""
-    occurrences = examples.select("example", "blocked", F.explode("tokens").alias("token"))
-    frequent = materialize(
-        occurrences.groupBy("token")
-        .agg(*_support_and_confidence(), F.count("*").alias("urls"))
-        .where(F.col("support") >= least)
-    )
-    most_telling = Window.partitionBy("example").orderBy(F.desc("confidence"), "token")
+    starts = F.sequence(F.lit(1), F.size("items"), F.lit(basket_tokens))
+    cut = F.transform(starts, lambda start: F.slice("items", start, basket_tokens))
     step = Iteration()
     baskets = step.advance(
-        lookup(occurrences.where("blocked"), frequent, "token")
-        .withColumn("basket", F.ceil(F.row_number().over(most_telling) / basket_tokens))
-        .groupBy("example", "basket")
-        .agg(F.collect_list(F.struct("urls", "token")).alias("items")),
-        rows=F.count("*"),
+        examples.where("blocked").select(F.explode(cut).alias("items")), rows=F.count("*")
     )
+    rarest = F.array_min(F.transform("items", lambda item: item.dropFields("doubt")))["token"]
     share = (least - 0.5) / max(step.measures["rows"], least)
-    return (
-        FPGrowth(minSupport=share)
-        .fit(baskets)
-        .freqItemsets.select(
-            F.array_min("items")["token"].alias("key"), F.sort_array("items.token").alias("tokens")
-        )
-    )
+    found = FPGrowth(minSupport=share).fit(baskets).freqItemsets
+    return found.select(rarest.alias("key"), F.sort_array("items.token").alias("tokens"))
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
