@@ -118,7 +118,7 @@ def _texts_per_slot(texts: DataFrame, dimension: int) -> pa.Table:
             yield pa.record_batch({"slot": slots, "texts": counts})
 
     partials = texts.mapInArrow(count_batches, "slot long, texts long")
-    return partials.groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow()
+    return partials.groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow().sort_by("slot")
 
 
 def _there_and_back(texts: DataFrame, model: TopicEmbedder) -> np.ndarray:

@@ -23,7 +23,7 @@ from noteloom.functions.paths import FOLDER_LITERAL
 from noteloom.operators.search import kernels
 from noteloom.operators.search.kernels import Picks, Ranking
 from noteloom.scaling import sizes
-from noteloom.scaling.scratch import materialize
+from noteloom.scaling.scratch import Iteration, materialize
 from noteloom.scaling.skew import lookup, top_ranked
 
 BY_SIMILARITY = Ranking()
@@ -33,6 +33,7 @@ _Kernel = Callable[[pa.Table, pa.Table, Ranking], Iterator[Picks]]
 _QUERY_INPUTS = ("vector", "terms", "folder_path", "cells", "threshold")
 _ROW_INPUTS = ("embedding", "text", "note_path", "cell")
 _BYTES_BESIDE_VECTOR = 128
+_BYTES_PER_TEXT = 256
 _MAX_FOLDER_FILTERS = 32
 
 
@@ -91,10 +92,16 @@ class QueryBatch:
     def attach(self, hits: DataFrame, table: DataFrame, key: str) -> DataFrame:
         """Join results of `nearest` to the large table they came from, for its other columns.
 
-        The table isn't shuffled if the hits, once measured, are small. Otherwise hubs are salted.
+        The table isn't shuffled if the hits are small, which is measured unless the limits allow
+        only a few. Otherwise the hubs on which hits pile up are salted.
         """
         if sizes.fits_broadcast(table):
             return hits.join(table, key)
+        if self._local is not None:
+            texts = sum(kind == "string" for _, kind in hits.dtypes)
+            most_hits = pc.sum(self._local["limit"], min_count=0).as_py()
+            if most_hits * (1 + texts) * _BYTES_PER_TEXT <= self._max_bytes:
+                return table.join(F.broadcast(hits), key)
         step = Iteration()
         hits = step.advance(hits, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
         if (step.measures["size"] or 0) <= self._max_bytes:
