@@ -40,6 +40,10 @@ class Table:
         """The table as it is now. Later writes don't affect the returned DataFrame."""
         return self._merge(self._current_writes()).where(F.isnull(_REMOVED)).drop(_REMOVED)
 
+    def read_unmerged(self) -> DataFrame:
+        """The rows of `read` and some that later writes have displaced. This needs no join."""
+        return self._scan(self._current_writes()).where(F.isnull(_REMOVED)).drop(_REMOVED)
+
     def version(self) -> str | None:
         """The name of the latest complete write."""
         return next(reversed(self._current_writes()), None)

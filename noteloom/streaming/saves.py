@@ -127,7 +127,7 @@ def sync_vault(
     def write(saves: DataFrame) -> None:
         saved = _overwritten(saves, run_time)
         write_sections(saved)
-        write_edges(saved, saves.where("is_later").select("note.title"))
+        write_edges(saved, saves.where("is_later").select(F.explode("note.titles")))
         # The notes go last, so that a batch that is run again still sees the former titles.
         notes.upsert(_with_backdated(saved, saves, notes))
 
@@ -184,25 +184,18 @@ def _follow_winners(
     batches = Iteration()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        known = _of_paths(winners.read(), batch).select("file_path", F.struct("*").alias("known"))
+        offer, held = F.struct(*SAVE_ORDER, F.expr(f"-{batch_id}L AS age")), F.col("held")
+        known = _known_paths(batch, winners, notes)
         saves = _latest_saves(batch).join(known, "file_path", "left")
-        from_feed = F.lit(True)
-        if notes is not None:
-            note = F.struct("id", "title", "file_created_at").alias("note")
-            stored = _of_paths(notes.read(), batch).select("file_path", note)
-            saves = saves.join(stored, "file_path", "left")
-            from_feed = F.isnull("note") | F.col("known.from_feed").eqNullSafe(True)
-        offer = F.struct(*SAVE_ORDER, F.lit(-batch_id).cast("long").alias("age"))
-        held = F.struct(*[f"known.{name}" for name in SAVE_ORDER], F.expr("-known.batch_id AS age"))
         saves = saves.withColumns(
             {
-                "is_later": F.isnull("known") | (offer >= held),
+                "is_later": held.isNull() | (offer >= held),
                 "winner": F.greatest(offer, held),
-                "from_feed": from_feed,
-                "file_created_at": F.least("file_created_at", "known.file_created_at"),
+                "from_feed": F.isnull("note.id") | F.col("from_feed").eqNullSafe(True),
+                "file_created_at": F.least("file_created_at", "first_created_at"),
             }
         )
-        saves = batches.advance(saves.drop("known"), rejects=F.count(REASON))
+        saves = batches.advance(saves, rejects=F.count(REASON))
         if batches.measures["rejects"]:
             rejects.upsert(rejected(saves, "sync", "version_id"))
         saves, won = accepted(saves), [f"winner.{name}" for name in SAVE_ORDER]
@@ -213,6 +206,33 @@ def _follow_winners(
     return maintain(winners, feed, write_batch)
 
 
+def _known_paths(batch: DataFrame, winners: Table, notes: Table | None) -> DataFrame:
+    """What is on record for the batch's paths. Displaced rows don't change these aggregates."""
+    record = winners.read_unmerged().select(
+        "file_path",
+        "from_feed",
+        F.struct(*SAVE_ORDER, F.expr("-batch_id AS age")).alias("held"),
+        F.col("file_created_at").alias("first_created_at"),
+    )
+    stored = notes.read_unmerged() if notes else batch.sparkSession.read.schema(NOTES.ddl).parquet()
+    stored = stored.select("file_path", "id", "title", "file_created_at")
+    note = F.struct(
+        F.max("id").alias("id"),
+        F.collect_set("title").alias("titles"),
+        F.min("file_created_at").alias("file_created_at"),
+    )
+    return (
+        _of_paths(record.unionByName(stored, allowMissingColumns=True), batch)
+        .groupBy("file_path")
+        .agg(
+            F.max("held").alias("held"),
+            F.min("first_created_at").alias("first_created_at"),
+            F.bool_or("from_feed").alias("from_feed"),
+            note.alias("note"),
+        )
+    )
+
+
 def _latest_saves(batch: DataFrame) -> DataFrame:
     """Accepted saves are reduced per path before the shuffle; each rejected one stays apart."""
     apart = F.when(F.col(REASON).isNotNull(), F.col("version_id"))
