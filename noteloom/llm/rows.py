@@ -35,6 +35,9 @@ def unpack(packed: DataFrame, **results: Column) -> DataFrame:
 
 def one_per_document(packed: DataFrame) -> DataFrame:
     """One packed row for each `doc`, the same one on every run. Repeats go before the shuffle."""
+    # A stored key has nullable fields. With the same type, a join to it needs no second shuffle.
+    stored_type = packed.schema["doc"].dataType.simpleString()
+    packed = packed.withColumn("doc", F.col("doc").cast(stored_type))
     by_content = Window.partitionBy("doc").orderBy(F.xxhash64(F.col("row").cast("string")))
     return packed.withColumn("copy", F.row_number().over(by_content)).where("copy = 1").drop("copy")
 
