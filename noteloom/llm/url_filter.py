@@ -6,13 +6,14 @@ only the rules that have a chance, never all of them.
 """
 
 import math
+from collections.abc import Iterator
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noteloom.llm.groups import attach
-from noteloom.llm.rows import pack, unpack
+from noteloom.llm.rows import pack, union_all, unpack
 from noteloom.scaling.scratch import Iteration, materialize
 from noteloom.scaling.skew import lookup
 
@@ -102,9 +103,9 @@ def mine_rules(
     its `key` is its rarest token. Rows with a null label are left out, and repeated rows each
     count. Without blocked rows there are no rules.
 
-    A URL with n frequent tokens has 2^n combinations. One with more than `basket_tokens` is
-    therefore mined as several baskets, the most telling tokens together. Support and confidence are
-    always counted on whole URLs.
+    FP-growth lists up to 2^n sets for a URL with n frequent tokens. The sets of a URL with more
+    than `basket_tokens` are therefore grown token by token, as long as they can still become a
+    smallest rule. The rules are the same for any value of it.
     """
     blocked = F.col(blocked_col).cast("boolean")
     step = Iteration()
@@ -118,15 +119,18 @@ def mine_rules(
     )
     least = max(1, min_count, math.ceil(min_support * step.measures["rows"]))
     examples = materialize(_frequent_tokens(examples, least))
-    candidates = materialize(_frequent_sets(examples, least, basket_tokens))
     # URLs that differ only in rare tokens match the same rules, and are counted together.
-    shapes = examples.groupBy(F.col("items.token").alias("tokens")).agg(*_label_counts())
-    support = F.sum("support")
+    step, is_long = Iteration(), F.size("items") > basket_tokens
+    long_and_blocked = is_long & (F.col("support") > 0)
+    shapes = step.advance(
+        examples.groupBy("items").agg(*_label_counts()), long=F.count_if(long_and_blocked)
+    ).withColumn("tokens", F.col("items.token"))
+    candidates = materialize(_frequent_sets(examples.where(F.col("blocked") & ~is_long), least))
+    counted = [_counted(candidates, shapes, least).drop("rule")]
+    if step.measures["long"]:
+        counted += _grown_sets(shapes.where(long_and_blocked), shapes, least, min_confidence)
     confident = materialize(
-        _matches(materialize(shapes), candidates)
-        .groupBy("rule.key", "rule.tokens")
-        .agg(support.alias("support"), (support / F.sum("urls")).alias("confidence"))
-        .where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
+        union_all(counted).where(F.col("confidence") >= min_confidence).drop("allowed").distinct()
     )
     implied = _matches(confident.select("tokens"), confident).where("tokens != rule.tokens")
     return materialize(confident.join(implied.select("tokens"), "tokens", "left_anti"))
@@ -137,16 +141,15 @@ def _part(url: Column, number: int) -> Column:
 
 
 def _frequent_tokens(examples: DataFrame, least: int) -> DataFrame:
-    """Each example's label, and as `items` its tokens with that support, most telling first."""
+    """Each example's label, and as `items` its tokens with that support, rarest first."""
     occurrences = examples.select("example", "blocked", F.explode("tokens").alias("token"))
     frequent = materialize(
         occurrences.groupBy("token").agg(*_label_counts()).where(F.col("support") >= least)
     )
-    item = F.struct((1 - F.col("support") / F.col("urls")).alias("doubt"), "urls", "token")
     return (
         lookup(occurrences, frequent, "token")
         .groupBy("example", "blocked")
-        .agg(F.sort_array(F.collect_list(item)).alias("items"))
+        .agg(F.sort_array(F.collect_list(F.struct("urls", "token"))).alias("items"))
     )
 
 
@@ -154,18 +157,59 @@ def _label_counts() -> list[Column]:
     return [F.count_if("blocked").alias("support"), F.count("*").alias("urls")]
 
 
-def _frequent_sets(examples: DataFrame, least: int, basket_tokens: int) -> DataFrame:
-    """The sets of `tokens` in at least `least` blocked URLs, with the rarest of each as `key`."""
-    starts = F.sequence(F.lit(1), F.size("items"), F.lit(basket_tokens))
-    cut = F.transform(starts, lambda start: F.slice("items", start, basket_tokens))
+def _frequent_sets(examples: DataFrame, least: int) -> DataFrame:
+    """The sets of `tokens` in at least `least` examples, with the rarest of each as `key`."""
     step = Iteration()
-    baskets = step.advance(
-        examples.where("blocked").select(F.explode(cut).alias("items")), rows=F.count("*")
-    )
-    rarest = F.array_min(F.transform("items", lambda item: item.dropFields("doubt")))["token"]
+    baskets = step.advance(examples.select("items"), rows=F.count("*"))
     share = (least - 0.5) / max(step.measures["rows"], least)
-    found = FPGrowth(minSupport=share).fit(baskets).freqItemsets
-    return found.select(rarest.alias("key"), F.sort_array("items.token").alias("tokens"))
+    return FPGrowth(minSupport=share).fit(baskets).freqItemsets.select(*_key_and_tokens())
+
+
+def _grown_sets(
+    baskets: DataFrame, shapes: DataFrame, least: int, min_confidence: float
+) -> Iterator[DataFrame]:
+    """Counted sets of one token, of two and so on, with every smallest rule within `baskets`.
+
+    A set stops growing once it is rare or confident, or if its last token ruled out no allowed
+    URL: any rule made from it would be at least as confident without that token.
+    """
+    sets = baskets.select(F.explode("items").alias("item")).select(
+        F.array("item").alias("items"), F.lit(None).cast("long").alias("allowed")
+    )
+    narrower = F.isnull("rule.allowed") | (F.col("allowed") < F.col("rule.allowed"))
+    doubtful = F.col("confidence") < min_confidence
+    while True:
+        candidates, step = materialize(sets.distinct().select("*", *_key_and_tokens())), Iteration()
+        level = step.advance(
+            _counted(candidates, shapes, least).where(narrower), growing=F.count_if(doubtful)
+        )
+        yield level.drop("rule")
+        if not step.measures["growing"]:
+            return
+        growing = level.where(doubtful).select("key", "tokens", "rule.items", "allowed")
+        commoner = F.filter("items", lambda item: item > F.element_at("rule.items", -1))
+        sets = (
+            _matches(baskets, growing)
+            .select("rule", F.explode(commoner).alias("item"))
+            .select(F.array_append("rule.items", F.col("item")).alias("items"), "rule.allowed")
+        )
+
+
+def _key_and_tokens() -> list[Column]:
+    return [F.array_min("items")["token"].alias("key"), F.sort_array("items.token").alias("tokens")]
+
+
+def _counted(sets: DataFrame, shapes: DataFrame, least: int) -> DataFrame:
+    """The `sets` with a `support` of `least`, their `confidence` and the `allowed` URLs they fit."""
+    support, urls = F.col("support"), F.col("urls")
+    return (
+        _matches(shapes, sets)
+        .groupBy("rule")
+        .agg(F.sum(support).alias("support"), F.sum(urls).alias("urls"))
+        .where(support >= least)
+        .withColumns({"confidence": support / urls, "allowed": urls - support})
+        .select("rule.key", "rule.tokens", "support", "confidence", "allowed", "rule")
+    )
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def test_the_longest_entry_decides(spark, listing):
     assert keeps_clashing_columns(rows)
 
 
-def test_mined_rules_equal_brute_force_and_block_unlisted_urls(spark, listing):
+@pytest.mark.parametrize("basket_tokens", [10, 1])
+def test_mined_rules_equal_brute_force_and_block_unlisted_urls(spark, listing, basket_tokens):
     rng, examples = random.Random(14), []
     for _ in range(600):
         site, part, item = map(rng.choice, (["spam", "shop", "news"], "abc", "xyz"))
@@ -53,7 +54,8 @@ def test_mined_rules_equal_brute_force_and_block_unlisted_urls(spark, listing):
             if minimal and sum(labels) >= 12 and sum(labels) / len(labels) >= 0.9:
                 confident[rule] = sum(labels), sum(labels) / len(labels)
     labelled = [example[:2] for example in examples] + [("http://spam.test/", None)] * 99
-    rules = mine_rules(with_clashing_columns(table(spark, LABELLED, labelled)), min_support=0.02)
+    labelled = with_clashing_columns(table(spark, LABELLED, labelled))
+    rules = mine_rules(labelled, min_support=0.02, basket_tokens=basket_tokens)
     assert {tuple(r.tokens): (r.support, r.confidence) for r in rules.collect()} == confident
 
     urls = ["ftp://SHOP.example/q/a.html", "http://shop.test/b", "http://spam.com/", None]
@@ -72,6 +74,15 @@ def test_a_long_repeated_url_does_not_explode(spark):
     assert [len(row.tokens) for row in rules.collect()] == [1] * 60
 
 
+def test_a_rule_is_found_across_long_and_short_urls(spark):
+    filler = "/".join(f"t{n}" for n in range(40))
+    labelled = [("http://a/z", True), (f"http://a/{filler}/z", True)] * 3
+    labelled += [(f"http://a/{filler}", False), (f"http://b/{filler}/z", False)] * 9
+    labelled += [("http://b/z", False)] * 30
+    rules = mine_rules(table(spark, LABELLED, labelled))
+    assert tuples(rules, "tokens", "support", "confidence") == [(["host:a", "path:z"], 6, 1.0)]
+
+
 def test_empty_tables(spark, listing):
     rules = mine_rules(table(spark, LABELLED, []))
     assert filter_urls(table(spark, PAGES, []), listing.limit(0), rules).collect() == []
