@@ -21,10 +21,9 @@ from noteloom.schemas import (
     SEARCH_REQUESTS,
     SECTIONS,
 )
-from noteloom.sources.tables import Table
 from noteloom.sources.workspace import Workspace
 from noteloom.streaming import activity, saves, searches
-from noteloom.streaming.feeds import catch_up, open_feed, stateful_session
+from noteloom.streaming.feeds import catch_up, open_feed
 
 BATCHES = 3
 
@@ -101,33 +100,23 @@ def stream_embeddings(
 
 
 def stream_edit_activity(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    store_dir: str | None = None,
-    batches: int = BATCHES,
-    state_partitions: int | None = None,
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Count saves, edited notes and late deliveries per day and top folder."""
-    workspace = Workspace(stateful_session(spark, state_partitions), data_dir, store_dir)
+    workspace = Workspace(spark, data_dir, store_dir)
     table = workspace.table(activity.EDIT_ACTIVITY)
     catch_up(activity.count_activity(open_feed(workspace, FILE_VERSIONS, batches), table))
-    return Table(spark, workspace.store_dir, table.spec).read()
+    return table.read()
 
 
 def stream_edit_sessions(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    store_dir: str | None = None,
-    batches: int = BATCHES,
-    state_partitions: int | None = None,
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Group bursts of saves into editing sessions, so that a note is embedded once per session."""
-    workspace = Workspace(stateful_session(spark, state_partitions), data_dir, store_dir)
+    workspace = Workspace(spark, data_dir, store_dir)
     table = workspace.table(activity.EDIT_SESSIONS)
     catch_up(activity.track_sessions(open_feed(workspace, FILE_VERSIONS, batches), table))
-    return Table(spark, workspace.store_dir, table.spec).read()
+    return table.read()
 
 
 def stream_search(

@@ -1,5 +1,10 @@
-"""Editing activity from a feed of saved files, in which a save may be delivered more than once."""
+"""Editing activity from a feed of saved files, in which a save may be delivered more than once.
 
+A save counts however late it comes, so no watermark could ever clear a state store. The saves that
+have been counted are kept in Parquet instead, by day, and a batch reads only the days it touches.
+"""
+
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,6 +17,7 @@ from noteloom.operators.history import as_sessions, merge_sessions
 from noteloom.operators.notes import note_files
 from noteloom.scaling.scratch import Iteration
 from noteloom.schemas import TableSpec
+from noteloom.sources.folders import Folder
 from noteloom.sources.tables import Table
 from noteloom.streaming.feeds import maintain
 
@@ -42,46 +48,69 @@ EDIT_SESSIONS = TableSpec(
     key=("file_path",),
 )
 
-
-def _saves(feed: DataFrame) -> DataFrame:
-    return note_files(feed).select("version_id", "file_path", "file_modified_at", "received_at")
+_SEEN_DDL = "version_id bigint, file_path string, edit_date date, batch_id bigint"
 
 
 def count_activity(
     feed: DataFrame, table: Table, late_after: timedelta = LATE_AFTER
 ) -> DataStreamWriter:
-    """Keep exact counts of saves, edited notes and late saves per UTC day and top folder.
-
-    A stream can't count distinct values. So first deliveries, and first saves of a path on a day,
-    are picked out separately and then summed. No state entry grows with a busy day or note.
-    """
+    """Keep exact counts of saves, edited notes and late saves per UTC day and top folder."""
+    key, note_day = list(EDIT_ACTIVITY.key), ["edit_date", "file_path"]
     delay = F.unix_micros("received_at") - F.unix_micros("file_modified_at")
-    dated = _saves(feed).withColumn("edit_date", utc_clock(F.col("file_modified_at")).cast("date"))
-    saves = dated.dropDuplicates(["version_id"]).withColumn("is_save", F.lit(True))
-    edited = dated.dropDuplicates(["edit_date", "file_path"]).withColumn("is_save", F.lit(False))
-    is_save = F.col("is_save")
-    counts = (
-        saves.unionByName(edited)
-        .groupBy("edit_date", top_folder(F.col("file_path")).alias("top_folder"))
-        .agg(
-            F.count_if(is_save).alias("saves"),
-            F.count_if(~is_save).alias("notes_edited"),
-            F.count_if(is_save & (delay > late_after // timedelta.resolution)).alias("late_saves"),
-        )
-    )
-    return maintain(table, counts, lambda changed, _: table.upsert(changed)).outputMode("update")
+    late = (delay > late_after // timedelta.resolution).cast("long")
+    totals = [F.sum(name).alias(name) for name in EDIT_ACTIVITY.columns if name not in key]
+
+    def recount(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+        saves = fresh.select(*note_day, F.lit(1).alias("saves"), late.alias("late_saves"))
+        edited = fresh.select(note_day).distinct().subtract(earlier.select(note_day).distinct())
+        added = saves.unionByName(
+            edited.withColumn("notes_edited", F.lit(1)), allowMissingColumns=True
+        ).withColumn("top_folder", top_folder(F.col("file_path")))
+        touched = fresh.select("edit_date", top_folder(F.col("file_path")).alias("top_folder"))
+        stored = table.read().join(touched.distinct(), key, "left_semi")
+        counts = stored.unionByName(added, allowMissingColumns=True)
+        return counts.fillna(0).groupBy(key).agg(*totals)
+
+    return _on_first_deliveries(feed, table, recount)
 
 
 def track_sessions(feed: DataFrame, table: Table, gap: timedelta = SESSION_GAP) -> DataStreamWriter:
     """Keep each path's editing sessions. A late save extends a session, or joins two."""
-    batches = Iteration()
 
-    def write_batch(saves: DataFrame, batch_id: int) -> None:
-        # Even a batch that is already stored must be read, for Spark to record its saves as seen.
-        fresh = batches.advance(as_sessions(saves))
-        if not table.has_batch(batch_id):
-            touched = fresh.select("file_path").distinct()
-            stored = table.read().join(touched, "file_path", "left_semi")
-            table.upsert(merge_sessions(stored.unionByName(fresh), gap), batch_id)
+    def extend(fresh: DataFrame, _: DataFrame) -> DataFrame:
+        stored = table.read().join(fresh.select("file_path").distinct(), "file_path", "left_semi")
+        return merge_sessions(stored.unionByName(as_sessions(fresh)), gap)
+
+    return _on_first_deliveries(feed, table, extend)
+
+
+def _on_first_deliveries(
+    feed: DataFrame, table: Table, changes: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Upsert the `changes` made from a batch's new saves and the earlier saves of the same days.
+
+    A save is recorded with its batch, so a batch that is run again still takes its own as new.
+    """
+    seen, deliveries = f"{table.path}/seen", Iteration()
+    day = F.unix_date("edit_date")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            return
+        saves = deliveries.advance(batch.distinct(), days=F.collect_set(day))
+        touched = {f"day={number}" for number in deliveries.measures["days"]}
+        days = [f"{seen}/{name}" for name in Folder(table.spark, seen).names() if name in touched]
+        recorded = table.spark.read.schema(_SEEN_DDL).parquet(*days)
+        earlier = recorded.where(F.col("batch_id") < batch_id)
+        fresh = deliveries.advance(saves.join(earlier, "version_id", "left_anti"))
+        (
+            fresh.select("version_id", "file_path", "edit_date", day.alias("day"))
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .hint("rebalance", "day")
+            .write.parquet(seen, mode="append", partitionBy="day")
+        )
+        table.upsert(changes(fresh, earlier), batch_id)
 
-    return maintain(table, _saves(feed).dropDuplicates(["version_id"]), write_batch)
+    saves = note_files(feed).select("version_id", "file_path", "file_modified_at", "received_at")
+    edit_date = utc_clock(F.col("file_modified_at")).cast("date")
+    return maintain(table, saves.withColumn("edit_date", edit_date), write_batch)

@@ -1,3 +1,4 @@
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -70,12 +71,14 @@ def test_a_late_older_save_does_not_bring_links_back(spark, tables):
         assert links.count() == (delivery["version_id"] == 1)
 
 
-def test_state_settings_stay_out_of_the_given_session(spark, as_if_huge):
-    before = spark.conf.getAll
-    copy = feeds.stateful_session(spark, state_partitions=2)
-    assert copy.conf.get("spark.sql.shuffle.partitions") == "2"
-    assert copy.conf.get("spark.sql.session.timeZone") == before["spark.sql.session.timeZone"]
-    assert spark.conf.getAll == before
+def test_a_redelivery_days_later_counts_once_without_stream_state(spark, tables):
+    first, days_later = save(1, 0), save(2, 5 * 24 * 60)
+    for delivery in ([first], [days_later], [first, save(3, 1)], [days_later]):
+        tables.deliver(FILE_VERSIONS, delivery)
+        counts = streams.stream_edit_activity(spark, tables.dir, store_dir=tables.store)
+    assert tuples_of(counts.select("saves", "notes_edited")) == [(1, 1), (2, 1)]
+    checkpoint = Path(tables.store, activity.EDIT_ACTIVITY.name, "checkpoint")
+    assert checkpoint.exists() and not (checkpoint / "state").exists()
 
 
 def test_a_late_save_joins_two_sessions(spark, tables):
