@@ -78,6 +78,12 @@ def edges_without(relationships: DataFrame, note_ids: DataFrame) -> DataFrame:
     return not_among(not_arriving, "start_node_id", note_ids, like=relationships)
 
 
+def edges_with(relationships: DataFrame, note_ids: DataFrame) -> DataFrame:
+    """The edges that start or end at one of the notes, once for each such end."""
+    arriving = among(relationships, "end_node_id", note_ids)
+    return arriving.union(among(relationships, "start_node_id", note_ids))
+
+
 def removal_counts(removed: DataFrame, sections: DataFrame, relationships: DataFrame) -> DataFrame:
     """Add to each `removed` note the sections, links and backlinks that go with it.
 

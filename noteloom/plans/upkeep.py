@@ -9,7 +9,7 @@ from noteloom.operators import maintenance, selection
 from noteloom.operators.rejects import accepted
 from noteloom.plans.common import RUN_TIME, report
 from noteloom.scaling.scratch import materialize
-from noteloom.scaling.skew import not_among
+from noteloom.scaling.skew import among, not_among
 from noteloom.schemas import (
     DIMENSION,
     LINK_UPDATES,
@@ -70,11 +70,13 @@ def apply_link_updates(
 
 def _delete_notes(workspace: Workspace, note_ids: DataFrame) -> None:
     """The notes go last: a stop midway leaves no orphan, and a restart finds the same notes."""
-    edges = maintenance.edges_without(workspace.read(RELATIONSHIPS, missing_ok=True), note_ids)
-    workspace.write(RELATIONSHIPS, edges)
-    sections = workspace.read(SECTIONS, missing_ok=True)
-    workspace.write(SECTIONS, not_among(sections, "note_id", note_ids))
-    workspace.write(NOTES, workspace.read(NOTES).join(note_ids, "id", "left_anti"))
+    edges = workspace.read(RELATIONSHIPS, missing_ok=True)
+    kept, gone = maintenance.edges_without(edges, note_ids), maintenance.edges_with(edges, note_ids)
+    workspace.write_removal(RELATIONSHIPS, kept, gone, note_ids)
+    for spec, owner in ((SECTIONS, "note_id"), (NOTES, "id")):
+        rows = workspace.read(spec, missing_ok=True)
+        kept, gone = not_among(rows, owner, note_ids), among(rows, owner, note_ids)
+        workspace.write_removal(spec, kept, gone, note_ids)
 
 
 def cascade_delete(

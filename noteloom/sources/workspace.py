@@ -106,6 +106,19 @@ class Workspace:
         fresh = table.exchange(among(stored, owner, owners), fresh)
         return kept.unionByName(fresh, allowMissingColumns=True)
 
+    def write_removal(
+        self, spec: TableSpec, kept: DataFrame, gone: DataFrame, causes: DataFrame
+    ) -> None:
+        """Cut a table down to the rows `kept`, which are all but those `gone` for some `causes`.
+
+        If the causes are few and the table is in the store, only the removed keys are written.
+        """
+        table = self.table(spec)
+        if table.exists() and fits_broadcast(causes):
+            table.exchange(gone, kept.limit(0))
+        else:
+            table.replace(kept)
+
     def rejects(self, stage: str) -> Table:
         """The items that the latest run of a stage skipped, with the reasons."""
         return self.table(REJECTS._replace(name=f"{stage}_rejects"))

@@ -143,6 +143,20 @@ def test_streamed_tables_equal_those_of_the_winning_saves(spark, data_dir):
     assert_same_rows(streams.stream_vault_refresh(spark, data_dir), notes.values())
 
 
+def test_a_small_delete_writes_only_the_removed_keys(tables, run, workspace):
+    tables.put(NOTES, [note("a", "[[A]] [[B]]"), note("b", "[[A]] [[C]]"), note("c", "[[Z]]")])
+    tables.put(NOTE_REQUESTS, [{"request_id": 1, "request_kind": "delete", "note_id": "a"}])
+    run(linking.relationships_build)
+    run(embedding.embeddings_build)
+    left = tuples_of(run(upkeep.cascade_delete))
+    ends = tuples_of(workspace.read(RELATIONSHIPS), "start_node_id", "end_node_id")
+    assert ends == [("b", "c"), ("c", None)]
+    assert set(tuples_of(workspace.read(SECTIONS), "note_id")) == {("b",), ("c",)}
+    removal = pq.read_table(writes(tables, SECTIONS)[-1])
+    assert removal["raw_content"].to_pylist() == [None, None]
+    assert tuples_of(run(upkeep.cascade_delete)) == left
+
+
 def test_a_search_follows_other_jobs_without_a_rebuild(tables, run, workspace):
     tables.put(NOTES, [note("a", "fox"), note("b", "sea")])
     ask_for(tables, "tree")
