@@ -33,8 +33,6 @@ DEFAULT_SPLIT_PATTERN = (
 )
 
 _MAX_VOCABULARY_BYTES = 64 << 20
-# tiktoken's own splitter crashes on a run of a million spaces, so longer texts are split here.
-_LONGEST_SAFE_TEXT = 500_000
 _WINDOWS = pa.list_(pa.struct([("window_tokens", pa.int32()), ("raw_content", pa.string())]))
 
 
@@ -142,15 +140,19 @@ class BytePairTokenizer(SubwordTokenizer):
 
     def _encode(self, text: str) -> list[int]:
         encoding, ranks = self._shared.value
-        if len(text) < _LONGEST_SAFE_TEXT:
-            return encoding.encode_ordinary(text)
-        merge = _encoding(ranks, "(?s).+").encode_ordinary
-        pieces = regex.finditer(self._split_pattern, text)
-        return [token for piece in pieces for token in merge(piece[0])]
+        try:
+            return encoding.encode(text, disallowed_special=())
+        except ValueError:
+            # tiktoken's splitter overflows on a run of a million spaces; it can still merge.
+            merge = _encoding(ranks, "(?s).+").encode_ordinary
+            pieces = regex.finditer(self._split_pattern, text)
+            return [token for piece in pieces for token in merge(piece[0])]
 
 
 def _encoding(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    # `encode` needs a special token to look for, though it is never allowed to give it.
+    unused = {"<|unused|>": max(ranks.values()) + 1}
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=unused)
 
 
 def _vocabulary_file(vocabulary: str) -> Path:

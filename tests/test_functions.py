@@ -171,6 +171,13 @@ def test_subword_tokens_of_huge_texts(spark):
     assert (repeated, spaces) == (20_000 * once, 1_200_000)
 
 
+def test_the_length_of_a_text_does_not_change_how_it_is_split(spark):
+    # Regular expression engines with different Unicode versions disagree on this letter.
+    line = "a\u088f's <|unused|>\n"
+    once, repeated = evaluate(spark, BytePairTokenizer(spark).count, [line, line * 40_000])
+    assert repeated == 40_000 * once
+
+
 def test_usable_vectors(spark):
     good = [vector(), vector(1.0, -3e38)]
     bad = [None, [], [1.0], vector(1.0) + [0.0], [None] * 64]
