@@ -29,17 +29,22 @@ GIVEN_NAMES = {
 _WORD = r"A-Za-z0-9À-ɏΆ-ϿЀ-ӿ"
 _START, _END = rf"(?<![{_WORD}])", rf"(?![{_WORD}])"
 
-_TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Sr|Sra|Señor|Señora)\.?"
+_TITLES_BY_GENDER = {
+    "female": "Mrs|Ms|Miss|Frau|Mme|Mlle|Madame|Sra|Señora|[Гг]оспожа|[Κκ]υρία",
+    "male": "Mr|Herr|Monsieur|Sr|Señor|[Гг]осподин|[Κκ]ύριος",
+}
+_TITLES = rf"(?:Dr|Prof|{'|'.join(_TITLES_BY_GENDER.values())})\.?"
 _NAME = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?:{_TITLES} |(?=(?:{_GIVEN}) {_NAME}))"
+    rf"(?=[\p{{Lu}}гκ]){_START}(?:{_TITLES} |(?=(?:{_GIVEN}) {_NAME}))"
     rf"({_NAME}(?: {_NAME}){{0,2}}){_END}"
 )
 
 _DOMAIN = rf"(?:[{_WORD}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"[0-9A-Fa-f]{1,4}"
+_IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{1,4}){2,7})"
 _SECRET_NAME = r"(?i:(?:api|access|secret|private)[_-]?key|secret|token|passw(?:or)?d)"
 
 # Kind, cue and value of each pattern. Where two fit, the first counts.
@@ -48,6 +53,7 @@ _PATTERNS = (
     ("secret", rf"""{_SECRET_NAME}["']? {{0,4}}[=:] {{0,4}}["']""", r"""[^\s"']{6,4096}+"""),
     ("secret", rf"{_SECRET_NAME} {{0,4}}[=:] {{0,4}}", r"(?=[A-Za-z_+/-]{0,99}\d)[\w+/-]{8,4096}+"),
     ("secret", r"AKIA|gh[oprsu]_|xox[abp]-|sk_live_", r"[A-Za-z0-9-]{16,255}+"),
+    ("iban", "", _IBAN),
     ("card", "", r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}"),
     ("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     ("ipv4", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
@@ -82,8 +88,20 @@ def mention_pattern(text: Column) -> Column:
     return F.concat(F.lit(f"{_START}(?:{_ANY_PATTERN}"), F.array_join(names, ""), F.lit(f"){_END}"))
 
 
+def titled_names(text: Column) -> Column:
+    """A struct that lists by gender the given names after a title, as in "Ms. Zelda Quill"."""
+
+    def after(titles: str) -> Column:
+        pattern = rf"{_START}(?:{titles})\.? ({_NAME}) {_NAME}"
+        names = F.array_join(F.regexp_extract_all(text, F.lit(pattern), 1), "-")
+        return F.array_distinct(F.split(names, "-"))
+
+    return F.struct(*[after(titles).alias(gender) for gender, titles in _TITLES_BY_GENDER.items()])
+
+
 def parse_mention(mention: Column) -> Column:
-    """The `kind` and the `value` of a mention. The kind is null for a number that is no card."""
+    """The `kind` and the `value` of a mention. The kind is null if a checksum is wrong."""
+    checks = {"card": luhn_sum(_digits(mention)) == 0, "iban": iban_remainder(mention) == 1}
 
     def parsed(kind: Column, value: Column) -> Column:
         return F.struct(kind.alias("kind"), value.alias("value"))
@@ -91,7 +109,7 @@ def parse_mention(mention: Column) -> Column:
     readings = []
     for name, cue, value in _PATTERNS:
         whole = f"^(?:{cue})({value})$"
-        kind = F.when(luhn_sum(_digits(mention)) == 0, name) if name == "card" else F.lit(name)
+        kind = F.when(checks[name], name) if name in checks else F.lit(name)
         reading = parsed(kind, F.regexp_extract(mention, whole, 1))
         readings.append(F.when(mention.rlike(whole), reading))
     name_kind = F.when(mention.rlike(f"(?iu)^(?:{_GIVEN})$"), "given_name").otherwise("surname")
@@ -103,6 +121,7 @@ def identity(kind: Column, value: Column) -> Column:
     return (
         F.when(kind.isin(*DIGIT_KINDS), _digits(value))
         .when(kind.isin(*CASELESS_KINDS), F.lower(value))
+        .when(kind == "iban", F.replace(value, F.lit(" ")))
         .otherwise(value)
     )
 
@@ -118,5 +137,16 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
 
+def iban_remainder(account: Column) -> Column:
+    """The checksum of a bank account (ISO 13616), which is 1 for a valid one."""
+
+    def append(remainder: Column, symbol: Column) -> Column:
+        number = F.conv(symbol, 36, 10).cast("int")
+        return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    rotated = F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4)))
+    return F.aggregate(F.split(F.replace(rotated, F.lit(" ")), ""), F.lit(0), append)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")

@@ -4,10 +4,17 @@ Text that is full of `<EMAIL>` tags teaches a model to write tags. Surrogates ke
 value that detection has missed doesn't stand out among them. Only built-in functions are used.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noteloom.llm.entities import has_mention, identity, mention_pattern, parse_mention
+from noteloom.functions.arrays import bind
+from noteloom.llm.entities import (
+    has_mention,
+    identity,
+    mention_pattern,
+    parse_mention,
+    titled_names,
+)
 from noteloom.llm.groups import attach
 from noteloom.llm.rows import document_key, pack, unpack
 from noteloom.llm.surrogates import assign_surrogates, interleave, written_like
@@ -17,16 +24,26 @@ from noteloom.scaling.scratch import materialize
 def find_mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each `mention` with its `doc`, its `place` among those there, `kind`, `value` and `identity`.
 
-    The kinds are email, phone, card, ssn, ipv4, ipv6, secret, given_name and surname. A number that
-    looks like a card but fails the checksum has a null kind.
+    The kinds are email, phone, card, iban, ssn, ipv4, ipv6, secret, given_name (a listed one) and
+    surname (any other part of a name). A card or account that fails its checksum has a null kind.
+    `gender` is what a title in the document says of a given name, and else null.
     """
-    text = F.col(text_col).cast("string")
+    text, mention = F.col(text_col).cast("string"), F.col("mention")
     found = F.regexp_extract_all(text, mention_pattern(text), 0)
+
+    def with_gender(names: Column) -> Column:
+        def describe(one: Column, place: Column) -> Column:
+            fits = [F.when(F.array_contains(names[each], one), each) for each in ("female", "male")]
+            gender = F.coalesce(*fits).alias("gender")
+            return F.struct(place.alias("place"), one.alias("mention"), gender)
+
+        return F.transform(found, describe)
+
     return (
         docs.where(has_mention(text))
-        .select(document_key(id_col, text_col), F.posexplode(found).alias("place", "mention"))
+        .select(document_key(id_col, text_col), F.inline(bind(titled_names(text), with_gender)))
         .distinct()
-        .select("*", F.inline(F.array(parse_mention(F.col("mention")))))
+        .select("*", F.inline(F.array(parse_mention(mention))))
         .withColumn("identity", identity(F.col("kind"), F.col("value")))
     )
 

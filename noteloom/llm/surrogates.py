@@ -6,11 +6,12 @@ Every choice is drawn from an HMAC of the identity, so it can't be replayed with
 import hashlib
 import hmac
 import string
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noteloom.llm.entities import CASELESS_KINDS, DIGIT_KINDS, GIVEN_NAMES, luhn_sum
+from noteloom.llm.entities import CASELESS_KINDS, DIGIT_KINDS, GIVEN_NAMES, iban_remainder, luhn_sum
 from noteloom.llm.rows import union_all
 from noteloom.scaling.scratch import Iteration
 
@@ -24,12 +25,21 @@ _ALPHABETS = (
 )
 _HEX_ALPHABETS = ((r"\d", string.digits), ("[a-f]", "abcdef"), ("[A-F]", "ABCDEF"))
 
-# Invented surnames by script: consonants, vowels, the ending of a woman's original name, and the
-# endings given to women's names and to all others.
-_SURNAME_PARTS = {
-    "Cyrillic": ("бвгдзклмнпрст", "аеиоу", "[ая]$", "нова", "нов"),
-    "Greek": ("βγδζκλμνπρτφ", "αειο", "[^ςσ]$", "λίδου", "λίδης"),
-    "Latin": ("bdfghklmnprstvw", "aeiou", "(?:ova|ska|cka)$", "nova", "ner"),
+
+class _Sounds(NamedTuple):
+    """What names are invented from. The endings are those for women, then for all others."""
+
+    consonants: str
+    vowels: str
+    female_surname: str
+    surname_endings: tuple[str, str]
+    given_endings: tuple[str, str]
+
+
+_NAME_SOUNDS = {
+    "Cyrillic": _Sounds("бвгдзклмнпрст", "аеиоу", "[ая]$", ("нова", "нов"), ("лина", "мир")),
+    "Greek": _Sounds("βγδζκλμνπρτφ", "αειο", "[^ςσ]$", ("λίδου", "λίδης"), ("νία", "νος")),
+    "Latin": _Sounds("bdfghklmnprstvw", "aeiou", "(ov|[sc]k)a$", ("nova", "ner"), ("lia", "rus")),
 }
 
 # A short format has few values. After this many collisions a longer one is allowed.
@@ -42,11 +52,12 @@ def assign_surrogates(identities: DataFrame, key: bytes) -> DataFrame:
 
     No two identities of a kind share a surrogate: when two draw the same, one keeps it and the
     other draws again. Nor is a surrogate one of the originals. Given names are the exception to
-    that, as they are real names, which swap places within their list.
+    that, as they are real names, which swap places within their list. An unlisted name that has a
+    `gender` anywhere becomes an invented given name of the gender that it has most often.
     """
-    step = Iteration()
-    originals = step.advance(identities.select("kind", "identity").distinct(), rows=F.count("*"))
-    in_use = originals.where("kind != 'given_name'").toDF("kind", "surrogate")
+    step, gender = Iteration(), F.mode("gender", deterministic=True).alias("gender")
+    originals = step.advance(identities.groupBy("kind", "identity").agg(gender), rows=F.count("*"))
+    in_use = originals.where("kind != 'given_name'").selectExpr("kind", "identity AS surrogate")
     waiting, missing, assigned = originals, step.measures["rows"], []
     for attempt in range(_MAX_ATTEMPTS):
         message = F.concat_ws(":", F.lit(attempt), "kind", "identity")
@@ -77,6 +88,7 @@ def written_like(kind: Column, surrogate: Column, value: Column) -> Column:
     cased = F.array_join(F.zip_with(F.split(surrogate, ""), F.split(value, ""), same_case), "")
     return (
         F.when(kind.isin(*DIGIT_KINDS), interleave(F.split(value, r"\d"), F.split(surrogate, "")))
+        .when(kind == "iban", interleave(F.split(value, r"\w"), F.split(surrogate, "")))
         .when(~kind.isin(*CASELESS_KINDS), surrogate)
         .when(~value.rlike(r"\p{Ll}"), F.upper(surrogate))
         .when(kind.isin("given_name", "surname"), F.initcap(surrogate))
@@ -117,10 +129,11 @@ def _draw_surrogate(key: bytes, attempt: int) -> Column:
     mailbox = F.concat(F.repeat(first, growth), F.regexp_replace(original, r"[^.]+$", ""))
     return (
         F.when(kind == "given_name", _given_name_cycles(key)[original])
-        .when(kind == "surname", _surname(original, growth))
+        .when(kind == "surname", _invented_name(original, F.col("gender"), growth))
         .when(kind == "email", F.concat(_scramble(mailbox), F.substring_index(original, ".", -1)))
         .when(kind == "card", F.concat(card, check_digit.cast("string")))
         .when(kind.isin(*DIGIT_KINDS), F.concat(first, _scramble(rest)))
+        .when(kind == "iban", _account(original))
         .when(kind == "ipv4", _address(original, growth))
         .when(original.rlike("^[0-9A-Fa-f:-]+$"), _scramble(original, _HEX_ALPHABETS))
         .otherwise(_scramble(original))
@@ -146,21 +159,34 @@ def _address(original: Column, growth: int) -> Column:
     return F.array_join(F.transform(F.split(original, r"\."), swap), ".")
 
 
-def _surname(original: Column, growth: int) -> Column:
+def _account(original: Column) -> Column:
+    """An IBAN of the same country and layout, with right check digits."""
+    country, number = F.left(original, F.lit(2)), _scramble(F.substr(original, F.lit(5)))
+    check = 98 - iban_remainder(F.concat(country, F.lit("00"), number))
+    return F.format_string("%s%02d%s", country, check, number)
+
+
+def _invented_name(original: Column, gender: Column, growth: int) -> Column:
     places = F.sequence(F.lit(1), F.greatest(F.floor(F.length(original) / 3), F.lit(2)) + growth)
 
-    def invent(consonants: str, vowels: str, is_female: str, female: str, other: str) -> Column:
-        syllables = F.transform(
-            places, lambda at: F.concat(_draw_from(consonants, at), _draw_from(vowels, -at))
+    def invent(parts: _Sounds) -> Column:
+        def syllable(place: Column) -> Column:
+            return F.concat(_draw_from(parts.consonants, place), _draw_from(parts.vowels, -place))
+
+        def either(is_female: Column, female: str, other: str) -> Column:
+            return F.when(is_female, female).when(~is_female, other)
+
+        ending = F.coalesce(
+            either(gender == "female", *parts.given_endings),
+            either(original.rlike(parts.female_surname), *parts.surname_endings),
         )
-        ending = F.when(original.rlike(is_female), female).otherwise(other)
-        return F.concat(F.array_join(syllables, ""), ending)
+        return F.concat(F.array_join(F.transform(places, syllable), ""), ending)
 
     by_script = [
-        F.when(original.rlike(rf"\p{{Is{script}}}"), invent(*parts))
-        for script, parts in _SURNAME_PARTS.items()
+        F.when(original.rlike(rf"\p{{Is{script}}}"), invent(parts))
+        for script, parts in _NAME_SOUNDS.items()
     ]
-    return F.coalesce(*by_script, invent(*_SURNAME_PARTS["Latin"]))
+    return F.coalesce(*by_script, invent(_NAME_SOUNDS["Latin"]))
 
 
 def _given_name_cycles(key: bytes) -> Column:

@@ -200,7 +200,7 @@ def _key_and_tokens() -> list[Column]:
 
 
 def _counted(sets: DataFrame, shapes: DataFrame, least: int) -> DataFrame:
-    """The `sets` with a `support` of `least`, their `confidence` and the `allowed` URLs they fit."""
+    """The `sets` with enough `support`, their `confidence` and the `allowed` URLs they fit."""
     support, urls = F.col("support"), F.col("urls")
     return (
         _matches(shapes, sets)
