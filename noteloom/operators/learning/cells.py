@@ -110,6 +110,20 @@ def _recentre(centres: np.ndarray, means: np.ndarray) -> np.ndarray:
     return np.where(means.any(axis=1, keepdims=True), unit_rows(means), centres)
 
 
+def cluster_block(
+    units: np.ndarray, cells: int, min_gain: float = 0.005
+) -> tuple[np.ndarray, np.ndarray]:
+    """Unit centres for the unit vectors that one task holds, and each vector's cell."""
+    centres, fit = units[np.random.default_rng(0).choice(len(units), cells, replace=False)], -1.0
+    while True:
+        homes = _nearest(units, centres)
+        before, fit = fit, np.einsum("ij,ij", units, centres[homes]) / len(units)
+        if fit - before < min_gain:
+            return centres, homes
+        sums = np.column_stack([np.bincount(homes, axis, cells) for axis in units.T])
+        centres = _recentre(centres, sums)
+
+
 def train_centres(
     vectors: DataFrame, total: int, dimension: int, min_gain: float = 0.02
 ) -> np.ndarray:

@@ -28,12 +28,11 @@ from noteloom.scaling.skew import lookup, top_ranked
 
 BY_SIMILARITY = Ranking()
 
-_Kernel = Callable[[pa.Table, pa.Table, Ranking], Iterator[Picks]]
+Kernel = Callable[[pa.Table, pa.Table, Ranking], Iterator[Picks]]
 # The columns that scoring consumes. All others are passed on with the picks.
 _QUERY_INPUTS = ("vector", "terms", "folder_path", "cells", "threshold")
 _ROW_INPUTS = ("embedding", "text", "note_path", "cell")
 _BYTES_BESIDE_VECTOR = 128
-_BYTES_PER_TEXT = 256
 _MAX_FOLDER_FILTERS = 32
 
 
@@ -60,12 +59,18 @@ class QueryBatch:
             if len(first) <= self._block_rows and first.nbytes <= self._max_bytes:
                 self._local = first
 
-    def nearest(self, rows: DataFrame, most: int, ranking: Ranking = BY_SIMILARITY) -> DataFrame:
+    def nearest(
+        self,
+        rows: DataFrame,
+        most: int,
+        ranking: Ranking = BY_SIMILARITY,
+        kernel: Kernel = kernels.best_rows,
+    ) -> DataFrame:
         """Each query's best rows with their `exact_score`, the rounded `score` and their `rank`.
 
         A query gets as many as its column `limit` says, which must be from 1 to `most`.
         """
-        picked = self._pick(rows, kernels.best_rows, ranking)
+        picked = self._pick(rows, kernel, ranking)
         order = [F.desc("score"), *ranking.ties]
         if ranking.distinct:
             owner = ["query_id", *ranking.per, ranking.ties[0]]
@@ -92,16 +97,11 @@ class QueryBatch:
     def attach(self, hits: DataFrame, table: DataFrame, key: str) -> DataFrame:
         """Join results of `nearest` to the large table they came from, for its other columns.
 
-        The table isn't shuffled if the hits are small, which is measured unless the limits allow
-        only a few. Otherwise the hubs on which hits pile up are salted.
+        The table isn't shuffled if the hits are measured to be small. Otherwise the hubs on which
+        hits pile up are salted.
         """
         if sizes.fits_broadcast(table):
             return hits.join(table, key)
-        if self._local is not None:
-            texts = sum(kind == "string" for _, kind in hits.dtypes)
-            most_hits = pc.sum(self._local["limit"], min_count=0).as_py()
-            if most_hits * (1 + texts) * _BYTES_PER_TEXT <= self._max_bytes:
-                return table.join(F.broadcast(hits), key)
         step = Iteration()
         hits = step.advance(hits, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
         if (step.measures["size"] or 0) <= self._max_bytes:
@@ -109,7 +109,7 @@ class QueryBatch:
         return lookup(hits, table, key)
 
     def _pick(
-        self, rows: DataFrame, kernel: _Kernel, ranking: Ranking, summary: Summary | None = None
+        self, rows: DataFrame, kernel: Kernel, ranking: Ranking, summary: Summary | None = None
     ) -> DataFrame:
         from_query = [field for field in self.queries.schema if field.name not in _QUERY_INPUTS]
         from_row = [field for field in rows.schema if field.name not in _ROW_INPUTS]

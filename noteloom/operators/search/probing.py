@@ -15,16 +15,23 @@ from pyspark.sql import functions as F
 from noteloom.functions.keys import in_sample
 from noteloom.functions.matrices import steps_for, to_matrix
 from noteloom.operators.learning.cells import assign_cell, train_centres
-from noteloom.operators.search.batch import QueryBatch
-from noteloom.operators.search.kernels import Ranking, by_cosine
+from noteloom.operators.search.batch import Kernel, QueryBatch
+from noteloom.operators.search.kernels import Ranking, best_rows, by_cosine
+from noteloom.operators.search.subcells import Subcells
 from noteloom.scaling.scratch import materialize
+from noteloom.scaling.sizes import Limit
 from noteloom.scaling.skew import top_ranked
 
 RECALL = 0.98
 """The share of true neighbours that the default number of probes aims for."""
 
+RECALL_TRIALS = Limit("spark.noteloom.recallTrials", 200)
+"""How many vectors are also searched by brute force, to measure an index's recall."""
+
+SUBCELL_ROWS = Limit("spark.noteloom.subcellRows", 256)
+"""When all notes look for neighbours, cells are divided into subcells of about this size."""
+
 _BY_COSINE = Ranking(scorer=by_cosine, ties=("item_id",))
-_TRIAL_QUERIES = 200
 _TRIAL_NEIGHBORS = 10
 
 
@@ -42,12 +49,12 @@ class Layout(NamedTuple):
         Some of the vectors are also searched for exactly, to learn how many probes find the share
         `recall` of their true neighbours. Vectors that hardly cluster thus get many.
         """
-        sizes = count_cells(entries, len(centres))
+        sizes, wanted = count_cells(entries, len(centres)), RECALL_TRIALS.get(entries.sparkSession)
         vectors = entries.selectExpr("item_id", "embedding", "cell AS home")
         trials = (
-            vectors.where(in_sample("item_id", 2 * _TRIAL_QUERIES / max(sizes.sum(), 1)))
+            vectors.where(in_sample("item_id", 2 * wanted / max(sizes.sum(), 1)))
             .orderBy(F.xxhash64("item_id"))
-            .limit(_TRIAL_QUERIES)
+            .limit(wanted)
             .selectExpr("item_id AS query_id", "embedding AS vector", "embedding AS asked")
             .withColumn("limit", F.lit(_TRIAL_NEIGHBORS + 1))
         )
@@ -68,6 +75,7 @@ class Layout(NamedTuple):
         count: int,
         probes: int,
         broadcast: bool = True,
+        kernel: Kernel = best_rows,
     ) -> DataFrame:
         """`count` near entries for each `query_id` and non-zero `vector`, with `rank` and `cosine`.
 
@@ -79,7 +87,7 @@ class Layout(NamedTuple):
         cells = self._cells_to_probe(F.col("vector"), eligible, probes, count)
         probing = queries.withColumns({"cells": cells, "limit": F.lit(count)}).drop("eligible")
         batch = QueryBatch(probing, self.centres.shape[1], broadcast)
-        found = batch.nearest(batch.in_probed_cells(entries), count, _BY_COSINE)
+        found = batch.nearest(batch.in_probed_cells(entries), count, _BY_COSINE, kernel)
         return found.select("query_id", "rank", "item_id", F.col("score").alias("cosine"))
 
     def _cells_to_probe(self, vector: Column, eligible: Column, probes: int, count: int) -> Column:
@@ -124,7 +132,7 @@ def similar_notes(
 
     Gives `note_id`, `related_id`, `cosine` and `rank`. Ties go to the smaller id, so of many notes
     with the very same vector only the first few can be anyone's neighbour, and only those are
-    searched.
+    searched. Inside a large cell, a note is scored only against its nearest `Subcells`.
     """
     vector = F.col("embedding")
     items = among.select(F.col("note_id").alias("item_id"), vector)
@@ -134,8 +142,10 @@ def similar_notes(
     layout = Layout.measure(entries, centres, recall)
 
     queries = asking.select(F.col("note_id").alias("query_id"), vector.alias("vector"))
+    spark = asking.sparkSession
+    subcells = Subcells(SUBCELL_ROWS.get(spark), max(recall, RECALL), RECALL_TRIALS.get(spark))
     others = (
-        layout.search(entries, queries, count + 1, layout.probes, broadcast=False)
+        layout.search(entries, queries, count + 1, layout.probes, broadcast=False, kernel=subcells)
         .where(F.col("query_id") != F.col("item_id"))
         .selectExpr("query_id AS note_id", "item_id AS related_id", "cosine")
     )

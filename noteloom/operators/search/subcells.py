@@ -1,0 +1,77 @@
+"""The second level of an index, which a task builds for the one cell that it holds.
+
+Centres that all tasks share are bounded in number, so their cells grow with the corpus. Subcells
+keep one size however large it is, and their centres never leave the task.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from noteloom.functions.matrices import round_scores, steps_for, to_matrix, unit_rows
+from noteloom.operators.learning.cells import cluster_block
+from noteloom.operators.search.kernels import Picks, Ranking, best_rows
+
+
+@dataclass(frozen=True)
+class Subcells:
+    """A search kernel that scores a query only against its nearest subcells of about `size` rows.
+
+    Up to `trials` of the queries are also searched exactly, to learn how many subcells hold the
+    share `recall` of their best rows.
+    """
+
+    size: int
+    recall: float
+    trials: int
+
+    def __call__(self, queries: pa.Table, rows: pa.Table, ranking: Ranking) -> Iterator[Picks]:
+        if len(rows) < 2 * self.size or len(queries) <= self.trials:
+            yield from best_rows(queries, rows, ranking)
+            return
+        order = np.asarray(pc.sort_indices(rows, [(tie, "ascending") for tie in ranking.ties]))
+        places = np.argsort(order)
+        stored = unit_rows(to_matrix(rows["embedding"]))[order]
+        centres, homes = cluster_block(stored, len(rows) // self.size)
+        homes, sizes = homes[places], np.bincount(homes, minlength=len(centres))
+        probes = self._probes_needed(queries, rows, ranking, centres, homes)
+        rows = _with_column(rows, "cell", pa.array(homes))
+        most = pc.max(queries["limit"]).as_py()
+        for step in steps_for(len(queries), max(len(centres), probes * most)):
+            nearest = np.argsort(-to_matrix(queries[step]["vector"]) @ centres.T, axis=1)
+            rows_before = sizes[nearest].cumsum(axis=1) - sizes[nearest]
+            probed = (np.arange(len(centres)) < probes) | (rows_before < most)
+            offsets = np.cumsum([0, *probed.sum(axis=1)])
+            cells = pa.ListArray.from_arrays(offsets, nearest[probed].astype(np.int32))
+            found = _joined(best_rows(_with_column(queries[step], "cells", cells), rows, ranking))
+            keys = places[found.rows], -round_scores(found.scores), found.queries
+            found = found.select(np.lexsort(keys))
+            ranks = np.arange(len(found.queries)) - np.searchsorted(found.queries, found.queries)
+            yield found._replace(queries=found.queries + step.start).select(ranks < most)
+
+    def _probes_needed(
+        self,
+        queries: pa.Table,
+        rows: pa.Table,
+        ranking: Ranking,
+        centres: np.ndarray,
+        homes: np.ndarray,
+    ) -> int:
+        by_id = np.asarray(pc.sort_indices(queries["query_id"]))
+        trials = queries.take(by_id[:: math.ceil(len(queries) / self.trials)])
+        true = _joined(best_rows(trials, rows, ranking))
+        closeness = to_matrix(trials["vector"]) @ centres.T
+        ranks = np.argsort(np.argsort(-closeness, axis=1), axis=1)
+        return 1 + math.ceil(np.quantile(ranks[true.queries, homes[true.rows]], self.recall))
+
+
+def _joined(parts: Iterator[Picks]) -> Picks:
+    return Picks(*map(np.concatenate, zip(*parts)))
+
+
+def _with_column(table: pa.Table, name: str, values: pa.Array) -> pa.Table:
+    return pa.table(dict(zip(table.column_names, table.columns)) | {name: values})

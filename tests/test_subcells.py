@@ -1,0 +1,58 @@
+"""The second index level, on made-up vectors around random subjects."""
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from noteloom.functions.matrices import to_vectors, unit_rows
+from noteloom.operators.search import probing
+from noteloom.operators.search.kernels import Ranking, by_cosine
+from noteloom.operators.search.subcells import Subcells
+from tests.support import settings, tuples_of
+
+
+def around_subjects(count: int, noise: float) -> np.ndarray:
+    rng = np.random.default_rng(3)
+    subjects = rng.normal(size=(count // 20, 32))
+    return unit_rows(rng.choice(subjects, count) + noise * rng.normal(size=(count, 32)))
+
+
+def true_pairs(vectors: np.ndarray, ranks: slice) -> set[tuple[int, int]]:
+    nearest = np.argsort(-vectors @ vectors.T)[:, ranks].tolist()
+    return {(own, other) for own, others in enumerate(nearest) for other in others}
+
+
+def search(vectors: np.ndarray, ids: np.ndarray) -> tuple[set[tuple[int, int]], int]:
+    """The pairs found with the rows in the order of `ids`, and the number of scores computed."""
+    scored = []
+
+    def counting(queries, rows):
+        score = by_cosine(queries, rows)
+        return lambda askers: scored.append(len(askers) * len(rows)) or score(askers)
+
+    listed = to_vectors(vectors[ids])
+    queries = pa.table({"query_id": ids, "vector": listed, "limit": np.full(len(ids), 5)})
+    rows = pa.table({"item_id": ids, "embedding": listed})
+    found = Subcells(32, 0.98, 100)(queries, rows, Ranking(counting, ("item_id",)))
+    pairs = {pair for picks in found for pair in zip(ids[picks.queries], ids[picks.rows])}
+    return pairs, sum(scored)
+
+
+@pytest.mark.parametrize("noise, share_scored", [(0.4, 0.15), (100.0, 0.9)])
+def test_recall_holds_whether_or_not_vectors_cluster(noise, share_scored):
+    vectors, ids = around_subjects(3000, noise), np.arange(3000)
+    pairs, scored = search(vectors, ids)
+    assert len(pairs) == 5 * len(ids)
+    assert len(pairs & true_pairs(vectors, slice(5))) >= 0.95 * len(pairs)
+    assert scored <= share_scored * len(ids) ** 2
+    assert search(vectors, ids[::-1])[0] == pairs
+
+
+def test_similar_notes_through_both_levels(spark):
+    vectors = around_subjects(2000, 0.5)
+    listed = to_vectors(vectors.astype(np.float32))
+    notes = spark.createDataFrame(pa.table({"note_id": range(2000), "embedding": listed}))
+    with settings(spark, {probing.SUBCELL_ROWS.name: 6, probing.RECALL_TRIALS.name: 40}):
+        pairs = tuples_of(probing.similar_notes(notes, notes, 5, 32), "note_id", "related_id")
+    assert len(pairs) == 5 * len(vectors)
+    assert len(true_pairs(vectors, slice(1, 6)).intersection(pairs)) >= 0.9 * len(pairs)
