@@ -2,16 +2,25 @@
 
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from enum import IntEnum
+from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer, models, normalizers
 
+from noteloom.llm.batches import decoded_chunks
+
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
+# The library needs about a hundred times the size of what it encodes.
+_BYTES_AT_A_TIME = 256 << 10
+_FRAGMENTS_PER_LINE = 64
+
 # Field numbers of the model file's protobuf messages: the model, a piece, and the two specs.
 _PIECES, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
@@ -42,29 +51,59 @@ class PieceModel:
         if trainer.get(_MARKER_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, True):
             raise ValueError("only models that mark the start of words are supported")
         pieces = [_piece(message) for number, message in fields if number == _PIECES]
-        character_map = normalizer.get(_CHARACTER_MAP)
-        self._character_map = normalizers.Precompiled(character_map) if character_map else None
+        self._character_map = normalizer.get(_CHARACTER_MAP)
         self._squeezes = bool(normalizer.get(_SQUEEZE_SPACES, True))
         self._prefix = " " if normalizer.get(_DUMMY_PREFIX, True) else ""
         self._segmenter = _segmenter(
             pieces, trainer.get(_MODEL_TYPE, _UNIGRAM), bool(trainer.get(_BYTE_FALLBACK))
         )
+        self._seams = _seams(pieces, bool(trainer.get(_BYTE_FALLBACK)))
         unknown = trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode())
         self._surfaces = pa.array([_surface(piece, unknown) for piece in pieces], pa.binary())
 
+    @cached_property
+    def _compiled_map(self) -> normalizers.Precompiled:
+        """Compiled where it is used, since it can't be sent to a task."""
+        return normalizers.Precompiled(self._character_map)
+
     def normalize(self, text: str) -> str:
         """The text as the pieces spell it, with the marker in place of spaces."""
         if self._character_map:
-            text = self._character_map.normalize_str(text)
+            text = self._compiled_map.normalize_str(text)
         if self._squeezes:
             text = re.sub(" +", " ", text).lstrip(" ").rstrip(f" {MARKER}")
         return (self._prefix + text).replace(" ", MARKER) if text else ""
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text. The library shares the texts out among its threads."""
-        normalized = [self.normalize(text) for text in texts]
-        encodings = self._segmenter.encode_batch_fast(normalized, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text.
+
+        Texts are cut wherever no piece can span the cut, which changes no id and leaves fragments
+        of about a word. Each distinct fragment is encoded once, on the library's threads.
+        """
+        normalized = [self.normalize(text).encode() for text in texts]
+        data, text_ends = b"".join(normalized), np.cumsum([0, *map(len, normalized)])
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = self._seams[_byte_pairs(data)]
+        is_cut[text_ends] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        fragments = fragments.dictionary_encode()
+        ids = self._encode_fragments(fragments.dictionary).take(fragments.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(text_ends)), ids.values)
+
+    def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
+        """Each input has a fixed cost in the library, so it gets lines of spaced fragments."""
+        starts = [*range(0, len(fragments), _FRAGMENTS_PER_LINE), len(fragments)]
+        lines = pc.binary_join(pa.ListArray.from_arrays(starts, fragments.cast(pa.binary())), b" ")
+        space = len(self._surfaces)
+        spaced = array("i", [space])
+        for batch in decoded_chunks(lines, _BYTES_AT_A_TIME):
+            for encoding in self._segmenter.encode_batch_fast(batch, add_special_tokens=False):
+                spaced.fromlist([*encoding.ids, space])
+        ids = np.asarray(spaced)
+        gaps = np.flatnonzero(ids == space)
+        return pa.ListArray.from_arrays(gaps - np.arange(len(gaps)), ids[ids != space])
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """The text of each list of ids, or None for a list that is null or holds no valid id."""
@@ -82,14 +121,35 @@ class PieceModel:
         return text.replace(MARKER, " ")
 
 
+def _byte_pairs(data: bytes) -> np.ndarray:
+    values = np.frombuffer(data, np.uint8)
+    return values[:-1].astype(np.uint16) << 8 | values[1:]
+
+
+def _seams(pieces: list[Piece], byte_fallback: bool) -> np.ndarray:
+    """For each pair of bytes, whether UTF-8 text can be cut between them without changing an id."""
+    texts = [each.text.encode() for each in pieces if each.kind in (Kind.NORMAL, Kind.USER_DEFINED)]
+    seams = np.ones((256, 256), bool)
+    # The byte 0xFF is never in UTF-8, and 0x80 to 0xBF continue a character.
+    seams.ravel()[_byte_pairs(b"\xff".join(texts))] = False
+    seams[:, 0x80:0xC0] = False
+    if not byte_fallback:
+        # Adjacent unknown characters share one id, so one side of a cut must be known.
+        doubtful = ~np.isin(np.arange(256), [text[0] for text in texts if len(text) == 1])
+        seams[np.ix_(doubtful, doubtful)] = False
+    return seams.ravel()
+
+
 def _segmenter(pieces: list[Piece], model_type: int, byte_fallback: bool) -> Tokenizer:
     kinds = [piece.kind for piece in pieces]
     if model_type not in (_UNIGRAM, _BPE) or Kind.UNKNOWN not in kinds:
         raise ValueError("this is not a unigram or BPE SentencePiece model")
     unknown = kinds.index(Kind.UNKNOWN)
-    # Normalised text has no space, so a leading one keeps "<s>" in a text from being a control id.
+    # Normalised text has no space. So one more piece, a space, can part fragments, and two leading
+    # ones keep "<s>" in a text from being a control id.
     reserved = (Kind.UNKNOWN, Kind.CONTROL, Kind.UNUSED)
-    names = [f" {piece.text}" if piece.kind in reserved else piece.text for piece in pieces]
+    pieces = [*pieces, Piece(" ", 0.0, Kind.NORMAL)]
+    names = [f"  {piece.text}" if piece.kind in reserved else piece.text for piece in pieces]
     if model_type == _UNIGRAM:
         scored = [(name, piece.score) for name, piece in zip(names, pieces)]
         model = models.Unigram(scored, unknown, byte_fallback)

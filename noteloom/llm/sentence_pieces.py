@@ -14,8 +14,8 @@ from noteloom.llm.batches import decoded_chunks
 from noteloom.llm.piece_model import PieceModel
 from noteloom.llm.rows import pack, unpack
 
-# The library needs about a hundred times a text's size while it encodes.
-_CHUNK_BYTES = 256 << 10
+# The larger a chunk, the more of its words are repeats that need no encoding.
+_CHUNK_BYTES = 4 << 20
 
 # Texts on which a wrongly rebuilt normaliser, marker, control piece or fallback shows.
 _PROBES = (
@@ -43,7 +43,7 @@ def load_model_file(spark: SparkSession, path: str, max_bytes: int = 64 << 20) -
     if len(found) != 1:
         raise ValueError(f"{path} must be one model file of at most {max_bytes} bytes")
     model_file, probes = bytes(found[0]["content"]), list(_PROBES)
-    rebuilt = PieceModel(model_file).encode(probes)
+    rebuilt = PieceModel(model_file).encode(probes).to_pylist()
     if rebuilt != SentencePieceProcessor(model_proto=model_file).encode(probes):
         raise ValueError(f"the model {path} can't be rebuilt faithfully")
     return model_file
@@ -61,13 +61,12 @@ def encode_texts(
     A null text gives nulls, an empty one no ids, and equal texts equal ids. Other columns are kept
     unless they have one of these names. An empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model_file)
+    model = PieceModel(model_file)
 
     @F.arrow_udf(_ENCODED_DDL)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.setdefault("RAYON_NUM_THREADS", str(max(2, TaskContext.get().cpus())))
-        model = PieceModel(shared.value)
-        original = SentencePieceProcessor(model_proto=shared.value) if verify else None
+        original = SentencePieceProcessor(model_proto=model_file) if verify else None
         for texts in batches:
             chunks = decoded_chunks(texts, _CHUNK_BYTES)
             encoded = pa.concat_arrays([_encode(chunk, model, original) for chunk in chunks])
@@ -91,13 +90,11 @@ def decode_tokens(
 
     Control ids spell nothing. The text is null if the ids are null or one isn't in the vocabulary.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(model_file)
+    model = PieceModel(model_file)
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = PieceModel(shared.value)
-        for ids in batches:
-            yield pa.array(model.decode(ids), pa.string())
+    def decode(ids: pa.Array) -> pa.Array:
+        return pa.array(model.decode(ids), pa.string())
 
     return rows.withColumn(text_col, decode(F.col(ids_col).cast("array<long>")))
 
@@ -105,12 +102,11 @@ def decode_tokens(
 def _encode(
     texts: list[str], model: PieceModel, original: SentencePieceProcessor | None
 ) -> pa.StructArray:
-    encoded = model.encode(texts)
-    ids = pa.array(encoded, pa.list_(pa.int32()))
+    ids = model.encode(texts)
     round_trip = [text == back for text, back in zip(texts, model.decode(ids))]
     parity = [None] * len(texts)
     if original is not None:
-        expected = original.encode(texts, num_threads=1)
-        parity = [own == other for own, other in zip(encoded, expected)]
+        expected = map(original.encode, texts)
+        parity = [own.values.to_numpy().tolist() == other for own, other in zip(ids, expected)]
     flags = pa.array(round_trip, pa.bool_()), pa.array(parity, pa.bool_())
     return pa.StructArray.from_arrays([ids, *flags], type=_ENCODED)

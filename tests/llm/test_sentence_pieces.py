@@ -35,7 +35,7 @@ def field(number: int, value: bytes | float | int) -> bytes:
     return varint(number << 3) + varint(value)
 
 
-def unigram_model_file(byte_fallback: bool) -> bytes:
+def unigram_model_file(byte_fallback: bool, *more_pieces: str) -> bytes:
     """A made-up vocabulary with made-up scores, under the standard NFKC normaliser."""
     rng = random.Random(8)
     texts = {*"abcdf1i", MARKER, *words(rng, 150, "abcd").split()}
@@ -44,6 +44,7 @@ def unigram_model_file(byte_fallback: bool) -> bytes:
     pieces += [("<sep>", 0.0, Kind.USER_DEFINED)]
     pieces += [(f"<0x{byte:02X}>", 0.0, Kind.BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -rng.uniform(2, 12), Kind.NORMAL) for text in sorted(texts)]
+    pieces += [(text, -1.0, Kind.NORMAL) for text in more_pieces]
     listed = [
         field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces
     ]
@@ -62,23 +63,36 @@ def unigram_model_file(byte_fallback: bool) -> bytes:
 def test_rebuilt_model_agrees_with_the_original(both, parts):
     rebuilt, original = both
     text = "".join(parts)
-    ids = rebuilt.encode([text])
+    ids = rebuilt.encode([text]).to_pylist()
     assert ids == original.encode([text])
     assert rebuilt.decode(pa.array(ids, pa.list_(pa.int32()))) == [text.replace(MARKER, " ")]
 
 
+def test_a_long_text_has_the_same_ids_wherever_it_is_cut(both):
+    rebuilt, original = both
+    rng, parts = random.Random(18), ["the", " ", " " * 7, "\n", MARKER, "日本", "🦦", "ing"]
+    texts = ["".join(rng.choices(parts, k=100_000)), "", " " * 3001 + "a" * 3001, "b"]
+    assert rebuilt.encode(texts).to_pylist() == original.encode(texts)
+
+
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_unigram_scores_and_normaliser(byte_fallback):
     model_file = unigram_model_file(byte_fallback)
     rebuilt, original = PieceModel(model_file), SentencePieceProcessor(model_proto=model_file)
     rng = random.Random(9)
     texts = [" ".join("".join(rng.sample("abcd", 4)) for _ in range(5)) for _ in range(100)]
-    texts += ["", "  ab \t cd  ", "ａｂ ﬁ ①", "ab<sep>cd <s>", "a日本b"]
-    ids = rebuilt.encode(texts)
+    texts += ["", "  ab \t cd  ", "ａｂ ﬁ ①", "ab<sep>cd <s>", "a日本b", "<s>", "xyz a?! z"]
+    ids = rebuilt.encode(texts).to_pylist()
     assert ids == original.encode(texts)
     assert rebuilt.decode(pa.array(ids)) == original.decode(ids)
 
 
+def test_a_piece_that_spans_words_is_kept_whole(spark):
+    model_file = unigram_model_file(True, f"{MARKER}ab{MARKER}cd")
+    row = encode_texts(table(spark, TEXTS, [(1, "ａb  cd " * 999)]), model_file).first()
+    assert (row.n_tokens, row.parity) == (999, True)
+
+
 @pytest.mark.parametrize("damaged", [b"", b"\x0a\xff\x01abc", b"\xff" * 20])
 def test_damaged_model_files_are_refused(damaged):
     with pytest.raises(ValueError):
