@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noteloom.functions.matrices import steps_for, to_matrix, unit_rows
@@ -14,6 +14,7 @@ from noteloom.llm.crowds import crowd_links
 from noteloom.llm.groups import attach, with_group_values
 from noteloom.llm.neighbour_graph import Descent, NeighbourGraph
 from noteloom.llm.rows import dot
+from noteloom.llm.sketches import with_sketches
 from noteloom.scaling.scratch import materialize
 from noteloom.scaling.skew import lookup
 
@@ -42,24 +43,24 @@ def embedding_groups(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     label = F.col(label_col) if label_col else F.lit(0)
-    point = F.struct(label.alias("label"), F.col(vector_col).alias("vector"))
-    rows = vectors.select(F.col(id_col).alias("id"), point.alias("point"))
-    nodes = materialize(_distinct_vectors(rows))
+    rows = vectors.select(id_col, label, vector_col, _digest(label, F.col(vector_col)))
+    rows = rows.toDF("id", "label", "vector", "digest")
+    nodes = materialize(with_sketches(_distinct_vectors(rows)))
 
     graph = NeighbourGraph(nodes, threshold, descent)
     for forest in range(descent.max_forests):
         graph.plant_forest(seed=forest)
         graph.descend()
         groups = materialize(_grouped(graph))
-        recall = audit_recall(groups, threshold, descent.audit_rows, seed=forest)
+        recall = audit_recall(nodes, groups, threshold, descent.audit_rows, seed=forest)
         if recall >= descent.min_recall:
             break
     else:
         warnings.warn(f"only {recall:.1%} of the audited links were found", stacklevel=2)
 
-    found = groups.select(F.struct("label", "vector").alias("point"), "n_links", "component_id")
+    found = groups.select("digest", "n_links", "component_id")
     component = F.coalesce("component_id", "id")
-    return attach(rows, found, "point", spread_by="id").select(
+    return attach(rows, found, "digest", spread_by="id").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -68,21 +69,24 @@ def embedding_groups(
     )
 
 
-def audit_recall(groups: DataFrame, threshold: float, sample_rows: int, seed: int) -> float:
-    """Score a sample of `sample_rows` vectors against all, and compare with their `n_links`.
+def audit_recall(
+    nodes: DataFrame, groups: DataFrame, threshold: float, sample_rows: int, seed: int
+) -> float:
+    """Score `sample_rows` of the `nodes` against all, and compare with their `n_links` in `groups`.
 
     Every sampled vector that has links weighs the same, so large groups don't hide missed pairs.
     Links between equal vectors can't be missed and don't count. Without any link the recall is 1.
     """
     sample = (
-        groups.select("space", "vector", "copies", "n_links")
+        nodes.select("node", "space", "vector", "copies")
         .orderBy(F.xxhash64(F.lit(seed), "space", "vector"))
         .limit(sample_rows)
+        .join(groups.select("node", "n_links"), "node")
         .toArrow()
     )
     shared = groups.sparkSession.sparkContext.broadcast(sample)
     totals = (
-        groups.select("space", "vector", "copies")
+        nodes.select("space", "vector", "copies")
         .mapInArrow(
             lambda batches: _count_close(batches, shared.value, threshold), "probe long, rows long"
         )
@@ -99,11 +103,18 @@ def audit_recall(groups: DataFrame, threshold: float, sample_rows: int, seed: in
     return min(1.0, float(np.mean(shares))) if shares else 1.0
 
 
+def _digest(label: Column, vector: Column) -> Column:
+    """128 bits that stand for a label and a vector in joins."""
+    # The hash skips nulls, so they have to show in some other way.
+    content = F.isnull(label), label, F.array_size(vector), vector
+    return F.struct(*[F.xxhash64(F.lit(half), *content).alias(half) for half in ("high", "low")])
+
+
 def _distinct_vectors(rows: DataFrame) -> DataFrame:
     # Spark ranks NaN above infinity, and a null value makes the norm null.
     usable = F.isnotnull("label") & (F.col("norm") > 0) & (F.col("norm") < float("inf"))
     return (
-        rows.groupBy("point.label", "point.vector")
+        rows.groupBy("digest", "label", "vector")
         .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
         .withColumn("norm", F.sqrt(dot("vector", "vector")))
         .where(usable)
@@ -113,20 +124,25 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _grouped(graph: NeighbourGraph) -> DataFrame:
-    """The graph's nodes with their `n_links` and `component_id`."""
+    """Each `node` of the graph with its `digest`, `n_links` and `component_id`."""
     members = materialize(
-        graph.nodes.join(connected_components(graph.links()), "node", "left")
+        graph.nodes.select("node", "digest", "copies", "first_id")
+        .join(connected_components(graph.links()), "node", "left")
         .join(graph.lists.select("node", "crowded"), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
         .fillna({"crowded": False})
     )
+    grouped = with_group_values(
+        members, "component", "node", component_id=F.min("first_id"), has_crowd=F.max("crowded")
+    )
     links = _listed_links(graph, members)
     if graph.has_crowds:
-        links = links.union(crowd_links(members, graph.threshold))
-    return (
-        with_group_values(members, "component", spread_by="node", component_id=F.min("first_id"))
-        .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
+        crowds = grouped.where("has_crowd").join(graph.nodes["node", "vector", "norm"], "node")
+        links = links.union(crowd_links(materialize(crowds), graph.threshold))
+    totals = links.groupBy("node").agg(F.sum("links").alias("links"))
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    return grouped.join(totals, "node", "left").select(
+        "node", "digest", n_links.alias("n_links"), "component_id"
     )
 
 

@@ -4,8 +4,11 @@ Lists start from the leaves of random-projection trees. Each step then joins eve
 neighbours of its neighbours, and the lists keep the best of what they are offered. A list that
 holds nothing but links may be hiding more, so it doubles.
 
-The table of `nodes` has one row per distinct vector: `node`, `vector`, and the `space` within
-which it is compared.
+A vector takes part in many blocks, so only its sketch travels there. The few pairs that sketches
+can't place on one side of the threshold are then measured on the vectors themselves.
+
+The table of `nodes` has one row per distinct vector: `node`, `vector`, `norm`, `sketch`, `slack`,
+and the `space` within which it is compared.
 """
 
 from collections.abc import Iterator
@@ -20,10 +23,12 @@ from pyspark.sql import functions as F
 
 from noteloom.functions.matrices import run_starts, steps_for, to_matrix, to_vectors, unit_rows
 from noteloom.llm.batches import whole_runs
-from noteloom.llm.rows import union_all
+from noteloom.llm.rows import dot, union_all
+from noteloom.llm.sketches import too_close_to_call
 from noteloom.scaling.scratch import Iteration, materialize
 from noteloom.scaling.skew import lookup, top_ranked
 
+# The cosine of an offer is that of the sketches, or null if the pair has yet to be measured.
 _OFFERS = "node long, other long, cosine double"
 _TREE_DEPTH = 48
 # A list's floor is the cosine that an offer must beat. These two accept everything and nothing.
@@ -80,13 +85,14 @@ class NeighbourGraph:
         order = "tree", "space", "path", F.xxhash64(F.lit(seed), "tree", "node")
         compare = partial(_compare_leaves, threshold=self.threshold, descent=self.descent)
         self._accept(
-            self.nodes.select("node", "space", "vector", paths.alias("tree", "path"))
+            self.nodes.select("node", "space", "sketch", "slack", paths.alias("tree", "path"))
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .select(
                 F.xxhash64("tree", "space").alias("block"),
                 "node",
-                "vector",
+                "sketch",
+                "slack",
                 F.lit(_ANY_OFFER).alias("floor"),
                 F.lit(True).alias("fresh"),
             )
@@ -123,18 +129,40 @@ class NeighbourGraph:
             .where("active")
             .select("block", "node", "fresh")
         )
-        vectors = self.nodes.select("node", "vector").join(self.lists["node", "floor"], "node")
+        sketches = self.nodes["node", "sketch", "slack"].join(self.lists["node", "floor"], "node")
         listed = self.lists.select(F.explode("neighbours.other").alias("node"))
         compare = partial(_compare_neighbours, threshold=self.threshold, descent=self.descent)
         return (
-            lookup(members, vectors, "node", like=listed)
+            lookup(members, sketches, "node", like=listed)
             .repartition("block")
             .sortWithinPartitions("block", "node")
             .mapInArrow(compare, _OFFERS)
         )
 
+    def _settled(self, offers: DataFrame) -> DataFrame:
+        """The offers, stored, each with a cosine on the same side of the threshold as the true one.
+
+        A pair that had to be measured is offered to both of its ends.
+        """
+        step, unmeasured = Iteration(), F.isnull("cosine")
+        offers = step.advance(offers, unmeasured=F.count_if(unmeasured))
+        if not step.measures["unmeasured"]:
+            return offers
+        pairs = offers.where(unmeasured).selectExpr("sort_array(array(node, other)) AS pair")
+        ends = materialize(pairs.distinct().withColumn("node", F.explode("pair")))
+        first, second = F.col("ends")[0], F.col("ends")[1]
+        cosine = dot(first["vector"], second["vector"]) / (first["norm"] * second["norm"])
+        both_ways = F.expr("stack(2, pair[0], pair[1], pair[1], pair[0])")
+        measured = (
+            lookup(ends, self.nodes["node", "vector", "norm"], "node")
+            .groupBy("pair")
+            .agg(F.collect_list(F.struct("vector", "norm")).alias("ends"))
+            .select(both_ways.alias("node", "other"), cosine.alias("cosine"))
+        )
+        return offers.where(~unmeasured).unionByName(materialize(measured))
+
     def _accept(self, offers: DataFrame) -> None:
-        self._offers.append(materialize(offers))
+        self._offers.append(self._settled(offers))
         entries = self._offers[-1].withColumn("fresh", F.lit(True))
         if self.lists is not None:
             held = self.lists.select("node", F.inline("neighbours"))
@@ -214,34 +242,47 @@ def _compare_neighbours(
 def _compare_blocks(
     batch: pa.RecordBatch, starts: np.ndarray, threshold: float, descent: Descent
 ) -> Iterator[pa.RecordBatch]:
-    """The offers within the small blocks that begin at `starts`: each member's best few."""
-    nodes, floors, fresh = (np.asarray(batch[name]) for name in ("node", "floor", "fresh"))
+    """The offers within the small blocks that begin at `starts`: each member's best few.
+
+    A doubtful link is always passed on if it could enter a list or connect two groups.
+    """
+    nodes, floors, fresh, slacks = (
+        np.asarray(batch[name]) for name in ("node", "floor", "fresh", "slack")
+    )
     for rows in _stacks(batch, starts):
-        units = unit_rows(to_matrix(batch["vector"].take(rows.ravel()))).reshape(*rows.shape, -1)
+        units = unit_rows(to_matrix(batch["sketch"].take(rows.ravel()))).reshape(*rows.shape, -1)
         cosines = units @ units.transpose(0, 2, 1)
         cosines[:, np.eye(rows.shape[1], dtype=bool)] = -np.inf
-        linked = cosines >= threshold
+        doubtful = too_close_to_call(cosines, slacks[rows], threshold)
+        linked = (cosines >= threshold) & ~doubtful
+        has_room = (linked.sum(axis=2) < descent.max_neighbours) & (floors[rows] < _NO_OFFER)
         ranks = np.argsort(np.argsort(-cosines))
         wanted = ranks < np.where(linked, descent.max_neighbours, descent.neighbours)
         wanted &= cosines > floors[rows, None]
+        wanted |= doubtful & has_room[:, :, None]
         wanted &= fresh[rows, None] | fresh[rows][:, None]
-        block, own, other = np.nonzero(wanted | _spanning_forest(linked))
+        forest, apart = _spanning_forest(linked)
+        offered = block, own, other = np.nonzero(wanted | forest | (doubtful & apart))
         pair = {"node": nodes[rows[block, own]], "other": nodes[rows[block, other]]}
-        yield pa.record_batch({**pair, "cosine": cosines[block, own, other]})
+        known = pa.array(cosines[offered], mask=doubtful[offered])
+        yield pa.record_batch({**pair, "cosine": known})
 
 
 def _stacks(batch: pa.RecordBatch, starts: np.ndarray) -> Iterator[np.ndarray]:
     """The row numbers of blocks of one shape, a block per line, for one product over them all."""
     sizes = np.diff(starts, append=len(batch))
-    widths = np.asarray(pc.list_value_length(batch["vector"]))[starts]
+    widths = np.asarray(pc.list_value_length(batch["sketch"]))[starts]
     for size, width in np.unique(np.column_stack([sizes, widths])[sizes > 1], axis=0):
         alike = starts[(sizes == size) & (widths == width)]
         for step in steps_for(len(alike), size * max(size, width)):
             yield alike[step, None] + np.arange(size)
 
 
-def _spanning_forest(linked: np.ndarray) -> np.ndarray:
-    """Enough of each block's links to connect what they all do, so full lists part no group."""
+def _spanning_forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Enough of each block's links to connect what they all do, and the pairs they leave apart.
+
+    With these links offered, full lists part no group.
+    """
     size = linked.shape[1]
     labels = np.broadcast_to(np.arange(size, dtype=np.int32), linked.shape[:2])
     parents = np.full(labels.shape, -1)
@@ -249,6 +290,6 @@ def _spanning_forest(linked: np.ndarray) -> np.ndarray:
         heard = np.where(linked, labels[:, None, :], np.int32(size))
         lowest = heard.min(axis=2)
         if not (lowest < labels).any():
-            return parents[:, :, None] == np.arange(size)
+            return parents[:, :, None] == np.arange(size), labels[:, :, None] != labels[:, None, :]
         parents = np.where(lowest < labels, heard.argmin(axis=2), parents)
         labels = np.minimum(labels, lowest)

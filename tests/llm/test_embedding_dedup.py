@@ -1,9 +1,12 @@
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
+from noteloom.functions.matrices import to_matrix, unit_rows
 from noteloom.llm.crowds import BLOCK_ROWS
 from noteloom.llm.embedding_dedup import embedding_groups
 from noteloom.llm.neighbour_graph import Descent, NeighbourGraph
+from noteloom.llm.sketches import too_close_to_call, with_sketches
 from tests.llm.support import in_order, smallest_reachable, table, tuples, with_clashing_columns
 from tests.support import settings
 
@@ -23,10 +26,25 @@ def clusters(rng: np.random.Generator, *shapes: tuple[int, float]) -> np.ndarray
     return np.concatenate(groups).astype(np.float32)
 
 
+def borderline_pairs(rng: np.random.Generator, count: int) -> np.ndarray:
+    """Pairs of vectors whose cosines lie a hundred thousandth above or below 0.93."""
+    planes = np.linalg.qr(rng.normal(size=(count, 32, 2))).Q
+    cosines = 0.93 + rng.choice([-1e-5, 1e-5], size=(count, 1))
+    partners = cosines * planes[:, :, 0] + np.sqrt(1 - cosines**2) * planes[:, :, 1]
+    return np.concatenate([planes[:, :, 0], partners]).astype(np.float32)
+
+
+def as_nodes(spark, vectors: np.ndarray) -> DataFrame:
+    norms = np.linalg.norm(vectors.astype(float), axis=1)
+    rows = [(node, vector, norms[node], 0) for node, vector in enumerate(vectors.tolist())]
+    columns = "node long, vector array<float>, norm double, space long"
+    return with_sketches(table(spark, columns, rows))
+
+
 def test_pairs_groups_and_crowds_equal_brute_force(spark):
     rng = np.random.default_rng(11)
     shapes = [(500, 0.05), (300, 0.24), (40, 0.0), (25, 0.1), *[(2, 0.2)] * 100, *[(1, 0)] * 400]
-    vectors = clusters(rng, *shapes)
+    vectors = np.concatenate([clusters(rng, *shapes), borderline_pairs(rng, 60)])
     labels = (rng.random(len(vectors)) < 0.1).astype(int)
     linked = true_links(vectors, labels)
     smallest = smallest_reachable(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
@@ -40,9 +58,7 @@ def test_pairs_groups_and_crowds_equal_brute_force(spark):
 def test_descent_completes_a_poor_forest_and_enlarges_full_lists(spark):
     vectors = np.random.default_rng(12).normal(size=(1000, 4)).astype(np.float32)
     linked = true_links(vectors, np.zeros(len(vectors)))
-    rows = [(node, vector, 0) for node, vector in enumerate(vectors.tolist())]
-    nodes = table(spark, "node long, vector array<float>, space long", rows)
-    graph = NeighbourGraph(nodes, 0.93, Descent(4, trees=2, leaf_rows=6))
+    graph = NeighbourGraph(as_nodes(spark, vectors), 0.93, Descent(4, trees=2, leaf_rows=6))
     graph.plant_forest(seed=0)
     assert graph.links().count() < 0.6 * linked.sum() / 2
     graph.descend()
@@ -52,6 +68,18 @@ def test_descent_completes_a_poor_forest_and_enlarges_full_lists(spark):
     assert {8, 16, 32} <= {len(row.neighbours) for row in graph.lists.collect()}
 
 
+@pytest.mark.parametrize("threshold", [0.1, 0.93, 0.9999])
+def test_sketches_misjudge_no_pair_that_they_are_sure_of(spark, threshold):
+    vectors = (np.random.default_rng(14).normal(size=(1000, 3)) * [1, 2, 9]).astype(np.float32)
+    nodes = as_nodes(spark, vectors).orderBy("node").toArrow()
+    exact, sketched = (unit_rows(to_matrix(nodes[name])) for name in ("vector", "sketch"))
+    cosines = sketched @ sketched.T
+    misjudged = (cosines >= threshold) != (exact @ exact.T >= threshold)
+    (doubtful,) = too_close_to_call(cosines[None], np.asarray(nodes["slack"])[None], threshold)
+    assert misjudged.any() and doubtful[misjudged].all()
+    assert doubtful.mean() < 0.02
+
+
 def test_the_audit_reports_missed_links(spark):
     vectors = clusters(np.random.default_rng(13), *[(2, 0.2)] * 300)
     linked = true_links(vectors, np.zeros(len(vectors)))
@@ -69,7 +97,8 @@ def test_odd_rows(spark):
     rows += [(2, [1, 0], 1), (2, [1, 0], 1), (1, [3e38, 1e30], 1), (None, [1e-40, -0.0], 1)]
     expected += [(2, 3, 1, False), (2, 3, 1, False), (1, 3, 1, True), (None, 3, 1, False)]
     rows += [(3, [1, 0], 2), (4, [1, 0], None), (5, [1, 0], None), (6, [1, 0, 0], 1)]
-    expected += [(n, 0, n, True) for n in (3, 4, 5, 6)]
+    rows += [(7, [1], 1), (8, [1, None, 0], 1)]
+    expected += [(n, 0, n, True) for n in (3, 4, 5, 6, 7, 8)]
     vectors = with_clashing_columns(table(spark, VECTORS, rows))
     assert tuples(embedding_groups(vectors, 0.93, label_col="label"), *RESULT) == in_order(expected)
 
