@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -106,7 +107,7 @@ def _encode(
     round_trip = [text == back for text, back in zip(texts, model.decode(ids))]
     parity = [None] * len(texts)
     if original is not None:
-        expected = map(original.encode, texts)
-        parity = [own.values.to_numpy().tolist() == other for own, other in zip(ids, expected)]
+        own = np.split(np.asarray(ids.values), np.asarray(ids.offsets)[1:-1])
+        parity = list(map(np.array_equal, own, original.encode_as_numpy(texts, num_threads=1)))
     flags = pa.array(round_trip, pa.bool_()), pa.array(parity, pa.bool_())
     return pa.StructArray.from_arrays([ids, *flags], type=_ENCODED)

@@ -117,6 +117,14 @@ def test_a_marker_in_the_text_is_reported_as_lost(spark, model_file):
     assert (row.round_trip, row.parity) == (False, None)
 
 
+def test_parity_is_false_where_the_rebuilt_model_differs(spark, monkeypatch):
+    other = PieceModel(unigram_model_file(True, f"{MARKER}ab{MARKER}cd"))
+    monkeypatch.setattr("noteloom.llm.sentence_pieces.PieceModel", lambda _: other)
+    docs = table(spark, TEXTS, enumerate(["", "ab cd", "cd ab", None, "ab cd ab", ""]))
+    rows = encode_texts(docs.coalesce(1), unigram_model_file(True)).collect()
+    assert [row.parity for row in rows] == [True, False, True, None, False, True]
+
+
 def test_decoding_odd_ids(spark, model_file):
     lists = [[1, 272, 2], [32_000], [-1], [272, None], None, []]
     decoded = decode_tokens(table(spark, "token_ids array<int>", zip(lists)), model_file)
