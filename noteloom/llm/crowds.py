@@ -3,20 +3,28 @@
 The crowded vectors within half the threshold angle of their group's centre are its *core*. By the
 triangle inequality they are all linked to each other, so a huge group of near copies needs no
 comparison at all. Other pairs with a crowded end are scored in tiles of bounded size.
+
+Full lists also hide links that leave a group. Their other ends lie within the crowd's radius plus
+the threshold angle of its centre, so every outsider that near is scored against the crowd.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from noteloom.functions.matrices import to_matrix, unit_rows
 from noteloom.llm.groups import attach, with_group_values
 from noteloom.llm.rows import dot
-from noteloom.scaling.scratch import materialize
+from noteloom.scaling.scratch import Iteration, materialize
 from noteloom.scaling.sizes import Limit
+from noteloom.scaling.skew import lookup
 
 BLOCK_ROWS = Limit("spark.noteloom.crowdBlockRows", 2048)
 """A tile compares two blocks of about this many vectors."""
@@ -25,6 +33,41 @@ BLOCK_ROWS = Limit("spark.noteloom.crowdBlockRows", 2048)
 _CORE, _MANTLE, _FRINGE = _ZONES = range(3)
 _COMPARED_WITH = {_CORE: (_MANTLE, _FRINGE), _MANTLE: _ZONES, _FRINGE: (_CORE, _MANTLE)}
 _ROUNDING_MARGIN = 1e-9
+_ROUNDING_ANGLE = 1e-6
+
+
+def crowd_bridges(members: DataFrame, threshold: float) -> DataFrame:
+    """Each pair of components (`src`, `dst`) that a link from a crowded vector of `src` joins.
+
+    `members` has all vectors: `node`, `space`, `vector`, `norm`, `component` and `crowded`.
+    """
+    crowded = members.where("crowded")
+    # Stored, so that radii and outsiders are measured from the very same centres.
+    centres = materialize(_centres(crowded))
+    crowds = materialize(
+        _with_zones(crowded, centres, threshold).select(
+            F.struct("component", "zone").alias("ball"), "space", "node", "vector", "cosine"
+        )
+    )
+    radius = F.acos(F.greatest(F.least(F.min("cosine"), F.lit(1.0)), F.lit(-1.0)))
+    reach = F.least(radius + math.acos(threshold) + _ROUNDING_ANGLE, F.lit(math.pi))
+    balls = (
+        crowds.groupBy("space", "ball")
+        .agg(F.min("node").alias("node"), (F.cos(reach) - _ROUNDING_MARGIN).alias("floor"))
+        .select("*", "ball.*")
+        .join(centres, "component")
+    )
+    everyone, step = members.select("space", "node", "component", "vector"), Iteration()
+    near = "component long, zone int, node long"
+    outsiders = step.advance(
+        _across(balls, everyone, "space", _outsiders_in_reach, near), rows=F.count("*")
+    )
+    if not step.measures["rows"]:
+        return outsiders.selectExpr("component AS src", "component AS dst")
+    outsiders = outsiders.select(F.struct("component", "zone").alias("ball"), "node")
+    joined = partial(_joined_components, threshold=threshold)
+    visitors = lookup(outsiders, everyone, "node")
+    return _across(crowds, visitors, "ball", joined, "src long, dst long").distinct()
 
 
 def crowd_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -33,7 +76,8 @@ def crowd_links(members: DataFrame, threshold: float) -> DataFrame:
     `members` has `node`, `vector`, `norm`, `copies`, `component` and `crowded`. A link counts once
     for each copy of the vector at its other end.
     """
-    zoned = materialize(_with_zones(members, threshold))
+    zoned = _with_zones(members, _centres(members.where("crowded")), threshold)
+    zoned = materialize(zoned.select("component", "node", "vector", "copies", "zone"))
     zone, block_rows = F.col("zone"), BLOCK_ROWS.get(members.sparkSession)
     sized = with_group_values(
         zoned,
@@ -51,23 +95,84 @@ def crowd_links(members: DataFrame, threshold: float) -> DataFrame:
     return in_core.union(scored)
 
 
-def _with_zones(members: DataFrame, threshold: float) -> DataFrame:
-    centres = (
-        members.where("crowded")
-        .select("component", "norm", F.posexplode("vector").alias("axis", "value"))
+def _centres(crowded: DataFrame) -> DataFrame:
+    return (
+        crowded.select("component", "norm", F.posexplode("vector").alias("axis", "value"))
         .groupBy("component", "axis")
         .agg(F.sum(F.col("value") / F.col("norm")).alias("value"))
         .groupBy("component")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
     )
+
+
+def _with_zones(members: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
+    """Add each vector's `zone`, and its `cosine` with the centre: -1 if that has no direction."""
     cosine = F.try_divide(dot("vector", "centre"), F.col("norm") * F.sqrt(dot("centre", "centre")))
     central = cosine >= math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
     zone = F.when(~F.col("crowded"), _FRINGE).when(central, _CORE).otherwise(_MANTLE)
     return (
         attach(members, centres, "component", spread_by="node")
         .where(F.isnotnull("centre"))
-        .select("component", "node", "vector", "copies", zone.alias("zone"))
+        .withColumns({"zone": zone, "cosine": F.coalesce(cosine, F.lit(-1.0))})
+    )
+
+
+def _across(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Cut both tables into blocks by `node`, and `compare` all pairs of blocks of one `key`."""
+    is_left, block_rows = F.col("is_left"), BLOCK_ROWS.get(left.sparkSession)
+    both = left.withColumn("is_left", F.lit(True)).unionByName(
+        right.withColumn("is_left", F.lit(False)), allowMissingColumns=True
     )
+    sized = with_group_values(
+        both,
+        key,
+        spread_by="node",
+        having=F.least("lefts", "rights") > 0,
+        lefts=F.ceil(F.count_if(is_left) / block_rows),
+        rights=F.ceil(F.count_if(~is_left) / block_rows),
+    )
+    own = F.pmod(F.xxhash64("node"), F.expr("if(is_left, lefts, rights)"))
+    partners = F.expr("sequence(0L, if(is_left, rights, lefts) - 1)")
+    place = F.when(is_left, F.array(own, "other")).otherwise(F.array("other", own))
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def compare_sides(tile: pa.Table) -> pa.Table:
+        first = np.asarray(tile["is_left"])
+        if first.all() or not first.any():
+            return nothing
+        return compare(tile.filter(first), tile.filter(~first))
+
+    return (
+        sized.withColumn("other", F.explode(partners))
+        .select(*both.columns, place.alias("tile"))
+        .groupBy(key, "tile")
+        .applyInArrow(compare_sides, schema)
+    )
+
+
+def _cosines(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    return unit_rows(to_matrix(left)) @ unit_rows(to_matrix(right)).T
+
+
+def _outsiders_in_reach(balls: pa.Table, rows: pa.Table) -> pa.Table:
+    near = _cosines(balls["centre"], rows["vector"]) >= np.asarray(balls["floor"])[:, None]
+    near &= np.asarray(balls["component"])[:, None] != np.asarray(rows["component"])
+    ball, row = np.nonzero(near)
+    found = balls.select(["component", "zone"]).take(ball)
+    return found.append_column("node", rows["node"].take(row))
+
+
+def _joined_components(crowd: pa.Table, visitors: pa.Table, threshold: float) -> pa.Table:
+    linked = (_cosines(crowd["vector"], visitors["vector"]) >= threshold).any(axis=0)
+    others = np.unique(np.asarray(visitors["component"])[linked])
+    own = crowd["ball"][0]["component"].as_py()
+    return pa.table({"src": np.full_like(others, own), "dst": others})
 
 
 def _in_tiles(sized: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from noteloom.functions.matrices import steps_for, to_matrix, unit_rows
 from noteloom.llm.components import connected_components
-from noteloom.llm.crowds import crowd_links
+from noteloom.llm.crowds import crowd_bridges, crowd_links
 from noteloom.llm.groups import attach, with_group_values
 from noteloom.llm.neighbour_graph import Descent, NeighbourGraph
 from noteloom.llm.rows import dot
 from noteloom.llm.sketches import with_sketches
-from noteloom.scaling.scratch import materialize
+from noteloom.scaling.scratch import Iteration, materialize
 from noteloom.scaling.skew import lookup
 
 
@@ -32,7 +32,8 @@ def embedding_groups(
     Each input row gives its id, `n_links` (other rows linked directly), `component_id` (the
     smallest id reachable), `kept` (the two ids are equal) and `recall`. No link is false, but some
     may be missed: `recall` is the mean share of their true links that the audited vectors were
-    given, against brute force over all rows. A warning says if it stays below the target.
+    given, against brute force over all rows. A warning says if it stays below the target. The
+    links of a vector that fills its neighbour list are all found, wherever they lead.
 
     Only vectors of equal length are compared, and with `label_col` only those of equal, non-null
     labels. A vector that is null, empty or zero, or holds a null or non-finite value, links with
@@ -132,6 +133,8 @@ def _grouped(graph: NeighbourGraph) -> DataFrame:
         .withColumn("component", F.coalesce("component", "node"))
         .fillna({"crowded": False})
     )
+    if graph.has_crowds:
+        members = _bridged(graph, members)
     grouped = with_group_values(
         members, "component", "node", component_id=F.min("first_id"), has_crowd=F.max("crowded")
     )
@@ -146,6 +149,21 @@ def _grouped(graph: NeighbourGraph) -> DataFrame:
     )
 
 
+def _bridged(graph: NeighbourGraph, members: DataFrame) -> DataFrame:
+    """The `members`, with components merged wherever a crowded vector links out of its own."""
+    placed = members.join(graph.nodes["node", "space", "vector", "norm"], "node")
+    step = Iteration()
+    bridges = step.advance(crowd_bridges(placed, graph.threshold), rows=F.count("*"))
+    if not step.measures["rows"]:
+        return members
+    merged = connected_components(bridges).toDF("component", "merged")
+    return materialize(
+        attach(members, merged, "component", spread_by="node")
+        .withColumn("component", F.coalesce("merged", "component"))
+        .drop("merged")
+    )
+
+
 def _listed_links(graph: NeighbourGraph, members: DataFrame) -> DataFrame:
     """For each end (`node`) of a link between uncrowded vectors, the copies at the other end."""
     listed = (

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from noteloom.functions.matrices import to_matrix, unit_rows
-from noteloom.llm.crowds import BLOCK_ROWS
+from noteloom.llm.crowds import BLOCK_ROWS, crowd_bridges
 from noteloom.llm.embedding_dedup import embedding_groups
 from noteloom.llm.neighbour_graph import Descent, NeighbourGraph
 from noteloom.llm.sketches import too_close_to_call, with_sketches
@@ -55,6 +55,43 @@ def test_pairs_groups_and_crowds_equal_brute_force(spark):
         assert tuples(result, *RESULT) == in_order(expected)
 
 
+def test_links_that_leave_a_crowd_are_found(spark):
+    rng = np.random.default_rng(15)
+    axes, radius, link = np.eye(32), 0.05, np.arccos(0.9301)
+
+    def turned(start: np.ndarray, towards: np.ndarray, angle: float) -> np.ndarray:
+        return np.cos(angle) * start + np.sin(angle) * towards
+
+    spokes = unit_rows(rng.normal(size=(3000, 30))) @ axes[2:]
+    # Each stray reaches one member of the first crowd, and one pair joins the two crowds.
+    parts = [
+        turned(axes[0], spokes[:2000], radius),
+        turned(turned(axes[0], axes[1], link + 2 * radius), spokes[2000:], radius),
+        turned(axes[0], spokes[:20], radius + link),
+        *[turned(axes[0], axes[1:2], angle) for angle in (radius, radius + link)],
+        turned(axes[0], spokes[20:25], radius + np.arccos(0.9299)),
+        axes[:1],
+    ]
+    vectors = np.concatenate(parts).astype(np.float32)
+    labels = (np.arange(len(vectors)) == len(vectors) - 1).astype(int)
+    linked = true_links(vectors, labels)
+    firsts = [0] * 3022 + list(range(3022, len(vectors)))
+    expected = [(n, int(linked[n].sum()), first, n == first) for n, first in enumerate(firsts)]
+    rows = table(spark, VECTORS, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
+    with settings(spark, {BLOCK_ROWS.name: "400"}):
+        found = tuples(embedding_groups(rows, 0.93, label_col="label"), *RESULT)
+    assert len(set(expected) - set(found)) == 0 and len(found) == len(expected)
+
+
+def test_a_crowd_without_a_centre_reaches_its_whole_space(spark):
+    columns = "node long, space long, vector array<float>, component long, crowded boolean"
+    rows = [(1, 0, [1, 0], 1, True), (2, 0, [-1, 0], 1, True), (3, 0, [-0.96, 0.28], 3, False)]
+    rows += [(4, 0, [0, 1], 4, True), (5, 1, [1, 0], 5, False), (6, 0, [0.28, 0.96], 6, True)]
+    members = table(spark, columns, rows).selectExpr("*", "1D AS norm")
+    with settings(spark, {BLOCK_ROWS.name: "1"}):
+        assert tuples(crowd_bridges(members, 0.93), "src", "dst") == [(1, 3), (4, 6), (6, 4)]
+
+
 def test_descent_completes_a_poor_forest_and_enlarges_full_lists(spark):
     vectors = np.random.default_rng(12).normal(size=(1000, 4)).astype(np.float32)
     linked = true_links(vectors, np.zeros(len(vectors)))
