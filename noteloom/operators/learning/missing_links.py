@@ -2,24 +2,34 @@
 
 Four sources nominate notes: those with a similar vector, those that link to the note, the most
 linked notes of its folder, and the most linked of all. A one-pass regression learns from the
-nominees that are already linked how much each sign counts, and ranks the others.
+nominees that are already linked how much each sign counts.
+
+Every note that isn't linked yet is then ranked, nominated or not. Those without a sign are scored
+in blocks by their cosine, folder and popularity, and only each block's best leave the task.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from noteloom.functions.matrices import to_matrix
 from noteloom.functions.paths import parent_folder
+from noteloom.functions.vectors import SCORE_DECIMALS, dot
+from noteloom.operators.search.batch import QueryBatch
+from noteloom.operators.search.kernels import Ranking, Scorer
 from noteloom.operators.search.probing import similar_notes
 from noteloom.scaling.scratch import Iteration, materialize
 from noteloom.scaling.skew import lookup, top_ranked
 
-_SIGNS = ("cosine", "nearness", "links_back", "leads_folder", "leads_vault")
-_FEATURES = (*_SIGNS, "same_folder", "popularity")
+_SIGNS = ("nearness", "links_back", "leads_folder", "leads_vault")
+_FEATURES = (*_SIGNS, "cosine", "same_folder", "popularity")
 # Rounding the learned weights hides the order in which Spark summed the rows.
 _WEIGHT_DECIMALS = 3
 
@@ -40,31 +50,95 @@ def suggest_links(
     nominations: Nominations,
     dimension: int,
 ) -> DataFrame:
-    """Up to `count` new links for each note that has an edge: `note_id`, `rank`, `suggested_id`."""
+    """Up to `count` new links for each note that has an edge: `note_id`, `rank`, `suggested_id`.
+
+    A note gets fewer only if it already links to all the others. `vectors` have length 1, and a
+    note without one has a cosine of 0 with all notes.
+    """
+    no_vector = F.array_repeat(F.lit(0).cast("float"), dimension)
     backlinks = edges.groupBy("dst").agg(F.count("*").alias("backlinks"))
     facts = materialize(
         notes.select(F.col("id").alias("dst"), parent_folder(F.col("file_path")).alias("folder"))
         .join(backlinks, "dst", "left")
         .fillna({"backlinks": 0})
+        .join(vectors.selectExpr("note_id AS dst", "embedding"), "dst", "left")
+        .withColumn("embedding", F.coalesce("embedding", no_vector))
     )
-    linking = facts.selectExpr("dst AS src", "folder").join(
+    linking = facts.selectExpr("dst AS src", "folder", "embedding AS vector").join(
         edges.select("src").distinct(), "src", "left_semi"
     )
     step = Iteration()
     pairs = step.advance(
-        _nominate(linking, facts, edges, vectors, nominations, dimension),
+        _nominate(linking, facts.drop("embedding"), edges, vectors, nominations, dimension),
         mixed=F.min("linked") < F.max("linked"),
     )
-    nominees = _describe(pairs, linking, facts)
+    nominees = materialize(_describe(pairs, linking, facts))
     # With nothing to tell apart, all features count the same.
-    weights = _learn(nominees) if step.measures["mixed"] else [1.0] * len(_FEATURES)
-    score = sum(F.col(name) * weight for name, weight in zip(_FEATURES, weights))
-    unlinked = nominees.where(F.col("linked") == 0).withColumn("score", score)
+    weights = _learn(nominees) if step.measures["mixed"] else dict.fromkeys(_FEATURES, 1.0)
+    unlinked = nominees.where(F.col("linked") == 0)
+    # A nominee may compete without its signs as well, unless they would lower its score.
+    lowered = unlinked.where(_weighted(_SIGNS, weights) < 0)
+    skipped = edges.select("src", "dst").union(lowered.select("src", "dst"))
+    score = F.round(_weighted(_FEATURES, weights), SCORE_DECIMALS)
+    scored = (
+        unlinked.select("src", "dst", "popularity", score.alias("score"))
+        .unionByName(_best_without_signs(linking, facts, skipped, weights, count, dimension))
+        .groupBy("src", "dst", "popularity")
+        .agg(F.max("score").alias("score"))
+    )
     return top_ranked(
-        unlinked, ["src"], [F.desc("score"), F.desc("popularity"), "dst"], count
+        scored, ["src"], [F.desc("score"), F.desc("popularity"), "dst"], count
     ).selectExpr("src AS note_id", "rank", "dst AS suggested_id")
 
 
+def _weighted(features: tuple[str, ...], weights: dict[str, float]) -> Column:
+    return sum(F.col(name) * weights[name] for name in features)
+
+
+def _best_without_signs(
+    linking: DataFrame,
+    facts: DataFrame,
+    skipped: DataFrame,
+    weights: dict[str, float],
+    count: int,
+    dimension: int,
+) -> DataFrame:
+    """For each `linking` note, the `count` best of all other notes but its `skipped` ones."""
+    lists = (
+        skipped.union(linking.select("src", "src"))
+        .groupBy("src")
+        .agg(F.collect_list("dst").alias("skipped"))
+    )
+    queries = linking.join(lists, "src").withColumn("limit", F.lit(count))
+    queries = queries.withColumnsRenamed({"src": "query_id", "folder": "own_folder"})
+    rows = facts.withColumn("obscurity", -F.col("backlinks"))
+    ranking = Ranking(partial(_by_features, weights=weights), ties=("obscurity", "dst"))
+    best = QueryBatch(queries, dimension).nearest(rows, count, ranking)
+    return best.selectExpr("query_id AS src", "dst", "log1p(backlinks) AS popularity", "score")
+
+
+def _by_features(queries: pa.Table, rows: pa.Table, weights: dict[str, float]) -> Scorer:
+    stored, popularity = to_matrix(rows["embedding"]), np.log1p(rows["backlinks"])
+    folders, own_folders = (
+        np.asarray(pc.index_in(names, rows["folder"]).fill_null(-1))
+        for names in (rows["folder"], queries["own_folder"])
+    )
+    lists = queries["skipped"].combine_chunks()
+    skipped = pa.ListArray.from_arrays(lists.offsets, pc.index_in(lists.values, rows["dst"]))
+
+    def score(askers: np.ndarray) -> np.ndarray:
+        scores = weights["cosine"] * (to_matrix(queries["vector"].take(askers)) @ stored.T)
+        scores += weights["same_folder"] * (own_folders[askers, None] == folders)
+        scores += weights["popularity"] * popularity
+        own = skipped.take(askers)
+        places = own.flatten()
+        lines = own.value_parent_indices().filter(places.is_valid())
+        scores[np.asarray(lines), np.asarray(places.drop_null())] = -np.inf
+        return scores
+
+    return score
+
+
 def _nominate(
     linking: DataFrame,
     facts: DataFrame,
@@ -83,7 +157,7 @@ def _nominate(
     vault_leaders = [row["dst"] for row in facts.orderBy(*popular).limit(count).collect()]
     leaders = F.posexplode(F.lit(vault_leaders).cast("array<string>")).alias("index", "dst")
     sources = [
-        similar.selectExpr("note_id AS src", "related_id AS dst", "cosine", "1 / rank AS nearness"),
+        similar.selectExpr("note_id AS src", "related_id AS dst", "1 / rank AS nearness"),
         edges.selectExpr("dst AS src", "src AS dst", "1D AS links_back"),
         lookup(linking, folder_leaders, "folder").select("src", "dst", lead.alias("leads_folder")),
         linking.select("src", leaders).selectExpr("src", "dst", "1 / (index + 1) AS leads_vault"),
@@ -108,12 +182,14 @@ def _describe(pairs: DataFrame, linking: DataFrame, facts: DataFrame) -> DataFra
         "dst",
         "linked",
         *_SIGNS,
+        dot(F.col("vector"), F.col("embedding")).alias("cosine"),
         (F.col("folder") == F.col("own_folder")).cast("double").alias("same_folder"),
         F.log1p(F.col("backlinks") - F.col("linked")).alias("popularity"),
     )
 
 
-def _learn(nominees: DataFrame) -> list[float]:
+def _learn(nominees: DataFrame) -> dict[str, float]:
     examples = nominees.select(array_to_vector(F.array(*_FEATURES)).alias("features"), "linked")
     model = LinearRegression(labelCol="linked", regParam=1e-4, solver="normal").fit(examples)
-    return [round(float(weight), _WEIGHT_DECIMALS) for weight in model.coefficients.toArray()]
+    weights = [round(float(weight), _WEIGHT_DECIMALS) for weight in model.coefficients.toArray()]
+    return dict(zip(_FEATURES, weights))

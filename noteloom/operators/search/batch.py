@@ -30,7 +30,7 @@ BY_SIMILARITY = Ranking()
 
 Kernel = Callable[[pa.Table, pa.Table, Ranking], Iterator[Picks]]
 # The columns that scoring consumes. All others are passed on with the picks.
-_QUERY_INPUTS = ("vector", "terms", "folder_path", "cells", "threshold")
+_QUERY_INPUTS = ("vector", "terms", "folder_path", "cells", "threshold", "skipped")
 _ROW_INPUTS = ("embedding", "text", "note_path", "cell")
 _BYTES_BESIDE_VECTOR = 128
 _MAX_FOLDER_FILTERS = 32

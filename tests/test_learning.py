@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from noteloom.functions.matrices import unit_rows
+from noteloom.operators.learning import missing_links
 from noteloom.operators.learning.cells import CENTRES, Cells
 from noteloom.operators.learning.projection import PROJECTION, Projection
 from noteloom.operators.learning.topics import TOPIC_MODEL, TopicEmbedder
@@ -132,6 +134,45 @@ def test_link_suggestions_are_new_and_repeatable(spark, awkward_dir, request):
     assert tuples_of(learning.link_suggestions(spark, awkward_dir)) == rows
 
 
+def test_a_note_that_links_to_all_its_nominees_still_gets_suggestions(spark):
+    ids, angles = [f"n{n:02}" for n in range(31)], np.linspace(0, 1.5, 31, dtype=np.float32)
+    units = np.column_stack([np.cos(angles), np.sin(angles)])
+    notes = pa.table({"id": ids, "file_path": ids})
+    edges = pa.table({"src": ids[:1] * 20, "dst": ids[1:21]})
+    vectors = pa.table({"note_id": ids, "embedding": list(units)})
+    frames = map(spark.createDataFrame, (notes, edges, vectors))
+    found = missing_links.suggest_links(*frames, 10, missing_links.Nominations(20, 0.95, 10), 2)
+    assert ranked_lists(tuples_of(found)) == {ids[0]: ids[21:]}
+
+
+def test_link_suggestions_rank_every_unlinked_note(spark, monkeypatch):
+    weights = dict(cosine=1.0, same_folder=0.2, popularity=-0.1, links_back=-0.3)
+    weights |= dict(nearness=0.0, leads_folder=0.0, leads_vault=0.5)
+    monkeypatch.setattr(missing_links, "_learn", lambda _: weights)
+    ids = [f"n{n:02}" for n in range(40)]
+    units = unit_rows(np.random.default_rng(3).normal(size=(40, 4))).astype(np.float32)
+    units[-2:] = 0
+    # The first note is an index of the notes nearest to it, and most others link to it.
+    links = {(0, n) for n in np.argsort(-units @ units[0])[1:28]} | {(n, 0) for n in range(1, 30)}
+    backlinks = Counter(end for _, end in links)
+
+    def score(a: int, b: int) -> float:
+        signs = 0.5 * (b == 0) - 0.3 * ((b, a) in links)
+        return signs + units[a] @ units[b] + 0.2 * (a % 3 == b % 3) - 0.1 * np.log1p(backlinks[b])
+
+    def best(a: int) -> list[str]:
+        unlinked = [b for b in range(40) if b != a and (a, b) not in links]
+        return [ids[b] for b in sorted(unlinked, key=lambda b: -score(a, b))[:10]]
+
+    paths = [f"{n % 3}/{n}.md" for n in range(40)]
+    notes = pa.table({"id": ids, "file_path": paths})
+    edges = pa.Table.from_pylist([{"src": ids[a], "dst": ids[b]} for a, b in links])
+    vectors = pa.table({"note_id": ids[:-2], "embedding": list(units[:-2])})
+    frames = map(spark.createDataFrame, (notes, edges, vectors))
+    found = missing_links.suggest_links(*frames, 10, missing_links.Nominations(12, 0.95, 1), 4)
+    assert ranked_lists(tuples_of(found)) == {ids[a]: best(a) for a in range(30)}
+
+
 def test_trained_embedder_puts_linked_notes_near(spark, large_dir):
     vectors = dict(tuples_of(learning.vault_embedder(spark, large_dir)))
     matrix, place = np.array(list(vectors.values())), {n: i for i, n in enumerate(vectors)}
