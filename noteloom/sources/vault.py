@@ -79,16 +79,27 @@ _Tree = _MountedTree | _RemoteTree
 
 
 def scan_vault(
-    spark: SparkSession, root: str, suffix: str = ".md", names_per_task: int = _NAMES_PER_TASK
+    spark: SparkSession,
+    root: str,
+    suffix: str = ".md",
+    names_per_task: int = _NAMES_PER_TASK,
+    manifest: DataFrame | None = None,
 ) -> DataFrame:
     """One row per file under `root` whose name ends in `suffix`, as in `vault_files`.
 
     `root` is a path that all executors share, or a URI such as `s3://bucket/notes`. A file or
     folder that can't be read has null content, and the folder's path ends in '/'. Links to folders
     aren't followed.
+
+    One task lists a whole folder. For a huge one, pass a `manifest` such as a store's inventory,
+    with a `file_path` relative to `root`. Nothing is listed then: each path is read once, a missing
+    file is reported as unreadable, and a path that is absolute or has a '..' is an error.
     """
     tree = _open_tree(root)
-    paths, count = _list_files(spark, tree, suffix, names_per_task)
+    if manifest is None:
+        paths, count = _list_files(spark, tree, suffix, names_per_task)
+    else:
+        paths, count = _named_files(manifest, suffix)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,6 +144,20 @@ def _as_batch(rows: Sequence[tuple], fields: pa.StructType) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, fields))
 
 
+def _named_files(manifest: DataFrame, suffix: str) -> tuple[DataFrame, int]:
+    """The distinct paths of the wanted files in `manifest`, and their number."""
+    path, step = F.col("file_path"), Iteration()
+    outside = path.startswith("/") | F.array_contains(F.split(path, "/"), "..")
+    paths = step.advance(
+        manifest.select(path).where(path.endswith(suffix)).distinct(),
+        files=F.count("*"),
+        outside=F.min(F.when(outside, path)),
+    )
+    if step.measures["outside"]:
+        raise ValueError(f"{step.measures['outside']} is not a path inside the vault")
+    return paths, step.measures["files"]
+
+
 def _list_files(
     spark: SparkSession, tree: _Tree, suffix: str, names_per_task: int
 ) -> tuple[DataFrame, int]:

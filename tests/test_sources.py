@@ -68,6 +68,20 @@ def test_listing_is_shared_out_when_a_task_has_seen_enough(spark, vault, as_uri)
     assert tuples_of(scanned, "file_path", "content") == sorted(FILES.items())
 
 
+@pytest.mark.parametrize("as_uri", [False, True])
+def test_a_manifest_takes_the_place_of_the_listing(spark, vault, as_uri):
+    def scan(*paths: str | None) -> list[tuple]:
+        manifest = spark.createDataFrame([(path,) for path in paths], "file_path string")
+        scanned = scan_vault(spark, vault.as_uri() if as_uri else str(vault), manifest=manifest)
+        return tuples_of(scanned, "file_path", "content")
+
+    found = scan(".trash/a.md", "empty.md", "empty.md", "gone.md", "b.txt", None)
+    assert found == [(".trash/a.md", b"hidden"), ("empty.md", b""), ("gone.md", None)]
+    assert scan() == []
+    with pytest.raises(ValueError, match="inside the vault"):
+        scan("empty.md", "../other.md")
+
+
 def test_an_empty_vault_has_no_files_and_a_missing_one_is_an_error(spark, tmp_path):
     assert scan_vault(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
