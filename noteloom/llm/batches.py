@@ -5,9 +5,43 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from noteloom.functions.matrices import run_starts
 
+# What a row costs beside its text, so that a block of empty texts has an end too.
+_ROW_BYTES = 64
+
+
+def utf8(text: Column) -> Column:
+    """A text as bytes that Arrow can carry: null as empty, and what isn't UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit("")).cast("binary")
+
+
+def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of binary values without nulls, uncopied, and the offsets that bound each value."""
+    _, offsets, data = (values := values.cast(pa.large_binary())).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def blocks_of_bytes(
+    batches: Iterable[pa.RecordBatch], column: str, block_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Recut batches into blocks of whole rows with about `block_bytes` of a binary `column`."""
+    held, room = [], block_bytes
+    for batch in batches:
+        while len(batch):
+            ends = np.cumsum(np.asarray(pc.binary_length(batch[column]), np.int64) + _ROW_BYTES)
+            rows = min(int(np.searchsorted(ends, room)) + 1, len(batch))
+            held, batch, room = [*held, batch[:rows]], batch[rows:], room - ends[rows - 1]
+            if room <= 0:
+                yield pa.concat_batches(held)
+                held, room = [], block_bytes
+    if held:
+        yield pa.concat_batches(held)
+
 
 def decoded_chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[list[str]]:
     """UTF-8 values as lists of whole strings with about `chunk_bytes` in each.
