@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noteloom.llm import language_id, mixing, pii, sentence_pieces, top_k, url_filter, warc
+from noteloom.llm.divergence import audit_sources
 from noteloom.llm.embedding_dedup import embedding_groups
+from noteloom.llm.fill_in_middle import Infilling, fill_in_middle, restore
 from noteloom.llm.line_dedup import remove_repeated_runs
+from noteloom.llm.secret_scan import GENERIC_RULES, of_kinds, scan_secrets, span_list
 from noteloom.llm.simhash import simhash_groups
 from noteloom.scaling.scratch import scratch_path
 from noteloom.scaling.sizes import spread
@@ -133,3 +136,32 @@ def archived_pages(
         "record_type",
         F.col("refers_to").cast("long"),
     )
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document cut at two lines and rearranged, with digests of it and of its way back."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    infilled = fill_in_middle(docs, Infilling("line", seed=7, percent=100, spm_percent=50))
+    return infilled.select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of the generic kinds."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    secrets, generic = F.col("secrets"), [rule.kind for rule in GENERIC_RULES]
+    return scan_secrets(docs).select(
+        "doc_id",
+        *[F.size(of_kinds(secrets, kind)).cast("long").alias(f"n_{kind}") for kind in generic],
+        F.sha2(span_list(of_kinds(secrets, *generic)), 256).alias("base_sha256"),
+        span_list(secrets).alias("spans"),
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source differs from the others of its language, over terms in 10 documents."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return audit_sources(docs, min_documents=10, top_terms=10, smoothing=2)

@@ -15,3 +15,72 @@ FROM scores
 WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
 QUALIFY rank <= 5
 """
+
+INFILLED_DOCUMENTS = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+        sha256('7:' || doc_id) AS digest,
+        list_transform([1, 9, 17, 25], lambda i: ('0x' || substr(digest, i, 8))::BIGINT) AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        coalesce(array_to_string(lines[1:low], ''), '') AS head,
+        coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(lines[high + 1:n], ''), '') AS tail,
+        CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') THEN 'plain'
+            WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    CASE WHEN form <> 'plain' THEN length(head) END AS prefix_chars,
+    CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+        WHEN 'spm' THEN concat('<S>', tail, '<P>', head, '<M>', middle)
+        ELSE body END) AS output_sha256,
+    sha256(body) AS restored_sha256
+FROM cut
+"""
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term,
+        1 + 1000000000 * (count(*)::HUGEINT + 2) // sum(count(*) + 2) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 10
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, q, count(doc)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), parts AS (
+    SELECT one.lang, one.source, 'pair' AS part, other.source AS item,
+        coalesce(sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)), 0) AS value
+    FROM sources one
+    JOIN sources other ON other.lang = one.lang AND other.source <> one.source
+    LEFT JOIN shares a ON a.lang = one.lang AND a.source = one.source
+    LEFT JOIN shares b ON b.lang = one.lang AND b.source = other.source AND b.term = a.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER best_first)::INTEGER AS rank
+FROM parts
+WINDOW best_first AS (PARTITION BY lang, source, part ORDER BY value DESC, item)
+QUALIFY part = 'pair' OR rank <= 10
+"""

@@ -1,3 +1,4 @@
+import hashlib
 import zlib
 from collections import Counter
 
@@ -7,6 +8,7 @@ import pytest
 
 from noteloom.llm import queries, queries_sql
 from tests.llm.support import in_order, tuples
+from tests.llm.test_secret_scan import generic_spans, joined
 
 
 @pytest.fixture(scope="module")
@@ -15,11 +17,24 @@ def documents(sample_dir) -> dict[int, dict]:
     return {row["doc_id"]: row for row in rows}
 
 
-def test_nearest_vectors_equal_their_sql(spark, sample_dir):
+@pytest.mark.parametrize("name", ["nearest_vectors", "infilled_documents", "source_divergences"])
+def test_queries_equal_their_sql(spark, sample_dir, name):
     database = duckdb.connect()
-    database.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
-    expected = in_order(database.sql(queries_sql.NEAREST_VECTORS).fetchall())
-    assert tuples(queries.nearest_vectors(spark, sample_dir), "*") == expected
+    for view in ("documents", "embeddings"):
+        database.read_parquet(f"{sample_dir}/{view}.parquet").create_view(view)
+    expected = in_order(database.sql(getattr(queries_sql, name.upper())).fetchall())
+    assert tuples(getattr(queries, name)(spark, sample_dir), "*") == expected
+
+
+def test_secrets_equal_whole_text_searches(spark, sample_dir, documents):
+    expected = []
+    for doc_id, doc in documents.items():
+        spans = generic_spans(doc["text"])
+        kinds, listed = Counter(kind for kind, *_ in spans), joined(spans)
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((doc_id, kinds["assign"], kinds["access"], kinds["hex"], digest, listed))
+    assert any(row[-1] for row in expected)
+    assert tuples(queries.document_secrets(spark, sample_dir), "*") == in_order(expected)
 
 
 def test_languages_of_held_out_documents(spark, sample_dir, documents):
