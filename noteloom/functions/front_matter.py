@@ -3,7 +3,9 @@
 import datetime
 import json
 import re
+import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import yaml
@@ -24,8 +26,8 @@ _LONGEST_FAST_BLOCK = 4096
 
 # Aliases can make a few lines stand for endless data.
 _MAX_ALIASED_VALUES = 1_000_000
-# Both loaders manage this depth, so the choice between them never shows in a result.
-_MAX_DEPTH = 200
+# A level of nesting takes at least one character, and at most this many nested calls.
+_CALLS_PER_LEVEL = 4
 
 
 def properties(content: Column, strict: bool = False) -> Column:
@@ -33,8 +35,8 @@ def properties(content: Column, strict: bool = False) -> Column:
 
     The JSON is compact, with sorted keys and ISO dates. It is null if the front matter is absent,
     invalid, empty or no mapping. NaN, infinity, sets and binary values are unstorable, and with
-    `strict` so are unquoted dates. So is an `excessive` block: one nested over 200 deep, or whose
-    aliases expand to over a million values.
+    `strict` so are unquoted dates. So is an `excessive` block, whose aliases expand to over a
+    million values or to themselves. Nesting may have any depth.
     """
 
     def convert(blocks: pa.Array) -> pa.Array:
@@ -48,15 +50,28 @@ def properties(content: Column, strict: bool = False) -> Column:
 
 
 class _Excessive(Exception):
-    """Front matter that is nested too deeply, or whose aliases expand to too much."""
+    """Front matter whose aliases expand to too much."""
+
+
+@contextmanager
+def _room_for_nesting(block: str) -> Iterator[None]:
+    """Calls between Python functions take no machine stack, so only their limit has to move."""
+    usual = sys.getrecursionlimit()
+    sys.setrecursionlimit(usual + _CALLS_PER_LEVEL * len(block))
+    try:
+        yield
+    finally:
+        sys.setrecursionlimit(usual)
 
 
 def _convert(block: str, strict: bool) -> tuple[str | None, bool, bool]:
     try:
-        mapping = _load(block)
-        if not mapping or not isinstance(mapping, dict):
-            return None, False, False
-        text = compact_json(_plain(mapping, strict, iter(range(len(block) + _MAX_ALIASED_VALUES))))
+        with _room_for_nesting(block):
+            mapping = _load(block)
+            if not mapping or not isinstance(mapping, dict):
+                return None, False, False
+            budget = iter(range(len(block) + _MAX_ALIASED_VALUES))
+            text = compact_json(_plain(mapping, strict, budget))
         # Escapes can spell surrogates: pairs are joined here, and a lone one is an error.
         return text.encode("utf-16", "surrogatepass").decode("utf-16"), False, False
     except (_Excessive, RecursionError):
@@ -74,17 +89,17 @@ def _load(block: str) -> object:
         return None
 
 
-def _plain(value: object, strict: bool, budget: Iterator[int], depth: int = 0) -> object:
+def _plain(value: object, strict: bool, budget: Iterator[int]) -> object:
     """`value` with text for its keys and dates."""
-    if next(budget, None) is None or depth > _MAX_DEPTH:
+    if next(budget, None) is None:
         raise _Excessive
     if isinstance(value, dict):
         return {
-            _key_text(_plain(key, strict, budget)): _plain(item, strict, budget, depth + 1)
+            _key_text(_plain(key, strict, budget)): _plain(item, strict, budget)
             for key, item in value.items()
         }
     if isinstance(value, (list, tuple)):
-        return [_plain(item, strict, budget, depth + 1) for item in value]
+        return [_plain(item, strict, budget) for item in value]
     if isinstance(value, datetime.date) and not strict:
         return value.isoformat()
     return value
