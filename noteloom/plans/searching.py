@@ -1,6 +1,6 @@
 """Jobs that answer the table of search requests exactly."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noteloom.operators.search import adaptive, evaluation, exact, keywords, retrieval
@@ -30,13 +30,6 @@ def _inputs(workspace: Workspace, dimension: int) -> tuple[Corpus, DataFrame]:
     return corpus, workspace.read(SEARCH_REQUESTS)
 
 
-def _shown_threshold(ladder: Ladder) -> Column:
-    """Reports show the untried last step without the error of the repeated subtraction."""
-    final = F.col("final_threshold")
-    shown = F.when(final == ladder.exhausted, round(ladder.exhausted, 12)).otherwise(final)
-    return shown.alias("final_threshold")
-
-
 def match_notes(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, dimension: int = DIMENSION
 ) -> DataFrame:
@@ -103,7 +96,7 @@ def adaptive_search_sections(
         "distance",
         "similarity",
         "is_result",
-        _shown_threshold(ladder),
+        "final_threshold",
     )
 
 
@@ -133,8 +126,7 @@ def search_trace(
     dimension: int = DIMENSION,
 ) -> DataFrame:
     """Explain each adaptive search: the thresholds tried, the hits at each and the pool's size."""
-    trace = adaptive.trace(*_inputs(Workspace(spark, data_dir), dimension), ladder)
-    return trace.withColumn("final_threshold", _shown_threshold(ladder))
+    return adaptive.trace(*_inputs(Workspace(spark, data_dir), dimension), ladder)
 
 
 def similarity_histogram(

@@ -74,8 +74,7 @@ SEARCH_CANDIDATES = f"SELECT {_HIT} FROM ({_best(_ANYWHERE, 50)})"
 ADAPTIVE_SEARCH = f"SELECT {_HIT}, final_threshold, fallback FROM ({_POOLS}) WHERE is_result"
 
 ADAPTIVE_SEARCH_SECTIONS = f"""
-    SELECT {_SECTION}, round(distance, 6) AS distance, similarity, is_result,
-        if(fallback, 0.2, final_threshold) AS final_threshold
+    SELECT {_SECTION}, round(distance, 6) AS distance, similarity, is_result, final_threshold
     FROM ({_judged(_best(_scored(), 50))})"""
 
 _TEXT_POOLS = _best(
@@ -96,7 +95,7 @@ TEXT_SEARCH = f"""
 SEARCH_TRACE = f"""
     SELECT r.query_id, attempt, threshold, count(*) FILTER (similarity >= threshold)::INT AS hits,
         count(similarity)::INT AS pool_size,
-        coalesce(max(p.final_threshold) FILTER (NOT p.fallback), 0.2) AS final_threshold
+        coalesce(max(p.final_threshold), 0.20000000000000015e0) AS final_threshold
     FROM search_requests r LEFT JOIN ({_POOLS}) p USING (query_id), ({_THRESHOLDS})
     WHERE {usable("query_embedding")}
         AND coalesce(r.min_results, 1) >= 1 AND coalesce(r.max_results, 5) >= 1
