@@ -1,11 +1,11 @@
 """Reads columns of JSON text whose keys and types differ from row to row.
 
 Spark's VARIANT type does the work where it can. It rewrites numbers (1.0 becomes 1) and has no
-containment test, so listing values verbatim and matching documents use small Python helpers.
+containment test, so listing values verbatim and rechecking matches use small Python helpers.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from decimal import Decimal, InvalidOperation
 
 import pyarrow as pa
@@ -68,31 +68,6 @@ def entries(text: Column) -> Column:
     return _map_objects(text, describe, pa.list_(_ENTRY))
 
 
-def facts(text: Column) -> Column:
-    """What a JSON object states, as an array of strings; null for any other text.
-
-    There is a fact for each top-level key (see `key_fact`), and one for each value with the
-    keys that lead to it. An object can contain another only if it has all of its facts. The
-    facts are in document order, so the last one is about a value with nothing inside it.
-    """
-
-    def list_facts(document: dict) -> list[bytes]:
-        stated = [*(f"?{key}" for key in document), *_value_facts(document, "")]
-        return [fact.encode(errors="replace") for fact in dict.fromkeys(stated)]
-
-    return _map_objects(text, list_facts, pa.list_(pa.string()))
-
-
-def key_fact(key: Column) -> Column:
-    """The fact that an object has the top-level `key`."""
-    return F.concat(F.lit("?"), key)
-
-
-def facts_suffice(wanted_facts: Column) -> Column:
-    """Whether having these facts proves containment: no array holds arrays or objects."""
-    return ~F.exists(wanted_facts, lambda fact: fact.endswith("*{") | fact.endswith("*["))
-
-
 def contains(text: Column, wanted: Column) -> Column:
     """Whether one JSON object contains another; false if either is null or no object.
 
@@ -107,6 +82,22 @@ def contains(text: Column, wanted: Column) -> Column:
     return F.arrow_udf(compare, "boolean")(text, wanted)
 
 
+def is_invalid(text: Column) -> Column:
+    """Whether a text isn't JSON by the strict grammar. Spark's own parsers bend it both ways."""
+
+    def fails(source: str) -> bool:
+        try:
+            json.loads(source, parse_int=str, parse_float=str, parse_constant=_refuse_constant)
+        except (ValueError, RecursionError):
+            return True
+        return False
+
+    def check(texts: pa.Array) -> pa.Array:
+        return pa.array(map(fails, texts.fill_null("null").to_pylist()), pa.bool_())
+
+    return F.arrow_udf(check, "boolean")(text)
+
+
 class _Number(str):
     """A JSON number as it was written."""
 
@@ -168,13 +159,13 @@ def _map_objects(text: Column, convert: Callable[[dict], object], result: pa.Dat
 def compact_json(value: object) -> str:
     """JSON without spaces, with sorted keys, and with a decimal point in every float."""
     if isinstance(value, dict):
-        entries = (f"{compact_json(key)}:{compact_json(value[key])}" for key in sorted(value))
+        entries = [f"{compact_json(key)}:{compact_json(value[key])}" for key in sorted(value)]
         return "{" + ",".join(entries) + "}"
     if isinstance(value, float):
         text = json.dumps(value, allow_nan=False)
         return text if "." in text else text.replace("e", ".0e")
     if isinstance(value, list):
-        return "[" + ",".join(map(compact_json, value)) + "]"
+        return "[" + ",".join([compact_json(item) for item in value]) + "]"
     if isinstance(value, _Number):
         return str(value)
     return json.encoder.encode_basestring(value) if isinstance(value, str) else json.dumps(value)
@@ -184,19 +175,6 @@ def _scalar(value: object) -> str:
     return value.canonical() if isinstance(value, _Number) else compact_json(value)
 
 
-def _value_facts(value: object, path: str) -> Iterator[str]:
-    if isinstance(value, dict):
-        yield path + "{"
-        for key, item in value.items():
-            yield from _value_facts(item, path + compact_json(key))
-    elif isinstance(value, list):
-        yield path + "["
-        for item in value:
-            yield from _value_facts(item, path + "*")
-    else:
-        yield f"{path}={_scalar(value)}"
-
-
 def _contains(value: object, wanted: object) -> bool:
     if type(value) is not type(wanted):
         return False

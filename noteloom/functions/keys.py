@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DRAWS = 1 << 40
-
 
 def derived_id(*natural_key: Column | str) -> Column:
     """An id in the layout of a UUID, computed from the parts of a row's natural key."""
@@ -19,11 +17,6 @@ def fingerprint(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def in_sample(key: Column | str, fraction: float) -> Column:
-    """True for about `fraction` of the distinct keys, however the rows are partitioned."""
-    return F.pmod(F.xxhash64(key), F.lit(_DRAWS)) < min(fraction, 1.0) * _DRAWS
-
-
 def is_held_out(key: Column, sixteenths: int) -> Column:
     """True for the keys whose MD5 starts with one of the first `sixteenths` hex digits."""
     return F.substring(F.md5(key), 1, 1).isin(*"0123456789abcdef"[:sixteenths])

@@ -21,8 +21,6 @@ CENTRES = TableSpec(
     "cell_centres", {"cell": "int", "anchor": "array<double>", "centre": "array<double>"}
 )
 
-# The centres are sent to every task, which bounds their number.
-_MAX_CENTRE_BYTES = 64 << 20
 # Numbers on this grid add up without rounding, and so give the same sum in any order.
 _GRID = 2.0**-26
 
@@ -60,19 +58,6 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts]).astype(np.int32)
 
 
-def assign_cell(vector: Column, centres: np.ndarray) -> Column:
-    """The number of the nearest of the unit `centres`; null for a null vector."""
-
-    def assign_batch(vectors: pa.Array) -> pa.Array:
-        present = np.asarray(vectors.is_valid())
-        cells = np.zeros(len(vectors), dtype=np.int32)
-        if present.any():
-            cells[present] = _nearest(to_matrix(vectors.drop_null()), centres)
-        return pa.array(cells, mask=~present)
-
-    return F.arrow_udf(assign_batch, "int")(vector)
-
-
 def _seeds(vectors: DataFrame, count: int, dimension: int) -> np.ndarray:
     """Up to `count` different directions: those of the vectors with the smallest hashes."""
 
@@ -110,41 +95,6 @@ def _recentre(centres: np.ndarray, means: np.ndarray) -> np.ndarray:
     return np.where(means.any(axis=1, keepdims=True), unit_rows(means), centres)
 
 
-def cluster_block(
-    units: np.ndarray, cells: int, min_gain: float = 0.005
-) -> tuple[np.ndarray, np.ndarray]:
-    """Unit centres for the unit vectors that one task holds, and each vector's cell."""
-    centres, fit = units[np.random.default_rng(0).choice(len(units), cells, replace=False)], -1.0
-    while True:
-        homes = _nearest(units, centres)
-        before, fit = fit, np.einsum("ij,ij", units, centres[homes]) / len(units)
-        if fit - before < min_gain:
-            return centres, homes
-        sums = np.column_stack([np.bincount(homes, axis, cells) for axis in units.T])
-        centres = _recentre(centres, sums)
-
-
-def train_centres(
-    vectors: DataFrame, total: int, dimension: int, min_gain: float = 0.02
-) -> np.ndarray:
-    """Unit centres for searching about `total` non-zero vectors. There is at least one.
-
-    Every pass covers all vectors, until one raises their mean cosine to their centre by less than
-    `min_gain`. With as many cells as a cell has vectors, finding a cell costs as much as scanning
-    it. Beyond the number of centres that a task can hold, the cells grow instead.
-    """
-    cells = max(1, min(round(total**0.5), _MAX_CENTRE_BYTES // (8 * dimension)))
-    centres, fit = _seeds(vectors, cells, dimension), 0.0
-    if not len(centres):
-        return np.eye(1, dimension)
-    while True:
-        sizes, means, _ = _pass(vectors, centres)
-        centres, before = _recentre(centres, means), fit
-        fit = np.average(np.linalg.norm(means, axis=1), weights=sizes)
-        if fit - before < min_gain:
-            return centres
-
-
 def fit_cells(
     vectors: DataFrame, cells: int, dimension: int, tolerance: float = 0.03, max_passes: int = 100
 ) -> Cells:

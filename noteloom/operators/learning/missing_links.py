@@ -5,7 +5,8 @@ linked notes of its folder, and the most linked of all. A one-pass regression le
 nominees that are already linked how much each sign counts.
 
 Every note that isn't linked yet is then ranked, nominated or not. Those without a sign are scored
-in blocks by their cosine, folder and popularity, and only each block's best leave the task.
+in blocks by their cosine, folder and popularity, and only each block's best leave the task. In a
+large vault, a note skips the blocks whose upper bound can't reach its last suggestion.
 """
 
 from functools import partial, reduce
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 from noteloom.functions.matrices import to_matrix
 from noteloom.functions.paths import parent_folder
 from noteloom.functions.vectors import SCORE_DECIMALS, dot
-from noteloom.operators.search.batch import QueryBatch
+from noteloom.operators.search.balls import INNER_PRODUCT
+from noteloom.operators.search.descent import PrunedBatch, similar_notes
 from noteloom.operators.search.kernels import Ranking, Scorer
-from noteloom.operators.search.probing import similar_notes
 from noteloom.scaling.scratch import Iteration, materialize
 from noteloom.scaling.skew import lookup, top_ranked
 
@@ -35,10 +36,10 @@ _WEIGHT_DECIMALS = 3
 
 
 class Nominations(NamedTuple):
-    """How many `similar` notes are nominated, at what `recall`, and how many of the most linked."""
+    """How many `similar` notes are nominated, at what `reach`, and how many of the most linked."""
 
     similar: int
-    recall: float
+    reach: float
     leaders: int
 
 
@@ -103,7 +104,11 @@ def _best_without_signs(
     count: int,
     dimension: int,
 ) -> DataFrame:
-    """For each `linking` note, the `count` best of all other notes but its `skipped` ones."""
+    """For each `linking` note, the `count` best of all other notes but its `skipped` ones.
+
+    Cosine and popularity together are one inner product, which a ball bounds. The gain from a
+    shared folder isn't part of that bound, so a pruned search also goes through each folder alone.
+    """
     lists = (
         skipped.union(linking.select("src", "src"))
         .groupBy("src")
@@ -111,14 +116,30 @@ def _best_without_signs(
     )
     queries = linking.join(lists, "src").withColumn("limit", F.lit(count))
     queries = queries.withColumnsRenamed({"src": "query_id", "folder": "own_folder"})
-    rows = facts.withColumn("obscurity", -F.col("backlinks"))
-    ranking = Ranking(partial(_by_features, weights=weights), ties=("obscurity", "dst"))
-    best = QueryBatch(queries, dimension).nearest(rows, count, ranking)
-    return best.selectExpr("query_id AS src", "dst", "log1p(backlinks) AS popularity", "score")
-
-
-def _by_features(queries: pa.Table, rows: pa.Table, weights: dict[str, float]) -> Scorer:
-    stored, popularity = to_matrix(rows["embedding"]), np.log1p(rows["backlinks"])
+    queries = queries.withColumn("vector", F.array_append("vector", 1.0))
+
+    def rows_with(gain: float) -> DataFrame:
+        weighted = F.transform("embedding", lambda value: weights["cosine"] * value)
+        standing = weights["popularity"] * F.log1p("backlinks") + gain
+        extended = {"embedding": F.array_append(weighted, standing)}
+        return facts.withColumns({**extended, "obscurity": -F.col("backlinks")})
+
+    def best(batch: PrunedBatch, rows: DataFrame, gain: float) -> DataFrame:
+        ranking = Ranking(partial(_by_features, folder_gain=gain), ties=("obscurity", "dst"))
+        found = batch.nearest(rows, count, ranking)
+        return found.selectExpr("query_id AS src", "dst", "log1p(backlinks) AS popularity", "score")
+
+    anywhere, gain = PrunedBatch(queries, dimension + 1, INNER_PRODUCT), weights["same_folder"]
+    found = best(anywhere, rows_with(0.0), gain)
+    if gain <= 0 or not anywhere.prunes(facts):
+        return found
+    rooted = queries.withColumn("root", F.md5("own_folder"))
+    neighbours = rows_with(gain).withColumn("root", F.md5("folder"))
+    return found.union(best(PrunedBatch(rooted, dimension + 1, INNER_PRODUCT), neighbours, 0.0))
+
+
+def _by_features(queries: pa.Table, rows: pa.Table, folder_gain: float) -> Scorer:
+    stored = to_matrix(rows["embedding"])
     folders, own_folders = (
         np.asarray(pc.index_in(names, rows["folder"]).fill_null(-1))
         for names in (rows["folder"], queries["own_folder"])
@@ -127,9 +148,8 @@ def _by_features(queries: pa.Table, rows: pa.Table, weights: dict[str, float]) -
     skipped = pa.ListArray.from_arrays(lists.offsets, pc.index_in(lists.values, rows["dst"]))
 
     def score(askers: np.ndarray) -> np.ndarray:
-        scores = weights["cosine"] * (to_matrix(queries["vector"].take(askers)) @ stored.T)
-        scores += weights["same_folder"] * (own_folders[askers, None] == folders)
-        scores += weights["popularity"] * popularity
+        scores = to_matrix(queries["vector"].take(askers)) @ stored.T
+        scores += folder_gain * (own_folders[askers, None] == folders)
         own = skipped.take(askers)
         places = own.flatten()
         lines = own.value_parent_indices().filter(places.is_valid())
@@ -151,7 +171,7 @@ def _nominate(
     lead = 1 / F.col("rank")
     popular = [F.desc("backlinks"), "dst"]
     asking = vectors.join(linking.selectExpr("src AS note_id"), "note_id", "left_semi")
-    similar = similar_notes(asking, vectors, nominations.similar, dimension, nominations.recall)
+    similar = similar_notes(asking, vectors, nominations.similar, dimension, nominations.reach)
     count = nominations.leaders
     folder_leaders = top_ranked(facts, ["folder"], popular, count)
     vault_leaders = [row["dst"] for row in facts.orderBy(*popular).limit(count).collect()]

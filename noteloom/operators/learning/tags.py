@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noteloom.operators.search.probing import similar_notes
+from noteloom.operators.search.descent import REACH, similar_notes
 from noteloom.scaling.skew import lookup, top_ranked
 
 VOTERS = 10
@@ -11,7 +11,9 @@ VOTERS = 10
 _VOTE_SCALE = 1_000_000
 
 
-def suggest_tags(asking: DataFrame, tagged: DataFrame, count: int, dimension: int) -> DataFrame:
+def suggest_tags(
+    asking: DataFrame, tagged: DataFrame, count: int, dimension: int, reach: float = REACH
+) -> DataFrame:
     """`count` different tags with their `rank` for each `note_id` and `embedding` of `asking`.
 
     `tagged` has the same columns and `tags`. The commonest tags fill up where the neighbours
@@ -22,7 +24,7 @@ def suggest_tags(asking: DataFrame, tagged: DataFrame, count: int, dimension: in
     fillers = F.lit([row["tag"] for row in reversed(commonest)]).cast("array<string>")
     weight = ((1 + F.col("cosine")) * _VOTE_SCALE).cast("long")
     votes = (
-        lookup(similar_notes(asking, tagged, VOTERS, dimension), uses, "related_id")
+        lookup(similar_notes(asking, tagged, VOTERS, dimension, reach), uses, "related_id")
         .select("note_id", weight.alias("vote"), "tag")
         .unionByName(asking.select("note_id", F.posexplode(fillers).alias("vote", "tag")))
         .groupBy("note_id", "tag")

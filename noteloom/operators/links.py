@@ -93,14 +93,19 @@ def resolve(links: DataFrame, notes: DataFrame, sources: DataFrame | None = None
 
 def build_edges(sources: DataFrame, notes: DataFrame, run_time: datetime) -> DataFrame:
     """The rows of the relationships table for the links in `sources`, and their `match_start`."""
+    sources = titled(sources)
+    return as_edges(resolve(find_links(sources), notes, sources), run_time).drop("target")
+
+
+def as_edges(resolved: DataFrame, run_time: datetime) -> DataFrame:
+    """Complete resolved links to rows of the relationships table."""
     stamps = {
         "id": derived_id("start_node_id", "match_start"),
         "relationship_type": F.lit(LINK_TYPE),
         "created_at": F.lit(run_time),
         "updated_at": F.lit(run_time),
     }
-    sources = titled(sources)
-    return resolve(find_links(sources), notes, sources).withColumns(stamps).drop("target")
+    return resolved.withColumns(stamps)
 
 
 def moved_edges(edges: DataFrame, notes: DataFrame, titles: DataFrame) -> DataFrame:

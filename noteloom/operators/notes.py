@@ -12,6 +12,9 @@ from noteloom.scaling.sizes import spread
 from noteloom.scaling.skew import lookup
 from noteloom.schemas import NOTES
 
+IDENTITY = ("id", "file_created_at")
+"""What a note keeps when its file is synced again."""
+
 
 def note_files(files: DataFrame) -> DataFrame:
     """The files whose name ends in lower-case '.md'."""
@@ -31,15 +34,25 @@ def with_titles(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("title", F.coalesce(heading, paths.note_name(F.col("file_path"))))
 
 
+def syncable_files(files: DataFrame) -> DataFrame:
+    """The Markdown files, and the folders that a scan could not list, whose path ends in '/'."""
+    path = F.col("file_path")
+    return files.where(paths.is_note(path) | path.endswith("/"))
+
+
 def parse_files(files: DataFrame, strict: bool = False) -> DataFrame:
     """Each Markdown file with its decoded `content`, `title` and `properties`, or a reject reason.
 
     A folder that a scan could not list is rejected like an unreadable file. With `strict`, an
     unquoted date in the front matter rejects the file instead of becoming text.
     """
-    path = F.col("file_path")
-    unlisted_folder = path.endswith("/") & F.col("content").isNull()
-    decoded = decode_files(files.where(paths.is_note(path) | unlisted_folder))
+    is_file = ~F.col("file_path").endswith("/")
+    return parse_contents(syncable_files(files).where(is_file | F.isnull("content")), strict)
+
+
+def parse_contents(files: DataFrame, strict: bool) -> DataFrame:
+    """As `parse_files`, but for every row."""
+    decoded = decode_files(files)
     bad_properties = F.when(F.col("front_matter.excessive"), "excessive_properties").when(
         F.col("front_matter.unstorable"), "bad_properties"
     )
@@ -63,27 +76,53 @@ def as_notes(parsed: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def upsert_notes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge by path, with a `status` of 'inserted', 'updated' or 'kept'. Nothing is deleted.
+def pair_by_path(files: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """Join the `files`, which are marked as `listed`, to the `old` note of their path.
+
+    This needs no shuffle if both sides lie in the same buckets of the path, and the rows then stay
+    in those. Spark forgets the buckets at a Python function, so files are read and parsed later.
+    """
+    old = stored.select("file_path", F.struct(*stored.drop("file_path").columns).alias("old"))
+    return files.withColumn("listed", F.lit(True)).join(old, "file_path", how)
+
+
+def overwritten(paired: DataFrame) -> DataFrame:
+    """Give parsed pairs their `status`, 'inserted' or 'updated', and what a known note keeps."""
+    known = F.col("old").isNotNull()
+    kept = {name: F.when(known, F.col("old")[name]).otherwise(F.col(name)) for name in IDENTITY}
+    return paired.withColumns({**kept, "status": F.when(known, "updated").otherwise("inserted")})
+
+
+def merged(paired: DataFrame) -> DataFrame:
+    """The whole table from a parsed full join, with the notes that no good file has as 'kept'.
 
     A known path keeps its id and creation time. All other values are overwritten, even by nulls
-    or by an older file.
+    or by an older file. A rejected file leaves its note as it is, and comes out as a further row.
     """
-    identities = stored.select("file_path", F.struct("id", "file_created_at").alias("stored"))
-    known = F.col("stored").isNotNull()
-    written = incoming.join(identities, "file_path", "left").withColumns(
-        {
-            "id": F.coalesce("stored.id", "id"),
-            "file_created_at": F.when(known, F.col("stored.file_created_at")).otherwise(
-                F.col("file_created_at")
-            ),
-            "status": F.when(known, "updated").otherwise("inserted"),
-        }
-    )
-    kept = stored.join(incoming.select("file_path"), "file_path", "left_anti")
-    return written.select(*NOTES.columns, "status").unionByName(
-        kept.withColumn("status", F.lit("kept"))
-    )
+    values = [name for name in NOTES.columns if name != "file_path"]
+    stays = F.col("old").isNotNull() & (F.isnull("listed") | F.col(REASON).isNotNull())
+    marks = F.lit("kept").alias("status"), F.lit(None).cast("string").alias(REASON)
+    kept = F.when(stays, F.struct(*(F.col("old")[name].alias(name) for name in values), *marks))
+    written = F.when(F.col("listed"), F.struct(*values, "status", REASON))
+    rows = overwritten(paired).select("file_path", F.inline(F.array(kept, written)))
+    return rows.where(F.col("status").isNotNull())
+
+
+def with_identities(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `incoming` notes as they are `overwritten`. No stored text is read."""
+    paired = pair_by_path(incoming, stored.select("file_path", *IDENTITY), "left")
+    return overwritten(paired).drop("listed", "old")
+
+
+def upsert_notes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """As `merged`, for accepted notes that are cheap to read twice and lie in no buckets."""
+    written = with_identities(incoming, stored).select(*NOTES.columns, "status")
+    return written.unionByName(kept_notes(stored, incoming))
+
+
+def kept_notes(stored: DataFrame, written: DataFrame) -> DataFrame:
+    kept = stored.join(written.select("file_path"), "file_path", "left_anti")
+    return kept.withColumn("status", F.lit("kept"))
 
 
 def changed_note_ids(before: DataFrame, after: DataFrame) -> DataFrame:

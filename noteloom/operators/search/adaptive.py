@@ -15,6 +15,7 @@ from noteloom.functions.text import capitalize, shorten
 from noteloom.functions.vectors import SCORE_DECIMALS
 from noteloom.operators.rejects import accepted
 from noteloom.operators.search.batch import BY_SIMILARITY, QueryBatch
+from noteloom.operators.search.descent import PrunedBatch
 from noteloom.operators.search.exact import POOL_SIZE, Corpus, batch_of, most_similar
 from noteloom.operators.search.kernels import Ranking
 from noteloom.operators.search.requests import check_adaptive
@@ -62,7 +63,7 @@ class Ladder:
 DEFAULT_LADDER = Ladder()
 
 
-def adaptive_batch(requests: DataFrame, dimension: int, *columns: str) -> QueryBatch:
+def adaptive_batch(requests: DataFrame, dimension: int, *columns: str) -> PrunedBatch:
     """The requests that can be answered. `folder_path` applies only if it is among `columns`."""
     bounds = ["min_results", "max_results", F.lit(POOL_SIZE).alias("limit")]
     return batch_of(check_adaptive(requests, dimension), dimension, *bounds, *columns)

@@ -3,6 +3,7 @@
 Tasks score blocks of the two by matrix products and pass on only the rows they pick. A batch of
 queries that is checked to be small is broadcast, and the rows are scanned where they lie. A
 larger batch is cut into blocks and the rows into shards, and each tile of the two is one group.
+If both sides have a `branch`, tiles are formed only within each branch.
 """
 
 import re
@@ -27,13 +28,20 @@ from noteloom.scaling.scratch import Iteration, materialize
 from noteloom.scaling.skew import lookup, top_ranked
 
 BY_SIMILARITY = Ranking()
+NODE_NAME_BYTES = 16
 
 Kernel = Callable[[pa.Table, pa.Table, Ranking], Iterator[Picks]]
 # The columns that scoring consumes. All others are passed on with the picks.
-_QUERY_INPUTS = ("vector", "terms", "folder_path", "cells", "threshold", "skipped")
-_ROW_INPUTS = ("embedding", "text", "note_path", "cell")
+_QUERY_INPUTS = ("vector", "terms", "folder_path", "cells", "branch", "threshold", "skipped")
+_ROW_INPUTS = ("embedding", "text", "note_path", "cell", "branch")
 _BYTES_BESIDE_VECTOR = 128
 _MAX_FOLDER_FILTERS = 32
+_MAX_LISTED_NODES = 10_000
+
+
+def row_bytes(dimension: int) -> int:
+    """About what a row with a vector takes in a task."""
+    return 4 * dimension + _BYTES_BESIDE_VECTOR
 
 
 class Summary(NamedTuple):
@@ -46,31 +54,29 @@ class Summary(NamedTuple):
 class QueryBatch:
     """Queries with a unique `query_id` and a usable `vector`. Other columns reach the results.
 
-    `kernels` describes the optional columns that restrict which rows a query sees.
+    `kernels` describes the optional columns that restrict which rows a query sees; they may take
+    up to `extra_bytes`. A query with a `branch` may come once for each branch.
     """
 
-    def __init__(self, queries: DataFrame, dimension: int, broadcast: bool = True) -> None:
+    def __init__(
+        self, queries: DataFrame, dimension: int, broadcast: bool = True, extra_bytes: int = 0
+    ) -> None:
         self.queries = queries
         self._max_bytes = sizes.QUERY_BATCH_BYTES.get(queries.sparkSession)
-        self._block_rows = max(1, self._max_bytes // (4 * dimension + _BYTES_BESIDE_VECTOR))
+        self._block_rows = max(1, self._max_bytes // row_bytes(dimension))
         self._local = None
         if broadcast:
-            first = queries.limit(self._block_rows + 1).toArrow()
-            if len(first) <= self._block_rows and first.nbytes <= self._max_bytes:
+            most = max(1, self._max_bytes // (row_bytes(dimension) + extra_bytes))
+            first = queries.limit(most + 1).toArrow()
+            if len(first) <= most and first.nbytes <= self._max_bytes:
                 self._local = first
 
-    def nearest(
-        self,
-        rows: DataFrame,
-        most: int,
-        ranking: Ranking = BY_SIMILARITY,
-        kernel: Kernel = kernels.best_rows,
-    ) -> DataFrame:
+    def nearest(self, rows: DataFrame, most: int, ranking: Ranking = BY_SIMILARITY) -> DataFrame:
         """Each query's best rows with their `exact_score`, the rounded `score` and their `rank`.
 
         A query gets as many as its column `limit` says, which must be from 1 to `most`.
         """
-        picked = self._pick(rows, kernel, ranking)
+        picked = self._pick(rows, kernels.best_rows, ranking)
         order = [F.desc("score"), *ranking.ties]
         if ranking.distinct:
             owner = ["query_id", *ranking.per, ranking.ties[0]]
@@ -83,16 +89,22 @@ class QueryBatch:
         """Whether the batch is too large to broadcast. It then reads the rows twice."""
         return self._local is None
 
-    def above(self, rows: DataFrame, summary: Summary) -> DataFrame:
-        """The `summary` of all pairs whose `score` exceeds the query's column `threshold`."""
-        return self._pick(rows, kernels.rows_above, BY_SIMILARITY, summary)
+    def above(
+        self, rows: DataFrame, summary: Summary | None, ranking: Ranking = BY_SIMILARITY
+    ) -> DataFrame:
+        """All pairs whose `score` exceeds the query's column `threshold`, or their `summary`."""
+        return self._pick(rows, kernels.rows_above, ranking, summary)
 
     def in_probed_cells(self, rows: DataFrame) -> DataFrame:
-        """Filter `rows` by their numbered `cell`, so that a scan can skip what no query probes."""
+        """Filter `rows` by `branch` and `cell`, so that a scan skips what no query probes."""
         if self._local is None:
             return rows
-        probed = pc.unique(pc.list_flatten(self._local["cells"])).to_pylist()
-        return rows.where(f"cell IN ({', '.join(f'{cell:d}' for cell in probed) or 'NULL'})")
+        probed = {"branch": self._local["branch"], "cell": pc.list_flatten(self._local["cells"])}
+        for column, nodes in probed.items():
+            if len(nodes := pc.unique(nodes)) <= _MAX_LISTED_NODES:
+                listed = ", ".join(map(repr, nodes.to_pylist()))
+                rows = rows.where(f"{column} IN ({listed or 'NULL'})")
+        return rows
 
     def attach(self, hits: DataFrame, table: DataFrame, key: str) -> DataFrame:
         """Join results of `nearest` to the large table they came from, for its other columns.
@@ -166,7 +178,7 @@ class QueryBatch:
             one = F.pmod(F.xxhash64(*keys), F.col(f"{hashed}s"))
             each = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{repeated}s") - 1))
             placed = side.withColumn(hashed, one).withColumn(repeated, each)
-            return placed.drop("blocks", "shards").groupBy("cell", "block", "shard")
+            return placed.drop("blocks", "shards").groupBy("branch", "block", "shard")
 
         row_keys = [column for column in rows.columns if column not in _ROW_INPUTS]
         queries, rows = self._with_grid(rows)
@@ -174,20 +186,27 @@ class QueryBatch:
         return blocks.cogroup(grouped(rows, row_keys, hashed="shard", repeated="block"))
 
     def _with_grid(self, rows: DataFrame) -> list[DataFrame]:
-        """Queries and rows with their `cell` and its numbers of `blocks` and `shards`.
+        """Queries and rows with their `branch` and its numbers of `blocks` and `shards`.
 
-        Each cell is cut by its own size, so hot cells are split. An exact search has one cell.
+        Each branch is cut by its own size, so hot ones are split. Without branches each cell counts
+        as one, and without cells the whole table does.
         """
         if "cells" not in self.queries.columns:
             sides = [self.queries, rows]
             blocks, shards = (F.lit(1 + side.count() // self._block_rows) for side in sides)
-            one_cell = {"cell": F.lit(0), "blocks": blocks, "shards": shards}
-            return [side.withColumns(one_cell) for side in sides]
-        probes = materialize(self.queries).withColumn("cell", F.explode("cells")).drop("cells")
-        cuts = F.ceil(F.count("*") / self._block_rows)
-        blocks = probes.groupBy("cell").agg(cuts.alias("blocks"))
-        grid = materialize(blocks.join(rows.groupBy("cell").agg(cuts.alias("shards")), "cell"))
-        return [lookup(side, grid, "cell") for side in (probes, rows)]
+            whole = {"branch": F.lit(0), "blocks": blocks, "shards": shards}
+            return [side.withColumns(whole) for side in sides]
+        probes = materialize(self.queries)
+        if "branch" in probes.columns:
+            listed = F.sum(F.size("cells")) * NODE_NAME_BYTES / self._max_bytes
+        else:
+            probes, listed = probes.withColumn("branch", F.explode("cells")).drop("cells"), 0
+            rows = rows.withColumnRenamed("cell", "branch")
+        cuts = F.count("*") / self._block_rows
+        blocks = probes.groupBy("branch").agg(F.ceil(cuts + listed).alias("blocks"))
+        shards = rows.groupBy("branch").agg(F.ceil(cuts).alias("shards"))
+        grid = materialize(blocks.join(shards, "branch"))
+        return [lookup(side, grid, "branch") for side in (probes, rows)]
 
 
 def _regroup(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

@@ -2,7 +2,8 @@
 
 The `similarity` of a section is 1 minus its Euclidean distance to the query, rounded to six
 decimals. It isn't the cosine: unit vectors with a cosine below 0.5 score below zero. Ties go to
-the smaller section id, and unusable vectors take no part on either side.
+the smaller section id, and unusable vectors take no part on either side. A large batch skips the
+parts of the table that the triangle inequality rules out; see `descent`.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from noteloom.functions.paths import NEEDLESS_ESCAPE
 from noteloom.functions.vectors import SCORE_DECIMALS, is_usable
 from noteloom.operators.rejects import accepted
 from noteloom.operators.search.batch import BY_SIMILARITY, QueryBatch, Summary
+from noteloom.operators.search.descent import PrunedBatch
 from noteloom.operators.search.kernels import Ranking
 from noteloom.operators.search.requests import check_vectors
 from noteloom.scaling.scratch import materialize
@@ -46,8 +48,8 @@ def usable_queries(requests: DataFrame, dimension: int, *columns: Column | str)
     return answerable.select("query_id", F.col("query_embedding").alias("vector"), *columns)
 
 
-def batch_of(requests: DataFrame, dimension: int, *columns: Column | str) -> QueryBatch:
-    return QueryBatch(usable_queries(requests, dimension, *columns), dimension)
+def batch_of(requests: DataFrame, dimension: int, *columns: Column | str) -> PrunedBatch:
+    return PrunedBatch(usable_queries(requests, dimension, *columns), dimension)
 
 
 def most_similar(

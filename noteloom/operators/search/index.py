@@ -1,21 +1,22 @@
-"""A stored index for approximate cosine search, which can be kept current without a rebuild."""
+"""A stored index for cosine search, which follows the section table without being built anew.
 
-import math
+It is a `Tree` in two tables. `index_nodes` has the balls. `index_entries` has the vectors, in one
+partition for each branch and sorted by cell, so a search opens only the files that it probes.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noteloom.functions.matrices import to_matrix, to_vectors
 from noteloom.functions.vectors import has_direction
-from noteloom.operators.learning.cells import assign_cell, train_centres
-from noteloom.operators.search.probing import Layout
-from noteloom.operators.selection import in_folders
-from noteloom.scaling.scratch import materialize
-from noteloom.scaling.skew import lookup
-from noteloom.schemas import TableSpec
-from noteloom.sources.tables import Table
+from noteloom.operators.search.balls import COSINE
+from noteloom.operators.search.descent import BY_COSINE, PROBES, REACH, Descent
+from noteloom.operators.search.tree import NODE_COLUMNS, Tree, level_of, parent_of
+from noteloom.scaling.scratch import Iteration, materialize
+from noteloom.scaling.skew import among, lookup
+from noteloom.schemas import NOTES, SECTIONS, TableSpec
+from noteloom.sources.bookmarks import Bookmark
+from noteloom.sources.layouts import Partitioned
+from noteloom.sources.workspace import Workspace
 
 ENTRIES = TableSpec(
     "index_entries",
@@ -24,158 +25,134 @@ ENTRIES = TableSpec(
         "note_id": "string",
         "note_path": "string",
         "embedding": "array<float>",
-        "cell": "int",
         "origin": "bigint",
+        "cell": "string",
     },
     key=("item_id",),
+    layout=Partitioned("cell", {"branch": lambda _: parent_of(F.col("cell"))}),
 )
-CELLS = TableSpec(
-    "index_cells",
-    {
-        "cell": "int",
-        "centre": "array<double>",
-        "size": "bigint",
-        "probes": "int",
-        "version": "string",
-    },
-)
+NODES = TableSpec("index_nodes", NODE_COLUMNS, key=("node",))
+
+# A branch is clustered anew once it holds this many times the vectors that it was fitted on.
+_OUTGROWN = 4
 
 
 class SectionIndex:
-    """An index in the folder `root`. An entry without a cell is known, but is never found."""
-
-    def __init__(self, spark: SparkSession, root: str, dimension: int) -> None:
-        self.dimension = dimension
-        self.entries = Table(spark, root, ENTRIES)
-        self.cells = Table(spark, root, CELLS)
-
-    def exists(self) -> bool:
-        return self.cells.exists() and not self.cells.read().isEmpty()
-
-    def reflects(self, version: str) -> bool:
-        """Whether the index was last built from, or has followed, that version of the tables."""
-        return self._load()[1] == version
-
-    def build(self, sections: DataFrame, notes: DataFrame, version: str = "") -> None:
-        """Index all sections, with the paths of their notes, so one index serves every folder."""
-        if self.cells.exists():
-            # A rebuild that stops midway must not leave new entries with the old centres.
-            self.cells.clear(confirm=True)
-        indexable = sections.where(has_direction(F.col("embedding"), self.dimension))
-        centres = train_centres(indexable, sections.count(), self.dimension)
-        placed = self._placed(_items(sections, notes), centres)
-        # Sorted files let Parquet skip the cells that a search doesn't probe.
-        self.entries.replace(placed.hint("rebalance", "cell").sortWithinPartitions("cell"))
-        self._store(Layout.measure(self._searchable(), centres), version)
-
-    def follow(self, sections: DataFrame, notes: DataFrame, version: str = "") -> None:
-        """Add, replace and remove entries so that they match the tables as they are now.
-
-        Entries remember a hash of the row they were made from, so only hashes are compared and
-        only differences are written. The centres stay; the probes needed are measured again.
+    """The index of a workspace's sections. Entries have their note's path, for folder searches."""
+
+    def __init__(self, workspace: Workspace, dimension: int) -> None:
+        self._workspace, self._dimension = workspace, dimension
+        self._entries, self._nodes = workspace.table(ENTRIES), workspace.table(NODES)
+        self._bookmark, self._depth = Bookmark(workspace, "index"), 0
+
+    def refresh(self, rebuild: bool = False) -> "SectionIndex":
+        """Build the index if there is none, or else catch up with the tables."""
+        now = {spec.name: self._workspace.version(spec) for spec in (SECTIONS, NOTES)}
+        then = self._bookmark.get()
+        if rebuild or then.get("dimension") != self._dimension:
+            self._build(replaces=bool(then))
+        else:
+            self._depth = then["depth"]
+            if now.items() <= then.items():
+                return self
+            self._follow(then)
+        self._bookmark.set(**now, depth=self._depth, dimension=self._dimension)
+        return self
+
+    def search(
+        self, queries: DataFrame, count: int, reach: float = REACH, probes: int = PROBES
+    ) -> DataFrame:
+        """`count` near sections for each `query_id` and `vector`, inside any `folder_path`.
+
+        A greater `reach` costs more and misses less, and an infinite one is exact.
         """
-        centres, key = self._load()[0].centres, ["item_id", "origin"]
-        differing = materialize(
-            _items(sections, notes)
-            .select(key)
-            .union(self.entries.read().select(key))
+        queries = queries.where(has_direction(F.col("vector"), self._dimension))
+        entries = self._entries.read_laid_out().drop("note_id", "origin")
+        if "folder_path" in queries.columns:
+            entries = entries.where(F.col("note_path").isNotNull())
+        descent = Descent(self._tree(), entries, queries.withColumn("limit", F.lit(count)))
+        found = descent.nearest(count, BY_COSINE, reach, probes)
+        return found.selectExpr("query_id", "rank", "item_id AS section_id", "score AS cosine")
+
+    def _tree(self) -> Tree:
+        return Tree(self._nodes.read(), self._depth, COSINE, self._dimension)
+
+    def _build(self, replaces: bool) -> None:
+        if replaces:
+            # A rebuild that stops midway must not leave new entries with the old nodes.
+            self._bookmark.set()
+        items = self._with_paths(self._items(self._workspace.read(SECTIONS)))
+
+        def store(placed: DataFrame) -> DataFrame:
+            return self._entries.draft(placed, dealt=1).publish()
+
+        tree = Tree.grow(items, COSINE, self._dimension, store)[0]
+        self._nodes.replace(tree.nodes.sortWithinPartitions("parent"))
+        self._depth = tree.depth
+
+    def _follow(self, then: dict) -> None:
+        """The nodes are widened before the entries arrive, so their bounds hold at any moment."""
+        step, vector = Iteration(), F.col("embedding")
+        changes = step.advance(self._changes(then), rows=F.count("*"), arrivals=F.count(vector))
+        if step.measures["arrivals"]:
+            placed, widened = self._tree().place(changes.where(vector.isNotNull()))
+            self._nodes.upsert(widened)
+            self._entries.exchange(changes, placed)
+            self._regrow()
+        elif step.measures["rows"]:
+            self._entries.exchange(changes, self._entries.read().limit(0))
+
+    def _changes(self, then: dict) -> DataFrame:
+        """The items that differ from their entries. Those to be removed have no vector.
+
+        Only the sections written since are read. If the table was rewritten whole, all of its rows
+        are compared, but as hashes. Either way the entries' own vectors aren't read for that.
+        """
+        entries, key = self._entries.read(), ["item_id", "origin"]
+        written = self._workspace.changes_since(SECTIONS, then[SECTIONS.name])
+        items = self._items(written[1] if written else self._workspace.read(SECTIONS))
+        known = entries.join(written[0].toDF("item_id"), "item_id") if written else entries
+        edited = materialize(
+            items.select(key)
+            .union(known.select(key))
             .groupBy("item_id")
             .agg(F.expr("count(*) = 2 AND min(origin) = max(origin) AS same"))
             .where("NOT same")
             .select("item_id")
         )
-        changed = sections.join(differing.toDF("id"), "id", "left_semi")
-        placed = self._placed(_items(changed, notes), centres)
-        self.entries.exchange(differing, placed.sortWithinPartitions("cell"))
-        self._store(Layout.measure(self._searchable(), centres), version)
-
-    def update(self, vectors: DataFrame, removed_note_ids: DataFrame) -> None:
-        """Give sections new `vectors` (`id`, `embedding`) and drop the sections of some notes.
-
-        Only the changed entries are written. The centres stay as they are.
-        """
-        layout, version = self._load()
-        removed = removed_note_ids.toDF("note_id").withColumn("removed", F.lit(True))
-        known = self.entries.read().drop("embedding", "cell")
-        vector = F.col("embedding")
-        stays = F.col("removed").isNull() & F.col("note_id").isNotNull()
-        changed = (
-            lookup(known, removed, "note_id", "left")
-            .join(vectors.withColumnRenamed("id", "item_id"), "item_id", "left")
-            .where(F.col("removed") | (stays & vector.isNotNull()))
-            # A dropped entry forgets its note, so that no later edit can bring it back.
-            .select(
-                "item_id",
-                "origin",
-                *[F.when(stays, F.col(name)).alias(name) for name in ("note_id", "note_path")],
-                F.when(stays & has_direction(vector, self.dimension), vector).alias("embedding"),
-            )
-        )
-        placed = changed.withColumn("cell", assign_cell(vector, layout.centres))
-        self.entries.upsert(placed.sortWithinPartitions("cell"))
-        self._store(Layout.measure(self._searchable(), layout.centres), version)
-
-    def search(self, queries: DataFrame, count: int, probes: int | None = None) -> DataFrame:
-        """`count` near sections for each `query_id` and `vector`, inside any `folder_path`.
-
-        More `probes` cost more and miss less; with as many as there are cells the result is exact.
-        """
-        layout, entries = self._load()[0], self._searchable()
-        if probes is None:
-            # Questions lie further from the stored vectors than these do from one another.
-            probes = max(layout.probes, math.ceil(math.sqrt(len(layout.sizes))))
-        elif probes < 1:
-            raise ValueError(f"a search must probe at least one cell, not {probes}")
-        queries = queries.where(has_direction(F.col("vector"), self.dimension))
-        if "folder_path" in queries.columns:
-            entries = entries.where(F.col("note_path").isNotNull())
-            queries = queries.fillna({"folder_path": ""})
-            queries = lookup(queries, _folder_sizes(entries, queries), "folder_path")
-        found = layout.search(entries, queries, count, probes)
-        return found.withColumnRenamed("item_id", "section_id")
-
-    def _searchable(self) -> DataFrame:
-        return self.entries.read().where(F.col("cell").isNotNull()).drop("note_id")
-
-    def _placed(self, items: DataFrame, centres: np.ndarray) -> DataFrame:
-        vector = F.when(has_direction(F.col("embedding"), self.dimension), F.col("embedding"))
-        return items.withColumn("cell", assign_cell(vector, centres))
-
-    def _store(self, layout: Layout, version: str) -> None:
-        rows = {
-            "cell": np.arange(len(layout.sizes)),
-            "centre": to_vectors(layout.centres),
-            "size": layout.sizes,
-            "probes": np.full(len(layout.sizes), layout.probes),
-            "version": pa.repeat(version, len(layout.sizes)),
-        }
-        self.cells.replace(self.cells.spark.createDataFrame(pa.table(rows)).coalesce(1))
-
-    def _load(self) -> tuple[Layout, str]:
-        rows = self.cells.read().toArrow().sort_by("cell")
-        if not len(rows):
-            raise FileNotFoundError(f"no index has been built at {self.cells.path}")
-        probes, version = rows["probes"][0].as_py(), rows["version"][0].as_py()
-        return Layout(to_matrix(rows["centre"]), rows["size"].to_numpy(), probes), version
-
-
-def _items(sections: DataFrame, notes: DataFrame) -> DataFrame:
-    """Each section with its note's path, and a hash of all that as its `origin`."""
-    items = sections.selectExpr(
-        "id AS item_id", "note_id", "embedding", "xxhash64(embedding) AS origin"
-    )
-    paths = notes.selectExpr("id AS note_id", "file_path AS note_path")
-    origin = F.xxhash64("origin", "note_id", "note_path")
-    return lookup(items, paths, "note_id", "left").withColumn("origin", origin)
-
-
-def _folder_sizes(entries: DataFrame, queries: DataFrame) -> DataFrame:
-    """Per folder that is asked for, a map from cells to the number of its entries in them."""
-    folders = queries.select("folder_path").distinct()
-    return (
-        in_folders(entries.select("note_path", "cell"), folders, "note_path")
-        .groupBy("folder_path", "cell")
-        .count()
-        .groupBy("folder_path")
-        .agg(F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("eligible"))
-    )
+        changed = edited.join(items.join(edited, "item_id", "left_semi"), "item_id", "left")
+        if then[NOTES.name] != self._workspace.version(NOTES):
+            filed = entries.selectExpr("item_id", "note_id", "note_path AS former")
+            misfiled = self._with_paths(filed).where("NOT note_path <=> former").select("item_id")
+            moved = materialize(misfiled.join(edited, "item_id", "left_anti"))
+            if not moved.isEmpty():
+                refiled = entries.join(moved, "item_id", "left_semi")
+                changed = changed.unionByName(refiled.select(changed.columns))
+        return self._with_paths(changed)
+
+    def _regrow(self) -> None:
+        """Cluster anew the branches that have outgrown their cells, and only those."""
+        entries, nodes = self._entries.read_laid_out(), self._nodes.read()
+        fitted = nodes.where("is_cell").groupBy(F.col("parent").alias("branch")).sum("size")
+        counted = entries.groupBy("branch").count().join(fitted, "branch", "left")
+        outgrown = counted.where(F.col("count") > _OUTGROWN * F.zeroifnull("sum(size)"))
+        if outgrown.isEmpty():
+            return
+        branches = materialize(outgrown.select("branch"))
+        rows = among(entries, "branch", branches).withColumnRenamed("branch", "root")
+        tree, placed = Tree.grow(rows, COSINE, self._dimension)
+        self._bookmark.set()
+        written = self._nodes.exchange(among(nodes, "parent", branches), tree.nodes)
+        self._entries.upsert(placed)
+        self._depth = max(self._depth, written.agg(F.max(level_of(F.col("node")))).first()[0])
+
+    def _items(self, sections: DataFrame) -> DataFrame:
+        """The sections that can be found, with a hash of what the index keeps as their `origin`."""
+        usable = sections.where(has_direction(F.col("embedding"), self._dimension))
+        origin = "xxhash64(embedding, note_id) AS origin"
+        return usable.selectExpr("id AS item_id", "note_id", "embedding", origin)
+
+    def _with_paths(self, items: DataFrame) -> DataFrame:
+        notes = self._workspace.read(NOTES, missing_ok=True)
+        paths = notes.selectExpr("id AS note_id", "file_path AS note_path")
+        return lookup(items, paths, "note_id", "left")

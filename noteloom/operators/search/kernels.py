@@ -136,7 +136,7 @@ def _groups(
     askers = repeat(np.arange(len(queries)))
     if by_cell:
         askers = _probers(queries["cells"].combine_chunks(), rows["cell"].take(order[starts]))
-    return zip(askers, np.split(order, starts[1:]))
+    return (group for group in zip(askers, np.split(order, starts[1:])) if len(group[0]))
 
 
 def _probers(probes: pa.ListArray, cells: pa.ChunkedArray) -> list[np.ndarray]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noteloom.functions.embedders import embed
-from noteloom.operators import selection
+from noteloom.operators import properties, selection
 from noteloom.operators.search import adaptive, exact
 from noteloom.operators.search.batch import QueryBatch, Summary
 from noteloom.operators.search.exact import Corpus
@@ -44,7 +44,7 @@ def answer_from_notes(
         embed(F.col("raw_content"), recipe.embedder, known_only=True).alias("embedding"),
     )
     batch = adaptive.adaptive_batch(questions, recipe.embedder.dimension, "folder_path")
-    passages = (materialize(passages) if batch.is_tiled else passages).dropna(subset="embedding")
+    passages = (materialize(passages) if batch.rereads else passages).dropna(subset="embedding")
     judged = adaptive.judged_pool(batch, passages, ladder, _BY_PLACE)
     return judged.where("is_result").withColumnRenamed("file_path", "note_path")
 
@@ -61,7 +61,7 @@ def best_per_filter(
     corpus: Corpus, requests: DataFrame, filters: DataFrame, count: int
 ) -> DataFrame:
     """For each request and property filter, the best sections of the notes that it selects."""
-    members = materialize(selection.by_property(corpus.notes, filters).drop("file_path"))
+    members = materialize(properties.by_property(corpus.notes, filters).drop("file_path"))
     rows = lookup(corpus.all_vectors(), members, "note_id", like=corpus.sections)
     batch = exact.batch_of(requests, corpus.dimension, F.lit(count).alias("limit"))
     return exact.most_similar(batch, rows, count, Ranking(per=("filter_id",)))

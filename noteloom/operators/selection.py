@@ -1,26 +1,28 @@
 """Selects notes, sections and links for whole tables of filters or requests.
 
 No filter is tried against every note. Each is given an anchor, a fact that any matching note
-must have. Notes are joined to the filters by their facts, and only those pairs are checked. The
-exception is a filter that names no fact, such as a folder that starts with a wildcard: any note may
-match it. Those are joined apart, so that the facts of a few others can still narrow the scan.
+must have. Notes are joined to the filters by their facts, and only those pairs are checked. A
+folder that starts with a wildcard is anchored by its rarest trigram. Any note may match a filter
+that names no fact. Those are joined apart, so that the facts of others can still narrow the scan.
 """
 
-from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from noteloom.functions import json_values, paths
+from noteloom.functions import paths
 from noteloom.functions.text import trim
 from noteloom.operators.links import title_owners
-from noteloom.scaling.sizes import spread
-from noteloom.scaling.skew import HotKeys, among, lookup
+from noteloom.scaling.scratch import materialize
+from noteloom.scaling.skew import among, lookup
+from noteloom.schemas import SECTION_KINDS, section_kind
 
-_PREFIX_LENGTHS = (0, 1, 2, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128)
+_PREFIX_LENGTHS = (1, 2, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128)
 _MAX_SCAN_FILTERS = 64
+# In a LIKE pattern: a stretch without wildcards, and a character that a backslash makes literal.
+_LITERAL_RUN, _ESCAPED = r"(?s)(?:\\.|[^%_\\])++", r"(?s)\\(.)"
 
 
 def filters_of_kind(saved_filters: DataFrame, kind: str) -> DataFrame:
@@ -36,131 +38,142 @@ def requested_note_ids(note_requests: DataFrame, kind: str) -> DataFrame:
     return requests_of_kind(note_requests, kind).select("note_id").dropna().distinct()
 
 
-def _prefix_lengths_within(text: Column) -> Column:
-    return F.filter(F.lit(list(_PREFIX_LENGTHS)), lambda length: length <= F.length(text))
+def _fact(kind: str, value: Column | str) -> Column:
+    return F.concat(F.lit(f"{kind}:"), value)
 
 
-def _meet_anchors(
-    rows: DataFrame, facts: Column, filters: DataFrame, implied: Callable[[str], Column]
-) -> DataFrame:
-    """Join `rows` to the `filters` whose `anchor` is one of their `facts`, or is empty.
+def prefix_facts(path: Column) -> Column:
+    """A path's starts at some fixed lengths. The first is the empty fact, which all paths have."""
+    lengths = F.filter(F.lit(list(_PREFIX_LENGTHS)), lambda length: length <= F.length(path))
+    starts = F.transform(lengths, lambda length: _fact("start", F.left(path, length)))
+    return F.array_prepend(starts, "")
 
-    `implied` gives a plain condition that all rows with a fact meet, for the scan to apply.
-    """
-    anchors = [row[0] for row in filters.select("anchor").distinct().take(_MAX_SCAN_FILTERS + 1)]
-    few = len(anchors) <= _MAX_SCAN_FILTERS
-    possible = reduce(or_, map(implied, filter(None, sorted(anchors))), F.lit(not few))
-    offered = rows.where(possible).withColumn("anchor", F.explode(F.array_remove(facts, "")))
-    if "" in anchors or not few:
-        offered = offered.union(rows.withColumn("anchor", F.lit("")))
-    return lookup(offered, filters, "anchor")
 
+def trigram_facts(text: Column) -> Column:
+    """Every three characters that follow each other in a text, once."""
+    places = F.filter(F.sequence(F.lit(0), F.length(text)), lambda end: end >= 3)
+    grams = F.transform(places, lambda end: _fact("gram", F.substr(text, end - 2, F.lit(3))))
+    return F.array_distinct(grams)
 
-def in_folders(rows: DataFrame, folders: DataFrame, path: str = "file_path") -> DataFrame:
-    """Join each row to the `folders` whose `folder_path` its path starts with.
 
-    The test is SQL's LIKE with a trailing '%': % and _ are wildcards, a backslash makes the next
-    character literal, no separator is added, and a null folder matches every path.
-    """
-    folder, path = F.coalesce("folder_path", F.lit("")), F.col(path)
-    literal = F.regexp_extract(folder, paths.FOLDER_LITERAL, 0)
-    anchored = folders.withColumns(
-        {
-            "anchor": F.left(literal, F.array_max(_prefix_lengths_within(literal))),
-            "literal": literal,
-            "pattern": F.when(literal != folder, paths.folder_pattern(folder)),
-        }
-    )
-    prefixes = F.transform(_prefix_lengths_within(path), lambda length: F.left(path, length))
-    # A pattern is compiled anew for each row, so plain prefixes are spared that.
-    fits_pattern = F.col("pattern").isNull() | F.like(path, F.col("pattern"))
-    matches = F.when(path.startswith(F.col("literal")), fits_pattern)
-    return (
-        _meet_anchors(rows, prefixes, anchored, path.startswith)
-        .where(matches)
-        .drop("anchor", "literal", "pattern")
+def path_facts(path: Column) -> Column:
+    """A path as a whole, its depth and each of its directories."""
+    return F.array_union(
+        F.array(_fact("path", path), _fact("depth", paths.depth(path).cast("string"))),
+        F.transform(paths.directories(path), lambda name: _fact("directory", name)),
     )
 
 
-def by_path(notes: DataFrame, filters: DataFrame) -> DataFrame:
-    """Join each note, with its `depth`, to the filters whose non-null criteria it meets.
+def _folder() -> Column:
+    return F.coalesce("folder_path", F.lit(""))
 
-    These are `exact_path`, `path_depth` and `dir_name`, which may be tied to a `dir_level`.
-    """
 
-    def fact(kind: str, value: Column | str) -> Column:
-        return F.concat(F.lit(f"{kind}:"), value)
+def _folder_literal() -> Column:
+    return F.regexp_extract(_folder(), paths.FOLDER_LITERAL, 0)
 
-    anchor = F.coalesce(
-        fact("path", "exact_path"),
-        fact("directory", "dir_name"),
-        fact("depth", F.col("path_depth").cast("string")),
-        F.lit(""),
-    )
-    facts = F.array_union(
-        F.array(fact("path", "file_path"), fact("depth", F.col("depth").cast("string"))),
-        F.transform("directories", lambda name: fact("directory", name)),
-    )
-    path = F.col("file_path")
-    described = notes.withColumn("directories", paths.directories(path))
-    described = described.withColumn("depth", F.size("directories"))
 
-    def implied(anchor: str) -> Column:
-        kind, _, value = anchor.partition(":")
-        return {"path": path == value, "directory": path.contains(value)}.get(kind, F.lit(True))
+def _folder_trigrams() -> Column:
+    runs = F.regexp_extract_all(F.concat(_folder(), F.lit("%")), F.lit(_LITERAL_RUN), 0)
+    grams = F.transform(runs, lambda run: trigram_facts(F.regexp_replace(run, _ESCAPED, "$1")))
+    return F.array_distinct(F.flatten(grams))
+
+
+def folder_anchors() -> Column:
+    """The facts that a `folder_path` demands: its start and, if it has wildcards, its trigrams."""
+    start = F.slice(prefix_facts(_folder_literal()), -1, 1)
+    has_wildcards = _folder_literal() != _folder()
+    return F.when(has_wildcards, F.concat(start, _folder_trigrams())).otherwise(start)
+
+
+def path_anchors() -> Column:
+    """The facts that a path filter demands, those that are usually the rarest first."""
+    depth = F.col("path_depth").cast("string")
+    demanded = _fact("path", "exact_path"), _fact("directory", "dir_name"), _fact("depth", depth)
+    return F.array_compact(F.array(*demanded, F.lit("")))
+
+
+def rarest_anchors(options: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """For each `key`, the `anchor` among its `options` with the least total `count`."""
+    totals = counts.groupBy("anchor").agg(F.sum("count").alias("count"))
+    rarest = F.min(F.struct(F.zeroifnull("count"), "anchor"))["anchor"].alias("anchor")
+    return lookup(options, totals, "anchor", "left").groupBy(key).agg(rarest)
+
+
+def with_patterns(folders: DataFrame) -> DataFrame:
+    """Add what `fits_folder` needs: a folder's `literal` start, and any further `pattern`."""
+    pattern = F.when(_folder_literal() != _folder(), paths.folder_pattern(_folder()))
+    return folders.withColumns({"literal": _folder_literal(), "pattern": pattern})
+
+
+def fits_folder(path: Column) -> Column:
+    """A pattern is compiled anew for each row, so plain prefixes are spared that."""
+    fits_pattern = F.col("pattern").isNull() | F.like(path, F.col("pattern"))
+    return F.when(path.startswith(F.col("literal")), fits_pattern)
+
 
-    name, level = F.col("dir_name"), F.col("dir_level")
+def fits_path(path: Column) -> Column:
+    """Whether a path meets the non-null ones of `exact_path`, `path_depth` and `dir_name`."""
+    name, level, directories = F.col("dir_name"), F.col("dir_level"), paths.directories(path)
     has_directory = (
         F.when(name.isNull(), True)
-        .when(level.isNull(), F.array_contains("directories", name))
-        .when(level >= 1, F.get("directories", level - 1) == name)
-    )
-    has_depth = F.col("path_depth").isNull() | (F.col("path_depth") == F.col("depth"))
-    return (
-        _meet_anchors(described, facts, filters.withColumn("anchor", anchor), implied)
-        .where(has_directory & has_depth)
-        .drop("anchor", "directories")
+        .when(level.isNull(), F.array_contains(directories, name))
+        .when(level >= 1, F.get(directories, level - 1) == name)
     )
+    has_depth = F.col("path_depth").isNull() | (F.col("path_depth") == paths.depth(path))
+    return has_directory & has_depth & (F.coalesce("exact_path", path) == path)
+
+
+def _implied(path: Column, anchor: str) -> Column:
+    """A plain condition that all paths with a fact meet, for a scan to apply."""
+    kind, _, value = anchor.partition(":")
+    conditions = {"start": path.startswith(value), "path": path == value, "depth": F.lit(True)}
+    return conditions.get(kind, path.contains(value))
 
 
-def by_property(notes: DataFrame, filters: DataFrame) -> DataFrame:
-    """`filter_id`, `note_id` and `file_path` wherever a note's properties satisfy a filter.
+def _meet_anchors(rows: DataFrame, path: Column, facts: Column, filters: DataFrame) -> DataFrame:
+    """Join `rows` to the `filters` whose `anchor` is one of their path's `facts`, or is empty."""
+    anchors = [row[0] for row in filters.select("anchor").distinct().take(_MAX_SCAN_FILTERS + 1)]
+    few = len(anchors) <= _MAX_SCAN_FILTERS
+    implied = [_implied(path, anchor) for anchor in sorted(anchors) if anchor]
+    possible = rows.where(reduce(or_, implied, F.lit(not few)))
+    offered = possible.withColumn("anchor", F.explode(F.array_remove(facts, "")))
+    if "" in anchors or not few:
+        offered = offered.union(rows.withColumn("anchor", F.lit("")))
+    return lookup(offered, filters, "anchor").drop("anchor")
 
-    They must have its `property_key` at the top level and contain its `property_json` object,
-    where these aren't null. A filter whose JSON is no object matches nothing.
+
+def folder_candidates(rows: DataFrame, folders: DataFrame, path: Column) -> DataFrame:
+    """The pairs that `in_folders` has to check."""
+    anchored, facts = folders.withColumn("anchor", folder_anchors()[0]), prefix_facts(path)
+    open_ended = folders.where(_folder_literal() == "").select("folder_path").distinct()
+    options = open_ended.withColumn("anchor", F.explode(_folder_trigrams()))
+    if not options.isEmpty():
+        grams = rows.select(F.explode(trigram_facts(path)).alias("anchor"))
+        rarest = rarest_anchors(options, grams.groupBy("anchor").count(), "folder_path")
+        rarest = materialize(rarest.withColumnRenamed("anchor", "rarest"))
+        anchored = lookup(anchored, rarest, "folder_path", "left")
+        anchored = anchored.withColumn("anchor", F.coalesce("rarest", "anchor")).drop("rarest")
+        facts = F.concat(facts, trigram_facts(path))
+    return _meet_anchors(rows, path, facts, with_patterns(anchored))
+
+
+def in_folders(rows: DataFrame, folders: DataFrame, path: str = "file_path") -> DataFrame:
+    """Join each row to the `folders` whose `folder_path` its path starts with.
+
+    The test is SQL's LIKE with a trailing '%': % and _ are wildcards, a backslash makes the next
+    character literal, no separator is added, and a null folder matches every path.
     """
-    no_facts = F.array().cast("array<string>")
-    key_facts = F.array_compact(F.array(json_values.key_fact(F.col("property_key"))))
-    wanted = (
-        filters.select("filter_id", "property_key", "property_json")
-        .withColumn("needed", json_values.facts(F.col("property_json")))
-        .where(F.col("property_json").isNull() | F.col("needed").isNotNull())
-        .withColumn("needed", F.concat(key_facts, F.coalesce("needed", no_facts)))
-        .withColumn("anchor", F.coalesce(F.try_element_at("needed", F.lit(-1)), F.lit("")))
-        .withColumn("nested", ~json_values.facts_suffice(F.col("needed")))
-    )
+    candidates = folder_candidates(rows, folders, F.col(path))
+    return candidates.where(fits_folder(F.col(path))).drop("literal", "pattern")
 
-    def stated(some_notes: DataFrame) -> DataFrame:
-        return some_notes.withColumn("facts", json_values.facts(F.col("properties"))).withColumn(
-            "anchor", F.explode(F.concat("facts", F.array(F.lit(""))))
-        )
 
-    described = spread(
-        notes.where(F.col("properties").isNotNull()).selectExpr(
-            "id AS note_id", "file_path", "properties"
-        )
-    )
-    nested = F.col("nested")
-    contained = json_values.contains(
-        F.when(nested, F.col("properties")), F.when(nested, F.col("property_json"))
-    )
-    return (
-        HotKeys.find(described, "anchor", stated)
-        .join(stated(described), wanted)
-        .where(F.size(F.array_except("needed", "facts")) == 0)
-        .where(~nested | contained)
-        .select("filter_id", "note_id", "file_path")
-    )
+def by_path(notes: DataFrame, filters: DataFrame) -> DataFrame:
+    """Join each note to the filters whose non-null criteria it meets.
+
+    These are `exact_path`, `path_depth` and `dir_name`, which may be tied to a `dir_level`.
+    """
+    path, anchored = F.col("file_path"), filters.withColumn("anchor", path_anchors()[0])
+    return _meet_anchors(notes, path, path_facts(path), anchored).where(fits_path(path))
 
 
 def by_title(notes: DataFrame, requests: DataFrame) -> DataFrame:
@@ -173,6 +186,13 @@ def by_title(notes: DataFrame, requests: DataFrame) -> DataFrame:
     return lookup(keyed, owners, "title_key", "left").drop("title_key")
 
 
+def section_partitions(requests: DataFrame) -> DataFrame:
+    """The `note_id` of each request, with each `kind` in which its `section_type` can lie."""
+    wanted, all_kinds = F.col("section_type"), F.lit(list(SECTION_KINDS))
+    kinds = F.when(wanted.isNull(), all_kinds).otherwise(F.array(section_kind(wanted)))
+    return requests.select("note_id", F.explode(kinds).alias("kind"))
+
+
 def requested_sections(sections: DataFrame, requests: DataFrame) -> DataFrame:
     """Each section that a request asks for by `note_id` and an optional `section_type`, once."""
     asked = requests.select("note_id", "section_type").distinct()

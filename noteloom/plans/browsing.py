@@ -1,42 +1,63 @@
-"""Jobs that select, show and summarise the stored notes."""
+"""Jobs that select, show and summarise the stored notes.
+
+With a `store_dir`, saved filters are answered from the index there, which is built on first use and
+follows the notes. Without one, the notes are scanned.
+"""
 
 import random
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noteloom.operators import reports, selection
+from noteloom.functions import paths
+from noteloom.operators import properties, reports, selection
+from noteloom.operators.filter_index import FilterIndex
 from noteloom.scaling.skew import lookup
 from noteloom.schemas import DIMENSION, NOTE_REQUESTS, NOTES, RELATIONSHIPS, SAVED_FILTERS, SECTIONS
-from noteloom.sources.workspace import read_table, read_tables
+from noteloom.sources.workspace import Workspace, read_table, read_tables
 
 PERCENTILES = (1, 25, 50, 75, 90, 99)
 
 
-def _filters(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return selection.filters_of_kind(read_table(spark, data_dir, SAVED_FILTERS), kind)
+def _filters(workspace: Workspace, kind: str) -> DataFrame:
+    return selection.filters_of_kind(workspace.read(SAVED_FILTERS), kind)
 
 
-def _note_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, NOTES).selectExpr("id AS note_id", "file_path")
+def _note_paths(workspace: Workspace) -> DataFrame:
+    return workspace.read(NOTES).selectExpr("id AS note_id", "file_path")
 
 
-def notes_in_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def notes_in_folder(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
     """Select the notes under the path prefix of each saved 'folder' filter."""
-    found = selection.in_folders(_note_paths(spark, data_dir), _filters(spark, data_dir, "folder"))
-    return found.select("filter_id", "note_id", "file_path")
+    workspace = Workspace(spark, data_dir, store_dir)
+    filters = _filters(workspace, "folder")
+    if store_dir:
+        return FilterIndex(workspace).refresh().by_place(filters)
+    return selection.in_folders(_note_paths(workspace), filters).select(*properties.MEMBERS)
 
 
-def notes_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
+def notes_by_path(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Select the notes for each saved 'path' filter: by exact path, directory, level or depth."""
-    found = selection.by_path(_note_paths(spark, data_dir), _filters(spark, data_dir, "path"))
-    return found.select("filter_id", "note_id", "file_path", "depth")
+    workspace = Workspace(spark, data_dir, store_dir)
+    filters = _filters(workspace, "path")
+    if store_dir:
+        found = FilterIndex(workspace).refresh().by_place(filters)
+    else:
+        found = selection.by_path(_note_paths(workspace), filters)
+    return found.select(*properties.MEMBERS, paths.depth(F.col("file_path")).alias("depth"))
 
 
-def notes_by_property(spark: SparkSession, data_dir: str) -> DataFrame:
+def notes_by_property(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
     """Select the notes whose front matter has the key or values of each 'property' filter."""
-    notes = read_table(spark, data_dir, NOTES)
-    return selection.by_property(notes, _filters(spark, data_dir, "property"))
+    workspace = Workspace(spark, data_dir, store_dir)
+    filters = _filters(workspace, "property")
+    if store_dir:
+        return FilterIndex(workspace).refresh().by_property(filters)
+    return properties.by_property(workspace.read(NOTES), filters)
 
 
 def notes_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +70,14 @@ def notes_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sections_by_note(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the stored sections that 'inspect' requests ask for."""
-    sections, requests = read_tables(spark, data_dir, SECTIONS, NOTE_REQUESTS)
-    found = selection.requested_sections(sections, selection.requests_of_kind(requests, "inspect"))
-    return found.selectExpr(
+    """Fetch the stored sections that 'inspect' requests ask for.
+
+    Of a table that jobs have stored, only the partitions of the notes and types asked for are read.
+    """
+    workspace = Workspace(spark, data_dir, data_dir)
+    requests = selection.requests_of_kind(workspace.read(NOTE_REQUESTS), "inspect")
+    sections = workspace.fetch(SECTIONS, selection.section_partitions(requests))
+    return selection.requested_sections(sections, requests).selectExpr(
         "id AS section_id", "note_id", "type", "section_order", "raw_content", "token_count"
     )
 

@@ -12,6 +12,7 @@ TOPICS = (
     "embedding",
     "refresh",
     "upkeep",
+    "serving",
     "browsing",
     "searching",
     "indexing",

@@ -2,15 +2,17 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from noteloom.operators import sections
 from noteloom.operators.rejects import REASON, accepted, rejected
 from noteloom.operators.sections import Recipe
 from noteloom.scaling.scratch import Iteration, materialize
+from noteloom.scaling.sizes import input_bytes, useful_tasks
 from noteloom.scaling.skew import among
-from noteloom.schemas import SECTIONS
+from noteloom.schemas import NOTES, SECTIONS, TableSpec
+from noteloom.sources.layouts import buckets_for
 from noteloom.sources.workspace import Workspace
 
 RUN_TIME = datetime(2025, 1, 1, tzinfo=UTC)
@@ -30,32 +32,68 @@ def good_rows(workspace: Workspace, checked: DataFrame, stage: str, key: Column
     return accepted(checked)
 
 
-def store_sections(
-    workspace: Workspace, built: DataFrame, note_ids: DataFrame | None = None
+def store_accepted(
+    workspace: Workspace,
+    spec: TableSpec,
+    checked: DataFrame,
+    stage: str,
+    key: Column | str,
+    dealt: int | None = None,
 ) -> DataFrame:
-    """Store `built` in place of the sections of `note_ids`, or of all, and return the table.
+    """Make the good rows of `checked` a table and return them, in one write with the marked ones.
+
+    Those are then reported from their own partition, which is all that is read again.
+    """
+    draft = workspace.table(spec).draft(checked, dealt, REASON)
+    report(workspace, draft.rows, stage, key)
+    return accepted(draft.publish())
+
+
+def store_sections(workspace: Workspace, built: DataFrame, dealt: int | None = None) -> DataFrame:
+    """Store `built` in place of all sections, in one write with its rejects, and return the table.
 
     A note on which the model failed is reported and keeps its earlier rows. If it has none, it gets
-    the sections that succeeded, but undated, so that the next refresh tries it again.
+    the sections that succeeded, but undated, so that the next refresh tries it again. Only then is
+    there a second write, of the vectors already made, so that readers never see the gaps.
     """
-    step = Iteration()
-    built = step.advance(built, failures=F.count_if(F.col(REASON) == sections.NO_VECTOR))
-    report(workspace, built, "embed", sections.section_key())
-    stored, fresh = workspace.read(SECTIONS, missing_ok=True), accepted(built)
-    if step.measures["failures"]:
-        spared, fresh = sections.without_failed_notes(built, stored)
-        if note_ids is None:
-            fresh = fresh.unionByName(among(stored, "note_id", spared))
-        else:
-            note_ids = note_ids.toDF("note_id").join(spared, "note_id", "left_anti")
-    if note_ids is None:
-        return workspace.write(SECTIONS, fresh)
-    return workspace.write_owned(SECTIONS, "note_id", note_ids, fresh)
+    failures = Observation()
+    counted = built.observe(failures, F.count_if(F.col(REASON) == sections.NO_VECTOR).alias("rows"))
+    draft = workspace.table(SECTIONS).draft(counted, dealt, REASON)
+    report(workspace, draft.rows, "embed", sections.section_key())
+    if not failures.get["rows"]:
+        return accepted(draft.publish())
+    stored = workspace.read(SECTIONS, missing_ok=True)
+    spared, fresh = sections.without_failed_notes(draft.rows, stored)
+    return workspace.write(SECTIONS, fresh.unionByName(among(stored, "note_id", spared)))
+
+
+def embed_all(workspace: Workspace, run_time: datetime, recipe: Recipe) -> DataFrame:
+    """Make the sections of all notes anew, and return them as stored.
+
+    The notes are dealt to the section table's buckets first, so that no vector is ever shuffled.
+    """
+    notes = workspace.read(NOTES)
+    buckets = buckets_for(workspace.spark, input_bytes(notes))
+    if buckets > 1:
+        # More tasks than buckets are as good, since both numbers are powers of two.
+        tasks = buckets_for(workspace.spark, input_bytes(notes), useful_tasks(notes))
+        notes = notes.repartition(tasks, "id")
+    return store_sections(workspace, sections.build_sections(notes, run_time, recipe), buckets)
 
 
 def embed_notes(
     workspace: Workspace, notes: DataFrame, note_ids: DataFrame, run_time: datetime, recipe: Recipe
 ) -> DataFrame:
-    """Make the sections of some `notes` anew, and return the whole section table."""
-    chosen = notes.join(note_ids.toDF("id"), "id", "left_semi")
-    return store_sections(workspace, sections.build_sections(chosen, run_time, recipe), note_ids)
+    """As `embed_all` for some of the `notes`, and return the whole section table."""
+    chosen, step = notes.join(note_ids.toDF("id"), "id", "left_semi"), Iteration()
+    built = step.advance(
+        sections.build_sections(chosen, run_time, recipe),
+        failures=F.count_if(F.col(REASON) == sections.NO_VECTOR),
+    )
+    report(workspace, built, "embed", sections.section_key())
+    fresh = accepted(built)
+    if step.measures["failures"]:
+        stored = workspace.read(SECTIONS, missing_ok=True)
+        spared, fresh = sections.without_failed_notes(built, stored)
+        note_ids = note_ids.toDF("note_id").join(spared, "note_id", "left_anti")
+    return workspace.write_owned(SECTIONS, "note_id", note_ids, fresh)

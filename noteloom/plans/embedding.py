@@ -20,7 +20,14 @@ from noteloom.operators.search import requests
 from noteloom.operators.sections import DEFAULT_RECIPE, Recipe
 from noteloom.operators.selection import requested_note_ids
 from noteloom.operators.vector_cache import VectorCache
-from noteloom.plans.common import RUN_TIME, embed_notes, good_rows, report, store_sections
+from noteloom.plans.common import (
+    RUN_TIME,
+    embed_all,
+    embed_notes,
+    report,
+    store_accepted,
+    store_sections,
+)
 from noteloom.scaling.scratch import materialize
 from noteloom.scaling.sizes import spread
 from noteloom.schemas import (
@@ -55,9 +62,8 @@ def embeddings_build(
 
     A note on which the model fails keeps its earlier rows, and is reported.
     """
-    workspace = Workspace(spark, data_dir, store_dir)
-    built = sections.build_sections(workspace.read(NOTES), run_time, recipe)
-    return store_sections(workspace, built).select("note_id", *_TEXT, *_SIZES, "embedding")
+    stored = embed_all(Workspace(spark, data_dir, store_dir), run_time, recipe)
+    return stored.select("note_id", *_TEXT, *_SIZES, "embedding")
 
 
 def embeddings_refresh(
@@ -118,8 +124,8 @@ def scratch_embeddings(
     files = sections.loose_files(workspace.read_vault(vault_dir, suffix=""), notes)
     report(workspace, files, "scratch_read", "file_path")
     built = sections.build_sections(accepted(files), run_time, recipe)
-    rows = good_rows(workspace, built, "scratch_embed", sections.section_key())
-    written = workspace.write(SCRATCH_SECTIONS, rows)
+    key = sections.section_key()
+    written = store_accepted(workspace, SCRATCH_SECTIONS, built, "scratch_embed", key)
     return written.select(F.col("note_path").alias("file_path"), *_TEXT, *_SIZES, "embedding")
 
 

@@ -2,7 +2,8 @@
 
 The index is built on first use and kept in the store. Before each search it follows whatever other
 jobs have written to the sections and notes since. Pass `rebuild` to fit its cells anew, as after a
-change of model. `probes` trades work for recall; see `noteloom.operators.search.index`.
+change of model. A greater `reach` trades work for recall, and `inf` is exact; see
+`noteloom.operators.search.descent`.
 """
 
 from datetime import datetime
@@ -14,16 +15,16 @@ from noteloom.functions.vectors import is_usable
 from noteloom.operators.graph.summaries import mark_linked
 from noteloom.operators.maintenance import net_updates
 from noteloom.operators.notes import as_notes, changed_note_ids, parse_files, upsert_notes
+from noteloom.operators.search.descent import PROBES, REACH, similar_notes
 from noteloom.operators.search.index import SectionIndex
-from noteloom.operators.search.probing import similar_notes
 from noteloom.operators.search.requests import embed_questions
-from noteloom.operators.sections import DEFAULT_RECIPE, Recipe, build_sections
+from noteloom.operators.sections import DEFAULT_RECIPE, Recipe
 from noteloom.operators.selection import requested_note_ids
 from noteloom.operators.vector_sums import note_vectors
 from noteloom.plans import upkeep
-from noteloom.plans.common import RUN_TIME, embed_notes, good_rows, store_sections
+from noteloom.plans.common import RUN_TIME, embed_all, embed_notes, good_rows
 from noteloom.scaling.scratch import materialize
-from noteloom.scaling.skew import lookup, top_ranked
+from noteloom.scaling.skew import lookup, not_among, top_ranked
 from noteloom.schemas import (
     DIMENSION,
     NOTE_REQUESTS,
@@ -36,17 +37,6 @@ from noteloom.schemas import (
 from noteloom.sources.workspace import Workspace, read_tables
 
 
-def _stored_index(workspace: Workspace, dimension: int, rebuild: bool = False) -> SectionIndex:
-    index = SectionIndex(workspace.spark, workspace.store_dir, dimension)
-    version = f"{workspace.version(SECTIONS)} {workspace.version(NOTES)}"
-    tables = workspace.read(SECTIONS), workspace.read(NOTES, missing_ok=True)
-    if rebuild or not index.exists():
-        index.build(*tables, version)
-    elif not index.reflects(version):
-        index.follow(*tables, version)
-    return index
-
-
 def _queries(workspace: Workspace, *columns: str) -> DataFrame:
     requests = workspace.read(SEARCH_REQUESTS)
     return requests.select("query_id", F.col("query_embedding").alias("vector"), *columns)
@@ -58,13 +48,15 @@ def ann_search(
     *,
     store_dir: str | None = None,
     count: int = 10,
-    probes: int | None = None,
+    reach: float = REACH,
+    probes: int = PROBES,
     rebuild: bool = False,
     dimension: int = DIMENSION,
 ) -> DataFrame:
     """Find each request's nearest sections by cosine, reading only a part of the index."""
     workspace = Workspace(spark, data_dir, store_dir)
-    return _stored_index(workspace, dimension, rebuild).search(_queries(workspace), count, probes)
+    index = SectionIndex(workspace, dimension).refresh(rebuild)
+    return index.search(_queries(workspace), count, reach, probes)
 
 
 def ann_folder_search(
@@ -73,14 +65,15 @@ def ann_folder_search(
     *,
     store_dir: str | None = None,
     count: int = 10,
-    probes: int | None = None,
+    reach: float = REACH,
+    probes: int = PROBES,
     rebuild: bool = False,
     dimension: int = DIMENSION,
 ) -> DataFrame:
     """Search the index inside each request's folder, with full results even for a small folder."""
     workspace = Workspace(spark, data_dir, store_dir)
     queries = _queries(workspace, "folder_path").where(F.col("folder_path").isNotNull())
-    return _stored_index(workspace, dimension, rebuild).search(queries, count, probes)
+    return SectionIndex(workspace, dimension).refresh(rebuild).search(queries, count, reach, probes)
 
 
 def ann_index_update(
@@ -89,19 +82,25 @@ def ann_index_update(
     *,
     store_dir: str | None = None,
     count: int = 10,
-    probes: int | None = None,
+    reach: float = REACH,
+    probes: int = PROBES,
+    run_time: datetime = RUN_TIME,
     dimension: int = DIMENSION,
 ) -> DataFrame:
-    """Apply vector edits and note deletions to the stored index in place, then search it."""
+    """Give sections their edited vectors, remove those of deleted notes, and search the index.
+
+    The changes are written to the section table, and the index follows that, so the two agree for
+    every later job. Only the changed rows are written, and no other vector is read.
+    """
     workspace = Workspace(spark, data_dir, store_dir)
-    index = _stored_index(workspace, dimension)
+    table, index = workspace.adopt(SECTIONS), SectionIndex(workspace, dimension).refresh()
     edits = workspace.read(SECTION_UPDATES).where(is_usable(F.col("embedding"), dimension))
     vectors = net_updates(edits, "section_id", ["embedding"])
-    index.update(
-        vectors.selectExpr("id", "new_embedding AS embedding"),
-        requested_note_ids(workspace.read(NOTE_REQUESTS), "delete"),
-    )
-    return index.search(_queries(workspace), count, probes)
+    removed = requested_note_ids(workspace.read(NOTE_REQUESTS), "delete")
+    values = {"embedding": F.col("new_embedding"), "updated_at": F.lit(run_time)}
+    edited = table.read().join(vectors, "id").withColumns(values).select(*SECTIONS.columns)
+    table.exchange(table.fetch(removed), not_among(edited, "note_id", removed, table.read()))
+    return index.refresh().search(_queries(workspace), count, reach, probes)
 
 
 def ann_index_follow(
@@ -111,7 +110,8 @@ def ann_index_follow(
     store_dir: str | None = None,
     vault_dir: str | None = None,
     count: int = 10,
-    probes: int | None = None,
+    reach: float = REACH,
+    probes: int = PROBES,
     run_time: datetime = RUN_TIME,
     recipe: Recipe = DEFAULT_RECIPE,
 ) -> DataFrame:
@@ -126,15 +126,16 @@ def ann_index_follow(
     questions = questions.selectExpr("query_id", "query_embedding AS vector")
 
     def search(stage: str) -> DataFrame:
-        hits = materialize(_stored_index(workspace, dimension).search(questions, count, probes))
+        index = SectionIndex(workspace, dimension).refresh()
+        hits = materialize(index.search(questions, count, reach, probes))
         where = ["file_path", "section_order"]
         places = workspace.read(SECTIONS).select("id", "note_path", "section_order")
         placed = lookup(hits, places.toDF("section_id", *where), "section_id")
         ranked = top_ranked(placed, ["query_id"], [F.desc("cosine"), *where], count)
         return ranked.select(F.lit(stage).alias("stage"), "query_id", "rank", *where, "cosine")
 
-    stored = workspace.write(NOTES, workspace.read(NOTES))
-    store_sections(workspace, build_sections(stored, run_time, recipe))
+    stored = workspace.adopt(NOTES).read()
+    embed_all(workspace, run_time, recipe)
     built = search("built")
 
     files = good_rows(workspace, parse_files(workspace.read_vault(vault_dir)), "sync", "file_path")
@@ -149,10 +150,15 @@ def ann_index_follow(
 
 
 def related_notes_approx(
-    spark: SparkSession, data_dir: str, *, count: int = 5, dimension: int = DIMENSION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 5,
+    reach: float = REACH,
+    dimension: int = DIMENSION,
 ) -> DataFrame:
     """Find the most similar notes for every note, and tell which of them it links to already."""
     sections, notes, edges = read_tables(spark, data_dir, SECTIONS, NOTES, RELATIONSHIPS)
     vectors = materialize(note_vectors(sections, notes, dimension))
-    related = mark_linked(similar_notes(vectors, vectors, count, dimension), edges)
+    related = mark_linked(similar_notes(vectors, vectors, count, dimension, reach), edges)
     return related.select("note_id", "rank", "related_id", "cosine", "linked")

@@ -38,9 +38,7 @@ def stream_note_sync(
 ) -> DataFrame:
     """Keep the stored notes in sync with the feed of saved files."""
     workspace = Workspace(spark, data_dir, store_dir)
-    feed, table = open_feed(workspace, FILE_VERSIONS, batches), workspace.table(NOTES)
-    if not table.exists():
-        workspace.write(NOTES, workspace.read(NOTES, missing_ok=True))
+    feed, table = open_feed(workspace, FILE_VERSIONS, batches), workspace.adopt(NOTES)
     catch_up(saves.sync_notes(feed, table, workspace.rejects("stream_sync"), run_time))
     notes = saves.with_origins(table.read(), saves.winners_of(table))
     values = ["title", "content", "properties", "file_created_at", "file_modified_at"]
@@ -63,8 +61,7 @@ def stream_vault_refresh(
     workspace = Workspace(spark, data_dir, store_dir)
     specs = NOTES, RELATIONSHIPS, SECTIONS
     for spec in specs:
-        if not workspace.table(spec).exists():
-            workspace.write(spec, workspace.read(spec, missing_ok=True))
+        workspace.adopt(spec)
     feed = open_feed(workspace, FILE_VERSIONS, batches)
     catch_up(saves.sync_vault(feed, workspace, run_time, recipe))
     notes, edges, sections = map(workspace.read, specs)

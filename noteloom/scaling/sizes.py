@@ -51,18 +51,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """How many cores per-row work on `size` bytes can keep busy."""
+    return max(1, min(spark.sparkContext.defaultParallelism, size // _SPREAD_TASK_BYTES))
+
+
 def useful_tasks(df: DataFrame) -> int:
-    """How many cores per-row work on `df` can keep busy."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, input_bytes(df) // _SPREAD_TASK_BYTES))
+    return tasks_for(df.sparkSession, input_bytes(df))
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Repartition an input of a few small files before costly per-row work.
 
-    A large input already has a task for every core and is returned as it is.
+    A large input already has a task for every core and is returned as it is. So is one that the
+    caller has repartitioned.
     """
     tasks = useful_tasks(df)
     if input_bytes(df) < tasks * _SCAN_TASK_BYTES and 0 < len(df.inputFiles()) <= tasks // 2:
-        return df.repartition(tasks)
+        return df if _is_repartitioned(df) else df.repartition(tasks)
     return df
+
+
+def _is_repartitioned(df: DataFrame) -> bool:
+    patterns = df.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern
+    return df._jdf.queryExecution().analyzed().containsPattern(patterns.REPARTITION_OPERATION())

@@ -1,23 +1,36 @@
-"""Names, columns and keys of the tables that the jobs share."""
+"""Names, columns, keys and layouts of the tables that the jobs share."""
 
 from typing import NamedTuple
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from noteloom.sources.layouts import PLAIN, Bucketed, Layout, Partitioned, hash_of
+
 DIMENSION = 64
 """Length of stored vectors, wherever a job is not told another."""
 
+SECTION_KINDS = ("title", "content", "other")
+
 
 class TableSpec(NamedTuple):
-    """A table's name, its columns with their SQL types, and the key that upserts go by."""
+    """A table's name, its columns with their SQL types, the key of upserts, and its layout."""
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
+    layout: Layout = PLAIN
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.columns.items())
 
 
+def section_kind(section_type: Column) -> Column:
+    """The partition of a section's type. Unusual types, which may be any text, share one."""
+    return F.when(section_type.isin(*SECTION_KINDS), section_type).otherwise(SECTION_KINDS[-1])
+
+
 VAULT_FILES = TableSpec(
     "vault_files",
     {
@@ -26,6 +39,7 @@ VAULT_FILES = TableSpec(
         "file_created_at": "timestamp",
         "file_modified_at": "timestamp",
     },
+    layout=Bucketed("file_path"),
 )
 
 FILE_VERSIONS = TableSpec(
@@ -46,6 +60,7 @@ NOTES = TableSpec(
         "sync_modified_at": "timestamp",
     },
     key=("file_path",),
+    layout=Bucketed("file_path"),
 )
 
 RELATIONSHIPS = TableSpec(
@@ -63,6 +78,7 @@ RELATIONSHIPS = TableSpec(
         "updated_at": "timestamp",
     },
     key=("id",),
+    layout=Partitioned("start_node_id", {"note_bucket": hash_of("start_node_id")}),
 )
 
 SECTIONS = TableSpec(
@@ -83,9 +99,13 @@ SECTIONS = TableSpec(
         "note_path": "string",
     },
     key=("id",),
+    layout=Partitioned(
+        "note_id",
+        {"kind": lambda _: section_kind(F.col("type")), "note_bucket": hash_of("note_id")},
+    ),
 )
 
-SCRATCH_SECTIONS = SECTIONS._replace(name="scratch_embeddings")
+SCRATCH_SECTIONS = SECTIONS._replace(name="scratch_embeddings", layout=PLAIN)
 
 MODEL_TOKENS = TableSpec(
     "model_tokens", {"token_id": "bigint", "piece": "string", "embedding": "array<float>"}

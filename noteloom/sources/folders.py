@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach: local, HDFS or an object store."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +14,15 @@ class Folder:
         """Whether the folder exists, or the path `child` inside it."""
         return self.file_system.exists(self.location.suffix(f"/{child}"))
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same from any working directory."""
+        return self.file_system.makeQualified(self.location).toString()
+
+    def create(self, child: str, text: str = "") -> None:
+        """Write the new file `child` inside the folder."""
+        with closing(self.file_system.create(self.location.suffix(f"/{child}"), False)) as stream:
+            stream.write(text.encode())
+
     def is_file(self) -> bool:
         return self.file_system.isFile(self.location)
 
@@ -24,3 +35,8 @@ class Folder:
             return []
         entries = self.file_system.listStatus(self.location)
         return sorted(entry.getPath().getName() for entry in entries)
+
+    def matching(self, pattern: str) -> list[str]:
+        """Those of the `names` that match a glob `pattern`."""
+        entries = self.file_system.globStatus(self.location.suffix(f"/{pattern}")) or ()
+        return sorted(entry.getPath().getName() for entry in entries)

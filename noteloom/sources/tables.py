@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from noteloom.scaling.sizes import input_bytes
 from noteloom.schemas import TableSpec
 from noteloom.sources.folders import Folder
+from noteloom.sources.layouts import PLAIN
+from noteloom.sources.writes import COMPLETE, Draft, buckets_of, read_accepted, write_draft
 
 _SNAPSHOT, _CHANGES, _ALL_CHANGES = "snapshot", "changes", "folded"
 _WRITE_NAME = re.compile(rf"\d{{10}}-({_SNAPSHOT}|{_CHANGES}|{_ALL_CHANGES})(-\d+)?")
@@ -19,8 +21,8 @@ _REWRITE_SHARE = 0.25
 class Table:
     """A folder of numbered writes, each an ordinary Parquet folder that is never altered.
 
-    The table is its latest snapshot plus the changes written since. A write counts once Spark
-    has marked it complete, so a job that stops midway leaves the table as it was. There can be
+    The table is its latest snapshot plus the changes written since. A write counts once it
+    is marked complete, so a job that stops midway leaves the table as it was. There can be
     one writer at a time. Writes before the latest snapshot are no longer read.
     """
 
@@ -38,11 +40,34 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned DataFrame."""
-        return self._merge(self._current_writes()).where(F.isnull(_REMOVED)).drop(_REMOVED)
+        return self._present(self._merge(self._current_writes()))
+
+    def read_laid_out(self) -> DataFrame:
+        """As `read`, but in the buckets of the table's layout, or with its partition columns."""
+        merged = self._merge(self._current_writes(), aligned=True)
+        return merged.where(F.isnull(_REMOVED)).drop(_REMOVED)
+
+    def buckets(self) -> int:
+        """How many buckets the latest snapshot has."""
+        return (self.exists() and buckets_of(self.spark, self.snapshot_path())) or 1
+
+    def fetch(self, keys: DataFrame) -> DataFrame:
+        """The rows with a value of the first column of `keys`, from as few files as may be."""
+        rows = self._merge(self._current_writes())
+        return self._present(self.spec.layout.fetch(rows, self.buckets(), keys))
+
+    def changes_since(self, version: str) -> tuple[DataFrame, DataFrame] | None:
+        """The keys written after `version` and their rows now; None if all was rewritten since."""
+        writes = self._current_writes()
+        if version not in writes:
+            return None
+        later = writes[writes.index(version) + 1 :]
+        keys = self._scan(later).select(*self.spec.key).distinct()
+        return keys, self._present(self._merge(later))
 
     def read_unmerged(self) -> DataFrame:
         """The rows of `read` and some that later writes have displaced. This needs no join."""
-        return self._scan(self._current_writes()).where(F.isnull(_REMOVED)).drop(_REMOVED)
+        return self._present(self._scan(self._current_writes()))
 
     def version(self) -> str | None:
         """The name of the latest complete write."""
@@ -54,14 +79,25 @@ class Table:
         Columns beyond the table's own record how the write came about. They are in the returned
         rows, but not in what `read` gives.
         """
-        return self._write(rows, _SNAPSHOT)
+        return self.draft(rows).publish()
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def draft(self, rows: DataFrame, dealt: int | None = None, reason: str | None = None) -> Draft:
+        """Prepare a `replace` that takes effect once it is published.
+
+        The rows may be `dealt` to that many of the layout's buckets already. Those with a value in
+        the column `reason` are written apart, and don't become part of the table.
+        """
+        return self._write(rows, _SNAPSHOT, dealt, reason)
+
+    def upsert(
+        self, rows: DataFrame, batch_id: int | None = None, reason: str | None = None
+    ) -> DataFrame:
         """Let `rows` replace all rows with the same key, and return them as written.
 
         A table without a key only grows. The cost is that of the changes, not that of the table.
         """
-        written = self._write(rows, _CHANGES if batch_id is None else f"{_CHANGES}-{batch_id}")
+        kind = _CHANGES if batch_id is None else f"{_CHANGES}-{batch_id}"
+        written = self._write(rows, kind, reason=reason).publish()
         if self.spec.key and len(self._current_writes()) > self._compact_after:
             self._compact()
         return written
@@ -93,7 +129,7 @@ class Table:
         return [name for name in self._folder.names() if _WRITE_NAME.fullmatch(name)]
 
     def _complete(self, name: str) -> bool:
-        return self._folder.exists(f"{name}/_SUCCESS")
+        return self._folder.exists(f"{name}/{COMPLETE}")
 
     def _current_writes(self) -> list[str]:
         current, folded = [], False
@@ -105,37 +141,48 @@ class Table:
                     break
         return current
 
-    def _merge(self, writes: list[str]) -> DataFrame:
+    def _present(self, rows: DataFrame) -> DataFrame:
+        columns = [f"`{name}`" for name in self.spec.columns]
+        return rows.where(F.isnull(_REMOVED)).selectExpr(*columns)
+
+    def _merge(self, writes: list[str], aligned: bool = False) -> DataFrame:
         """Each key's rows from the last of `writes` that has any."""
         if len(writes) < 2 or not self.spec.key:
             return self._scan(writes)
         key, changes = list(self.spec.key), self._scan(writes[1:])
         unchanged = self._scan(writes[:1]).join(changes.select(key).distinct(), key, "left_anti")
         if len(writes) > 2:
-            write_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+            write_name = F.regexp_extract("_metadata.file_path", r".*/(\d{10})-", 1)
             changes = changes.withColumn("_write", write_name)
             latest = changes.groupBy(key).agg(F.max("_write").alias("_write"))
             changes = changes.join(latest, [*key, "_write"], "left_semi").drop("_write")
-        return unchanged.unionByName(changes).select(*self.spec.columns, _REMOVED)
+        if (layout := self.spec.layout) is not PLAIN:
+            buckets = buckets_of(self.spark, f"{self.path}/{writes[0]}") or 1
+            changes = changes.withColumns(layout.partitions(buckets))
+            changes = layout.align(changes, buckets) if aligned else changes
+        return unchanged.unionByName(changes)
 
     def _compact(self) -> None:
         base, *changes = self._current_writes()
         few = input_bytes(self._scan(changes)) < _REWRITE_SHARE * input_bytes(self._scan([base]))
         if few and base.endswith(_SNAPSHOT):
-            self._write(self._merge(changes), _ALL_CHANGES)
+            folded = self._merge(changes).select(*self.spec.columns, _REMOVED)
+            self._write(folded, _ALL_CHANGES).publish()
         else:
             self.replace(self.read())
 
     def _scan(self, writes: list[str]) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in writes]
-        return self.spark.read.schema(f"{self.spec.ddl}, {_REMOVED} boolean").parquet(*paths)
+        ddl = f"{self.spec.ddl}, {_REMOVED} boolean"
+        return read_accepted(self.spark, paths, ddl, self.spec.layout)
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, kind: str, dealt: int | None = None, reason: str | None = None
+    ) -> Draft:
         typed = [f"CAST(`{name}` AS {to}) AS `{name}`" for name, to in self.spec.columns.items()]
         extra = [f"`{name}`" for name in rows.columns if name not in self.spec.columns]
         rows = rows.selectExpr(*typed, *extra)
         earlier = self._all_writes()
         number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
-        target = f"{self.path}/{number:010d}-{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(target)
-        return self.spark.read.schema(rows.schema).parquet(target)
+        layout = self.spec.layout if kind == _SNAPSHOT else PLAIN
+        return write_draft(rows, f"{self.path}/{number:010d}-{kind}", layout, dealt, reason)

@@ -7,19 +7,23 @@ don't report the change time. A vault has such files, so the tree is walked here
 import os
 import stat
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noteloom.scaling.scratch import Iteration
 from noteloom.schemas import VAULT_FILES
 
-_NAMES_PER_TASK = 20_000
+NAMES_PER_TASK = 20_000
+
 _BYTES_PER_BATCH = 16 << 20
+_TYPICAL_FILE_BYTES = 8 << 10
 # Spark can't hold a value of 2 GB, so such a file is reported like an unreadable one.
 _LARGEST_FILE_BYTES = (2 << 30) - 2 * _BYTES_PER_BATCH
 
@@ -78,11 +82,34 @@ class _RemoteTree:
 _Tree = _MountedTree | _RemoteTree
 
 
+class Vault(NamedTuple):
+    """The `paths` of a vault's files and their rough `size`, and how to get the files."""
+
+    paths: DataFrame
+    size: int
+    in_buckets: Callable[[int], DataFrame]
+    """Gives a row for each file, in that many buckets of `file_path`."""
+    read: Callable[[DataFrame], DataFrame] = lambda files: files
+    """Completes those rows to the columns of `vault_files`, where they are marked as `listed`."""
+
+
+def open_folder(spark: SparkSession, root: str) -> Vault:
+    """List the Markdown files under `root`. Only names are shuffled to put them in buckets."""
+    tree = open_tree(root)
+    paths, count = _list_files(spark, tree, ".md", NAMES_PER_TASK)
+    return Vault(
+        paths,
+        count * _TYPICAL_FILE_BYTES,
+        lambda buckets: paths.repartition(buckets, "file_path"),
+        lambda rows: _with_files(tree, rows, F.when(F.col("listed"), F.col("file_path"))),
+    )
+
+
 def scan_vault(
     spark: SparkSession,
     root: str,
     suffix: str = ".md",
-    names_per_task: int = _NAMES_PER_TASK,
+    names_per_task: int = NAMES_PER_TASK,
     manifest: DataFrame | None = None,
 ) -> DataFrame:
     """One row per file under `root` whose name ends in `suffix`, as in `vault_files`.
@@ -95,33 +122,45 @@ def scan_vault(
     with a `file_path` relative to `root`. Nothing is listed then: each path is read once, a missing
     file is reported as unreadable, and a path that is absolute or has a '..' is an error.
     """
-    tree = _open_tree(root)
+    tree = open_tree(root)
     if manifest is None:
         paths, count = _list_files(spark, tree, suffix, names_per_task)
     else:
         paths, count = _named_files(manifest, suffix)
+    tasks = max(spark.sparkContext.defaultParallelism, count // NAMES_PER_TASK)
+    return _with_files(tree, paths.repartition(tasks, "file_path"), F.col("file_path"))
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _with_files(tree: _Tree, rows: DataFrame, path: Column) -> DataFrame:
+    """Add the bytes and times of the file at each row's `path`, if it has one."""
+
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            files, held = [], 0
-            for path in batch["file_path"].to_pylist():
-                files.append(_try_read(tree, path))
-                held += len(files[-1][1] or b"")
-                if held >= _BYTES_PER_BATCH:
-                    yield _as_batch(files, _FILE)
-                    files, held = [], 0
-            yield _as_batch(files, _FILE)
+            yield from read_in_batches(tree, batch.to_pylist())
 
-    tasks = max(spark.sparkContext.defaultParallelism, count // _NAMES_PER_TASK)
-    return paths.repartition(tasks, "file_path").mapInArrow(read_files, VAULT_FILES.ddl)
+    file = F.arrow_udf(read, VAULT_FILES.ddl).asNondeterministic()(path)
+    columns = {name: F.col("file")[name] for name in _FILE.names[1:]}
+    return rows.withColumn("file", file).withColumns(columns).drop("file")
+
+
+def read_in_batches(tree: _Tree, paths: Iterable[str | None]) -> Iterator[pa.StructArray]:
+    files, held = [], 0
+    for path in paths:
+        files.append(_try_read(tree, path))
+        held += len(files[-1][1] or b"")
+        if held >= _BYTES_PER_BATCH or len(files) >= NAMES_PER_TASK:
+            yield pa.array(files, _FILE)
+            files, held = [], 0
+    if files:
+        yield pa.array(files, _FILE)
 
 
 def list_vault(spark: SparkSession, root: str) -> DataFrame:
     """The `file_path` of every file under `root`, and of each folder that can't be listed."""
-    return _list_files(spark, _open_tree(root), "", _NAMES_PER_TASK)[0]
+    return _list_files(spark, open_tree(root), "", NAMES_PER_TASK)[0]
 
 
-def _open_tree(root: str) -> _Tree:
+def open_tree(root: str) -> _Tree:
     tree = _RemoteTree(root) if "://" in root else _MountedTree(root.removeprefix("file:"))
     if not tree.exists():
         raise FileNotFoundError(f"the vault folder {root} does not exist")
@@ -133,11 +172,11 @@ def _check_readable(is_plain_file: bool, size: int | None) -> None:
         raise OSError("not a plain file of a size that a row can hold")
 
 
-def _try_read(tree: _Tree, file_path: str) -> tuple:
-    try:
-        return file_path, *tree.read(file_path)
-    except OSError:
-        return file_path, None, None, None
+def _try_read(tree: _Tree, file_path: str | None) -> tuple:
+    if file_path is not None:
+        with suppress(OSError):
+            return file_path, *tree.read(file_path)
+    return file_path, None, None, None
 
 
 def _as_batch(rows: Sequence[tuple], fields: pa.StructType) -> pa.RecordBatch:
@@ -170,7 +209,7 @@ def _list_files(
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _walk(tree, batch["file_path"].to_pylist(), suffix, names_per_task)
-            for names in batched(found, _NAMES_PER_TASK):
+            for names in batched(found, NAMES_PER_TASK):
                 yield _as_batch(names, _NAME)
 
     is_folder = F.col("is_folder")

@@ -1,5 +1,7 @@
 """Where a job finds its tables and where it puts what it writes."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from noteloom.scaling.sizes import fits_broadcast, input_bytes
 from noteloom.scaling.skew import among, not_among
 from noteloom.schemas import NOTES, REJECTS, RELATIONSHIPS, SECTIONS, VAULT_FILES, TableSpec
 from noteloom.sources.folders import Folder
+from noteloom.sources.layouts import PLAIN
 from noteloom.sources.tables import Table
-from noteloom.sources.vault import scan_vault
+from noteloom.sources.vault import Vault, open_folder, scan_vault
 
 
 def input_path(data_dir: str, spec: TableSpec) -> str:
@@ -56,14 +59,49 @@ class Workspace:
             return stored.read()
         return read_table(self.spark, self.data_dir, spec, missing_ok)
 
+    def stored(self, spec: TableSpec) -> Table | None:
+        """The table that `read` gives, unless that is a plain input file."""
+        tables = (Table(self.spark, root, spec) for root in (self.store_dir, self.data_dir))
+        return next((table for table in tables if table.exists()), None)
+
+    def adopt(self, spec: TableSpec) -> Table:
+        """The store's own table. If there is none yet, it starts as a copy of the input."""
+        table = self.table(spec)
+        if not table.exists():
+            table.replace(self.read(spec, missing_ok=True))
+        return table
+
+    def fetch(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
+        """As `Table.fetch`. A plain input file has no layout, and is scanned."""
+        table = self.stored(spec)
+        return table.fetch(keys) if table else PLAIN.fetch(self.read(spec), 1, keys)
+
+    def in_buckets(self, spec: TableSpec, buckets: int) -> DataFrame:
+        """A bucketed table in that many `buckets`. It is shuffled only if it isn't stored so."""
+        table = self.stored(spec)
+        if table and table.buckets() == buckets > 1:
+            return table.read_laid_out()
+        return spec.layout.deal(self.read(spec, missing_ok=True), buckets)
+
+    def changes_since(self, spec: TableSpec, version: str) -> tuple[DataFrame, DataFrame] | None:
+        """As `Table.changes_since`, for a `version` that this workspace gave."""
+        table = self.stored(spec)
+        return table and table.changes_since(version.removeprefix(f"{table.path}/"))
+
     def version(self, spec: TableSpec) -> str:
         """A text that changes whenever what `read` gives may have changed."""
-        for root in (self.store_dir, self.data_dir):
-            if written := Table(self.spark, root, spec).version():
-                return f"{root}/{written}"
+        if table := self.stored(spec):
+            return f"{table.path}/{table.version()}"
         given = Folder(self.spark, input_path(self.data_dir, spec))
         return f"{given.modified_at()}/{input_bytes(self.read(spec))}" if given.exists() else ""
 
+    def open_vault(self, vault_dir: str | None) -> Vault:
+        """The Markdown files under `vault_dir`, else the table `vault_files`, for a single read."""
+        if vault_dir:
+            return open_folder(self.spark, vault_dir)
+        files, in_buckets = self.read(VAULT_FILES), partial(self.in_buckets, VAULT_FILES)
+        return Vault(files.select("file_path"), input_bytes(files), in_buckets)
+
     def read_vault(self, vault_dir: str | None, suffix: str = ".md") -> DataFrame:
         """The files under `vault_dir`, else the table `vault_files`. It must exist.
 

@@ -1,6 +1,7 @@
 """Helpers to build small tables and to compare results."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,13 +13,14 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from noteloom import schemas
 from noteloom.scaling import sizes
 from noteloom.schemas import DIMENSION, TableSpec
-from noteloom.sources.tables import Table
+from noteloom.sources.layouts import BUCKET_BYTES
+from noteloom.sources.writes import Draft, write_draft
 
 INPUTS = (
     schemas.VAULT_FILES,
@@ -44,6 +46,7 @@ AS_IF_HUGE = {
     sizes.HOT_KEY_ROWS.name: 5,
     sizes.WIDE_INPUT_BYTES.name: 0,
     sizes.QUERY_BATCH_BYTES.name: 30_000,
+    BUCKET_BYTES.name: 30_000,
 }
 
 _ARROW_TYPES = {
@@ -145,18 +148,82 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 
 @contextmanager
 def stop_before_write(spec: TableSpec) -> Iterator[None]:
-    """Expect a job to die just as it is about to replace a table."""
-    replace = Table.replace
+    """Expect a job to die just as it is about to write to a table."""
 
-    def dying(table: Table, rows: DataFrame) -> DataFrame:
-        if table.spec.name == spec.name:
+    def dying(rows: DataFrame, path: str, *options: object) -> Draft:
+        if Path(path).parent.name == spec.name:
             raise InterruptedError
-        return replace(table, rows)
+        return write_draft(rows, path, *options)
 
-    with patch.object(Table, "replace", dying), pytest.raises(InterruptedError):
+    with patch("noteloom.sources.tables.write_draft", dying), pytest.raises(InterruptedError):
         yield
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """Collect every DataFrame that is written, as a table or as an intermediate step."""
+    written, start = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, df: DataFrame) -> None:
+        written.append(df)
+        start(writer, df)
+
+    with patch.object(DataFrameWriter, "__init__", recording):
+        yield written
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_nodes(df: DataFrame, kind: str) -> Iterator:
+    """The nodes of a physical plan whose class is called `kind`, also inside adaptive stages."""
+    pending = [df._jdf.queryExecution().executedPlan()]
+    while pending:
+        name = (node := pending.pop()).getClass().getSimpleName()
+        if name == kind:
+            yield node
+        if name == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        pending += _listed(node.children())
+
+
+def _listed(sequence) -> list:
+    return [sequence.apply(place) for place in range(sequence.size())]
+
+
+def _fields(node) -> set[str]:
+    return set(re.findall(r"(\w+):", node.schema().catalogString()))
+
+
+def shuffles(*plans: DataFrame) -> list[tuple[set[str], str]]:
+    """For each shuffle of the plans, the columns and nested fields it carries, and its own plan."""
+    exchanges = [node for df in plans for node in plan_nodes(df, "ShuffleExchangeExec")]
+    return [(_fields(node), node.toString()) for node in exchanges]
+
+
+def shuffled_columns(*plans: DataFrame) -> set[str]:
+    return set().union(*(columns for columns, _ in shuffles(*plans)))
+
+
+def _scans(df: DataFrame, table: str) -> list:
+    scans = plan_nodes(df, "FileSourceScanExec")
+    return [scan for scan in scans if table in scan.relation().location().rootPaths().toString()]
+
+
+def scanned_columns(plans: Iterable[DataFrame], table: str) -> set[str]:
+    """The columns that the plans read from the folders whose path contains `table`."""
+    return set().union(*(_fields(scan) for df in plans for scan in _scans(df, table)))
+
+
+def files_read(df: DataFrame, table: str) -> int:
+    """How many files of `table` a DataFrame opened when it was collected."""
+    tasks = [task for scan in _scans(df, table) for task in scan.inputRDD().partitions()]
+    return len({part.urlEncodedPath() for task in tasks for part in task.files()})
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: Iterable[dict]) -> None:
     """Compare as bags, in the columns of `actual`. Floats may differ by rounding noise."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual

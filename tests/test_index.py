@@ -3,14 +3,15 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from noteloom.operators.search.index import ENTRIES
+from noteloom.operators.search.descent import EXACT
+from noteloom.operators.search.index import ENTRIES, NODES
 from noteloom.plans import indexing
 from noteloom.plans.common_sql import in_folder
 from noteloom.plans.upkeep_sql import APPLY_SECTION_UPDATES
 from noteloom.schemas import NOTE_REQUESTS, SEARCH_REQUESTS, SECTIONS
 from noteloom.sources.tables import Table
 from tests import by_hand
-from tests.support import assert_same_rows, load, rows_of, run_sql, settings, tuples_of
+from tests.support import load, rows_of, run_sql, settings, tuples_of
 
 
 def directions(rows: list[dict], key: str, column: str) -> dict:
@@ -51,7 +52,7 @@ def test_search(spark, data_dir, tables):
         return recall(tuples_of(result), queries_of(data_dir), sections_of(data_dir), 10)
 
     assert found() >= 0.9
-    assert found(probes=1) < found(probes=1000) == 1
+    assert found(probes=1, reach=0) < found(probes=1000, reach=0) == found(reach=EXACT) == 1
 
 
 def test_index_does_not_depend_on_partitioning(spark, large_dir):
@@ -96,8 +97,11 @@ def test_updates_and_deletions_can_be_applied_twice(spark, data_dir, tables):
     for _ in range(2):
         found = tuples_of(indexing.ann_index_update(spark, data_dir, store_dir=tables.store))
         assert recall(found, queries_of(data_dir), sections, 10) >= 0.9
-        states.append(rows_of(Table(spark, tables.store, ENTRIES).read()))
-    assert_same_rows(*states)
+        states.append([tuples_of(Table(spark, tables.store, s).read()) for s in (ENTRIES, NODES)])
+    assert states[0] == states[1]
+    table = directions(rows_of(Table(spark, tables.store, SECTIONS).read()), "id", "embedding")
+    later = indexing.ann_search(spark, data_dir, store_dir=tables.store, reach=EXACT)
+    assert recall(tuples_of(later), queries_of(data_dir), table, 10) == 1
 
 
 @pytest.mark.parametrize("data_dir", ["large", "awkward"], indirect=True)

@@ -2,18 +2,15 @@
 
 from collections import Counter
 
-import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from noteloom.functions import front_matter
 from noteloom.operators.graph import cocitation
-from noteloom.operators.learning.cells import train_centres
 from noteloom.operators.learning.topics import train_topic_embedder
 from noteloom.operators.sections import Recipe
-from noteloom.plans import browsing, learning, searching
+from noteloom.plans import browsing, learning, searching, sync
 from noteloom.scaling import sizes
-from noteloom.schemas import NOTES, SAVED_FILTERS, SEARCH_REQUESTS
+from noteloom.schemas import NOTES, SAVED_FILTERS, SEARCH_REQUESTS, VAULT_FILES
 from noteloom.sources.workspace import read_table
 from tests import fakes
 from tests.support import evaluate, settings, tuples_of
@@ -26,19 +23,25 @@ def test_no_note_of_a_huge_vocabulary_gets_zeros(spark, tables):
     assert vectors.where("forall(embedding, value -> value = 0)").count() == 0
 
 
-def test_many_copies_do_not_cost_centres(spark):
-    angle = F.col("id") % 100 / 20
-    vectors = spark.range(200_000).select(F.array(F.cos(angle), F.sin(angle)).alias("embedding"))
-    assert len(np.unique(train_centres(vectors, 200_000, 2), axis=0)) == 100
-
-
-def test_the_length_of_front_matter_does_not_change_its_reading(spark):
-    blocks = [f"a: {'[' * depth}0.00001{']' * depth}" for depth in (1, 150, 600)]
-    texts = [f"---\n{block}\n#{padding}\n---" for padding in ("", "x" * 5000) for block in blocks]
+def test_the_length_and_depth_of_front_matter_do_not_change_its_reading(spark):
+    nested = [f"{'[' * depth}1.0e-05{']' * depth}" for depth in (1, 210, 1500)]
+    texts = [f"---\na: {value}\n#{filler}\n---" for filler in ("", "x" * 5000) for value in nested]
     read = evaluate(spark, front_matter.properties, texts)
-    assert read[:3] == read[3:]
-    assert [one["excessive"] for one in read[:3]] == [False, False, True]
-    assert read[0]["properties"] == '{"a":[1.0e-05]}'
+    assert [one["properties"] for one in read] == [f'{{"a":{value}}}' for value in nested] * 2
+
+
+def test_a_deeply_nested_note_is_kept_and_endless_aliases_are_not(spark, tables):
+    # Made up for the test: each line of the second file doubles the values of the one before.
+    doubling = "\n".join(f"k{n + 1}: &k{n + 1} [*k{n}, *k{n}]" for n in range(40))
+    blocks = {
+        "deep.md": "\n".join(f"{' ' * level}k:" for level in range(210)),
+        "doubling.md": f"k0: &k0 x\n{doubling}",
+        "circle.md": "a: &a [*a]",
+    }
+    files = [{"file_path": p, "content": f"---\n{b}\n---".encode()} for p, b in blocks.items()]
+    tables.put(VAULT_FILES, files)
+    loaded = tuples_of(sync.notes_build(spark, tables.dir), "file_path", "properties")
+    assert loaded == [("deep.md", '{"k":' * 210 + "null" + "}" * 210)]
 
 
 def test_a_question_unknown_to_the_model_matches_nothing(spark, tables):
