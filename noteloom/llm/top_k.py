@@ -24,8 +24,8 @@ from noteloom.scaling.skew import top_ranked
 BLOCK_BYTES = Limit("spark.noteloom.searchBlockBytes", 4 << 20)
 """The size of a block of queries or of candidates."""
 
-# With scores in this range, the difference of any two still fits a long.
-MAX_SCORE = 2**62 - 1
+# The one long below the negative of this marks a pair that is left out.
+MAX_SCORE = 2**63 - 1
 _EXACT_IN_DOUBLE = 2**53
 _QUERY_FIELDS = ("query_id", "exclude_own", "low", "high", "wanted")
 
@@ -51,8 +51,8 @@ def top_inner_products(
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank`, the id and `score`.
 
     Both tables have a whole-number id and a vector of whole numbers. Equal scores rank by smaller
-    id. With `exclude_own`, a query doesn't meet candidates that have its id. Scores are exact up to
-    `MAX_SCORE` in either direction and stop there.
+    id. With `exclude_own`, a query doesn't meet candidates that have its id. Scores are exact, and
+    one that no long can hold is an error.
 
     Rows with a null id, vector or value take no part, and only vectors of equal length are
     compared. Repeated candidates each take a rank; queries with one id are one query, with the
@@ -110,9 +110,9 @@ def _narrowed(ranges: DataFrame, counts: DataFrame, bins: int) -> DataFrame:
         .groupBy("query_id")
         .agg(F.min(F.struct("bin", "above", "count")).alias("chosen"))
     )
-    width = F.expr(f"(high - low) DIV {bins} + 1")
+    width = F.expr(f"((high::DECIMAL(20) - low) DIV {bins})::DECIMAL(20) + 1")
     low = F.col("low") + F.col("chosen.bin") * width
-    high = low + F.least(width - 1, F.col("high") - low)
+    low, high = low.cast("long"), F.least(low + width - 1, "high").cast("long")
     wanted = F.col("wanted") - F.col("chosen.above")
     located = (low == high) | (F.col("chosen.count") <= wanted)
     return (
@@ -195,13 +195,18 @@ def _scores(queries: pa.ChunkedArray, candidates: pa.ChunkedArray) -> Iterator[t
     exact_type = float if largest * left.shape[1] < _EXACT_IN_DOUBLE else object
     left, right = left.astype(exact_type), right.astype(exact_type)
     for step in steps_for(len(left), len(right)):
-        yield step, np.clip(left[step] @ right.T, -MAX_SCORE, MAX_SCORE).astype(np.int64)
+        scores = left[step] @ right.T
+        if exact_type is object and np.abs(scores).max() > MAX_SCORE:
+            raise OverflowError("an inner product does not fit a long; quantize more coarsely")
+        yield step, scores.astype(np.int64)
 
 
 def _top_bins(asked: dict, _: np.ndarray, scores: np.ndarray, bins: int) -> list[np.ndarray]:
     """The tile's histograms, without the bins that it alone proves to lie below the k-th score."""
     low, high = asked["low"], asked["high"]
-    cells = (scores - low) // ((high - low) // bins + 1) + bins * np.arange(len(scores))[:, None]
+    # The difference of two longs may wrap around, but is right when read without a sign.
+    numbers = (scores - low).view(np.uint64) // ((high - low).view(np.uint64) // bins + 1)
+    cells = numbers.view(np.int64) + bins * np.arange(len(scores))[:, None]
     inside = cells[(scores >= low) & (scores <= high)]
     counts = np.bincount(inside, minlength=bins * len(scores)).reshape(-1, bins)
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)

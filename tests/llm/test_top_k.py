@@ -1,9 +1,10 @@
 import random
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from noteloom.llm.top_k import BLOCK_BYTES, MAX_SCORE, quantize, top_inner_products
+from noteloom.llm.top_k import BLOCK_BYTES, quantize, top_inner_products
 from tests.llm.support import in_order, table, tuples, with_clashing_columns
 from tests.support import settings
 
@@ -15,7 +16,7 @@ def by_brute_force(queries: list[tuple], candidates: list[tuple], k: int) -> lis
     hits = []
     for query_id, asked in queries:
         scores = [
-            (max(-MAX_SCORE, min(MAX_SCORE, sum(a * b for a, b in zip(asked, vector)))), vec_id)
+            (sum(a * b for a, b in zip(asked, vector)), vec_id)
             for vec_id, vector in candidates
             if vec_id != query_id and len(vector) == len(asked)
         ]
@@ -24,7 +25,7 @@ def by_brute_force(queries: list[tuple], candidates: list[tuple], k: int) -> lis
     return in_order(hits)
 
 
-@pytest.mark.parametrize("largest, bins", [(2, 4), (300, 1024), (2**31, 1 << 16)])
+@pytest.mark.parametrize("largest, bins", [(2, 4), (300, 1024), (1_518_500_249, 1 << 16)])
 def test_equals_brute_force_across_tiles_with_many_ties(spark, largest, bins):
     rng = random.Random(largest)
     vectors = [[rng.randint(-largest, largest) for _ in range(4)] for _ in range(200)]
@@ -37,6 +38,12 @@ def test_equals_brute_force_across_tiles_with_many_ties(spark, largest, bins):
         assert tuples(hits, *RESULT) == by_brute_force(rows[::4], rows, 5)
 
 
+def test_a_score_beyond_a_long_is_an_error(spark):
+    rows = table(spark, VECTORS, [(1, [2**31] * 4), (2, [2**31] * 4)])
+    with pytest.raises(PythonException, match="does not fit a long"):
+        top_inner_products(rows, rows, 1).collect()
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 2]), (2, [0, 0]), (3, [-4, 1]), (4, [7]), (5, []), (6, [])]
     unusable = [(None, [9, 9]), (7, None), (8, [9, None])]
