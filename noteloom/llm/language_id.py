@@ -7,17 +7,23 @@ those, and languages are admitted in order of proportion while the penalised lik
 
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from noteloom.llm.batches import decoded_chunks
 from noteloom.llm.rows import pack, unpack
+from noteloom.scaling.scratch import Iteration
+from noteloom.scaling.sizes import Limit
 
 UNDETERMINED = "und"
 
@@ -33,46 +39,63 @@ _CHUNK_BYTES = 1 << 20
 _EM_STEPS = 12
 # One span is never taken as more evidence against a language than this, in nats.
 _WORST_SPAN = -60.0
+_COUNTED_AT_A_TIME = 32
+
+BLOCK_BYTES = Limit("spark.noteloom.languageBlockBytes", 64 << 20)
+"""The most of a model that is broadcast at a time. A language takes 1 MiB."""
 
 _SHARE = pa.struct({"lang": pa.string(), "share": pa.float64()})
-_VERDICT = pa.struct({"score": pa.float64(), "mixture": pa.list_(_SHARE)})
-_VERDICT_DDL = "score double, mixture array<struct<lang: string, share: double>>"
+_VERDICT = pa.struct(
+    {"score": pa.float64(), "mixture": pa.list_(_SHARE), "logs": pa.binary(), "rest": pa.float64()}
+)
+
+
+class _Block(NamedTuple):
+    """The log probability of each hashed n-gram (rows) in some `languages` (columns)."""
+
+    languages: tuple[str, ...]
+    log_probabilities: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log probability of each hashed n-gram (rows) in each of the `languages` (columns)."""
+    """The `languages` by name, and the stored `counts` of each `lang` and n-gram `bucket`."""
 
     languages: tuple[str, ...]
-    log_probabilities: np.ndarray
+    counts: DataFrame
+
+    def blocks(self) -> Iterator[_Block]:
+        """The model in parts of bounded size, each loaded in its turn. There is at least one."""
+        width = max(1, BLOCK_BYTES.get(self.counts.sparkSession) // (4 * _BUCKETS))
+        for languages in list(batched(self.languages, width)) or [()]:
+            totals = self.counts.where(F.col("lang").isin(*languages)).toArrow()
+            columns = pc.index_in(totals["lang"], pa.array(languages, pa.string()))
+            counts = np.zeros((_BUCKETS, len(languages)))
+            places = np.asarray(totals["bucket"], np.intp), np.asarray(columns, np.intp)
+            counts[places] = totals["count"]
+            logs = np.log((1 - _SMOOTHING) * counts / counts.sum(axis=0) + _SMOOTHING / _BUCKETS)
+            logs[0] = 0
+            yield _Block(languages, logs.astype(np.float32))
 
 
 def train_languages(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_languages: int = 128
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModel:
-    """Count the 1- to 3-grams of every text that has a label.
+    """Count the 1- to 3-grams of every text that has a label, for any number of languages.
 
-    Rows with a null label or without letters teach nothing, and repeated rows count each time. The
-    model takes 1 MiB per language whatever the corpus; more than `max_languages` is an error.
+    Rows with a null label or without letters teach nothing, and repeated rows count each time.
     """
     labelled = docs.select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("binary").alias("text")
     ).where(F.isnotnull("lang"))
-    if labelled.select("lang").distinct().count() > max_languages:
-        raise ValueError(f"{lang_col} has more than {max_languages} values")
-    totals = (
+    step = Iteration()
+    counts = step.advance(
         labelled.mapInArrow(_count_ngrams, "lang string, bucket long, count long")
         .groupBy("lang", "bucket")
-        .agg(F.sum("count").alias("count"))
-        .toArrow()
+        .agg(F.sum("count").alias("count")),
+        languages=F.collect_set("lang"),
     )
-    languages = pc.unique(totals["lang"]).sort()
-    counts = np.zeros((_BUCKETS, len(languages)))
-    columns = np.asarray(pc.index_in(totals["lang"], languages), np.intp)
-    counts[np.asarray(totals["bucket"], np.intp), columns] = totals["count"]
-    logs = np.log((1 - _SMOOTHING) * counts / counts.sum(axis=0) + _SMOOTHING / _BUCKETS)
-    logs[0] = 0
-    return LanguageModel(tuple(languages.to_pylist()), logs.astype(np.float32))
+    return LanguageModel(tuple(sorted(step.measures["languages"])), counts)
 
 
 def identify_languages(
@@ -89,27 +112,39 @@ def identify_languages(
     A text that is null or has no letter gets `und`, 0 and no mixture; so does every text if the
     model knows no language. Ties go to the first language by name, and equal texts get equal
     results. Other columns are kept unless they have one of these names. An empty table stays empty.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
-    languages = model.languages
-
-    @F.arrow_udf(_VERDICT_DDL)
-    def judge(texts: pa.Array) -> pa.Array:
-        local = LanguageModel(languages, shared.value)
-        chunks = decoded_chunks(texts, _CHUNK_BYTES)
-        verdicts = [verdict for chunk in chunks for verdict in _judge(chunk, local, penalty)]
-        return pa.array(verdicts, _VERDICT)
 
-    # Spark would otherwise run the function again for each filter on its result.
-    verdict = judge.asNondeterministic()(F.col(text_col).cast("binary"))
+    A model of many languages is applied in blocks, a pass for each. The languages selected so far
+    go on to compete with those of the next block.
+    """
+    judged = pack(docs, F.lit(None).cast(from_arrow_type(_VERDICT)).alias("verdict"))
+    text, passes = F.col("row")[text_col].cast("binary"), Iteration()
+    for block in model.blocks():
+        is_last = block.languages[-1:] == model.languages[-1:]
+        shared = docs.sparkSession.sparkContext.broadcast(tuple(block))
+        judged = judged.withColumn("verdict", _judging(shared, penalty, is_last)(text, "verdict"))
+        if not is_last:
+            judged = passes.advance(judged)
+            shared.destroy()
     return unpack(
-        pack(docs, verdict.alias("verdict")),
+        judged,
         lang_pred=F.coalesce(F.get("verdict.mixture", 0)["lang"], F.lit(UNDETERMINED)),
         score=F.col("verdict.score"),
         mixture=F.col("verdict.mixture"),
     )
 
 
+def _judging(shared: Broadcast, penalty: float, is_last: bool) -> Callable[..., Column]:
+    def judge(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        block, so_far, verdicts = _Block(*shared.value), earlier.to_pylist(), []
+        for chunk in decoded_chunks(texts, _CHUNK_BYTES):
+            carried = so_far[len(verdicts) : len(verdicts) + len(chunk)]
+            verdicts += _judge(chunk, carried, block, penalty, is_last)
+        return pa.array(verdicts, _VERDICT)
+
+    # Spark would otherwise run the function again for each filter on its result.
+    return F.arrow_udf(judge, from_arrow_type(_VERDICT)).asNondeterministic()
+
+
 class _Spans:
     """The spans of some texts that hold a letter. `owners` says which text each belongs to."""
 
@@ -157,28 +192,55 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for chunk in decoded_chunks(texts, _CHUNK_BYTES):
                 for buckets in _Spans(chunk).ngrams():
                     counts[lang] += np.bincount(buckets.ravel(), minlength=_BUCKETS)
-    for lang, totals in counts.items():
+            if len(counts) >= _COUNTED_AT_A_TIME:
+                yield from _drained(counts)
+    yield from _drained(counts)
+
+
+def _drained(counts: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    while counts:
+        lang, totals = counts.popitem()
         seen = np.flatnonzero(totals[1:]) + 1
         names = pa.repeat(lang, len(seen))
         yield pa.record_batch({"lang": names, "bucket": seen, "count": totals[seen]})
 
 
-def _judge(texts: list[str], model: LanguageModel, penalty: float) -> list[tuple[float, list]]:
-    verdicts = [(0.0, [])] * len(texts)
+def _judge(
+    texts: list[str], earlier: list[dict | None], block: _Block, penalty: float, is_last: bool
+) -> list[tuple]:
+    """Each text's verdict, among the block's languages and those of its `earlier` verdict.
+
+    For the next block, a verdict has the `logs` of its spans in the languages selected, and the
+    odds of all the `rest` against the likeliest of those.
+    """
+    verdicts = [(0.0, [], None, 0.0)] * len(texts)
     spans = _Spans(texts)
-    if not (model.languages and len(spans.owners)):
+    if not (block.languages and len(spans.owners)):
         return verdicts
-    table = model.log_probabilities
-    blocks = [sum(table.take(row, axis=0) for row in block) for block in spans.ngrams()]
+    table = block.log_probabilities
+    sums = [sum(table.take(row, axis=0) for row in buckets) for buckets in spans.ngrams()]
     # The n-grams of the three orders overlap, so together they count as one observation.
-    logs = np.concatenate(blocks).T.astype(np.float64, order="C") / _ORDERS
-    owners, counts = np.unique(spans.owners, return_counts=True)
+    logs = np.concatenate(sums).T.astype(np.float64, order="C") / _ORDERS
+    owners, starts, counts = np.unique(spans.owners, return_index=True, return_counts=True)
+    earlier = [earlier[owner] or {"mixture": [], "logs": b"", "rest": 0.0} for owner in owners]
+    carried = np.full((max(len(one["mixture"]) for one in earlier), logs.shape[1]), -np.inf)
+    for one, start, count in zip(earlier, starts, counts) if len(carried) else ():
+        own = np.frombuffer(one["logs"]).reshape(-1, count)
+        carried[: len(own), start : start + count] = own
+    logs = np.concatenate([carried, logs])
     evidence = _Evidence(np.maximum(logs - logs.max(axis=0), _WORST_SPAN), spans.letters, counts)
-    shares, confidence = evidence.select_languages(penalty)
-    for owner, own, sure in zip(owners, shares.T, confidence):
+    shares, odds = evidence.select_languages(penalty)
+    dropped = odds[: len(carried)].max(axis=0, initial=0) * [one["rest"] for one in earlier]
+    chosen, others = odds * (shares > 0), (odds * (shares == 0)).sum(axis=0) + dropped
+    scores = np.minimum(1, shares.max(axis=0) * chosen.sum(axis=0) / (chosen.sum(axis=0) + others))
+    rests = others / np.maximum(chosen.max(axis=0), np.exp(_WORST_SPAN))
+    for place, (owner, own) in enumerate(zip(owners, shares.T)):
         ranked = np.argsort(-own, kind="stable")[: np.count_nonzero(own)]
-        mixture = [(model.languages[index], own[index]) for index in ranked]
-        verdicts[owner] = min(1.0, own.max() * sure), mixture
+        names = [share["lang"] for share in earlier[place]["mixture"]]
+        names += [None] * (len(carried) - len(names)) + list(block.languages)
+        own_spans = slice(starts[place], starts[place] + counts[place])
+        kept = None if is_last else logs[ranked, own_spans].tobytes()
+        verdicts[owner] = scores[place], [(names[i], own[i]) for i in ranked], kept, rests[place]
     return verdicts
 
 
@@ -189,7 +251,7 @@ class _Evidence:
         self.logs, self.letters, self.counts = logs, letters, counts
 
     def select_languages(self, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's shares in its best set of languages, and the confidence in that set."""
+        """Each text's shares in its best set of languages, and the odds of each language alone."""
         alone = self._by_text(self.logs)
         shares = np.eye(len(alone))[:, alone.argmax(axis=0)]
         best, price = alone.max(axis=0), penalty + np.log(self.counts) / 2
@@ -206,8 +268,7 @@ class _Evidence:
             better = likelihood - price[texts] > best[texts]
             shares[:, texts[better]], best[texts[better]] = fitted[:, better], likelihood[better]
             undecided[texts] = better & (likelihood + price[texts] < 0)
-        odds = np.exp(alone - alone.max(axis=0))
-        return shares, (odds * (shares > 0)).sum(axis=0) / odds.sum(axis=0)
+        return shares, np.exp(alone - alone.max(axis=0))
 
     def fit(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Run EM over each text's `allowed` languages: shares of letters, and log likelihood."""

@@ -2,8 +2,9 @@ import random
 
 import pytest
 
-from noteloom.llm.language_id import identify_languages, train_languages
+from noteloom.llm.language_id import BLOCK_BYTES, identify_languages, train_languages
 from tests.llm.support import TEXTS, keeps_clashing_columns, table, with_clashing_columns, words
+from tests.support import settings
 
 # Made-up languages, two of which share half their letters.
 LETTERS = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "абвгдежз"}
@@ -57,6 +58,21 @@ def test_empty_tables(spark, model):
     assert judge(spark, ignorant, ["some text"])[0].lang_pred == "und"
 
 
-def test_refuses_a_model_that_would_not_fit(spark):
-    with pytest.raises(ValueError, match="more than 1 values"):
-        train_languages(table(spark, LABELLED, [("a", "aa"), ("b", "bb")]), max_languages=1)
+def test_blocks_of_one_language_give_the_same_verdicts(spark, model):
+    rng = random.Random(8)
+    recipes = [["aa"], ["cc"], ["bb", "cc"], ["aa", "bb", "cc", "cc"]]
+    texts = [" ".join(words(rng, 150, LETTERS[lang]) for lang in recipe) for recipe in recipes]
+    whole = judge(spark, model, [*texts, None, "語"])
+    with settings(spark, {BLOCK_BYTES.name: 1}):
+        for one, other in zip(whole, judge(spark, model, [*texts, None, "語"]), strict=True):
+            assert dict(other.mixture) == pytest.approx(dict(one.mixture))
+            assert (other.lang_pred, other.score) == (one.lang_pred, pytest.approx(one.score))
+
+
+def test_any_number_of_languages_can_be_learned(spark):
+    rng = random.Random(9)
+    scripts = {f"l{n}": "".join(chr(0x4E00 + 4 * n + i) for i in range(4)) for n in range(176)}
+    rows = [(words(rng, 60, letters), lang) for lang, letters in scripts.items()]
+    texts = [words(rng, 20, letters) for letters in scripts.values()]
+    judged = judge(spark, train_languages(table(spark, LABELLED, rows)), texts)
+    assert [row.lang_pred for row in judged] == list(scripts)
