@@ -34,7 +34,13 @@ _TITLES_BY_GENDER = {
     "male": "Mr|Herr|Monsieur|Sr|Señor|[Гг]осподин|[Κκ]ύριος",
 }
 _TITLES = rf"(?:Dr|Prof|{'|'.join(_TITLES_BY_GENDER.values())})\.?"
-_NAME = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
+# Capitalised words that often follow a name without being part of it.
+_NO_NAMES = (
+    "The|This|That|These|Those|There|Then|They|She|It|Its|We|You|His|Her|Our|And|But|If|In|On|At|"
+    "As|For|From|With|When|What|Please|Thanks|Der|Die|Und|Les|Une|Los|Las|Una|"
+    "University|College|School|Institute|Hospital|Street|Avenue|Road|Foundation|Museum"
+)
+_NAME = rf"(?!(?:{_NO_NAMES}){_END})" + r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _PERSON = (
     rf"(?=[\p{{Lu}}гκ]){_START}(?:{_TITLES} |(?=(?:{_GIVEN}) {_NAME}))"
@@ -46,19 +52,21 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"[0-9A-Fa-f]{1,4}"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{1,4}){2,7})"
 _SECRET_NAME = r"(?i:(?:api|access|secret|private)[_-]?key|secret|token|passw(?:or)?d)"
+# A value without any letter or digit, such as a row of stars, is a mask and hides nothing.
+_QUOTED_SECRET = r"""(?=[^\s"'\p{L}\d]*+[\p{L}\d])[^\s"']{6,}+"""
 
 # Kind, cue and value of each pattern. Where two fit, the first counts.
 _PATTERNS = (
     ("email", "", rf"[{_WORD}][{_WORD}._%+-]{{0,63}}+@{_DOMAIN}"),
-    ("secret", rf"""{_SECRET_NAME}["']? {{0,4}}[=:] {{0,4}}["']""", r"""[^\s"']{6,4096}+"""),
-    ("secret", rf"{_SECRET_NAME} {{0,4}}[=:] {{0,4}}", r"(?=[A-Za-z_+/-]{0,99}\d)[\w+/-]{8,4096}+"),
-    ("secret", r"AKIA|gh[oprsu]_|xox[abp]-|sk_live_", r"[A-Za-z0-9-]{16,255}+"),
+    ("secret", rf"""{_SECRET_NAME}["']? {{0,4}}[=:] {{0,4}}["']""", _QUOTED_SECRET),
+    ("secret", rf"{_SECRET_NAME} {{0,4}}[=:] {{0,4}}", r"(?=[A-Za-z_+/-]*+\d)[\w+/-]{8,}+"),
+    ("secret", r"AKIA|gh[oprsu]_|xox[abp]-|sk_live_", r"[A-Za-z0-9-]{16,}+"),
     ("iban", "", _IBAN),
     ("card", "", r"[2-6]\d{12,18}|[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}"),
     ("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     ("ipv4", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     ("ipv6", "", rf"(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}"),
-    ("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"),
+    ("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[.-]|[2-9]\d\d )\d{3}[ .-]\d{4}"),
     ("phone", r"\+(?:\d{1,3}[ .-]|\d)", r"(?:\(\d{1,4}\)|\d)(?:[ .-]?\d){6,11}"),
 )
 _ANY_PATTERN = "|".join(f"(?:{cue})(?:{value})" for _, cue, value in _PATTERNS)

@@ -6,6 +6,7 @@ Every choice is drawn from an HMAC of the identity, so it can't be replayed with
 import hashlib
 import hmac
 import string
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,9 +43,8 @@ _NAME_SOUNDS = {
     "Latin": _Sounds("bdfghklmnprstvw", "aeiou", "(ov|[sc]k)a$", ("nova", "ner"), ("lia", "rus")),
 }
 
-# A short format has few values. After this many collisions a longer one is allowed.
+# A short format has few values. After this many collisions it grows with every further draw.
 _ATTEMPTS_IN_FORMAT = 3
-_MAX_ATTEMPTS = 40
 
 
 def assign_surrogates(identities: DataFrame, key: bytes) -> DataFrame:
@@ -59,7 +59,7 @@ def assign_surrogates(identities: DataFrame, key: bytes) -> DataFrame:
     originals = step.advance(identities.groupBy("kind", "identity").agg(gender), rows=F.count("*"))
     in_use = originals.where("kind != 'given_name'").selectExpr("kind", "identity AS surrogate")
     waiting, missing, assigned = originals, step.measures["rows"], []
-    for attempt in range(_MAX_ATTEMPTS):
+    for attempt in count():
         message = F.concat_ws(":", F.lit(attempt), "kind", "identity")
         step = Iteration()
         winners = step.advance(
@@ -76,7 +76,6 @@ def assign_surrogates(identities: DataFrame, key: bytes) -> DataFrame:
             return union_all(assigned)
         in_use = in_use.union(winners.select("kind", "surrogate"))
         waiting = originals.join(union_all(assigned), ["kind", "identity"], "left_anti")
-    raise RuntimeError(f"{missing} identities have a format in which no surrogate is left")
 
 
 def written_like(kind: Column, surrogate: Column, value: Column) -> Column:
@@ -122,9 +121,10 @@ def _draw_from(alphabet: str, place: Column) -> Column:
 def _draw_surrogate(key: bytes, attempt: int) -> Column:
     kind, original = F.col("kind"), F.col("identity")
     growth = max(0, attempt + 1 - _ATTEMPTS_IN_FORMAT)
+    longer = F.concat(original, F.lit("0" * growth))
     # The first digit tells a card's network or a trunk prefix, and the top-level domain a country.
-    first, rest = F.substr(original, F.lit(1), F.lit(1)), F.substr(original, F.lit(2))
-    card = F.concat(first, _scramble(F.substr(original, F.lit(3))))
+    first, rest = F.substr(original, F.lit(1), F.lit(1)), F.substr(longer, F.lit(2))
+    card = F.concat(first, _scramble(F.substr(longer, F.lit(3))))
     check_digit = F.pmod(-luhn_sum(F.concat(card, F.lit("0"))), F.lit(10))
     mailbox = F.concat(F.repeat(first, growth), F.regexp_replace(original, r"[^.]+$", ""))
     return (
@@ -133,10 +133,10 @@ def _draw_surrogate(key: bytes, attempt: int) -> Column:
         .when(kind == "email", F.concat(_scramble(mailbox), F.substring_index(original, ".", -1)))
         .when(kind == "card", F.concat(card, check_digit.cast("string")))
         .when(kind.isin(*DIGIT_KINDS), F.concat(first, _scramble(rest)))
-        .when(kind == "iban", _account(original))
+        .when(kind == "iban", _account(longer))
         .when(kind == "ipv4", _address(original, growth))
-        .when(original.rlike("^[0-9A-Fa-f:-]+$"), _scramble(original, _HEX_ALPHABETS))
-        .otherwise(_scramble(original))
+        .when(original.rlike("^[0-9A-Fa-f:-]+$"), _scramble(longer, _HEX_ALPHABETS))
+        .otherwise(_scramble(longer))
     )
 
 
