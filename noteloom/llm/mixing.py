@@ -17,6 +17,9 @@ from noteloom.llm.rows import document_key, one_per_document, pack, unpack
 from noteloom.scaling.scratch import Iteration, materialize
 from noteloom.scaling.sizes import shuffle_partitions
 
+TOLERANCE = 0.05
+"""The share by which a source may miss its target for the sake of keeping a document whole."""
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -24,6 +27,7 @@ class Mix:
 
     rows: DataFrame
     id_col: str
+    text_col: str
     queue: DataFrame
     schedule: DataFrame
 
@@ -41,11 +45,16 @@ class Mix:
     def documents(self) -> DataFrame:
         """The rows of the mix in order, repeats included, with the tokens before as `mix_offset`.
 
-        Other columns are kept unless they have that name. Rows that agree in id, text and source
-        are taken to be the same, and one of them stands for all.
+        A document that is taken in part keeps that share of its words. Other columns are kept
+        unless they have the new name. Rows that agree in id, text and source are taken to be the
+        same, and one of them stands for all.
         """
-        taken = one_per_document(self.rows).join(self.schedule.select("doc", "offset"), "doc")
-        return unpack(taken.orderBy("offset"), mix_offset=F.col("offset"))
+        turns = self.schedule.select("doc", "offset", "portion")
+        taken, text = one_per_document(self.rows).join(turns, "doc"), F.col("row")[self.text_col]
+        words = F.regexp_extract_all(text, F.lit(r"\G[\x20\x09-\x0D]*+[^\x20\x09-\x0D]+"), 0)
+        start = F.slice(words, 1, F.round(F.size(words) * F.col("portion")).cast("int"))
+        kept = F.when(F.col("portion") < 1, F.array_join(start, "")).otherwise(text)
+        return unpack(taken.orderBy("offset"), **{self.text_col: kept}, mix_offset=F.col("offset"))
 
 
 def count_words(text: Column) -> Column:
@@ -82,8 +91,8 @@ def plan_mix(
     """Plan a mix of `budget_share` times all tokens, by `weights` (`source`, `weight`).
 
     Tokens are words unless `size` counts them otherwise. No document is taken more than
-    `max_repeats` times; what a source can't supply is reshared by weight. Documents are never cut,
-    however long, so a source misses its target by less than one of its documents.
+    `max_repeats` times; what a source can't supply is reshared by weight. Documents stay whole,
+    except a source's last one if the source would otherwise miss its target by over `TOLERANCE`.
 
     Null is a source like any other. Nothing is taken from a source without a positive weight, or
     from null and blank texts, which have size 0. Repeated rows and rows with a null id each count.
@@ -98,7 +107,7 @@ def plan_mix(
     targets, budget = _targets(sized, weights, budget_share, max_repeats)
     queue = _shuffled(attach(sized, targets, "source", spread_by="doc"), seed)
     queue = materialize(queue.withColumn("ticket", F.monotonically_increasing_id()))
-    return Mix(pack(docs, key), id_col, queue, _schedule(queue, budget, max_repeats))
+    return Mix(pack(docs, key), id_col, text_col, queue, _schedule(queue, budget, max_repeats))
 
 
 def _source_key(source_col: str) -> Column:
@@ -156,15 +165,23 @@ def _schedule(queue: DataFrame, budget: float, max_repeats: int) -> DataFrame:
     size, target = F.col("size"), F.col("target")
     served = F.col("epoch") * F.col("source_size") + F.col("served")
     # A source leaves the queue once it has its target, and so can't fill the others' shortfall.
+    missing, slack = target - (served - size), TOLERANCE * target
+    taken = (
+        F.when(size <= missing, size)
+        .when(missing > slack, F.floor(missing))
+        .when((missing > 0) & (size - missing <= slack), size)
+    )
+    finish = F.try_divide(served - size + taken, target)
     waiting = (
         queue.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
-        .where((size > 0) & (served - size < target))
-        .select("ticket", "doc", "source", "size", F.try_divide(served, target).alias("finish"))
+        .where(taken > 0)
+        .withColumns({"size": taken, "portion": F.try_divide(taken, size), "finish": finish})
+        .select("ticket", "doc", "source", "size", "portion", "finish")
     )
     # Time is in units of the budget. Tokens finish at an even rate, so even ranges are balanced.
     ranged = waiting.withColumn("range", F.floor(F.least("finish", F.lit(1.0)) * ranges))
     return (
         with_running_total(ranged, "end", size, order=["finish", "source"])
         .where(F.col("end") <= budget)
-        .select("ticket", "doc", "size", (F.col("end") - size).alias("offset"))
+        .select("ticket", "doc", "size", "portion", (F.col("end") - size).alias("offset"))
     )

@@ -4,7 +4,7 @@ from itertools import accumulate
 
 import pytest
 
-from noteloom.llm.mixing import cycled_weights, plan_mix
+from noteloom.llm.mixing import TOLERANCE, cycled_weights, plan_mix
 from tests.llm.support import in_order, keeps_clashing_columns, table, tuples, with_clashing_columns
 from tests.support import settings
 
@@ -71,6 +71,34 @@ def test_every_prefix_has_the_proportions_of_the_whole(mix):
     assert keeps_clashing_columns(rows)
 
 
+def test_the_schedule_equals_a_plain_queue_and_a_long_document_blocks_no_source(spark):
+    docs = [(0, "w\n" * 30_000, "b"), *((n, "w " * 100, "ab"[n % 6 == 0]) for n in range(1, 600))]
+    mix = planned(spark, docs)
+    queues, turns = mix.queue.orderBy("draw").collect(), []
+    for source in "ab":
+        queue, served = [row for row in queues if row.source.name == source], 0
+        for row in queue * 2:
+            missing, slack = row.target - served, TOLERANCE * row.target
+            size = int(missing) if row.size > missing > slack else row.size
+            if missing >= 1 and size <= missing + slack:
+                turns.append(((served + size) / row.target, source, row.doc.id, size))
+            served += row.size
+    turns.sort()
+    ends = accumulate(size for *_, size in turns)
+    expected = [turn[2:] for turn, end in zip(turns, ends) if end <= 1.5 * 89_900]
+    rows = mix.documents().collect()
+    assert [(row.doc_id, len(row.text.split())) for row in rows] == expected
+    for source, target in {row.source.name: row.target for row in queues}.items():
+        taken = sum(len(row.text.split()) for row in rows if row.source == source)
+        assert taken == pytest.approx(target, rel=TOLERANCE)
+
+
+def test_a_source_of_one_long_document_gets_a_part_of_it(spark):
+    docs = table(spark, DOCS, [(1, " a\tb\n\nc d e f ", "s")])
+    mix = plan_mix(docs, table(spark, WEIGHTS, [("s", 1)]), 1.5, 2)
+    assert [row.text for row in mix.documents().collect()] == [" a\tb\n\nc d e f ", " a\tb\n\nc"]
+
+
 def test_only_the_seed_changes_the_mix(spark, docs, mix):
     expected = tuples(mix.allocation(), "doc_id", "taken")
     with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
