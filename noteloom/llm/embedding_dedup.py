@@ -18,6 +18,9 @@ from noteloom.llm.sketches import with_sketches
 from noteloom.scaling.scratch import Iteration, materialize
 from noteloom.scaling.skew import lookup
 
+# The audit goes on to further samples until it holds this many linked vectors, or gives up.
+_ENOUGH_LINKED, _MAX_SAMPLES = 20, 16
+
 
 def embedding_groups(
     vectors: DataFrame,
@@ -32,8 +35,8 @@ def embedding_groups(
     Each input row gives its id, `n_links` (other rows linked directly), `component_id` (the
     smallest id reachable), `kept` (the two ids are equal) and `recall`. No link is false, but some
     may be missed: `recall` is the mean share of their true links that the audited vectors were
-    given, against brute force over all rows. A warning says if it stays below the target. The
-    links of a vector that fills its neighbour list are all found, wherever they lead.
+    given, against brute force over all rows, and null if none of them has a link. A warning says if
+    it stays below the target. The links of a vector that fills its neighbour list are all found.
 
     Only vectors of equal length are compared, and with `label_col` only those of equal, non-null
     labels. A vector that is null, empty or zero, or holds a null or non-finite value, links with
@@ -54,7 +57,7 @@ def embedding_groups(
         graph.descend()
         groups = materialize(_grouped(graph))
         recall = audit_recall(nodes, groups, threshold, descent.audit_rows, seed=forest)
-        if recall >= descent.min_recall:
+        if recall is None or recall >= descent.min_recall:
             break
     else:
         warnings.warn(f"only {recall:.1%} of the audited links were found", stacklevel=2)
@@ -72,20 +75,27 @@ def embedding_groups(
 
 def audit_recall(
     nodes: DataFrame, groups: DataFrame, threshold: float, sample_rows: int, seed: int
-) -> float:
-    """Score `sample_rows` of the `nodes` against all, and compare with their `n_links` in `groups`.
+) -> float | None:
+    """Score samples of the `nodes` against all, and compare with their `n_links` in `groups`.
 
     Every sampled vector that has links weighs the same, so large groups don't hide missed pairs.
-    Links between equal vectors can't be missed and don't count. Without any link the recall is 1.
+    Links between equal vectors can't be missed and don't count. If no sampled vector has a link,
+    nothing has been measured, and the result is None.
     """
-    sample = (
-        nodes.select("node", "space", "vector", "copies")
-        .orderBy(F.xxhash64(F.lit(seed), "space", "vector"))
-        .limit(sample_rows)
-        .join(groups.select("node", "n_links"), "node")
-        .toArrow()
-    )
-    shared = groups.sparkSession.sparkContext.broadcast(sample)
+    draw = F.xxhash64(F.lit(seed), "space", "vector").alias("draw")
+    waiting, shares = nodes.select("node", "space", "vector", "copies", draw), []
+    for _ in range(_MAX_SAMPLES):
+        drawn = waiting.orderBy("draw").limit(sample_rows)
+        sample = drawn.join(groups.select("node", "n_links"), "node").toArrow()
+        shares += _shares_found(nodes, sample, threshold)
+        if len(shares) >= _ENOUGH_LINKED or len(sample) < sample_rows:
+            break
+        waiting = waiting.where(F.col("draw") > max(sample["draw"].to_pylist()))
+    return min(1.0, float(np.mean(shares))) if shares else None
+
+
+def _shares_found(nodes: DataFrame, sample: pa.Table, threshold: float) -> list[float]:
+    shared = nodes.sparkSession.sparkContext.broadcast(sample)
     totals = (
         nodes.select("space", "vector", "copies")
         .mapInArrow(
@@ -96,12 +106,11 @@ def audit_recall(
         .collect()
     )
     copies, found = sample["copies"].to_pylist(), sample["n_links"].to_pylist()
-    shares = [
+    return [
         (found[probe] + 1 - copies[probe]) / (close - copies[probe])
         for probe, close in totals
         if close > copies[probe]
     ]
-    return min(1.0, float(np.mean(shares))) if shares else 1.0
 
 
 def _digest(label: Column, vector: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from noteloom.functions.matrices import to_matrix, unit_rows
 from noteloom.llm.crowds import BLOCK_ROWS, crowd_bridges
-from noteloom.llm.embedding_dedup import embedding_groups
+from noteloom.llm.embedding_dedup import audit_recall, embedding_groups
 from noteloom.llm.neighbour_graph import Descent, NeighbourGraph
 from noteloom.llm.sketches import too_close_to_call, with_sketches
 from tests.llm.support import in_order, smallest_reachable, table, tuples, with_clashing_columns
@@ -142,3 +142,13 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert embedding_groups(table(spark, VECTORS, []), 0.93).collect() == []
+
+
+@pytest.mark.parametrize("threshold, expected", [(0.9, 0.0), (0.999, None)])
+def test_an_empty_graph_never_passes_the_audit(spark, threshold, expected):
+    vectors = np.eye(30)
+    vectors[1, 0] = 5
+    rows = [(node, 0, vector.tolist(), 1, 0) for node, vector in enumerate(vectors)]
+    ddl = "node long, space long, vector array<double>, copies long, n_links long"
+    nodes = table(spark, ddl, rows)
+    assert audit_recall(nodes, nodes, threshold, sample_rows=8, seed=0) == expected
