@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +43,22 @@ def one_per_document(packed: DataFrame) -> DataFrame:
     return packed.withColumn("copy", F.row_number().over(by_content)).where("copy = 1").drop("copy")
 
 
+def written_order(table: DataFrame) -> Column:
+    """A number that rises in the order in which Spark wrote the rows, or else holds them now.
+
+    A reader takes a folder's files by size, so the order has to come from their numbered names.
+    """
+    try:
+        table.select(source := table.metadataColumn("_metadata"))
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    task, file = (
+        F.zeroifnull(F.regexp_extract(source["file_name"], pattern, 1).try_cast("long"))
+        for pattern in (r"^part-(\d+)", r"c(\d+)\.[a-z0-9.]*$")
+    )
+    return F.shiftleft(task, 42) + F.shiftleft(file, 32) + source["row_index"]
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda union, table: union.unionByName(table), tables)
 
