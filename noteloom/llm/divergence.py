@@ -5,14 +5,12 @@ Two shares p and q differ by floor((p - q)^2 / (p + q)), the triangular discrimi
 arithmetic is in integers, so the results don't depend on how the rows are partitioned.
 """
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from noteloom.functions.matrices import run_starts, steps_for
+from noteloom.functions.matrices import steps_for
 from noteloom.llm.batches import utf8
 from noteloom.llm.iceberg import frequent_terms, tally_terms
 from noteloom.scaling.scratch import materialize
@@ -24,6 +22,9 @@ SCALE = 1_000_000_000
 SLICE_ROWS = Limit("spark.noteloom.divergenceSliceRows", 250_000)
 """About how many counts of a language are compared in one place."""
 
+BLOCK_PAIRS = Limit("spark.noteloom.divergenceBlockPairs", 1_000_000)
+"""About how many pairs of sources are summed in one place."""
+
 
 def audit_sources(
     docs: DataFrame, min_documents: int = 10, top_terms: int = 10, smoothing: int = 2
@@ -92,10 +93,11 @@ def _source_counts(tallies: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _groups(texts: DataFrame, terms: DataFrame, counts: DataFrame, smoothing: int) -> DataFrame:
-    """Each source's `number` in its language, the smoothed masses of both, and the `slices`."""
+    """Each source's `number` in its language, the smoothed masses of both, and how to cut it."""
     sums = counts.groupBy("lang", "source").agg(F.sum("count").alias("n"), F.count("*").alias("v"))
     vocabularies = terms.groupBy("lang").agg((F.count("*") * smoothing).alias("added"))
     language, slice_rows = Window.partitionBy("lang"), SLICE_ROWS.get(texts.sparkSession)
+    pairs, block_pairs = F.count("*").over(language) ** 2, BLOCK_PAIRS.get(texts.sparkSession)
     return (
         texts.select("lang", "source")
         .distinct()
@@ -109,6 +111,7 @@ def _groups(texts: DataFrame, terms: DataFrame, counts: DataFrame, smoothing: in
             (F.col("n") + F.col("added")).alias("mass"),
             (F.sum("n").over(language) + F.col("added")).alias("lang_mass"),
             (F.floor(F.sum("v").over(language) / slice_rows) + 1).alias("slices"),
+            F.ceil(pairs / block_pairs).alias("blocks"),
         )
     )
 
@@ -122,17 +125,25 @@ def _with_group(counts: DataFrame, groups: DataFrame) -> DataFrame:
 def _pair_part(shares: DataFrame, groups: DataFrame) -> DataFrame:
     """The ranked divergences between sources. A group's `p` is its share of a term that it lacks.
 
-    A language's terms are cut into slices of bounded size. Each slice is reduced to one sum for
-    every two sources, so terms are never paired up as rows.
+    A language's terms are cut into slices and its sources into blocks, both of bounded size. A task
+    reduces one slice to sums for the sources of one block, so terms are never paired up as rows.
     """
+
+    def each_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
     in_slice = F.pmod(F.xxhash64("term"), "slices").alias("slice")
-    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice")
-    present = shares.select("lang", in_slice, "term", "number", "p").groupBy("lang", "slice")
-    absent = groups.select("lang", every_slice, "source", "number", "p")
+    copies = each_of("blocks").alias("block")
+    present = shares.select("lang", in_slice, copies, "term", "number", "p")
+    absent = groups.withColumn("slice", each_of("slices")).withColumn("block", each_of("blocks"))
     # Fresh column names keep the two sides apart, as both descend from `groups`.
-    absent = absent.toDF("language", "part", "name", "place", "floor").groupBy("language", "part")
-    halves = present.cogroup(absent).applyInArrow(
-        _slice_divergences, "lang string, source string, item string, value long"
+    absent = absent.select("lang", "slice", "block", "blocks", "source", "number", "p").toDF(
+        "language", "part", "first", "stride", "name", "place", "floor"
+    )
+    halves = (
+        present.groupBy("lang", "slice", "block")
+        .cogroup(absent.groupBy("language", "part", "first"))
+        .applyInArrow(_tile_divergences, "lang string, source string, item string, value long")
     )
     both_ways = "inline(array(struct(source, item), struct(item AS source, source AS item)))"
     best_first = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
@@ -144,53 +155,41 @@ def _pair_part(shares: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _slice_divergences(present: pa.Table, sources: pa.Table) -> pa.Table:
-    """The divergence of every two sources over the terms of one slice.
+def _tile_divergences(present: pa.Table, sources: pa.Table) -> pa.Table:
+    """What one slice of terms and one block of sources add to the divergence of each pair.
 
-    Every term is first taken to be absent from both. Only the counts that exist then correct that,
-    so many small sources cost no more than their own terms.
+    Every term is first taken to be absent from both sources. Only the counts that exist then
+    correct that, so many small sources cost no more than their own terms. Whatever concerns both
+    sources of a pair is added by the first of them.
     """
     sources = sources.sort_by("place")
-    floors = sources["floor"].to_numpy()
+    floors, everyone = sources["floor"].to_numpy(), np.arange(len(sources))
+    block = everyone[sources["first"][0].as_py() :: sources["stride"][0].as_py()]
     terms = present["term"].combine_chunks().dictionary_encode()
     order = np.argsort(np.asarray(terms.indices))
     lines = np.asarray(terms.indices)[order]
     owners, shares = present["number"].to_numpy()[order], present["p"].to_numpy()[order]
-    lacking = _difference(floors[:, None], floors)
-    corrections = np.zeros_like(lacking)
-    for step in steps_for(len(terms.dictionary), len(floors)):
+    lacking = _difference(floors[block, None], floors)
+    values = len(terms.dictionary) * lacking * (block[:, None] < everyone)
+    for step in steps_for(len(terms.dictionary), len(sources)):
         inside = slice(*np.searchsorted(lines, [step.start, step.stop]))
-        _correct(corrections, floors, lines[inside] - step.start, owners[inside], shares[inside])
-    one, other = np.triu_indices(len(floors), 1)
-    values = len(terms.dictionary) * lacking + corrections + corrections.T
+        known = np.zeros((lines[inside][-1] - step.start + 1, len(sources)), np.int64)
+        known[lines[inside] - step.start, owners[inside]] = shares[inside]
+        for row, source in enumerate(block):
+            own = known[known[:, source] > 0]
+            change = _difference(own[:, [source]], np.where(own > 0, own, floors)) - lacking[row]
+            change[:, :source] *= own[:, :source] == 0
+            values[row] += change.sum(axis=0)
+    rows, others = np.nonzero(block[:, None] != everyone)
     return pa.table(
         {
-            "lang": sources["language"].take(one),
-            "source": sources["name"].take(one),
-            "item": sources["name"].take(other),
-            "value": values[one, other],
+            "lang": sources["language"].take(others),
+            "source": sources["name"].take(np.minimum(block[rows], others)),
+            "item": sources["name"].take(np.maximum(block[rows], others)),
+            "value": values[rows, others],
         }
     )
 
 
-def _correct(
-    corrections: np.ndarray,
-    floors: np.ndarray,
-    lines: np.ndarray,
-    owners: np.ndarray,
-    shares: np.ndarray,
-) -> None:
-    """Add what each source's terms change. Of two sources that have a term, the first adds it."""
-    known = np.zeros((lines[-1] + 1, len(floors)), np.int64)
-    known[lines, owners] = shares
-    order = np.argsort(owners)
-    for start, end in pairwise([*run_starts(pa.array(owners[order])), len(order)]):
-        source, rows = owners[order[start]], known[lines[order[start:end]]]
-        change = _difference(rows[:, [source]], np.where(rows > 0, rows, floors))
-        change -= _difference(floors[source], floors)
-        change[:, :source] *= rows[:, :source] == 0
-        corrections[source] += change.sum(axis=0)
-
-
 def _difference(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // (p + q)

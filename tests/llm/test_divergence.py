@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from noteloom.llm import iceberg
-from noteloom.llm.divergence import SLICE_ROWS, audit_sources, share
+from noteloom.llm.divergence import BLOCK_PAIRS, SLICE_ROWS, audit_sources, share
 from tests.llm.support import in_order, table, tuples, with_clashing_columns, words
 from tests.support import AS_IF_HUGE, settings
 
@@ -66,7 +66,7 @@ def corpus() -> list[tuple]:
     return [*rows, ("en", "a", "once " * 50_000), ("de", "a", words(rng, 20_000, "abc"))]
 
 
-@pytest.mark.parametrize("limits", [{}, {**AS_IF_HUGE, SLICE_ROWS.name: 50}])
+@pytest.mark.parametrize("limits", [{}, {**AS_IF_HUGE, SLICE_ROWS.name: 50, BLOCK_PAIRS.name: 9}])
 def test_the_audit_equals_a_plain_count(spark, limits):
     docs = with_clashing_columns(table(spark, DOCS, corpus())).withColumn("term", F.lit(1))
     with settings(spark, limits):
