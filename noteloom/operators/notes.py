@@ -82,8 +82,10 @@ def pair_by_path(files: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     This needs no shuffle if both sides lie in the same buckets of the path, and the rows then stay
     in those. Spark forgets the buckets at a Python function, so files are read and parsed later.
     """
-    old = stored.select("file_path", F.struct(*stored.drop("file_path").columns).alias("old"))
-    return files.withColumn("listed", F.lit(True)).join(old, "file_path", how)
+    # Only under a new name does Spark see that a snapshot and its changes share their buckets.
+    old = stored.select("file_path", F.struct(*stored.drop("file_path").columns)).toDF("key", "old")
+    paired = files.withColumn("listed", F.lit(True)).join(old, F.expr("file_path = key"), how)
+    return paired.withColumn("file_path", F.coalesce("file_path", "key")).drop("key")
 
 
 def overwritten(paired: DataFrame) -> DataFrame:

@@ -148,7 +148,7 @@ class Partitioned(Layout):
             return super().fetch(rows, buckets, keys)
         name, part = self.partitions(buckets).popitem()
         keys = keys.distinct().withColumn(name, part)
-        if not (sizes.fits_broadcast(keys) or sizes.is_small(rows)):
+        if not sizes.is_small(rows):
             keys = materialize(keys)
         if not sizes.fits_broadcast(keys):
             return super().fetch(rows, buckets, keys)

@@ -1,8 +1,8 @@
 """A vault as a Spark data source: `spark.read.format("vault").load(root)`.
 
-Planning walks the top of the tree and cuts it into partitions of about equal numbers of files. It
-only counts the files, and tasks stream the names, so no process holds the listing of a mounted
-vault. A folder with very many files is shared by several tasks, by a hash of the names.
+Planning counts a bounded number of names at the top of the tree, and cuts it into partitions of
+about equal numbers of files. Tasks stream the names, so no process holds the listing of a mounted
+vault. A folder with very many entries is shared by several tasks, by a hash of the names.
 """
 
 import math
@@ -10,6 +10,7 @@ import zlib
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,12 +34,14 @@ from noteloom.sources.vault import NAMES_PER_TASK, open_tree, read_in_batches
 _PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
 # Each task that shares a folder reads through all of its names.
 _MAX_SHARES = 1024
-_PLANNED_FOLDERS = 20_000
+# Planning stops counting a folder once it has the files for this many tasks.
+_COUNTED_SHARES = 8
+_PLANNED_FOLDERS, _PLANNED_NAMES = 20_000, 2_000_000
 _FEWEST_FILES_PER_TASK = 256
 
 
 class Stretch(NamedTuple):
-    """The files of a `folder`, or one `share` of them, or everything `below` it."""
+    """One `share` of the files of a `folder`, and with `below` of its subtrees too."""
 
     folder: str
     share: int = 0
@@ -63,18 +66,21 @@ class VaultReader(DataSourceReader):
         self._planned_folders = int(options.get("planned_folders", _PLANNED_FOLDERS))
 
     def partitions(self) -> list[Stretches]:
-        counts, unplanned = self._survey()
+        counts, huge, unplanned = self._count_top()
         fair = math.ceil(sum(counts.values()) / self._min_tasks)
         room = min(self._files_per_task, max(fair, _FEWEST_FILES_PER_TASK))
-        tasks, packed, held = [], [], 0
+        most = min(_MAX_SHARES, max(self._min_tasks, _COUNTED_SHARES))
+        tasks = [[Stretch(folder, share, most, True)] for folder in huge for share in range(most)]
+        packed, held = [], 0
         for folder, files in counts.items():
             if files > room:
-                shares = min(_MAX_SHARES, math.ceil(files / room))
+                shares = math.ceil(files / room)
                 tasks += [[Stretch(folder, share, shares)] for share in range(shares)]
             elif files:
-                packed, held = [*packed, Stretch(folder)], held + files
-            if held >= room:
-                tasks, packed, held = [*tasks, packed], [], 0
+                packed.append(Stretch(folder))
+                if (held := held + files) >= room:
+                    tasks.append(packed)
+                    packed, held = [], 0
         subtrees = [Stretch(folder, below=True) for folder in unplanned]
         ways = min(len(subtrees), max(self._planned_folders, self._min_tasks))
         tasks += [subtrees[way::ways] for way in range(ways)]
@@ -84,26 +90,31 @@ class VaultReader(DataSourceReader):
         paths = (path for stretch in partition.parts for path in self._paths(stretch))
         return map(pa.RecordBatch.from_struct_array, read_in_batches(self.tree, paths))
 
-    def _survey(self) -> tuple[dict[str, int], deque[str]]:
-        """The number of files in each of the uppermost folders, and the folders below those."""
-        counts, pending = {}, deque([""])
-        while pending and len(counts) < self._planned_folders:
-            counts[folder := pending.popleft()] = 0
-            for path, is_folder in self._entries(folder):
-                if is_folder:
-                    pending.append(path)
-                else:
-                    counts[folder] += 1
-        return counts, pending
+    def _count_top(self) -> tuple[dict[str, int], list[str], deque[str]]:
+        """The files in each upper folder, the folders too large to count, and those not reached."""
+        counts, huge, pending, seen = {}, [], deque([""]), 0
+        countable = _COUNTED_SHARES * self._files_per_task
+        while pending and len(counts) < self._planned_folders and seen < _PLANNED_NAMES:
+            folder, files, subfolders = pending.popleft(), 0, []
+            for path, is_folder in islice(self._entries(folder), countable + 1):
+                files += not is_folder
+                subfolders += [path] if is_folder else []
+            seen += files + len(subfolders)
+            if files + len(subfolders) > countable:
+                huge.append(folder)
+            else:
+                counts[folder] = files
+                pending += subfolders
+        return counts, huge, pending
 
     def _paths(self, stretch: Stretch) -> Iterator[str]:
-        pending = [stretch.folder]
-        while pending:
-            for path, is_folder in self._entries(pending.pop()):
-                if is_folder and stretch.below:
-                    pending.append(path)
-                elif not is_folder and zlib.crc32(path.encode()) % stretch.shares == stretch.share:
-                    yield path
+        for path, is_folder in self._entries(stretch.folder):
+            if zlib.crc32(path.encode()) % stretch.shares != stretch.share:
+                continue
+            if not is_folder:
+                yield path
+            elif stretch.below:
+                yield from self._paths(Stretch(path, below=True))
 
     def _entries(self, folder: str) -> Iterator[tuple[str, bool]]:
         """The wanted paths in a folder. One that can't be listed counts as an unreadable file."""

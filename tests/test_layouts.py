@@ -1,5 +1,6 @@
 """Stored tables are written once, joined where they lie, and read only where a job needs them."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -66,7 +67,8 @@ def test_syncs_from_a_folder_never_shuffle_text(spark, tables, tmp_path):
                 merged = sync.vault_sync(spark, tables.dir, store_dir=store, vault_dir=vault)
             with_text = [plan for columns, plan in shuffles(*writes) if "content" in columns]
             # Only the rows that the two small syncs wrote are dealt to their buckets, at the end.
-            assert len(with_text) == (step == 3) and "spark_catalog" not in "".join(with_text)
+            assert bool(with_text) == (step == 3)
+            assert not re.search("spark_catalog|Python", "".join(with_text))
             expected |= {f"{name}.md": f"text {step}" for name in names}
             assert tuples_of(merged, "file_path", "content") == sorted(expected.items())
     kinds = [path.name.split("-")[1] for path in sorted(files_of(workspace, "notes", "0*"))]

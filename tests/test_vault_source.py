@@ -9,9 +9,8 @@ from noteloom.plans.sync import vault_scan
 from noteloom.sources.vault_source import FilteringVaultReader, register_vault_source
 from tests.support import plan_nodes, recorded_writes, rows_of, tuples_of
 
-PATHS = sorted(
-    [*(f"flat/{n}.md" for n in range(60)), "Work/a.md", "Work/x/y/b.md", "Workshop/c.md", ".d.md"]
-)
+PATHS = [".d.md", "Work/a.md", "Work/x/y/b.md", "Workshop/c.md"]
+PATHS += sorted([*(f"flat/{n}.md" for n in range(60)), "flat/inner/e.md"])
 
 
 @pytest.fixture
@@ -29,9 +28,9 @@ def tasks_of(reader: FilteringVaultReader) -> list[list[str]]:
     ]
 
 
-@pytest.mark.parametrize("planned_folders, largest", [(1, 60), (100, 20)])
-def test_every_file_goes_to_one_task_and_a_flat_folder_is_shared(vault, planned_folders, largest):
-    options = {"path": str(vault), "files_per_task": 10, "planned_folders": planned_folders}
+@pytest.mark.parametrize("planned, per_task, largest", [(1, 10, 61), (99, 10, 20), (99, 2, 20)])
+def test_each_file_goes_to_one_task_and_a_flat_folder_is_shared(vault, planned, per_task, largest):
+    options = {"path": str(vault), "files_per_task": per_task, "planned_folders": planned}
     tasks = tasks_of(FilteringVaultReader({**options, "min_tasks": 3}))
     assert sorted(path for task in tasks for path in task) == PATHS
     assert max(map(len, tasks)) <= largest
@@ -45,7 +44,7 @@ def test_every_file_goes_to_one_task_and_a_flat_folder_is_shared(vault, planned_
         ([In(("file_path",), ("Work/a.md", None, "no/e.md"))], ["Work/a.md"], 2),
         ([StringStartsWith(("file_path",), start) for start in ("Works", "W")], PATHS[3:4], 2),
         ([StringStartsWith(("file_path",), start) for start in ("flat", "W")], [], 1),
-        ([EqualTo(("content",), b"x")], PATHS, 6),
+        ([EqualTo(("content",), b"x")], PATHS, 7),
     ],
 )
 def test_a_filter_on_the_path_keeps_the_listing_out_of_other_folders(vault, pushed, paths, entered):
@@ -61,7 +60,7 @@ def test_the_listing_of_a_huge_folder_is_never_held(vault):
     def endless_names(folder: str) -> Iterator[tuple[str, bool]]:
         return ((f"{number:0100d}.md", False) for number in range(50_000))
 
-    reader = FilteringVaultReader({"path": str(vault), "files_per_task": 500})
+    reader = FilteringVaultReader({"path": str(vault), "files_per_task": 500, "min_tasks": 100})
     reader.tree.names = endless_names
     tasks_of(FilteringVaultReader({"path": str(vault)}))
     tracemalloc.start()
