@@ -1,13 +1,19 @@
+import base64
 import hashlib
+import re
 import zlib
 from collections import Counter
+from urllib.parse import urlsplit
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from noteloom.llm import queries, queries_sql
-from tests.llm.support import in_order, tuples
+from tests.llm.support import in_order, smallest_reachable, tuples
 from tests.llm.test_secret_scan import generic_spans, joined
 
 
@@ -17,6 +23,11 @@ def documents(sample_dir) -> dict[int, dict]:
     return {row["doc_id"]: row for row in rows}
 
 
+@pytest.fixture(scope="module")
+def pages(sample_dir) -> list[dict]:
+    return pq.read_table(f"{sample_dir}/pages.parquet").sort_by("page_id").to_pylist()
+
+
 @pytest.mark.parametrize("name", ["nearest_vectors", "infilled_documents", "source_divergences"])
 def test_queries_equal_their_sql(spark, sample_dir, name):
     database = duckdb.connect()
@@ -55,3 +66,77 @@ def test_no_address_of_the_sample_survives(spark, sample_dir, documents):
 def test_every_sample_document_has_parity(spark, sample_dir, documents):
     tokens = queries.piece_tokens(spark, sample_dir)
     assert tokens.where("parity AND round_trip").count() == len(documents)
+
+
+def test_only_lines_that_occur_elsewhere_are_removed(spark, sample_dir, documents):
+    before = Counter(line for doc in documents.values() for line in doc["text"].split("\n"))
+    rows = queries.deduplicated_lines(spark, sample_dir).collect()
+    after = Counter(line for row in rows for line in row.text.split("\n"))
+    assert len(rows) == len(documents) and after.total() < before.total()
+    assert {line.strip() for line in before} | {""} == {line.strip() for line in after} | {""}
+    assert all(after[line] <= 1 for line in before if len(line.split()) > 50)
+
+
+def test_fingerprints_and_groups_equal_a_comparison_of_all_pairs(spark, sample_dir, documents):
+    def fingerprint(text: str) -> int:
+        terms = text.encode().lower().split()
+        shingles = [b" ".join(terms[i : i + 4]) for i in range(max(len(terms) - 3, bool(terms)))]
+        hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
+        return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
+
+    prints = {doc_id: fingerprint(doc["text"] or "") for doc_id, doc in documents.items()}
+    links = [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 4]
+    groups = smallest_reachable(prints, links)
+    found = queries.simhash_duplicates(spark, sample_dir)
+    expected = [(doc_id, f"{prints[doc_id]:016x}", groups[doc_id]) for doc_id in prints]
+    assert tuples(found, "doc_id", "fingerprint", "component_id") == in_order(expected)
+
+
+def test_near_copies_of_sample_vectors_join_their_originals(spark, sample_dir, tmp_path):
+    originals = pq.read_table(f"{sample_dir}/embeddings.parquet")
+    rows, shift = originals.to_pylist(), 10**6
+    copies = [
+        {**row, "vec_id": row["vec_id"] + shift, "embedding": [x + 0.01 for x in row["embedding"]]}
+        for row in rows[:40]
+    ]
+    both = pa.Table.from_pylist(rows + copies, originals.schema)
+    pq.write_table(both, tmp_path / "embeddings.parquet")
+    dropped = queries.embedding_duplicates(spark, str(tmp_path)).where("NOT kept")
+    expected = [(copy["vec_id"], 1, copy["vec_id"] - shift) for copy in copies]
+    assert tuples(dropped, "vec_id", "n_links", "component_id") == in_order(expected)
+
+
+def test_listed_pages_get_the_verdict_of_their_longest_entry(spark, sample_dir, pages):
+    rows = {row.page_id: row for row in queries.url_verdicts(spark, sample_dir).collect()}
+    assert len(rows) == len(pages)
+    for page in pages:
+        row, url = rows[page["page_id"]], urlsplit(page["url"])
+        fitting = {
+            entry["host"] + entry["path"]: entry["verdict"]
+            for entry in queries.URL_LISTING
+            if f".{row.host}".endswith(f".{entry['host']}") and url.path.startswith(entry["path"])
+        }
+        assert (row.host, row.path) == (url.netloc.lower(), url.path)
+        assert row.rule == max(fitting, key=len, default=None)
+        assert row.verdict == fitting.get(row.rule, "block" if row.mined_tokens else "allow")
+
+
+def test_every_source_of_the_mix_comes_near_its_target(spark, sample_dir, documents):
+    taken, targets, total = Counter(), {}, 0
+    for row in queries.source_mix(spark, sample_dir).collect():
+        doc = documents[row.doc_id]
+        assert row.taken <= 2 * row.size == 2 * len(re.findall(r"[^ \t-\r]+", doc["text"] or ""))
+        taken[doc["source"]] += row.taken
+        targets[doc["source"]], total = row.target, total + row.size
+    assert sum(targets.values()) == pytest.approx(1.5 * total)
+    assert taken == pytest.approx(targets, rel=0.05)
+
+
+def test_archived_pages_come_back_with_their_digests(spark, sample_dir, pages):
+    payloads = {page["page_id"]: (page["html"] or "").encode() for page in pages}
+    last, expected = {payload: page_id for page_id, payload in payloads.items()}, []
+    for page_id, payload in payloads.items():
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        kind = ("response", None) if last[payload] == page_id else ("revisit", last[payload])
+        expected.append((page_id, len(payload), digest, *kind))
+    assert tuples(queries.archived_pages(spark, sample_dir), "*") == in_order(expected)
