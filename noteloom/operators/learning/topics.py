@@ -5,9 +5,9 @@ The leading directions of the notes' TF-IDF matrix are found by subspace iterati
 directions and back, and only the per-term sums are shuffled.
 """
 
-import zlib
+import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +22,14 @@ from noteloom.scaling.sizes import spread
 from noteloom.schemas import TableSpec
 
 TOPIC_MODEL = TableSpec(
-    "topic_model", {"slot": "bigint", "rarity": "double", "vector": "array<float>"}
+    "topic_model",
+    {"slot": "bigint", "signature": "array<bigint>", "rarity": "double", "vector": "array<float>"},
 )
 
 # Terms are hashed into as many slots as fit this size, so no vocabulary is too large.
 _MODEL_BYTES = 64 << 20
+# Each slot has a Bloom filter of its terms, in which a term sets one bit in each of these words.
+_SIGNATURE_WORDS = 16
 
 
 class _Sparse(NamedTuple):
@@ -51,21 +54,31 @@ def note_text() -> Column:
     return F.concat_ws("\n", "title", "content")
 
 
-def _slot_counts(texts: pa.StringArray, dimension: int) -> tuple[np.ndarray, ...]:
-    """Each slot that terms hash to, a text that has such terms, and how many, sorted so."""
-    terms = split_terms(texts)
-    hashes = np.fromiter(map(zlib.crc32, np.asarray(terms.distinct.cast(pa.binary()))), np.int64)
-    return terms._replace(ids=hashes[terms.ids] % (_MODEL_BYTES // (8 * dimension))).count()
+def _hashed(terms: pa.StringArray, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's slot, and the bit that it sets in each word of that slot's signature."""
+    layout = np.dtype([("slot", "<u4"), ("bits", "u1", _SIGNATURE_WORDS)])
+    encoded = np.asarray(terms.cast(pa.binary()))
+    digests = [hashlib.blake2b(term, digest_size=layout.itemsize).digest() for term in encoded]
+    hashes = np.frombuffer(b"".join(digests), layout)
+    slots = hashes["slot"].astype(np.int64) % (_MODEL_BYTES // (8 * dimension))
+    return slots, 1 << (hashes["bits"] % 64).astype(np.int64)
+
+
+def _signatures(rows: pa.Table) -> np.ndarray:
+    return np.asarray(rows["signature"].combine_chunks().flatten()).reshape(-1, _SIGNATURE_WORDS)
 
 
 @dataclass(frozen=True, eq=False)
 class TopicEmbedder:
     """Sums the vectors of a text's terms, weighted by TF-IDF.
 
-    Terms are hashed, and `slots` lists in order those that training saw. Others add nothing.
+    Terms are hashed, and `slots` lists in order those that training saw. An unknown term adds
+    nothing even if it has such a slot, since it doesn't fit that one's row of `signatures`. It does
+    so by chance about once in 10^11 with 15 terms in a slot, and once in 300 with 75.
     """
 
     slots: np.ndarray
+    signatures: np.ndarray
     rarities: np.ndarray
     vectors: np.ndarray
     name: str = "vault-topics"
@@ -79,22 +92,26 @@ class TopicEmbedder:
 
     def weigh(self, texts: pa.StringArray) -> _Sparse:
         """The TF-IDF matrix of the texts, with rows of length 1."""
-        counted = _slot_counts(texts, self.dimension)
-        seen = np.isin(counted[0], self.slots)
-        slots, rows, counts = (part[seen] for part in counted)
-        columns = np.searchsorted(self.slots, slots)
+        terms = split_terms(texts)
+        slots, bits = _hashed(terms.distinct, self.dimension)
+        known, places = np.isin(slots, self.slots), np.searchsorted(self.slots, slots)
+        known[known] = (self.signatures[places[known]] & bits[known]).all(axis=1)
+        used = known[terms.ids]
+        seen = terms._replace(rows=terms.rows[used], ids=places[terms.ids[used]])
+        columns, rows, counts = seen.count()
         values = (1 + np.log(counts)) * self.rarities[columns]
         return _Sparse(rows, columns, values / np.sqrt(np.bincount(rows, values**2))[rows])
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        columns = [self.slots, self.rarities, to_vectors(self.vectors.astype(np.float32))]
+        vectors = to_vectors(self.vectors.astype(np.float32))
+        columns = [self.slots, to_vectors(self.signatures), self.rarities, vectors]
         return spark.createDataFrame(pa.table(columns, list(TOPIC_MODEL.columns)))
 
     @classmethod
     def from_frame(cls, stored: DataFrame, dimension: int) -> "TopicEmbedder":
         rows = stored.toArrow().sort_by("slot")
         vectors = to_matrix(rows["vector"]).reshape(len(rows), dimension)
-        return cls(rows["slot"].to_numpy(), rows["rarity"].to_numpy(), vectors)
+        return cls(rows["slot"].to_numpy(), _signatures(rows), rows["rarity"].to_numpy(), vectors)
 
 
 def train_topic_embedder(notes: DataFrame, dimension: int, passes: int = 1) -> TopicEmbedder:
@@ -103,22 +120,29 @@ def train_topic_embedder(notes: DataFrame, dimension: int, passes: int = 1) -> T
     used = _texts_per_slot(texts, dimension)
     slots, rarities = used["slot"].to_numpy(), np.log1p(notes.count() / used["texts"].to_numpy())
     start = np.random.default_rng(0).standard_normal((len(slots), dimension))
-    model = TopicEmbedder(slots, rarities, start)
+    model = TopicEmbedder(slots, _signatures(used), rarities, start)
     for _ in range(passes if len(slots) else 0):
         basis = np.linalg.qr(_there_and_back(texts, model)).Q
         padded = np.pad(basis, [(0, 0), (0, dimension - basis.shape[1])])
-        model = TopicEmbedder(slots, rarities, padded.astype(np.float32))
+        model = replace(model, vectors=padded.astype(np.float32))
     return model
 
 
 def _texts_per_slot(texts: DataFrame, dimension: int) -> pa.Table:
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in (portion for batch in batches for portion in portions(batch["text"])):
-            slots, counts = np.unique(_slot_counts(portion, dimension)[0], return_counts=True)
-            yield pa.record_batch({"slot": slots, "texts": counts})
-
-    partials = texts.mapInArrow(count_batches, "slot long, texts long")
-    return partials.groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow().sort_by("slot")
+            terms = split_terms(portion)
+            hashed, bits = _hashed(terms.distinct, dimension)
+            slots, places = np.unique(hashed, return_inverse=True)
+            signatures = np.zeros((len(slots), _SIGNATURE_WORDS), np.int64)
+            np.bitwise_or.at(signatures, places, bits)
+            counts = np.bincount(terms._replace(ids=places[terms.ids]).count()[0])
+            yield pa.record_batch({"slot": slots, "texts": counts, "bits": to_vectors(signatures)})
+
+    partials = texts.mapInArrow(count_batches, "slot long, texts long, bits array<long>")
+    signature = F.array(*[F.bit_or(F.col("bits")[word]) for word in range(_SIGNATURE_WORDS)])
+    totals = F.sum("texts").alias("texts"), signature.alias("signature")
+    return partials.groupBy("slot").agg(*totals).toArrow().sort_by("slot")
 
 
 def _there_and_back(texts: DataFrame, model: TopicEmbedder) -> np.ndarray:

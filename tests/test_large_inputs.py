@@ -2,11 +2,12 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from noteloom.functions import front_matter
 from noteloom.operators.graph import cocitation
-from noteloom.operators.learning.topics import train_topic_embedder
+from noteloom.operators.learning.topics import TOPIC_MODEL, TopicEmbedder, train_topic_embedder
 from noteloom.operators.sections import Recipe
 from noteloom.plans import browsing, learning, searching, sync
 from noteloom.scaling import sizes
@@ -16,11 +17,13 @@ from tests import fakes
 from tests.support import evaluate, settings, tuples_of
 
 
-def test_no_note_of_a_huge_vocabulary_gets_zeros(spark, tables):
+def test_in_a_huge_vocabulary_only_unknown_texts_get_zeros(spark, tables):
     texts = [" ".join(f"w{note}x{word}" for word in range(50)) for note in range(4000)] + ["y" * 99]
     tables.put(NOTES, [{"id": str(i), "content": text} for i, text in enumerate(texts)])
-    vectors = learning.vault_embedder(spark, tables.dir)
+    vectors = learning.vault_embedder(spark, tables.dir, store_dir=tables.store)
     assert vectors.where("forall(embedding, value -> value = 0)").count() == 0
+    model = TopicEmbedder.from_frame(read_table(spark, tables.store, TOPIC_MODEL), 64)
+    assert not model.embed(pa.array([text.replace("x", "z") for text in texts[:1000]])).any()
 
 
 def test_the_length_and_depth_of_front_matter_do_not_change_its_reading(spark):
