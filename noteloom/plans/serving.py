@@ -115,7 +115,8 @@ def serve_note_requests(
 
     An answer has the note that the request picked and its numbers of sections and links at that
     moment. A request is served once: a later run returns its stored answer, and serves only those
-    that are new. Requests that pick no note are reported.
+    that are new. Requests that pick no note are reported. After a stop, start this job again before
+    any other writes the notes.
     """
     workspace = Workspace(spark, data_dir, store_dir)
     requests, answers = workspace.read(NOTE_REQUESTS), workspace.table(ANSWERS)

@@ -33,6 +33,7 @@ WINNERS = TableSpec(
     "winners",
     {**_SAVE, "batch_id": "bigint", "file_created_at": "timestamp", "from_feed": "boolean"},
     key=("file_path",),
+    layout=NOTES.layout,
 )
 """Each path's winning save and the batch that brought it, the earliest creation time of all its
 saves, and whether it was the feed that made the note."""
@@ -265,11 +266,11 @@ def _with_backdated(rows: DataFrame, saves: DataFrame, notes: Table) -> DataFram
 
 
 def _of_paths(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow a large table to a small batch's paths, so that it is only scanned, not shuffled."""
+    """Narrow a large table to a small batch's paths, so that only their buckets are read."""
     paths = batch.select("file_path").distinct()
     if is_small(stored) or not fits_broadcast(paths):
         return stored
-    return stored.join(paths, "file_path", "left_semi")
+    return NOTES.layout.fetch(stored, 1, paths)
 
 
 def _replace_rows(

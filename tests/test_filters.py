@@ -85,7 +85,7 @@ def test_a_leading_wildcard_meets_only_the_paths_with_its_rarest_trigram(spark,
     tables.put(SAVED_FILTERS, [wanted])
     notes, filters = read_tables(spark, tables.dir, NOTES, SAVED_FILTERS)
     assert selection.folder_candidates(notes, filters, F.col("file_path")).count() == 4
-    with settings(spark, {BUCKET_BYTES.name: 1000}):
+    with settings(spark, {BUCKET_BYTES.name: 1500}):
         index = FilterIndex(Workspace(spark, tables.dir, tables.store)).refresh()
     met = index.candidates(filters).select("file_path")
     assert len(tuples_of(met)) == 4 and files_read(met, FILTER_POSTINGS.name) == 1

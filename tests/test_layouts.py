@@ -14,6 +14,7 @@ from noteloom.scaling import sizes
 from noteloom.schemas import NOTE_REQUESTS, NOTES, RELATIONSHIPS, SECTIONS, VAULT_FILES
 from noteloom.sources.layouts import BUCKET_BYTES
 from noteloom.sources.workspace import Workspace
+from noteloom.streaming import saves
 from tests import fakes
 from tests.support import (
     assert_same_rows,
@@ -150,6 +151,14 @@ class TestSingleNotes:
         assert "dynamicpruning" in plan_of(found) and len(files_of(workspace, SECTIONS.name)) > 16
         assert files_read(found, f"{SECTIONS.name}/0000000001") == 1
 
+    def test_a_stream_batch_reads_only_the_bucket_of_its_path(self, workspace, sample_dir):
+        note = load(sample_dir, NOTES)[7]
+        batch = workspace.spark.sql("SELECT ? AS file_path", [note["file_path"]])
+        notes = workspace.table(NOTES)
+        known = saves._known_paths(batch, saves.winners_of(notes), notes)
+        assert [row["note"]["id"] for row in rows_of(known)] == [note["id"]]
+        assert files_read(known, f"{NOTES.name}/0000000001") == 1
+
     def test_a_note_and_its_links_are_found_by_any_key(self, spark, workspace, sample_dir):
         store, notes = NoteStore(workspace), load(sample_dir, NOTES)
         edges, sections = load(sample_dir, RELATIONSHIPS), load(sample_dir, SECTIONS)
