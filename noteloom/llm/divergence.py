@@ -14,13 +14,16 @@ from noteloom.functions.matrices import steps_for
 from noteloom.llm.batches import utf8
 from noteloom.llm.iceberg import frequent_terms, tally_terms
 from noteloom.scaling.scratch import materialize
-from noteloom.scaling.sizes import Limit
+from noteloom.scaling.sizes import Limit, shuffle_partitions
 from noteloom.scaling.skew import lookup, top_ranked
 
 SCALE = 1_000_000_000
 
+# Fewer counts than this aren't worth a task of their own.
+_SMALLEST_SLICE = 2000
+
 SLICE_ROWS = Limit("spark.noteloom.divergenceSliceRows", 250_000)
-"""About how many counts of a language are compared in one place."""
+"""About the most counts of a language that are compared in one place."""
 
 BLOCK_PAIRS = Limit("spark.noteloom.divergenceBlockPairs", 1_000_000)
 """About how many pairs of sources are summed in one place."""
@@ -98,6 +101,9 @@ def _groups(texts: DataFrame, terms: DataFrame, counts: DataFrame, smoothing: in
     vocabularies = terms.groupBy("lang").agg((F.count("*") * smoothing).alias("added"))
     language, slice_rows = Window.partitionBy("lang"), SLICE_ROWS.get(texts.sparkSession)
     pairs, block_pairs = F.count("*").over(language) ** 2, BLOCK_PAIRS.get(texts.sparkSession)
+    # Every slice gives a sum for each pair, so it should hold at least as many counts.
+    held, tasks = F.sum("v").over(language), F.lit(shuffle_partitions(texts.sparkSession))
+    worthwhile = F.least(held / F.greatest(pairs, F.lit(_SMALLEST_SLICE)), tasks)
     return (
         texts.select("lang", "source")
         .distinct()
@@ -110,7 +116,7 @@ def _groups(texts: DataFrame, terms: DataFrame, counts: DataFrame, smoothing: in
             (F.row_number().over(language.orderBy("source")) - 1).alias("number"),
             (F.col("n") + F.col("added")).alias("mass"),
             (F.sum("n").over(language) + F.col("added")).alias("lang_mass"),
-            (F.floor(F.sum("v").over(language) / slice_rows) + 1).alias("slices"),
+            (F.floor(F.greatest(held / slice_rows, worthwhile)) + 1).alias("slices"),
             F.ceil(pairs / block_pairs).alias("blocks"),
         )
     )
