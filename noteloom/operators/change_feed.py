@@ -69,7 +69,7 @@ class SyncChanges:
         affected = stacked([self.notes, self._store.notes_with_ids(untouched)])
         sources = materialize(affected.select(*_NAME, "content"))
         targets = links.find_targets(sources).select(F.lower("target"))
-        ends = materialize(self._claims_after(targets))
+        ends = materialize(self._store.claims_after(targets, self.notes))
         fresh = links.build_edges(sources, ends, self._run_time)
         stored = self._store.edges_from(sources.select("id"))
         stored = stored.join(self._old_offsets(), "id", "left")
@@ -102,16 +102,7 @@ class SyncChanges:
         """The `title_key` of each title whose links lead to another note or spelling afterwards."""
         retitled = self.notes.where("NOT title <=> old.title")
         keys = retitled.selectExpr("explode(array(lower(title), lower(old.title))) AS title_key")
-        before = links.title_owners(self._store.claims_to(keys))
-        before = before.selectExpr("title_key", "owner AS was")
-        owners = links.title_owners(self._claims_after(keys)).join(before, "title_key", "full")
-        moved = owners.where("NOT owner <=> was").join(keys.distinct(), "title_key")
-        return materialize(moved.select("title_key"))
-
-    def _claims_after(self, title_keys: DataFrame) -> DataFrame:
-        """At least the notes that have one of these lower-cased titles after the sync."""
-        unchanged = self._store.claims_to(title_keys).join(self.notes, "file_path", "left_anti")
-        return unchanged.unionByName(self.notes.select(*_NAME))
+        return self._store.titles_changing_hands(keys, self.notes)
 
     def _old_offsets(self) -> DataFrame:
         """Stored edges have no offset, so that of a deleted one comes from the old text."""

@@ -11,7 +11,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noteloom.operators import selection
+from noteloom.operators import links, selection
+from noteloom.scaling.scratch import materialize
 from noteloom.schemas import NOTES, RELATIONSHIPS, SECTIONS
 from noteloom.sources.postings import Indexing, Postings
 from noteloom.sources.workspace import Workspace
@@ -68,6 +69,19 @@ class NoteStore:
         """As `names_of`, for all notes whose lower-cased title is one of the keys."""
         return _find(self._names, "title", title_keys)
 
+    def claims_after(self, title_keys: DataFrame, incoming: DataFrame) -> DataFrame:
+        """At least the `claims_to` these titles once the `incoming` notes have been stored."""
+        unchanged = self.claims_to(title_keys).join(incoming, "file_path", "left_anti")
+        return unchanged.unionByName(incoming.select(unchanged.columns))
+
+    def titles_changing_hands(self, title_keys: DataFrame, incoming: DataFrame) -> DataFrame:
+        """Each `title_key` among these that `incoming` notes give to another note or spelling."""
+        keys = title_keys.toDF("title_key")
+        before = links.title_owners(self.claims_to(keys)).selectExpr("title_key", "owner AS was")
+        after = links.title_owners(self.claims_after(keys, incoming))
+        moved = after.join(before, "title_key", "full").where("NOT owner <=> was")
+        return materialize(moved.join(keys.distinct(), "title_key").select("title_key"))
+
     def sections_of(self, note_ids: DataFrame, section_type: str | None = None) -> DataFrame:
         asked = note_ids.toDF("note_id").withColumn("section_type", F.lit(section_type))
         if section_type is None:

@@ -16,12 +16,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from noteloom.functions.embedders import embed
 from noteloom.operators import links, sections
 from noteloom.operators.history import SAVE_ORDER
+from noteloom.operators.note_store import NoteStore
 from noteloom.operators.notes import as_notes, parse_files
 from noteloom.operators.rejects import REASON, accepted, rejected
 from noteloom.operators.sections import DEFAULT_RECIPE, Recipe, cut_sections
-from noteloom.scaling.scratch import Iteration
+from noteloom.scaling.scratch import Iteration, materialize
 from noteloom.scaling.sizes import fits_broadcast, is_small
-from noteloom.scaling.skew import among
+from noteloom.scaling.skew import not_among
 from noteloom.schemas import NOTES, RELATIONSHIPS, SECTIONS, TableSpec
 from noteloom.sources.tables import Table
 from noteloom.sources.workspace import Workspace
@@ -97,38 +98,42 @@ def sync_vault(
 
     Links from the feed follow their title to a note that gets or loses it later. A note on which
     the model fails keeps its earlier sections, and is reported.
+
+    A batch reads the partitions of its own notes, and of those that link to a title which changes
+    hands. Titles come from the store's indexes, so editing a hub doesn't read its backlinks.
     """
     notes, edges, passages = map(workspace.table, (NOTES, RELATIONSHIPS, SECTIONS))
     winners, rejects = vault_winners(workspace), workspace.rejects("stream_refresh")
     embedded, linked = Iteration(), Iteration()
 
-    def write_sections(saved: DataFrame) -> None:
+    def write_sections(store: NoteStore, saved: DataFrame) -> None:
         built = embedded.advance(
             sections.build_sections(saved, run_time, recipe),
             failures=F.count_if(F.col(REASON) == sections.NO_VECTOR),
         )
-        stored, fresh, owners = passages.read(), accepted(built), saved.select("id")
+        stored, fresh = store.sections_of(saved.select("id")), accepted(built)
         if embedded.measures["failures"]:
             rejects.upsert(rejected(built, "embed", sections.section_key()))
             spared, fresh = sections.without_failed_notes(built, stored)
-            owners = owners.join(spared.toDF("id"), "id", "left_anti")
-        passages.exchange(among(stored, "note_id", owners), fresh)
-
-    def write_edges(saved: DataFrame, former_titles: DataFrame) -> None:
-        before, stored = notes.read().select("id", "file_path", "title"), edges.read()
-        others = before.join(saved, "file_path", "left_anti")
-        after = others.unionByName(saved.select(before.columns))
-        streamed = others.join(winners.read(), "file_path", "left_semi").select("id")
-        titles = saved.select("title").union(former_titles)
-        moved = links.moved_edges(among(stored, "start_node_id", streamed), after, titles)
-        fresh = links.build_edges(saved, after, run_time).select(stored.columns)
-        changes = linked.advance(fresh.unionByName(moved.withColumn("updated_at", F.lit(run_time))))
-        edges.exchange(among(stored, "start_node_id", saved.select("id")), changes)
+            stored = not_among(stored, "note_id", spared)
+        passages.exchange(stored, fresh)
+
+    def write_edges(store: NoteStore, saved: DataFrame, former_titles: DataFrame) -> None:
+        titles = saved.select("title").union(former_titles).select(F.lower("title"))
+        contested = store.titles_changing_hands(titles, saved)
+        targets = links.find_targets(saved).select(F.lower("target"))
+        ends = materialize(store.claims_after(targets.union(contested), saved))
+        changes = links.build_edges(saved, ends, run_time).select(*RELATIONSHIPS.columns)
+        if not contested.isEmpty():
+            naming = store.edges_from(_streamed_linkers(store, winners, saved, contested))
+            moved = links.moved_edges(naming, ends, contested.toDF("title"))
+            changes = changes.unionByName(moved.withColumn("updated_at", F.lit(run_time)))
+        edges.exchange(store.edges_from(saved.select("id")), linked.advance(changes))
 
     def write(saves: DataFrame) -> None:
-        saved = _overwritten(saves, run_time)
-        write_sections(saved)
-        write_edges(saved, saves.where("is_later").select(F.explode("note.titles")))
+        store, saved = NoteStore(workspace), _overwritten(saves, run_time)
+        write_sections(store, saved)
+        write_edges(store, saved, saves.where("is_later").select(F.explode("note.titles")))
         # The notes go last, so that a batch that is run again still sees the former titles.
         notes.upsert(_with_backdated(saved, saves, notes))
 
@@ -234,6 +239,16 @@ def _known_paths(batch: DataFrame, winners: Table, notes: Table | None) -> DataF
     )
 
 
+def _streamed_linkers(
+    store: NoteStore, winners: Table, saved: DataFrame, title_keys: DataFrame
+) -> DataFrame:
+    """The ids of the notes from earlier batches that link to one of these lower-cased titles."""
+    linking = store.names_of(store.ends_named(title_keys).select("start_node_id"))
+    others = materialize(linking.join(saved, "file_path", "left_anti"))
+    streamed = winners.fetch(others.select("file_path"))
+    return others.join(streamed, "file_path", "left_semi").select("id")
+
+
 def _latest_saves(batch: DataFrame) -> DataFrame:
     """Accepted saves are reduced per path before the shuffle; each rejected one stays apart."""
     apart = F.when(F.col(REASON).isNotNull(), F.col("version_id"))
@@ -262,7 +277,8 @@ def _with_backdated(rows: DataFrame, saves: DataFrame, notes: Table) -> DataFram
     if earlier.isEmpty():
         return rows
     times = earlier.select("file_path", "file_created_at")
-    return rows.unionByName(notes.read().drop("file_created_at").join(times, "file_path"))
+    stored = notes.fetch(times.select("file_path"))
+    return rows.unionByName(stored.drop("file_created_at").join(times, "file_path"))
 
 
 def _of_paths(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -8,10 +8,17 @@ import pytest
 
 from noteloom.operators.note_store import NoteStore
 from noteloom.operators.sections import Recipe
-from noteloom.plans import browsing, embedding, sync
+from noteloom.plans import browsing, embedding, streams, sync
 from noteloom.plans.browsing_sql import SECTIONS_BY_NOTE
 from noteloom.scaling import sizes
-from noteloom.schemas import NOTE_REQUESTS, NOTES, RELATIONSHIPS, SECTIONS, VAULT_FILES
+from noteloom.schemas import (
+    FILE_VERSIONS,
+    NOTE_REQUESTS,
+    NOTES,
+    RELATIONSHIPS,
+    SECTIONS,
+    VAULT_FILES,
+)
 from noteloom.sources.layouts import BUCKET_BYTES
 from noteloom.sources.workspace import Workspace
 from noteloom.streaming import saves
@@ -30,6 +37,7 @@ from tests.support import (
     shuffles,
     tuples_of,
 )
+from tests.test_shared_store import save
 from tests.test_sync import file, merged_notes
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -181,3 +189,15 @@ class TestSingleNotes:
             assert sorted(row["id"] for row in rows_of(found)) == sorted(r["id"] for r in expected)
             opened = files_read(found, f"{spec.name}/0000000001")
             assert 0 < opened <= len(files_of(workspace, spec.name)) / 4
+
+    def test_a_streamed_edit_of_a_hub_reads_only_its_own_partitions(self, spark, workspace, tables):
+        store, hub = NoteStore(workspace), spark.sql("SELECT 'home' AS key")
+        assert store.claims_to(hub).count() and store.ends_named(hub).count() > 100
+        tables.deliver(FILE_VERSIONS, [save(1, "Home.md", "# Home\n[[Nowhere]]")])
+        with recorded_writes() as writes:
+            streams.stream_vault_refresh(spark, tables.dir, store_dir=workspace.store_dir)
+        for spec in (SECTIONS, RELATIONSHIPS):
+            snapshot = f"{spec.name}/0000000001"
+            (reader,) = [write for write in writes if scanned_columns([write], snapshot)]
+            assert rows_of(reader)
+            assert 0 < files_read(reader, snapshot) <= len(files_of(workspace, spec.name)) / 4
