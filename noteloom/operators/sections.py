@@ -119,17 +119,13 @@ def due_note_ids(notes: DataFrame, sections: DataFrame) -> DataFrame:
 def reembed(sections: DataFrame, embedder: Embedder, run_time: datetime) -> DataFrame:
     """The same sections with vectors from another model; null where there are no words.
 
-    A section on which the model fails is marked, and stays as it was.
+    A section on which the model fails is marked. Its vector is null too, since the old one can't
+    be compared with the new ones.
     """
     raw_content = F.col("raw_content")
-    failed = F.isnull("new") & text.has_words(raw_content)
-    moved = {
-        "embedding": F.when(failed, F.col("embedding")).otherwise(F.col("new")),
-        "updated_at": F.when(failed, F.col("updated_at")).otherwise(F.lit(run_time)),
-        REASON: F.when(failed, NO_VECTOR),
-    }
-    embedded = spread(sections).withColumn("new", embed(raw_content, embedder))
-    return embedded.withColumns(moved).drop("new")
+    failed = F.isnull("embedding") & text.has_words(raw_content)
+    embedded = spread(sections).withColumn("embedding", embed(raw_content, embedder))
+    return embedded.withColumns({"updated_at": F.lit(run_time), REASON: F.when(failed, NO_VECTOR)})
 
 
 def _texts(notes: DataFrame, *columns: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from noteloom.functions.embedders import Embedder, embed
@@ -155,15 +155,23 @@ def reembed_sections(
     store_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     embedder: Embedder = DEFAULT_RECIPE.embedder,
+    max_failed_share: float = 0.01,
 ) -> DataFrame:
     """Move the stored sections to another model, without cutting the notes again.
 
-    A section on which the model fails keeps its old vector, and is reported.
+    The table never holds vectors of both models. A section on which the new one fails is reported
+    and loses its vector. If that befalls over `max_failed_share` of the sections, as in an outage,
+    the whole table stays with the old model and is returned unchanged.
     """
-    workspace = Workspace(spark, data_dir, store_dir)
-    embedded = sections.reembed(workspace.read(SECTIONS), embedder, run_time)
-    moved = workspace.write(SECTIONS, embedded)
-    report(workspace, moved, "reembed", "id")
+    workspace, counts = Workspace(spark, data_dir, store_dir), Observation()
+    stored = workspace.read(SECTIONS)
+    embedded = sections.reembed(stored, embedder, run_time).observe(
+        counts, F.count("*").alias("rows"), F.count(REASON).alias("failed")
+    )
+    draft = workspace.table(SECTIONS).draft(embedded)
+    report(workspace, draft.rows, "reembed", "id")
+    usable = counts.get["failed"] <= max_failed_share * counts.get["rows"]
+    moved = draft.publish() if usable else stored
     return moved.selectExpr("id AS section_id", "note_id", "embedding", "created_at", "updated_at")
 
 

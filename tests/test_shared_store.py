@@ -67,6 +67,16 @@ def test_an_outage_keeps_the_stored_sections(tables, run, workspace):
     assert workspace.rejects("reembed").read().count() == 2
 
 
+@pytest.mark.parametrize("share, moves", [(0.5, True), (0.4, False)])
+def test_a_partly_failed_move_never_mixes_two_models(tables, run, workspace, share, moves):
+    old = [0.5] * 64
+    tables.put(SECTIONS, [{"id": t, "raw_content": t, "embedding": old} for t in ("ok", "refuse")])
+    run(embedding.reembed_sections, embedder=fakes.hosted_model(), max_failed_share=share)
+    vectors = dict(tuples_of(workspace.read(SECTIONS), "id", "embedding"))
+    assert vectors == ({"ok": [2.0] * 64, "refuse": None} if moves else {"ok": old, "refuse": old})
+    assert workspace.rejects("reembed").read().count() == 1
+
+
 def test_a_refresh_fills_the_gap_that_a_failed_chunk_left(tables, run):
     tables.put(NOTES, [note("a", "refuse")])
     partly = run(embedding.embeddings_refresh, recipe=Recipe(embedder=fakes.hosted_model()))
