@@ -25,6 +25,10 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος",
 }
 
+# Common Chinese surnames: those that seldom start another word, and those that often do.
+HAN_SURNAMES = "王李张刘陈杨赵吴徐孙胡朱郭罗郑梁宋唐韩冯邓曹彭肖董袁潘蒋蔡"
+_AMBIGUOUS_HAN_SURNAMES = "黄周马高林何谢曾"
+
 # Latin, Greek and Cyrillic letters, and digits. Scripts without spaces may touch a mention.
 _WORD = r"A-Za-z0-9À-ɏΆ-ϿЀ-ӿ"
 _START, _END = rf"(?<![{_WORD}])", rf"(?![{_WORD}])"
@@ -38,7 +42,8 @@ _TITLES = rf"(?:Dr|Prof|{'|'.join(_TITLES_BY_GENDER.values())})\.?"
 _NO_NAMES = (
     "The|This|That|These|Those|There|Then|They|She|It|Its|We|You|His|Her|Our|And|But|If|In|On|At|"
     "As|For|From|With|When|What|Please|Thanks|Der|Die|Und|Les|Une|Los|Las|Una|"
-    "University|College|School|Institute|Hospital|Street|Avenue|Road|Foundation|Museum"
+    "University|College|School|Institute|Hospital|Street|Avenue|Road|Foundation|Museum|"
+    "Dear|President|Chancellor|Minister|Senator"
 )
 _NAME = rf"(?!(?:{_NO_NAMES}){_END})" + r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
@@ -47,6 +52,30 @@ _PERSON = (
     rf"({_NAME}(?: {_NAME}){{0,2}}){_END}"
 )
 
+# Words that tend to stand before a person's name, and after it.
+_CUES_BEFORE = (
+    "met|told|asked|married|interviewed|[Aa]ccording to|[Tt]hanks to|[Ww]ritten by|[Ss]igned by|"
+    "Dear|President|Chancellor|Minister|Senator"
+)
+_CUES_AFTER = (
+    "said|says|met|told|asked|wrote|married|died|was born|"
+    "sagte|schrieb|a dit|a écrit|dijo|escribió|сказала?|είπε"
+)
+# The pair is only looked at, so that each word can also start the next one.
+_PAIR = rf"(?=\p{{Lu}}){_START}(?=({_NAME} {_NAME}){_END})(?!{_TITLES} )"
+_CUED_PAIR = rf"{_PAIR}(?:(?<={_START}(?:{_CUES_BEFORE}) )|(?=\1 (?:{_CUES_AFTER}){_END}))"
+
+# Chinese has no capitals or spaces. A name is told by a title after it, by an introduction before
+# it, or by standing alone in a text of another script.
+_HAN = "[一-鿿]"
+_HAN_TITLES_BY_GENDER = {"female": "女士|小姐", "male": "先生"}
+_HAN_SURNAME = f"{_HAN}(?<=[{HAN_SURNAMES}{_AMBIGUOUS_HAN_SURNAMES}])"
+_HAN_NAME = f"{_HAN_SURNAME}(?:(?![{HAN_SURNAMES}]){_HAN}){{1,2}}"
+_HAN_PERSON = (
+    f"{_HAN_NAME}(?:(?=教授|博士|老师|医生|{'|'.join(_HAN_TITLES_BY_GENDER.values())})"
+    f"|(?!{_HAN})(?<=(?:(?:[我名]叫|姓名[:：]){_HAN}|[a-z] [{HAN_SURNAMES}]){_HAN}{{1,2}}))"
+)
+
 _DOMAIN = rf"(?:[{_WORD}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"[0-9A-Fa-f]{1,4}"
@@ -74,37 +103,65 @@ _ANY_PATTERN = "|".join(f"(?:{cue})(?:{value})" for _, cue, value in _PATTERNS)
 _NEEDED_SIGN, _NEEDED_WORD = r"[0-:@=_-]", "AKIA"
 
 DIGIT_KINDS = ("card", "ssn", "phone")
-CASELESS_KINDS = ("email", "ipv6", "given_name", "surname")
+NAME_KINDS = ("given_name", "surname")
+CASELESS_KINDS = ("email", "ipv6", *NAME_KINDS)
 
 
 def has_mention(text: Column) -> Column:
-    """Whether `mention_pattern` finds anything; false for null."""
+    """Whether `mention_pattern` finds anything without being told of people; false for null."""
     possible = text.rlike(_NEEDED_SIGN) | text.contains(_NEEDED_WORD)
     found = (possible & text.rlike(f"{_START}(?:{_ANY_PATTERN}){_END}")) | text.rlike(_PERSON)
-    return F.coalesce(found, F.lit(False))
+    return F.coalesce(found | text.rlike(_HAN_PERSON), F.lit(False))
 
 
-def mention_pattern(text: Column) -> Column:
+def mention_pattern(text: Column, people: Column) -> Column:
     """The pattern of all mentions in this text.
 
-    A person is introduced by a title or a listed given name. Each part of such a name is then a
-    mention wherever it stands in the text, also alone or in capitals.
+    A person is introduced by a title or a listed given name, or is one of the known `people`, an
+    array that may be null. Each part of such a name is then a mention wherever it stands in the
+    text, also alone or in capitals.
     """
-    people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
-    parts = F.array_remove(F.array_distinct(F.split(people, "[ -]")), "")
+    introduced = _all(text, _PERSON, 1), _all(text, _HAN_PERSON, 0)
+    # Descending order puts a name before any shorter one that it starts with.
+    parts = F.sort_array(name_parts(F.concat(*introduced, F.coalesce(people, F.array()))), False)
     names = F.transform(parts, lambda part: F.concat(F.lit("|"), part, F.lit("|"), F.upper(part)))
     return F.concat(F.lit(f"{_START}(?:{_ANY_PATTERN}"), F.array_join(names, ""), F.lit(f"){_END}"))
 
 
+def name_parts(names: Column) -> Column:
+    """The distinct words of an array of names."""
+    return F.array_remove(F.array_distinct(F.split(F.array_join(names, " "), "[ -]")), "")
+
+
+def cued_words(text: Column) -> Column:
+    """The distinct capitalised words that stand where only a person's name fits."""
+    return name_parts(F.concat(_all(text, _PERSON, 1), _all(text, _CUED_PAIR, 1)))
+
+
+def capitalised_pairs(text: Column) -> Column:
+    """Every two words in a row that are written like a name, without repeats."""
+    return F.array_distinct(_all(text, _PAIR, 1))
+
+
+def has_capitalised_pair(text: Column) -> Column:
+    return F.coalesce(text.rlike(_PAIR), F.lit(False))
+
+
+def prose_words(text: Column) -> Column:
+    """The distinct words outside addresses, paths and handles, where names lose their capitals."""
+    prose = F.regexp_replace(text, r"(?<!\S)(?=\S*?(?:[@_/]|\.\p{Ll}))\S++", "")
+    return F.array_distinct(_all(prose, r"(?:O['’])?\p{L}++", 0))
+
+
 def titled_names(text: Column) -> Column:
-    """A struct that lists by gender the given names after a title, as in "Ms. Zelda Quill"."""
+    """A struct that lists by gender the given names beside a title, as in "Ms. Zelda Quill"."""
 
-    def after(titles: str) -> Column:
-        pattern = rf"{_START}(?:{titles})\.? ({_NAME}) {_NAME}"
-        names = F.array_join(F.regexp_extract_all(text, F.lit(pattern), 1), "-")
-        return F.array_distinct(F.split(names, "-"))
+    def titled(gender: str) -> Column:
+        after = _all(text, rf"{_START}(?:{_TITLES_BY_GENDER[gender]})\.? ({_NAME}) {_NAME}", 1)
+        before = _all(text, f"{_HAN_NAME}(?={_HAN_TITLES_BY_GENDER[gender]})", 0)
+        return name_parts(F.concat(after, before)).alias(gender)
 
-    return F.struct(*[after(titles).alias(gender) for gender, titles in _TITLES_BY_GENDER.items()])
+    return F.struct(*map(titled, _TITLES_BY_GENDER))
 
 
 def parse_mention(mention: Column) -> Column:
@@ -156,5 +213,9 @@ def iban_remainder(account: Column) -> Column:
     return F.aggregate(F.split(F.replace(rotated, F.lit(" ")), ""), F.lit(0), append)
 
 
+def _all(text: Column, pattern: str, group: int) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), group)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from noteloom.functions.arrays import bind
 from noteloom.llm.entities import (
+    has_capitalised_pair,
     has_mention,
     identity,
     mention_pattern,
@@ -16,6 +17,7 @@ from noteloom.llm.entities import (
     titled_names,
 )
 from noteloom.llm.groups import attach
+from noteloom.llm.name_evidence import learn_names, people_in
 from noteloom.llm.rows import document_key, pack, unpack
 from noteloom.llm.surrogates import assign_surrogates, interleave, written_like
 from noteloom.scaling.scratch import materialize
@@ -28,24 +30,7 @@ def find_mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     surname (any other part of a name). A card or account that fails its checksum has a null kind.
     `gender` is what a title in the document says of a given name, and else null.
     """
-    text, mention = F.col(text_col).cast("string"), F.col("mention")
-    found = F.regexp_extract_all(text, mention_pattern(text), 0)
-
-    def with_gender(names: Column) -> Column:
-        def describe(one: Column, place: Column) -> Column:
-            fits = [F.when(F.array_contains(names[each], one), each) for each in ("female", "male")]
-            gender = F.coalesce(*fits).alias("gender")
-            return F.struct(place.alias("place"), one.alias("mention"), gender)
-
-        return F.transform(found, describe)
-
-    return (
-        docs.where(has_mention(text))
-        .select(document_key(id_col, text_col), F.inline(bind(titled_names(text), with_gender)))
-        .distinct()
-        .select("*", F.inline(F.array(parse_mention(mention))))
-        .withColumn("identity", identity(F.col("kind"), F.col("value")))
-    )
+    return _mentions(_suspect_and_clean(docs, id_col, text_col)[0], text_col)
 
 
 def replace_personal_data(
@@ -54,9 +39,10 @@ def replace_personal_data(
     """Every row of `docs` with surrogates in its text, their number `n_replaced` and their `kinds`.
 
     The same person, address or number gets the same surrogate in all documents, and different ones
-    get different surrogates. The same `key` and corpus always give the same result. The key is part
-    of the query plan, and the original values pass through `spark.checkpoint.dir`, so protect that
-    folder and the event logs as you protect the input.
+    get different surrogates. Names are also learned from the corpus, and a mailbox that spells a
+    name follows that name's surrogate. The same `key` and corpus always give the same result. The
+    key is part of the query plan, and the original values pass through `spark.checkpoint.dir`, so
+    protect that folder and the event logs as you protect the input.
 
     Null, empty and clean texts stay exactly as they are, and long ones are read whole. Repeated
     rows and rows with a null or shared id are each rewritten. Other columns are kept, unread,
@@ -64,7 +50,8 @@ def replace_personal_data(
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    mentions = materialize(find_mentions(docs, id_col, text_col))
+    suspect, clean = _suspect_and_clean(docs, id_col, text_col)
+    mentions = materialize(_mentions(suspect, text_col))
     entity = F.struct("kind", "identity").alias("entity")
     surrogates = assign_surrogates(mentions.where(F.isnotnull("kind")), key)
     resolved = attach(
@@ -81,12 +68,10 @@ def replace_personal_data(
         )
     )
     text = F.col("row")[text_col].cast("string")
-    rewritten = interleave(F.split(text, mention_pattern(text)), F.col("pieces"))
+    rewritten = interleave(F.split(text, mention_pattern(text, F.col("people"))), F.col("pieces"))
     # Most documents are clean, and pass by the join without being shuffled.
-    affected = has_mention(F.col(text_col).cast("string"))
-    edited = pack(docs.where(affected), document_key(id_col, text_col)).join(edits, "doc", "left")
     return unpack(
-        edited.unionByName(pack(docs.where(~affected)), allowMissingColumns=True),
+        suspect.join(edits, "doc", "left").unionByName(clean, allowMissingColumns=True),
         **{text_col: F.when(F.col("count") > 0, rewritten).otherwise(text)},
         n_replaced=F.coalesce("count", F.lit(0)),
         kinds=F.coalesce("kinds", F.array()),
@@ -102,3 +87,36 @@ def corpus_key(docs: DataFrame, text_col: str = "text") -> bytes:
     hashes = [F.xxhash64(F.lit(lane), F.col(text_col).cast("string")) for lane in range(4)]
     sums = docs.agg(*[F.sum(each.cast("decimal(38, 0)")) for each in hashes]).first()
     return " ".join(map(str, sums)).encode()
+
+
+def _suspect_and_clean(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The packed rows that may hold a mention, with `doc` and learned `people`, and all others."""
+    text, doc = F.col(text_col).cast("string"), document_key(id_col, text_col)
+    texts, suspicious = docs.select(doc, text.alias("text")), has_mention(text)
+    names = learn_names(texts)
+    if names.isEmpty():
+        suspect = pack(docs.where(suspicious), doc, F.array().cast("array<string>").alias("people"))
+    else:
+        suspicious |= has_capitalised_pair(text)
+        suspect = pack(docs.where(suspicious), doc).join(people_in(texts, names), "doc", "left")
+    return suspect, pack(docs.where(~suspicious))
+
+
+def _mentions(suspect: DataFrame, text_col: str) -> DataFrame:
+    text = F.col("row")[text_col].cast("string")
+    found = F.regexp_extract_all(text, mention_pattern(text, F.col("people")), 0)
+
+    def with_gender(names: Column) -> Column:
+        def describe(one: Column, place: Column) -> Column:
+            fits = [F.when(F.array_contains(names[each], one), each) for each in ("female", "male")]
+            gender = F.coalesce(*fits).alias("gender")
+            return F.struct(place.alias("place"), one.alias("mention"), gender)
+
+        return F.transform(found, describe)
+
+    return (
+        suspect.select("doc", F.inline(bind(titled_names(text), with_gender)))
+        .distinct()
+        .select("*", F.inline(F.array(parse_mention(F.col("mention")))))
+        .withColumn("identity", identity(F.col("kind"), F.col("value")))
+    )

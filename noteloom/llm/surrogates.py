@@ -12,9 +12,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noteloom.llm.entities import CASELESS_KINDS, DIGIT_KINDS, GIVEN_NAMES, iban_remainder, luhn_sum
+from noteloom.llm.entities import (
+    CASELESS_KINDS,
+    DIGIT_KINDS,
+    GIVEN_NAMES,
+    HAN_SURNAMES,
+    NAME_KINDS,
+    iban_remainder,
+    luhn_sum,
+)
 from noteloom.llm.rows import union_all
-from noteloom.scaling.scratch import Iteration
+from noteloom.scaling.scratch import Iteration, materialize
+from noteloom.scaling.skew import lookup
 
 # A character is replaced by one from the alphabet of the first class that it belongs to.
 _ALPHABETS = (
@@ -43,6 +52,10 @@ _NAME_SOUNDS = {
     "Latin": _Sounds("bdfghklmnprstvw", "aeiou", "(ov|[sc]k)a$", ("nova", "ner"), ("lia", "rus")),
 }
 
+# Characters that are common in Chinese given names of women, and of men.
+_HAN_FEMALE, _HAN_MALE = "芳娜敏静丽艳娟霞秀玲婷雪慧莹", "伟强磊军勇杰涛超刚辉鹏斌浩峰"
+_LETTERS = r"\p{L}+"
+
 # A short format has few values. After this many collisions it grows with every further draw.
 _ATTEMPTS_IN_FORMAT = 3
 
@@ -53,12 +66,40 @@ def assign_surrogates(identities: DataFrame, key: bytes) -> DataFrame:
     No two identities of a kind share a surrogate: when two draw the same, one keeps it and the
     other draws again. Nor is a surrogate one of the originals. Given names are the exception to
     that, as they are real names, which swap places within their list. An unlisted name that has a
-    `gender` anywhere becomes an invented given name of the gender that it has most often.
+    `gender` anywhere becomes an invented given name of the gender that it has most often. Names
+    are settled first, so that the mailboxes which spell them can use their surrogates.
     """
     step, gender = Iteration(), F.mode("gender", deterministic=True).alias("gender")
-    originals = step.advance(identities.groupBy("kind", "identity").agg(gender), rows=F.count("*"))
+    is_name = F.col("kind").isin(*NAME_KINDS)
+    originals = step.advance(
+        identities.groupBy("kind", "identity").agg(gender),
+        names=F.count_if(is_name),
+        others=F.count_if(~is_name),
+    )
+    unowned = originals.withColumn("owner", F.lit(None).cast("map<string, string>"))
+    if not step.measures["names"]:
+        return _distinct_draws(unowned, step.measures["others"], key)
+    names = _distinct_draws(unowned.where(is_name), step.measures["names"], key)
+    others = originals.where(~is_name).join(_owners(originals, names), ["kind", "identity"], "left")
+    return names.unionByName(_distinct_draws(materialize(others), step.measures["others"], key))
+
+
+def _owners(originals: DataFrame, names: DataFrame) -> DataFrame:
+    """Each address whose mailbox spells some of the `names`, with their surrogates as `owner`."""
+    words = F.array_distinct(_words(F.substring_index("identity", "@", 1)))
+    spelled = originals.where("kind = 'email'").withColumn("word", F.explode(words))
+    known = names.groupBy(F.col("identity").alias("word")).agg(F.min("surrogate").alias("new"))
+    return (
+        lookup(spelled, known, "word")
+        .groupBy("kind", "identity")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "new"))).alias("owner"))
+    )
+
+
+def _distinct_draws(originals: DataFrame, rows: int, key: bytes) -> DataFrame:
+    """Draw for the `rows` of `originals` until each has a surrogate of its own."""
     in_use = originals.where("kind != 'given_name'").selectExpr("kind", "identity AS surrogate")
-    waiting, missing, assigned = originals, step.measures["rows"], []
+    waiting, missing, assigned = originals, rows, []
     for attempt in count():
         message = F.concat_ws(":", F.lit(attempt), "kind", "identity")
         step = Iteration()
@@ -84,14 +125,20 @@ def written_like(kind: Column, surrogate: Column, value: Column) -> Column:
     def same_case(new: Column, old: Column) -> Column:
         return F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
-    cased = F.array_join(F.zip_with(F.split(surrogate, ""), F.split(value, ""), same_case), "")
+    def recased(new: Column, old: Column) -> Column:
+        letters = F.zip_with(F.split(new, ""), F.split(old, ""), same_case)
+        return F.coalesce(F.array_join(letters, ""), new)
+
+    # A name in a mailbox can change its length, so capitals are carried over word by word.
+    words = F.zip_with(_words(surrogate), _words(value), recased)
     return (
         F.when(kind.isin(*DIGIT_KINDS), interleave(F.split(value, r"\d"), F.split(surrogate, "")))
         .when(kind == "iban", interleave(F.split(value, r"\w"), F.split(surrogate, "")))
         .when(~kind.isin(*CASELESS_KINDS), surrogate)
         .when(~value.rlike(r"\p{Ll}"), F.upper(surrogate))
-        .when(kind.isin("given_name", "surname"), F.initcap(surrogate))
-        .otherwise(cased)
+        .when(kind.isin(*NAME_KINDS), F.initcap(surrogate))
+        .when(kind == "email", interleave(F.split(surrogate, _LETTERS), words))
+        .otherwise(recased(surrogate, value))
     )
 
 
@@ -130,7 +177,7 @@ def _draw_surrogate(key: bytes, attempt: int) -> Column:
     return (
         F.when(kind == "given_name", _given_name_cycles(key)[original])
         .when(kind == "surname", _invented_name(original, F.col("gender"), growth))
-        .when(kind == "email", F.concat(_scramble(mailbox), F.substring_index(original, ".", -1)))
+        .when(kind == "email", F.concat(_mailbox(mailbox), F.substring_index(original, ".", -1)))
         .when(kind == "card", F.concat(card, check_digit.cast("string")))
         .when(kind.isin(*DIGIT_KINDS), F.concat(first, _scramble(rest)))
         .when(kind == "iban", _account(longer))
@@ -148,6 +195,18 @@ def _scramble(text: Column, alphabets: tuple[tuple[str, str], ...] = _ALPHABETS)
     return F.array_join(F.transform(F.split(text, ""), swap), "")
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_LETTERS), 0)
+
+
+def _mailbox(original: Column) -> Column:
+    """A scrambled address in which the names of the row's `owner` have their own surrogates."""
+    scrambled = _scramble(original)
+    old, new = _words(F.substring_index(original, "@", 1)), _words(scrambled)
+    words = F.zip_with(old, new, lambda name, drawn: F.coalesce(F.col("owner")[name], drawn))
+    return interleave(F.split(scrambled, _LETTERS), words)
+
+
 def _address(original: Column, growth: int) -> Column:
     """An IPv4 address whose parts have as many digits as the original's, plus `growth`."""
 
@@ -186,7 +245,20 @@ def _invented_name(original: Column, gender: Column, growth: int) -> Column:
         F.when(original.rlike(rf"\p{{Is{script}}}"), invent(parts))
         for script, parts in _NAME_SOUNDS.items()
     ]
-    return F.coalesce(*by_script, invent(_NAME_SOUNDS["Latin"]))
+    in_han = F.when(original.rlike(r"\p{IsHan}"), _han_name(F.length(original) + growth, gender))
+    return F.coalesce(*by_script, in_han, invent(_NAME_SOUNDS["Latin"]))
+
+
+def _han_name(length: Column, gender: Column) -> Column:
+    def character(place: Column) -> Column:
+        return (
+            F.when(place == 1, _draw_from(HAN_SURNAMES, place))
+            .when(gender == "female", _draw_from(_HAN_FEMALE, place))
+            .when(gender == "male", _draw_from(_HAN_MALE, place))
+            .otherwise(_draw_from(_HAN_FEMALE + _HAN_MALE, place))
+        )
+
+    return F.array_join(F.transform(F.sequence(F.lit(1), length), character), "")
 
 
 def _given_name_cycles(key: bytes) -> Column:
