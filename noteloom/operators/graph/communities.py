@@ -1,8 +1,9 @@
 """Communities by greedy gains in modularity (Blondel et al., 2008), with all nodes moving at once.
 
 In a sweep, nodes move to the neighbouring community that gains the most. A hashed quarter of them
-sits each sweep out, which keeps neighbours from swapping places forever. Once the moves have
-died out, each community becomes one node, and the same is done to the smaller graph.
+sits each sweep out, which keeps neighbours from swapping places forever. When few nodes still move,
+only those around a move or waiting to make one are revisited (Ozaki et al., 2016). Once the moves
+have died out, each community becomes one node, and the same is done to the smaller graph.
 """
 
 import math
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 
 from noteloom.operators.graph.model import Graph, both_directions, regroup
 from noteloom.scaling.scratch import Iteration, materialize
-from noteloom.scaling.skew import HotKeys, lookup
+from noteloom.scaling.skew import HotKeys, among, lookup
+
+# If more than this share of the nodes has moved, nearly every node is next to one of them.
+_FEW_MOVES = 0.2
 
 
 def communities(graph: Graph, min_gain: float, settled_share: float) -> DataFrame:
@@ -71,21 +75,37 @@ def _move_nodes(
     others = F.col("volume") - F.when(own, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") / total * others
     members, iteration = nodes.withColumn("group", F.col("node")), Iteration()
-    moved = [math.inf, math.inf]
+    moved, due = [math.inf, math.inf], views
     for sweep in count():
         volumes = members.groupBy("group").agg(F.sum("strength").alias("volume"))
         placed = lookup(members, volumes, "group").selectExpr("node AS dst", "group", "volume")
-        may_move = F.pmod(F.xxhash64("draw", F.lit(f"{level}/{sweep}")), F.lit(4)) > 0
-        members = iteration.advance(
-            hot.join(views, placed)
-            .groupBy("node", "strength", "draw", "group", "volume")
+        wishes = (
+            hot.join(due, placed)
+            .groupBy("node", "strength", "group", "volume")
             .agg(F.sum("weight").alias("weight"), F.expr("bool_or(node = dst) AS own"))
-            .where(own | may_move)
-            .groupBy("node", "strength", "draw")
+            .groupBy("node")
             .agg(F.max_by(F.struct("group", own), F.struct(gain, -F.col("group"))).alias("best"))
-            .select("node", "strength", "draw", "best.*"),
-            moved=F.avg((~own).cast("int")),
+            .where("NOT best.own")
+            .selectExpr("node", "best.group AS wish")
+        )
+        may_move = F.pmod(F.xxhash64("draw", F.lit(f"{level}/{sweep}")), F.lit(4)) > 0
+        moves, waits = F.isnotnull("wish") & may_move, F.isnotnull("wish") & ~may_move
+        group = F.when(moves, F.col("wish")).otherwise(F.col("group"))
+        members = iteration.advance(
+            members.join(wishes, "node", "left")
+            .withColumns({"group": group, "moved": moves, "waiting": waits})
+            .drop("wish"),
+            moved=F.avg(F.col("moved").cast("int")),
         )
         moved.append(iteration.measures["moved"])
         if moved[-1] <= settled_share or moved[-1] >= max(moved[-3:-1]):
-            return members.drop("own")
+            return members.drop("moved", "waiting")
+        few = moved[-1] <= _FEW_MOVES
+        due = among(views, "node", _unsettled(views, members, hot)) if few else views
+
+
+def _unsettled(views: DataFrame, members: DataFrame, hot: HotKeys) -> DataFrame:
+    """The nodes that moved, their neighbours, and those that had to sit out a move."""
+    movers = members.where("moved").selectExpr("node AS dst")
+    around = hot.join(views, movers, "left_semi").select("node")
+    return materialize(around.union(members.where("waiting").select("node")).distinct())

@@ -4,6 +4,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from noteloom.operators.graph import communities
 from noteloom.plans import graph as jobs
 from noteloom.plans.graph_sql import CO_CITED_NOTES
 from noteloom.schemas import NOTES, RELATIONSHIPS
@@ -104,6 +105,22 @@ def test_communities_do_not_depend_on_partitioning(spark, awkward_dir):
         assert tuples_of(jobs.link_communities(spark, awkward_dir)) == first
 
 
+def test_later_sweeps_leave_settled_notes_alone(spark, tables, monkeypatch):
+    triangles = [(n, n - n % 3 + (n + 1) % 3) for n in range(300)]
+    put_graph(tables, 300, triangles)
+    revisited, unsettled = [], communities._unsettled
+
+    def counted(*arguments):
+        revisited.append((nodes := unsettled(*arguments)).count())
+        return nodes
+
+    monkeypatch.setattr(communities, "_unsettled", counted)
+    sizes = tuples_of(jobs.link_communities(spark, tables.dir), "community_size")
+    # A level may end while a twentieth of its nodes are still moving.
+    assert sizes.count((3,)) >= 285 and max(sizes) == (3,)
+    assert revisited and max(revisited) < 150
+
+
 def test_reach_is_within_a_tenth(spark, large_dir):
     graph = by_hand.link_graph(large_dir)
     exact = {note: len(by_hand.distances(graph, note, limit=3)) for note in graph}
