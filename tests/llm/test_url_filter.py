@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from noteloom.llm.queries import URL_LISTING
+from noteloom.llm.queries import URL_LISTING, url_verdicts
 from noteloom.llm.url_filter import filter_urls, mine_rules
 from tests.llm.support import in_order, keeps_clashing_columns, table, tuples, with_clashing_columns
 
@@ -68,6 +68,21 @@ def test_mined_rules_equal_brute_force_and_block_unlisted_urls(spark, listing, b
     ]
 
 
+def test_the_query_blocks_unlisted_look_alikes_and_allows_the_rest(spark, tmp_path):
+    usual = [
+        f"http://site{site}.example.{top}/{lang}/{site}"
+        for site in range(100, 130)
+        for top in ("com", "net", "org")
+        for lang in ("en", "es", "de")
+    ]
+    planted = ["http://new.example.com:8080/en/1", "http://new.example.net./es/2"]
+    pages = table(spark, PAGES, enumerate(usual + planted))
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    unlisted = url_verdicts(spark, str(tmp_path)).where("rule IS NULL").collect()
+    assert len(unlisted) == 150 + len(planted)
+    assert sorted(row.page_id - len(usual) for row in unlisted if row.verdict == "block") == [0, 1]
+
+
 def test_a_long_repeated_url_does_not_explode(spark):
     url = "http://t0/" + "/".join(f"t{n}" for n in range(1, 60))
     rules = mine_rules(table(spark, LABELLED, [(url, True)] * 10 + [(None, True)] * 10))
