@@ -27,8 +27,12 @@ from noteloom.operators.search.balls import INNER_PRODUCT
 from noteloom.operators.search.descent import PrunedBatch, similar_notes
 from noteloom.operators.search.kernels import Ranking, Scorer
 from noteloom.scaling.scratch import Iteration, materialize
+from noteloom.scaling.sizes import Limit
 from noteloom.scaling.skew import lookup, top_ranked
 
+LISTED_LINKS = Limit("spark.noteloom.listedLinks", 1000)
+"""About the most links of a note that travel in one row. A hub is searched in several shares."""
+
 _SIGNS = ("nearness", "links_back", "leads_folder", "leads_vault")
 _FEATURES = (*_SIGNS, "cosine", "same_folder", "popularity")
 # Rounding the learned weights hides the order in which Spark summed the rows.
@@ -109,25 +113,20 @@ def _best_without_signs(
     Cosine and popularity together are one inner product, which a ball bounds. The gain from a
     shared folder isn't part of that bound, so a pruned search also goes through each folder alone.
     """
-    lists = (
-        skipped.union(linking.select("src", "src"))
-        .groupBy("src")
-        .agg(F.collect_list("dst").alias("skipped"))
-    )
-    queries = linking.join(lists, "src").withColumn("limit", F.lit(count))
-    queries = queries.withColumnsRenamed({"src": "query_id", "folder": "own_folder"})
+    queries = _in_shares(linking, skipped).withColumnRenamed("folder", "own_folder")
+    queries = queries.withColumn("limit", F.lit(count))
     queries = queries.withColumn("vector", F.array_append("vector", 1.0))
 
     def rows_with(gain: float) -> DataFrame:
         weighted = F.transform("embedding", lambda value: weights["cosine"] * value)
         standing = weights["popularity"] * F.log1p("backlinks") + gain
         extended = {"embedding": F.array_append(weighted, standing)}
-        return facts.withColumns({**extended, "obscurity": -F.col("backlinks")})
+        return facts.withColumns({**extended, "obscurity": -F.col("backlinks"), "lot": _lot()})
 
     def best(batch: PrunedBatch, rows: DataFrame, gain: float) -> DataFrame:
         ranking = Ranking(partial(_by_features, folder_gain=gain), ties=("obscurity", "dst"))
         found = batch.nearest(rows, count, ranking)
-        return found.selectExpr("query_id AS src", "dst", "log1p(backlinks) AS popularity", "score")
+        return found.selectExpr("src", "dst", "log1p(backlinks) AS popularity", "score")
 
     anywhere, gain = PrunedBatch(queries, dimension + 1, INNER_PRODUCT), weights["same_folder"]
     found = best(anywhere, rows_with(0.0), gain)
@@ -138,6 +137,35 @@ def _best_without_signs(
     return found.union(best(PrunedBatch(rooted, dimension + 1, INNER_PRODUCT), neighbours, 0.0))
 
 
+def _lot() -> Column:
+    return F.xxhash64("dst")
+
+
+def _in_shares(linking: DataFrame, skipped: DataFrame) -> DataFrame:
+    """Each `linking` note as one query for each `share` of its `shares`.
+
+    A share stands for the notes whose lot leaves that remainder, and lists the `skipped` ones among
+    them. So no row holds all links of a hub, and every note still competes in exactly one share.
+    """
+    skipped = skipped.union(linking.select("src", "src"))
+    shares = F.ceil(F.count("*") / LISTED_LINKS.get(linking.sparkSession)).alias("shares")
+    hubs = materialize(skipped.groupBy("src").agg(shares).where("shares > 1"))
+    lists = (
+        lookup(skipped, hubs, "src", "left")
+        .fillna({"shares": 1})
+        .groupBy("src", F.pmod(_lot(), "shares").alias("share"))
+        .agg(F.collect_list("dst").alias("skipped"))
+    )
+    return (
+        linking.join(hubs, "src", "left")
+        .fillna({"shares": 1})
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .join(lists, ["src", "share"], "left")
+        .withColumn("skipped", F.coalesce("skipped", F.array()))
+        .withColumn("query_id", F.concat_ws(":", "share", "src"))
+    )
+
+
 def _by_features(queries: pa.Table, rows: pa.Table, folder_gain: float) -> Scorer:
     stored = to_matrix(rows["embedding"])
     folders, own_folders = (
@@ -146,6 +174,7 @@ def _by_features(queries: pa.Table, rows: pa.Table, folder_gain: float) -> Score
     )
     lists = queries["skipped"].combine_chunks()
     skipped = pa.ListArray.from_arrays(lists.offsets, pc.index_in(lists.values, rows["dst"]))
+    lots, share, shares = map(np.asarray, (rows["lot"], queries["share"], queries["shares"]))
 
     def score(askers: np.ndarray) -> np.ndarray:
         scores = to_matrix(queries["vector"].take(askers)) @ stored.T
@@ -154,6 +183,8 @@ def _by_features(queries: pa.Table, rows: pa.Table, folder_gain: float) -> Score
         places = own.flatten()
         lines = own.value_parent_indices().filter(places.is_valid())
         scores[np.asarray(lines), np.asarray(places.drop_null())] = -np.inf
+        for line in np.flatnonzero(shares[askers] > 1):
+            scores[line, lots % shares[askers[line]] != share[askers[line]]] = -np.inf
         return scores
 
     return score

@@ -13,7 +13,7 @@ from noteloom.plans import learning
 from noteloom.schemas import NOTES, SECTIONS
 from noteloom.sources.workspace import read_table
 from tests import by_hand
-from tests.support import evaluate, load, tuples_of
+from tests.support import evaluate, load, settings, tuples_of
 
 
 def usable_vectors(data_dir: str) -> dict[str, list]:
@@ -145,7 +145,18 @@ def test_a_note_that_links_to_all_its_nominees_still_gets_suggestions(spark):
     assert ranked_lists(tuples_of(found)) == {ids[0]: ids[21:]}
 
 
-def test_link_suggestions_rank_every_unlinked_note(spark, monkeypatch):
+def test_no_row_holds_all_links_of_a_hub(spark):
+    linking = spark.range(3).toDF("src")
+    with settings(spark, {missing_links.LISTED_LINKS.name: 100}):
+        links = spark.range(1, 5000).selectExpr("0L AS src", "id AS dst")
+        shares = tuples_of(missing_links._in_shares(linking, links), "src", "skipped")
+    assert Counter(src for src, _ in shares) == {0: 50, 1: 1, 2: 1}
+    assert max(len(listed) for _, listed in shares) < 150
+    assert sorted(dst for src, listed in shares if src == 0 for dst in listed) == list(range(5000))
+
+
+@pytest.mark.parametrize("listed_links", [1000, 3])
+def test_link_suggestions_rank_every_unlinked_note(spark, monkeypatch, listed_links):
     weights = dict(cosine=1.0, same_folder=0.2, popularity=-0.1, links_back=-0.3)
     weights |= dict(nearness=0.0, leads_folder=0.0, leads_vault=0.5)
     monkeypatch.setattr(missing_links, "_learn", lambda _: weights)
@@ -169,7 +180,8 @@ def test_link_suggestions_rank_every_unlinked_note(spark, monkeypatch):
     edges = pa.Table.from_pylist([{"src": ids[a], "dst": ids[b]} for a, b in links])
     vectors = pa.table({"note_id": ids[:-2], "embedding": list(units[:-2])})
     frames = map(spark.createDataFrame, (notes, edges, vectors))
-    found = missing_links.suggest_links(*frames, 10, missing_links.Nominations(12, 0.95, 1), 4)
+    with settings(spark, {missing_links.LISTED_LINKS.name: listed_links}):
+        found = missing_links.suggest_links(*frames, 10, missing_links.Nominations(12, 0.95, 1), 4)
     assert ranked_lists(tuples_of(found)) == {ids[a]: best(a) for a in range(30)}
 
 

@@ -132,6 +132,8 @@ def test_link_suggestions_skip_most_pairs_and_equal_the_full_ranking(spark, monk
     with settings(spark, branches_of(1000, WIDTH + 1)):
         assert ranked() == full
     assert len(probed) == 2 and sum(probed) < 0.2 * 1500**2
+    with settings(spark, {**branches_of(1000, WIDTH + 1), missing_links.LISTED_LINKS.name: 1}):
+        assert ranked() == full
 
 
 @pytest.mark.parametrize("noise", [0.4, 100.0])
