@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from noteloom.llm.batches import decoded_chunks
 from noteloom.llm.piece_model import PieceModel
 from noteloom.llm.rows import pack, unpack
+from noteloom.sources.folders import Folder
 
 # The larger a chunk, the more of its words are repeats that need no encoding.
 _CHUNK_BYTES = 4 << 20
@@ -37,13 +39,15 @@ _ENCODED_DDL = "token_ids array<int>, round_trip boolean, parity boolean"
 def load_model_file(spark: SparkSession, path: str, max_bytes: int = 64 << 20) -> bytes:
     """Read a model from any file system that Spark reaches, and check that it can be rebuilt.
 
-    It is an error if the rebuilt model and the `sentencepiece` library disagree on a probe text.
+    Only the driver opens the file, so the executors need no copy of it. It is an error if the
+    rebuilt model and the `sentencepiece` library disagree on a probe text.
     """
-    files = spark.read.format("binaryFile").load(path)
-    found = files.where(F.col("length") <= max_bytes).select("content").take(2)
-    if len(found) != 1:
+    source = Folder(spark, path)
+    found = list(source.file_system.globStatus(source.location) or ())
+    if len(found) != 1 or not found[0].isFile() or found[0].getLen() > max_bytes:
         raise ValueError(f"{path} must be one model file of at most {max_bytes} bytes")
-    model_file, probes = bytes(found[0]["content"]), list(_PROBES)
+    with closing(source.file_system.open(found[0].getPath())) as stream:
+        model_file, probes = bytes(stream.readAllBytes()), list(_PROBES)
     rebuilt = PieceModel(model_file).encode(probes).to_pylist()
     if rebuilt != SentencePieceProcessor(model_proto=model_file).encode(probes):
         raise ValueError(f"the model {path} can't be rebuilt faithfully")

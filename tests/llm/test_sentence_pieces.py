@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from noteloom.llm.piece_model import MARKER, Kind, PieceModel
 from noteloom.llm.queries import piece_model_file
-from noteloom.llm.sentence_pieces import decode_tokens, encode_texts
+from noteloom.llm.sentence_pieces import decode_tokens, encode_texts, load_model_file
 from tests.llm.support import TEXTS, keeps_clashing_columns, table, with_clashing_columns, words
 
 
@@ -133,3 +133,13 @@ def test_decoding_odd_ids(spark, model_file):
 
 def test_empty_table(spark, model_file):
     assert encode_texts(table(spark, TEXTS, []), model_file).collect() == []
+
+
+def test_no_executor_opens_the_model_file(spark, model_file, tmp_path):
+    (path := tmp_path / "_own copy.model").write_bytes(model_file)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    assert load_model_file(spark, str(path)) == model_file and set(jobs()) <= before
+    for wrong in (tmp_path, tmp_path / "missing", path):
+        with pytest.raises(ValueError, match="must be one model file"):
+            load_model_file(spark, str(wrong), max_bytes=len(model_file) - 1)
