@@ -1,4 +1,7 @@
+import math
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -37,6 +40,57 @@ def test_finds_the_languages_and_their_shares(spark, model):
         assert row.score == pytest.approx(max(shares.values()), abs=0.03)
 
 
+def spans_by_hand(text: str) -> list[tuple[int, list[str]]]:
+    """For each stretch of 32 characters that has letters, their number and its n-grams."""
+    padded, spans = f"  {text}".ljust(len(text) + 36), []
+    for start in range(2, len(text) + 2, 32):
+        grams = [padded[end - n : end] for end in range(start + 1, start + 33) for n in (1, 2, 3)]
+        if letters := sum(map(str.isalpha, padded[start : start + 32])):
+            spans.append((letters, [gram for gram in grams if gram.strip()]))
+    return spans
+
+
+def mixture_by_hand(text: str, counts: dict[str, Counter], penalty: float) -> dict[str, float]:
+    """The best of all sets of languages by penalised likelihood, from unhashed n-grams."""
+    spans, totals = [], {lang: seen.total() for lang, seen in counts.items()}
+    for letters, grams in spans_by_hand(text):
+        logs = {
+            lang: sum(math.log(0.99 * seen[g] / totals[lang] + 0.01 / 2**18) for g in grams) / 3
+            for lang, seen in counts.items()
+        }
+        odds = {lang: math.exp(max(log - max(logs.values()), -60)) for lang, log in logs.items()}
+        spans.append((letters, odds))
+
+    def fit(languages: tuple[str, ...]) -> tuple[float, dict[str, float]]:
+        proportions = dict.fromkeys(languages, 1 / len(languages))
+        for _ in range(50):
+            likelihood, of_spans, of_letters = 0.0, Counter(), Counter()
+            for letters, odds in spans:
+                mixed = sum(odds[lang] * proportions[lang] for lang in languages)
+                likelihood += math.log(mixed)
+                for lang in languages:
+                    of_spans[lang] += odds[lang] * proportions[lang] / mixed / len(spans)
+                    of_letters[lang] += odds[lang] * proportions[lang] / mixed * letters
+            proportions = of_spans
+        price = len(languages) * (penalty + math.log(len(spans)) / 2)
+        return likelihood - price, {lang: n / of_letters.total() for lang, n in of_letters.items()}
+
+    sets = [chosen for size in range(1, len(counts) + 1) for chosen in combinations(counts, size)]
+    return max(map(fit, sets), key=lambda fitted: fitted[0])[1]
+
+
+def test_mixtures_equal_a_search_of_all_sets_of_languages(spark):
+    rng = random.Random(7)
+    rows = [(words(rng, 1500, letters), lang) for lang, letters in LETTERS.items()]
+    counts = {lang: Counter(g for _, gs in spans_by_hand(text) for g in gs) for text, lang in rows}
+    recipes = [rng.choices(list(LETTERS.values()), k=rng.randint(1, 4)) for _ in range(60)]
+    texts = [" ".join(words(rng, rng.randint(1, 40), own) for own in mix) for mix in recipes]
+    expected = [mixture_by_hand(text, counts, penalty=10) for text in texts]
+    judged = judge(spark, train_languages(table(spark, LABELLED, rows)), texts)
+    assert set(map(len, expected)) == {1, 2, 3}
+    assert [dict(row.mixture) for row in judged] == [pytest.approx(e, abs=0.005) for e in expected]
+
+
 def test_the_penalty_keeps_out_a_language_with_little_evidence(spark, model):
     docs = table(spark, TEXTS, [(1, words(random.Random(6), 300, LETTERS["aa"]) + " " * 40 + "kl")])
     sizes = [len(identify_languages(docs, model, penalty=p).first().mixture) for p in (0, 100)]
