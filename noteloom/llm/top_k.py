@@ -1,33 +1,40 @@
 """Exact top-k search by inner product, through distributed histogram selection.
 
-Queries and candidates are cut into blocks, and every two blocks are scored in one task. Scores stay
-there: a task reports only how many fall into each bin of a query's range. The summed histogram
-shows which bin holds the k-th score, and that bin is the next range. Once that score is located,
-a last pass lets through the rows that reach it.
+The candidates are stored once and scored where they lie, against one bounded batch of queries at a
+time. Scores stay in the task: it reports only how many fall into each bin of a query's range. The
+summed histogram shows which bin holds the k-th score, and that bin is the next range. Once that
+score is located, a last pass lets through the rows that reach it. No pass shuffles a candidate.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noteloom.functions.matrices import steps_for
+from noteloom.llm.batches import at_least
 from noteloom.llm.rows import dot, union_all
-from noteloom.scaling.scratch import Iteration
-from noteloom.scaling.sizes import Limit
+from noteloom.scaling.scratch import Iteration, materialize
+from noteloom.scaling.sizes import QUERY_BATCH_BYTES, Limit, spread
 from noteloom.scaling.skew import top_ranked
 
 BLOCK_BYTES = Limit("spark.noteloom.searchBlockBytes", 4 << 20)
-"""The size of a block of queries or of candidates."""
+"""About how much of the candidates a task scores at a time."""
 
 # The one long below the negative of this marks a pair that is left out.
 MAX_SCORE = 2**63 - 1
 _EXACT_IN_DOUBLE = 2**53
 _QUERY_FIELDS = ("query_id", "exclude_own", "low", "high", "wanted")
+_BYTES_BESIDE_VECTOR = 64
+_INTEGERS_BY_BYTES = {1: "tinyint", 2: "smallint", 4: "int", 8: "bigint"}
+_REPORTED = "query_id long, item long, value long"
 
 _Report = Callable[[dict[str, np.ndarray], np.ndarray, np.ndarray], list[np.ndarray]]
 
@@ -61,9 +68,9 @@ def top_inner_products(
     if k < 1 or bins < 2:
         raise ValueError("k must be at least 1, and a histogram needs two bins")
     asked = _usable(queries, id_col, vector_col).groupBy(F.col("id").alias("query_id"))
-    tiles = _Tiles(_usable(candidates, id_col, vector_col))
+    stored = _Candidates(spread(_usable(candidates, id_col, vector_col)))
     # By the Cauchy-Schwarz inequality; the margin covers the rounding of the norms.
-    reach = F.ceil(F.sqrt(dot("vector", "vector")) * tiles.longest * 1.000001)
+    reach = F.ceil(F.sqrt(dot("vector", "vector")) * stored.longest * 1.000001)
     reach = F.least(reach, F.lit(MAX_SCORE))
     ranges = asked.agg(F.min("vector").alias("vector")).select(
         "*",
@@ -74,20 +81,24 @@ def top_inner_products(
         F.lit(False).alias("located"),
     )
 
-    located, total = [], None
+    located, whole, is_open = [], None, ~F.col("located")
     while True:
         step = Iteration()
-        ranges = step.advance(ranges, open=F.count_if(~F.col("located")))
+        ranges = step.advance(ranges, **_Extent.measures(F.when(is_open, F.col("vector"))))
         located.append(ranges.where("located"))
-        total = total or step.measures["open"]
-        if not step.measures["open"]:
+        extent = _Extent(**step.measures)
+        whole = whole or extent
+        if not extent.rows:
             break
-        ranges = ranges.where("NOT located")
-        counts = tiles.scan(ranges, step.measures["open"], partial(_top_bins, bins=bins))
-        ranges = _narrowed(ranges, counts.toDF("query_id", "bin", "count"), bins)
+        ranges = ranges.where(is_open)
+        counts = stored.scan(ranges, extent, partial(_top_bins, bins=bins), _summed)
+        ranges = _narrowed(ranges, counts, bins)
 
-    passed = tiles.scan(union_all(located), total, _passing).toDF("query_id", "id", "score")
-    hits = top_ranked(passed, ["query_id"], [F.desc("score"), "id"], k)
+    def ranked(passed: DataFrame) -> DataFrame:
+        order = F.desc("score"), "id"
+        return top_ranked(passed.toDF("query_id", "id", "score"), ["query_id"], order, k)
+
+    hits = stored.scan(union_all(located), whole, _passing, ranked)
     return hits.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
@@ -98,13 +109,16 @@ def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     ).where(F.isnotnull("id") & F.forall("vector", lambda value: value.isNotNull()))
 
 
+def _summed(histograms: DataFrame) -> DataFrame:
+    cells = histograms.toDF("query_id", "bin", "count").groupBy("query_id", "bin")
+    return cells.agg(F.sum("count").alias("count"))
+
+
 def _narrowed(ranges: DataFrame, counts: DataFrame, bins: int) -> DataFrame:
     """Shrink each query's range to the bin that holds the last score still wanted."""
     from_top = Window.partitionBy("query_id").orderBy(F.desc("bin"))
     chosen = (
-        counts.groupBy("query_id", "bin")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("above", F.sum("count").over(from_top) - F.col("count"))
+        counts.withColumn("above", F.sum("count").over(from_top) - F.col("count"))
         .join(ranges.select("query_id", "wanted"), "query_id")
         .where(F.col("above") < F.col("wanted"))
         .groupBy("query_id")
@@ -122,67 +136,90 @@ def _narrowed(ranges: DataFrame, counts: DataFrame, bins: int) -> DataFrame:
     )
 
 
-class _Tiles:
+class _Extent(NamedTuple):
+    """How many vectors there are, the most values in one, and the `largest` size of a value."""
+
+    rows: int
+    width: int
+    largest: float
+
+    @staticmethod
+    def measures(vector: Column) -> dict[str, Column]:
+        ends = [F.abs(end(vector).cast("double")) for end in (F.array_min, F.array_max)]
+        return {
+            "rows": F.count(vector),
+            "width": F.zeroifnull(F.max(F.array_size(vector))),
+            "largest": F.zeroifnull(F.max(F.greatest(*ends))),
+        }
+
+    @property
+    def value_bytes(self) -> int:
+        return next((size for size in _INTEGERS_BY_BYTES if self.largest < 2 ** (8 * size - 1)), 8)
+
+    def narrow(self, vector: str) -> Column:
+        """The vectors in the narrowest type of integer that holds their values."""
+        return F.col(vector).cast(f"array<{_INTEGERS_BY_BYTES[self.value_bytes]}>")
+
+
+class _Candidates:
     """The stored candidates, which can be scored against any number of queries."""
 
     def __init__(self, candidates: DataFrame) -> None:
-        step = Iteration()
-        self._candidates = step.advance(
-            candidates.withColumn("serial", F.monotonically_increasing_id()),
-            rows=F.count("*"),
-            width=F.max(F.size("vector")),
-            longest=F.max(F.sqrt(dot("vector", "vector"))),
-        )
-        row_bytes = 8 * (step.measures["width"] or 0) + 64
-        self._block_rows = max(1, BLOCK_BYTES.get(candidates.sparkSession) // row_bytes)
-        self._blocks = self._blocks_for(step.measures["rows"])
-        self.longest = step.measures["longest"] or 0.0
-
-    def scan(self, ranges: DataFrame, count: int, report: _Report) -> DataFrame:
-        """Score `count` queries against all candidates, and return what `report` makes of that."""
-        query_blocks = self._blocks_for(count)
-
-        def placed(rows: DataFrame, **blocks: Column) -> DataFrame:
-            named = [block.cast("long").alias(name) for name, block in blocks.items()]
-            return rows.select("*", F.size("vector").alias("width"), *named)
-
-        def copied(rows: DataFrame, times: int) -> DataFrame:
-            return rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(times - 1))))
-
-        queries = placed(
-            copied(ranges, self._blocks),
-            row=F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)),
-            column=F.col("copy"),
-        )
-        candidates = placed(
-            copied(self._candidates, query_blocks),
-            row=F.col("copy"),
-            column=F.pmod(F.xxhash64("serial"), F.lit(self._blocks)),
-        )
-        tile = "width", "row", "column"
-        return (
-            queries.groupBy(*tile)
-            .cogroup(candidates.groupBy(*tile))
-            .applyInArrow(
-                lambda asked, rows: _scan_tile(asked, rows, report),
-                "query_id long, item long, value long",
-            )
-        )
-
-    def _blocks_for(self, rows: int) -> int:
-        return max(1, math.ceil(rows / self._block_rows))
-
-
-def _scan_tile(queries: pa.Table, candidates: pa.Table, report: _Report) -> pa.Table:
-    parts = [[np.zeros(0, np.int64)] * 3]
-    if len(queries) and len(candidates):
-        candidates = candidates.sort_by("id")
-        ids = np.asarray(candidates["id"])
-        for step, scores in _scores(queries["vector"], candidates["vector"]):
-            asked = {name: np.asarray(queries[name])[step, None] for name in _QUERY_FIELDS}
-            scores[asked["exclude_own"] & (asked["query_id"] == ids)] = -MAX_SCORE - 1
-            parts.append(report(asked, ids, scores))
-    return pa.table(list(map(np.concatenate, zip(*parts))), ["query_id", "item", "value"])
+        step, longest = Iteration(), F.zeroifnull(F.max(F.sqrt(dot("vector", "vector"))))
+        rows = step.advance(candidates, longest=longest, **_Extent.measures(F.col("vector")))
+        self.longest = step.measures.pop("longest")
+        extent = _Extent(**step.measures)
+        self._rows = rows.select("id", extent.narrow("vector"))
+        row_bytes = 8 * extent.width + _BYTES_BESIDE_VECTOR
+        self._block_rows = max(1, BLOCK_BYTES.get(rows.sparkSession) // row_bytes)
+
+    def scan(
+        self,
+        ranges: DataFrame,
+        extent: _Extent,
+        report: _Report,
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Score the queries against all candidates, and `combine` what the tasks `report`.
+
+        The queries' measured `extent` says how many batches keep each broadcast to its limit.
+        """
+        spark, results = ranges.sparkSession, []
+        size = extent.rows * (extent.value_bytes * extent.width + _BYTES_BESIDE_VECTOR)
+        batches = max(1, math.ceil(size / QUERY_BATCH_BYTES.get(spark)))
+        queries = ranges.select(*_QUERY_FIELDS, extent.narrow("vector"))
+        for number in range(batches):
+            batch = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(batches)) == number)
+            shared = spark.sparkContext.broadcast(batch.toArrow().combine_chunks())
+            score = partial(_scan, queries=shared, block_rows=self._block_rows, report=report)
+            results.append(materialize(combine(self._rows.mapInArrow(score, _REPORTED))))
+            shared.destroy()
+        return union_all(results)
+
+
+def _scan(
+    batches: Iterator[pa.RecordBatch], queries: Broadcast, block_rows: int, report: _Report
+) -> Iterator[pa.RecordBatch]:
+    asked_widths = pc.list_value_length(queries.value["vector"])
+    for rows in at_least(batches, block_rows):
+        for block in pa.table(rows).to_batches(max_chunksize=2 * block_rows):
+            widths = pc.list_value_length(block["vector"])
+            for width in np.intersect1d(asked_widths, widths):
+                asking = queries.value.filter(pc.equal(asked_widths, width))
+                alike = pa.table(block.filter(pc.equal(widths, width)))
+                yield from _scan_tile(asking, alike, report)
+
+
+def _scan_tile(
+    queries: pa.Table, candidates: pa.Table, report: _Report
+) -> Iterator[pa.RecordBatch]:
+    candidates = candidates.sort_by("id")
+    ids = np.asarray(candidates["id"])
+    fields = {name: np.asarray(queries[name])[:, None] for name in _QUERY_FIELDS}
+    for step, scores in _scores(queries["vector"], candidates["vector"]):
+        asked = {name: values[step] for name, values in fields.items()}
+        scores[asked["exclude_own"] & (asked["query_id"] == ids)] = -MAX_SCORE - 1
+        yield pa.record_batch(report(asked, ids, scores), ["query_id", "item", "value"])
 
 
 def _scores(queries: pa.ChunkedArray, candidates: pa.ChunkedArray) -> Iterator[tuple]:

@@ -5,8 +5,9 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from noteloom.llm.top_k import BLOCK_BYTES, quantize, top_inner_products
+from noteloom.scaling.sizes import QUERY_BATCH_BYTES
 from tests.llm.support import in_order, table, tuples, with_clashing_columns
-from tests.support import settings
+from tests.support import recorded_writes, settings, shuffles
 
 VECTORS = "vec_id long, embedding array<long>"
 RESULT = "query_id", "rank", "vec_id", "score"
@@ -38,6 +39,31 @@ def test_equals_brute_force_across_tiles_with_many_ties(spark, largest, bins):
         assert tuples(hits, *RESULT) == by_brute_force(rows[::4], rows, 5)
 
 
+def test_no_pass_shuffles_a_candidate_and_no_broadcast_outgrows_its_limit(spark, monkeypatch):
+    rng, context, sizes = random.Random(1), spark.sparkContext, []
+    rows = [(n, [rng.randint(-100, 100) for _ in range(16)]) for n in range(300)]
+    send = context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda sent: sizes.append(sent.nbytes) or send(sent))
+    limits = {QUERY_BATCH_BYTES.name: 8000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, limits), recorded_writes() as steps:
+        vectors = table(spark, VECTORS, rows)
+        hits = top_inner_products(vectors, vectors, 3, bins=1 << 12)
+        storing_candidates, _grouping_queries, *passes = steps
+        carried = [columns for columns, _ in shuffles(storing_candidates, *passes, hits)]
+    assert tuples(hits, *RESULT) == by_brute_force(rows, rows, 3)
+    assert any("bin" in columns for columns in carried)
+    assert all("query_id" in columns for columns in carried)
+    assert not any({"id", "vector"} <= columns for columns in carried)
+    assert len(sizes) >= 6 and max(sizes) <= 8000
+
+
+@pytest.mark.parametrize("edge", [2**7, 2**15, 2**31])
+def test_values_at_the_edge_of_an_integer_type_stay_exact(spark, edge):
+    queries, rows = [(0, [edge - 1])], [(1, [edge]), (2, [edge - 1]), (3, [-edge])]
+    hits = top_inner_products(table(spark, VECTORS, queries), table(spark, VECTORS, rows), 3)
+    assert tuples(hits, *RESULT) == by_brute_force(queries, rows, 3)
+
+
 def test_a_score_beyond_a_long_is_an_error(spark):
     rows = table(spark, VECTORS, [(1, [2**31] * 4), (2, [2**31] * 4)])
     with pytest.raises(PythonException, match="does not fit a long"):
