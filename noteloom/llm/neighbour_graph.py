@@ -23,13 +23,12 @@ from pyspark.sql import functions as F
 
 from noteloom.functions.matrices import run_starts, steps_for, to_matrix, to_vectors, unit_rows
 from noteloom.llm.batches import whole_runs
+from noteloom.llm.offers import LISTS, OFFERS, Pairs, bundle_offers, merge_offers
 from noteloom.llm.rows import dot, union_all
 from noteloom.llm.sketches import too_close_to_call
 from noteloom.scaling.scratch import Iteration, materialize
 from noteloom.scaling.skew import lookup, top_ranked
 
-# The cosine of an offer is that of the sketches, or null if the pair has yet to be measured.
-_OFFERS = "node long, other long, cosine double"
 _TREE_DEPTH = 48
 # A list's floor is the cosine that an offer must beat. These two accept everything and nothing.
 _ANY_OFFER, _NO_OFFER = -2.0, 2.0
@@ -63,8 +62,8 @@ class NeighbourGraph:
     def __init__(self, nodes: DataFrame, threshold: float, descent: Descent) -> None:
         self.nodes, self.threshold, self.descent = nodes, threshold, descent
         self.lists: DataFrame | None = None
-        self._state = Iteration()
-        self._offers: list[DataFrame] = []
+        self._state, self._offers = Iteration(), Iteration()
+        self._found: list[DataFrame] = []
 
     @property
     def has_crowds(self) -> bool:
@@ -73,7 +72,7 @@ class NeighbourGraph:
     def links(self) -> DataFrame:
         """Each pair (`src`, `dst`) found at or above the threshold, once."""
         return (
-            union_all(self._offers)
+            union_all(self._found)
             .where(F.col("cosine") >= self.threshold)
             .select(F.least("node", "other").alias("src"), F.greatest("node", "other").alias("dst"))
             .distinct()
@@ -96,7 +95,7 @@ class NeighbourGraph:
                 F.lit(_ANY_OFFER).alias("floor"),
                 F.lit(True).alias("fresh"),
             )
-            .mapInArrow(compare, _OFFERS)
+            .mapInArrow(compare, OFFERS)
         )
 
     def descend(self) -> None:
@@ -136,51 +135,54 @@ class NeighbourGraph:
             lookup(members, sketches, "node", like=listed)
             .repartition("block")
             .sortWithinPartitions("block", "node")
-            .mapInArrow(compare, _OFFERS)
+            .mapInArrow(compare, OFFERS)
         )
 
-    def _settled(self, offers: DataFrame) -> DataFrame:
+    def _settled(self, offers: DataFrame) -> list[DataFrame]:
         """The offers, stored, each with a cosine on the same side of the threshold as the true one.
 
-        A pair that had to be measured is offered to both of its ends.
+        All their links are noted, whether or not a list has room for them.
         """
-        step, unmeasured = Iteration(), F.isnull("cosine")
-        offers = step.advance(offers, unmeasured=F.count_if(unmeasured))
-        if not step.measures["unmeasured"]:
-            return offers
-        pairs = offers.where(unmeasured).selectExpr("sort_array(array(node, other)) AS pair")
+        most = self.descent.max_neighbours
+        in_doubt = F.expr("exists(entries, e -> isnull(e.cosine))")
+        offers = self._offers.advance(
+            offers, entries=F.sum(F.size("entries")), unmeasured=F.count_if(in_doubt)
+        )
+        pairs = offers.select("node", F.inline("entries")).drop("fresh")
+        pairs = materialize(pairs) if self._offers.measures["entries"] else pairs.limit(0)
+        self._found.append(pairs)
+        known = F.slice(F.expr("filter(entries, e -> isnotnull(e.cosine))"), 1, most)
+        offers = offers.withColumn("entries", known)
+        if not self._offers.measures["unmeasured"]:
+            return [offers]
+        self._found.append(self._measured(pairs.where(F.isnull("cosine"))))
+        best = top_ranked(self._found[-1], ["node"], [F.desc("cosine"), F.desc("other")], most)
+        entry = F.struct("cosine", "other", F.lit(True).alias("fresh"))
+        return [offers, best.select("node", F.array(entry).alias("entries"), _no_hints())]
+
+    def _measured(self, pairs: DataFrame) -> DataFrame:
+        """The `pairs` with the cosine of their vectors, each offered to both of its ends."""
+        pairs = pairs.selectExpr("sort_array(array(node, other)) AS pair")
         ends = materialize(pairs.distinct().withColumn("node", F.explode("pair")))
         first, second = F.col("ends")[0], F.col("ends")[1]
         cosine = dot(first["vector"], second["vector"]) / (first["norm"] * second["norm"])
         both_ways = F.expr("stack(2, pair[0], pair[1], pair[1], pair[0])")
-        measured = (
+        return materialize(
             lookup(ends, self.nodes["node", "vector", "norm"], "node")
             .groupBy("pair")
             .agg(F.collect_list(F.struct("vector", "norm")).alias("ends"))
             .select(both_ways.alias("node", "other"), cosine.alias("cosine"))
         )
-        return offers.where(~unmeasured).unionByName(materialize(measured))
 
     def _accept(self, offers: DataFrame) -> None:
-        self._offers.append(self._settled(offers))
-        entries = self._offers[-1].withColumn("fresh", F.lit(True))
+        """Merge the offers into the lists, in one shuffle."""
+        entries = self._settled(offers)
         if self.lists is not None:
-            held = self.lists.select("node", F.inline("neighbours"))
-            entries = entries.unionByName(held.withColumn("fresh", F.lit(False)))
-        entries = entries.groupBy("node", "other").agg(
-            F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh")
-        )
-        order = F.desc("cosine"), F.desc("other")
-        best = F.sort_array(F.collect_list(F.struct("cosine", "other", "fresh")), asc=False)
-        lists = (
-            top_ranked(entries, ["node"], order, self.descent.max_neighbours)
-            .groupBy("node")
-            .agg(
-                best.alias("neighbours"),
-                F.count_if(F.col("cosine") >= self.threshold).alias("links"),
-                F.count_if((F.col("cosine") >= self.threshold) & F.col("fresh")).alias("new"),
-            )
-        )
+            held = F.transform("neighbours", lambda entry: entry.withField("fresh", F.lit(False)))
+            entries.append(self.lists.select("node", held.alias("entries"), _no_hints()))
+        merge = partial(merge_offers, threshold=self.threshold, most=self.descent.max_neighbours)
+        by_node = union_all(entries).repartition("node").sortWithinPartitions("node")
+        lists = by_node.mapInArrow(merge, LISTS)
         listing = ~F.col("crowded")
         self.lists = self._state.advance(
             self._resized(lists),
@@ -205,6 +207,10 @@ class NeighbourGraph:
         )
 
 
+def _no_hints() -> Column:
+    return F.lit(None).cast("binary").alias("hints")
+
+
 def _tree_paths(vector: Column, trees: int, seed: int) -> Column:
     """For each tree, the sides of its random hyperplanes that the vector lies on, as bits."""
 
@@ -229,19 +235,26 @@ def _compare_leaves(
         runs = run_starts(batch["block"])
         places = np.arange(len(batch)) - np.repeat(runs, np.diff(runs, append=len(batch)))
         starts = np.flatnonzero(places % descent.leaf_rows == 0)
-        yield from _compare_blocks(batch, starts, threshold, descent)
+        yield _offers_within(batch, starts, threshold, descent)
 
 
 def _compare_neighbours(
     batches: Iterator[pa.RecordBatch], threshold: float, descent: Descent
 ) -> Iterator[pa.RecordBatch]:
     for batch in whole_runs(batches, "block"):
-        yield from _compare_blocks(batch, run_starts(batch["block"]), threshold, descent)
+        yield _offers_within(batch, run_starts(batch["block"]), threshold, descent)
+
+
+def _offers_within(
+    batch: pa.RecordBatch, starts: np.ndarray, threshold: float, descent: Descent
+) -> pa.RecordBatch:
+    pairs = Pairs.joined(_compare_blocks(batch, starts, threshold, descent))
+    return bundle_offers(pairs, threshold, descent.max_neighbours)
 
 
 def _compare_blocks(
     batch: pa.RecordBatch, starts: np.ndarray, threshold: float, descent: Descent
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[Pairs]:
     """The offers within the small blocks that begin at `starts`: each member's best few.
 
     A doubtful link is always passed on if it could enter a list or connect two groups.
@@ -263,9 +276,9 @@ def _compare_blocks(
         wanted &= fresh[rows, None] | fresh[rows][:, None]
         forest, apart = _spanning_forest(linked)
         offered = block, own, other = np.nonzero(wanted | forest | (doubtful & apart))
-        pair = {"node": nodes[rows[block, own]], "other": nodes[rows[block, other]]}
-        known = pa.array(cosines[offered], mask=doubtful[offered])
-        yield pa.record_batch({**pair, "cosine": known})
+        known = np.where(doubtful[offered], np.nan, cosines[offered])
+        takers, others = nodes[rows[block, own]], nodes[rows[block, other]]
+        yield Pairs(takers, known, others, np.ones(len(known), bool))
 
 
 def _stacks(batch: pa.RecordBatch, starts: np.ndarray) -> Iterator[np.ndarray]:
