@@ -56,6 +56,16 @@ def test_a_filter_on_the_path_keeps_the_listing_out_of_other_folders(vault, push
     assert len(listed) == entered
 
 
+def test_small_folders_beyond_the_planned_ones_share_their_tasks(tmp_path):
+    paths = sorted(f"{number}/note.md" for number in range(300))
+    for path in paths:
+        (tmp_path / path).parent.mkdir()
+        (tmp_path / path).write_text(path)
+    options = {"path": str(tmp_path), "planned_folders": 100, "min_tasks": 2}
+    tasks = tasks_of(FilteringVaultReader(options))
+    assert sorted(path for task in tasks for path in task) == paths and len(tasks) < 10
+
+
 def test_the_listing_of_a_huge_folder_is_never_held(vault):
     def endless_names(folder: str) -> Iterator[tuple[str, bool]]:
         return ((f"{number:0100d}.md", False) for number in range(50_000))
