@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noteloom.operators import properties, selection
+from noteloom.operators.frames import stacked
 from noteloom.operators.properties import MEMBERS
 from noteloom.scaling.scratch import materialize
 from noteloom.scaling.sizes import spread
@@ -18,9 +19,12 @@ from noteloom.sources.workspace import Workspace
 
 
 def _post(notes: DataFrame) -> DataFrame:
-    path = F.col("file_path")
+    """A path has dozens of facts, so their postings hold nothing else but one `origin`."""
+    notes, path = spread(notes), F.col("file_path")
     facts = selection.prefix_facts(path), selection.trigram_facts(path), selection.path_facts(path)
-    return properties.note_postings(properties.with_documents(spread(notes)), *facts)
+    places = notes.select(path, "origin", F.posexplode(F.concat(*facts)).alias("number", "term"))
+    places = places.selectExpr("term", "file_path", "if(number = 0, origin, NULL) AS origin")
+    return stacked([properties.note_postings(properties.with_documents(notes)), places])
 
 
 FILTER_POSTINGS = Indexing(
@@ -37,6 +41,7 @@ FACT_COUNTS = TableSpec("filter_counts", {"term": "string", "count": "bigint"},
 
 class FilterIndex:
     def __init__(self, workspace: Workspace) -> None:
+        self._workspace = workspace
         self._postings = Postings(workspace, FILTER_POSTINGS)
         self._counts = workspace.table(FACT_COUNTS)
 
@@ -47,19 +52,25 @@ class FilterIndex:
             write(posted.groupBy("term").count())
         return self
 
-    def members(self, filters: DataFrame) -> DataFrame:
-        """`filter_id`, `note_id` and `file_path` for every note that a saved filter selects."""
-        return self.by_place(filters).union(self.by_property(filters))
+    def members(self, filters: DataFrame, with_ids: bool = True) -> DataFrame:
+        """`filter_id`, `file_path` and if wanted `note_id` of every note that a filter selects."""
+        placed = self.by_place(filters, with_ids)
+        return placed.union(self.by_property(filters).select(placed.columns))
 
     def by_property(self, filters: DataFrame) -> DataFrame:
         wanted = selection.filters_of_kind(filters, "property")
         return properties.members(self._postings.of, wanted)
 
-    def by_place(self, filters: DataFrame) -> DataFrame:
-        """The `members` of the 'folder' and 'path' filters."""
+    def by_place(self, filters: DataFrame, with_ids: bool = True) -> DataFrame:
+        """The `members` of the 'folder' and 'path' filters. Ids are fetched from their notes."""
         path = F.col("file_path")
         fits = _by_kind(selection.fits_folder(path), selection.fits_path(path))
-        return self.candidates(filters).where(fits).select(*MEMBERS)
+        found = self.candidates(filters).where(fits).select("filter_id", path)
+        if not with_ids:
+            return found
+        found = materialize(found.distinct())
+        ids = self._workspace.fetch(NOTES, found.select(path)).select(path, "id")
+        return found.join(ids.withColumnRenamed("id", "note_id"), "file_path").select(*MEMBERS)
 
     def candidates(self, filters: DataFrame) -> DataFrame:
         """Each 'folder' and 'path' filter with the notes that have its rarest fact."""

@@ -168,7 +168,7 @@ def filter_index_follow(
     before, changes = None, []
     for stage, change_notes in stages.items():
         change_notes()
-        after = materialize(index.refresh().members(filters))
+        after = materialize(index.refresh().members(filters, with_ids=False))
         moves = membership_changes(after.limit(0) if before is None else before, after)
         changes.append(moves.select(F.lit(stage).alias("stage"), "*"))
         before = after

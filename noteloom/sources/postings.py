@@ -22,7 +22,10 @@ class Indexing(NamedTuple):
     source: TableSpec
     inputs: tuple[str, ...]
     derive: Callable[[DataFrame], DataFrame]
-    """Gives each row once for each `term`, with the `carried` columns beside those it had."""
+    """Gives each row once for each `term`, with its key and the `carried` columns.
+
+    At least one of a row's postings must keep its `origin`.
+    """
     carried: dict[str, str]
 
     @property
@@ -59,7 +62,8 @@ class Postings:
             written = self.table.exchange(changes[0], derive(self._with_origin(changes[1])))
         else:
             key = list(source.key)
-            known = self.table.read().select(*key, F.col("origin").alias("known")).distinct()
+            marked = self.table.read().where(F.col("origin").isNotNull())
+            known = marked.select(*key, F.col("origin").alias("known")).distinct()
             compared = rows.select(*key, "origin").join(known, key, "full")
             changed = materialize(compared.where("NOT origin <=> known").select(key))
             written = self.table.exchange(changed, derive(rows.join(changed, key, "left_semi")))

@@ -128,3 +128,14 @@ def test_the_index_follows_other_jobs_and_serves_new_filters(spark, tables):
     assert found() == [("3.md",)]
     once = postings()
     assert found() == [("3.md",)] and postings() == once
+
+
+def test_the_postings_of_a_path_repeat_neither_id_nor_origin(spark, tables):
+    tables.put(NOTES, [{"id": "n", "file_path": "Work/Meetings/Budget.md"}])
+    tables.put(SAVED_FILTERS, [{"filter_id": 1, "filter_kind": "folder", "folder_path": "Work/"}])
+    workspace = Workspace(spark, tables.dir, tables.store)
+    index = FilterIndex(workspace).refresh()
+    postings = tuples_of(workspace.read(FILTER_POSTINGS.spec), "note_id", "origin")
+    assert len(postings) > 10 and not any(note_id for note_id, _ in postings)
+    assert sum(origin is not None for _, origin in postings) == 1
+    assert tuples_of(index.by_place(workspace.read(SAVED_FILTERS)), "note_id") == [("n",)]
