@@ -63,28 +63,18 @@ class SyncChanges:
 
     @cached_property
     def edges(self) -> DataFrame:
-        """The edges that differ, with a `change_kind`, their `file_path` and `end_path`."""
-        linking = self._store.ends_named(self._titles_changing_hands()).select("start_node_id")
-        untouched = linking.toDF("id").distinct().join(self.notes, "id", "left_anti")
-        affected = stacked([self.notes, self._store.notes_with_ids(untouched)])
-        sources = materialize(affected.select(*_NAME, "content"))
-        targets = links.find_targets(sources).select(F.lower("target"))
-        ends = materialize(self._store.claims_after(targets, self.notes))
-        fresh = links.build_edges(sources, ends, self._run_time)
-        stored = self._store.edges_from(sources.select("id"))
-        stored = stored.join(self._old_offsets(), "id", "left")
-        sides = (side.withColumn("value", F.struct(*_EDGE_VALUES)) for side in (stored, fresh))
-        differing = materialize(_differences(*sides, ["start_node_id", "match_start"]))
-        starts = sources.selectExpr("id AS start_node_id", "file_path")
-        started = lookup(differing, starts, "start_node_id")
-        paths = ends.selectExpr("id AS end_node_id", "file_path AS end_path")
-        return lookup(started, paths, "end_node_id", "left", like=differing)
+        """The edges that differ, with a `change_kind`. The stored ones are met as fingerprints."""
+        value = fingerprint(F.to_json(F.struct(*_EDGE_VALUES)))
+        fresh = links.build_edges(self._sources, self._ends, self._run_time)
+        stored = self._store.edges_from(self._sources.select("id")).withColumn("value", value)
+        sides = stored.join(self._old_offsets(), "id", "left"), fresh.withColumn("value", value)
+        return materialize(_differences(*sides, ["start_node_id", "match_start"]))
 
     def feed(self) -> DataFrame:
         """One row for each note, edge and section that changes."""
         parts = {
             "notes": self.notes.selectExpr("*", "0 AS item_position", "title AS new_text"),
-            "relationships": self.edges.selectExpr(
+            "relationships": self._edges_with_paths().selectExpr(
                 "*", "match_start AS item_position", "end_node_title AS new_text"
             ),
             "note_embeddings": accepted(self.sections).selectExpr(
@@ -98,6 +88,26 @@ class SyncChanges:
         item = ["table_name", "id AS row_id", "file_path", "item_position"]
         return rows.selectExpr(*item, "change_kind", "new_text", "end_path")
 
+    @cached_property
+    def _sources(self) -> DataFrame:
+        """The notes whose edges are made anew."""
+        linking = self._store.ends_named(self._titles_changing_hands()).select("start_node_id")
+        untouched = linking.toDF("id").distinct().join(self.notes, "id", "left_anti")
+        affected = stacked([self.notes, self._store.notes_with_ids(untouched)])
+        return materialize(affected.select(*_NAME, "content"))
+
+    @cached_property
+    def _ends(self) -> DataFrame:
+        """The notes at which those edges may end."""
+        targets = links.find_targets(self._sources).select(F.lower("target"))
+        return materialize(self._store.claims_after(targets, self.notes))
+
+    def _edges_with_paths(self) -> DataFrame:
+        starts = self._sources.selectExpr("id AS start_node_id", "file_path")
+        started = lookup(self.edges, starts, "start_node_id")
+        paths = self._ends.selectExpr("id AS end_node_id", "file_path AS end_path")
+        return lookup(started, paths, "end_node_id", "left", like=self.edges)
+
     def _titles_changing_hands(self) -> DataFrame:
         """The `title_key` of each title whose links lead to another note or spelling afterwards."""
         retitled = self.notes.where("NOT title <=> old.title")

@@ -99,7 +99,8 @@ def vault_change_feed(
     number = int(stored.version().partition("-")[0])
     feed.upsert(changes.feed().withColumn("sync_number", F.lit(number)))
     for table, rows in ((sections, accepted(changes.sections)), (edges, changes.edges)):
-        table.exchange(rows, rows.where(F.col("change_kind") != DELETE).select(*table.spec.columns))
+        gone = F.col("change_kind") == DELETE
+        table.exchange(rows.where(gone), rows.where(~gone).select(*table.spec.columns))
     stored.upsert(incoming)
     return feed.read().where(F.col("sync_number") == number).drop("sync_number", "row_id")
 
