@@ -24,6 +24,7 @@ from noteloom.operators.vector_sums import note_vectors
 from noteloom.plans import upkeep
 from noteloom.plans.common import RUN_TIME, embed_all, embed_notes, good_rows
 from noteloom.scaling.scratch import materialize
+from noteloom.scaling.sizes import input_bytes, tasks_for
 from noteloom.scaling.skew import lookup, not_among, top_ranked
 from noteloom.schemas import (
     DIMENSION,
@@ -34,6 +35,7 @@ from noteloom.schemas import (
     SECTION_UPDATES,
     SECTIONS,
 )
+from noteloom.sources.layouts import buckets_for
 from noteloom.sources.workspace import Workspace, read_tables
 
 
@@ -139,10 +141,15 @@ def ann_index_follow(
     built = search("built")
 
     files = good_rows(workspace, parse_files(workspace.read_vault(vault_dir)), "sync", "file_path")
-    merged = materialize(upsert_notes(stored, as_notes(files, run_time)))
+    size = input_bytes(files) + input_bytes(stored)
+    buckets = buckets_for(spark, size, tasks_for(spark, size))
+    incoming = NOTES.layout.deal(as_notes(files, run_time), buckets)
+    merged = upsert_notes(workspace.in_buckets(NOTES, buckets), incoming)
+    draft = workspace.table(NOTES).draft(merged, dealt=buckets)
+    given = draft.rows.where("status != 'kept'")
+    embed_notes(workspace, given, materialize(changed_note_ids(stored, given)), run_time, recipe)
     # The notes go last, so that a run that stops in between finds the same ones changed.
-    embed_notes(workspace, merged, materialize(changed_note_ids(stored, merged)), run_time, recipe)
-    workspace.write(NOTES, merged)
+    draft.publish()
     synced = search("synced")
 
     upkeep.cascade_delete(spark, data_dir, store_dir=workspace.store_dir)
