@@ -9,37 +9,51 @@ from pyspark.sql import functions as F
 from noteloom.functions.embedders import Embedder, embed
 from noteloom.functions.keys import fingerprint
 from noteloom.functions.text import has_words
-from noteloom.scaling.scratch import scratch_path
+from noteloom.scaling.scratch import materialize, scratch_path
+from noteloom.scaling.sizes import fits_broadcast
 from noteloom.scaling.skew import lookup
 from noteloom.schemas import TableSpec
+from noteloom.sources.layouts import Bucketed, buckets_for
 from noteloom.sources.tables import Table
 
+_COLUMNS = {"text_key": "binary", "owner": "string", "vector": "array<float>"}
+
 
 class VectorCache:
-    """A stored table of one model's vectors, by the fingerprint of their text."""
+    """A stored table of one model's vectors, by the fingerprint of their text.
+
+    Vectors outweigh their texts many times. Each therefore lies in the bucket of its text's first
+    owner, such as a note, whose rows are brought to it. Only those of shared texts are shuffled.
+    """
 
     def __init__(self, spark: SparkSession, root: str, embedder: Embedder) -> None:
         model = hashlib.sha256(f"{embedder.name}/{embedder.dimension}".encode()).hexdigest()
-        spec = TableSpec(f"vectors_{model[:16]}", {"text_key": "binary", "vector": "array<float>"})
+        spec = TableSpec(f"vectors_{model[:16]}", _COLUMNS, layout=Bucketed("owner"))
         self._table = Table(spark, root, spec)
         self._embedder = embedder
 
-    def fill(self, texts: DataFrame, texts_per_commit: int = 1_000_000) -> None:
-        """Embed the distinct values of the one column of `texts` that have no vector yet.
+    def fill(self, texts: DataFrame, texts_per_commit: int = 1_000_000) -> int:
+        """Embed the distinct values of the first column of `texts` that have no vector yet.
+
+        The second column is their owner. Returns the buckets that a table of them all needs.
 
         The work is committed in parts, and a stop loses only the current one. A text on which the
         model fails is left out, so the next run tries it again.
         """
         spark = texts.sparkSession
-        texts = texts.toDF("text")
-        commits = math.ceil(texts.count() / texts_per_commit)
+        texts = texts.toDF("text", "owner")
+        count, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+        commits = math.ceil(count / texts_per_commit)
+        size = (text_bytes or 0) + 4 * self._embedder.dimension * count
+        tasks = buckets_for(spark, size, spark.sparkContext.defaultParallelism)
         pending = (
             texts.where(has_words(F.col("text")))
-            .withColumn("text_key", fingerprint(F.col("text")))
-            .dropDuplicates(["text_key"])
+            .groupBy(fingerprint(F.col("text")).alias("text_key"))
+            .agg(F.first("text").alias("text"), F.min(F.col("owner").cast("string")).alias("owner"))
             .join(self._table.read().select("text_key", F.lit(1).alias("done")), "text_key", "left")
             .where(F.col("done").isNull())
-            .select("text_key", "text", F.pmod(F.hash("text_key"), max(commits, 1)).alias("part"))
+            .drop("done")
+            .withColumn("part", F.pmod(F.xxhash64("text_key"), max(commits, 1)))
         )
         path = scratch_path(spark, "pending-texts")
         pending.write.partitionBy("part").parquet(path)
@@ -47,13 +61,38 @@ class VectorCache:
         for part in range(commits):
             vectors = (
                 pending.where(F.col("part") == part)
-                .repartition(spark.sparkContext.defaultParallelism, "text_key")
-                .select("text_key", embed(F.col("text"), self._embedder).alias("vector"))
+                .repartition(tasks, "owner")
+                .select("text_key", "owner", embed(F.col("text"), self._embedder).alias("vector"))
             )
-            self._table.upsert(vectors.where(F.col("vector").isNotNull()))
+            self._table.append(vectors.where(F.col("vector").isNotNull()), tasks)
+        return buckets_for(spark, size)
+
+    def attach(
+        self, rows: DataFrame, text: str, vector: str, owner: str, buckets: int = 1
+    ) -> DataFrame:
+        """Add the column `vector` for the column `text`; null where the cache has none.
+
+        The rows come out dealt by their column `owner` to the `buckets` that `fill` gave.
+        """
+
+        def dealt(some: DataFrame) -> DataFrame:
+            return some.repartition(buckets, owner) if buckets > 1 else some
+
+        def with_vectors(some: DataFrame) -> DataFrame:
+            # For an equality on a second column, Spark would shuffle the buckets too.
+            same = F.expr("text_owner = its_owner AND text_key >= its_key AND text_key <= its_key")
+            return some.hint("shuffle_hash").join(cached, same).drop("its_key", "its_owner")
 
-    def attach(self, rows: DataFrame, text: str, vector: str) -> DataFrame:
-        """Add the column `vector` for the column `text`; null where the cache has none."""
         keyed = rows.withColumn("text_key", fingerprint(F.col(text)))
-        vectors = self._table.read().withColumnRenamed("vector", vector)
-        return lookup(keyed, vectors, "text_key", "left").drop("text_key")
+        cached = self._table.read().toDF("its_key", "its_owner", vector)
+        by_text = cached.toDF("text_key", "text_owner", vector)
+        if fits_broadcast(cached):
+            return dealt(keyed).join(by_text, "text_key", "left").drop("text_key", "text_owner")
+        keyed = materialize(lookup(keyed, by_text.drop(vector), "text_key", "left"))
+        is_own = F.coalesce(F.col("text_owner") == F.col(owner).cast("string"), F.lit(False))
+        borrowing = keyed.where(~is_own)
+        lent = with_vectors(borrowing.select("text_key", "text_owner").distinct())
+        lent = lent.unionByName(by_text.where("text_owner IS NULL")).drop("text_owner")
+        borrowed = dealt(lookup(borrowing, lent, "text_key", "left"))
+        attached = with_vectors(keyed.where(is_own)).unionByName(borrowed)
+        return attached.drop("text_key", "text_owner")

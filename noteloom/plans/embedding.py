@@ -204,11 +204,14 @@ def hosted_model_embeddings(
     asked = read_table(spark, data_dir, SEARCH_REQUESTS, missing_ok=True).drop("query_embedding")
 
     cache = VectorCache(spark, workspace.store_dir, embedder)
-    cache.fill(cut.select("raw_content").union(asked.select("query_text")), texts_per_commit)
-
-    built = sections.mark_missing_vectors(cache.attach(cut, "raw_content", "embedding"))
-    stored = store_sections(workspace, built).where(F.col("updated_at") == run_time)
-    asked = workspace.write(SEARCH_REQUESTS, cache.attach(asked, "query_text", "query_embedding"))
+    questions = asked.selectExpr("query_text", "string(query_id)")
+    buckets = cache.fill(cut.select("raw_content", "note_id").union(questions), texts_per_commit)
+
+    built = cache.attach(cut, "raw_content", "embedding", "note_id", buckets)
+    stored = store_sections(workspace, sections.mark_missing_vectors(built), buckets)
+    stored = stored.where(F.col("updated_at") == run_time)
+    asked = cache.attach(asked, "query_text", "query_embedding", "query_id")
+    asked = workspace.write(SEARCH_REQUESTS, asked)
     asked = requests.check_vectors(requests.check_texts(asked), embedder.dimension)
     report(workspace, asked, "search", "query_id")
     return (
