@@ -28,9 +28,9 @@ class Occurrences(NamedTuple):
         return *np.divmod(pairs, height), counts
 
 
-def portions(texts: pa.StringArray) -> list[pa.StringArray]:
+def portions(texts: pa.StringArray, size: int = _BYTES_AT_A_TIME) -> list[pa.StringArray]:
     """Cut a batch of long texts into a few, since splitting takes several times their size."""
-    step = max(1, len(texts) * _BYTES_AT_A_TIME // max(texts.nbytes, 1))
+    step = max(1, len(texts) * size // max(texts.nbytes, 1))
     return [texts[start : start + step] for start in range(0, len(texts), step)]
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noteloom.functions.matrices import to_matrix, to_vectors, unit_rows
+from noteloom.functions.matrices import steps_for, to_matrix, to_vectors, unit_rows
 from noteloom.functions.words import portions, split_terms
 from noteloom.operators.vector_sums import collect_sums, partial_sums, sums_schema
 from noteloom.scaling.sizes import spread
@@ -30,6 +30,8 @@ TOPIC_MODEL = TableSpec(
 _MODEL_BYTES = 64 << 20
 # Each slot has a Bloom filter of its terms, in which a term sets one bit in each of these words.
 _SIGNATURE_WORDS = 16
+# Counting the terms of some texts takes about twenty times their size.
+_TEXT_BYTES_AT_A_TIME = 1 << 20
 
 
 class _Sparse(NamedTuple):
@@ -42,6 +44,11 @@ class _Sparse(NamedTuple):
     def transposed(self) -> "_Sparse":
         return _Sparse(self.columns, self.rows, self.values)
 
+    def narrowed(self) -> tuple[np.ndarray, "_Sparse"]:
+        """The columns that have an entry, and the matrix of only those."""
+        used, columns = np.unique(self.columns, return_inverse=True)
+        return used, self._replace(columns=columns)
+
     def times(self, dense: np.ndarray, height: int) -> np.ndarray:
         sums = [
             np.bincount(self.rows, self.values * column[self.columns], height)
@@ -88,7 +95,11 @@ class TopicEmbedder:
         return self.vectors.shape[1]
 
     def embed(self, texts: pa.StringArray) -> np.ndarray:
-        return unit_rows(self.weigh(texts).times(self.vectors, len(texts)))
+        sums = [np.empty((0, self.dimension))]
+        for portion in portions(texts, _TEXT_BYTES_AT_A_TIME):
+            used, weights = self.weigh(portion).narrowed()
+            sums.append(weights.times(self.vectors[used], len(portion)))
+        return unit_rows(np.concatenate(sums))
 
     def weigh(self, texts: pa.StringArray) -> _Sparse:
         """The TF-IDF matrix of the texts, with rows of length 1."""
@@ -128,9 +139,14 @@ def train_topic_embedder(notes: DataFrame, dimension: int, passes: int = 1) -> T
     return model
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StringArray]:
+    for batch in batches:
+        yield from portions(batch["text"], _TEXT_BYTES_AT_A_TIME)
+
+
 def _texts_per_slot(texts: DataFrame, dimension: int) -> pa.Table:
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in (portion for batch in batches for portion in portions(batch["text"])):
+        for portion in _portions(batches):
             terms = split_terms(portion)
             hashed, bits = _hashed(terms.distinct, dimension)
             slots, places = np.unique(hashed, return_inverse=True)
@@ -147,14 +163,18 @@ def _texts_per_slot(texts: DataFrame, dimension: int) -> pa.Table:
 
 def _there_and_back(texts: DataFrame, model: TopicEmbedder) -> np.ndarray:
     """The transposed TF-IDF matrix, times that matrix, times the model's vectors."""
+    arrays = model.slots, model.signatures, model.rarities, model.vectors
+    shared = texts.sparkSession.sparkContext.broadcast(arrays)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(model.vectors)
-        for batch in batches:
-            weights = model.weigh(batch["text"])
-            there = weights.times(model.vectors, len(batch))
-            total += weights.transposed().times(there, len(total))
-        if len(used := np.flatnonzero(total.any(axis=1))):
-            yield partial_sums(pa.array(used), total[used])
+        current = TopicEmbedder(*shared.value)
+        total = np.zeros(current.vectors.shape, current.vectors.dtype)
+        for portion in _portions(batches):
+            used, weights = current.weigh(portion).narrowed()
+            there = weights.times(current.vectors[used], len(portion))
+            total[used] += weights.transposed().times(there, len(used))
+        used = np.flatnonzero(total.any(axis=1))
+        for step in steps_for(len(used), current.dimension):
+            yield partial_sums(pa.array(used[step]), total[used[step]])
 
     return collect_sums(texts.mapInArrow(multiply, sums_schema("long")), *model.vectors.shape)[1]
