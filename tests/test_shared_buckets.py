@@ -5,13 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from noteloom.plans import serving, streams
+from noteloom.plans import serving, streams, upkeep
 from noteloom.schemas import FILE_VERSIONS, NOTE_REQUESTS, NOTES
 from noteloom.sources.layouts import BUCKET_BYTES
 from noteloom.sources.workspace import Workspace
 from tests.support import settings, tuples_of
 
-JOBS = [serving.serve_note_requests, streams.stream_note_sync]
+JOBS = [serving.serve_note_requests, streams.stream_note_sync, upkeep.cascade_delete]
 
 
 @pytest.mark.parametrize("job", JOBS)
