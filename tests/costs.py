@@ -10,7 +10,7 @@ from unittest.mock import patch
 import pyarrow.dataset as ds
 from pyspark.sql import DataFrame
 
-from tests.support import plan_nodes
+from tests.support import plan_nodes, shuffled_columns
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -31,6 +31,14 @@ def rows_shuffled(collected: DataFrame, column: str) -> int:
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in carrying)
 
 
+def rows_shuffled_by(steps: list[DataFrame], column: str) -> int:
+    """How many rows with `column` the recorded `steps` shuffle when they are run again."""
+    carrying = [step for step in steps if column in shuffled_columns(step)]
+    for step in carrying:
+        step.collect()
+    return sum(rows_shuffled(step, column) for step in carrying)
+
+
 def with_peak_bytes[Result](work: Callable[[], Result]) -> tuple[Result, int]:
     tracemalloc.start()
     try:

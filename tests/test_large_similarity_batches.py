@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from noteloom.operators.search.descent import EXACT, REACH, similar_notes
+from noteloom.operators.vector_sums import note_vectors
 from noteloom.scaling.sizes import QUERY_BATCH_BYTES
-from tests.costs import step_sizes
-from tests.support import settings, tuples_of
+from tests.costs import NO_BROADCAST, rows_shuffled_by, step_sizes
+from tests.support import recorded_writes, settings, shuffles, tuples_of
 from tests.test_tree import WIDTH, around_subjects, branches_of, frame
 
 
@@ -21,3 +22,29 @@ def test_a_note_leaves_each_branch_with_only_its_best(spark, tmp_path, reach, ba
     assert len(set(pairs)) == len(pairs) == 5 * 600
     assert np.mean([other in nearest[own] for own, other in pairs]) >= recall
     assert max(written) <= 600 * 6 * 5
+
+
+def test_a_note_is_not_copied_for_each_branch_that_it_probes(spark):
+    vectors = around_subjects(600, 100.0)
+    vectors[::30] = vectors[0]
+    notes = frame(spark, "note_id", "embedding", vectors)
+    limits = {**branches_of(150), **NO_BROADCAST, QUERY_BATCH_BYTES.name: 60_000}
+    with settings(spark, limits):
+        with recorded_writes() as steps:
+            found = similar_notes(notes, notes, 5, WIDTH, EXACT)
+        # Three joins, for a note's home, block and bar, and its one way to that home.
+        assert 0 < rows_shuffled_by(steps, "vector") <= 4 * 600
+    cosines = (vectors @ vectors.T / np.linalg.norm(vectors, axis=1)).round(9)
+    np.fill_diagonal(cosines, -np.inf)
+    nearest = np.sort(np.argsort(-cosines, kind="stable")[:, :5])
+    expected = [(own, other) for own in range(600) for other in nearest[own]]
+    assert tuples_of(found, "note_id", "related_id") == expected
+
+
+def test_note_vectors_are_pooled_and_joined_to_the_notes_in_one_shuffle(spark):
+    sections = frame(spark, "id", "embedding", around_subjects(6, 1.0), note_id=list("aabbcc"))
+    notes = spark.createDataFrame([("a",), ("c",), ("d",)], "id string")
+    with settings(spark, NO_BROADCAST):
+        pooled = note_vectors(sections, notes, WIDTH)
+        assert sum(bool(columns & {"total", "embedding"}) for columns, _ in shuffles(pooled)) == 1
+        assert tuples_of(pooled, "note_id", "sections") == [("a", 2), ("c", 2)]
