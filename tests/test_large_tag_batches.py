@@ -1,9 +1,10 @@
 """Tag suggestions for more notes than can be broadcast, on made-up vectors without clusters."""
 
 from noteloom.operators.learning.tags import VOTERS, suggest_tags
+from noteloom.operators.search.batch import row_bytes
 from noteloom.scaling.sizes import QUERY_BATCH_BYTES
-from tests.costs import step_sizes
-from tests.support import settings, tuples_of
+from tests.costs import rows_shuffled_by, step_sizes
+from tests.support import recorded_writes, settings, tuples_of
 from tests.test_tree import WIDTH, around_subjects, frame
 
 
@@ -15,3 +16,14 @@ def test_a_large_batch_gets_the_same_tags_and_writes_only_its_voters(spark, tmp_
         suggested = tuples_of(suggest_tags(*sides, 3, WIDTH))
     assert max(written) <= 200 * (VOTERS + 1)
     assert len(suggested) == 200 * 3 and suggested == tuples_of(suggest_tags(*sides, 3, WIDTH))
+
+
+def test_many_tagged_notes_are_not_copied_for_each_core(spark):
+    tags = [[f"tag{number % 7}"] for number in range(50_000)]
+    notes = frame(spark, "note_id", "embedding", around_subjects(50_000, 0.05), tags=tags)
+    sides = notes.where("note_id < 10000"), notes.where("note_id >= 10000")
+    with settings(spark, {QUERY_BATCH_BYTES.name: 10_000 * row_bytes(WIDTH)}):
+        with recorded_writes() as steps:
+            assert suggest_tags(*sides, 3, WIDTH).count() == 10_000 * 3
+        # Once to be clustered, and once to meet the single block of untagged notes.
+        assert 0 < rows_shuffled_by(steps, "embedding") <= 2.1 * 40_000
